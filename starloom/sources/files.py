@@ -1,0 +1,70 @@
+"""Small-file operations on any file system that Spark can reach (local, HDFS, object stores)."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """Append names to a folder given as a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return Hadoop's file system and path objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names directly inside a folder; none if the folder is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def remove_on_exit(spark: SparkSession, own_scratch_path: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, own_scratch_path)
+    file_system.deleteOnExit(location)
+
+
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write one small JSON document. Dates and decimals are written as text."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write((json.dumps(document, indent=2, default=str) + "\n").encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name, so that no reader sees it half written."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(origin, destination):
+        raise OSError(f"Could not rename {source} to {target}")
