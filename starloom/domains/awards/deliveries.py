@@ -12,7 +12,10 @@ from starloom.operators.history import compare, with_content_hash
 from starloom.operators.selection import last_per_key
 from starloom.plans.increments import is_due, observed_dates
 from starloom.sources.changelog import ChangeLogTable
+from starloom.sources.extracts import SCHEMAS
 
+STORED_SCHEMA = f"""{SCHEMAS["awards"]},
+    content_hash binary, first_loaded_on date, last_changed_on date, versions bigint"""
 # These say how a row arrived and are no part of the award.
 DELIVERY_COLUMNS = ("row_seq", "fetched_on")
 OUTCOMES = ("inserted", "updated", "unchanged")
@@ -20,7 +23,7 @@ OUTCOMES = ("inserted", "updated", "unchanged")
 
 def current_awards(spark: SparkSession, folder: str) -> ChangeLogTable:
     """Open the stored table. Its commits hold each day's counts."""
-    return ChangeLogTable(spark, folder, ["award_id"])
+    return ChangeLogTable(spark, folder, ["award_id"], STORED_SCHEMA)
 
 
 def merge_delivery(table: ChangeLogTable, awards: DataFrame, day: date) -> None:
@@ -37,10 +40,9 @@ def merge_delivery(table: ChangeLogTable, awards: DataFrame, day: date) -> None:
     incoming = with_content_hash(latest, content).select(
         "*", *named(first_loaded_on="fetched_on", last_changed_on="fetched_on", versions="1L")
     )
-    stored = table.current_or_empty(like=incoming)
     tally = Observation()
     changes = (
-        compare(incoming, stored, ["award_id"], carried=["first_loaded_on", "versions"])
+        compare(incoming, table.current(), ["award_id"], carried=["first_loaded_on", "versions"])
         .observe(tally, *named(**{name: f"count_if(change = '{name}')" for name in OUTCOMES}))
         .where("change != 'unchanged'")
         .withColumn("first_loaded_on", F.coalesce("stored.first_loaded_on", "first_loaded_on"))

@@ -269,3 +269,30 @@ totals AS (
 )
 SELECT * FROM members JOIN totals USING (group_name)
 """
+
+AWARD_TYPE_MIX = f"""
+SELECT code AS award_type,
+       CASE code WHEN 'A' THEN 'BPA Call' WHEN 'B' THEN 'Purchase Order'
+         WHEN 'C' THEN 'Delivery Order' WHEN 'D' THEN 'Definitive Contract'
+         WHEN '02' THEN 'Block Grant' WHEN '03' THEN 'Formula Grant' WHEN '04' THEN 'Project Grant'
+         WHEN '05' THEN 'Cooperative Agreement' WHEN '06' THEN 'Direct Payment'
+         WHEN '07' THEN 'Direct Loan' WHEN '08' THEN 'Guaranteed Loan' WHEN '09' THEN 'Insurance'
+         WHEN '10' THEN 'Direct Payment with Unrestricted Use'
+         WHEN '11' THEN 'Other Financial Assistance' ELSE 'Unknown' END AS type_name,
+       total_amount, award_count, avg_amount, pct_of_total
+FROM ({AWARD_SPEND_MIX}) WHERE breakdown = 'type'
+"""
+
+# Telling columns of each warehouse view, straight from the extract.
+VIEW_COLUMNS = {
+    "v_award_facts": f"""{_TYPED}
+        SELECT awarding_agency, awarding_sub_agency, recipient_name, place_city, fiscal_year,
+               award_amount, description
+        FROM typed
+        WHERE awarding_agency IS NOT NULL AND recipient_name IS NOT NULL AND started IS NOT NULL""",
+    "v_state_spending": AWARDS_REPORT_REFRESH,
+    "v_top_recipients": """
+        SELECT recipient_name, sum(award_amount) AS total_awards, count(*) AS award_count,
+               avg(award_amount) AS avg_award
+        FROM awards WHERE recipient_name IS NOT NULL GROUP BY ALL""",
+}

@@ -174,3 +174,26 @@ SELECT day AS snapshot_date, breakdown, group_name, count(*) AS exchanges, sum(t
 FROM (SELECT day, traded, country, trust_score::varchar AS trust_score FROM daily)
 UNPIVOT (group_name FOR breakdown IN (country, trust_score)) GROUP BY ALL
 """
+
+_TODAY = f"WITH {QUOTES}, today AS (FROM quotes QUALIFY quote_date = max(quote_date) OVER ())"
+# Telling columns of each warehouse view, straight from the extracts.
+VIEW_COLUMNS = {
+    "v_top_by_market_cap": f"""{_TODAY}
+        SELECT rank() OVER (ORDER BY market_cap DESC) AS market_cap_rank, assets.*, market_cap
+        FROM today JOIN assets USING (coin_id) ORDER BY market_cap DESC, coin_id LIMIT 100""",
+    "v_top_gainers_24h": f"""{_TODAY}
+        SELECT coin_id, price_change_pct_24h
+        FROM today WHERE market_cap > 1e7 ORDER BY change DESC, coin_id LIMIT 50""",
+    "v_top_losers_24h": f"""{_TODAY}
+        SELECT coin_id, price_change_pct_24h
+        FROM today WHERE market_cap > 1e7 ORDER BY change, coin_id LIMIT 50""",
+    "v_high_volatility": f"""{_TODAY}
+        SELECT coin_id, volatility_30d, volatility_90d
+        FROM today JOIN ({ROLLING_VOLATILITY}) USING (coin_id, quote_date)
+        WHERE volatility_30d IS NOT NULL ORDER BY volatility_30d DESC, coin_id LIMIT 50""",
+    "v_dominance_trend": f"""
+        SELECT DISTINCT ON (day) day AS quote_date, 100 * top_10_share AS top10_dominance,
+               {json_number("doc", ".data.market_cap_percentage.btc")} AS btc_dominance
+        FROM {usable("global_market")} LEFT JOIN ({DOMINANCE_SHARES}) ON quote_date = day
+        ORDER BY day DESC, response_seq DESC LIMIT 365""",
+}

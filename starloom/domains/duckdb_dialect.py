@@ -73,6 +73,11 @@ def day_key(day: str) -> str:
     return f"strftime({day}, '%Y%m%d')::int"
 
 
+def rounded(value: str, places: int = 0) -> str:
+    """A double rounded as its decimal digits suggest: halves go away from zero."""
+    return f"round(({value}) * (1 + 1e-13), {places})"
+
+
 def hashed(*parts: str) -> str:
     """The first 16 hex digits of the MD5 of the non-null parts, separated by bars."""
     return f"left(md5(concat_ws('|', {', '.join(parts)})), 16)"

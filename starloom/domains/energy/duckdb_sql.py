@@ -1,6 +1,6 @@
 """What the grid queries return, stated in DuckDB SQL."""
 
-from starloom.domains.duckdb_dialect import number, valid_hour
+from starloom.domains.duckdb_dialect import number, rounded, valid_hour
 
 READINGS = f"""
 WITH readings AS (
@@ -147,3 +147,21 @@ SELECT ba_code, reading_date, count(*) AS paired_hours, 100 * avg(miss) AS mape_
        1 - avg(miss) AS accuracy, 100 * max(miss) AS worst_error_pct
 FROM errors GROUP BY ALL
 """
+
+# Telling columns of each warehouse view, straight from the extract.
+VIEW_COLUMNS = {
+    "v_grid_operations": f"""{READINGS}
+        SELECT ba_code, authority AS ba_name, period_start, dayname(period_start) AS day_name,
+               fuel_category, demand_mw, generation_mw
+        FROM measured WHERE period_start IS NOT NULL""",
+    "v_regional_demand": f"""{READINGS}
+        SELECT region AS ba_region, reading_date AS full_date, hour(period_start) AS hour,
+               sum(x) AS total_demand, avg(x) AS avg_demand, max(x) AS peak_demand
+        FROM demand WHERE period_start IS NOT NULL GROUP BY ALL""",
+    "v_renewable_share": f"""{READINGS}
+        SELECT ba_code, reading_date AS full_date,
+               sum(if(fuel_category = 'Renewable', x, 0)) AS renewable_mw, sum(x) AS total_mw,
+               {rounded("100 * renewable_mw / nullif(total_mw, 0)", 2)} AS renewable_pct
+        FROM generation WHERE period_start IS NOT NULL AND fueltype IS NOT NULL
+        GROUP BY ba_code, reading_date""",
+}

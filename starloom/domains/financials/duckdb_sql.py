@@ -280,3 +280,13 @@ entries(breakdown, group_name) AS (
 )
 SELECT *, count(*) AS row_count FROM entries WHERE group_name IS NOT NULL GROUP BY ALL
 """
+
+# Telling columns of each warehouse view, straight from the extract.
+VIEW_COLUMNS = {
+    "v_financial_facts": f"""
+        SELECT * EXCLUDE (fact_id, company_id, metric_id)
+        FROM ({FINANCIALS_WAREHOUSE_LOAD}) WHERE quarter_label IS NOT NULL""",
+    "v_company_kpis": f"""
+        SELECT * EXCLUDE (debt_to_assets, equity_ratio, cash_ratio)
+        FROM ({COMPANY_PERIOD_RATIOS})""",
+}

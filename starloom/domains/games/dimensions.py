@@ -13,24 +13,32 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.parsing import to_release_date
 from starloom.operators import history
 from starloom.operators.dimensional import explode_list
-from starloom.operators.joins import lookup
 from starloom.plans.increments import is_due, observed_dates
 from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 
 # A change in any of these opens a new version of a game.
-TRACKED = (
-    "game_name",
-    "app_type",
-    "short_description",
-    "is_free",
-    "developers",
-    "publishers",
-    "release_date",
-    "coming_soon",
-    "critic_score",
-    "achievements_total",
-)
+TRACKED = {
+    "game_name": "string",
+    "app_type": "string",
+    "short_description": "string",
+    "is_free": "boolean",
+    "developers": "string",
+    "publishers": "string",
+    "release_date": "string",
+    "coming_soon": "boolean",
+    "critic_score": "int",
+    "achievements_total": "int",
+}
+HISTORY_SCHEMA = f"""
+    appid bigint, version_no int, effective_date date, end_date date, is_current boolean,
+    {", ".join(map(" ".join, TRACKED.items()))}, content_hash binary"""
+LISTING_SCHEMA = """
+    appid bigint, developers string, release_date string,
+    seen struct<extracted_at timestamp_ntz, snap_seq bigint>"""
+DEVELOPER_SCHEMA = """
+    developer_key string, developer_name string, game_count bigint, first_game_date date,
+    latest_game_date date, content_hash binary"""
 
 
 def _extracted_between(snapshots: DataFrame, first: date, last: date) -> DataFrame:
@@ -42,7 +50,7 @@ def _extracted_between(snapshots: DataFrame, first: date, last: date) -> DataFra
 
 def game_history(spark: SparkSession, folder: str) -> ChangeLogTable:
     """Open the stored type 2 game dimension."""
-    return ChangeLogTable(spark, folder, ["appid", "version_no"])
+    return ChangeLogTable(spark, folder, ["appid", "version_no"], HISTORY_SCHEMA)
 
 
 def merge_game_day(table: ChangeLogTable, snapshots: DataFrame, day: date) -> None:
@@ -51,8 +59,7 @@ def merge_game_day(table: ChangeLogTable, snapshots: DataFrame, day: date) -> No
         return
     games = latest_snapshots(_extracted_between(snapshots, day, day)).select("appid", *TRACKED)
     incoming = history.with_content_hash(games, TRACKED)
-    stored = table.current_or_empty(like=history.first_versions(incoming, day))
-    table.commit(day.isoformat(), history.type2_changes(incoming, stored, ["appid"], day))
+    table.commit(day.isoformat(), history.type2_changes(incoming, table.current(), ["appid"], day))
 
 
 def load_game_history(snapshots: DataFrame, output: str) -> ChangeLogTable:
@@ -84,8 +91,12 @@ class DeveloperDimension:
     """The stored type 1 developer dimension, with the latest listing of each game behind it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.listings = ChangeLogTable(spark, files.join(folder, "listings"), ["appid"])
-        self.members = ChangeLogTable(spark, files.join(folder, "developers"), ["developer_key"])
+        self.listings = ChangeLogTable(
+            spark, files.join(folder, "listings"), ["appid"], LISTING_SCHEMA
+        )
+        self.members = ChangeLogTable(
+            spark, files.join(folder, "developers"), ["developer_key"], DEVELOPER_SCHEMA
+        )
 
     def current(self) -> DataFrame:
         """Return one row per developer that has a game."""
@@ -102,13 +113,13 @@ class DeveloperDimension:
         arrived = latest_snapshots(_extracted_between(snapshots, first, last)).select(
             "appid", "developers", "release_date", F.struct(*SNAPSHOT_ORDER).alias("seen")
         )
-        known = self.listings.current_or_empty(like=arrived).selectExpr("appid", "seen AS known")
-        newer = lookup(arrived, known, ["appid"]).where("known IS NULL OR seen > known")
+        known = self.listings.current().selectExpr("appid", "seen AS known")
+        newer = arrived.join(known, "appid", "left").where("known IS NULL OR seen > known")
         self.listings.commit(label, newer.drop("known"))
 
         developers = developers_of(self.listings.current())
         wanted = history.with_content_hash(developers, developers.columns)
-        stored = self.members.current_or_empty(like=wanted)
+        stored = self.members.current()
         self.members.commit(label, history.type1_changes(wanted, stored, ["developer_key"]))
 
     def has_day(self, day: date) -> bool:

@@ -12,6 +12,7 @@ from starloom.domains.duckdb_dialect import (
     json_text,
     json_true,
     latest,
+    rounded,
     trimmed,
     usable,
     valid_date,
@@ -177,3 +178,17 @@ SELECT app_id, coalesce({json_text("entry", ".data.name")}, '') AS game_name,
 FROM entries LEFT JOIN audience USING (app_id)
 WHERE app_id = entries.request_key AND {json_true("entry", ".success")}
 """
+
+# Telling columns of each warehouse view, straight from the extract.
+VIEW_COLUMNS = {
+    "v_top_games_revenue": f"""{_GAMES}
+        SELECT owners AS owners_estimate, revenue AS revenue_estimate_usd, score AS review_score_pct
+        FROM games ORDER BY revenue DESC, appid LIMIT 100""",
+    "v_genre_performance": f"""
+        SELECT genre, game_count, total_owners, total_revenue, avg_review_score
+        FROM ({GAME_GENRE_PERFORMANCE})""",
+    "v_player_engagement": f"""{_GAMES}
+        SELECT owners AS owners_estimate, played // 60 AS avg_hours_played,
+               {rounded("100 * active / owners", 2)} AS activity_rate_pct
+        FROM games WHERE owners > 0""",
+}

@@ -10,6 +10,7 @@ from starloom.domains.duckdb_dialect import (
     json_number,
     json_text,
     number,
+    rounded,
     usable,
 )
 
@@ -159,3 +160,28 @@ SELECT *, rank() OVER (PARTITION BY date_key ORDER BY popularity DESC) AS popula
           NULL) AS trending_rank
 FROM winners
 """
+
+# Telling columns of each warehouse view, straight from the dump.
+VIEW_COLUMNS = {
+    "v_top_rated_movies": f"""WITH {CATALOG}
+        SELECT primary_title, num_votes, weighted_rating
+        FROM titles WHERE title_type = 'movie' AND num_votes >= 10000
+        ORDER BY weighted_rating DESC, num_votes DESC, tconst LIMIT 250""",
+    "v_genre_performance": f"""WITH {CATALOG}
+        SELECT genre, count(*) AS title_count, sum(num_votes) AS total_votes,
+               {rounded("avg(runtime_minutes)")} AS avg_runtime
+        FROM (SELECT *, unnest(list_distinct(genres)) AS genre FROM titles)
+        WHERE title_type = 'movie' AND num_votes IS NOT NULL GROUP BY ALL""",
+    "v_prolific_actors": f"""WITH {CATALOG}
+        SELECT person_name, birth_year, count(DISTINCT tconst) AS total_credits,
+               sum(num_votes) AS total_votes
+        FROM credits JOIN titles USING (tconst) JOIN people USING (nconst)
+        WHERE category IN ('actor', 'actress') AND num_votes IS NOT NULL
+        GROUP BY nconst, person_name, birth_year HAVING total_credits >= 10
+        ORDER BY total_credits DESC, nconst LIMIT 100""",
+    "v_movies_by_decade": f"""WITH {CATALOG}
+        SELECT start_year // 10 * 10 AS decade, count(*) AS movie_count,
+               {rounded("avg(num_votes)")} AS avg_votes
+        FROM titles WHERE title_type = 'movie' AND num_votes IS NOT NULL AND start_year >= 1920
+        GROUP BY ALL""",
+}

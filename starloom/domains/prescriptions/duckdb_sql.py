@@ -96,3 +96,20 @@ UNION ALL
 SELECT column_name, count(*), count(*) - count(x), NULL, NULL, NULL, count(DISTINCT x)
 FROM texts GROUP BY column_name
 """
+
+# Telling columns of each warehouse view, straight from the extract.
+VIEW_COLUMNS = {
+    "v_prescription_facts": f"""{_LINES}
+        SELECT npi, provider_name, specialty, drug_name, generic_name, city, state_code, data_year,
+               total_drug_cost
+        FROM lines WHERE npi IS NOT NULL AND drug_name IS NOT NULL""",
+    "v_opioid_prescribers": f"""{_LINES}
+        SELECT npi, state_code, sum(total_claims) AS opioid_claims,
+               sum(total_drug_cost) AS opioid_cost, sum(total_beneficiaries) AS opioid_beneficiaries
+        FROM lines WHERE npi IS NOT NULL AND is_opioid GROUP BY ALL""",
+    "v_specialty_summary": f"""{_LINES}
+        SELECT specialty, data_year, count(DISTINCT npi) AS prescriber_count,
+               sum(total_drug_cost) AS total_cost,
+               avg(total_drug_cost / nullif(total_claims, 0)) AS avg_cost_per_claim
+        FROM lines WHERE npi IS NOT NULL GROUP BY ALL""",
+}

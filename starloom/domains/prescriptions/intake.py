@@ -47,7 +47,7 @@ STACKED_TABLE = "prescriptions"
 def read_year(spark: SparkSession, source: str, year: int) -> DataFrame:
     """Read ``<source>/<year>`` by its own header. Columns that it lacks are null."""
     folder = files.join(source, str(year))
-    if all(name.startswith(("_", ".")) for name in files.list_names(spark, folder)):
+    if not files.list_names(spark, folder):
         raise FileNotFoundError(f"There are no prescriber files for {year} in {source}.")
     # A file whose header differs from the rest of its year is an error, not shifted columns.
     raw = read_files(spark, folder, "csv", enforceSchema="false")

@@ -14,6 +14,7 @@ from starloom.domains.duckdb_dialect import (
     json_true,
     latest,
     number,
+    rounded,
     usable,
 )
 
@@ -194,3 +195,25 @@ SELECT league, team_id, {day_key("day")} AS date_key,
        if(streak[2:] SIMILAR TO '[0-9]+', streak[2:], '0')::bigint AS streak_length
 FROM joined
 """
+
+# Telling columns of each warehouse view, straight from the extracts.
+VIEW_COLUMNS = {
+    "v_team_performance": f"""WITH {FINAL_GAMES}
+        SELECT league, team_id, season, count(*) AS games_played,
+               count(*) FILTER (scored > conceded) AS wins,
+               {rounded("avg(conceded)", 1)} AS avg_points_against
+        FROM sides WHERE team_id IS NOT NULL GROUP BY ALL""",
+    "v_betting_trends": f"""WITH {FINAL_GAMES}
+        SELECT league, season, count(*) AS total_games, count(*) FILTER (cover > 0) AS home_covers,
+               count(*) FILTER (excess < 0) AS unders_hit,
+               {rounded("avg(abs(spread))", 1)} AS avg_spread
+        FROM games WHERE coalesce(spread, over_under) IS NOT NULL GROUP BY ALL""",
+    "v_player_leaders": f"""WITH {FINAL_GAMES}
+        SELECT league, player_id, count(*) AS games_played, {rounded("avg(points)", 1)} AS ppg
+        FROM ({_PLAYER_GAMES}) JOIN games USING (game_id) SEMI JOIN sides USING (league, team_id)
+        GROUP BY league, team_id, player_id HAVING count(*) >= 10""",
+    "v_home_advantage": f"""
+        SELECT league, season, games AS total_games, home_wins,
+               {rounded("avg_home_margin", 2)} AS avg_home_margin
+        FROM ({HOME_ADVANTAGE}) WHERE season IS NOT NULL""",
+}

@@ -26,6 +26,10 @@ SCOREBOARDS = Feed(
             odds array<struct<spread double, overUnder double>>>>>>""",
 )
 GAME = ("league", "game_id")
+GAMES_SCHEMA = """
+    league string, game_id string, game_date date, home_team_id string, away_team_id string,
+    home_score int, away_score int, venue_id string, attendance int, is_neutral_site boolean,
+    spread double, over_under double"""
 
 
 def flatten_scoreboards(responses: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def flatten_scoreboards(responses: DataFrame) -> DataFrame:
 
 def stored_games(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the games table of a backfill. It has one commit, with a row count, per league."""
-    return ChangeLogTable(spark, files.join(output, "games"), GAME)
+    return ChangeLogTable(spark, files.join(output, "games"), GAME, GAMES_SCHEMA)
 
 
 def backfill(responses: DataFrame, output: str, leagues: Sequence[str] = ()) -> ChangeLogTable:
@@ -77,5 +81,5 @@ def backfill(responses: DataFrame, output: str, leagues: Sequence[str] = ()) ->
         flattened = flatten_scoreboards(responses)
         for league in leagues or sorted(row.request_key for row in landed.collect()):
             games.commit(league, flattened.where(F.col("league") == league))
-            run.record(games={commit["label"]: commit["rows"] for commit in games.commits})
+            run.record(games={commit.label: commit.rows for commit in games.commits})
     return games

@@ -12,8 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import literal, named
-from starloom.operators.joins import lookup
+from starloom.functions.expressions import literal
 
 EXACT_TIMES = {
     "timeZone": "UTC",
@@ -33,33 +32,25 @@ def compare(
 ) -> DataFrame:
     """Label each incoming row's ``change`` as inserted, updated or unchanged.
 
-    Both sides are unique on ``keys`` and have a ``content_hash``. The struct ``stored`` holds the
-    ``carried`` columns of the stored row, and is null for a new key.
+    Both sides have unique, non-null ``keys`` and a ``content_hash``. The struct ``stored`` holds
+    the ``carried`` columns of the stored row, and is null for a new key.
     """
     known = stored.select(*keys, F.struct("content_hash", *carried).alias("stored"))
     change = """CASE WHEN stored IS NULL THEN 'inserted'
                      WHEN stored.content_hash = content_hash THEN 'unchanged'
                      ELSE 'updated' END"""
-    return lookup(incoming, known, keys).withColumn("change", F.expr(change))
+    return incoming.join(known, list(keys), "left").withColumn("change", F.expr(change))
 
 
 def type1_changes(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the rows that turn ``stored`` into ``wanted``; removals have ``is_removed`` set."""
     written = compare(wanted, stored, keys).where("change != 'unchanged'").drop("stored", "change")
-    removed = lookup(stored, wanted.select(*keys), keys, "left_anti")
+    removed = stored.join(wanted, list(keys), "left_anti")
     return written.withColumn("is_removed", F.lit(False)).unionByName(
         removed.withColumn("is_removed", F.lit(True))
     )
 
 
-def first_versions(incoming: DataFrame, day: date) -> DataFrame:
-    """Return the incoming rows as the opening versions of a type 2 dimension."""
-    opening = named(
-        version_no="1", effective_date=literal(day), end_date="date(NULL)", is_current="true"
-    )
-    return incoming.select("*", *opening)
-
-
 def type2_changes(
     incoming: DataFrame, history: DataFrame, keys: Sequence[str], day: date
 ) -> DataFrame:
@@ -67,7 +58,13 @@ def type2_changes(
 
     A key that is absent from ``incoming`` keeps its current version.
     """
-    opened = first_versions(incoming, day)
+    opened = incoming.selectExpr(
+        "*",
+        "1 AS version_no",
+        f"{literal(day)} AS effective_date",
+        "date(NULL) AS end_date",
+        "true AS is_current",
+    )
     columns = [name for name in opened.columns if name not in keys]
     carried = [name for name in columns if name != "content_hash"]
     changed = compare(opened, history.where("is_current"), keys, carried)

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.expressions import literal, named
 from starloom.operators.selection import last_per_key
 from starloom.sources import files
 from starloom.sources.store import TableStore
 
 
+@dataclass(frozen=True)
+class Commit:
+    """A finished change set. One without a label holds the whole table as it then was."""
+
+    label: str | None
+    folder: str
+    rows: int
+    counts: Mapping[str, int]
+
+
 class ChangeLogTable:
     """A folder of change sets, read as the latest row of each key.
 
@@ -24,22 +34,36 @@ class ChangeLogTable:
     day or a batch id, by which a restarted job finds what it has finished. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
         self.spark = spark
         self.keys = list(keys)
+        self.schema = schema
         self._store = TableStore(spark, root)
 
     @cached_property
-    def commits(self) -> list[dict[str, Any]]:
-        """The commit records, oldest first."""
+    def commits(self) -> list[Commit]:
+        """The commits as of this object's first use, and its own since, oldest first."""
         folder = self._store.path("commits")
-        names = files.list_names(self.spark, folder)
-        return [files.read_json(self.spark, files.join(folder, name)) for name in names]
+        paths = (files.join(folder, name) for name in files.list_names(self.spark, folder))
+        return [Commit(**files.read_json(self.spark, path)) for path in paths]
 
     @property
     def labels(self) -> list[str]:
         """The labels of the finished change sets, oldest first."""
-        return [commit["label"] for commit in self.commits if commit["label"] is not None]
+        return [commit.label for commit in self.commits if commit.label is not None]
+
+    def current(self) -> DataFrame:
+        """Return the latest row of each key that has not been removed."""
+        compactions = [at for at, commit in enumerate(self.commits) if commit.label is None]
+        live = self.commits[max(compactions, default=0) :]
+        rows = self._read(live)
+        if len(live) > 1:
+            rows = last_per_key(rows, self.keys, ["_version"])
+        return rows.where("NOT is_removed").drop("_version", "is_removed")
+
+    def change_set(self, label: str) -> DataFrame:
+        """Return the rows that one commit wrote."""
+        return self._read([commit for commit in self.commits if commit.label == label])
 
     def commit(
         self, label: str, changes: DataFrame, counts: Callable[[], Mapping[str, int]] = dict
@@ -52,54 +76,32 @@ class ChangeLogTable:
         if label not in self.labels:
             self._append(label, changes, counts)
 
-    def changes(self) -> DataFrame:
-        """Return the stored rows, superseded ones included, each with its ``_version``."""
-        if not self.commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self._store.root}")
-        compactions = [at for at, commit in enumerate(self.commits) if commit["label"] is None]
-        return self._read(self.commits[max(compactions, default=0) :])
-
-    def change_set(self, label: str) -> DataFrame:
-        """Return the rows that one commit wrote."""
-        return self._read([commit for commit in self.commits if commit["label"] == label])
-
-    def current(self) -> DataFrame:
-        """Return the latest row of each key that has not been removed."""
-        rows = self.changes()
-        if len(self.commits) > 1 and self.commits[-1]["label"] is not None:
-            rows = last_per_key(rows, self.keys, ["_version"])
-        return rows.where("NOT is_removed").drop("_version", "is_removed")
-
-    def current_or_empty(self, like: DataFrame) -> DataFrame:
-        """Return the current rows or, before the first commit, none in the shape of ``like``."""
-        return self.current() if self.commits else like.limit(0)
-
     def compact(self) -> None:
-        """Store the current rows as one unlabelled change set, from which later reads start."""
+        """Store the current rows as one change set, from which later reads start."""
         self._append(None, self.current(), dict)
 
-    def _read(self, commits: Sequence[Mapping[str, Any]]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commits[-1]["schema"]))
-        return reader.parquet(*(self._store.path(commit["folder"]) for commit in commits))
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = f"{self.schema}, is_removed boolean, _version int"
+        if not commits:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(
+            *(self._store.path(commit.folder) for commit in commits)
+        )
 
     def _append(
         self, label: str | None, changes: DataFrame, counts: Callable[[], Mapping[str, int]]
     ) -> None:
         version = len(self.commits) + 1
         folder = f"changes/{version:08d}-{uuid.uuid4().hex[:8]}"
-        if "is_removed" not in changes.columns:
-            changes = changes.withColumn("is_removed", F.lit(False))
-        changes = changes.withColumn("_version", F.lit(version))
-        rows = self._store.write(folder, changes)
-        record = {
-            "label": label,
-            "folder": folder,
-            "rows": rows,
-            "counts": dict(counts()),
-            "schema": changes.schema.jsonValue(),
-        }
+        is_removed = "is_removed" if "is_removed" in changes.columns else "false"
+        versioned = changes.select(
+            *StructType.fromDDL(self.schema).names,
+            *named(is_removed=is_removed, _version=literal(version)),
+        )
+        commit = Commit(label, folder, self._store.write(folder, versioned), dict(counts()))
+
         draft = files.join(self._store.path(folder), "_commit.json")
-        files.write_json(self.spark, draft, record)
-        final = files.join(self._store.path("commits"), f"{version:08d}.json")
-        files.rename(self.spark, draft, final)
-        self.commits.append(record)
+        record = files.join(self._store.path("commits"), f"{version:08d}.json")
+        files.write_json(self.spark, draft, asdict(commit))
+        files.rename(self.spark, draft, record)
+        self.commits.append(commit)

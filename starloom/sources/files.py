@@ -26,11 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names directly inside a folder; none if the folder is absent."""
+    """Return the sorted names in a folder, without markers and hidden files; none if absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def remove_on_exit(spark: SparkSession, own_scratch_path: str) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
-from starloom.functions.expressions import literal, named
+from starloom.functions.expressions import literal, named, quoted
 from starloom.operators.profile import content_checksum, profile_columns
+from starloom.sources import files
 from starloom.sources.store import TableStore
 
 
@@ -49,26 +51,31 @@ def verify_table(store: TableStore, name: str) -> DataFrame:
     Returns one row. A table without a manifest is not verified, and that is no error.
     """
     manifest = store.read_document(manifest_name(name))
-    table = store.spark.read.parquet(store.path(name))
+    table = _read_described(store, name, manifest) if manifest else store[name]
     verified = "false"
-    if manifest:
-        # Folder names carry no type, so partition columns take theirs from the manifest.
-        folders = [column for column in manifest["partition_by"] if column in table.columns]
-        table = table.withColumns(
-            {column: table[column].try_cast(manifest["columns"][column]) for column in folders}
-        )
-        table = store.spark.read.schema(table.schema).parquet(store.path(name))
-        if dict(table.dtypes) == manifest["columns"]:
-            verified = (
-                f"row_count = {literal(manifest['row_count'])}"
-                f" AND checksum = {literal(manifest['checksum'])}"
-            )
+    if manifest and dict(table.dtypes) == manifest["columns"]:
+        checksum = literal(manifest["checksum"])
+        verified = f"row_count = {literal(manifest['row_count'])} AND checksum = {checksum}"
     found = table.agg(*named(row_count="count(*)", checksum=content_checksum(table.schema)))
     return found.selectExpr(
         f"{verified} AS verified", "row_count", f"{len(table.columns)} AS column_count", "checksum"
     )
 
 
+def _read_described(store: TableStore, name: str, manifest: Mapping[str, Any]) -> DataFrame:
+    """Read a table with the types in its files. The manifest gives those that no file holds."""
+
+    def read(types: Mapping[str, str]) -> DataFrame:
+        schema = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in types.items())
+        return store.spark.read.schema(schema).parquet(store.path(name))
+
+    declared = manifest["columns"]
+    if not files.list_names(store.spark, store.path(name)):
+        return read(declared)
+    stored = dict(store.spark.read.parquet(store.path(name)).dtypes)
+    return read(stored | {column: declared[column] for column in manifest["partition_by"]})
+
+
 def file_checksums(store: TableStore) -> DataFrame:
     """Return the size and SHA-256 of every Parquet file in a store. Files are hashed in parallel.
 

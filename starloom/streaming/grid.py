@@ -13,10 +13,14 @@ from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 from starloom.streaming.sinks import start_updates, upsert_batch
 
+STORED_SCHEMA = """
+    ba_code string, data_type string, fueltype string, period_start timestamp_ntz, value_mw double,
+    fetched_at timestamp_ntz, first_fetched_at timestamp_ntz"""
+
 
 def current_readings(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored readings. Each commit holds its batch's count of rejected rows."""
-    return ChangeLogTable(spark, files.join(output, "readings"), READING_KEY)
+    return ChangeLogTable(spark, files.join(output, "readings"), READING_KEY, STORED_SCHEMA)
 
 
 def merge_readings(table: ChangeLogTable, readings: DataFrame, batch_id: int) -> None:
@@ -24,7 +28,7 @@ def merge_readings(table: ChangeLogTable, readings: DataFrame, batch_id: int) ->
     typed = type_readings(readings)
     arrived = latest_values(typed).withColumnRenamed("value", "value_mw")
     revision = "struct(fetched_at, value_mw)"
-    stored = table.current_or_empty(like=arrived).selectExpr(
+    stored = table.current().selectExpr(
         *READING_KEY, f"{revision} AS stored", "first_fetched_at AS stored_first"
     )
     changes = (

@@ -30,20 +30,31 @@ SPIKE_SLIDE = "10 seconds"
 # The latency sketch misplaces a percentile by at most one part in this many.
 LATENCY_ACCURACY = 1000
 
+SLI_SCHEMA = """
+    service_name string, window_start timestamp_ntz, requests bigint, errors bigint,
+    error_rate_pct double, availability_pct double, p50_ms double, p95_ms double, p99_ms double"""
+COUNT_SCHEMA = "service_name string, window_start timestamp_ntz, error_type string, count bigint"
+ALERT_SCHEMA = """
+    service_name string, window_start timestamp_ntz, error_count bigint, top_error_type string,
+    top_type_count bigint"""
+JOB_SCHEMA = """
+    service_name string, job_id string, job_status string, updated_at timestamp_ntz,
+    engine_name string, first_seen_at timestamp_ntz, attempts bigint"""
+
 
 def sli_windows(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored indicators per service and window."""
-    return ChangeLogTable(spark, files.join(output, "sli_windows"), SERVICE_WINDOW)
+    return ChangeLogTable(spark, files.join(output, "sli_windows"), SERVICE_WINDOW, SLI_SCHEMA)
 
 
 def error_alerts(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored windows in which a service had too many errors."""
-    return ChangeLogTable(spark, files.join(output, "error_alerts"), SERVICE_WINDOW)
+    return ChangeLogTable(spark, files.join(output, "error_alerts"), SERVICE_WINDOW, ALERT_SCHEMA)
 
 
 def job_states(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored state of every job."""
-    return ChangeLogTable(spark, files.join(output, "job_states"), JOB)
+    return ChangeLogTable(spark, files.join(output, "job_states"), JOB, JOB_SCHEMA)
 
 
 def start_sli_windows(
@@ -81,7 +92,7 @@ def start_error_alerts(
     )
     spark = log.sparkSession
     count_keys = [*SERVICE_WINDOW, "error_type"]
-    counts = ChangeLogTable(spark, files.join(output, "error_counts"), count_keys)
+    counts = ChangeLogTable(spark, files.join(output, "error_counts"), count_keys, COUNT_SCHEMA)
     alerts = error_alerts(spark, output)
 
     def revise(changed: DataFrame, batch_id: int) -> None:
