@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same extracts."""
+"""Collecting results, and comparing them with DuckDB SQL over the same extracts."""
 
 from __future__ import annotations
 
@@ -18,6 +18,20 @@ SPARK_TYPE_NAMES = {
 }
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Return some or all columns as sorted tuples, nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
+
+
+def by_key(result: DataFrame, key: str, value: str | None = None) -> dict:
+    """Return one column, or whole rows, by a unique key."""
+    rows = result.collect()
+    keyed = {row[key]: row[value] if value else row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return an in-memory database with a view for each extract in the folder."""
     database = duckdb.connect()
