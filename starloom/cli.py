@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.procurement import run_procurement
 from starloom.domains.awards.search import run_search_etl
+from starloom.domains.crypto.feeds import load_candles
 from starloom.domains.crypto.snapshots import EXCHANGE_SNAPSHOT
 from starloom.domains.energy.forecast import run_demand_forecast
 from starloom.domains.energy.renewables import run_renewable_penetration
@@ -22,6 +23,7 @@ from starloom.domains.financials.cohort import run_filing_cohort
 from starloom.domains.financials.feeds import extract_company_facts
 from starloom.domains.financials.profiles import run_company_profiles
 from starloom.domains.games.dimensions import load_developers, load_game_history
+from starloom.domains.games.snapshot import load_tags
 from starloom.domains.hospitals.job import run_hospital_quality
 from starloom.domains.markets.fx import run_conversion
 from starloom.domains.portfolio.verticals import VERTICALS, run_verticals
@@ -94,6 +96,8 @@ COMMANDS = {
     "game-history": Command(load_game_history, ["game_snapshots"]),
     "developers": Command(load_developers, ["game_snapshots"]),
     "scoreboard-backfill": Command(backfill, [RESPONSES], ["--leagues"]),
+    "candles": Command(load_candles, [RESPONSES]),
+    "game-tags": Command(load_tags, [RESPONSES]),
     "csv-etl": Command(run_csv_etl, options=["--config"]),
     "all-snapshots": Command(run_verticals, options=["--verticals"]),
     **{

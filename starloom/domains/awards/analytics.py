@@ -11,7 +11,8 @@ from starloom.functions.expressions import literal, named, one_of
 from starloom.functions.numbers import mean, percent, tier, total
 from starloom.functions.text import decode
 from starloom.operators.concentration import concentration
-from starloom.operators.ordering import exact_quantiles, with_rank
+from starloom.operators.ordering import with_rank
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import with_breakdowns
 from starloom.operators.selection import top_rows
 from starloom.session import stage

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import literal, named
 from starloom.operators.history import compare, with_content_hash
 from starloom.operators.selection import last_per_key
-from starloom.plans.increments import is_due, observed_dates
+from starloom.plans.increments import is_due, pending_days
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import SCHEMAS
 
@@ -56,6 +56,6 @@ def merge_delivery(table: ChangeLogTable, awards: DataFrame, day: date) -> None:
 def load_deliveries(awards: DataFrame, output: str) -> ChangeLogTable:
     """Merge every delivery day that the stored table does not have yet, oldest first."""
     table = current_awards(awards.sparkSession, output)
-    for day in observed_dates(awards, "fetched_on"):
-        merge_delivery(table, awards, day)
+    for day, delivery in pending_days(table, awards, "fetched_on").items():
+        merge_delivery(table, delivery, day)
     return table

@@ -24,10 +24,24 @@ from starloom.operators.selection import stack
 from starloom.plans.runs import JobRun
 from starloom.quality import gates
 from starloom.quality.integrity import Relationship, check_referential_integrity
-from starloom.session import run_together, stage_all
+from starloom.session import run_together, stage, stage_all
 from starloom.sources.store import TableStore
 
 REQUIRED_COLUMNS = ("award_id", "recipient_name", "award_amount", "awarding_agency")
+PARTIES = {"agency": AGENCY, "recipient": VENDOR}
+PLACE = ("place_state", "place_city")
+# Dimensions, gates and KPIs read these many times over, so they are cleaned and staged once.
+ANALYSED_COLUMNS = (
+    "row_seq",
+    "award_id",
+    "award_amount",
+    "start_date",
+    "fiscal_year",
+    "fiscal_quarter",
+    *AGENCY,
+    *VENDOR,
+    *PLACE,
+)
 FACT_COLUMNS = (
     "award_id",
     "award_amount",
@@ -48,45 +62,42 @@ KPIS = {
 }
 
 
-def procurement_model(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """Build the agency, recipient, time and geography dimensions and the award fact."""
-    agencies, recipients = stage_all(
-        serial_dimension(cleaned, "agency_id", AGENCY, "row_seq"),
-        serial_dimension(cleaned, "recipient_id", VENDOR, "row_seq"),
-    )
-    keys = [
-        ForeignKey(agencies, "agency_id", AGENCY),
-        ForeignKey(recipients, "recipient_id", VENDOR),
-    ]
-    days = observed_days(cleaned, "start_date").select(
+def party_keys(awards: DataFrame) -> dict[str, ForeignKey]:
+    """Number the agencies and the recipients, and tell how an award finds each of them."""
+    numbered = (serial_dimension(awards, f"{p}_id", on, "row_seq") for p, on in PARTIES.items())
+    return {
+        party: ForeignKey(dimension, f"{party}_id", on)
+        for (party, on), dimension in zip(PARTIES.items(), stage_all(*numbered), strict=True)
+    }
+
+
+def procurement_dimensions(awards: DataFrame, keys: dict[str, ForeignKey]) -> dict[str, DataFrame]:
+    """Return the agency, recipient, time and geography dimensions."""
+    days = observed_days(awards, "start_date").select(
         *named(date_key=date_key("full_date"), fiscal_year=dates.fiscal_year("full_date")), "*"
     )
-    places = serial_dimension(cleaned, "geo_id", ["place_state", "place_city"], "row_seq")
     return {
-        "dim_agency": agencies,
-        "dim_recipient": recipients,
+        **{f"dim_{party}": key.dimension for party, key in keys.items()},
         "dim_time": days,
-        "dim_geography": places,
-        "fact_awards": build_fact(cleaned, keys, FACT_COLUMNS),
+        "dim_geography": serial_dimension(awards, "geo_id", PLACE, "row_seq"),
     }
 
 
-def procurement_gates(cleaned: DataFrame, model: dict[str, DataFrame], as_of: date) -> DataFrame:
+def procurement_gates(awards: DataFrame, keys: dict[str, ForeignKey], as_of: date) -> DataFrame:
     """Score the six gates and their weighted mean."""
     single_pass = [
-        gates.schema_drift(cleaned.columns, REQUIRED_COLUMNS, keys=["award_id"]),
+        gates.schema_drift(awards.columns, REQUIRED_COLUMNS, keys=["award_id"]),
         gates.freshness("start_date", as_of),
         gates.completeness(["awarding_agency", "recipient_name", "award_amount"]),
+        gates.uniqueness(RECORD_IDENTITY, 0.95, name="duplicates"),
     ]
-    duplicates = gates.uniqueness(RECORD_IDENTITY, 0.95, name="duplicates")
     relationships = [
-        Relationship(party, model["fact_awards"], model[f"dim_{party}"], f"{party}_id")
-        for party in ("agency", "recipient")
+        Relationship(party, build_fact(awards, [key], []), key.dimension, key.key)
+        for party, key in keys.items()
     ]
     results = [
-        gates.evaluate(cleaned, single_pass),
-        gates.evaluate(cleaned, [duplicates]),
-        gates.check_value_sanity(cleaned, "award_amount"),
+        gates.evaluate(awards, single_pass),
+        gates.check_value_sanity(awards, "award_amount"),
         check_referential_integrity(relationships),
     ]
     return gates.with_overall(stack(results), {"completeness": 0.2, "value_sanity": 0.2}, 0.15)
@@ -102,13 +113,19 @@ def run_procurement(
         cleaned = clean_awards(awards.where(one_of("award_type", CONTRACT_TYPES)))
         if fiscal_year is not None:
             cleaned = cleaned.where(F.col("fiscal_year") == fiscal_year)
-        model = procurement_model(cleaned)
+        analysed = stage(cleaned.select(*ANALYSED_COLUMNS))
+        keys = party_keys(analysed)
+        tables = {
+            "cleaned_awards": cleaned,
+            "fact_awards": build_fact(cleaned, list(keys.values()), FACT_COLUMNS),
+            **procurement_dimensions(analysed, keys),
+        }
         run_together(
             spark,
             [
-                lambda: run.store.write_all({"cleaned_awards": cleaned, **model}, "csv"),
-                lambda: run.store.write_derived(cleaned, KPIS, "json"),
-                lambda: run.record_gates(procurement_gates(cleaned, model, as_of)),
+                lambda: run.store.write_all(tables, "csv"),
+                lambda: run.store.write_derived(analysed, KPIS, "json"),
+                lambda: run.record_gates(procurement_gates(analysed, keys, as_of)),
             ],
         )
     return run.store

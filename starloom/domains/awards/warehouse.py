@@ -78,7 +78,7 @@ def write_star(store: TableStore, awards: DataFrame) -> None:
         ForeignKey(store["dim_date"].where("fiscal_period = 'FY'"), "date_id", ["fiscal_year"]),
     ]
     numbered = with_serial_id(typed, "fact_id", "row_seq")
-    store.write("fact_awards", build_fact(numbered, keys, FACT_COLUMNS))
+    store.write("fact_awards", build_fact(numbered, keys, FACT_COLUMNS), partition_by=["date_id"])
 
 
 def write_reports(store: TableStore) -> None:

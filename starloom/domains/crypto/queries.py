@@ -11,7 +11,6 @@ from starloom.domains.crypto.warehouse import WAREHOUSE
 from starloom.operators.dimensional import with_attributes
 from starloom.session import scratch_path, stage
 from starloom.sources.extracts import read_extract
-from starloom.sources.store import TableStore
 
 
 def _markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,7 @@ def coin_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     star = COIN_SNAPSHOT.run(
         _markets(spark, data_dir), _responses(spark, data_dir), output=scratch_path(spark, "coins")
     )
-    coins = star["dim_coin"].drop("coin_key")
-    return with_attributes(star[COIN_SNAPSHOT.fact], coin_id=coins).select(
+    return with_attributes(star[COIN_SNAPSHOT.fact], coin_id=star["dim_coin"]).select(
         "coin_id",
         "date_key",
         "coin_key",
@@ -71,8 +69,7 @@ def exchange_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily exchange snapshot and return its fact with each exchange's attributes."""
     output = scratch_path(spark, "exchanges")
     star = EXCHANGE_SNAPSHOT.run(_responses(spark, data_dir), output=output)
-    exchanges = star["dim_exchange"].drop("exchange_key")
-    return with_attributes(star[EXCHANGE_SNAPSHOT.fact], exchange_id=exchanges).select(
+    return with_attributes(star[EXCHANGE_SNAPSHOT.fact], exchange_id=star["dim_exchange"]).select(
         "exchange_id",
         "date_key",
         "exchange_key",
@@ -86,9 +83,8 @@ def exchange_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the candle fact as Parquet and return it."""
-    store = TableStore(spark, scratch_path(spark, "candles"))
-    store.write("fact_candles", feeds.candle_fact(_responses(spark, data_dir)))
-    return store["fact_candles"]
+    output = scratch_path(spark, "candles")
+    return feeds.load_candles(_responses(spark, data_dir), output)["fact_candles"]
 
 
 def coin_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def asset_dimension(markets: DataFrame) -> DataFrame:
 
 
 def write_star(store: TableStore, markets: DataFrame, responses: DataFrame) -> None:
-    """Write the assets and the facts, then the tables that follow from the stored facts."""
+    """Write the assets and the facts, then the dimensions that follow from the stored facts."""
     price_key = namespaced_key("price", "coin_id", "quote_date").alias("price_key")
     quotes = daily_quotes(markets).drop("coin_name", "quote_seq")
     venues = feeds.daily_exchanges(responses)
@@ -60,8 +60,6 @@ def write_star(store: TableStore, markets: DataFrame, responses: DataFrame) -> N
         {
             "dim_date": observed_days(days, "day").select(_key("date", "full_date"), "*"),
             "dim_exchange": exchanges.select(_key("exchange", "exchange_id"), "*"),
-            "agg_volatility": analytics.rolling_volatility(store["fact_prices"]),
-            "agg_dominance": analytics.dominance(store["fact_prices"]),
         }
     )
 
@@ -84,4 +82,8 @@ WAREHOUSE = Warehouse(
     write_star=write_star,
     write_reports=write_reports,
     views=VIEWS,
+    aggregates={
+        "agg_volatility": lambda star: analytics.rolling_volatility(star["fact_prices"]),
+        "agg_dominance": lambda star: analytics.dominance(star["fact_prices"]),
+    },
 )

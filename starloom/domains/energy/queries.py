@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.domains.energy import analytics, forecast, renewables, series
 from starloom.domains.energy.readings import type_readings
 from starloom.domains.energy.warehouse import WAREHOUSE, described_readings
-from starloom.session import scratch_path
+from starloom.session import scratch_path, stage
 from starloom.sources.extracts import EXTRACTS_AS_OF, read_extract
 from starloom.sources.store import TableStore
 
@@ -92,10 +92,11 @@ def daily_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily shape of demand as an aggregate table and return it."""
+    """The daily shape of demand. The rows per authority are stored as an aggregate table."""
+    profile = stage(analytics.hourly_profile(_typed(spark, data_dir)))
     store = TableStore(spark, scratch_path(spark, "hourly-demand"))
-    store.write("agg_hourly_demand", analytics.hourly_profile(_typed(spark, data_dir)))
-    return store["agg_hourly_demand"]
+    store.write("agg_hourly_demand", profile.where("ba_code IS NOT NULL"))
+    return profile
 
 
 def regional_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.domains.energy.readings import (
 from starloom.domains.energy.views import VIEWS
 from starloom.functions.expressions import named
 from starloom.functions.text import decode
-from starloom.operators.calendars import observed_hours
+from starloom.operators.calendars import observed_hours, with_period_id
 from starloom.operators.dimensional import ForeignKey, build_fact, with_attributes
 from starloom.operators.ordering import with_row_id
 from starloom.operators.reshape import constant_table
@@ -60,7 +60,7 @@ def fuel_dimension(typed: DataFrame) -> DataFrame:
 def hour_dimension(typed: DataFrame) -> DataFrame:
     """Number and describe the hours that have readings."""
     hours = observed_hours(typed.where(IS_MEASURED), "period_start")
-    return with_row_id(hours.orderBy("period_start"), "hour_id")
+    return with_period_id(hours, "hour_id", ["period_start"])
 
 
 def write_star(store: TableStore, readings: DataFrame) -> None:
@@ -81,7 +81,8 @@ def write_star(store: TableStore, readings: DataFrame) -> None:
     routed = named(
         demand_mw=f"if({IS_DEMAND}, value, NULL)", generation_mw=f"if({IS_GENERATION}, value, NULL)"
     )
-    store.write("fact_readings", with_row_id(fact, "fact_id").select("*", *routed))
+    numbered = with_row_id(fact, "fact_id").select("*", *routed)
+    store.write("fact_readings", numbered, partition_by=["data_type"])
 
 
 def described_readings(star: Tables) -> DataFrame:

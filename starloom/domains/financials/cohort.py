@@ -10,7 +10,8 @@ from starloom.domains.financials.feeds import SUBMISSIONS, company_submissions,
 from starloom.domains.financials.quality import filing_gates
 from starloom.functions.expressions import literal, named, one_of
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import exact_quantiles, with_serial_id
+from starloom.operators.ordering import with_serial_id
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import as_rows, with_breakdowns
 from starloom.operators.selection import first_per_key, last_per_key, stack
 from starloom.plans.runs import JobRun

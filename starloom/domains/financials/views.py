@@ -6,7 +6,7 @@ SELECT cik, entity_name, ticker, concept, category, fiscal_year, fiscal_period,
 FROM {fact_financials}
 JOIN {dim_company} USING (company_id)
 JOIN {dim_metric} USING (metric_id)
-JOIN {dim_date} USING (date_id)
+JOIN {dim_date} USING (date_id, fiscal_year)
 """
 
 COMPANY_KPIS = """

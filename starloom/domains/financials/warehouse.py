@@ -75,22 +75,21 @@ def write_star(store: TableStore, facts: DataFrame) -> None:
         ForeignKey(store["dim_date"], "date_id", PERIOD),
     ]
     numbered = with_serial_id(periodic, "fact_id", "fact_seq")
-    store.write("fact_financials", build_fact(numbered, keys, FACT_COLUMNS))
-    write_kpis(store)
+    fact = build_fact(numbered, keys, [*FACT_COLUMNS, "fiscal_year"])
+    store.write("fact_financials", fact, partition_by=["fiscal_year"])
 
 
-def write_kpis(store: TableStore) -> None:
-    """Write the ratios per company and period as Parquet, from the stored star alone."""
+def stored_ratios(store: TableStore) -> DataFrame:
+    """Compute the ratios per company and period from the stored star."""
     facts = with_attributes(
         store["fact_financials"], metric_id=store["dim_metric"], date_id=store["dim_date"]
     )
     ratios = period_ratios(facts.withColumnRenamed("fact_id", "fact_seq"), company="company_id")
-    store.write("company_period_ratios", with_attributes(ratios, company_id=store["dim_company"]))
+    return with_attributes(ratios, company_id=store["dim_company"])
 
 
 def write_reports(store: TableStore) -> None:
-    """Write the ratios, their CSV copy and the leaders by return on equity and by net margin."""
-    write_kpis(store)
+    """Write the ratios, and the leaders by return on equity and by net margin, as CSV."""
     ratios = store["company_period_ratios"]
     leaders = {
         f"reports/top_by_{ratio}": top_rows(
@@ -107,5 +106,6 @@ WAREHOUSE = Warehouse(
     write_star=write_star,
     write_reports=write_reports,
     views=VIEWS,
+    aggregates={"company_period_ratios": stored_ratios},
     checks=[FactChecks("fact_financials", NULL_LIMITS, ["fact_value"])],
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.functions.numbers import percent, tier, total
 from starloom.operators.dimensional import explode_list
-from starloom.operators.ordering import exact_quantiles
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.selection import top_rows
 
 # The lowest score of each review and critic band.

@@ -13,7 +13,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.parsing import to_release_date
 from starloom.operators import history
 from starloom.operators.dimensional import explode_list
-from starloom.plans.increments import is_due, observed_dates
+from starloom.plans.increments import is_due, observed_dates, pending_days
 from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 
@@ -65,8 +65,8 @@ def merge_game_day(table: ChangeLogTable, snapshots: DataFrame, day: date) -> No
 def load_game_history(snapshots: DataFrame, output: str) -> ChangeLogTable:
     """Merge every snapshot day that the stored dimension does not have yet, oldest first."""
     table = game_history(snapshots.sparkSession, output)
-    for day in observed_dates(snapshots, "extracted_at"):
-        merge_game_day(table, snapshots, day)
+    for day, extracted in pending_days(table, snapshots, "extracted_at").items():
+        merge_game_day(table, extracted, day)
     return table
 
 

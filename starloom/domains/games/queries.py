@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.domains.games import analytics, dimensions, feeds
 from starloom.domains.games.listings import latest_snapshots, with_estimates
-from starloom.domains.games.snapshot import GAMING_SNAPSHOT, tag_tables
+from starloom.domains.games.snapshot import GAMING_SNAPSHOT, load_tags
 from starloom.domains.games.warehouse import WAREHOUSE
 from starloom.operators.dimensional import with_attributes
 from starloom.plans.snapshot import AUDIT_COLUMNS
 from starloom.session import scratch_path, stage
 from starloom.sources.extracts import read_extract
 from starloom.sources.manifest import file_checksums
-from starloom.sources.store import TableStore
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +84,7 @@ def game_ownership_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tag dimension and the bridge, and return each game's tags."""
-    store = TableStore(spark, scratch_path(spark, "game-tags"))
-    records = feeds.ownership_records(_responses(spark, data_dir))
-    store.write_all(tag_tables(stage(records.select("app_id", "tags"))))
+    store = load_tags(_responses(spark, data_dir), scratch_path(spark, "game-tags"))
     return with_attributes(store["bridge_game_tag"], tag_key=store["dim_tag"])
 
 

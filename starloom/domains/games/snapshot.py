@@ -11,8 +11,10 @@ from starloom.functions.expressions import named
 from starloom.functions.keys import date_key, surrogate_key
 from starloom.operators.dimensional import build_bridge, explode_list, hashed_dimension
 from starloom.operators.selection import first_per_key
+from starloom.plans.runs import JobRun
 from starloom.plans.snapshot import SnapshotJob
 from starloom.session import stage
+from starloom.sources.store import TableStore
 
 
 def tag_tables(records: DataFrame) -> dict[str, DataFrame]:
@@ -24,6 +26,14 @@ def tag_tables(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def load_tags(responses: DataFrame, output: str) -> TableStore:
+    """Write only the tag dimension and its bridge."""
+    with JobRun(responses.sparkSession, "game_tags", output) as run:
+        records = stage(ownership_records(responses).select("app_id", "tags"))
+        run.store.write_all(tag_tables(records))
+    return run.store
+
+
 def daily_metrics(records: DataFrame) -> DataFrame:
     """One row per app and day. The full list wins over the others, then the earliest response."""
     preference = [F.expr("request_key != 'all'"), "response_seq"]

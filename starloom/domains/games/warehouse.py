@@ -87,7 +87,8 @@ def write_star(store: TableStore, snapshots: DataFrame) -> None:
             "dim_game": game_dimension(snapshots),
             "dim_developer": company_dimension(snapshots),
             "dim_platform": platforms,
-        }
+        },
+        partition_by={"fact_game_metrics": ["snapshot_date"]},
     )
 
     fact = store["fact_game_metrics"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
-from starloom.operators.ordering import exact_quantiles
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import with_breakdowns
 from starloom.operators.selection import stack, top_rows
 from starloom.sources.responses import LANDING_ORDER

@@ -82,23 +82,13 @@ def convert(
 def run_conversion(
     facts: DataFrame, rates: DataFrame, output: str, targets: Sequence[str] = ("USD", "EUR")
 ) -> TableStore:
-    """Write reported amounts in the target currencies, and report the pairs that had no rate."""
+    """Write reported amounts in the target currencies, and apart from them those with no rate."""
     with JobRun(facts.sparkSession, "fx_conversion", output) as run:
         amounts = facts.where("fact_value IS NOT NULL")
         attempts = convert(amounts, "fact_value", "unit", rates, targets)
-        converted = attempts.where("rate IS NOT NULL").select(
-            "fact_seq",
-            "to_currency",
-            "from_currency",
-            "fact_value",
-            "rate",
-            "rate_source",
-            "converted_amount",
-        )
-        missing = (
-            attempts.where("rate IS NULL")
-            .groupBy(*PAIR)
-            .agg(*named(conversions="count(*)", first_fact_seq="min(fact_seq)"))
-        )
+        conversion = ["fact_seq", "to_currency", "from_currency", "fact_value"]
+        result = ["rate", "rate_source", "converted_amount"]
+        converted = attempts.where("rate IS NOT NULL").select(*conversion, *result)
+        missing = attempts.where("rate IS NULL").select(*conversion)
         run.store.write_all({"converted_amounts": converted, "missing_rates": missing})
     return run.store

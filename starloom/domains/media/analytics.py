@@ -12,7 +12,7 @@ from starloom.functions.numbers import bin_index, rounded_quotient
 from starloom.functions.text import decode
 from starloom.operators.dimensional import explode_list
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import exact_quantiles
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import as_rows, with_breakdowns
 from starloom.operators.selection import top_per_group, top_rows
 

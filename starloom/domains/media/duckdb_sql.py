@@ -12,6 +12,7 @@ from starloom.domains.duckdb_dialect import (
     number,
     rounded,
     usable,
+    valid_date,
 )
 
 CATALOG = rf"""
@@ -139,7 +140,7 @@ SELECT relationship, count(line_seq) AS child_rows, count(DISTINCT id) AS child_
 FROM children GROUP BY relationship, parent
 """
 
-TITLE_POPULARITY_SNAPSHOT = f"""
+_WINNERS = f"""
 WITH winners AS (
   SELECT {json_integer("r", ".id")} AS title_id, {day_key("day")} AS date_key,
          {hashed("title_id")} AS title_key,
@@ -150,12 +151,25 @@ WITH winners AS (
          feed = 'trending' AS is_trending,
          coalesce({json_number("r", ".popularity")}, 0) AS popularity,
          coalesce({json_number("r", ".vote_average")}, 0) AS vote_average,
-         coalesce({json_integer("r", ".vote_count")}, 0) AS vote_count
+         coalesce({json_integer("r", ".vote_count")}, 0) AS vote_count,
+         if(media_type = 'movie', {json_text("r", ".release_date")},
+            {json_text("r", ".first_air_date")}) AS release_text
   FROM {usable("popular_movies", "popular_tv", "trending")}, {json_items("doc", ".results", "r")}
   WHERE title_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY title_id, day ORDER BY feed, response_seq, r_no) = 1
-)
-SELECT *, rank() OVER (PARTITION BY date_key ORDER BY popularity DESC) AS popularity_rank,
+)"""
+
+TITLE_DISCOVERY = f"""{_WINNERS}
+SELECT title_id, media_type, title, {valid_date("release_text")} AS released_on,
+       popularity, vote_average, vote_count,
+       rank() OVER (PARTITION BY media_type ORDER BY popularity DESC) AS popularity_rank
+FROM (SELECT DISTINCT ON (title_id) * FROM winners ORDER BY date_key DESC)
+WHERE vote_average >= 7 AND vote_count >= 100
+"""
+
+TITLE_POPULARITY_SNAPSHOT = f"""{_WINNERS}
+SELECT * EXCLUDE (release_text),
+       rank() OVER (PARTITION BY date_key ORDER BY popularity DESC) AS popularity_rank,
        if(is_trending, rank() OVER (PARTITION BY date_key, is_trending ORDER BY popularity DESC),
           NULL) AS trending_rank
 FROM winners

@@ -11,7 +11,7 @@ from starloom.functions.parsing import to_date
 from starloom.functions.text import decode
 from starloom.operators.dimensional import build_bridge, hashed_dimension
 from starloom.operators.ordering import with_rank
-from starloom.operators.selection import priority_union
+from starloom.operators.selection import last_per_key, priority_union
 from starloom.plans.snapshot import SnapshotJob
 from starloom.session import stage
 from starloom.sources.responses import LANDING_ORDER, Feed
@@ -108,6 +108,20 @@ def daily_titles(responses: DataFrame) -> DataFrame:
     return priority_union(lists, ["title_id", "fetch_date"], LANDING_ORDER)
 
 
+def discover(
+    titles: DataFrame, min_rating: float = 7.0, min_votes: int = 100, year: int | None = None
+) -> DataFrame:
+    """The well-rated titles as last listed, ranked by popularity within their media type."""
+    liked = last_per_key(titles, ["title_id"], ["fetch_date"]).where(
+        f"vote_average >= {min_rating} AND vote_count >= {min_votes}"
+    )
+    if year is not None:
+        liked = liked.where(F.year("released_on") == year)
+    measures = ["popularity", "vote_average", "vote_count"]
+    found = stage(liked.select("title_id", "media_type", "title", "released_on", *measures))
+    return with_rank(found, "popularity_rank", "popularity", ["media_type"])
+
+
 def popularity_fact(titles: DataFrame) -> DataFrame:
     """Rank each day's titles by popularity, and the trending ones also among themselves."""
     measures = ["media_type", "title", "is_trending", "popularity", "vote_average", "vote_count"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starloom.domains.operations.events import EVENT_ORDER, events_of
 from starloom.functions.expressions import literal, named, one_of
-from starloom.operators.ordering import exact_quantiles
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.selection import last_per_key
 
 JOB = ("service_name", "job_id")

@@ -30,11 +30,13 @@ WAREHOUSES = {
 
 
 def write_all_stars(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Write each warehouse's star, without its reports, to ``<output>/<domain>``."""
+    """Write each warehouse's star and aggregates, but no reports, to ``<output>/<domain>``."""
 
     def write(warehouse: Warehouse) -> None:
+        store = TableStore(spark, files.join(output, warehouse.domain))
         inputs = (read_extract(spark, data_dir, name) for name in warehouse.inputs)
-        warehouse.write_star(TableStore(spark, files.join(output, warehouse.domain)), *inputs)
+        warehouse.write_star(store, *inputs)
+        warehouse.write_aggregates(store)
 
     run_together(spark, [partial(write, warehouse) for warehouse in WAREHOUSES.values()])
 

@@ -8,7 +8,7 @@ from starloom.domains.prescriptions import analytics
 from starloom.domains.prescriptions.drugs import with_drug_name
 from starloom.domains.prescriptions.warehouse import WAREHOUSE, described_lines
 from starloom.operators.profile import profile_columns
-from starloom.session import scratch_path
+from starloom.session import scratch_path, stage
 from starloom.sources.extracts import read_extract
 from starloom.sources.store import TableStore
 
@@ -53,11 +53,11 @@ def opioid_prescribing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each drug's use as an aggregate table, a folder per year and one for all; return it."""
+    """Each drug's use per year and overall. The yearly rows are stored as an aggregate table."""
+    utilization = stage(analytics.drug_utilization(_lines(spark, data_dir)))
     store = TableStore(spark, scratch_path(spark, "drug-utilization"))
-    utilization = analytics.drug_utilization(_lines(spark, data_dir))
-    store.write("agg_drug_utilization", utilization, partition_by=["scope"])
-    return store["agg_drug_utilization"].select(*utilization.columns)
+    store.write("agg_drug_utilization", utilization.where("scope != 'all'"))
+    return utilization
 
 
 def prescribing_by_specialty_and_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from starloom.domains.prescriptions.drugs import with_drug_classes, with_drug_na
 from starloom.domains.prescriptions.views import VIEWS
 from starloom.functions.expressions import named, one_of
 from starloom.functions.text import classify, decode, strip
-from starloom.operators.calendars import observed_years
+from starloom.operators.calendars import observed_years, with_period_id
 from starloom.operators.dimensional import ForeignKey, build_fact, serial_dimension, with_attributes
 from starloom.operators.ordering import with_serial_id
 from starloom.operators.selection import top_rows
@@ -37,12 +39,17 @@ NULL_LIMITS = {
     "year_id": 0.1,
     "total_claims": 0.05,
 }
+# Each analysis with the dimensions whose attributes it needs.
 ANALYTICS = {
-    "analytics/prescriber_summary": analytics.prescriber_summary,
-    "analytics/drug_utilization": analytics.drug_utilization,
-    "analytics/opioid_prescribing_rates": analytics.opioid_rates,
-    "analytics/prescribing_by_specialty_and_state": analytics.by_specialty_and_state,
+    "prescriber_summary": (analytics.prescriber_summary, ["prescriber", "drug"]),
+    "drug_utilization": (analytics.drug_utilization, ["prescriber", "drug", "year"]),
+    "opioid_prescribing_rates": (analytics.opioid_rates, ["prescriber", "drug"]),
+    "prescribing_by_specialty_and_state": (
+        analytics.by_specialty_and_state,
+        ["prescriber", "drug", "location"],
+    ),
 }
+DIMENSIONS = ("prescriber", "drug", "location", "year")
 LEADERS = 100
 
 
@@ -78,7 +85,7 @@ def build_dimensions(lines: DataFrame) -> dict[str, DataFrame]:
         "dim_prescriber": prescribers,
         "dim_drug": with_drug_classes(drugs),
         "dim_location": locations,
-        "dim_year": with_serial_id(years, "year_id", "data_year"),
+        "dim_year": with_period_id(years, "year_id", ["data_year"]),
     }
 
 
@@ -94,23 +101,24 @@ def write_star(store: TableStore, prescriptions: DataFrame) -> None:
     ]
     fact = build_fact(with_serial_id(lines, "fact_id", "line_seq"), keys, ["fact_id", *MEASURES])
     cost_per_claim = F.expr("try_divide(double(total_drug_cost), total_claims)")
-    store.write("fact_prescriptions", fact.withColumn("avg_cost_per_claim", cost_per_claim))
+    fact = fact.withColumn("avg_cost_per_claim", cost_per_claim)
+    store.write("fact_prescriptions", fact, partition_by=["year_id"])
 
 
-def described_lines(star: Tables) -> DataFrame:
-    """Return the fact with the attributes of all its dimensions."""
-    return with_attributes(
-        star["fact_prescriptions"],
-        prescriber_id=star["dim_prescriber"],
-        drug_id=star["dim_drug"],
-        location_id=star["dim_location"],
-        year_id=star["dim_year"],
-    )
+def described_lines(star: Tables, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Return the fact with the attributes of its dimensions. Its id is the order of its lines."""
+    lines = star["fact_prescriptions"].withColumn("line_seq", F.col("fact_id"))
+    return with_attributes(lines, **{f"{name}_id": star[f"dim_{name}"] for name in dimensions})
 
 
 def write_reports(store: TableStore) -> None:
     """Write the analytics and the leaders by claims, from the stored star alone."""
-    store.write_derived(described_lines(store).withColumnRenamed("fact_id", "line_seq"), ANALYTICS)
+    store.write_all(
+        {
+            f"analytics/{name}": analyse(described_lines(store, dimensions))
+            for name, (analyse, dimensions) in ANALYTICS.items()
+        }
+    )
     prescribers = store["analytics/prescriber_summary"]
     drugs = store["analytics/drug_utilization"].where("scope = 'all'")
     opioids = store["analytics/opioid_prescribing_rates"]

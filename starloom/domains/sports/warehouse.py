@@ -91,7 +91,7 @@ def write_star(store: TableStore, results: DataFrame, responses: DataFrame | Non
             .join(games, "game_id")
             .withColumn("team_key", namespaced_key("team", "league", "team_id"))
         )
-    store.write_all(star)
+    store.write_all(star, partition_by={"fact_games": ["season"]})
 
 
 def write_reports(store: TableStore) -> None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, named
 from starloom.functions.keys import date_key
-from starloom.operators.ordering import with_serial_id
 
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -101,6 +101,12 @@ def observed_years(rows: DataFrame, year: str) -> DataFrame:
     return _observed(rows, year, "year").withColumn("decade", F.expr("year - pmod(year, 10)"))
 
 
+def with_period_id(periods: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number the rows of a calendar from 1. They are few enough to be sorted in one task."""
+    number = F.row_number().over(Window.orderBy(*order))
+    return periods.select(number.cast("bigint").alias(name), "*")
+
+
 def fiscal_dimension(rows: DataFrame, year: str) -> DataFrame:
     """Return five rows for each fiscal ``year`` in the data: the year (FY) and its quarters."""
     periods = _observed(rows, year, "fiscal_year").selectExpr(
@@ -108,4 +114,4 @@ def fiscal_dimension(rows: DataFrame, year: str) -> DataFrame:
     )
     label = F.expr("concat('FY', fiscal_year, replace(fiscal_period, 'FY'))")
     labelled = periods.withColumn("period_label", label)
-    return with_serial_id(labelled, "date_id", "fiscal_year", ["fiscal_period"])
+    return with_period_id(labelled, "date_id", ["fiscal_year", "fiscal_period"])

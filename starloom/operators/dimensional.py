@@ -127,9 +127,14 @@ def build_bridge(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFram
 
 
 def with_attributes(fact: DataFrame, **dimensions: DataFrame) -> DataFrame:
-    """Join a fact to dimensions, each given under the name of its key, and keep every row."""
+    """Add the attributes of dimensions, each given under the name of its key, to a fact.
+
+    Every fact row stays, and so does a fact column that a dimension has too.
+    """
     for key, dimension in dimensions.items():
-        fact = lookup(fact, dimension, [key])
+        attributes = [name for name in dimension.columns if name not in fact.columns]
+        joined = fact.join(dimension.select(key, *attributes), key, "left")
+        fact = joined.select(*fact.columns, *attributes)
     return fact
 
 

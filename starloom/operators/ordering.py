@@ -1,42 +1,32 @@
-"""Serial ids, ranks and exact quantiles without sorting a table or a group in one task.
+"""Serial ids and ranks without sorting a table or a group in one task.
 
-All three cut the sort order into ranges, count each range, and turn the counts into the number of
-rows before it. Ranges are then worked on independently. A row's range follows from its own value,
-so nothing is sampled and a retried task gives the same answer.
+Each function cuts the sort order into ranges, counts the rows of every range, and turns those
+counts into the number of rows before it. The ranges are then numbered independently.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import Expression, as_column, literal, named
+from starloom.functions.expressions import named
 from starloom.operators.joins import lookup
 from starloom.session import stage
 
 # A block is 2^15 successive landing positions, and a zone is 2^20 successive blocks.
 BLOCK_BITS = 15
 ZONE_BITS = 20
-# A band holds the numbers within about 0.07% of each other, which bounds the number of bands.
-BANDS_PER_DOUBLING = 1024
-SMALLEST_EXPONENT = -1075
 
 
-def _sum_before(weight: str, groups: Sequence[str], order: str) -> Column:
+def sum_before(weight: str, groups: Sequence[str], order: Column | str) -> Column:
+    """Return the summed ``weight`` of the earlier rows of a group, for groups of bounded size."""
     earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(weight).over(earlier))
 
 
-def _band(value: str) -> Column:
-    """Return a band number that never falls as the value rises."""
-    doublings = f"least(log2(abs({value})), 1025) - ({SMALLEST_EXPONENT})"
-    band = f"if({value} < 0, -1, 1) * ceil(({doublings}) * {BANDS_PER_DOUBLING})"
-    return F.expr(f"if({value} = 0, 0, {band})")
-
-
 def with_serial_id(
     rows: DataFrame, name: str, position: str, then: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,10 +40,10 @@ def with_serial_id(
     zones = (
         sizes.groupBy("_zone")
         .agg(F.sum("count").alias("count"))
-        .select("_zone", _sum_before("count", [], "_zone").alias("_before_zone"))
+        .select("_zone", sum_before("count", [], "_zone").alias("_before_zone"))
     )
     offsets = (
-        sizes.withColumn("_before_block", _sum_before("count", ["_zone"], "_block"))
+        sizes.withColumn("_before_block", sum_before("count", ["_zone"], "_block"))
         .join(zones, "_zone")
         .selectExpr("_block", "_before_zone + _before_block AS _offset")
     )
@@ -75,7 +65,7 @@ def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     # These ids hold the task in their upper bits and a counter from 0 in the lower 33.
     tasks = pinned.withColumn("_task", F.shiftright("_id", 33))
     sizes = tasks.groupBy("_task").count()
-    offsets = sizes.select("_task", _sum_before("count", [], "_task").alias("_offset"))
+    offsets = sizes.select("_task", sum_before("count", [], "_task").alias("_offset"))
     return (
         tasks.join(F.broadcast(offsets), "_task")
         .select(F.expr("_offset + _id - shiftleft(_task, 33) + 1").alias(name), "*")
@@ -90,72 +80,30 @@ def with_rank(
     groups: Sequence[str] = (),
     ties: Literal["min", "dense", "average"] = "min",
 ) -> DataFrame:
-    """Rank a numeric column within groups, greatest first. A null value has no rank.
+    """Rank a column within groups, greatest first. A null value has no rank.
 
     Tied rows share their best position (``min``), the same without gaps after it (``dense``) or
-    the mean of their positions (``average``). Only distinct values are sorted. ``rows`` is read
-    more than once, so stage it first if it is costly.
+    the mean of their positions (``average``). Only distinct values are sorted, so ties cause no
+    skew. ``rows`` is read twice, so stage it first if it is costly.
     """
     weight = "1L" if ties == "dense" else "count(*)"
     own_share = "(_weight + 1) / 2" if ties == "average" else "1"
-    band_keys = [*groups, "_band"]
-    values = (
+    range_keys = [*groups, "_range"]
+    # The ranges come from a sample. Staging fixes them before they are counted.
+    values = stage(
         rows.where(F.isnotnull(value))
         .groupBy(*groups, value)
-        .agg(*named(_weight=weight, _reversed=f"-{value}"))
-        .withColumn("_band", _band("double(_reversed)"))
+        .agg(*named(_weight=weight))
+        .repartitionByRange(*groups, F.desc(value))
+        .withColumn("_range", F.spark_partition_id())
     )
     offsets = (
-        values.groupBy(*band_keys)
+        values.groupBy(*range_keys)
         .agg(*named(_weight="sum(_weight)"))
-        .select(*band_keys, _sum_before("_weight", groups, "_band").alias("_offset"))
+        .select(*range_keys, sum_before("_weight", groups, "_range").alias("_offset"))
     )
-    placed = values.withColumn("_in_band", _sum_before("_weight", band_keys, "_reversed"))
-    ranks = lookup(placed, offsets, band_keys).select(
-        *groups, value, F.expr(f"_offset + _in_band + {own_share}").alias(name)
+    placed = values.withColumn("_in_range", sum_before("_weight", range_keys, F.desc(value)))
+    ranks = lookup(placed, offsets, range_keys).select(
+        *groups, value, F.expr(f"_offset + _in_range + {own_share}").alias(name)
     )
     return lookup(rows, ranks, [*groups, value])
-
-
-def exact_quantiles(
-    rows: DataFrame, value: Expression, quantiles: Mapping[str, float], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Return linearly interpolated quantiles, one column each, for every group with values.
-
-    Spark's ``percentile`` gathers all of a group's values in one task. Here a first pass counts
-    the values per band, and a second one orders only the bands in which a quantile falls.
-    """
-    band_keys = [*groups, "_band"]
-    values = (
-        rows.select(*groups, as_column(value).cast("double").alias("_value"))
-        .where("_value IS NOT NULL")
-        .withColumn("_band", _band("_value"))
-    )
-    positions = {name: f"({literal(q)} * (_total - 1))" for name, q in quantiles.items()}
-
-    def holds(index: str) -> str:
-        return f"({index} BETWEEN _offset AND _offset + count - 1)"
-
-    def interpolated(position: str) -> str:
-        lower = f"max(_value) FILTER (WHERE {holds(f'floor{position}')})"
-        upper = f"max(_value) FILTER (WHERE {holds(f'ceil{position}')})"
-        between = f"{lower} + ({upper} - {lower}) * max({position} % 1)"
-        return f"if({lower} = {upper}, {lower}, {between})"
-
-    needed = (holds(f"{end}{at}") for at in positions.values() for end in ("floor", "ceil"))
-    bands = stage(
-        values.groupBy(*band_keys)
-        .count()
-        .withColumn("_offset", _sum_before("count", groups, "_band"))
-        .withColumn("_total", F.sum("count").over(Window.partitionBy(*groups)))
-        .where(" OR ".join(needed))
-        .drop("count")
-    )
-    return (
-        lookup(values, bands, band_keys, "inner")
-        .groupBy(*band_keys, "_offset", "_total", "_value")
-        .count()
-        .withColumn("_offset", F.col("_offset") + _sum_before("count", band_keys, "_value"))
-        .groupBy(*groups)
-        .agg(*named(**{name: interpolated(at) for name, at in positions.items()}))
-    )

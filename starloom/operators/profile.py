@@ -51,7 +51,8 @@ def content_checksum(schema: T.StructType) -> Column:
     for field in sorted(schema, key=lambda field: field.name):
         column = quoted(field.name)
         value = f"to_json({column})" if isinstance(field.dataType, NESTED_TYPES) else column
-        cells += [literal(field.name), value]
+        # The hash skips nulls, so without the flag a value could move to a null neighbour.
+        cells += [value, f"{column} IS NULL"]
     row_hash = f"CAST(xxhash64({', '.join(cells)}) AS decimal(28,0))"
     folded = f"pmod(coalesce(sum({row_hash}), 0), {2**64})"
     return F.expr(f"lpad(lower(conv(string({folded}), 10, 16)), 16, '0')")

@@ -17,7 +17,8 @@ Order = Sequence[Column | str]
 # Up to this limit Spark cuts each group to its top rows before the shuffle (the default of
 # spark.sql.optimizer.windowGroupLimitThreshold).
 MAP_SIDE_LIMIT = 1000
-SALTS = 1024
+# With a larger limit, a task merges the top rows of about this many slices at most.
+FAN_IN = 256
 
 
 def top_per_group(
@@ -29,8 +30,11 @@ def top_per_group(
     salted slices of the group first.
     """
     if limit > MAP_SIDE_LIMIT:
-        salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {SALTS})"))
-        rows = _leading(salted, [*groups, "_salt"], order, limit, place).drop("_salt", place)
+        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        while slices > 1:
+            salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {slices})"))
+            rows = _leading(salted, [*groups, "_salt"], order, limit, place).drop("_salt", place)
+            slices //= FAN_IN
     return _leading(rows, groups, order, limit, place)
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.expressions import literal, one_of
+from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
 
 
@@ -15,6 +18,18 @@ def observed_dates(rows: DataFrame, moment: str) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
+def pending_days(table: ChangeLogTable, rows: DataFrame, moment: str) -> dict[date, DataFrame]:
+    """Return the rows of each day that is still due, oldest first.
+
+    A backlog of several days is staged by day, so the source is not scanned once for each.
+    """
+    days = [day for day in observed_dates(rows, moment) if is_due(table, day)]
+    dated = rows.withColumn("_day", F.to_date(moment))
+    if len(days) > 1:
+        dated = stage(dated.where(one_of("_day", days)), partition_by="_day")
+    return {day: dated.where(f"_day = {literal(day)}").drop("_day") for day in days}
+
+
 def is_due(table: ChangeLogTable, day: date) -> bool:
     """Tell whether ``day`` still has to be merged into a table whose labels are days.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from string import Formatter
 
@@ -38,7 +38,8 @@ class Warehouse:
     """A domain's warehouse.
 
     ``write_star`` takes a store and a DataFrame for each extract named in ``inputs``.
-    ``write_reports`` takes the store alone. ``views`` is Spark SQL by view name, with the star's
+    ``aggregates`` are tables derived from the stored star, on which reports and views may build.
+    ``write_reports`` takes the store alone. ``views`` is Spark SQL by view name, with the stored
     tables written as ``{table}``.
     """
 
@@ -47,6 +48,7 @@ class Warehouse:
     write_star: Callable[..., None]
     write_reports: Callable[[TableStore], None]
     views: Mapping[str, str]
+    aggregates: Mapping[str, Callable[[TableStore], DataFrame]] = field(default_factory=dict)
     checks: Sequence[FactChecks] = ()
 
     def load(self, *inputs: DataFrame, output: str) -> TableStore:
@@ -55,15 +57,19 @@ class Warehouse:
         with JobRun(spark, f"{self.domain}_warehouse", output) as run:
             self.write_star(run.store, *inputs)
             validations = [partial(checks.record, run) for checks in self.checks]
-            run_together(spark, [partial(self.write_reports, run.store), *validations])
+            run_together(spark, [partial(self._analyse, run.store), *validations])
         return run.store
 
     def refresh_reports(self, spark: SparkSession, folder: str) -> TableStore:
         """Report mode: recompute the reports of a stored star without any raw data."""
         store = TableStore(spark, folder)
-        self.write_reports(store)
+        self._analyse(store)
         return store
 
+    def write_aggregates(self, store: TableStore) -> None:
+        """Write the aggregates of a stored star. With them, all views can be served."""
+        store.write_all({name: build(store) for name, build in self.aggregates.items()})
+
     def view(self, name: str, star: Tables) -> DataFrame:
         """Return one view of a star."""
         tables = {table: star[table] for table in self._tables_of(name)}
@@ -83,5 +89,9 @@ class Warehouse:
             rows.createOrReplaceTempView(f"{self.domain}_{name}")
         return [f"{self.domain}_{name}" for name in views]
 
+    def _analyse(self, store: TableStore) -> None:
+        self.write_aggregates(store)
+        self.write_reports(store)
+
     def _tables_of(self, view: str) -> set[str]:
-        return {field for _, field, _, _ in Formatter().parse(self.views[view]) if field}
+        return {table for _, table, _, _ in Formatter().parse(self.views[view]) if table}

@@ -24,6 +24,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # A job has hundreds of similar stages. These let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,7 +58,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(root, f"{label}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to shared scratch space and return the stored copy.
 
     The copy is computed once however often it is read, outlives any executor, and has a measured
@@ -63,7 +67,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

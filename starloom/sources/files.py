@@ -61,7 +61,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file its final name, so that no reader sees it half written."""
+    """Move a file or folder to a name that is not taken yet."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     file_system.mkdirs(destination.getParent())

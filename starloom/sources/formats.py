@@ -51,7 +51,8 @@ def split_tab_separated(lines: DataFrame, line: str, fields: Sequence[str]) -> D
 
     ``\\N`` and fields past the end of a line are null. Empty fields stay empty.
     """
-    cells = lines.withColumn(line, F.split(line, "\t"))
+    # Without the generator, every later filter on a field would split the line once more.
+    cells = lines.withColumn(line, F.explode(F.array(F.split(line, "\t"))))
     values = {
         field: F.nullif(F.get(line, index), F.lit(TSV_NULL)) for index, field in enumerate(fields)
     }

@@ -45,13 +45,14 @@ def write_with_manifest(
     store.write_document(manifest_name(name), manifest)
 
 
-def verify_table(store: TableStore, name: str) -> DataFrame:
+def verify_table(store: TableStore, name: str, copy_of: str | None = None) -> DataFrame:
     """Recompute a stored table's shape and checksum and compare them with its manifest.
 
-    Returns one row. A table without a manifest is not verified, and that is no error.
+    A copy is compared with the manifest of the table ``copy_of``. Returns one row. A table without
+    a manifest is not verified, and that is no error.
     """
-    manifest = store.read_document(manifest_name(name))
-    table = _read_described(store, name, manifest) if manifest else store[name]
+    manifest = store.read_document(manifest_name(copy_of or name))
+    table = _read_as_stored(store, name, manifest)
     verified = "false"
     if manifest and dict(table.dtypes) == manifest["columns"]:
         checksum = literal(manifest["checksum"])
@@ -62,13 +63,15 @@ def verify_table(store: TableStore, name: str) -> DataFrame:
     )
 
 
-def _read_described(store: TableStore, name: str, manifest: Mapping[str, Any]) -> DataFrame:
+def _read_as_stored(store: TableStore, name: str, manifest: Mapping[str, Any] | None) -> DataFrame:
     """Read a table with the types in its files. The manifest gives those that no file holds."""
 
     def read(types: Mapping[str, str]) -> DataFrame:
         schema = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in types.items())
         return store.spark.read.schema(schema).parquet(store.path(name))
 
+    if manifest is None:
+        return store[name] if name in store else store.spark.read.parquet(store.path(name))
     declared = manifest["columns"]
     if not files.list_names(store.spark, store.path(name)):
         return read(declared)

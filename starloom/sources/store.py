@@ -3,41 +3,37 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.functions.expressions import named
+from starloom.functions.expressions import named, quoted
 from starloom.session import run_together
 from starloom.sources import files
 from starloom.sources.formats import WRITE_OPTIONS, FileFormat, read_files
 
 VALID_NAME = re.compile(r"[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*")
-
-
-@dataclass(frozen=True)
-class WrittenTable:
-    """What a store remembers about a table that it wrote."""
-
-    file_format: FileFormat
-    schema: StructType
-    rows: int
+# Written into a table's folder after its data. It holds the format and the schema.
+LAYOUT_FILE = "_layout.json"
 
 
 class TableStore:
     """Reads and writes tables as subfolders of ``root``.
 
-    Writing a table again replaces that table. Nothing else under ``root`` is ever touched.
+    Writing a table again replaces it once the new one is complete, so a failed write loses
+    nothing. Nothing is deleted: the earlier table moves to ``_replaced``, which Spark's readers
+    skip and whose retention is left to the owner of the folder.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self._written: dict[str, WrittenTable] = {}
+        self._row_counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         """Return the folder of a table."""
@@ -48,18 +44,20 @@ class TableStore:
     @property
     def row_counts(self) -> dict[str, int]:
         """Rows by table, for the tables written through this object."""
-        return {name: table.rows for name, table in sorted(self._written.items())}
+        return dict(sorted(self._row_counts.items()))
 
     def __contains__(self, name: str) -> bool:
         """Tell whether a write of this table ran to its end."""
-        return files.exists(self.spark, files.join(self.path(name), "_SUCCESS"))
+        return files.exists(self.spark, files.join(self.path(name), LAYOUT_FILE))
 
     def __getitem__(self, name: str) -> DataFrame:
-        """Read a table: as it was written through this object, or else as Parquet."""
-        table = self._written.get(name)
-        if table is None:
-            return read_files(self.spark, self.path(name), "parquet")
-        return read_files(self.spark, self.path(name), table.file_format, table.schema)
+        """Read a table with the types and the column order that it was written with."""
+        if name not in self:
+            raise FileNotFoundError(f"There is no complete table {name} in {self.root}.")
+        layout = files.read_json(self.spark, files.join(self.path(name), LAYOUT_FILE))
+        schema = StructType.fromJson(layout["schema"])
+        table = read_files(self.spark, self.path(name), layout["format"], schema)
+        return table if table.columns == schema.names else table.select(*map(quoted, schema.names))
 
     def write(
         self,
@@ -71,22 +69,30 @@ class TableStore:
     ) -> int:
         """Write a table and return its rows, which are counted on the way out."""
         written = Observation()
-        rows.observe(written, *named(rows="count(*)")).write.save(
-            self.path(name),
-            file_format,
-            mode="overwrite",
-            partitionBy=list(partition_by) or None,
-            partitionOverwriteMode="static",
-            **WRITE_OPTIONS[file_format] | options,
-        )
-        self._written[name] = WrittenTable(file_format, rows.schema, written.get["rows"])
-        return self._written[name].rows
+        with self._replacing(name) as folder:
+            rows.observe(written, *named(rows="count(*)")).write.save(
+                folder,
+                file_format,
+                partitionBy=list(partition_by) or None,
+                **WRITE_OPTIONS[file_format] | options,
+            )
+            layout = {"format": file_format, "schema": rows.schema.jsonValue()}
+            files.write_json(self.spark, files.join(folder, LAYOUT_FILE), layout)
+        self._row_counts[name] = written.get["rows"]
+        return self._row_counts[name]
 
     def write_all(
-        self, tables: Mapping[str, DataFrame], file_format: FileFormat = "parquet"
+        self,
+        tables: Mapping[str, DataFrame],
+        file_format: FileFormat = "parquet",
+        partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
-        """Write independent tables side by side."""
-        writes = [partial(self.write, name, rows, file_format) for name, rows in tables.items()]
+        """Write independent tables side by side. ``partition_by`` goes by table name."""
+        folders = partition_by or {}
+        writes = [
+            partial(self.write, name, rows, file_format, folders.get(name, ()))
+            for name, rows in tables.items()
+        ]
         run_together(self.spark, writes)
 
     def write_derived(
@@ -111,6 +117,19 @@ class TableStore:
         path = f"{self.path(name)}.json"
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
 
+    @contextmanager
+    def _replacing(self, name: str) -> Iterator[str]:
+        """Yield the folder to write a table to, and afterwards put it in an earlier one's place."""
+        final = self.path(name)
+        if not files.exists(self.spark, final):
+            yield final
+            return
+        version = f"{name}-{uuid.uuid4().hex[:12]}"
+        draft = files.join(self.root, "_incoming", version)
+        yield draft
+        files.rename(self.spark, final, files.join(self.root, "_replaced", version))
+        files.rename(self.spark, draft, final)
+
 
 # Anything that hands out tables by name: a stored star or one that is still a set of plans.
 Tables = TableStore | Mapping[str, DataFrame]

@@ -25,7 +25,7 @@ def assert_near_rank(estimate, values, quantile, tolerance):
 def test_sketched_amounts_are_near_their_ranks(spark, data_dir):
     amounts = defaultdict(list)
     with connect(data_dir) as database:
-        query = "SELECT awarding_agency, award_amount::double FROM awards WHERE award_amount NOTNULL"
+        query = "SELECT awarding_agency, award_amount::double AS x FROM awards WHERE x IS NOT NULL"
         for agency, amount in database.sql(query).fetchall():
             amounts[(agency or "").strip()].append(amount)
             amounts[None].append(amount)

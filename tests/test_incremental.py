@@ -56,7 +56,8 @@ def test_deliveries_write_only_changes_and_resume(spark, deliveries, tmp_path, s
 
     table = load_deliveries(deliveries, tmp_path)
     merge_delivery(table, deliveries, june(2))
-    assert rows_of(table.current(), "award_id", "first_loaded_on", "last_changed_on", "versions") == [
+    awards = table.current()
+    assert rows_of(awards, "award_id", "first_loaded_on", "last_changed_on", "versions") == [
         ("a", june(1), june(4), 3),
         ("b", june(1), june(1), 1),
         ("c", june(4), june(4), 1),
@@ -70,6 +71,13 @@ def test_deliveries_write_only_changes_and_resume(spark, deliveries, tmp_path, s
         merge_delivery(table, deliveries, june(3))
 
 
+def test_a_day_of_only_rejected_rows_is_still_recorded(extract, tmp_path):
+    table = load_deliveries(extract("awards", [{"fetched_on": june(1)}]), tmp_path)
+    counts = {"inserted": 0, "updated": 0, "unchanged": 0, "rejected": 1}
+    assert [commit.counts for commit in table.commits] == [counts]
+    assert table.current().isEmpty()
+
+
 def snapshots(extract, column, rows):
     records = [
         {"extracted_at": f"{june(day)}T23:59:59.999999", "appid": game, column: value}

@@ -112,7 +112,7 @@ def test_conversions_without_a_rate_are_reported(extract, sample, tmp_path):
         "filing_facts", [{"unit": "XXX"}, {"unit": "xxx"}, {"unit": "USD"}], fact_value=1
     )
     store = run_conversion(facts, sample("fx_rates"), tmp_path, ["USD"])
-    assert rows_of(store["missing_rates"]) == [("XXX", "USD", 2, 1)]
+    assert rows_of(store["missing_rates"]) == [(1, "USD", "XXX", 1), (2, "USD", "XXX", 1)]
     assert store.row_counts["converted_amounts"] == 1
 
 
@@ -178,7 +178,8 @@ def test_gzipped_dumps_keep_quotes_short_lines_and_line_order(spark, tmp_path):
     ]
     (tmp_path / "titles.tsv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     titles = dump.titles(dump.read_dump_files(spark, {"titles": tmp_path / "titles.tsv.gz"}))
-    assert rows_of(titles, "tconst", "primary_title", "original_title", "is_adult", "start_year") == [
+    fields = ["tconst", "primary_title", "original_title", "is_adult", "start_year"]
+    assert rows_of(titles, *fields) == [
         ("t1", '"Stray', None, True, None),
         ("t2", None, None, False, None),
     ]

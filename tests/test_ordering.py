@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
 from starloom.operators.intervals import least_covering_value
-from starloom.operators.ordering import exact_quantiles, with_rank, with_row_id, with_serial_id
+from starloom.operators.ordering import with_rank, with_row_id, with_serial_id
+from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.selection import top_per_group
 from tests.compare import by_key, rows_of
 
@@ -61,10 +62,11 @@ def test_ranks_match_pandas(table, values, ties):
     }
 
 
-def test_quantiles_match_numpy(table, values):
+@pytest.mark.parametrize("max_band_rows", [1, 1000])
+def test_quantiles_match_numpy(table, values, max_band_rows):
     wanted = {"least": 0.0, "p05": 0.05, "median": 0.5, "p99": 0.99, "most": 1.0}
     rows = table("id int, team string, value double", values)
-    found = by_key(exact_quantiles(rows, "value", wanted, ["team"]), "team")
+    found = by_key(exact_quantiles(rows, "value", wanted, ["team"], max_band_rows), "team")
     members = defaultdict(list)
     for _, team, value in values:
         if value is not None:

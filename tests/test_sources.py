@@ -43,6 +43,16 @@ def test_a_write_replaces_only_its_own_table(spark, store, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_earlier_tables_outlive_failed_and_successful_rewrites(spark, store, tmp_path):
+    store.write("a", spark.range(5))
+    with pytest.raises(Exception, match="broken row"):
+        store.write("a", spark.range(1).selectExpr("bigint(raise_error('broken row')) AS id"))
+    assert store.write("a", store["a"].where("id < 2")) == 2
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../b", "/a", "*"])
 def test_table_names_cannot_leave_the_store(store, name):
     with pytest.raises(ValueError, match="table name"):
