@@ -5,11 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, named
 from starloom.operators.history import compare, with_content_hash
-from starloom.operators.selection import last_per_key
 from starloom.plans.increments import is_due, pending_days
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import SCHEMAS
@@ -18,7 +16,12 @@ STORED_SCHEMA = f"""{SCHEMAS["awards"]},
     content_hash binary, first_loaded_on date, last_changed_on date, versions bigint"""
 # These say how a row arrived and are no part of the award.
 DELIVERY_COLUMNS = ("row_seq", "fetched_on")
-OUTCOMES = ("inserted", "updated", "unchanged")
+COUNTS = {
+    "inserted": "count_if(change = 'inserted' AND award_id IS NOT NULL)",
+    "updated": "count_if(change = 'updated')",
+    "unchanged": "count_if(change = 'unchanged')",
+    "rejected": "coalesce(sum(if(award_id IS NULL, delivered, 0)), 0)",
+}
 
 
 def current_awards(spark: SparkSession, folder: str) -> ChangeLogTable:
@@ -34,23 +37,27 @@ def merge_delivery(table: ChangeLogTable, awards: DataFrame, day: date) -> None:
     """
     if not is_due(table, day):
         return
-    delivery = awards.where(f"fetched_on = {literal(day)}")
-    latest = last_per_key(delivery.where("award_id IS NOT NULL"), ["award_id"], ["row_seq"])
-    content = [name for name in awards.columns if name not in DELIVERY_COLUMNS]
-    incoming = with_content_hash(latest, content).select(
-        "*", *named(first_loaded_on="fetched_on", last_changed_on="fetched_on", versions="1L")
+    details = [name for name in awards.columns if name != "award_id"]
+    latest = (
+        awards.where(f"fetched_on = {literal(day)}")
+        .groupBy("award_id")
+        .agg(*named(last=f"max_by(struct({', '.join(details)}), row_seq)", delivered="count(*)"))
+        .select("award_id", "last.*", "delivered")
     )
+    incoming = with_content_hash(latest, [name for name in details if name not in DELIVERY_COLUMNS])
     tally = Observation()
     changes = (
         compare(incoming, table.current(), ["award_id"], carried=["first_loaded_on", "versions"])
-        .observe(tally, *named(**{name: f"count_if(change = '{name}')" for name in OUTCOMES}))
-        .where("change != 'unchanged'")
-        .withColumn("first_loaded_on", F.coalesce("stored.first_loaded_on", "first_loaded_on"))
-        .withColumn("versions", F.expr("ifnull(stored.versions, 0) + 1"))
-        .drop("stored", "change")
+        .observe(tally, *named(**COUNTS))
+        .where("award_id IS NOT NULL AND change != 'unchanged'")
+        .selectExpr(
+            "*",
+            "ifnull(stored.first_loaded_on, fetched_on) AS first_loaded_on",
+            "fetched_on AS last_changed_on",
+            "ifnull(stored.versions, 0) + 1 AS versions",
+        )
     )
-    rejected = delivery.where("award_id IS NULL")
-    table.commit(day.isoformat(), changes, lambda: {**tally.get, "rejected": rejected.count()})
+    table.commit(day.isoformat(), changes, counts=lambda: tally.get)
 
 
 def load_deliveries(awards: DataFrame, output: str) -> ChangeLogTable:

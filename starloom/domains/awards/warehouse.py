@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,29 +50,37 @@ NULL_LIMITS = {
 }
 
 
-def build_dimensions(typed: DataFrame) -> dict[str, DataFrame]:
-    """Number agencies, recipients and places by first appearance. Null names get no member."""
-    with_agency = typed.where("awarding_agency IS NOT NULL")
-    with_recipient = typed.where("recipient_name IS NOT NULL")
-    agencies = serial_dimension(with_agency, "agency_id", AGENCY, "row_seq")
-    recipients = serial_dimension(with_recipient, "recipient_id", ["recipient_name"], "row_seq")
-    locations = serial_dimension(typed, "location_id", LOCATION, "row_seq")
-
+def agency_dimension(typed: DataFrame) -> DataFrame:
+    """Number the named agencies by first appearance. An agency's code is its initials."""
+    awarded = typed.where("awarding_agency IS NOT NULL")
     code = F.when(F.expr("awarding_agency = ''"), "UNK").otherwise(initials("awarding_agency", 3))
-    recipient_type = classify("recipient_name", RECIPIENT_TYPES, "Other")
-    state_name = decode("place_state", STATE_NAMES | TERRITORY_NAMES)
-    return {
-        "dim_agency": agencies.withColumn("agency_code", code),
-        "dim_recipient": recipients.withColumn("recipient_type", recipient_type),
-        "dim_location": locations.withColumn("state_name", state_name),
-        "dim_date": fiscal_dimension(typed, "fiscal_year"),
-    }
+    return serial_dimension(awarded, "agency_id", AGENCY, "row_seq").withColumn("agency_code", code)
+
+
+def recipient_dimension(typed: DataFrame) -> DataFrame:
+    """Number the named recipients by first appearance, and tell their type from the name."""
+    received = typed.where("recipient_name IS NOT NULL")
+    members = serial_dimension(received, "recipient_id", ["recipient_name"], "row_seq")
+    kind = classify("recipient_name", RECIPIENT_TYPES, "Other")
+    return members.withColumn("recipient_type", kind)
+
+
+def location_dimension(typed: DataFrame) -> DataFrame:
+    """Number the places by first appearance, however incomplete they are."""
+    members = serial_dimension(typed, "location_id", LOCATION, "row_seq")
+    return members.withColumn("state_name", decode("place_state", STATE_NAMES | TERRITORY_NAMES))
 
 
 def write_star(store: TableStore, awards: DataFrame) -> None:
-    """Write the dimensions, then a fact with one row per award row, keyed by the stored ones."""
+    """Write the dimensions, then a fact with one row per award row, in a folder per year."""
     typed = type_awards(awards)
-    store.write_all(build_dimensions(typed))
+    dimensions = {
+        "dim_agency": agency_dimension,
+        "dim_recipient": recipient_dimension,
+        "dim_location": location_dimension,
+        "dim_date": partial(fiscal_dimension, year="fiscal_year"),
+    }
+    store.write_derived(typed, dimensions)
     keys = [
         ForeignKey(store["dim_agency"], "agency_id", AGENCY),
         ForeignKey(store["dim_recipient"], "recipient_id", ["recipient_name"]),

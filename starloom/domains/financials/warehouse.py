@@ -49,26 +49,33 @@ NULL_LIMITS = {"company_id": 0.0, "metric_id": 0.0, "date_id": 0.0, "fact_value"
 LEADERS = 50
 
 
-def build_dimensions(periodic: DataFrame) -> dict[str, DataFrame]:
-    """Number companies, concepts and fiscal periods by first appearance."""
-    companies = serial_dimension(
-        periodic, "company_id", ["cik"], "fact_seq", attributes=["entity_name", "ticker"]
-    )
-    metrics = serial_dimension(periodic, "metric_id", METRIC, "fact_seq")
+def company_dimension(periodic: DataFrame) -> DataFrame:
+    """Number the companies by their first fact, which also gives their name and ticker."""
+    return serial_dimension(periodic, "company_id", ["cik"], "fact_seq", ["entity_name", "ticker"])
+
+
+def metric_dimension(periodic: DataFrame) -> DataFrame:
+    """Number the concepts by first appearance, and place each on a statement."""
+    members = serial_dimension(periodic, "metric_id", METRIC, "fact_seq")
+    return members.withColumn("category", classify("concept", CONCEPT_CATEGORIES, "Other"))
+
+
+def period_dimension(periodic: DataFrame) -> DataFrame:
+    """Number the fiscal periods that have a year, and label them like 2024Q3."""
     dated = periodic.where("fiscal_year IS NOT NULL")
-    periods = serial_dimension(dated, "date_id", PERIOD, "fact_seq")
-    category = classify("concept", CONCEPT_CATEGORIES, "Other")
-    return {
-        "dim_company": companies,
-        "dim_metric": metrics.withColumn("category", category),
-        "dim_date": periods.withColumn("quarter_label", F.concat_ws("", *PERIOD)),
-    }
+    members = serial_dimension(dated, "date_id", PERIOD, "fact_seq")
+    return members.withColumn("quarter_label", F.concat_ws("", *PERIOD))
 
 
 def write_star(store: TableStore, facts: DataFrame) -> None:
-    """Write the dimensions, then a fact with one row per periodic fact."""
+    """Write the dimensions, then a fact with one row per periodic fact, in a folder per year."""
     periodic = periodic_facts(facts)
-    store.write_all(build_dimensions(periodic))
+    dimensions = {
+        "dim_company": company_dimension,
+        "dim_metric": metric_dimension,
+        "dim_date": period_dimension,
+    }
+    store.write_derived(periodic, dimensions)
     keys = [
         ForeignKey(store["dim_company"], "company_id", ["cik"]),
         ForeignKey(store["dim_metric"], "metric_id", METRIC),

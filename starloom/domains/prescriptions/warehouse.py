@@ -53,46 +53,53 @@ DIMENSIONS = ("prescriber", "drug", "location", "year")
 LEADERS = 100
 
 
-def build_dimensions(lines: DataFrame) -> dict[str, DataFrame]:
-    """Build the dimensions. A prescriber or drug takes its attributes from its first line."""
+def prescriber_dimension(lines: DataFrame) -> DataFrame:
+    """Number the prescribers by their first line, which also gives their attributes."""
     names = ["provider_first_name", "provider_last_name"]
-    prescribers = (
-        serial_dimension(
-            lines.dropna(subset="npi"), "prescriber_id", ["npi"], "line_seq", [*names, "specialty"]
-        )
+    identified = lines.where("npi IS NOT NULL")
+    kind = classify("provider_name", {"Organization": ORGANIZATION_WORDS}, "Individual")
+    return (
+        serial_dimension(identified, "prescriber_id", ["npi"], "line_seq", [*names, "specialty"])
         .withColumn("provider_name", strip(F.concat_ws(" ", *names)))
-        .withColumn(
-            "entity_type",
-            classify("provider_name", {"Organization": ORGANIZATION_WORDS}, "Individual"),
-        )
+        .withColumn("entity_type", kind)
     )
-    drugs = serial_dimension(
-        lines.dropna(subset="drug_name"),
-        "drug_id",
-        ["drug_name"],
-        "line_seq",
-        attributes=["brand_name", "generic_name"],
-    )
-    locations = serial_dimension(lines, "location_id", LOCATION, "line_seq").select(
+
+
+def drug_dimension(lines: DataFrame) -> DataFrame:
+    """Number the drugs by their first line, whose generic name decides their classes."""
+    identified = lines.where("drug_name IS NOT NULL")
+    names = ["brand_name", "generic_name"]
+    members = serial_dimension(identified, "drug_id", ["drug_name"], "line_seq", names)
+    return with_drug_classes(members)
+
+
+def location_dimension(lines: DataFrame) -> DataFrame:
+    """Number the places by first appearance, however incomplete they are."""
+    return serial_dimension(lines, "location_id", LOCATION, "line_seq").select(
         "*",
         *named(
             state_name=decode("state_code", STATE_NAMES),
             urban_rural=f"if({one_of('state_code', URBAN_STATES)}, 'Urban', 'Suburban/Rural')",
         ),
     )
+
+
+def year_dimension(lines: DataFrame) -> DataFrame:
+    """Number the years that have lines."""
     years = observed_years(lines, "data_year").withColumnRenamed("year", "data_year")
-    return {
-        "dim_prescriber": prescribers,
-        "dim_drug": with_drug_classes(drugs),
-        "dim_location": locations,
-        "dim_year": with_period_id(years, "year_id", ["data_year"]),
-    }
+    return with_period_id(years, "year_id", ["data_year"])
 
 
 def write_star(store: TableStore, prescriptions: DataFrame) -> None:
-    """Write the dimensions, then a fact with one row per line."""
+    """Write the dimensions, then a fact with one row per line, in a folder per year."""
     lines = with_drug_name(prescriptions)
-    store.write_all(build_dimensions(lines))
+    dimensions = {
+        "dim_prescriber": prescriber_dimension,
+        "dim_drug": drug_dimension,
+        "dim_location": location_dimension,
+        "dim_year": year_dimension,
+    }
+    store.write_derived(lines, dimensions)
     keys = [
         ForeignKey(store["dim_prescriber"], "prescriber_id", ["npi"]),
         ForeignKey(store["dim_drug"], "drug_id", ["drug_name"]),

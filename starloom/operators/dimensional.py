@@ -131,11 +131,12 @@ def with_attributes(fact: DataFrame, **dimensions: DataFrame) -> DataFrame:
 
     Every fact row stays, and so does a fact column that a dimension has too.
     """
+    columns = list(fact.columns)
     for key, dimension in dimensions.items():
-        attributes = [name for name in dimension.columns if name not in fact.columns]
-        joined = fact.join(dimension.select(key, *attributes), key, "left")
-        fact = joined.select(*fact.columns, *attributes)
-    return fact
+        attributes = [name for name in dimension.columns if name not in columns]
+        fact = fact.join(dimension.select(key, *attributes), key, "left")
+        columns += attributes
+    return fact.selectExpr(*map(quoted, columns))
 
 
 def explode_list(rows: DataFrame, text: Expression, item: str) -> DataFrame:

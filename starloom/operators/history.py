@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import literal
+from starloom.functions.expressions import literal, quoted
 
 EXACT_TIMES = {
     "timeZone": "UTC",
@@ -23,7 +23,7 @@ EXACT_TIMES = {
 
 def with_content_hash(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``content_hash``, which is equal where all of ``columns`` are equal or equally null."""
-    content = F.to_json(F.struct(*sorted(columns)), EXACT_TIMES)
+    content = F.to_json(F.expr(f"struct({', '.join(map(quoted, sorted(columns)))})"), EXACT_TIMES)
     return rows.withColumn("content_hash", F.unhex(F.sha2(content, 256)))
 
 
@@ -39,7 +39,9 @@ def compare(
     change = """CASE WHEN stored IS NULL THEN 'inserted'
                      WHEN stored.content_hash = content_hash THEN 'unchanged'
                      ELSE 'updated' END"""
-    return incoming.join(known, list(keys), "left").withColumn("change", F.expr(change))
+    # Making both sides unique has partitioned and sorted them, so a merge join costs nothing more.
+    paired = incoming.join(known.hint("merge"), list(keys), "left")
+    return paired.withColumn("change", F.expr(change))
 
 
 def type1_changes(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -44,13 +44,13 @@ def with_serial_id(
     )
     offsets = (
         sizes.withColumn("_before_block", sum_before("count", ["_zone"], "_block"))
-        .join(zones, "_zone")
+        .join(zones, "_zone", "left")
         .selectExpr("_block", "_before_zone + _before_block AS _offset")
     )
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position, *then))
     return (
         blocks.withColumn("_in_block", in_block)
-        .join(offsets, "_block")
+        .join(offsets, "_block", "left")
         .select(F.expr("_offset + _in_block").alias(name), "*")
         .drop("_block", "_offset", "_in_block")
     )

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.functions.expressions import literal, named
+from starloom.functions.expressions import quoted
 from starloom.operators.selection import last_per_key
 from starloom.sources import files
 from starloom.sources.store import TableStore
@@ -94,9 +94,10 @@ class ChangeLogTable:
         version = len(self.commits) + 1
         folder = f"changes/{version:08d}-{uuid.uuid4().hex[:8]}"
         is_removed = "is_removed" if "is_removed" in changes.columns else "false"
-        versioned = changes.select(
-            *StructType.fromDDL(self.schema).names,
-            *named(is_removed=is_removed, _version=literal(version)),
+        versioned = changes.selectExpr(
+            *map(quoted, StructType.fromDDL(self.schema).names),
+            f"{is_removed} AS is_removed",
+            f"{version} AS _version",
         )
         commit = Commit(label, folder, self._store.write(folder, versioned), dict(counts()))
 
