@@ -175,6 +175,13 @@ FROM (SELECT day, traded, country, trust_score::varchar AS trust_score FROM dail
 UNPIVOT (group_name FOR breakdown IN (country, trust_score)) GROUP BY ALL
 """
 
+EXCHANGE_LEADERS = f"""{_EXCHANGES}
+SELECT day AS snapshot_date,
+       row_number() OVER (PARTITION BY day ORDER BY volume_btc DESC, exchange_id)::int AS place,
+       exchange_id, exchange_name, trust_score, volume_btc
+FROM daily WHERE volume_btc IS NOT NULL QUALIFY place <= 10
+"""
+
 _TODAY = f"WITH {QUOTES}, today AS (FROM quotes QUALIFY quote_date = max(quote_date) OVER ())"
 # Telling columns of each warehouse view, straight from the extracts.
 VIEW_COLUMNS = {

@@ -121,3 +121,8 @@ def exchange_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exchanges and volume by country and by trust score."""
     return analytics.exchange_breakdown(feeds.daily_exchanges(_responses(spark, data_dir)))
+
+
+def exchange_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten exchanges with the most volume."""
+    return analytics.exchange_leaders(feeds.daily_exchanges(_responses(spark, data_dir)))

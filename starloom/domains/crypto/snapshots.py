@@ -65,9 +65,10 @@ def exchange_star(responses: DataFrame) -> dict[str, DataFrame]:
     daily = stage(daily_exchanges(responses))
     key = surrogate_key("exchange_id").alias("exchange_key")
     day = date_key("snapshot_date").alias("date_key")
+    measures = ["trust_score", "trust_score_rank", "volume_btc"]
     return {
         "dim_exchange": exchange_directory(daily).select(key, "*"),
-        "fact_exchange_metrics": daily.select("exchange_id", day, key, "trust_score", "volume_btc"),
+        "fact_exchange_metrics": daily.select("exchange_id", day, key, *measures),
     }
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.domains.games.listings import ZERO_IF_MISSING
 from starloom.functions.expressions import named
 from starloom.functions.numbers import percent, tier, total
 from starloom.operators.dimensional import explode_list
 from starloom.operators.quantiles import exact_quantiles
+from starloom.operators.reshape import with_breakdowns
 from starloom.operators.selection import top_rows
 
 # The lowest score of each review and critic band.
@@ -16,15 +18,12 @@ REVIEW_BANDS = {f"scores_from_{floor}": floor for floor in (95, 80, 70, 40)}
 LOWEST_REVIEW_BAND = "scores_below_40"
 CRITIC_BANDS = {"from 90": 90, "from 80": 80, "from 70": 70}
 
-SCORECARD_INPUTS = (
+# All that the market summaries read. They read it several times, so it is worth staging.
+MARKET_FIGURES = (
+    *ZERO_IF_MISSING,
     "owners_estimate",
-    "ccu",
-    "average_forever",
-    "players_2weeks",
-    "positive_reviews",
     "total_reviews",
     "review_score_pct",
-    "price_usd",
     "revenue_estimate_usd",
     "critic_score",
 )
@@ -69,6 +68,29 @@ def market_scorecard(games: DataFrame) -> DataFrame:
     return scorecard.fillna(0)
 
 
+def price_model_summary(games: DataFrame) -> DataFrame:
+    """Audience, playtime, reviews and prices of free games, of paid games and of all together."""
+    model = "CASE WHEN price_usd = 0 THEN 'free' WHEN price_usd > 0 THEN 'paid' END"
+    grouped = with_breakdowns(games, {"all": "'all'", "price": model}, "price_model")
+    totals = grouped.groupBy("price_model").agg(
+        *named(
+            games="count(*)",
+            active_players="sum(players_2weeks)",
+            avg_ccu="avg(ccu)",
+            positive_reviews="sum(positive_reviews)",
+            negative_reviews="sum(negative_reviews)",
+            avg_review_score="avg(review_score_pct)",
+            avg_price="avg(price_usd)",
+            max_price="max(price_usd)",
+            avg_revenue="avg(revenue_estimate_usd)",
+            avg_playtime_hours="avg(average_forever) / 60",
+        )
+    )
+    median = {"median_playtime_hours": 0.5}
+    playtime = exact_quantiles(grouped, "median_forever / 60", median, ["price_model"])
+    return totals.join(playtime, "price_model")
+
+
 def genre_performance(games: DataFrame) -> DataFrame:
     """Games, owners, revenue and reviews per genre. A game counts fully in each of its genres."""
 

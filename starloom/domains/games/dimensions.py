@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.domains.games.listings import SNAPSHOT_ORDER, latest_snapshots
 from starloom.functions.expressions import literal, named
 from starloom.functions.keys import surrogate_key
@@ -14,7 +15,6 @@ from starloom.functions.parsing import to_release_date
 from starloom.operators import history
 from starloom.operators.dimensional import explode_list
 from starloom.plans.increments import is_due, observed_dates, pending_days
-from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 
 # A change in any of these opens a new version of a game.

@@ -179,6 +179,18 @@ FROM entries LEFT JOIN audience USING (app_id)
 WHERE app_id = entries.request_key AND {json_true("entry", ".success")}
 """
 
+GAME_PRICE_MODELS = f"""{_GAMES}
+SELECT price_model, count(*) AS games, sum(active)::bigint AS active_players,
+       avg(coalesce(ccu, 0)) AS avg_ccu, sum(liked)::bigint AS positive_reviews,
+       sum(reviews - liked)::bigint AS negative_reviews, avg(score) AS avg_review_score,
+       avg(price) AS avg_price, max(price) AS max_price, avg(revenue) AS avg_revenue,
+       avg(played / 60) AS avg_playtime_hours,
+       median(coalesce(median_forever, 0)) / 60 AS median_playtime_hours
+FROM (SELECT 'all' AS price_model, * FROM games
+      UNION ALL SELECT if(price = 0, 'free', 'paid'), * FROM games WHERE price >= 0)
+GROUP BY price_model
+"""
+
 # Telling columns of each warehouse view, straight from the extract.
 VIEW_COLUMNS = {
     "v_top_games_revenue": f"""{_GAMES}

@@ -14,9 +14,10 @@ from starloom.sources.responses import Feed
 APP_DETAILS = Feed(
     "app_details",
     """map<string, struct<success boolean, data struct<
-        name string, type string, is_free boolean,
+        name string, type string, is_free boolean, short_description string,
         developers array<string>, publishers array<string>,
-        genres array<struct<description string>>,
+        genres array<struct<description string>>, categories array<struct<description string>>,
+        recommendations struct<total bigint>, achievements struct<total int>,
         platforms struct<windows boolean, mac boolean, linux boolean>,
         release_date struct<coming_soon boolean, date string>,
         price_overview struct<initial double, final double>,
@@ -77,6 +78,8 @@ def game_details(responses: DataFrame) -> DataFrame:
                 developers="concat_ws(',', developers)",
                 publishers="concat_ws(',', publishers)",
                 genres="concat_ws(',', genres.description)",
+                categories="concat_ws(',', categories.description)",
+                short_description="ifnull(short_description, '')",
                 is_free="is_free IS TRUE",
                 on_windows="platforms.windows IS TRUE",
                 on_mac="platforms.mac IS TRUE",
@@ -86,6 +89,8 @@ def game_details(responses: DataFrame) -> DataFrame:
                 list_price_usd="price_overview.initial / 100",
                 price_usd="if(is_free, 0, price_overview.final / 100)",
                 critic_score="critic.score",
+                recommendations="ifnull(recommendations.total, 0)",
+                achievements_total="ifnull(achievements.total, 0)",
             ),
         )
     )

@@ -108,10 +108,16 @@ def game_details_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline audience, review, price and revenue figures of the whole market."""
-    games = stage(_games(spark, data_dir).select(*analytics.SCORECARD_INPUTS))
+    games = stage(_games(spark, data_dir).select(*analytics.MARKET_FIGURES))
     return analytics.market_scorecard(games)
 
 
+def game_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience, playtime, reviews and prices of free games, paid games and all games."""
+    games = stage(_games(spark, data_dir).select(*analytics.MARKET_FIGURES))
+    return analytics.price_model_summary(games)
+
+
 def game_genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, owners, revenue and reviews per genre, ranked three ways."""
     return analytics.genre_performance(_games(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Cleaned hospital, measure and patient survey records."""
+"""Cleaned hospital, measure and patient experience records."""
 
 from __future__ import annotations
 
@@ -38,8 +38,8 @@ def measure_records(responses: DataFrame) -> DataFrame:
     return null_placeholders(trimmed, trimmed.columns).withColumn("score", to_number("score"))
 
 
-def clean_patient_surveys(surveys: DataFrame) -> DataFrame:
-    """Normalise a patient survey table: trimmed ids, and percentages and rates as numbers."""
-    surveys = normalize_columns(surveys)
-    numbers = {name: "double" for name in surveys.columns if "percent" in name or "rate" in name}
-    return enforce_types(surveys, numbers).withColumn("facility_id", strip("facility_id"))
+def clean_patient_answers(answers: DataFrame) -> DataFrame:
+    """Normalise patients' answers: trimmed ids, and percentages and rates as numbers."""
+    answers = normalize_columns(answers)
+    numbers = {name: "double" for name in answers.columns if "percent" in name or "rate" in name}
+    return enforce_types(answers, numbers).withColumn("facility_id", strip("facility_id"))

@@ -20,7 +20,7 @@ def hospital_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hospital job and return its gate results."""
     output = scratch_path(spark, "hospitals")
     store = run_hospital_quality(_responses(spark, data_dir), output, EXTRACTS_AS_OF.date())
-    return store[GATES_TABLE]
+    return store[GATES_TABLE].drop("details")
 
 
 def hospital_rating_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

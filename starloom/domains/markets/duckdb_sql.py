@@ -68,6 +68,11 @@ LEFT JOIN series b ON b.ticker = '^MKT' AND a.trade_date = b.trade_date AND a.r
 GROUP BY a.ticker
 """
 
+TICKER_RISK_SHEET = f"""
+SELECT * FROM ({RISK_REPORT_ARITHMETIC})
+JOIN ({MAX_DRAWDOWN}) USING (ticker) JOIN ({BENCHMARK_BETA}) USING (ticker)
+"""
+
 PRICE_CHART_FLATTEN = f"""
 WITH charts AS (
   SELECT request_key AS ticker, json_extract(doc, '$.chart.result[0]') AS chart,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.domains.markets import fx, risk
 from starloom.domains.markets.prices import daily_prices, flatten_price_charts
-from starloom.session import scratch_path
+from starloom.session import scratch_path, stage
 from starloom.sources.extracts import read_extract
 
 
@@ -39,6 +39,11 @@ def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.betas(_prices(spark, data_dir))
 
 
+def ticker_risk_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's arithmetic risk report with its drawdown and beta."""
+    return risk.risk_sheet(stage(_prices(spark, data_dir)))
+
+
 def price_chart_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars from the landed price charts."""
     return flatten_price_charts(read_extract(spark, data_dir, "api_responses"))

@@ -185,3 +185,9 @@ def betas(prices: DataFrame, benchmark: str = MARKET_INDEX) -> DataFrame:
         .groupBy("ticker")
         .agg(*named(shared_days=f"count({shared})", beta=beta))
     )
+
+
+def risk_sheet(prices: DataFrame, benchmark: str = MARKET_INDEX) -> DataFrame:
+    """All arithmetic measures of each ticker side by side: its report, drawdown and beta."""
+    report = arithmetic_report(prices).join(drawdowns(prices), "ticker")
+    return report.join(betas(prices, benchmark), "ticker")

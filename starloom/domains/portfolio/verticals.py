@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom import files
 from starloom.domains.crypto.snapshots import COIN_SNAPSHOT
 from starloom.domains.games.snapshot import GAMING_SNAPSHOT
 from starloom.domains.media.popularity import MEDIA_SNAPSHOT
@@ -16,7 +17,6 @@ from starloom.functions.expressions import named
 from starloom.plans.runs import RUN_LOG, JobRun, new_job_id
 from starloom.plans.snapshot import SnapshotJob
 from starloom.session import run_together
-from starloom.sources import files
 from starloom.sources.extracts import read_extract
 from starloom.sources.store import TableStore
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom import files
 from starloom.domains.awards.warehouse import WAREHOUSE as AWARDS
 from starloom.domains.crypto.warehouse import WAREHOUSE as CRYPTO
 from starloom.domains.energy.warehouse import WAREHOUSE as ENERGY
@@ -19,7 +20,6 @@ from starloom.functions.expressions import literal, named
 from starloom.operators.selection import stack
 from starloom.plans.warehouse import Warehouse
 from starloom.session import run_together
-from starloom.sources import files
 from starloom.sources.extracts import read_extract
 from starloom.sources.store import TableStore
 

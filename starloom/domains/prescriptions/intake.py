@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.domains.prescriptions.drugs import with_drug_name
 from starloom.functions.expressions import named, quoted
 from starloom.operators.cleaning import enforce_types
 from starloom.operators.selection import stack
 from starloom.plans.runs import JobRun
-from starloom.sources import files
 from starloom.sources.formats import read_files
 from starloom.sources.store import TableStore
 

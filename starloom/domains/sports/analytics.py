@@ -44,6 +44,22 @@ def team_records(games: DataFrame) -> DataFrame:
     )
 
 
+def team_summary(games: DataFrame) -> DataFrame:
+    """Teams, mean win rate and the best attack and defence per league, and overall under null."""
+    return (
+        team_records(games)
+        .rollup("league")
+        .agg(
+            *named(
+                teams="count(*)",
+                avg_win_pct="avg(win_pct)",
+                best_attack="max(avg_points_for)",
+                best_defense="min(avg_points_against)",
+            )
+        )
+    )
+
+
 def betting_trends(games: DataFrame) -> DataFrame:
     """How spreads and totals settled per league and season, and how accurate the lines were."""
 
@@ -105,6 +121,22 @@ def scoring_distribution(games: DataFrame) -> DataFrame:
     )
 
 
+def scoring_summary(games: DataFrame) -> DataFrame:
+    """Mean and extreme scores and the share of close games per league, and overall under null."""
+    return games.rollup("league").agg(
+        *named(
+            games="count(*)",
+            avg_home_score="avg(home_score)",
+            avg_away_score="avg(away_score)",
+            avg_margin="avg(abs(margin))",
+            min_total="min(total_score)",
+            avg_total="avg(total_score)",
+            max_total="max(total_score)",
+            close_game_pct=percent(f"count_if(abs(margin) <= {CLOSE_MARGIN})", "count(*)"),
+        )
+    )
+
+
 def highest_scoring(games: DataFrame, limit: int = 5) -> DataFrame:
     """The games with the highest combined score."""
     return top_rows(games, [F.desc("total_score"), "game_id"], limit).select(

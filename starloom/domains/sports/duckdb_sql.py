@@ -196,6 +196,26 @@ SELECT league, team_id, {day_key("day")} AS date_key,
 FROM joined
 """
 
+SCORING_SUMMARY = f"""WITH {FINAL_GAMES}
+SELECT league, count(*) AS games, avg(home) AS avg_home_score, avg(away) AS avg_away_score,
+       avg(abs(home - away)) AS avg_margin, min(home + away)::bigint AS min_total,
+       avg(home + away) AS avg_total, max(home + away)::bigint AS max_total,
+       avg(if(abs(home - away) <= 3, 100, 0)) AS close_game_pct
+FROM games GROUP BY ROLLUP (league) HAVING count(*) > 0
+"""
+
+HIGHEST_SCORING_GAMES = f"""WITH {FINAL_GAMES}
+SELECT row_number() OVER (ORDER BY home + away DESC, game_id)::int AS place, game_id, league,
+       game_date, home AS home_score, away AS away_score, (home + away)::bigint AS total_score
+FROM games QUALIFY place <= 5
+"""
+
+TEAM_SUMMARY = f"""
+SELECT league, count(*) AS teams, avg(win_pct) AS avg_win_pct, max(avg_points_for) AS best_attack,
+       min(avg_points_against) AS best_defense
+FROM ({TEAM_RECORDS}) GROUP BY ROLLUP (league) HAVING count(*) > 0
+"""
+
 # Telling columns of each warehouse view, straight from the extracts.
 VIEW_COLUMNS = {
     "v_team_performance": f"""WITH {FINAL_GAMES}

@@ -8,7 +8,6 @@ from starloom.domains.sports import analytics, players, scoreboards
 from starloom.domains.sports.games import final_games
 from starloom.domains.sports.standings import BETTING_SNAPSHOT
 from starloom.domains.sports.warehouse import WAREHOUSE
-from starloom.plans.snapshot import AUDIT_COLUMNS
 from starloom.session import scratch_path
 from starloom.sources.extracts import read_extract
 
@@ -47,9 +46,24 @@ def sports_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_standings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily standings snapshot and return its fact."""
+    """Run the daily standings snapshot and return the main columns of its fact."""
     star = BETTING_SNAPSHOT.run(_responses(spark, data_dir), output=scratch_path(spark, "betting"))
-    return star[BETTING_SNAPSHOT.fact].drop("league_key", *AUDIT_COLUMNS)
+    return star[BETTING_SNAPSHOT.fact].select(
+        "league",
+        "team_id",
+        "date_key",
+        "team_key",
+        "division",
+        "wins",
+        "losses",
+        "win_pct",
+        "points_for",
+        "points_against",
+        "playoff_seed",
+        "point_differential",
+        "streak_type",
+        "streak_length",
+    )
 
 
 def scoreboard_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +100,13 @@ def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of combined scores."""
     return analytics.scoring_distribution(_games(spark, data_dir))
+
+
+def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and extreme scores and the share of close games, per league and overall."""
+    return analytics.scoring_summary(_games(spark, data_dir))
+
+
+def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean win rate and the best attack and defence, per league and overall."""
+    return analytics.team_summary(_games(spark, data_dir))

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.domains.sports.games import FINAL
 from starloom.functions.expressions import named
 from starloom.functions.parsing import to_integer, to_minute
 from starloom.operators.selection import last_per_key
 from starloom.plans.runs import JobRun
-from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.responses import LANDING_ORDER, Feed, count_outcomes
 

@@ -19,8 +19,11 @@ from starloom.sources.responses import LANDING_ORDER, Feed
 TEAMS = Feed(
     "teams",
     """sports array<struct<leagues array<struct<teams array<struct<team struct<
-        id string, displayName string, abbreviation string,
-        venue struct<id string, fullName string>>>>>>>>""",
+        id string, displayName string, abbreviation string, location string,
+        color string, alternateColor string, logos array<struct<href string>>,
+        links array<struct<rel array<string>, href string>>,
+        venue struct<id string, fullName string, capacity int, indoor boolean,
+                     address struct<city string, state string>>>>>>>>>""",
 )
 STANDINGS = Feed(
     "standings",
@@ -29,6 +32,16 @@ STANDINGS = Feed(
         stats array<struct<name string, value double, displayValue string>>>>>>>""",
 )
 TEAM_DAY = ("league", "team_id", "fetch_date")
+TEAM_ATTRIBUTES = (
+    "team_name",
+    "abbreviation",
+    "location",
+    "color",
+    "alternate_color",
+    "logo_url",
+    "team_url",
+)
+VENUE_ATTRIBUTES = ("venue_name", "city", "state", "capacity", "indoor")
 
 
 def team_listings(responses: DataFrame) -> DataFrame:
@@ -44,8 +57,16 @@ def team_listings(responses: DataFrame) -> DataFrame:
             "record.id AS team_id",
             "record.displayName AS team_name",
             "record.abbreviation",
+            "record.location",
+            "record.color",
+            "record.alternateColor AS alternate_color",
+            "get(record.logos, 0).href AS logo_url",
+            "get(filter(record.links, link -> get(link.rel, 0) = 'clubhouse'), 0).href AS team_url",
             "record.venue.id AS venue_id",
             "record.venue.fullName AS venue_name",
+            "record.venue.capacity",
+            "record.venue.indoor",
+            "record.venue.address.*",
         )
     )
 
@@ -79,6 +100,10 @@ def daily_standings(responses: DataFrame) -> DataFrame:
                 points_for=whole(value("pointsfor", "runsfor")),
                 points_against=whole(value("pointsagainst", "runsagainst")),
                 playoff_seed=whole(f"{listed('playoffseed')}.value"),
+                ties=whole(value("ties")),
+                games_back=value("gamesback"),
+                division_record=f"{listed('divisionrecord')}.displayValue",
+                conference_record=f"{listed('conferencerecord')}.displayValue",
                 streak=f"{listed('streak')}.displayValue",
             ),
         )
@@ -116,11 +141,10 @@ def standings_star(responses: DataFrame) -> dict[str, DataFrame]:
     """Build the team, league and venue dimensions, the venue bridge and the daily fact."""
     teams = stage(team_listings(responses))
     housed = teams.where(strip("venue_id") != "")
-    venues = hashed_dimension(housed, "venue_key", ["venue_id"], ["venue_name"], LANDING_ORDER)
+    venues = hashed_dimension(housed, "venue_key", ["venue_id"], VENUE_ATTRIBUTES, LANDING_ORDER)
     team = ["team_id", "league"]
-    names = ["team_name", "abbreviation"]
     return {
-        "dim_team": hashed_dimension(teams, "team_key", team, names, LANDING_ORDER),
+        "dim_team": hashed_dimension(teams, "team_key", team, TEAM_ATTRIBUTES, LANDING_ORDER),
         "dim_league": describe_leagues(hashed_dimension(teams, "league_key", ["league"])),
         "dim_venue": venues,
         "bridge_team_venue": build_bridge(housed, {"team_key": team, "venue_key": ["venue_id"]}),

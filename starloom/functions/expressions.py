@@ -60,5 +60,10 @@ def one_of(expression: str, values: Iterable[object]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
+def struct_of(fields: Mapping[str, str]) -> str:
+    """Return SQL for a struct of named SQL expressions."""
+    return f"struct({', '.join(f'{sql} AS {quoted(name)}' for name, sql in fields.items())})"
+
+
 def _literals(values: Iterable[object]) -> str:
     return ", ".join(map(literal, values))

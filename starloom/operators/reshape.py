@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import Expression, as_column, literal, named, quoted
+from starloom.functions.expressions import Expression, as_column, literal, named, struct_of
 from starloom.functions.numbers import bin_index
 
 
@@ -25,11 +25,7 @@ def as_rows(records: Iterable[Mapping[str, str]]) -> Column:
 
     In ``select`` or ``agg`` the expressions may be aggregates, so one pass yields a long report.
     """
-    structs = (
-        "struct(" + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in record.items()) + ")"
-        for record in records
-    )
-    return F.expr(f"inline(array({', '.join(structs)}))")
+    return F.expr(f"inline(array({', '.join(map(struct_of, records))}))")
 
 
 def zip_lists(rows: DataFrame, lists: Mapping[str, str], number: str) -> DataFrame:

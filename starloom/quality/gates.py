@@ -1,19 +1,19 @@
 """Quality gates: scores from 0 to 1 that pass from a threshold.
 
 A gate is an aggregate expression, so any number of gates share one scan of their table. Results
-are tables of ``(gate, score, threshold, passed, checked)``.
+are tables of ``(gate, score, threshold, passed, checked, details)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import literal, named, quoted
+from starloom.functions.expressions import literal, named, quoted, struct_of
 from starloom.functions.numbers import share
 from starloom.functions.text import decode
 from starloom.operators.reshape import as_rows
@@ -25,12 +25,17 @@ PENALTY_PER_FAILURE = 25
 
 @dataclass(frozen=True)
 class Gate:
-    """A named SQL aggregate and the score from which it passes. ``checked`` counts what it saw."""
+    """A named SQL aggregate and the score from which it passes.
+
+    ``checked`` counts what the gate looked at. ``details`` are further aggregates that help to
+    explain a failure; they are reported as one JSON object.
+    """
 
     name: str
     score: str
     threshold: float
     checked: str = "count(*)"
+    details: Mapping[str, str] = field(default_factory=dict)
 
 
 def evaluate(rows: DataFrame, gates: Sequence[Gate]) -> DataFrame:
@@ -43,6 +48,7 @@ def evaluate(rows: DataFrame, gates: Sequence[Gate]) -> DataFrame:
                 "threshold": literal(float(gate.threshold)),
                 "passed": f"double({gate.score}) >= {literal(gate.threshold)}",
                 "checked": gate.checked,
+                "details": f"to_json({struct_of(gate.details)})",
             }
             for gate in gates
         )
@@ -58,7 +64,8 @@ def completeness(columns: Sequence[str], threshold: float = 0.9) -> Gate:
     """The mean non-null share of the columns; 0 without rows."""
     present = " + ".join(f"count({quoted(name)})" for name in columns)
     score = f"ifnull(try_divide({present}, count(*) * {len(columns)}), 0)"
-    return Gate("completeness", score, threshold)
+    nulls = {f"null_{name}": f"count_if({quoted(name)} IS NULL)" for name in columns}
+    return Gate("completeness", score, threshold, details=nulls)
 
 
 def distinct_keys(keys: Sequence[str]) -> str:
@@ -68,14 +75,17 @@ def distinct_keys(keys: Sequence[str]) -> str:
 
 def uniqueness(keys: Sequence[str], threshold: float = 0.99, name: str = "uniqueness") -> Gate:
     """Distinct keys over rows; 0 without rows."""
-    return Gate(name, f"ifnull(try_divide({distinct_keys(keys)}, count(*)), 0)", threshold)
+    score = f"ifnull(try_divide({distinct_keys(keys)}, count(*)), 0)"
+    surplus = f"count(*) - {distinct_keys(keys)}"
+    return Gate(name, score, threshold, details={"surplus_rows": surplus})
 
 
 def in_range(name: str, column: str, low: float, high: float, threshold: float = 0.95) -> Gate:
     """The share of non-null values from ``low`` to ``high``; 0 without values."""
     values = f"count({quoted(column)})"
     inside = f"count_if({quoted(column)} BETWEEN {literal(low)} AND {literal(high)})"
-    return Gate(name, f"ifnull(try_divide({inside}, {values}), 0)", threshold, values)
+    extremes = {extreme: f"{extreme}({quoted(column)})" for extreme in ("min", "max")}
+    return Gate(name, f"ifnull(try_divide({inside}, {values}), 0)", threshold, values, extremes)
 
 
 def suppression(column: str, threshold: float = 0.7) -> Gate:
@@ -87,17 +97,18 @@ def freshness(day: str, as_of: date, threshold: float = 0.8) -> Gate:
     """Falls from 1 to 0 as the newest day ages by two years; 0.5 without any day."""
     age = f"datediff({literal(as_of)}, max({quoted(day)}))"
     score = f"if({age} IS NULL, 0.5, greatest(0, 1 - {age} / {STALE_AFTER_DAYS}))"
-    return Gate("freshness", score, threshold, f"count({quoted(day)})")
+    return Gate("freshness", score, threshold, f"count({quoted(day)})", {"age_days": age})
 
 
 def schema_drift(present: Sequence[str], expected: Sequence[str], keys: Sequence[str]) -> Gate:
     """Loses 0.1 per missing column and per key with over 1% nulls, and passes only with neither."""
-    missing = len(set(expected) - set(present))
+    missing = [name for name in expected if name not in present]
     sparse = (
         f"int(count_if({quoted(key)} IS NULL) * 100 > count(*))" for key in keys if key in present
     )
-    issues = " + ".join([str(missing), *sparse])
-    return Gate("schema_drift", f"greatest(0, 1 - 0.1 * ({issues}))", 1.0)
+    issues = " + ".join([str(len(missing)), *sparse])
+    details = {"issues": issues, "missing_columns": literal(",".join(missing))}
+    return Gate("schema_drift", f"greatest(0, 1 - 0.1 * ({issues}))", 1.0, details=details)
 
 
 def check_value_sanity(rows: DataFrame, column: str, threshold: float = 0.85) -> DataFrame:
@@ -108,12 +119,13 @@ def check_value_sanity(rows: DataFrame, column: str, threshold: float = 0.85) ->
     """
     values = rows.selectExpr(f"double({quoted(column)}) AS value").where("value IS NOT NULL")
     moments = values.selectExpr("struct(avg(value) AS mean, nullif(stddev(value), 0) AS deviation)")
-    outlier = f"abs(value - moments.mean) > {OUTLIER_DEVIATIONS} * moments.deviation"
+    negatives = "count_if(value < 0)"
+    outliers = f"count_if(abs(value - moments.mean) > {OUTLIER_DEVIATIONS} * moments.deviation)"
     issues = (
-        "int(count_if(value < 0) * 20 > count(*))"
-        f" + int(count(*) > 100 AND count_if({outlier}) * 100 > count(*))"
+        f"int({negatives} * 20 > count(*)) + int(count(*) > 100 AND {outliers} * 100 > count(*))"
     )
-    gate = Gate("value_sanity", f"1 - 0.15 * ({issues})", threshold)
+    details = {"negatives": negatives, "outliers": outliers}
+    gate = Gate("value_sanity", f"1 - 0.15 * ({issues})", threshold, details=details)
     return evaluate(values.withColumn("moments", moments.scalar()), [gate])
 
 
@@ -134,6 +146,7 @@ def with_overall(
                 threshold=own("threshold"),
                 passed=own("passed"),
                 checked=own("checked"),
+                details=own("details"),
             )
         )
         .fillna("overall", "gate")

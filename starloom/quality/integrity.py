@@ -65,7 +65,13 @@ def audit_relationships(relationships: Sequence[Relationship], samples: int = 10
 
 def check_referential_integrity(relationships: Sequence[Relationship]) -> DataFrame:
     """Return the mean score of the relationships as a gate; 1 if there is no child to be lost."""
-    gate = Gate("referential_integrity", "ifnull(avg(score), 1)", THRESHOLD, "sum(child_rows)")
+    gate = Gate(
+        "referential_integrity",
+        "ifnull(avg(score), 1)",
+        THRESHOLD,
+        checked="sum(child_rows)",
+        details={"orphan_rows": "sum(orphan_rows)"},
+    )
     return evaluate(score_relationships(relationships), [gate])
 
 

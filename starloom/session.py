@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources import files
+from starloom import files
 
 T = TypeVar("T")
 

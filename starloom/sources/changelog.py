@@ -10,11 +10,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom import files
 from starloom.functions.expressions import quoted
 from starloom.operators.selection import last_per_key
-from starloom.sources import files
 from starloom.sources.store import TableStore
 
+# A commit compacts the table once a read would have to merge this many change sets.
+MAX_CHANGE_SETS = 50
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -54,8 +57,7 @@ class ChangeLogTable:
 
     def current(self) -> DataFrame:
         """Return the latest row of each key that has not been removed."""
-        compactions = [at for at, commit in enumerate(self.commits) if commit.label is None]
-        live = self.commits[max(compactions, default=0) :]
+        live = self._live_commits()
         rows = self._read(live)
         if len(live) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
@@ -75,11 +77,17 @@ class ChangeLogTable:
         """
         if label not in self.labels:
             self._append(label, changes, counts)
+        if len(self._live_commits()) >= MAX_CHANGE_SETS:
+            self.compact()
 
     def compact(self) -> None:
         """Store the current rows as one change set, from which later reads start."""
         self._append(None, self.current(), dict)
 
+    def _live_commits(self) -> list[Commit]:
+        compactions = [at for at, commit in enumerate(self.commits) if commit.label is None]
+        return self.commits[max(compactions, default=0) :]
+
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.schema}, is_removed boolean, _version int"
         if not commits:

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources import files
+from starloom import files
 
 # The moment at which the extracts end. The ready-made queries use it in place of the clock.
 EXTRACTS_AS_OF = datetime(2025, 7, 1)

@@ -7,9 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
+from starloom import files
 from starloom.functions.expressions import literal, named, quoted
 from starloom.operators.profile import content_checksum, profile_columns
-from starloom.sources import files
 from starloom.sources.store import TableStore
 
 

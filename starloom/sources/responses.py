@@ -43,6 +43,7 @@ class Feed:
             .selectExpr(
                 "response_seq",
                 "request_key",
+                "fetched_at",
                 "date(fetched_at) AS fetch_date",
                 "payload",
                 f"explode({bodies}) AS body",
@@ -55,12 +56,8 @@ class Feed:
 
     def records(self, responses: DataFrame, listed: str) -> DataFrame:
         """Return each ``record`` of a list in ``body``, with its ``position`` from 0."""
-        return self.usable(responses).selectExpr(
-            "response_seq",
-            "request_key",
-            "fetch_date",
-            f"posexplode({listed}) AS (position, record)",
-        )
+        listing = f"posexplode({listed}) AS (position, record)"
+        return self.usable(responses).selectExpr("* EXCEPT (payload, body)", listing)
 
 
 def enveloped_records(

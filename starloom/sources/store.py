@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom import files
 from starloom.functions.expressions import named, quoted
 from starloom.session import run_together
-from starloom.sources import files
 from starloom.sources.formats import WRITE_OPTIONS, FileFormat, read_files
 
 VALID_NAME = re.compile(r"[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*")

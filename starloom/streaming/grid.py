@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom import files
 from starloom.domains.energy.readings import READING_KEY, latest_values, type_readings
+from starloom.functions.expressions import literal
 from starloom.operators.joins import lookup
-from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 from starloom.streaming.sinks import start_updates, upsert_batch
 
@@ -24,12 +25,22 @@ def current_readings(spark: SparkSession, output: str) -> ChangeLogTable:
 
 
 def merge_readings(table: ChangeLogTable, readings: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the stored table, writing only the readings that it changes."""
+    """Merge a batch into the stored table, writing only the readings that it changes.
+
+    Only the stored hours within the batch's span are read, so old history costs nothing.
+    """
     typed = type_readings(readings)
+    batch = typed.selectExpr(
+        "min(period_start) AS first",
+        "max(period_start) AS last",
+        "count_if(period_start IS NULL OR value IS NULL) AS rejected",
+    ).first()
     arrived = latest_values(typed).withColumnRenamed("value", "value_mw")
     revision = "struct(fetched_at, value_mw)"
-    stored = table.current().selectExpr(
-        *READING_KEY, f"{revision} AS stored", "first_fetched_at AS stored_first"
+    stored = (
+        table.current()
+        .where(f"period_start BETWEEN {literal(batch.first)} AND {literal(batch.last)}")
+        .selectExpr(*READING_KEY, f"{revision} AS stored", "first_fetched_at AS stored_first")
     )
     changes = (
         lookup(arrived, stored, READING_KEY)
@@ -41,8 +52,7 @@ def merge_readings(table: ChangeLogTable, readings: DataFrame, batch_id: int) ->
             "least(first_fetched_at, stored_first) AS first_fetched_at",
         )
     )
-    rejected = typed.where("period_start IS NULL OR value IS NULL")
-    upsert_batch(table, changes, batch_id, lambda: {"rejected": rejected.count()})
+    upsert_batch(table, changes, batch_id, lambda: {"rejected": batch.rejected})
 
 
 def start_grid_upsert(

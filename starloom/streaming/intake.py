@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom import files
 from starloom.functions.expressions import named
-from starloom.sources import files
 from starloom.sources.extracts import SCHEMAS
 from starloom.sources.responses import with_outcome
 from starloom.streaming.sinks import start

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom import files
 from starloom.domains.operations.events import ERROR_TYPE, EVENT_ORDER, events_of
 from starloom.domains.operations.jobs import JOB, job_events
 from starloom.domains.operations.objectives import indicator_measures
@@ -20,7 +21,6 @@ from starloom.domains.operations.spikes import SPIKE_THRESHOLD, SPIKE_WINDOW_SEC
 from starloom.functions.dates import epoch_micros
 from starloom.functions.expressions import named
 from starloom.operators.joins import restrict_to_parents
-from starloom.sources import files
 from starloom.sources.changelog import ChangeLogTable
 from starloom.streaming.sinks import start_updates, upsert_batch
 

@@ -7,11 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.sources import files
+from starloom import files
 from starloom.sources.changelog import ChangeLogTable
 
-BATCHES_PER_COMPACTION = 50
-
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a stream that runs every ``interval`` or, without one, until it has caught up."""
@@ -36,7 +34,5 @@ def upsert_batch(
     if str(batch_id) in table.labels:
         # The stream's state advances only if the replayed batch is computed to its end.
         changes.write.save(format="noop", mode="append")
-        return
-    table.commit(str(batch_id), changes, counts)
-    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-        table.compact()
+    else:
+        table.commit(str(batch_id), changes, counts)

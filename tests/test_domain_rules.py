@@ -12,7 +12,7 @@ from starloom.domains.awards import analytics as award_analytics
 from starloom.domains.awards.cleaning import clean_awards
 from starloom.domains.awards.identity import identity_groups
 from starloom.domains.crypto.analytics import daily_leaders
-from starloom.domains.crypto.feeds import candle_fact
+from starloom.domains.crypto.feeds import candle_fact, market_quotes, price_history
 from starloom.domains.crypto.quotes import daily_quotes
 from starloom.domains.energy.readings import stack_feeds, type_readings
 from starloom.domains.energy.series import missing_intervals, stability_indicators
@@ -20,12 +20,13 @@ from starloom.domains.financials.ratios import period_ratios
 from starloom.domains.financials.valuation import multiples
 from starloom.domains.games.feeds import ownership_records
 from starloom.domains.games.listings import with_owners
-from starloom.domains.hospitals.feeds import clean_patient_surveys
+from starloom.domains.hospitals.feeds import clean_patient_answers
 from starloom.domains.markets import fx, risk
 from starloom.domains.media.analytics import with_weighted_rating
 from starloom.domains.operations.objectives import error_budgets, service_indicators
 from starloom.domains.operations.spikes import error_spikes
 from starloom.domains.sports.games import final_games, settle_bets
+from starloom.domains.sports.standings import daily_standings, team_listings
 from starloom.domains.vulnerabilities.analytics import PRIORITY
 from tests.compare import by_key, rows_of
 
@@ -234,7 +235,7 @@ def test_patient_percentages_and_rates_become_numbers(table):
     answers = table(
         "`Facility ID` string, `Answer Percent` string, note string", [(" 1", "7", "8")]
     )
-    assert rows_of(clean_patient_surveys(answers)) == [("1", 7.0, "8")]
+    assert rows_of(clean_patient_answers(answers)) == [("1", 7.0, "8")]
 
 
 @pytest.mark.parametrize(("allow_single", "single"), [(True, 2000), (False, 0)])
@@ -264,6 +265,46 @@ def test_candles_are_positional_and_the_last_wins(extract):
     assert candle.price_range_pct == pytest.approx(5.102, abs=1e-3)
 
 
+def test_market_pages_become_quotes_in_landing_order(extract):
+    page = [{"id": "b", "name": "Bee", "price_change_percentage_24h": -1.5}, {"id": "a"}]
+    quotes = market_quotes(landed(extract, "coin_markets", page))
+    assert quotes.dtypes == extract("coin_markets", []).dtypes
+    fields = ["quote_seq", "coin_id", "coin_name", "price_change_pct_24h"]
+    assert rows_of(quotes, *fields) == [(1, "b", "Bee", -1.5), (2, "a", None, None)]
+
+
+def test_prices_and_volumes_are_paired_by_time(extract):
+    history = {"prices": [[1, 10], [2, 11], []], "total_volumes": [[2, 500], [3, 600]]}
+    points = price_history(landed(extract, "coin_history", history))
+    assert rows_of(points) == [("k", 1, 10, None), ("k", 2, 11, 500), ("k", 3, None, 600)]
+
+
+def test_teams_keep_their_first_logo_and_their_clubhouse_link(extract):
+    team = {
+        "id": "1",
+        "logos": [{"href": "first"}, {"href": "second"}],
+        "links": [{"rel": [], "href": "other"}, {"rel": ["clubhouse"], "href": "home"}],
+        "venue": {"address": {"city": "Town"}},
+    }
+    listing = {"sports": [{"leagues": [{}, {"teams": [{"team": team}, {"team": {}}]}]}]}
+    teams = team_listings(landed(extract, "teams", listing))
+    assert rows_of(teams, "logo_url", "team_url", "city") == [("first", "home", "Town")]
+
+
+def test_standings_tell_unlisted_statistics_from_null_ones(extract):
+    stats = [
+        {"name": "WINS", "value": 1},
+        {"name": "wins", "value": 7.9},
+        {"name": "runsFor", "value": None},
+        {"name": "playoffSeed", "value": None},
+        {"name": "divisionRecord", "displayValue": "4-2"},
+    ]
+    groups = {"children": [{"standings": {"entries": [{"team": {"id": "1"}, "stats": stats}]}}]}
+    standings = daily_standings(landed(extract, "standings", groups))
+    fields = ["wins", "losses", "points_for", "playoff_seed", "division_record"]
+    assert rows_of(standings, *fields) == [(7, None, 0, None, "4-2")]
+
+
 def test_bets_settle_with_pushes(extract):
     lines = {"a": (110, 105, -3.5, 220.5), "b": (3, 3, 0, 6), "c": (None, 1, 0.5, None)}
     columns = ("home_score", "away_score", "spread", "over_under")

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
+from starloom import files
 from starloom.domains.awards.deliveries import current_awards, load_deliveries, merge_delivery
 from starloom.domains.games.dimensions import load_developers, load_game_history
 from starloom.domains.sports.scoreboards import backfill, flatten_scoreboards
-from starloom.sources import files
 from tests.compare import rows_of
 
 

@@ -1,5 +1,6 @@
 """Gates, validation, integrity and conformance, on tables with known faults."""
 
+import json
 from datetime import date
 
 import pytest
@@ -50,7 +51,9 @@ def test_gates_score_known_faults(messy):
     scores = {"completeness": 11 / 12, "uniqueness": 5 / 6, "age": 4 / 6, "suppression": 5 / 6}
     assert {name: results[name].score for name in scores} == pytest.approx(scores)
     assert [name for name in scores if not results[name].passed] == ["uniqueness", "age"]
-    assert results["overall"][1:] == (pytest.approx(0.725), None, None, None)
+    assert results["overall"][1:] == (pytest.approx(0.725), None, None, None, None)
+    assert json.loads(results["completeness"].details) == {"null_id": 0, "null_name": 1}
+    assert json.loads(results["age"].details) == {"min": -5, "max": 150}
 
 
 def test_gates_without_rows(messy):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.domains.energy.readings import type_readings
+from starloom.sources import changelog
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import read_extract, stream_extract
-from starloom.streaming import duckdb_sql, grid, intake, monitors, sinks
+from starloom.streaming import duckdb_sql, grid, intake, monitors
 from tests.compare import assert_matches_sql, rows_of
 
 UPSERTS = {
@@ -47,7 +48,7 @@ def test_a_stream_that_crashes_after_a_commit_loses_and_doubles_nothing(
         commit(*arguments)
         raise InterruptedError
 
-    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr(changelog, "MAX_CHANGE_SETS", 3)
     deliver(extract, first, job)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ChangeLogTable, "commit", commit_and_crash)
