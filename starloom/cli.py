@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from starloom.catalog import ready_made_queries
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.procurement import run_procurement
 from starloom.domains.awards.search import run_search_etl
@@ -26,6 +27,7 @@ from starloom.domains.games.dimensions import load_developers, load_game_history
 from starloom.domains.games.snapshot import load_tags
 from starloom.domains.hospitals.job import run_hospital_quality
 from starloom.domains.markets.fx import run_conversion
+from starloom.domains.media.warehouse import load_from_files
 from starloom.domains.portfolio.verticals import VERTICALS, run_verticals
 from starloom.domains.portfolio.views import WAREHOUSES
 from starloom.domains.prescriptions.intake import ingest_yearly_files
@@ -34,6 +36,8 @@ from starloom.domains.vulnerabilities.job import run_vulnerability_priority
 from starloom.plans.etl import EtlConfig, run_csv_etl
 from starloom.session import build_session
 from starloom.sources.extracts import read_extract, stream_extract
+from starloom.sources.formats import WRITE_OPTIONS
+from starloom.sources.store import TableStore
 from starloom.streaming import grid, intake, monitors
 
 RESPONSES = "api_responses"
@@ -47,6 +51,7 @@ class Command:
     inputs: Sequence[str] = ()
     options: Sequence[str] = ()
     is_stream: bool = False
+    summary: str | None = None
 
     def run(self, spark: SparkSession, source: str, **options: object) -> None:
         """Run the job to its end."""
@@ -101,13 +106,18 @@ COMMANDS = {
     "csv-etl": Command(run_csv_etl, options=["--config"]),
     "all-snapshots": Command(run_verticals, options=["--verticals"]),
     **{
-        f"{job.name}-snapshot": Command(job.run, job.inputs)
+        f"{job.name}-snapshot": Command(
+            job.run, job.inputs, summary=f"Write the daily {job.name} star with its manifests."
+        )
         for job in (*VERTICALS.values(), EXCHANGE_SNAPSHOT)
     },
     **{
-        f"{domain}-warehouse": Command(warehouse.load, warehouse.inputs)
+        f"{domain}-warehouse": Command(
+            warehouse.load, warehouse.inputs, summary=f"Write the {domain} star and its reports."
+        )
         for domain, warehouse in WAREHOUSES.items()
     },
+    "media-files": Command(load_from_files),
     "stream-sli": _monitor(monitors.start_sli_windows),
     "stream-error-alerts": _monitor(monitors.start_error_alerts),
     "stream-jobs": _monitor(monitors.start_job_tracker),
@@ -123,19 +133,35 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom")
     commands = parser.add_subparsers(dest="command", metavar="job", required=True)
     for name, command in COMMANDS.items():
-        summary = command.job.__doc__.partition("\n")[0]
+        summary = command.summary or _summary(command.job)
         job = commands.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
-        job.add_argument("--input", dest="source", required=True, help="the folder to read")
-        job.add_argument("--output", required=True, help="the folder to write")
+        _add_folders(job)
         for option in command.options:
             job.add_argument(option, **OPTIONS[option])
 
     reports = commands.add_parser("reports", help="Recompute the reports of a stored warehouse.")
     reports.add_argument("domain", choices=list(WAREHOUSES))
     reports.add_argument("folder", help="the output folder of an earlier load")
+
+    query = commands.add_parser("query", help="Write a ready-made query's result as a table.")
+    names = query.add_subparsers(dest="name", metavar="name", required=True)
+    for name, function in ready_made_queries().items():
+        named_query = names.add_parser(name, help=_summary(function))
+        _add_folders(named_query)
+        named_query.add_argument("--format", choices=list(WRITE_OPTIONS), default="parquet")
     return parser
 
 
+def _summary(function: Callable[..., object]) -> str:
+    """Return the first line of a docstring as help text."""
+    return function.__doc__.partition("\n")[0].replace("``", "").replace("%", "%%")
+
+
+def _add_folders(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input", dest="source", required=True, help="the folder to read")
+    parser.add_argument("--output", required=True, help="the folder to write")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
@@ -145,5 +171,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name = options.pop("command")
     if name == "reports":
         WAREHOUSES[options["domain"]].refresh_reports(spark, options["folder"])
+    elif name == "query":
+        result = ready_made_queries()[options["name"]](spark, options["source"])
+        TableStore(spark, options["output"]).write(options["name"], result, options["format"])
     else:
         COMMANDS[name].run(spark, **options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom import files
 from starloom.domains.games.listings import SNAPSHOT_ORDER, latest_snapshots
-from starloom.functions.expressions import literal, named
+from starloom.functions.expressions import literal, named, one_of
 from starloom.functions.keys import surrogate_key
 from starloom.functions.parsing import to_release_date
 from starloom.operators import history
@@ -41,11 +42,12 @@ DEVELOPER_SCHEMA = """
     latest_game_date date, content_hash binary"""
 
 
-def _extracted_between(snapshots: DataFrame, first: date, last: date) -> DataFrame:
-    """Select whole days by a range on the stored column, which Parquet can skip files by."""
-    start = literal(datetime.combine(first, time.min))
-    end = literal(datetime.combine(last, time.max))
-    return snapshots.where(f"extracted_at BETWEEN {start} AND {end}")
+def _extracted_on(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Select whole days. The range on the stored column lets Parquet skip other files."""
+    start = literal(datetime.combine(min(days), time.min))
+    end = literal(datetime.combine(max(days), time.max))
+    in_range = snapshots.where(f"extracted_at BETWEEN {start} AND {end}")
+    return in_range.where(one_of("date(extracted_at)", days))
 
 
 def game_history(spark: SparkSession, folder: str) -> ChangeLogTable:
@@ -57,7 +59,7 @@ def merge_game_day(table: ChangeLogTable, snapshots: DataFrame, day: date) -> No
     """Close and open the versions that changed on ``day``. A merged day is not merged again."""
     if not is_due(table, day):
         return
-    games = latest_snapshots(_extracted_between(snapshots, day, day)).select("appid", *TRACKED)
+    games = latest_snapshots(_extracted_on(snapshots, [day])).select("appid", *TRACKED)
     incoming = history.with_content_hash(games, TRACKED)
     table.commit(day.isoformat(), history.type2_changes(incoming, table.current(), ["appid"], day))
 
@@ -102,15 +104,15 @@ class DeveloperDimension:
         """Return one row per developer that has a game."""
         return self.members.current().drop("content_hash")
 
-    def apply(self, snapshots: DataFrame, first: date, last: date) -> None:
+    def apply(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Insert, overwrite and remove developers for the snapshots of some days.
 
         Days may come in any order or twice, as an older snapshot never replaces a newer one.
         """
-        label = f"{first}/{last}"
+        label = ",".join(map(date.isoformat, sorted(days)))
         if label in self.members.labels:
             return
-        arrived = latest_snapshots(_extracted_between(snapshots, first, last)).select(
+        arrived = latest_snapshots(_extracted_on(snapshots, days)).select(
             "appid", "developers", "release_date", F.struct(*SNAPSHOT_ORDER).alias("seen")
         )
         known = self.listings.current().selectExpr("appid", "seen AS known")
@@ -124,8 +126,7 @@ class DeveloperDimension:
 
     def has_day(self, day: date) -> bool:
         """Tell whether a day has been applied."""
-        spans = (label.split("/") for label in self.members.labels)
-        return any(first <= day.isoformat() <= last for first, last in spans)
+        return any(day.isoformat() in label for label in self.members.labels)
 
 
 def load_developers(snapshots: DataFrame, output: str) -> DeveloperDimension:
@@ -134,5 +135,5 @@ def load_developers(snapshots: DataFrame, output: str) -> DeveloperDimension:
     days = [day for day in observed_dates(snapshots, "extracted_at") if not dimension.has_day(day)]
     for step in (days[:-1], days[-1:]):
         if step:
-            dimension.apply(snapshots, step[0], step[-1])
+            dimension.apply(snapshots, step)
     return dimension

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.domains.media import analytics, dump
 from starloom.domains.media.views import VIEWS
 from starloom.functions.expressions import named, one_of
@@ -106,3 +107,9 @@ WAREHOUSE = Warehouse(
     write_reports=write_reports,
     views=VIEWS,
 )
+
+
+def load_from_files(spark: SparkSession, source: str, output: str) -> TableStore:
+    """Load the media warehouse from the four files ``<layout>.tsv.gz`` in a folder."""
+    paths = {layout: files.join(source, f"{layout}.tsv.gz") for layout in dump.LAYOUTS}
+    return WAREHOUSE.load(dump.read_dump_files(spark, paths), output=output)

@@ -35,8 +35,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Return linearly interpolated quantiles, one column each, for every group with values.
 
-    ``rows`` is read twice, and once more for each time that a band has to be split to keep the
-    distinct values of any one task under ``max_band_rows``.
+    ``rows`` is read twice, and once more for each time that a band has to be split to keep its
+    distinct values under ``max_band_rows``. Stage it first if it is costly, or if its values can
+    differ between reads, as sums of doubles do.
     """
     positions = {name: f"({literal(q)} * (_total - 1))" for name, q in quantiles.items()}
     candidates = (

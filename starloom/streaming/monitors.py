@@ -1,8 +1,8 @@
 """Streaming monitors over a service log: indicators, error spikes and the state of jobs.
 
 By default an event counts however late it comes, so the ids of all events stay in Spark's state
-store. Pass ``max_lateness``, such as "6 hours", to let Spark forget older state and ignore events
-that come later than that.
+store. Pass ``max_lateness``, such as "6 hours", to let Spark forget older ids and windows and
+ignore events that come later than that. The job tracker always keeps one state row per job.
 """
 
 from __future__ import annotations

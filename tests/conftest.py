@@ -16,6 +16,14 @@ from starloom.operators.reshape import constant_table
 from starloom.session import build_session
 from starloom.sources.extracts import SCHEMAS, read_extract
 
+DEFAULT_SAMPLE = "sf0.01"
+# The tests run thousands of tiny stages, on which the optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--sample", help=f"the subfolder of TEST_DATA_DIR to read ({DEFAULT_SAMPLE})")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -24,6 +32,7 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -40,9 +49,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: Path) -> str:
+def data_dir(data_root: Path, pytestconfig: pytest.Config) -> str:
     """The sample extracts that most tests read."""
-    return str(data_root / "sf0.01")
+    return str(data_root / (pytestconfig.getoption("sample", None) or DEFAULT_SAMPLE))
 
 
 @pytest.fixture(scope="session")

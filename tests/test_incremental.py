@@ -109,11 +109,17 @@ def test_developers_are_inserted_overwritten_and_removed(extract, tmp_path):
     assert [commit.rows for commit in dimension.members.commits] == [3, 3]
 
     dimension = load_developers(games, tmp_path)
-    dimension.apply(games, june(3), june(3))
+    dimension.apply(games, [june(3)])
     assert rows_of(dimension.current(), "developer_name", "game_count") == expected
     assert [commit.rows for commit in dimension.members.commits] == [3, 3, 0]
 
 
+def test_a_day_that_lands_inside_an_applied_backlog_still_counts(extract, tmp_path):
+    games = snapshots(extract, "developers", [(day, day, "Busy") for day in (1, 2, 3, 4)])
+    load_developers(games.where("appid != 2"), tmp_path)
+    assert rows_of(load_developers(games, tmp_path).current(), "game_count") == [(4,)]
+
+
 def test_a_stopped_backfill_equals_an_unbroken_one(sample, tmp_path, stop_before_commit):
     responses = sample("api_responses")
     unbroken = rows_of(flatten_scoreboards(responses))

@@ -22,6 +22,8 @@ from starloom.domains.games.warehouse import WAREHOUSE as GAMES
 from starloom.domains.hospitals.job import run_hospital_quality
 from starloom.domains.markets.fx import run_conversion
 from starloom.domains.media import dump
+from starloom.domains.media.duckdb_sql import MEDIA_WAREHOUSE_LOAD
+from starloom.domains.media.warehouse import load_from_files
 from starloom.domains.portfolio.duckdb_sql import VERTICAL_COUNTS
 from starloom.domains.portfolio.queries import all_verticals_run
 from starloom.domains.portfolio.verticals import run_history, run_verticals
@@ -33,6 +35,7 @@ from starloom.sources.manifest import verify_table
 from tests.compare import assert_matches_sql, by_key, rows_of
 
 AS_OF = date(2025, 7, 1)
+KEPT_TITLES = f"SELECT tconst FROM ({MEDIA_WAREHOUSE_LOAD})"
 
 
 def run_log(folder):
@@ -170,6 +173,7 @@ def test_yearly_files_are_read_by_their_own_headers(spark, tmp_path):
 
 
 def test_gzipped_dumps_keep_quotes_short_lines_and_line_order(spark, tmp_path):
+    # The damaged lines are made up for this test.
     lines = [
         "tconst\ttitleType",
         't1\tmovie\t"Stray\t\\N\t1\tsoon',
@@ -185,6 +189,16 @@ def test_gzipped_dumps_keep_quotes_short_lines_and_line_order(spark, tmp_path):
     ]
 
 
+def test_the_media_warehouse_is_the_same_from_gzipped_files(spark, sample, data_root, tmp_path):
+    lines = sample("title_dump").orderBy("line_seq").collect()
+    for layout, fields in dump.LAYOUTS.items():
+        text = ["\t".join(fields), *(line.line_text for line in lines if line.file_name == layout)]
+        (tmp_path / f"{layout}.tsv.gz").write_bytes(gzip.compress("\n".join(text).encode()))
+    star = load_from_files(spark, tmp_path, tmp_path / "out")
+    assert_matches_sql(star["dim_title"].select("tconst"), KEPT_TITLES, data_root / "sf0.001")
+    assert all(star.row_counts[name] for name in ("fact_ratings", "fact_credits", "dim_person"))
+
+
 def test_a_failed_load_still_leaves_its_log(sample, tmp_path):
     with pytest.raises(AnalysisException):
         GAMES.load(sample("game_snapshots").drop("appid"), output=tmp_path)
@@ -253,4 +267,17 @@ def test_the_command_line_runs_jobs(spark, data_root, orders, tmp_path, monkeypa
     for name, arguments in commands.items():
         cli.main([*arguments, f"--output={tmp_path / name}"])
         assert run_log(tmp_path / name)["status"] == "completed"
-    assert "stream-intake" in cli.build_parser().format_help()
+    cli.main(
+        ["query", "generation_mix", f"--input={small}", f"--output={tmp_path}", "--format=csv"]
+    )
+    shares = [float(row["pct_of_total"]) for row in csv_rows(tmp_path / "generation_mix")]
+    assert sum(shares) == pytest.approx(100)
+
+
+@pytest.mark.parametrize(
+    ("command", "listed"), [([], "stream-intake"), (["query"], "max_drawdown")]
+)
+def test_help_lists_jobs_and_queries(capsys, command, listed):
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--help"])
+    assert listed in capsys.readouterr().out

@@ -1,22 +1,12 @@
 """Every ready-made query against its DuckDB statement, and the shape of its plan."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-import starloom.domains
+from starloom.catalog import ready_made_queries
 from tests.compare import assert_matches_sql
 
-PACKAGES = [
-    *(
-        m.name
-        for m in pkgutil.iter_modules(starloom.domains.__path__, "starloom.domains.")
-        if m.ispkg
-    ),
-    "starloom.streaming",
-]
 # SQL cannot state these results, so each has a test of its own elsewhere.
 WITHOUT_SQL = {
     "all_verticals_run",
@@ -34,13 +24,10 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython
 
 
 def stated_queries():
-    for package in PACKAGES:
-        queries = importlib.import_module(f"{package}.queries")
-        statements = importlib.import_module(f"{package}.duckdb_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            is_query = query.__module__ == queries.__name__ and not name.startswith("_")
-            if is_query and name not in WITHOUT_SQL:
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in ready_made_queries().items():
+        if name not in WITHOUT_SQL:
+            statements = importlib.import_module("..duckdb_sql", query.__module__)
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -15,6 +15,7 @@ from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.store import TableStore
 from tests.compare import by_key, rows_of
 
+# Made up for these tests: text that file formats tend to damage.
 AWKWARD_TEXT = [" padded\t", 'a,"b"', "back\\slash\\", '\\"', "a\nb", "a\r\nb\r", "#x", "霧😀", None]
 
 
@@ -153,6 +154,7 @@ def test_a_mistyped_member_is_null_and_harms_no_other(extract):
 
 
 def test_a_failed_retry_does_not_hide_the_last_good_response(extract):
+    # The cut-off payload is made up for this test.
     rows = landed(extract, '{"n": 1}', '{"n": 2}', '{"n": 3')
     assert rows_of(responses.Feed("f", "n int").latest(rows), "body.n") == [(2,)]
 
