@@ -8,11 +8,11 @@ from starloom.domains.operations.events import ERROR_TYPE, distinct_events
 from starloom.functions.dates import MICROS_PER_SECOND, epoch_micros
 from starloom.functions.expressions import named
 from starloom.operators.intervals import least_covering_value
+from starloom.operators.ordering import with_running_values
 from starloom.operators.reshape import as_rows
 
 SPIKE_THRESHOLD = 10
 SPIKE_WINDOW_SECONDS = 60
-PERIOD = ("service_name", "period")
 
 
 def error_spikes(
@@ -20,59 +20,52 @@ def error_spikes(
 ) -> DataFrame:
     """Return each error time at which a service had ``threshold`` errors in the trailing window.
 
-    The count is a running sum of errors entering and leaving the window. Each type's own count
-    holds for a run of spikes, and the best run over a spike names its commonest type. Errors are
-    never paired with each other, so a burst costs little more than sorting it.
+    The count is a running sum of errors entering and leaving the window, read by a probe at each
+    error time. A type's own count holds for a run of probes, and the best run over a probe names
+    its commonest type. Errors are never paired, and even one burst is spread over all tasks.
     """
-    period = f"PARTITION BY {', '.join(PERIOD)}"
-    earlier = f"{period} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    same_type = f"{period}, error_type ORDER BY at"
-    marks = (
-        _window_marks(log, window_seconds * MICROS_PER_SECOND)
-        .selectExpr("*", f"sum(change) OVER ({period} ORDER BY at) AS error_count")
-        .selectExpr("*", f"spike_time IS NOT NULL AND error_count >= {threshold} AS is_spike")
+    timeline = with_running_values(
+        _window_marks(log, window_seconds * MICROS_PER_SECOND),
+        groups=["service_name"],
+        order=["at", "probe", "error_type"],
+        sums={"error_count": "change", "slot": "probe"},
+    )
+    runs = with_running_values(
+        timeline.where("probe = 0").select("service_name", "error_type", "at", "change", "slot"),
+        groups=["service_name", "error_type"],
+        order=["at"],
+        sums={"type_count": "change"},
+        maxima={"start": "slot"},
+    )
+    contenders = runs.where("type_count > 0").selectExpr(
+        "service_name", "start", "slot AS stop", "struct(-type_count AS rank, error_type) AS leader"
+    )
+    leaders = least_covering_value(contenders, ["service_name"], "start", "stop", "leader")
+    return (
+        timeline.where(f"probe = 1 AND error_count >= {threshold}")
+        .join(leaders, ["service_name", "slot"])
         .selectExpr(
-            "*",
-            f"count_if(is_spike) OVER ({earlier}) AS slot",
-            f"count_if(is_spike) OVER ({period}) AS slots",
+            "service_name",
+            "event_time AS spike_time",
+            "error_count",
+            "leader.error_type AS top_error_type",
+            "-leader.rank AS top_type_count",
         )
-        .where("slots > 0")
-    )
-    runs = marks.selectExpr(
-        *PERIOD,
-        "slot AS start",
-        f"ifnull(lead(slot) OVER ({same_type}), slots) AS stop",
-        f"struct(-sum(change) OVER ({same_type}) AS negated, error_type) AS leader",
-    ).where("leader.negated < 0")
-    spikes = marks.where("is_spike").select(*PERIOD, "slot", "spike_time", "error_count").distinct()
-    leaders = least_covering_value(runs, PERIOD, "start", "stop", "leader")
-    return spikes.join(leaders, [*PERIOD, "slot"]).selectExpr(
-        "service_name",
-        "spike_time",
-        "error_count",
-        "leader.error_type AS top_error_type",
-        "-leader.negated AS top_type_count",
+        .distinct()
     )
 
 
 def _window_marks(log: DataFrame, window_micros: int) -> DataFrame:
-    """Return when errors enter and leave the window, cut into periods as long as the window.
-
-    An error also counts in the period after its own, so periods can be worked on independently
-    and a busy service spreads over as many tasks as it has periods.
-    """
+    """Return the microseconds ``at`` which errors enter the window, probe it and leave it."""
     errors = (
         distinct_events(log, "error", "error_type")
         .groupBy("service_name", "event_time", *named(error_type=ERROR_TYPE))
         .count()
         .withColumn("micros", epoch_micros("event_time"))
     )
-    own = f"micros - pmod(micros, {window_micros})"
-    following = f"{own} + {window_micros}"
-    expiry = f"micros + {window_micros} + 1"
     marks = [
-        {"period": own, "at": "micros", "change": "count", "spike_time": "event_time"},
-        {"period": following, "at": "micros", "change": "count", "spike_time": "NULL"},
-        {"period": following, "at": expiry, "change": "-count", "spike_time": "NULL"},
+        {"at": "micros", "change": "count", "probe": "0"},
+        {"at": "micros", "change": "0", "probe": "1"},
+        {"at": f"micros + {window_micros} + 1", "change": "-count", "probe": "0"},
     ]
-    return errors.select("service_name", "error_type", as_rows(marks))
+    return errors.select("service_name", "event_time", "error_type", as_rows(marks))

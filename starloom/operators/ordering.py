@@ -1,4 +1,4 @@
-"""Serial ids and ranks without sorting a table or a group in one task.
+"""Serial ids, running values and ranks without sorting a table or a group in one task.
 
 Each function cuts the sort order into ranges, counts the rows of every range, and turns those
 counts into the number of rows before it. The ranges are then numbered independently.
@@ -6,14 +6,15 @@ counts into the number of rows before it. The ranges are then numbered independe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
 from starloom.operators.joins import lookup
+from starloom.operators.selection import Order
 from starloom.session import stage
 
 # A block is 2^15 successive landing positions, and a zone is 2^20 successive blocks.
@@ -21,10 +22,13 @@ BLOCK_BITS = 15
 ZONE_BITS = 20
 
 
-def sum_before(weight: str, groups: Sequence[str], order: Column | str) -> Column:
+def _earlier_rows(groups: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def sum_before(weight: str, groups: Sequence[str], order: str) -> Column:
     """Return the summed ``weight`` of the earlier rows of a group, for groups of bounded size."""
-    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(weight).over(earlier))
+    return F.zeroifnull(F.sum(weight).over(_earlier_rows(groups, [order])))
 
 
 def with_serial_id(
@@ -73,6 +77,43 @@ def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def with_running_values(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    sums: Mapping[str, str],
+    maxima: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add sums and maxima of columns over the earlier rows of each group, however large it is.
+
+    Both mappings go from a new name to a column. A group's first row gets 0 and null.
+    """
+    running = {name: F.sum(column) for name, column in sums.items()}
+    running |= {name: F.max(column) for name, column in (maxima or {}).items()}
+    range_keys = [*groups, "_range"]
+    # The ranges come from a sample. Staging fixes them before they are counted.
+    ranged = stage(
+        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    )
+
+    earlier_ranges = _earlier_rows(groups, ["_range"])
+    carried = ranged.groupBy(*range_keys).agg(
+        *(
+            (F.sum if name in sums else F.max)(value).over(earlier_ranges).alias(f"_carried_{name}")
+            for name, value in running.items()
+        )
+    )
+    earlier_in_range = _earlier_rows(range_keys, order)
+    local = {name: value.over(earlier_in_range) for name, value in running.items()}
+    combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in sums}
+    combined |= {name: F.greatest(name, f"_carried_{name}") for name in maxima or {}}
+    return (
+        lookup(ranged.withColumns(local), carried, range_keys)
+        .withColumns(combined)
+        .select(*rows.columns, *running)
+    )
+
+
 def with_rank(
     rows: DataFrame,
     name: str,
@@ -88,22 +129,7 @@ def with_rank(
     """
     weight = "1L" if ties == "dense" else "count(*)"
     own_share = "(_weight + 1) / 2" if ties == "average" else "1"
-    range_keys = [*groups, "_range"]
-    # The ranges come from a sample. Staging fixes them before they are counted.
-    values = stage(
-        rows.where(F.isnotnull(value))
-        .groupBy(*groups, value)
-        .agg(*named(_weight=weight))
-        .repartitionByRange(*groups, F.desc(value))
-        .withColumn("_range", F.spark_partition_id())
-    )
-    offsets = (
-        values.groupBy(*range_keys)
-        .agg(*named(_weight="sum(_weight)"))
-        .select(*range_keys, sum_before("_weight", groups, "_range").alias("_offset"))
-    )
-    placed = values.withColumn("_in_range", sum_before("_weight", range_keys, F.desc(value)))
-    ranks = lookup(placed, offsets, range_keys).select(
-        *groups, value, F.expr(f"_offset + _in_range + {own_share}").alias(name)
-    )
+    values = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(*named(_weight=weight))
+    placed = with_running_values(values, groups, [F.desc(value)], sums={"_ahead": "_weight"})
+    ranks = placed.select(*groups, value, F.expr(f"_ahead + {own_share}").alias(name))
     return lookup(rows, ranks, [*groups, value])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
 from starloom.operators.intervals import least_covering_value
-from starloom.operators.ordering import with_rank, with_row_id, with_serial_id
+from starloom.operators.ordering import with_rank, with_row_id, with_running_values, with_serial_id
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.selection import top_per_group
 from tests.compare import by_key, rows_of
@@ -50,6 +50,21 @@ def test_row_ids_are_gapless_over_exact_copies(spark):
     assert rows_of(with_row_id(copies, "id")) == [(number, "same") for number in range(1, 667)]
 
 
+def test_running_values_carry_over_ranges_but_not_over_groups(table):
+    draw = random.Random(2)
+    rows = [
+        (draw.choice(["hot"] * 8 + ["cold", None]), at, draw.randint(-9, at)) for at in range(500)
+    ]
+    seen, expected = defaultdict(list), {}
+    for team, at, value in rows:
+        expected[at] = (sum(seen[team]), max(seen[team], default=None))
+        seen[team].append(value)
+    found = with_running_values(
+        table("team string, at int, x int", rows), ["team"], ["at"], {"sum": "x"}, {"max": "x"}
+    )
+    assert {row.at: (row.sum, row.max) for row in found.collect()} == expected
+
+
 @pytest.mark.parametrize("ties", ["min", "dense", "average"])
 def test_ranks_match_pandas(table, values, ties):
     frame = pd.DataFrame(values, columns=["id", "team", "value"])
