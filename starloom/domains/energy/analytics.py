@@ -45,6 +45,7 @@ def generation_mix(typed: DataFrame) -> DataFrame:
         .groupBy("fueltype")
         .agg(*named(**measures))
     )
+    # The window sees one row per fuel.
     pct_of_total = percent("total_gen", "sum(total_gen) OVER ()")
     return describe_fuels(fuels).select(
         "fueltype", "fuel_category", *measures, *named(pct_of_total=pct_of_total)

@@ -112,6 +112,7 @@ def genre_performance(games: DataFrame) -> DataFrame:
             )
         )
     )
+    # The ranking windows see one row per genre, not one per game.
     ranks = named(
         games_rank=rank("game_count"),
         owners_rank=rank("total_owners"),

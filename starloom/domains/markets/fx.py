@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, named, one_of
 from starloom.functions.parsing import matches
+from starloom.operators.reshape import constant_table
 from starloom.operators.selection import priority_union
 from starloom.plans.runs import JobRun
 from starloom.sources.store import TableStore
@@ -38,12 +39,12 @@ def latest_quotes(rates: DataFrame) -> DataFrame:
 def cross_rates(rates: DataFrame, targets: Sequence[str] | None = None) -> DataFrame:
     """The latest rate and its source for each pair of currencies, or for those into ``targets``."""
     quotes = latest_quotes(rates)
-    legs = (
-        quotes.where(f"provider = 'primary' AND from_currency = '{ANCHOR}'")
-        .where(f"to_currency != '{ANCHOR}'")
-        .selectExpr("from_currency", "stack(2, to_currency, rate, from_currency, 1D)")
-        .distinct()
-    )
+    anchored = quotes.where(
+        f"provider = 'primary' AND from_currency = '{ANCHOR}' AND to_currency != '{ANCHOR}'"
+    ).select(*PAIR, "rate")
+    itself = {"from_currency": ANCHOR, "to_currency": ANCHOR, "rate": 1.0}
+    legs = anchored.union(constant_table(rates.sparkSession, [itself], anchored.schema.toDDL()))
+    # Two legs make a rate. There is one leg per currency, however many quotes were landed.
     primary = (
         legs.toDF("anchor", "from_currency", "from_quote")
         .join(legs.toDF("anchor", "to_currency", "to_quote"), "anchor")

@@ -76,6 +76,7 @@ def empirical_bayes(catalog: DataFrame) -> DataFrame:
 
 def genre_analysis(catalog: DataFrame) -> DataFrame:
     """Titles, mean rating and votes per genre, ranked by size and, if large enough, by rating."""
+    # The ranking windows see one row per genre, not one per title.
     ranked = f"(avg_rating IS NOT NULL AND title_count >= {RANKED_GENRE_MIN_TITLES})"
     by_rating = f"row_number() OVER (ORDER BY {ranked} DESC, avg_rating DESC, genre)"
     return (

@@ -13,6 +13,7 @@ from starloom.functions.expressions import named
 from starloom.functions.parsing import to_integer, to_minute
 from starloom.operators.selection import last_per_key
 from starloom.plans.runs import JobRun
+from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.responses import LANDING_ORDER, Feed, count_outcomes
 
@@ -76,10 +77,17 @@ def backfill(responses: DataFrame, output: str, leagues: Sequence[str] = ()) ->
     spark = responses.sparkSession
     games = stored_games(spark, output)
     with JobRun(spark, "scoreboard_backfill", output) as run:
-        run.record(responses=count_outcomes(responses, [SCOREBOARDS.name]), skipped=games.labels)
-        landed = responses.where(F.col("feed") == SCOREBOARDS.name).select("request_key").distinct()
-        flattened = flatten_scoreboards(responses)
-        for league in leagues or sorted(row.request_key for row in landed.collect()):
+        # Staged in league order, so that each league reads little but its own responses.
+        landed = stage(
+            responses.where(F.col("feed") == SCOREBOARDS.name).sortWithinPartitions("request_key")
+        )
+        run.record(responses=count_outcomes(landed, [SCOREBOARDS.name]), skipped=games.labels)
+        flattened = flatten_scoreboards(landed)
+        for league in leagues or _leagues(landed):
             games.commit(league, flattened.where(F.col("league") == league))
             run.record(games={commit.label: commit.rows for commit in games.commits})
     return games
+
+
+def _leagues(landed: DataFrame) -> list[str]:
+    return sorted(row.request_key for row in landed.select("request_key").distinct().collect())

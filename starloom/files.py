@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names an existing file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder, without markers and hidden files; none if absent."""
     file_system, location = _locate(spark, folder)

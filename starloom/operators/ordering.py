@@ -68,6 +68,7 @@ def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     pinned = stage(rows.withColumn("_id", F.monotonically_increasing_id()))
     # These ids hold the task in their upper bits and a counter from 0 in the lower 33.
     tasks = pinned.withColumn("_task", F.shiftright("_id", 33))
+    # One row per task is few enough to be sorted in one place and broadcast.
     sizes = tasks.groupBy("_task").count()
     offsets = sizes.select("_task", sum_before("count", [], "_task").alias("_offset"))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.expressions import literal, named, one_of, quoted
+from starloom.functions.expressions import literal, named, one_of, quoted, struct_of
 from starloom.operators.reshape import as_rows
 from starloom.operators.selection import stack, top_per_group
 from starloom.quality.gates import distinct_keys
@@ -87,6 +87,19 @@ class _Check:
     failed: str
     rule: Rule | None = None
 
+    def outcome(self, number: int) -> str:
+        """Return SQL for the struct that reports this check."""
+        return struct_of(
+            {
+                "check_no": literal(number),
+                "rule_name": literal(self.name),
+                "column_name": literal(self.column),
+                "severity": literal(self.severity),
+                "affected_rows": f"bigint({self.affected})",
+                "failed": self.failed,
+            }
+        )
+
 
 def within_range(column: str, minimum: object = None, maximum: object = None) -> Rule:
     """Non-null values must lie within the inclusive bounds that are given."""
@@ -114,12 +127,7 @@ def allowed_values(column: str, values: Iterable[object]) -> Rule:
 def validate(rows: DataFrame, spec: TableSpec) -> ValidationReport:
     """Validate a table. It passes without errors; in the score an error counts as two warnings."""
     checks = [*_schema_checks(rows, spec), *_content_checks(rows, spec)]
-    outcomes = ", ".join(
-        f"struct({number} AS check_no, {literal(check.name)} AS rule_name,"
-        f" {literal(check.column)} AS column_name, {literal(check.severity)} AS severity,"
-        f" bigint({check.affected}) AS affected_rows, {check.failed} AS failed)"
-        for number, check in enumerate(checks)
-    )
+    outcomes = ", ".join(check.outcome(number) for number, check in enumerate(checks))
     findings = (
         rows.select(*named(total_rows="count(*)", outcomes=f"array({outcomes})"))
         .withColumn("issues", F.expr("filter(outcomes, outcome -> outcome.failed)"))

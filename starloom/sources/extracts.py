@@ -6,7 +6,6 @@ mean UTC. A ``*_seq`` column is a row's unique landing position: "first" and "la
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +82,8 @@ def stream_extract(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A stream takes a single file only through a pattern; this one matches just the extract.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(files.join(folder, f"{name}[.]parquet"))
+    path = files.join(data_dir, f"{name}.parquet")
+    if files.is_file(spark, path):
+        # A stream takes a single file only through a pattern; this one matches just the extract.
+        path = files.join(data_dir, f"{name}[.]parquet")
+    return reader.parquet(path)

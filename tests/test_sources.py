@@ -12,7 +12,9 @@ import pytest
 from starloom.session import run_together, scratch_path, stage
 from starloom.sources import manifest, responses
 from starloom.sources.changelog import ChangeLogTable
+from starloom.sources.extracts import read_extract, stream_extract
 from starloom.sources.store import TableStore
+from starloom.streaming.intake import filed_responses, start_intake
 from tests.compare import by_key, rows_of
 
 # Made up for these tests: text that file formats tend to damage.
@@ -172,6 +174,18 @@ def test_records_are_found_in_any_envelope(extract):
     assert rows_of(records, "response_seq", "position", "record.id") == expected
 
 
+def test_a_partitioned_extract_reads_like_a_single_file(spark, sample, tmp_path):
+    landing = sample("api_responses")
+    landing.write.parquet(str(tmp_path / "api_responses.parquet"), partitionBy="feed")
+    assert rows_of(
+        read_extract(spark, tmp_path, "api_responses"), *landing.columns
+    ) == rows_of(landing)
+
+    stream = stream_extract(spark, tmp_path, "api_responses")
+    start_intake(stream, tmp_path / "out").awaitTermination()
+    assert rows_of(filed_responses(spark, tmp_path / "out"), *landing.columns) == rows_of(landing)
+
+
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     shared = urlparse(scratch_path(spark, "x")).path.rpartition("/")[0]
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
