@@ -11,6 +11,9 @@ from starloom.functions.expressions import literal, one_of
 from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
 
+# Writing a copy of wide rows costs about as much as this many scans of them.
+MAX_SOURCE_SCANS = 8
+
 
 def observed_dates(rows: DataFrame, moment: str) -> list[date]:
     """Return the distinct days of a date or timestamp column, oldest first."""
@@ -21,11 +24,11 @@ def observed_dates(rows: DataFrame, moment: str) -> list[date]:
 def pending_days(table: ChangeLogTable, rows: DataFrame, moment: str) -> dict[date, DataFrame]:
     """Return the rows of each day that is still due, oldest first.
 
-    A backlog of several days is staged by day, so the source is not scanned once for each.
+    A long backlog is staged by day, so that the source is not scanned once for each of its days.
     """
     days = [day for day in observed_dates(rows, moment) if is_due(table, day)]
     dated = rows.withColumn("_day", F.to_date(moment))
-    if len(days) > 1:
+    if len(days) > MAX_SOURCE_SCANS:
         dated = stage(dated.where(one_of("_day", days)), partition_by="_day")
     return {day: dated.where(f"_day = {literal(day)}").drop("_day") for day in days}
 

@@ -8,6 +8,7 @@ from starloom import files
 from starloom.domains.awards.deliveries import current_awards, load_deliveries, merge_delivery
 from starloom.domains.games.dimensions import load_developers, load_game_history
 from starloom.domains.sports.scoreboards import backfill, flatten_scoreboards
+from starloom.plans import increments
 from tests.compare import rows_of
 
 
@@ -71,6 +72,15 @@ def test_deliveries_write_only_changes_and_resume(spark, deliveries, tmp_path, s
         merge_delivery(table, deliveries, june(3))
 
 
+def test_a_staged_backlog_gives_each_day_its_own_rows(spark, deliveries, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_SOURCE_SCANS", 2)
+    backlog = increments.pending_days(current_awards(spark, tmp_path), deliveries, "fetched_on")
+    assert list(backlog) == [june(1), june(2), june(4)]
+    for day, rows in backlog.items():
+        assert rows.inputFiles()
+        assert rows_of(rows) == rows_of(deliveries.where(deliveries.fetched_on == day))
+
+
 def test_a_day_of_only_rejected_rows_is_still_recorded(extract, tmp_path):
     table = load_deliveries(extract("awards", [{"fetched_on": june(1)}]), tmp_path)
     counts = {"inserted": 0, "updated": 0, "unchanged": 0, "rejected": 1}
