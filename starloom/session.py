@@ -58,16 +58,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(root, f"{label}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and return the stored copy.
 
     The copy is computed once however often it is read, outlives any executor, and has a measured
     size, so Spark broadcasts it in a join only if it really is small. It is removed when the
-    application ends.
+    application ends. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
