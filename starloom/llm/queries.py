@@ -59,14 +59,13 @@ def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected severity, learned from the labelled documents not held out.
 
-    The labels give three grades: 0 is not toxic, 1 is toxic but otherwise sound text, and 2 is
-    toxic text that is also of low quality.
+    The grades are the values of ``toxic`` in the labels, however many there are.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     grades = (
         read_table(spark, data_dir, "labels")
         .where(f"toxic IS NOT NULL AND NOT {HELD_OUT}")
-        .selectExpr("doc_id", "CASE WHEN toxic = 0 THEN 0 WHEN quality = 0 THEN 2 ELSE 1 END grade")
+        .selectExpr("doc_id", "toxic AS grade")
     )
     model = toxicity.train_severity_model(docs, grades)
     return toxicity.score_severity(docs, model).withColumn("held_out", F.expr(HELD_OUT))

@@ -1,8 +1,9 @@
 """The severity of toxic language, by cumulative-link ordinal regression on the words of a text.
 
 The model is McCullagh's proportional-odds model (1980). A text's score is the sum of the weights
-of its distinct words, and ``P(grade > k) = sigmoid(score - threshold[k])``: all grades share the
-weights and differ only in their ordered thresholds.
+of its features, and ``P(grade > k) = sigmoid(score - threshold[k])``: all grades share the weights
+and differ only in their ordered thresholds. The features are a text's distinct words and their
+stems, through which a form that was never labelled still gets the weight of its relatives.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import named
+from starloom.functions.expressions import literal, named
 from starloom.llm.batches import as_struct, text_function
 from starloom.llm.sampling import SampleLimit, labelled_sample
-from starloom.llm.segments import as_lists, list_bounds, owners_of
-from starloom.llm.words import indexes_in, letter_words, split_letter_words
+from starloom.llm.segments import as_lists, list_bounds, owners_of, run_bounds
+from starloom.llm.words import indexes_in, split_letter_words
 
+STEM_LETTERS = 4
 PREDICTION = "expected_severity double, grade int, grade_probabilities array<double>"
 
 
@@ -28,31 +31,33 @@ PREDICTION = "expected_severity double, grade int, grade_probabilities array<dou
 class Training:
     """How a severity model is fitted.
 
-    ``sample`` bounds the labelled documents that are learned from. Of their words, those become
-    features whose trend with the grade is at least ``min_trend`` standard errors, the strongest
-    ``max_features`` of them. The penalties are in units of one document's log-likelihood.
+    ``sample`` bounds the labelled documents that are learned from. Of their features, those are
+    fitted that ``min_docs`` of them have and whose dependence on the grade reaches
+    ``min_chi_square``: the strongest ``max_features``. Penalties count as log-likelihood.
     """
 
     sample: SampleLimit = SampleLimit()
     max_features: int = 20_000
-    min_trend: float = 2.5
-    lasso: float = 0.5
+    min_docs: int = 3
+    min_chi_square: float = 15.0
+    lasso: float = 0.1
     ridge: float = 0.02
+    learning_rate: float = 0.3
     iterations: int = 300
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The rising grades, the thresholds between them, and the words with their weights."""
+    """The rising grades, the thresholds between them, and the features with their weights."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    words: pa.Array
+    features: pa.Array
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Return ``PREDICTION`` for every text."""
-        features = _features(texts, self.words)
+        features = _feature_indexes(texts, self.features)
         weights = self.weights[features.flatten().to_numpy()]
         scores = np.bincount(owners_of(list_bounds(features)), weights, len(texts))
         at_most = _cumulative(scores, self.thresholds)
@@ -85,20 +90,20 @@ def train_severity_model(
     """
     labels = grades.selectExpr("doc_id", "int(grade) AS label")
     sample, counts = labelled_sample(docs, labels, training.sample)
-    words = _select_words(sample, training)
-    features = text_function(lambda texts: _features(texts, words), "array<int>")("text")
+    chosen = _select_features(sample, training)
+    features = text_function(lambda texts: _feature_indexes(texts, chosen), "array<int>")("text")
     table = sample.select("label", *named(features=features, order="xxhash64(label, text)"))
     table = table.toArrow().sort_by("order")
 
     scale, levels, drawn = np.unique(table["label"], return_inverse=True, return_counts=True)
     if len(scale) < 2:
-        return SeverityModel(np.array([*scale, 0][:1]), np.empty(0), words[:0], np.empty(0))
+        return SeverityModel(np.array([*scale, 0][:1]), np.empty(0), chosen[:0], np.empty(0))
     stands_for = (np.array([counts[grade] for grade in scale.tolist()]) / drawn)[levels]
     lists = table["features"].combine_chunks()
     ones = owners_of(list_bounds(lists)), lists.flatten().to_numpy().astype(np.int64)
     examples = Examples(*ones, levels, stands_for / stands_for.mean())
-    weights, thresholds = fit_cumulative_link(examples, len(words), training)
-    return SeverityModel(scale, thresholds, words.filter(weights != 0), weights[weights != 0])
+    weights, thresholds = fit_cumulative_link(examples, len(chosen), training)
+    return SeverityModel(scale, thresholds, chosen.filter(weights != 0), weights[weights != 0])
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -118,25 +123,26 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the weights and thresholds that maximise the penalised likelihood.
 
-    The method is proximal AdaGrad on all examples at once. The thresholds are kept as the first
-    one and the logs of the gaps after it, so they stay in order.
+    The method is proximal Adam on all examples at once, with steps that shrink to nothing. The
+    thresholds are kept as the first one and the logs of the gaps after it, so they stay in order.
     """
     shares = np.cumsum(np.bincount(examples.levels, examples.weights))
     start = np.log(shares[:-1] / (shares[-1] - shares[:-1]))
     parameters = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
     weights, spacing = parameters[:n_features], parameters[n_features:]
-    squares = np.ones(len(parameters))
+    momentum, squares = np.zeros(len(parameters)), np.zeros(len(parameters))
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
 
-    for _ in range(training.iterations):
+    for rate in np.linspace(training.learning_rate, 0, training.iterations, endpoint=False):
         by_weight, by_threshold = likelihood_gradient(examples, weights, thresholds())
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
         gradient = np.concatenate([by_weight - training.ridge * weights, by_spacing])
-        squares += gradient**2
-        steps = 1 / np.sqrt(squares)
-        parameters += steps * gradient
+        momentum += (gradient - momentum) / 5
+        squares += (gradient**2 - squares) / 10
+        steps = rate / np.sqrt(1 + squares)
+        parameters += steps * momentum
         shrinkage = training.lasso * steps[:n_features]
         weights -= np.clip(weights, -shrinkage, shrinkage)
     return weights, thresholds()
@@ -162,28 +168,44 @@ def _cumulative(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((cuts - scores[:, None]) / 2)) / 2
 
 
-def _features(texts: pa.Array, known: pa.Array) -> pa.Array:
-    """Return, per text, the distinct indexes of its words in ``known``."""
+def _feature_indexes(texts: pa.Array, known: pa.Array) -> pa.Array:
+    """Return, per text, the distinct indexes of its features in ``known``."""
     vocabulary, codes, bounds = split_letter_words(texts)
-    indexes = indexes_in(vocabulary, known)[codes]
-    cells = np.unique((owners_of(bounds) << 32 | indexes)[indexes >= 0])
+    indexes = indexes_in(_with_stems(vocabulary), known).reshape(2, -1)[:, codes]
+    cells = np.sort((owners_of(bounds) << 32 | indexes)[indexes >= 0])
+    cells = cells[run_bounds(cells)[:-1]]
     return as_lists(cells.astype(np.int32), np.searchsorted(cells >> 32, np.arange(len(bounds))))
 
 
-def _select_words(sample: DataFrame, training: Training) -> pa.Array:
-    """Return the words whose presence goes with the grade, by the Cochran-Armitage trend test."""
-    docs, mean, variance = sample.selectExpr("count(*)", "avg(label)", "var_pop(label)").first()
-    if not variance:
+def _features(texts: pa.Array) -> pa.Array:
+    """Return the distinct features of every text."""
+    known = _with_stems(split_letter_words(texts).vocabulary).unique()
+    indexes = _feature_indexes(texts, known)
+    return as_lists(known.take(indexes.flatten()), list_bounds(indexes))
+
+
+def _with_stems(words: pa.Array) -> pa.Array:
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "", "-")
+    return pa.concat_arrays([words, stems])
+
+
+def _select_features(sample: DataFrame, training: Training) -> pa.Array:
+    """Return the features whose presence depends most on the grade, by Pearson's chi-square."""
+    sizes = dict(sample.groupBy("label").count().collect())
+    if len(sizes) < 2:
         return pa.array([], pa.string())
-    holders = F.count("*")
-    error = F.sqrt(holders * variance * (1 - holders / docs))
-    trend = F.round(F.abs(F.try_divide(F.sum("label") - holders * mean, error)), 6)
+    docs = sum(sizes.values())
+    squares = f"sum(count * count / element_at({literal(sizes)}, label))"
+    statistic = f"try_divide({docs} * {squares} / sum(count) - sum(count), 1 - sum(count) / {docs})"
+    features = text_function(_features, "array<string>")("text")
     strongest = (
-        sample.select("label", F.explode(F.array_distinct(letter_words("text"))).alias("word"))
-        .groupBy("word")
-        .agg(trend.alias("trend"))
-        .where(F.col("trend") >= training.min_trend)
-        .orderBy(F.desc("trend"), "word")
-        .limit(training.max_features)
+        sample.select("label", F.explode(features).alias("feature"))
+        .groupBy("feature", "label")
+        .count()
+        .groupBy("feature")
+        .agg(*named(chi_square=f"round({statistic}, 6)", holders="sum(count)"))
+        .where(f"chi_square >= {training.min_chi_square} AND holders >= {training.min_docs}")
+        .orderBy(F.desc("chi_square"), "feature")
+        .take(training.max_features)
     )
-    return pa.array([word for word, _ in strongest.collect()], pa.string())
+    return pa.array([row.feature for row in strongest], pa.string())
