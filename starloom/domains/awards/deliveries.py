@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, named
-from starloom.operators.history import compare, with_content_hash
-from starloom.plans.increments import is_due, pending_days
+from starloom.operators.history import compare
+from starloom.plans.increments import DailyFeed, Delivery, label_of
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import SCHEMAS
 
@@ -16,6 +17,7 @@ STORED_SCHEMA = f"""{SCHEMAS["awards"]},
     content_hash binary, first_loaded_on date, last_changed_on date, versions bigint"""
 # These say how a row arrived and are no part of the award.
 DELIVERY_COLUMNS = ("row_seq", "fetched_on")
+FEED = DailyFeed(key="award_id", moment="fetched_on", position="row_seq")
 COUNTS = {
     "inserted": "count_if(change = 'inserted' AND award_id IS NOT NULL)",
     "updated": "count_if(change = 'updated')",
@@ -32,37 +34,73 @@ def current_awards(spark: SparkSession, folder: str) -> ChangeLogTable:
 def merge_delivery(table: ChangeLogTable, awards: DataFrame, day: date) -> None:
     """Merge the rows fetched on ``day``, writing only new and changed awards.
 
-    An award's last row of the day stands for it, and rows without an id are rejected. Offering a
-    finished day again does nothing.
+    An award's last row of the day stands for it, and rows without an id are rejected. Offering
+    merged rows again does nothing. Rows that land late count as if they had come in time.
     """
-    if not is_due(table, day):
-        return
-    details = [name for name in awards.columns if name != "award_id"]
-    latest = (
-        awards.where(f"fetched_on = {literal(day)}")
-        .groupBy("award_id")
-        .agg(*named(last=f"max_by(struct({', '.join(details)}), row_seq)", delivered="count(*)"))
+    _merge_due(table, awards.where(f"fetched_on = {literal(day)}"))
+
+
+def load_deliveries(awards: DataFrame, output: str) -> ChangeLogTable:
+    """Merge all rows that the stored table does not have yet, day by day and oldest first."""
+    table = current_awards(awards.sparkSession, output)
+    _merge_due(table, awards)
+    return table
+
+
+def _merge_due(table: ChangeLogTable, awards: DataFrame) -> None:
+    tracked = [name for name in awards.columns if name not in ("award_id", *DELIVERY_COLUMNS)]
+    for delivery in FEED.deliveries(table, awards, tracked):
+        _merge(table, delivery, tracked)
+
+
+def _merge(table: ChangeLogTable, delivery: Delivery, tracked: list[str]) -> None:
+    details = ", ".join([*tracked, *DELIVERY_COLUMNS, "content_hash"])
+    incoming = (
+        delivery.rows.groupBy("award_id")
+        .agg(*named(last=f"max_by(struct({details}), row_seq)", delivered="count(*)"))
         .select("award_id", "last.*", "delivered")
     )
-    incoming = with_content_hash(latest, [name for name in details if name not in DELIVERY_COLUMNS])
+    stored = table.current(matching=delivery.rows.select("award_id"))
+    if delivery.replayed is None:
+        judged = _continued(incoming, stored)
+    else:
+        judged = _replayed(incoming, stored, delivery.replayed, tracked)
     tally = Observation()
-    changes = (
-        compare(incoming, table.current(), ["award_id"], carried=["first_loaded_on", "versions"])
-        .observe(tally, *named(**COUNTS))
-        .where("award_id IS NOT NULL AND change != 'unchanged'")
-        .selectExpr(
-            "*",
-            "ifnull(stored.first_loaded_on, fetched_on) AS first_loaded_on",
-            "fetched_on AS last_changed_on",
-            "ifnull(stored.versions, 0) + 1 AS versions",
-        )
+    changes = judged.observe(tally, *named(**COUNTS)).where(
+        "award_id IS NOT NULL AND change != 'unchanged'"
     )
-    table.commit(day.isoformat(), changes, counts=lambda: tally.get)
+    table.commit(label_of(delivery.progress), changes, lambda: tally.get, delivery.progress)
 
 
-def load_deliveries(awards: DataFrame, output: str) -> ChangeLogTable:
-    """Merge every delivery day that the stored table does not have yet, oldest first."""
-    table = current_awards(awards.sparkSession, output)
-    for day, delivery in pending_days(table, awards, "fetched_on").items():
-        merge_delivery(table, delivery, day)
-    return table
+def _continued(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Judge the awards of a day that follows all merged ones."""
+    carried = ["first_loaded_on", "versions"]
+    return compare(incoming, stored, ["award_id"], carried).selectExpr(
+        "*",
+        "ifnull(stored.first_loaded_on, fetched_on) AS first_loaded_on",
+        "fetched_on AS last_changed_on",
+        "ifnull(stored.versions, 0) + 1 AS versions",
+    )
+
+
+def _replayed(
+    incoming: DataFrame, stored: DataFrame, versions: DataFrame, tracked: list[str]
+) -> DataFrame:
+    """Judge late awards by all their versions. The last is the late row or still the stored one."""
+    bookkeeping = {
+        "content_hash": "max_by(content_hash, version_no)",
+        "row_seq": "max_by(row_seq, version_no)",
+        "fetched_on": "max(effective_date)",
+        "first_loaded_on": "min(effective_date)",
+        "last_changed_on": "max(effective_date)",
+        "versions": "count(*)",
+    }
+    same = " AND ".join(f"{name} = stored.{name}" for name in bookkeeping)
+    change = f"if(stored IS NULL, 'inserted', if({same}, 'unchanged', 'updated'))"
+    content = "if(content_hash = late.content_hash, late.{0}, stored.{0})"
+    return (
+        incoming.select("award_id", "delivered", F.struct("content_hash", *tracked).alias("late"))
+        .join(stored.select("award_id", F.struct("*").alias("stored")), "award_id", "left")
+        .join(versions.groupBy("award_id").agg(*named(**bookkeeping)), "award_id", "left")
+        .select("*", *named(change=change, **{name: content.format(name) for name in tracked}))
+    )

@@ -15,7 +15,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.parsing import to_release_date
 from starloom.operators import history
 from starloom.operators.dimensional import explode_list
-from starloom.plans.increments import is_due, observed_dates, pending_days
+from starloom.plans.increments import DailyFeed, label_of
 from starloom.sources.changelog import ChangeLogTable
 
 # A change in any of these opens a new version of a game.
@@ -40,6 +40,7 @@ LISTING_SCHEMA = """
 DEVELOPER_SCHEMA = """
     developer_key string, developer_name string, game_count bigint, first_game_date date,
     latest_game_date date, content_hash binary"""
+FEED = DailyFeed(key="appid", moment="extracted_at", position="snap_seq")
 
 
 def _extracted_on(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -56,22 +57,32 @@ def game_history(spark: SparkSession, folder: str) -> ChangeLogTable:
 
 
 def merge_game_day(table: ChangeLogTable, snapshots: DataFrame, day: date) -> None:
-    """Close and open the versions that changed on ``day``. A merged day is not merged again."""
-    if not is_due(table, day):
-        return
-    games = latest_snapshots(_extracted_on(snapshots, [day])).select("appid", *TRACKED)
-    incoming = history.with_content_hash(games, TRACKED)
-    table.commit(day.isoformat(), history.type2_changes(incoming, table.current(), ["appid"], day))
+    """Close and open the versions that changed on ``day``. Merged rows are not merged again.
+
+    A row that lands late keeps its own day, and the later versions of its game are revised.
+    """
+    _merge_due(table, _extracted_on(snapshots, [day]))
 
 
 def load_game_history(snapshots: DataFrame, output: str) -> ChangeLogTable:
-    """Merge every snapshot day that the stored dimension does not have yet, oldest first."""
+    """Merge all snapshots that the stored dimension does not have yet, oldest day first."""
     table = game_history(snapshots.sparkSession, output)
-    for day, extracted in pending_days(table, snapshots, "extracted_at").items():
-        merge_game_day(table, extracted, day)
+    _merge_due(table, snapshots)
     return table
 
 
+def _merge_due(table: ChangeLogTable, snapshots: DataFrame) -> None:
+    described = snapshots.select("appid", *SNAPSHOT_ORDER, *TRACKED)
+    for delivery in FEED.deliveries(table, described, list(TRACKED)):
+        incoming = latest_snapshots(delivery.rows).drop(*SNAPSHOT_ORDER)
+        stored = table.current(matching=delivery.rows.select("appid"))
+        if delivery.replayed is None:
+            changes = history.type2_changes(incoming, stored, ["appid"], delivery.day)
+        else:
+            changes = history.revised_versions(delivery.replayed, incoming, stored, ["appid"])
+        table.commit(label_of(delivery.progress), changes, progress=delivery.progress)
+
+
 def developers_of(games: DataFrame) -> DataFrame:
     """Each developer's number of games and release span. Case does not tell developers apart."""
     dated = games.withColumn("released", to_release_date("release_date"))
@@ -107,32 +118,32 @@ class DeveloperDimension:
     def apply(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Insert, overwrite and remove developers for the snapshots of some days.
 
-        Days may come in any order or twice, as an older snapshot never replaces a newer one.
+        Rows may come late, or twice, as an older snapshot never replaces a newer one.
         """
-        label = ",".join(map(date.isoformat, sorted(days)))
-        if label in self.members.labels:
+        due = FEED.due(_extracted_on(snapshots, days), self.members.head.progress)
+        progress = FEED.last_positions(due)
+        if not progress:
             return
-        arrived = latest_snapshots(_extracted_on(snapshots, days)).select(
+        label = label_of(progress)
+        arrived = latest_snapshots(due).select(
             "appid", "developers", "release_date", F.struct(*SNAPSHOT_ORDER).alias("seen")
         )
-        known = self.listings.current().selectExpr("appid", "seen AS known")
+        known = self.listings.current(matching=due.select("appid"))
+        known = known.selectExpr("appid", "seen AS known")
         newer = arrived.join(known, "appid", "left").where("known IS NULL OR seen > known")
         self.listings.commit(label, newer.drop("known"))
 
         developers = developers_of(self.listings.current())
         wanted = history.with_content_hash(developers, developers.columns)
-        stored = self.members.current()
-        self.members.commit(label, history.type1_changes(wanted, stored, ["developer_key"]))
-
-    def has_day(self, day: date) -> bool:
-        """Tell whether a day has been applied."""
-        return any(day.isoformat() in label for label in self.members.labels)
+        changes = history.type1_changes(wanted, self.members.current(), ["developer_key"])
+        self.members.commit(label, changes, progress=progress)
 
 
 def load_developers(snapshots: DataFrame, output: str) -> DeveloperDimension:
-    """Apply the days that are new: any backlog in one step, and then the latest day."""
+    """Apply the snapshots that are new: any backlog in one step, and then the latest day."""
     dimension = DeveloperDimension(snapshots.sparkSession, output)
-    days = [day for day in observed_dates(snapshots, "extracted_at") if not dimension.has_day(day)]
+    due = FEED.due(snapshots, dimension.members.head.progress)
+    days = list(map(date.fromisoformat, FEED.last_positions(due)))
     for step in (days[:-1], days[-1:]):
         if step:
             dimension.apply(snapshots, step)

@@ -13,7 +13,7 @@ from starloom.functions.expressions import named, quoted
 from starloom.operators.cleaning import enforce_types
 from starloom.operators.selection import stack
 from starloom.plans.runs import JobRun
-from starloom.sources.formats import read_files
+from starloom.sources.formats import read_csv
 from starloom.sources.store import TableStore
 
 # The headers of the published files, with the standard name and type of each.
@@ -44,13 +44,15 @@ SOURCE_COLUMNS = {
 STACKED_TABLE = "prescriptions"
 
 
-def read_year(spark: SparkSession, source: str, year: int) -> DataFrame:
+def read_year(
+    spark: SparkSession, source: str, year: int, multi_line: bool | None = None
+) -> DataFrame:
     """Read ``<source>/<year>`` by its own header. Columns that it lacks are null."""
     folder = files.join(source, str(year))
     if not files.list_names(spark, folder):
         raise FileNotFoundError(f"There are no prescriber files for {year} in {source}.")
     # A file whose header differs from the rest of its year is an error, not shifted columns.
-    raw = read_files(spark, folder, "csv", enforceSchema="false")
+    raw = read_csv(spark, folder, multi_line, enforceSchema="false")
     standard = {
         name: quoted(header) if header in raw.columns else f"CAST(NULL AS {sql_type})"
         for header, (name, sql_type) in SOURCE_COLUMNS.items()
@@ -60,13 +62,20 @@ def read_year(spark: SparkSession, source: str, year: int) -> DataFrame:
 
 
 def ingest_yearly_files(
-    spark: SparkSession, source: str, years: Sequence[int], output: str
+    spark: SparkSession,
+    source: str,
+    years: Sequence[int],
+    output: str,
+    multi_line: bool | None = None,
 ) -> TableStore:
-    """Write the lines of all ``years`` as one Parquet table. A missing year is an error."""
+    """Write the lines of all ``years`` as one Parquet table. A missing year is an error.
+
+    ``multi_line`` tells whether values hold line breaks; without it, a scan finds out.
+    """
     if not years:
         raise ValueError("Name at least one year to ingest.")
     with JobRun(spark, "prescriber_intake", output) as run:
         run.record(years=list(years))
-        stacked = stack(read_year(spark, source, year) for year in sorted(set(years)))
+        stacked = stack(read_year(spark, source, year, multi_line) for year in sorted(set(years)))
         run.store.write(STACKED_TABLE, stacked)
     return run.store

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom import files
 from starloom.domains.sports.games import FINAL
-from starloom.functions.expressions import named
+from starloom.functions.expressions import named, one_of
 from starloom.functions.parsing import to_integer, to_minute
 from starloom.operators.selection import last_per_key
 from starloom.plans.runs import JobRun
-from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.responses import LANDING_ORDER, Feed, count_outcomes
 
@@ -65,29 +64,24 @@ def flatten_scoreboards(responses: DataFrame) -> DataFrame:
 
 
 def stored_games(spark: SparkSession, output: str) -> ChangeLogTable:
-    """Open the games table of a backfill. It has one commit, with a row count, per league."""
-    return ChangeLogTable(spark, files.join(output, "games"), GAME, GAMES_SCHEMA)
+    """Open the games table of a backfill. Each league is a partition with a commit of its own."""
+    return ChangeLogTable(spark, files.join(output, "games"), GAME, GAMES_SCHEMA, "md5(league)")
 
 
 def backfill(responses: DataFrame, output: str, leagues: Sequence[str] = ()) -> ChangeLogTable:
     """Store the games of the given or else of all leagues, skipping those that are finished.
 
-    A league counts only once it is committed, so one that was half written is simply done again.
+    All leagues are flattened and written in one job. A league counts only once it is committed,
+    so one that was half written is simply done again.
     """
     spark = responses.sparkSession
     games = stored_games(spark, output)
     with JobRun(spark, "scoreboard_backfill", output) as run:
-        # Staged in league order, so that each league reads little but its own responses.
-        landed = stage(
-            responses.where(F.col("feed") == SCOREBOARDS.name).sortWithinPartitions("request_key")
-        )
-        run.record(responses=count_outcomes(landed, [SCOREBOARDS.name]), skipped=games.labels)
-        flattened = flatten_scoreboards(landed)
-        for league in leagues or _leagues(landed):
-            games.commit(league, flattened.where(F.col("league") == league))
-            run.record(games={commit.label: commit.rows for commit in games.commits})
+        finished = games.head.progress
+        outcomes = count_outcomes(responses, [SCOREBOARDS.name])
+        run.record(responses=outcomes, skipped=list(finished), games=finished)
+        wanted = one_of("request_key", leagues) if leagues else "true"
+        due = responses.where(f"{wanted} AND NOT {one_of('request_key', finished)}")
+        for commit in games.commit_each(flatten_scoreboards(due), "league"):
+            run.record(games=commit.progress)
     return games
-
-
-def _leagues(landed: DataFrame) -> list[str]:
-    return sorted(row.request_key for row in landed.select("request_key").distinct().collect())

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# File systems that rename a folder in one step. Object stores copy it file by file.
+ATOMIC_RENAME_SCHEMES = ("file", "hdfs")
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a folder given as a path or URI."""
@@ -56,6 +60,13 @@ def write_json(spark: SparkSession, path: str, document: object) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write a new document that appears whole or not at all. It is an error if it exists."""
+    draft = join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    write_json(spark, draft, document)
+    rename(spark, draft, path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     file_system, location = _locate(spark, path)
@@ -66,6 +77,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def sha256(spark: SparkSession, path: str) -> str:
+    """Return the hex SHA-256 of a file of any size, read as a stream."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return getattr(spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+    finally:
+        stream.close()
+
+
+def renames_atomically(spark: SparkSession, path: str) -> bool:
+    """Tell whether the file system of ``path`` renames a whole folder in one step."""
+    return _locate(spark, path)[0].getUri().getScheme() in ATOMIC_RENAME_SCHEMES
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is not taken yet."""
     file_system, origin = _locate(spark, source)

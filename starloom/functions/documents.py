@@ -13,6 +13,8 @@ from starloom.functions.expressions import literal
 # How ``schema_of_variant`` names the type of a JSON number.
 NUMBER_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 DOCUMENT_PATH = "$[0]"
+# Spark's parser gives up on text values, member names, numbers and nesting beyond these.
+MAX_TEXT, MAX_NAME, MAX_DIGITS, MAX_DEPTH = 20_000_000, 50_000, 1000, 1000
 
 
 def parse_sealed(text: str) -> str:
@@ -29,10 +31,21 @@ def is_sealed(sealed: str, text: str) -> str:
     return f"try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text})"
 
 
+def may_exceed_parser(text: str) -> str:
+    """Tell whether text that did not parse may be sound JSON beyond the limits of the parser."""
+    extremes = (
+        rf'"[^"]{{{MAX_NAME},}}+"\s*:',
+        rf"(?<![0-9.])[0-9.]{{{MAX_DIGITS}}}",
+        rf"(?:[\[{{][^\[\]{{}}]*+){{{MAX_DEPTH}}}",
+    )
+    return f"(length({text}) > {MAX_TEXT} OR {text} RLIKE {literal('|'.join(extremes))})"
+
+
 def conform(variant: str, declared: T.DataType, path: str = "$") -> str:
     """Return SQL that reads the value at ``path`` as the declared type.
 
-    Absent, null and mistyped members are null. A number declared as an integer is truncated.
+    Absent, null and mistyped members are null, and so is a list element that should be an object
+    and is not. A number declared as an integer is truncated.
     """
 
     def get(sql_type: str) -> str:
@@ -51,6 +64,9 @@ def conform(variant: str, declared: T.DataType, path: str = "$") -> str:
             return f"named_struct({', '.join(members)})"
         case T.ArrayType():
             element = conform(item, declared.elementType)
+            if isinstance(declared.elementType, T.StructType):
+                # Only an object casts to a struct, whichever members it has.
+                element = f"if(try_cast({item} AS struct<_ variant>) IS NULL, NULL, {element})"
             return f"transform({get('array<variant>')}, {item} -> {element})"
         case T.MapType():
             value = conform(item, declared.valueType)

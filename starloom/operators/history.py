@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, quoted
+from starloom.operators.joins import lookup
+from starloom.operators.selection import first_per_key
 
 EXACT_TIMES = {
     "timeZone": "UTC",
@@ -81,3 +83,38 @@ def type2_changes(
         .select(*keys, F.inline(F.array(new, old)))
         .where("version_no IS NOT NULL")
     )
+
+
+def versions_of(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the days on which a key's ``content_hash`` changes, as numbered and dated versions.
+
+    ``daily`` has one row per key and ``effective_date``, so the calendar bounds each window.
+    """
+    timeline = Window.partitionBy(*keys).orderBy("effective_date")
+    stays = F.lag("content_hash").over(timeline).eqNullSafe(F.col("content_hash"))
+    return (
+        daily.withColumn("stays", stays)
+        .where("NOT stays")
+        .drop("stays")
+        .withColumn("version_no", F.row_number().over(timeline))
+        .withColumn("end_date", F.lead("effective_date").over(timeline))
+        .withColumn("is_current", F.isnull("end_date"))
+    )
+
+
+def revised_versions(
+    versions: DataFrame, incoming: DataFrame, history: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Return the rows that turn the ``history`` of some keys into their replayed ``versions``.
+
+    Each version takes its attributes from the incoming or stored row with the same hash.
+    """
+    content = [*keys, "content_hash"]
+    contents = first_per_key(history.select(*incoming.columns).union(incoming), content, keys)
+    wanted = versions.join(contents, content).select(*history.columns)
+    dated = [*content, "version_no", "effective_date", "end_date"]
+    written = lookup(wanted, history.select(*dated), dated, "left_anti")
+    removed = history.join(versions, [*keys, "version_no"], "left_anti")
+    return written.withColumn("is_removed", F.lit(False)).unionByName(
+        removed.withColumn("is_removed", F.lit(True))
+    )

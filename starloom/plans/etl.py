@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.cleaning import enforce_types, normalize_columns
 from starloom.plans.runs import JobRun
 from starloom.quality.gates import key_quality
-from starloom.sources.formats import FileFormat, read_files
+from starloom.sources.formats import FileFormat, read_csv
 from starloom.sources.store import TableStore
 
 RESULT_TABLE = "records"
@@ -27,6 +27,7 @@ class EtlConfig:
 
     ``column_types`` takes Spark types or int, float, str, bool and datetime. ``steps`` run in
     order after typing. Without ``key_columns``, the first three columns are the key.
+    ``multi_line`` tells whether CSV values hold line breaks; without it, a scan finds out.
     """
 
     column_types: Mapping[str, str] = field(default_factory=dict)
@@ -36,6 +37,7 @@ class EtlConfig:
     min_uniqueness: float = 0.99
     output_format: FileFormat = "csv"
     fail_on_error: bool = False
+    multi_line: bool | None = None
 
 
 def transform(rows: DataFrame, config: EtlConfig) -> DataFrame:
@@ -67,5 +69,5 @@ def load(run: JobRun, rows: DataFrame, config: EtlConfig) -> None:
 def run_csv_etl(spark: SparkSession, source: str, output: str, config: EtlConfig) -> TableStore:
     """Run the job on CSV files with a header. Empty text and null are both read as null."""
     with JobRun(spark, "csv_etl", output) as run:
-        load(run, read_files(spark, source, "csv"), config)
+        load(run, read_csv(spark, source, config.multi_line), config)
     return run.store

@@ -1,48 +1,101 @@
-"""Day-by-day progress of incremental loads."""
+"""Day-by-day progress of incremental loads, and the replay of rows that land late.
+
+A table notes, for every day, the greatest landing position that it has merged. Whatever lies above
+that is still due, whether the day is new or was merged long ago.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import literal, one_of
+from starloom import files
+from starloom.functions.expressions import literal
+from starloom.operators.history import versions_of, with_content_hash
+from starloom.operators.selection import last_per_key
 from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
 
-# Writing a copy of wide rows costs about as much as this many scans of them.
-MAX_SOURCE_SCANS = 8
 
+@dataclass(frozen=True)
+class Delivery:
+    """The rows of one day that are due, each with its ``content_hash``.
+
+    They are late if that day or a later one is merged already. ``replayed`` then holds all the
+    versions that their keys have once these rows count.
+    """
 
-def observed_dates(rows: DataFrame, moment: str) -> list[date]:
-    """Return the distinct days of a date or timestamp column, oldest first."""
-    days = rows.selectExpr(f"date({moment}) AS day").dropna().distinct()
-    return sorted(row.day for row in days.collect())
+    day: date
+    rows: DataFrame
+    progress: Mapping[str, int]
+    replayed: DataFrame | None
 
 
-def pending_days(table: ChangeLogTable, rows: DataFrame, moment: str) -> dict[date, DataFrame]:
-    """Return the rows of each day that is still due, oldest first.
+@dataclass(frozen=True)
+class DailyFeed:
+    """An extract whose rows have a ``key``, a ``moment`` that gives their day, and a ``position``.
 
-    A long backlog is staged by day, so that the source is not scanned once for each of its days.
+    Positions must grow as the rows of a day land. A key's last row of a day stands for it.
     """
-    days = [day for day in observed_dates(rows, moment) if is_due(table, day)]
-    dated = rows.withColumn("_day", F.to_date(moment))
-    if len(days) > MAX_SOURCE_SCANS:
-        dated = stage(dated.where(one_of("_day", days)), partition_by="_day")
-    return {day: dated.where(f"_day = {literal(day)}").drop("_day") for day in days}
 
+    key: str
+    moment: str
+    position: str
 
-def is_due(table: ChangeLogTable, day: date) -> bool:
-    """Tell whether ``day`` still has to be merged into a table whose labels are days.
+    def due(self, rows: DataFrame, progress: Mapping[str, int]) -> DataFrame:
+        """Keep the rows above the merged position of their day."""
+        return rows.where(f"NOT {self._is_merged(progress)}")
 
-    History builds on the days before it, so a day that was passed over cannot be put in later.
-    """
-    if day.isoformat() in table.labels:
-        return False
-    if table.labels and day.isoformat() < table.labels[-1]:
-        raise ValueError(
-            f"{day} lies before {table.labels[-1]}, which is merged already."
-            " Rebuild the table in a new folder."
+    def last_positions(self, rows: DataFrame) -> dict[str, int]:
+        """Return the greatest position of every day, oldest day first."""
+        days = rows.groupBy(F.to_date(self.moment).cast("string")).agg(F.max(self.position))
+        return dict(sorted(days.dropna().collect()))
+
+    def deliveries(
+        self, table: ChangeLogTable, rows: DataFrame, tracked: Sequence[str]
+    ) -> Iterator[Delivery]:
+        """Yield what is due, oldest day first. Each delivery must be committed before the next.
+
+        The table stores only changes, so a narrow ledger beside it keeps the hash of every row.
+        Only late rows make anything read it.
+        """
+        due = with_content_hash(self.due(rows, table.head.progress), tracked)
+        due = stage(due.withColumn("day", F.to_date(self.moment)), partition_by="day")
+        last_positions = self.last_positions(due)
+        if not last_positions:
+            return
+        sightings = due.select(self.position, self.key, self.moment, "content_hash").dropna()
+        ledger = ChangeLogTable(
+            table.spark, files.join(table.root, "ledger"), [self.position], sightings.schema.toDDL()
         )
-    return True
+        ledger.commit(uuid.uuid4().hex, sightings)
+
+        for day, position in last_positions.items():
+            delivered = due.where(f"day = DATE'{day}'").drop("day")
+            replayed = None
+            if day <= max(table.head.progress, default=""):
+                known = ledger.current(matching=delivered.select(self.key))
+                counted = known.where(self._is_merged({**table.head.progress, day: position}))
+                replayed = self._versions(counted)
+            yield Delivery(date.fromisoformat(day), delivered, {day: position}, replayed)
+
+    def _versions(self, sightings: DataFrame) -> DataFrame:
+        dated = sightings.withColumn("effective_date", F.to_date(self.moment))
+        daily = last_per_key(dated, [self.key, "effective_date"], [self.moment, self.position])
+        return versions_of(daily.drop(self.moment), [self.key])
+
+    def _is_merged(self, progress: Mapping[str, int]) -> str:
+        if not progress:
+            return "false"
+        merged = f"try_element_at({literal(progress)}, string(date({self.moment})))"
+        return f"ifnull({self.position} <= {merged}, false)"
+
+
+def label_of(progress: Mapping[str, int]) -> str:
+    """Name a commit after the days and positions that it finishes."""
+    return ",".join(f"{day}@{position}" for day, position in progress.items())

@@ -3,114 +3,184 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom import files
-from starloom.functions.expressions import quoted
+from starloom.functions.expressions import named, one_of, quoted
+from starloom.operators.joins import lookup
 from starloom.operators.selection import last_per_key
-from starloom.sources.store import TableStore
 
-# A commit compacts the table once a read would have to merge this many change sets.
-MAX_CHANGE_SETS = 50
+# So many change sets of one level in a partition are merged into one of the next level. A row is
+# thus rewritten, and a read meets sets, only in proportion to the logarithm of the commits.
+MAX_CHANGE_SETS = 10
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished change set. One without a label holds the whole table as it then was."""
+    """A finished change set, together with all that is needed to read the table as it then was.
 
-    label: str | None
-    folder: str
-    rows: int
-    counts: Mapping[str, int]
+    ``live`` lists, per partition, the folder and the level of each change set in force.
+    ``progress`` is whatever a job has noted about its input, such as the positions it has merged.
+    """
+
+    version: int = 0
+    label: str | None = None
+    rows: int = 0
+    counts: Mapping[str, int] = field(default_factory=dict)
+    progress: Mapping[str, int] = field(default_factory=dict)
+    folder: str | None = None
+    touched: Sequence[str] = ()
+    live: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
 
 
 class ChangeLogTable:
     """A folder of change sets, read as the latest row of each key.
 
     A change set counts only once its commit record exists, and no file is ever rewritten. A stop
-    at any point therefore leaves the earlier state readable. Each commit has a label, such as a
-    day or a batch id, by which a restarted job finds what it has finished. One writer at a time.
+    at any point therefore leaves the earlier state readable. Opening the table reads only the last
+    record. ``partition`` is SQL over the keys whose values are fit for folder names, such as a day;
+    partitions are read and compacted apart from each other. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, partition: str = "0"
+    ):
         self.spark = spark
+        self.root = str(root)
         self.keys = list(keys)
         self.schema = schema
-        self._store = TableStore(spark, root)
+        self._part = f"string({partition})"
 
     @cached_property
-    def commits(self) -> list[Commit]:
-        """The commits as of this object's first use, and its own since, oldest first."""
-        folder = self._store.path("commits")
-        paths = (files.join(folder, name) for name in files.list_names(self.spark, folder))
-        return [Commit(**files.read_json(self.spark, path)) for path in paths]
+    def head(self) -> Commit:
+        """The last commit as of this object's first use, or its own last one since."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._record_path(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_unused)
+        return self._read_record(last) if last else Commit()
 
     @property
-    def labels(self) -> list[str]:
-        """The labels of the finished change sets, oldest first."""
-        return [commit.label for commit in self.commits if commit.label is not None]
-
-    def current(self) -> DataFrame:
-        """Return the latest row of each key that has not been removed."""
-        live = self._live_commits()
-        rows = self._read(live)
-        if len(live) > 1:
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first. Unlike anything else here, this reads every record."""
+        return [self._read_record(version + 1) for version in range(self.head.version)]
+
+    def current(
+        self, partitions: Iterable[object] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """Return the latest row of each key that has not been removed.
+
+        Only the files of ``partitions`` are read. ``matching`` has values of columns that never
+        change for a key, and other rows are dropped before their versions are compared.
+        """
+        live = self.head.live
+        chosen = live if partitions is None else live.keys() & map(str, partitions)
+        rows = self._read({part: live[part] for part in chosen})
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        if any(len(live[part]) > 1 for part in chosen):
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.where("NOT is_removed").drop("_version", "is_removed")
 
-    def change_set(self, label: str) -> DataFrame:
-        """Return the rows that one commit wrote."""
-        return self._read([commit for commit in self.commits if commit.label == label])
+    def last_changes(self) -> DataFrame:
+        """Return the rows that the last commit wrote."""
+        return self._read({part: [self.head.folder] for part in self.head.touched})
 
     def commit(
-        self, label: str, changes: DataFrame, counts: Callable[[], Mapping[str, int]] = dict
+        self,
+        label: str,
+        changes: DataFrame,
+        counts: Callable[[], Mapping[str, int]] = dict,
+        progress: Mapping[str, int] | None = None,
     ) -> None:
-        """Store rows that are unique on the keys, unless ``label`` is finished already.
+        """Store rows that are unique on the keys, unless the last commit has this ``label``.
 
         A row whose optional column ``is_removed`` is true removes its key. ``counts`` is called
-        after the write, and its figures go into the commit record.
+        after the write, and its figures go into the commit record. ``progress`` updates the notes.
         """
-        if label not in self.labels:
-            self._append(label, changes, counts)
-        if len(self._live_commits()) >= MAX_CHANGE_SETS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the current rows as one change set, from which later reads start."""
-        self._append(None, self.current(), dict)
+        if label != self.head.label:
+            folder, rows, touched = self._write(changes)
+            self._publish(Commit(0, label, rows, dict(counts()), progress or {}, folder, touched))
 
-    def _live_commits(self) -> list[Commit]:
-        compactions = [at for at, commit in enumerate(self.commits) if commit.label is None]
-        return self.commits[max(compactions, default=0) :]
+    def commit_each(self, changes: DataFrame, label: str) -> Iterator[Commit]:
+        """Write rows in one job, then commit their partitions one by one and yield each commit.
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, is_removed boolean, _version int"
-        if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(
-            *(self._store.path(commit.folder) for commit in commits)
+        Column ``label`` names the partitions. The progress notes get the rows under each name.
+        """
+        folder, _, touched = self._write(changes)
+        written = self._read({part: [folder] for part in touched})
+        sizes = written.groupBy(label, *named(part=self._part)).count()
+        for name, part, rows in sorted(sizes.collect()):
+            self._publish(Commit(0, name, rows, {}, {name: rows}, folder, [part]))
+            yield self.head
+
+    def _publish(self, commit: Commit) -> None:
+        """Add a written change set to the state of the table, and make the new state count."""
+        live = dict(self.head.live)
+        live |= {part: {**live.get(part, {}), commit.folder: 0} for part in commit.touched}
+        commit = replace(
+            commit,
+            version=self.head.version + 1,
+            progress={**self.head.progress, **commit.progress},
+            live=self._compacted(live, commit.touched),
         )
-
-    def _append(
-        self, label: str | None, changes: DataFrame, counts: Callable[[], Mapping[str, int]]
-    ) -> None:
-        version = len(self.commits) + 1
+        files.publish_json(self.spark, self._record_path(commit.version), asdict(commit))
+        self.head = commit
+
+    def _compacted(self, live: dict, touched: Iterable[str], level: int = 0) -> dict:
+        """Merge the change sets of a level wherever it is full, and then those of the next."""
+        peers = {part: [name for name, at in live[part].items() if at == level] for part in touched}
+        full = {part: folders for part, folders in peers.items() if len(folders) >= MAX_CHANGE_SETS}
+        if not full:
+            return live
+        # A removal has to be remembered for as long as an older change set may hold its key.
+        whole = one_of(self._part, [part for part in full if len(full[part]) == len(live[part])])
+        latest = last_per_key(self._read(full), self.keys, ["_version"])
+        merged, _, filled = self._write(latest.where(f"NOT (is_removed AND {whole})"))
+        for part in full:
+            older = {name: at for name, at in live[part].items() if at > level}
+            live[part] = older | {merged: level + 1} if part in filled else older
+        return self._compacted(live, full, level + 1)
+
+    def _write(self, changes: DataFrame) -> tuple[str, int, list[str]]:
+        """Write a change set. Returns its folder, its rows and the partitions that it has."""
+        version = self.head.version + 1
         folder = f"changes/{version:08d}-{uuid.uuid4().hex[:8]}"
         is_removed = "is_removed" if "is_removed" in changes.columns else "false"
-        versioned = changes.selectExpr(
+        written, path = Observation(), files.join(self.root, folder)
+        changes.selectExpr(
             *map(quoted, StructType.fromDDL(self.schema).names),
             f"{is_removed} AS is_removed",
             f"{version} AS _version",
-        )
-        commit = Commit(label, folder, self._store.write(folder, versioned), dict(counts()))
+            f"{self._part} AS part",
+        ).observe(written, *named(rows="count(*)")).write.parquet(path, partitionBy="part")
+        parts = [name.removeprefix("part=") for name in files.list_names(self.spark, path)]
+        return folder, written.get["rows"], parts
+
+    def _read(self, folders: Mapping[str, Iterable[str]]) -> DataFrame:
+        """Read some change sets of some partitions."""
+        schema = f"{self.schema}, is_removed boolean, _version int"
+        paths = [
+            files.join(self.root, folder, f"part={part}")
+            for part in folders
+            for folder in folders[part]
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _record_path(self, version: int) -> str:
+        return files.join(self.root, "commits", f"{version:08d}.json")
 
-        draft = files.join(self._store.path(folder), "_commit.json")
-        record = files.join(self._store.path("commits"), f"{version:08d}.json")
-        files.write_json(self.spark, draft, asdict(commit))
-        files.rename(self.spark, draft, record)
-        self.commits.append(commit)
+    def _read_record(self, version: int) -> Commit:
+        return Commit(**files.read_json(self.spark, self._record_path(version)))

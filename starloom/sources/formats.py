@@ -40,12 +40,29 @@ def read_files(
 ) -> DataFrame:
     """Read a file or folder. CSV without a schema gives text columns named by its header.
 
-    Quoted CSV values may span lines, so each CSV file is one task. For large files that have no
-    such values, pass ``multiLine="false"`` to let Spark split them.
+    Quoted CSV values may span lines, so each CSV file is one task. ``read_csv`` suits large
+    files from elsewhere.
     """
     return spark.read.load(str(path), file_format, schema, **READ_OPTIONS[file_format] | options)
 
 
+def read_csv(
+    spark: SparkSession, path: str, multi_line: bool | None = None, **options: str
+) -> DataFrame:
+    """Read CSV files with a header as text columns, spread over many tasks however few they are.
+
+    Files can be split only if no quoted value spans lines. Unless ``multi_line`` says whether one
+    does, a parallel scan looks for a line with an unpaired quote. Files that cannot be split are
+    parsed by one task each, and if they are few their rows are then dealt out for all later work.
+    """
+    if multi_line is None:
+        quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+        multi_line = not spark.read.text(str(path)).where(f"({quotes}) % 2 = 1").isEmpty()
+    rows = read_files(spark, path, "csv", multiLine=str(multi_line).lower(), **options)
+    tasks = spark.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if multi_line and len(rows.inputFiles()) < tasks else rows
+
+
 def split_tab_separated(lines: DataFrame, line: str, fields: Sequence[str]) -> DataFrame:
     """Replace a column of unquoted tab-separated lines by its fields, as text.
 

@@ -1,6 +1,7 @@
 """Reading landed HTTP responses.
 
-A response is usable if its status is 200 and all of its payload is well-formed JSON.
+A response is usable if its status is 200 and all of its payload is well-formed JSON. One that
+Spark's parser may have refused only for its size is ``oversized``, and never dropped in silence.
 """
 
 from __future__ import annotations
@@ -12,12 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starloom.functions.documents import DOCUMENT_PATH, conform, is_sealed, parse_sealed
+from starloom.functions.documents import (
+    DOCUMENT_PATH,
+    conform,
+    is_sealed,
+    may_exceed_parser,
+    parse_sealed,
+)
 from starloom.functions.expressions import literal, one_of
 from starloom.functions.text import strip_or_empty
 from starloom.operators.selection import last_per_key
 
-OUTCOMES = ("usable", "http_error", "empty", "malformed")
+OUTCOMES = ("usable", "http_error", "empty", "malformed", "oversized")
 ENVELOPES = ("data", "results", "items", "records")
 # The order in which records landed: by response, then by position in its payload.
 LANDING_ORDER = ("response_seq", "position")
@@ -31,12 +38,17 @@ class Feed:
     schema: str
 
     def usable(self, responses: DataFrame) -> DataFrame:
-        """Return the feed's usable responses with their typed ``body`` and ``fetch_date``."""
+        """Return the feed's usable responses with their typed ``body`` and ``fetch_date``.
+
+        An oversized response fails the job, since its records would be missing from the result.
+        """
         _allow_repeated_members(responses)
         body = conform("sealed", DataType.fromDDL(self.schema), DOCUMENT_PATH)
         # The generator drops unusable payloads. Unlike a filter it is never pushed below the
         # parsing, and lets no later filter past, so each payload is parsed once.
-        bodies = f"if({is_sealed('sealed', 'payload')}, array({body}), NULL)"
+        bodies = f"""CASE WHEN {is_sealed("sealed", "payload")} THEN array({body})
+            WHEN {may_exceed_parser("payload")} THEN raise_error(
+                concat('Response ', response_seq, ' exceeds the limits of the JSON parser.')) END"""
         return (
             responses.where(f"feed = {literal(self.name)} AND http_status = 200")
             .withColumn("sealed", F.expr(parse_sealed("payload")))
@@ -78,12 +90,13 @@ def enveloped_records(
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome``: http_error, empty, malformed or usable."""
+    """Add each response's ``outcome``: http_error, empty, oversized, malformed or usable."""
     _allow_repeated_members(responses)
     outcome = (
         F.when(F.expr("NOT http_status <=> 200"), "http_error")
         .when(F.expr(is_sealed(parse_sealed("payload"), "payload")), "usable")
         .when(strip_or_empty("payload") == "", "empty")
+        .when(F.expr(may_exceed_parser("payload")), "oversized")
         .otherwise("malformed")
     )
     return responses.withColumn("outcome", outcome)

@@ -20,13 +20,17 @@ from starloom.sources.formats import WRITE_OPTIONS, FileFormat, read_files
 VALID_NAME = re.compile(r"[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*")
 # Written into a table's folder after its data. It holds the format and the schema.
 LAYOUT_FILE = "_layout.json"
+# A writer starts a new file after the rows that Spark's estimate of their width puts at this size.
+MAX_FILE_BYTES = 1 << 30
 
 
 class TableStore:
     """Reads and writes tables as subfolders of ``root``.
 
-    Writing a table again replaces it once the new one is complete, so a failed write loses
-    nothing. Nothing is deleted: the earlier table moves to ``_replaced``, which Spark's readers
+    A table is written again into a numbered folder beside the old one, and the complete version
+    with the highest number is the table. A stop at any step thus leaves the old or the new table
+    readable. Where renaming is safe, the new version then takes the plain name. Nothing is deleted:
+    earlier versions move to ``_replaced`` and failed ones to ``_incomplete``, which Spark's readers
     skip and whose retention is left to the owner of the folder.
     """
 
@@ -36,11 +40,17 @@ class TableStore:
         self._row_counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
-        """Return the folder of a table."""
+        """Return the path that a name stands for."""
         if not VALID_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a table name.")
         return files.join(self.root, name)
 
+    def folder(self, name: str) -> str:
+        """Return the folder with the current files of a table."""
+        versions = self._versions(name)
+        newest_first = (versions[number] for number in sorted(versions, reverse=True))
+        return next(filter(self._is_complete, newest_first), self.path(name))
+
     @property
     def row_counts(self) -> dict[str, int]:
         """Rows by table, for the tables written through this object."""
@@ -48,15 +58,16 @@ class TableStore:
 
     def __contains__(self, name: str) -> bool:
         """Tell whether a write of this table ran to its end."""
-        return files.exists(self.spark, files.join(self.path(name), LAYOUT_FILE))
+        return self._is_complete(self.folder(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with the types and the column order that it was written with."""
-        if name not in self:
+        folder = self.folder(name)
+        if not self._is_complete(folder):
             raise FileNotFoundError(f"There is no complete table {name} in {self.root}.")
-        layout = files.read_json(self.spark, files.join(self.path(name), LAYOUT_FILE))
+        layout = files.read_json(self.spark, files.join(folder, LAYOUT_FILE))
         schema = StructType.fromJson(layout["schema"])
-        table = read_files(self.spark, self.path(name), layout["format"], schema)
+        table = read_files(self.spark, folder, layout["format"], schema)
         return table if table.columns == schema.names else table.select(*map(quoted, schema.names))
 
     def write(
@@ -69,15 +80,16 @@ class TableStore:
     ) -> int:
         """Write a table and return its rows, which are counted on the way out."""
         written = Observation()
+        bound = {"maxRecordsPerFile": str(MAX_FILE_BYTES // rows._jdf.schema().defaultSize())}
         with self._replacing(name) as folder:
             rows.observe(written, *named(rows="count(*)")).write.save(
                 folder,
                 file_format,
                 partitionBy=list(partition_by) or None,
-                **WRITE_OPTIONS[file_format] | options,
+                **WRITE_OPTIONS[file_format] | bound | options,
             )
             layout = {"format": file_format, "schema": rows.schema.jsonValue()}
-            files.write_json(self.spark, files.join(folder, LAYOUT_FILE), layout)
+            files.publish_json(self.spark, files.join(folder, LAYOUT_FILE), layout)
         self._row_counts[name] = written.get["rows"]
         return self._row_counts[name]
 
@@ -117,18 +129,31 @@ class TableStore:
         path = f"{self.path(name)}.json"
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
 
+    def _versions(self, name: str) -> dict[int, str]:
+        """Return a table's folders by their numbers. The one with the plain name is number 0."""
+        parent, _, base = self.path(name).rpartition("/")
+        pattern = re.compile(rf"{re.escape(base)}(?:\.v(\d+))?")
+        found = filter(None, map(pattern.fullmatch, files.list_names(self.spark, parent)))
+        return {int(match[1] or 0): files.join(parent, match[0]) for match in found}
+
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, files.join(folder, LAYOUT_FILE))
+
     @contextmanager
     def _replacing(self, name: str) -> Iterator[str]:
-        """Yield the folder to write a table to, and afterwards put it in an earlier one's place."""
-        final = self.path(name)
-        if not files.exists(self.spark, final):
-            yield final
+        """Yield the folder to write a table to, and afterwards retire its earlier versions."""
+        plain, earlier = self.path(name), self._versions(name)
+        if not earlier:
+            yield plain
             return
-        version = f"{name}-{uuid.uuid4().hex[:12]}"
-        draft = files.join(self.root, "_incoming", version)
-        yield draft
-        files.rename(self.spark, final, files.join(self.root, "_replaced", version))
-        files.rename(self.spark, draft, final)
+        successor = f"{plain}.v{max(earlier) + 1}"
+        yield successor
+        for folder in earlier.values():
+            area = "_replaced" if self._is_complete(folder) else "_incomplete"
+            retired = files.join(self.root, area, f"{name}-{uuid.uuid4().hex[:12]}")
+            files.rename(self.spark, folder, retired)
+        if files.renames_atomically(self.spark, plain):
+            files.rename(self.spark, successor, plain)
 
 
 # Anything that hands out tables by name: a stored star or one that is still a set of plans.

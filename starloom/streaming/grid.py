@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom import files
 from starloom.domains.energy.readings import READING_KEY, latest_values, type_readings
-from starloom.functions.expressions import literal
 from starloom.operators.joins import lookup
 from starloom.sources.changelog import ChangeLogTable
 from starloom.streaming.sinks import start_updates, upsert_batch
@@ -21,26 +20,24 @@ STORED_SCHEMA = """
 
 def current_readings(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored readings. Each commit holds its batch's count of rejected rows."""
-    return ChangeLogTable(spark, files.join(output, "readings"), READING_KEY, STORED_SCHEMA)
+    folder = files.join(output, "readings")
+    return ChangeLogTable(spark, folder, READING_KEY, STORED_SCHEMA, "date(period_start)")
 
 
 def merge_readings(table: ChangeLogTable, readings: DataFrame, batch_id: int) -> None:
     """Merge a batch into the stored table, writing only the readings that it changes.
 
-    Only the stored hours within the batch's span are read, so old history costs nothing.
+    The table is partitioned by day, and only the days that occur in the batch are read.
     """
     typed = type_readings(readings)
     batch = typed.selectExpr(
-        "min(period_start) AS first",
-        "max(period_start) AS last",
+        "collect_set(string(date(period_start))) AS days",
         "count_if(period_start IS NULL OR value IS NULL) AS rejected",
     ).first()
     arrived = latest_values(typed).withColumnRenamed("value", "value_mw")
     revision = "struct(fetched_at, value_mw)"
-    stored = (
-        table.current()
-        .where(f"period_start BETWEEN {literal(batch.first)} AND {literal(batch.last)}")
-        .selectExpr(*READING_KEY, f"{revision} AS stored", "first_fetched_at AS stored_first")
+    stored = table.current(batch.days).selectExpr(
+        *READING_KEY, f"{revision} AS stored", "first_fetched_at AS stored_first"
     )
     changes = (
         lookup(arrived, stored, READING_KEY)

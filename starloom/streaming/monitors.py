@@ -1,8 +1,9 @@
 """Streaming monitors over a service log: indicators, error spikes and the state of jobs.
 
-By default an event counts however late it comes, so the ids of all events stay in Spark's state
-store. Pass ``max_lateness``, such as "6 hours", to let Spark forget older ids and windows and
-ignore events that come later than that. The job tracker always keeps one state row per job.
+By default an event counts however late it comes, so the ids of counted events stay in Spark's state
+store, which is RocksDB unless the session names another. Pass ``max_lateness``, such as "6 hours",
+to let Spark forget older ids and windows and ignore events that come later than that. The job
+tracker always keeps one state row per job, which holds the ids of only its starts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from starloom.sources.changelog import ChangeLogTable
 from starloom.streaming.sinks import start_updates, upsert_batch
 
 SERVICE_WINDOW = ("service_name", "window_start")
+WINDOW_DAY = "date(window_start)"
 SLI_WINDOW = "5 minutes"
 SPIKE_SLIDE = "10 seconds"
 # The latency sketch misplaces a percentile by at most one part in this many.
@@ -44,12 +46,14 @@ JOB_SCHEMA = """
 
 def sli_windows(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored indicators per service and window."""
-    return ChangeLogTable(spark, files.join(output, "sli_windows"), SERVICE_WINDOW, SLI_SCHEMA)
+    folder = files.join(output, "sli_windows")
+    return ChangeLogTable(spark, folder, SERVICE_WINDOW, SLI_SCHEMA, WINDOW_DAY)
 
 
 def error_alerts(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored windows in which a service had too many errors."""
-    return ChangeLogTable(spark, files.join(output, "error_alerts"), SERVICE_WINDOW, ALERT_SCHEMA)
+    folder = files.join(output, "error_alerts")
+    return ChangeLogTable(spark, folder, SERVICE_WINDOW, ALERT_SCHEMA, WINDOW_DAY)
 
 
 def job_states(spark: SparkSession, output: str) -> ChangeLogTable:
@@ -91,15 +95,15 @@ def start_error_alerts(
         .select("service_name", _window_start().alias("window_start"), "error_type", "count")
     )
     spark = log.sparkSession
-    count_keys = [*SERVICE_WINDOW, "error_type"]
-    counts = ChangeLogTable(spark, files.join(output, "error_counts"), count_keys, COUNT_SCHEMA)
+    folder, keys = files.join(output, "error_counts"), [*SERVICE_WINDOW, "error_type"]
+    counts = ChangeLogTable(spark, folder, keys, COUNT_SCHEMA, WINDOW_DAY)
     alerts = error_alerts(spark, output)
 
     def revise(changed: DataFrame, batch_id: int) -> None:
         upsert_batch(counts, changed, batch_id)
-        touched = counts.change_set(str(batch_id))
+        touched_days = counts.current(counts.head.touched)
         revised = (
-            restrict_to_parents(counts.current(), touched, SERVICE_WINDOW)
+            restrict_to_parents(touched_days, counts.last_changes(), SERVICE_WINDOW)
             .groupBy(*SERVICE_WINDOW)
             .agg(
                 *named(
@@ -119,17 +123,17 @@ def start_job_tracker(
 ) -> StreamingQuery:
     """Keep each job's state current. An older event that arrives later never replaces it."""
     latest = f"max(struct({', '.join(EVENT_ORDER)}, job_status, engine_name))"
-    states = (
-        _once(job_events(log), max_lateness, "job_id", "job_status", "engine_name")
-        .groupBy(*JOB)
-        .agg(
-            *named(
-                job_status=f"{latest}.job_status",
-                updated_at=f"{latest}.event_time",
-                engine_name=f"{latest}.engine_name",
-                first_seen_at="min(event_time)",
-                attempts="count_if(job_status = 'processing')",
-            )
+    events = job_events(log)
+    if max_lateness:
+        events = _once(events, max_lateness, "job_id", "job_status", "engine_name")
+    # A copy of an event changes none of these, so other events than starts are not remembered.
+    states = events.groupBy(*JOB).agg(
+        *named(
+            job_status=f"{latest}.job_status",
+            updated_at=f"{latest}.event_time",
+            engine_name=f"{latest}.engine_name",
+            first_seen_at="min(event_time)",
+            attempts="bigint(size(collect_set(if(job_status = 'processing', event_id, NULL))))",
         )
     )
     table = job_states(log.sparkSession, output)

@@ -10,6 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starloom import files
 from starloom.sources.changelog import ChangeLogTable
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+# State lives on disk and not on the heap, and each batch uploads only what it changed.
+STATE_DEFAULTS = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a stream that runs every ``interval`` or, without one, until it has caught up."""
@@ -20,7 +29,13 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 def start_updates(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a stream that hands each micro-batch's new and changed rows to ``handle``."""
+    """Start a stream that hands each micro-batch's new and changed rows to ``handle``.
+
+    The session gets those of ``STATE_DEFAULTS`` that it does not set itself.
+    """
+    settings = stream.sparkSession.conf
+    for name, value in STATE_DEFAULTS.items():
+        settings.set(name, settings.get(name, value))
     return start(stream.writeStream.outputMode("update").foreachBatch(handle), output, interval)
 
 
@@ -31,7 +46,7 @@ def upsert_batch(
     counts: Callable[[], Mapping[str, int]] = dict,
 ) -> None:
     """Commit a micro-batch under its id, so that a replay after a stop adds nothing."""
-    if str(batch_id) in table.labels:
+    if str(batch_id) == table.head.label:
         # The stream's state advances only if the replayed batch is computed to its end.
         changes.write.save(format="noop", mode="append")
     else:

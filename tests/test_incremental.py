@@ -1,15 +1,17 @@
 """Loads that build on stored state: repeats, stops and restarts must not change the result."""
 
+import json
 from datetime import date
 
 import pytest
 
 from starloom import files
 from starloom.domains.awards.deliveries import current_awards, load_deliveries, merge_delivery
+from starloom.domains.games import duckdb_sql as games_sql
 from starloom.domains.games.dimensions import load_developers, load_game_history
 from starloom.domains.sports.scoreboards import backfill, flatten_scoreboards
-from starloom.plans import increments
-from tests.compare import rows_of
+from starloom.sources import changelog
+from tests.compare import assert_matches_sql, rows_of
 
 
 def june(day):
@@ -68,17 +70,45 @@ def test_deliveries_write_only_changes_and_resume(spark, deliveries, tmp_path, s
         (1, {"inserted": 0, "updated": 1, "unchanged": 1, "rejected": 0}),
         (2, {"inserted": 1, "updated": 1, "unchanged": 0, "rejected": 0}),
     ]
-    with pytest.raises(ValueError, match="lies before"):
-        merge_delivery(table, deliveries, june(3))
 
 
-def test_a_staged_backlog_gives_each_day_its_own_rows(spark, deliveries, tmp_path, monkeypatch):
-    monkeypatch.setattr(increments, "MAX_SOURCE_SCANS", 2)
-    backlog = increments.pending_days(current_awards(spark, tmp_path), deliveries, "fetched_on")
-    assert list(backlog) == [june(1), june(2), june(4)]
-    for day, rows in backlog.items():
-        assert rows.inputFiles()
-        assert rows_of(rows) == rows_of(deliveries.where(deliveries.fetched_on == day))
+def test_late_awards_give_the_table_of_a_fresh_build(extract, tmp_path, monkeypatch):
+    slices = [
+        [(1, "back", "x"), (3, "back", "x"), (1, "undo", "x"), (2, "undo", "y"), (3, "old", "x")],
+        [(2, "back", "y"), (2, "undo", "x"), (1, "old", "x"), (1, "new", "z"), (1, None, "z")],
+        [(3, "old", "w"), (4, "back", "x"), (4, "new", "v")],
+    ]
+    records = [
+        {"row_seq": 10 * part + at, "fetched_on": june(day), "award_id": key, "description": text}
+        for part, rows in enumerate(slices)
+        for at, (day, key, text) in enumerate(rows)
+    ]
+    awards = extract("awards", records)
+    monkeypatch.setattr(changelog, "MAX_CHANGE_SETS", 3)
+    for part in (0, 1, 1, 0, 2):
+        resumed = load_deliveries(awards.where(f"row_seq div 10 = {part}"), tmp_path / "resumed")
+    assert resumed.head.version == 7
+    assert rows_of(resumed.current()) == rows_of(load_deliveries(awards, tmp_path / "a").current())
+    columns = ["award_id", "description", "first_loaded_on", "last_changed_on", "versions"]
+    assert rows_of(resumed.current(), *columns) == [
+        ("back", "x", june(1), june(3), 3),
+        ("new", "v", june(1), june(4), 2),
+        ("old", "w", june(1), june(3), 2),
+        ("undo", "x", june(1), june(1), 1),
+    ]
+
+
+def test_game_dimensions_fed_in_slices_equal_a_fresh_build(spark, sample, tmp_path):
+    # Scrambled positions make most rows of the second slice land late.
+    games = sample("game_snapshots").where("extracted_at >= '2025-06-10'")
+    games = games.withColumn("snap_seq", games.snap_seq * 7919 % 100_003)
+    games.write.parquet(str(tmp_path / "game_snapshots.parquet"))
+    for part in ("snap_seq < 50000", "snap_seq >= 50000", "true"):
+        history = load_game_history(games.where(part), tmp_path / "history").current()
+        developers = load_developers(games.where(part), tmp_path / "developers").current()
+    versions = history.select(*history.columns[:6], "is_free", "publishers", "critic_score")
+    assert_matches_sql(versions, games_sql.GAME_DIMENSION_HISTORY, tmp_path)
+    assert_matches_sql(developers, games_sql.DEVELOPER_DIMENSION_UPSERT, tmp_path)
 
 
 def test_a_day_of_only_rejected_rows_is_still_recorded(extract, tmp_path):
@@ -110,6 +140,16 @@ def test_history_opens_a_version_for_a_return_but_closes_none_for_absence(extrac
     ]
 
 
+def test_a_late_correction_removes_the_version_that_it_undoes(extract, tmp_path):
+    games = snapshots(extract, "game_name", [(1, 1, "a"), (2, 1, "typo"), (3, 1, "b"), (2, 1, "a")])
+    load_game_history(games.where("snap_seq < 4"), tmp_path)
+    history = load_game_history(games.where("snap_seq = 4"), tmp_path).current()
+    assert rows_of(history, *history.columns[:6]) == [
+        (1, 1, june(1), june(3), False, "a"),
+        (1, 2, june(3), None, True, "b"),
+    ]
+
+
 def test_developers_are_inserted_overwritten_and_removed(extract, tmp_path):
     credits = [(1, 1, "Gone"), (1, 2, "kept, Still"), (3, 1, "KEPT, kept ,New"), (2, 1, "Late")]
     games = snapshots(extract, "developers", credits)
@@ -138,3 +178,14 @@ def test_a_stopped_backfill_equals_an_unbroken_one(sample, tmp_path, stop_before
     games = backfill(responses, tmp_path)
     assert rows_of(games.current()) == unbroken
     assert games.commits[:1] == finished and len(games.commits) > 1
+
+
+def test_an_event_without_a_real_competition_replaces_no_game(extract):
+    def scoreboard(competition):
+        event = {"id": "g", "status": {"type": {"name": "STATUS_FINAL"}}}
+        return {"payload": json.dumps({"events": [event | {"competitions": [competition]}]})}
+
+    played = {"competitors": [{"homeAway": "home", "score": "99"}]}
+    boards = [scoreboard(played), scoreboard(None), scoreboard("text")]
+    landed = extract("api_responses", boards, feed="scoreboard", request_key="x", http_status=200)
+    assert rows_of(flatten_scoreboards(landed), "home_score") == [(99,)]

@@ -9,10 +9,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starloom import files
 from starloom.session import run_together, scratch_path, stage
-from starloom.sources import manifest, responses
+from starloom.sources import changelog, manifest, responses
+from starloom.sources import store as store_module
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import read_extract, stream_extract
+from starloom.sources.formats import read_csv
 from starloom.sources.store import TableStore
 from starloom.streaming.intake import filed_responses, start_intake
 from tests.compare import by_key, rows_of
@@ -56,6 +59,47 @@ def test_earlier_tables_outlive_failed_and_successful_rewrites(spark, store, tmp
     assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
 
 
+@pytest.mark.parametrize("atomic", [True, False], ids=["file system", "object store"])
+def test_a_stop_at_any_step_of_a_rewrite_leaves_a_table(spark, store, monkeypatch, atomic):
+    rename, allowed = files.rename, []
+
+    def rename_until_stopped(*arguments):
+        allowed.pop()
+        rename(*arguments)
+
+    monkeypatch.setattr(files, "renames_atomically", lambda *_: atomic)
+    for steps in range(2 + atomic):
+        name = f"t{steps}"
+        store.write(name, spark.range(1))
+        allowed[:] = range(steps)
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(files, "rename", rename_until_stopped)
+            store.write(name, spark.range(2))
+        assert store[name].count() == (2 if steps else 1)
+        store.write(name, spark.range(3))
+        assert store[name].count() == 3
+        assert (store.folder(name) == store.path(name)) is atomic
+
+
+def test_files_are_bounded_and_oversized_ones_are_still_hashed(spark, store, monkeypatch, settings):
+    monkeypatch.setattr(store_module, "MAX_FILE_BYTES", 8 * 1000)
+    store.write("facts", spark.range(1001, numPartitions=1))
+    whole = rows_of(manifest.file_checksums(store), "size_bytes", "sha256", "table_name")
+    assert len(whole) == 2
+    settings({"spark.sql.sources.binaryFile.maxLength": str(whole[0][0])})
+    assert rows_of(manifest.file_checksums(store), "size_bytes", "sha256", "table_name") == whole
+
+
+def test_a_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = "".join(f'{n},"say ""{n}"""\n' for n in range(5000))
+    (tmp_path / "flat.csv").write_text(f"n,text\n{lines}")
+    (tmp_path / "broken.csv").write_text(f'n,text\n{lines}x,"two\nlines"\n')
+    flat, broken = (read_csv(spark, tmp_path / name) for name in ("flat.csv", "broken.csv"))
+    assert flat.selectExpr("input_file_block_start()").distinct().count() > 10
+    assert rows_of(broken) == [*rows_of(flat), ("x", "two\nlines")]
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../b", "/a", "*"])
 def test_table_names_cannot_leave_the_store(store, name):
     with pytest.raises(ValueError, match="table name"):
@@ -97,7 +141,7 @@ def test_file_checksums_match_hashlib(spark, store, tmp_path):
     }
 
 
-def test_a_change_log_survives_replays_failures_and_compaction(spark, table, tmp_path):
+def test_a_change_log_survives_replays_and_failures(spark, table, tmp_path):
     def reopen():
         return ChangeLogTable(spark, tmp_path, ["id"], "id int, name string")
 
@@ -111,13 +155,29 @@ def test_a_change_log_survives_replays_failures_and_compaction(spark, table, tmp
         log.commit("three", table("id int, name string", [(9, "lost")]), lambda: {"n": 1 // 0})
 
     log = reopen()
-    assert (log.labels, log.commits[1].counts) == (["one", "two"], {"seen": 2})
+    assert [(c.label, c.counts) for c in log.commits] == [("one", {}), ("two", {"seen": 2})]
     assert rows_of(log.current()) == [(None, "c"), (1, "A")]
-    log.compact()
     log.commit("three", table("id int, name string", [(2, "back")]))
     assert rows_of(reopen().current()) == [(None, "c"), (1, "A"), (2, "back")]
 
 
+def test_compaction_spares_old_sets_and_remembers_removals(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "MAX_CHANGE_SETS", 2)
+    log, expected = ChangeLogTable(spark, tmp_path, ["id"], "id int, n int"), {}
+    for step, key in enumerate([1, 2, 3, -2, -1, 3, 2], 1):
+        change = table("id int, n int, is_removed boolean", [(abs(key), step, key < 0)])
+        log.commit(str(step), change)
+        expected[abs(key)] = step if key > 0 else None
+        assert by_key(log.current(), "id", "n") == {k: n for k, n in expected.items() if n}
+    assert list(log.head.live["0"].values()) == [2, 1, 0]
+    assert log.commits[3].live["0"].keys() <= log.head.live["0"].keys()
+
+    opened, read_json = [], files.read_json
+    monkeypatch.setattr(files, "read_json", lambda *call: opened.append(call) or read_json(*call))
+    assert ChangeLogTable(spark, tmp_path, ["id"], "id int, n int").current().count() == 2
+    assert len(opened) == 1
+
+
 def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
     first, second = (ChangeLogTable(spark, tmp_path, ["id"], "id bigint") for _ in range(2))
     assert second.commits == []
@@ -144,6 +204,17 @@ def test_only_one_whole_json_value_is_usable(extract):
     assert responses.Feed("f", "a int").usable(rows).count() == len(outcomes["usable"])
 
 
+def test_sound_json_beyond_the_parser_is_neither_malformed_nor_dropped(table):
+    payloads = [f'["{"x" * 21_000_000}"]', "[" * 1200 + "]" * 1200, "1" * 1200]
+    rows = table(
+        "response_seq long, feed string, request_key string, http_status int, payload string",
+        [(7, "f", "k", 200, payload) for payload in payloads],
+    ).selectExpr("*", "localtimestamp() AS fetched_at")
+    assert rows_of(responses.with_outcome(rows), "outcome") == [("oversized",)] * 3
+    with pytest.raises(Exception, match="Response 7 exceeds the limits"):
+        responses.Feed("f", "a int").usable(rows).count()
+
+
 def test_a_mistyped_member_is_null_and_harms_no_other(extract):
     feed = responses.Feed("f", "text string, n int, flag boolean, list array<struct<x double>>")
     rows = landed(
@@ -152,7 +223,7 @@ def test_a_mistyped_member_is_null_and_harms_no_other(extract):
         '{"text": 1, "n": "6", "flag": "true", "list": {"x": 1}}',
     )
     bodies = by_key(feed.usable(rows), "response_seq", "body")
-    assert bodies == {1: ("é", 6, True, [(1.0,), (None,), (None,)]), 2: (None,) * 4}
+    assert bodies == {1: ("é", 6, True, [(1.0,), None, (None,)]), 2: (None,) * 4}
 
 
 def test_a_failed_retry_does_not_hide_the_last_good_response(extract):

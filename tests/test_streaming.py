@@ -65,6 +65,21 @@ def test_rejected_readings_are_counted(spark, sample, deliver, tmp_path):
     assert commit.counts["rejected"] == readings.count() - accepted > 0
 
 
+def test_a_batch_reads_no_files_of_other_days(spark, extract, tmp_path):
+    def readings(*values):
+        records = [{"period_text": f"2025-06-0{day}T10", "value_text": mw} for day, mw in values]
+        common = {"ba_code": "A", "data_type": "demand", "fetched_at": "2025-06-09T00:00:00"}
+        return extract("grid_readings", records, **common)
+
+    table = grid.current_readings(spark, tmp_path)
+    grid.merge_readings(table, readings((1, "1"), (2, "2"), (3, "3")), 0)
+    (untouched,) = tmp_path.rglob("part=2025-06-02/*.parquet")
+    # The file is damaged on purpose, so that any read of it would fail.
+    untouched.write_bytes(b"unreadable")
+    grid.merge_readings(table, readings((1, "10"), (3, "30")), 1)
+    assert rows_of(table.current(["2025-06-01", "2025-06-03"]), "value_mw") == [(10,), (30,)]
+
+
 @pytest.mark.parametrize(("max_lateness", "expected"), [(None, (2, 1)), ("1 hour", (1, 0))])
 def test_late_requests_count_unless_lateness_is_limited(
     spark, extract, deliver, tmp_path, max_lateness, expected
@@ -75,6 +90,7 @@ def test_late_requests_count_unless_lateness_is_limited(
     for events in ([early, noon], [late, early, noon]):
         log = extract("service_log", events, kind="request", service_name="s")
         deliver("service_log", log, monitors.start_sli_windows, max_lateness=max_lateness)
+    assert any((tmp_path / "out" / "checkpoint" / "state").rglob("*.changelog"))
     windows = monitors.sli_windows(spark, tmp_path / "out").current()
     assert rows_of(windows, "window_start", "requests", "errors", "p95_ms") == [
         (datetime(2025, 6, 30), *expected, 0),
