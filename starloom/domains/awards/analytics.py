@@ -118,7 +118,7 @@ def vendor_rank_movers(cleaned: DataFrame, limit: int = 5) -> DataFrame:
 
 def amount_summary(cleaned: DataFrame) -> DataFrame:
     """The exact distribution of amounts, with vendor and agency counts, overall and per year."""
-    scoped = _by_scope(cleaned)
+    awards = stage(cleaned.select("fiscal_year", "award_amount", *VENDOR, *AGENCY))
     moments = {
         "total_awards": "count(*)",
         "total_spend": total("award_amount"),
@@ -127,16 +127,14 @@ def amount_summary(cleaned: DataFrame) -> DataFrame:
         "min_award": "double(min(award_amount))",
         "max_award": "double(max(award_amount))",
     }
-    parties = {
-        "unique_vendors": f"count(DISTINCT struct({', '.join(VENDOR)}))",
-        "unique_agencies": f"count(DISTINCT {', '.join(AGENCY)})",
-    }
-    return (
-        scoped.groupBy("scope")
-        .agg(*named(**moments, **parties))
-        .join(exact_quantiles(scoped, "award_amount", AMOUNT_QUANTILES, ["scope"]), "scope", "left")
-        .select("scope", *moments, *AMOUNT_QUANTILES, *parties)
-    )
+    amounts = _by_scope(awards)
+    quantiles = exact_quantiles(amounts, "award_amount", AMOUNT_QUANTILES, ["scope"])
+    summary = amounts.groupBy("scope").agg(*named(**moments)).join(quantiles, "scope", "left")
+    for name, party in {"unique_vendors": VENDOR, "unique_agencies": AGENCY}.items():
+        active = _by_scope(awards.select(*party, "fiscal_year").distinct())
+        counts = active.select("scope", *party).distinct().groupBy("scope").count()
+        summary = summary.join(counts.withColumnRenamed("count", name), "scope")
+    return summary
 
 
 def sketched_quantiles(cleaned: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ def type_awards(awards: DataFrame) -> DataFrame:
 
 
 def clean_awards(awards: DataFrame) -> DataFrame:
-    """Type the awards, trim their names with null as empty text, and add ``record_hash``."""
-    names = ("recipient_name", *AGENCY, "funding_agency")
-    trimmed = type_awards(awards).withColumns({name: strip_or_empty(name) for name in names})
+    """Type the awards, trim their texts with null as empty text, and add ``record_hash``."""
+    texts = ("recipient_name", *AGENCY, "funding_agency", "description")
+    trimmed = type_awards(awards).withColumns({name: strip_or_empty(name) for name in texts})
     return trimmed.withColumn("record_hash", record_hash(*RECORD_IDENTITY))
 
 

@@ -19,29 +19,22 @@ from starloom.functions import dates
 from starloom.functions.expressions import named, one_of
 from starloom.functions.keys import date_key
 from starloom.operators.calendars import observed_days
-from starloom.operators.dimensional import ForeignKey, build_fact, serial_dimension
+from starloom.operators.dimensional import (
+    ForeignKey,
+    build_fact,
+    serial_dimension,
+    with_wide_columns,
+)
 from starloom.operators.selection import stack
 from starloom.plans.runs import JobRun
 from starloom.quality import gates
 from starloom.quality.integrity import Relationship, check_referential_integrity
 from starloom.session import run_together, stage, stage_all
-from starloom.sources.store import TableStore
+from starloom.sources.store import Tables, TableStore
 
 REQUIRED_COLUMNS = ("award_id", "recipient_name", "award_amount", "awarding_agency")
 PARTIES = {"agency": AGENCY, "recipient": VENDOR}
 PLACE = ("place_state", "place_city")
-# Dimensions, gates and KPIs read these many times over, so they are cleaned and staged once.
-ANALYSED_COLUMNS = (
-    "row_seq",
-    "award_id",
-    "award_amount",
-    "start_date",
-    "fiscal_year",
-    "fiscal_quarter",
-    *AGENCY,
-    *VENDOR,
-    *PLACE,
-)
 FACT_COLUMNS = (
     "award_id",
     "award_amount",
@@ -51,7 +44,6 @@ FACT_COLUMNS = (
     "fiscal_year",
     "fiscal_quarter",
     "naics_code",
-    "description",
     "record_hash",
 )
 KPIS = {
@@ -83,8 +75,14 @@ def procurement_dimensions(awards: DataFrame, keys: dict[str, ForeignKey]) -> di
     }
 
 
-def procurement_gates(awards: DataFrame, keys: dict[str, ForeignKey], as_of: date) -> DataFrame:
-    """Score the six gates and their weighted mean."""
+def procurement_fact(awards: DataFrame, keys: dict[str, ForeignKey]) -> DataFrame:
+    """Return one row per award with the ids of its agency and its recipient."""
+    fact = build_fact(awards, list(keys.values()), [*FACT_COLUMNS, "row_seq"])
+    return with_wide_columns(fact, awards, "row_seq", ["description"])
+
+
+def procurement_gates(awards: DataFrame, model: Tables, as_of: date) -> DataFrame:
+    """Score five gates on the awards and one on their written model, with the weighted mean."""
     single_pass = [
         gates.schema_drift(awards.columns, REQUIRED_COLUMNS, keys=["award_id"]),
         gates.freshness("start_date", as_of),
@@ -92,8 +90,8 @@ def procurement_gates(awards: DataFrame, keys: dict[str, ForeignKey], as_of: dat
         gates.uniqueness(RECORD_IDENTITY, 0.95, name="duplicates"),
     ]
     relationships = [
-        Relationship(party, build_fact(awards, [key], []), key.dimension, key.key)
-        for party, key in keys.items()
+        Relationship(party, model["fact_awards"], model[f"dim_{party}"], f"{party}_id")
+        for party in PARTIES
     ]
     results = [
         gates.evaluate(awards, single_pass),
@@ -113,19 +111,21 @@ def run_procurement(
         cleaned = clean_awards(awards.where(one_of("award_type", CONTRACT_TYPES)))
         if fiscal_year is not None:
             cleaned = cleaned.where(F.col("fiscal_year") == fiscal_year)
-        analysed = stage(cleaned.select(*ANALYSED_COLUMNS))
-        keys = party_keys(analysed)
-        tables = {
-            "cleaned_awards": cleaned,
-            "fact_awards": build_fact(cleaned, list(keys.values()), FACT_COLUMNS),
-            **procurement_dimensions(analysed, keys),
-        }
+        cleaned = stage(cleaned)
+
+        def model_and_gate() -> None:
+            keys = party_keys(cleaned)
+            fact = procurement_fact(cleaned, keys)
+            model = {"fact_awards": fact, **procurement_dimensions(cleaned, keys)}
+            run.store.write_all(model, "csv")
+            run.record_gates(procurement_gates(cleaned, run.store, as_of))
+
         run_together(
             spark,
             [
-                lambda: run.store.write_all(tables, "csv"),
-                lambda: run.store.write_derived(analysed, KPIS, "json"),
-                lambda: run.record_gates(procurement_gates(analysed, keys, as_of)),
+                model_and_gate,
+                lambda: run.store.write("cleaned_awards", cleaned, "csv"),
+                lambda: run.store.write_derived(cleaned, KPIS, "json"),
             ],
         )
     return run.store

@@ -14,11 +14,17 @@ from starloom.domains.geography import STATE_NAMES, TERRITORY_NAMES
 from starloom.functions.expressions import named
 from starloom.functions.text import classify, decode, initials
 from starloom.operators.calendars import fiscal_dimension
-from starloom.operators.dimensional import ForeignKey, build_fact, serial_dimension, with_attributes
+from starloom.operators.dimensional import (
+    ForeignKey,
+    build_fact,
+    serial_dimension,
+    with_attributes,
+    with_wide_columns,
+)
 from starloom.operators.ordering import with_serial_id
 from starloom.operators.selection import top_rows
 from starloom.plans.warehouse import FactChecks, Warehouse
-from starloom.sources.store import TableStore
+from starloom.sources.store import Tables, TableStore
 
 # Keywords that mark the type of a recipient. The first type with a match wins.
 RECIPIENT_TYPES = {
@@ -37,7 +43,6 @@ FACT_COLUMNS = (
     "award_type",
     "naics_code",
     "cfda_number",
-    "description",
     "start_date",
     "end_date",
 )
@@ -71,6 +76,18 @@ def location_dimension(typed: DataFrame) -> DataFrame:
     return members.withColumn("state_name", decode("place_state", STATE_NAMES | TERRITORY_NAMES))
 
 
+def awards_fact(typed: DataFrame, star: Tables) -> DataFrame:
+    """Number the award rows and look up their ids in the dimensions of ``star``."""
+    keys = [
+        ForeignKey(star["dim_agency"], "agency_id", AGENCY),
+        ForeignKey(star["dim_recipient"], "recipient_id", ["recipient_name"]),
+        ForeignKey(star["dim_location"], "location_id", LOCATION),
+        ForeignKey(star["dim_date"].where("fiscal_period = 'FY'"), "date_id", ["fiscal_year"]),
+    ]
+    fact = build_fact(with_serial_id(typed, "fact_id", "row_seq"), keys, [*FACT_COLUMNS, "row_seq"])
+    return with_wide_columns(fact, typed, "row_seq", ["description"])
+
+
 def write_star(store: TableStore, awards: DataFrame) -> None:
     """Write the dimensions, then a fact with one row per award row, in a folder per year."""
     typed = type_awards(awards)
@@ -81,14 +98,7 @@ def write_star(store: TableStore, awards: DataFrame) -> None:
         "dim_date": partial(fiscal_dimension, year="fiscal_year"),
     }
     store.write_derived(typed, dimensions)
-    keys = [
-        ForeignKey(store["dim_agency"], "agency_id", AGENCY),
-        ForeignKey(store["dim_recipient"], "recipient_id", ["recipient_name"]),
-        ForeignKey(store["dim_location"], "location_id", LOCATION),
-        ForeignKey(store["dim_date"].where("fiscal_period = 'FY'"), "date_id", ["fiscal_year"]),
-    ]
-    numbered = with_serial_id(typed, "fact_id", "row_seq")
-    store.write("fact_awards", build_fact(numbered, keys, FACT_COLUMNS), partition_by=["date_id"])
+    store.write("fact_awards", awards_fact(typed, store), partition_by=["date_id"])
 
 
 def write_reports(store: TableStore) -> None:

@@ -12,7 +12,7 @@ from starloom.domains.hospitals.feeds import HOSPITALS, MEASURES, hospital_recor
 from starloom.functions.expressions import literal, named, one_of
 from starloom.functions.keys import record_hash
 from starloom.operators.joins import restrict_to_parents
-from starloom.operators.ordering import with_serial_id
+from starloom.operators.ordering import with_record_id
 from starloom.operators.selection import stack
 from starloom.plans.runs import JobRun
 from starloom.quality import gates
@@ -26,7 +26,7 @@ KPIS = {"kpis/rating_comparison": rating_comparison, "kpis/rating_extremes": rat
 
 def hospital_dimension(hospitals: DataFrame) -> DataFrame:
     """Give every hospital record a serial key in landing order. Repeats are left to the gates."""
-    keyed = with_serial_id(hospitals, "hospital_key", "response_seq", then=["position"])
+    keyed = with_record_id(hospitals, "hospital_key", *LANDING_ORDER)
     return keyed.drop(*LANDING_ORDER)
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.domains.operations.events import EVENT_ORDER, IS_SERVER_ERROR, distinct_events
+from starloom.domains.operations.events import EVENT_ORDER, IS_SERVER_ERROR, events_of
 from starloom.functions.expressions import literal, named
 from starloom.functions.numbers import percent, tier
 from starloom.operators.reshape import as_rows
@@ -69,9 +69,10 @@ def indicator_measures(sketch_accuracy: int | None = None) -> dict[str, str]:
 
 def service_indicators(log: DataFrame, recent_requests: int = RECENT_REQUESTS) -> DataFrame:
     """Availability, error rate and exact latency percentiles of each service's latest requests."""
-    requests = distinct_events(log, "request", "http_status", "duration_ms")
+    columns = ["service_name", *EVENT_ORDER, "http_status", "duration_ms"]
+    requests = events_of(log, "request").select(*columns)
     newest_first = [F.desc(name) for name in EVENT_ORDER]
-    recent = top_per_group(requests, ["service_name"], newest_first, recent_requests)
+    recent = top_per_group(requests, ["service_name"], newest_first, recent_requests, distinct=True)
     return recent.groupBy("service_name").agg(*named(**indicator_measures()))
 
 

@@ -120,6 +120,16 @@ def build_fact(
     return rows.select(*(foreign_key.key for foreign_key in foreign_keys), *columns)
 
 
+def with_wide_columns(
+    fact: DataFrame, source: DataFrame, row_key: str, columns: Sequence[str]
+) -> DataFrame:
+    """Replace ``row_key`` by bulky ``columns`` of the rows that a fact was built from.
+
+    Left out until the fact is numbered and keyed, they cross one shuffle instead of one per step.
+    """
+    return fact.join(source.select(row_key, *columns), row_key).drop(row_key)
+
+
 def build_bridge(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Return the distinct combinations of surrogate keys, each hashed from its natural key."""
     hashed = (_hashed_key(rows, columns).alias(name) for name, columns in keys.items())

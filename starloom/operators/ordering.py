@@ -31,13 +31,10 @@ def sum_before(weight: str, groups: Sequence[str], order: str) -> Column:
     return F.zeroifnull(F.sum(weight).over(_earlier_rows(groups, [order])))
 
 
-def with_serial_id(
-    rows: DataFrame, name: str, position: str, then: Sequence[str] = ()
-) -> DataFrame:
+def with_serial_id(rows: DataFrame, name: str, position: str) -> DataFrame:
     """Number the rows from 1 without gaps, in a new first column.
 
-    The order is the non-null integer column ``position``, followed by the columns ``then`` for
-    the few rows that share a position, such as the records of one response.
+    The order is that of the unique, non-null integer column ``position``.
     """
     blocks = rows.withColumn("_block", F.expr(f"ifnull(shiftright({position}, {BLOCK_BITS}), 0)"))
     sizes = blocks.groupBy("_block").count().withColumn("_zone", F.shiftright("_block", ZONE_BITS))
@@ -51,7 +48,7 @@ def with_serial_id(
         .join(zones, "_zone", "left")
         .selectExpr("_block", "_before_zone + _before_block AS _offset")
     )
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position, *then))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
     return (
         blocks.withColumn("_in_block", in_block)
         .join(offsets, "_block", "left")
@@ -60,6 +57,17 @@ def with_serial_id(
     )
 
 
+def with_record_id(records: DataFrame, name: str, parent: str, index: str) -> DataFrame:
+    """Number the records of whole exploded lists from 1, by ``parent`` and their ``index`` from 0.
+
+    Only the lengths of the lists are sorted and summed, never the records.
+    """
+    lengths = records.groupBy(parent).agg(*named(_length="count(*)"))
+    offsets = with_running_values(lengths, [], [parent], {"_offset": "_length"})
+    numbered = records.join(offsets, parent)
+    return numbered.select(F.expr(f"_offset + {index} + 1").alias(name), *records.columns)
+
+
 def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     """Number rows that have no order from 1 without gaps, and without shuffling them.
 

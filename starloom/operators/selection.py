@@ -22,17 +22,25 @@ FAN_IN = 256
 
 
 def top_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Order, limit: int, place: str = "place"
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    limit: int,
+    place: str = "place",
+    distinct: bool = False,
 ) -> DataFrame:
     """Keep each group's first ``limit`` rows and number them from 1 in ``place``.
 
     No task sees a whole group: small limits are applied before the shuffle, and large ones to
-    salted slices of the group first.
+    salted slices of the group first. With ``distinct``, copies of a row count once; they share a
+    slice, so dropping them costs no shuffle of its own.
     """
-    if limit > MAP_SIDE_LIMIT:
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if limit > MAP_SIDE_LIMIT or distinct:
+        slices = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         while slices > 1:
             salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {slices})"))
+            if distinct:
+                salted = salted.repartition(*groups, "_salt").distinct()
             rows = _leading(salted, [*groups, "_salt"], order, limit, place).drop("_salt", place)
             slices //= FAN_IN
     return _leading(rows, groups, order, limit, place)

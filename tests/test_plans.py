@@ -4,12 +4,19 @@ import re
 
 import pytest
 
+from starloom.domains.awards import procurement, warehouse
+from starloom.domains.awards.cleaning import clean_awards, type_awards
 from starloom.domains.awards.queries import agency_spending_growth
 from starloom.domains.financials.queries import company_period_ratios
+from starloom.domains.hospitals.feeds import hospital_records
+from starloom.domains.hospitals.job import hospital_dimension
+from starloom.domains.operations.objectives import service_indicators
 from starloom.domains.sports.scoreboards import flatten_scoreboards
 from starloom.operators.joins import lookup
 from starloom.operators.selection import last_per_key
 from starloom.quality import gates
+from starloom.sources.store import TableStore
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -71,3 +78,47 @@ def test_a_payload_is_parsed_once_and_only_for_the_wanted_request(sample, plan_o
     plan = plan_of(flatten_scoreboards(responses).where(f"league = '{league}'"))
     assert plan.count("parseJson") == 1
     assert f"EqualTo(request_key,{league})" in plan
+
+
+def shuffled_columns(result):
+    """Return the columns that each shuffle of a plan carries."""
+    pending, shuffles = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    return shuffles
+
+
+@pytest.fixture
+def large_tables(settings):
+    """Plans every join as if both its sides were too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+def test_descriptions_cross_one_shuffle_on_their_way_into_a_fact(
+    spark, sample, tmp_path, large_tables
+):
+    awards, star = sample("awards"), TableStore(spark, tmp_path)
+    warehouse.write_star(star, awards)
+    cleaned = clean_awards(awards)
+    for fact in (
+        warehouse.awards_fact(type_awards(awards), star),
+        procurement.procurement_fact(cleaned, procurement.party_keys(cleaned)),
+    ):
+        assert sum("description" in columns for columns in shuffled_columns(fact)) == 1
+
+
+def test_one_shuffle_drops_copies_of_requests_and_cuts_them(sample, large_tables):
+    shuffles = shuffled_columns(service_indicators(sample("service_log")))
+    assert ["_salt" in columns for columns in shuffles] == [False, True]
+
+
+def test_hospitals_are_numbered_without_sorting_their_records(sample, plan_of):
+    records = hospital_records(sample("api_responses"))
+    numbered = hospital_dimension(records)
+    assert "row_number" not in plan_of(numbered)
+    landed = rows_of(records, "response_seq", "position", "facility_id")
+    expected = [(key, row[-1]) for key, row in enumerate(landed, 1)]
+    assert rows_of(numbered, "hospital_key", "facility_id") == expected
