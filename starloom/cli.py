@@ -16,21 +16,27 @@ from starloom.catalog import ready_made_queries
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.procurement import run_procurement
 from starloom.domains.awards.search import run_search_etl
+from starloom.domains.crypto.chains import load_chains
 from starloom.domains.crypto.feeds import load_candles
 from starloom.domains.crypto.snapshots import EXCHANGE_SNAPSHOT
 from starloom.domains.energy.forecast import run_demand_forecast
+from starloom.domains.energy.interchange import load_interchange
 from starloom.domains.energy.renewables import run_renewable_penetration
+from starloom.domains.energy.warehouse import load_hourly_demand
 from starloom.domains.financials.cohort import run_filing_cohort
 from starloom.domains.financials.feeds import extract_company_facts
 from starloom.domains.financials.profiles import run_company_profiles
 from starloom.domains.games.dimensions import load_developers, load_game_history
 from starloom.domains.games.snapshot import load_tags
+from starloom.domains.games.studios import load_studios
 from starloom.domains.hospitals.job import run_hospital_quality
 from starloom.domains.markets.fx import run_conversion
 from starloom.domains.media.warehouse import load_from_files
 from starloom.domains.portfolio.verticals import VERTICALS, run_verticals
 from starloom.domains.portfolio.views import WAREHOUSES
+from starloom.domains.prescriptions.aggregates import load_drug_utilization, load_prescriber_years
 from starloom.domains.prescriptions.intake import ingest_yearly_files
+from starloom.domains.sports.player_star import load_players
 from starloom.domains.sports.scoreboards import backfill
 from starloom.domains.vulnerabilities.job import run_vulnerability_priority
 from starloom.plans.etl import EtlConfig, run_csv_etl
@@ -78,6 +84,10 @@ OPTIONS = {
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--leagues": {"nargs": "+", "help": "only these leagues"},
     "--max-lateness": {"help": "ignore events that come later than this, such as '6 hours'"},
+    "--multi-line": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether CSV values hold line breaks; saves a scan",
+    },
     "--refresh": {"action": "store_true", "help": "write again even if the output is complete"},
     "--states": {"nargs": "+", "help": "only these states"},
     "--targets": {"nargs": "+", "help": "the currencies to convert into"},
@@ -94,13 +104,20 @@ COMMANDS = {
     "company-profiles": Command(run_company_profiles, ["filing_facts", "price_bars"]),
     "fx-conversion": Command(run_conversion, ["filing_facts", "fx_rates"], ["--targets"]),
     "hospital-quality": Command(run_hospital_quality, [RESPONSES], ["--as-of", "--states"]),
-    "prescriber-intake": Command(ingest_yearly_files, options=["--years"]),
+    "prescriber-intake": Command(ingest_yearly_files, options=["--years", "--multi-line"]),
+    "prescriber-years": Command(load_prescriber_years, ["prescriptions"]),
+    "drug-utilization": Command(load_drug_utilization, ["prescriptions"]),
+    "hourly-demand": Command(load_hourly_demand, ["grid_readings"]),
+    "interchange": Command(load_interchange, ["grid_interchange", "grid_readings"]),
     "renewables": Command(run_renewable_penetration, ["grid_readings"]),
     "demand-forecast": Command(run_demand_forecast, ["grid_readings"], ["--day"]),
     "vulnerabilities": Command(run_vulnerability_priority, [RESPONSES], ["--as-of"]),
     "game-history": Command(load_game_history, ["game_snapshots"]),
     "developers": Command(load_developers, ["game_snapshots"]),
     "scoreboard-backfill": Command(backfill, [RESPONSES], ["--leagues"]),
+    "players": Command(load_players, [RESPONSES, "match_results"]),
+    "studios": Command(load_studios, ["game_snapshots"]),
+    "chains": Command(load_chains, ["coin_markets"]),
     "candles": Command(load_candles, [RESPONSES]),
     "game-tags": Command(load_tags, [RESPONSES]),
     "csv-etl": Command(run_csv_etl, options=["--config"]),

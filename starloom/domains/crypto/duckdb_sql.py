@@ -105,11 +105,26 @@ FROM parts GROUP BY quote_date
 
 PRICE_CHANGE_DISTRIBUTION = f"""WITH {QUOTES}
 SELECT lower_edge, upper_edge, count(coin_id) AS quotes
-FROM (VALUES (-100, -10), (-10, -5), (-5, 0), (0, 5), (5, 10), (10, 100)) b(lower_edge, upper_edge)
-LEFT JOIN quotes ON coalesce(change, 0) > lower_edge AND coalesce(change, 0) <= upper_edge
+FROM (VALUES (NULL, -100), (-100, -10), (-10, -5), (-5, 0), (0, 5), (5, 10), (10, 100), (100, NULL),
+             (NULL, NULL)) b(lower_edge, upper_edge)
+LEFT JOIN quotes ON if(coalesce(lower_edge, upper_edge) IS NULL, change IS NULL,
+  change > coalesce(lower_edge, '-inf'::double) AND change <= coalesce(upper_edge, 'inf'::double))
 GROUP BY ALL
 """
 
+CHAIN_MARKET_LOAD = f"""WITH {QUOTES},
+hosted AS (
+  SELECT *, count(*) OVER (PARTITION BY chain_id) AS hosted_coins
+  FROM (SELECT DISTINCT ON (coin_id) coin_id, platform AS chain_id FROM coins ORDER BY quote_seq)
+), days AS (SELECT quote_date, sum(market_cap) AS whole FROM quotes GROUP BY ALL)
+SELECT chain_id, quote_date, {hashed("'chain'", "chain_id")} AS chain_key, hosted_coins,
+       count(*) AS quoted_coins, coalesce(sum(market_cap), 0) AS total_market_cap,
+       coalesce(sum(total_volume), 0) AS total_volume,
+       total_market_cap / nullif(whole, 0) AS cap_share
+FROM quotes JOIN hosted USING (coin_id) JOIN days USING (quote_date)
+WHERE chain_id <> '' GROUP BY chain_id, quote_date, hosted_coins, whole
+"""
+
 ROLLING_VOLATILITY = f"""WITH {QUOTES},
 series AS (
   SELECT coin_id, quote_date,

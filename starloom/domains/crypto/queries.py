@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.crypto import analytics, feeds
+from starloom.domains.crypto import analytics, chains, feeds
 from starloom.domains.crypto.quotes import daily_quotes
 from starloom.domains.crypto.snapshots import COIN_SNAPSHOT, EXCHANGE_SNAPSHOT
 from starloom.domains.crypto.warehouse import WAREHOUSE
@@ -50,7 +50,7 @@ def coin_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     star = COIN_SNAPSHOT.run(
         _markets(spark, data_dir), _responses(spark, data_dir), output=scratch_path(spark, "coins")
     )
-    return with_attributes(star[COIN_SNAPSHOT.fact], coin_id=star["dim_coin"]).select(
+    return with_attributes(star[COIN_SNAPSHOT.fact], coin_id=star["coin_listings"]).select(
         "coin_id",
         "date_key",
         "coin_key",
@@ -69,7 +69,8 @@ def exchange_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily exchange snapshot and return its fact with each exchange's attributes."""
     output = scratch_path(spark, "exchanges")
     star = EXCHANGE_SNAPSHOT.run(_responses(spark, data_dir), output=output)
-    return with_attributes(star[EXCHANGE_SNAPSHOT.fact], exchange_id=star["dim_exchange"]).select(
+    fact = star[EXCHANGE_SNAPSHOT.fact]
+    return with_attributes(fact, exchange_id=star["exchange_listings"]).select(
         "exchange_id",
         "date_key",
         "exchange_key",
@@ -126,3 +127,9 @@ def exchange_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten exchanges with the most volume."""
     return analytics.exchange_leaders(feeds.daily_exchanges(_responses(spark, data_dir)))
+
+
+def chain_market_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain job and return each chain's daily cap, volume and market share."""
+    store = chains.load_chains(_markets(spark, data_dir), scratch_path(spark, "chains"))
+    return store[chains.MARKET_TABLE]

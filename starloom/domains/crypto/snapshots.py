@@ -1,4 +1,8 @@
-"""The daily coin and exchange snapshots."""
+"""The daily coin and exchange snapshots.
+
+Ids that differ only in case or padding share a key. A dimension has one row per key, that of its
+least id, and a table of listings beside it describes every id.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,7 @@ from starloom.operators.dimensional import (
     hashed_dimension,
 )
 from starloom.operators.joins import enrich
+from starloom.operators.selection import first_per_key
 from starloom.plans.snapshot import SnapshotJob
 from starloom.session import stage
 
@@ -53,7 +58,8 @@ def coin_star(markets: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
     )
     links = {"coin_key": ["coin_id"], "category_key": ["category"]}
     return {
-        "dim_coin": coins,
+        "dim_coin": first_per_key(coins, ["coin_key"], ["coin_id"]),
+        "coin_listings": coins,
         "dim_category": hashed_dimension(tagged, "category_key", ["category"]),
         "bridge_coin_category": build_bridge(tagged, links),
         "fact_coin_metrics": fact,
@@ -66,8 +72,10 @@ def exchange_star(responses: DataFrame) -> dict[str, DataFrame]:
     key = surrogate_key("exchange_id").alias("exchange_key")
     day = date_key("snapshot_date").alias("date_key")
     measures = ["trust_score", "trust_score_rank", "volume_btc"]
+    listings = exchange_directory(daily).select(key, "*")
     return {
-        "dim_exchange": exchange_directory(daily).select(key, "*"),
+        "dim_exchange": first_per_key(listings, ["exchange_key"], ["exchange_id"]),
+        "exchange_listings": listings,
         "fact_exchange_metrics": daily.select("exchange_id", day, key, *measures),
     }
 

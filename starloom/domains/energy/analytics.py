@@ -63,12 +63,24 @@ def daily_generation(typed: DataFrame) -> DataFrame:
 
 def hourly_profile(typed: DataFrame) -> DataFrame:
     """Demand by hour of the day per authority, and for the whole grid under a null ``ba_code``."""
-    mean_hour = "avg(avg_demand) OVER (PARTITION BY ba_code)"
+    return _load_profile(typed, "hour_of_day", "hour(period_start)", factor="peak_factor")
+
+
+def weekday_profile(typed: DataFrame) -> DataFrame:
+    """Like ``hourly_profile``, by day of the week from 0 for Monday."""
+    days = _load_profile(typed, "day_of_week", "weekday(period_start)", factor="day_factor")
+    keys = ["ba_code", "day_of_week"]
+    return days.select(*keys, *named(is_weekend="day_of_week >= 5"), *days.drop(*keys).columns)
+
+
+def _load_profile(typed: DataFrame, slot: str, slot_of: str, factor: str) -> DataFrame:
+    """Describe demand per recurring slot of time, with its ``factor`` over the mean slot."""
+    mean_slot = "avg(avg_demand) OVER (PARTITION BY ba_code)"
     return (
         typed.where(IS_DEMAND)
-        .groupBy("ba_code", *named(hour_of_day="hour(period_start)"))
+        .groupBy("ba_code", F.expr(slot_of).alias(slot))
         .agg(*named(count="count(value)", sum="sum(value)", min="min(value)", max="max(value)"))
-        .groupingSets([["ba_code", "hour_of_day"], ["hour_of_day"]], "ba_code", "hour_of_day")
+        .groupingSets([["ba_code", slot], [slot]], "ba_code", slot)
         .agg(
             *named(
                 reading_count="sum(count)",
@@ -78,8 +90,8 @@ def hourly_profile(typed: DataFrame) -> DataFrame:
                 max_demand="max(max)",
             )
         )
-        .where("hour_of_day IS NOT NULL AND reading_count > 0")
-        .withColumn("peak_factor", F.expr(f"try_divide(avg_demand, {mean_hour})"))
+        .where(f"{slot} IS NOT NULL AND reading_count > 0")
+        .withColumn(factor, F.expr(f"try_divide(avg_demand, {mean_slot})"))
     )
 
 

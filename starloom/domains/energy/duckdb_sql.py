@@ -32,6 +32,49 @@ SELECT ba_code, reading_date,
 FROM generation WHERE period_start IS NOT NULL GROUP BY ba_code, reading_date
 """
 
+WEEKDAY_LOAD_PROFILE = f"""{READINGS},
+known AS (
+  SELECT *, (isodow(period_start) - 1)::int AS day_of_week FROM demand
+  WHERE period_start IS NOT NULL AND x IS NOT NULL
+)
+SELECT ba_code, day_of_week, day_of_week IN (5, 6) AS is_weekend, count(*) AS reading_count,
+       sum(x) AS total_demand, avg(x) AS avg_demand, min(x) AS min_demand, max(x) AS max_demand,
+       avg(x) / nullif(avg(avg(x)) OVER (PARTITION BY ba_code), 0) AS day_factor
+FROM known GROUP BY day_of_week, ROLLUP (ba_code)
+"""
+
+GRID_INTERCHANGE_LOAD = f"""
+WITH flows AS (
+  SELECT ba_code, neighbor_code, {valid_hour("period_text")} AS hour, {number("value_text")} AS x
+  FROM grid_interchange WHERE neighbor_code IS NOT NULL AND hour IS NOT NULL AND x IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY ba_code, neighbor_code, hour ORDER BY fetched_at DESC, x DESC) = 1
+), regions AS (SELECT ba_code AS code, min(ba_region) AS area FROM grid_readings GROUP BY ALL)
+SELECT coalesce(own.area, 'Unknown') AS region, coalesce(other.area, 'Unknown') AS neighbor_region,
+       hour::date AS flow_date, count(*) AS flow_count,
+       count(DISTINCT (ba_code, neighbor_code)) AS tie_count, sum(if(x > 0, x, 0)) AS export_mwh,
+       sum(if(x < 0, -x, 0)) AS import_mwh, sum(x) AS net_export_mwh
+FROM flows LEFT JOIN regions own ON own.code = ba_code
+LEFT JOIN regions other ON other.code = neighbor_code GROUP BY ALL
+"""
+
+GRID_CAPACITY_FACTORS = f"""{READINGS},
+output AS (
+  SELECT DISTINCT ON (ba_code, fueltype, period_start) * FROM generation
+  WHERE fueltype IS NOT NULL AND period_start IS NOT NULL AND x IS NOT NULL
+  ORDER BY fetched_at DESC, x DESC
+), rated AS (
+  SELECT *, (SELECT arg_max(nameplate_mw, (effective_date, capacity_seq)) FROM grid_capacity c
+             WHERE c.ba_code = output.ba_code AND c.fueltype = output.fueltype
+               AND effective_date <= reading_date AND nameplate_mw > 0) AS rating
+  FROM output
+)
+SELECT ba_code, fueltype, count(*) AS hours, sum(x) AS generation_mwh, count(rating) AS rated_hours,
+       arg_max(rating, period_start) AS nameplate_mw,
+       sum(x) FILTER (rating > 0) / sum(rating) AS capacity_factor, max(x / rating) AS peak_use
+FROM rated GROUP BY ALL
+"""
+
 PENETRATION_SUMMARY = f"""
 SELECT ba_code, count(*) AS days, avg(renewable_pct) AS avg_renewable_pct,
        min(renewable_pct) AS min_renewable_pct, max(renewable_pct) AS max_renewable_pct,

@@ -34,6 +34,8 @@ CLEAN_FUELS = ("NUC", "SUN", "WND", "WAT", "GEO", "BAT")
 IS_RENEWABLE = one_of("fueltype", FUEL_CATEGORIES["Renewable"])
 IS_STORAGE = one_of("fueltype", FUEL_CATEGORIES["Storage"])
 IS_CLEAN = one_of("fueltype", CLEAN_FUELS)
+# The clean share of generation goes by where energy comes from, so storage is no part of it.
+IS_CLEAN_SOURCE = one_of("fueltype", FUEL_CATEGORIES["Renewable"] + FUEL_CATEGORIES["Nuclear"])
 
 
 def describe_fuels(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made queries over the ``grid_readings`` extract."""
+"""Ready-made queries over grid readings, capacities and metered flows."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.energy import analytics, forecast, renewables, series
+from starloom.domains.energy import analytics, capacity, forecast, interchange, renewables, series
 from starloom.domains.energy.readings import type_readings
-from starloom.domains.energy.warehouse import WAREHOUSE, described_readings
-from starloom.session import scratch_path, stage
+from starloom.domains.energy.warehouse import (
+    HOURLY_PROFILE,
+    WAREHOUSE,
+    described_readings,
+    load_hourly_demand,
+)
+from starloom.session import scratch_path
 from starloom.sources.extracts import EXTRACTS_AS_OF, read_extract
-from starloom.sources.store import TableStore
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +97,27 @@ def daily_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily shape of demand. The rows per authority are stored as an aggregate table."""
-    profile = stage(analytics.hourly_profile(_typed(spark, data_dir)))
-    store = TableStore(spark, scratch_path(spark, "hourly-demand"))
-    store.write("agg_hourly_demand", profile.where("ba_code IS NOT NULL"))
-    return profile
+    output = scratch_path(spark, "hourly-demand")
+    return load_hourly_demand(_readings(spark, data_dir), output)[HOURLY_PROFILE]
+
+
+def weekday_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly shape of demand, for each authority and for the whole grid."""
+    return analytics.weekday_profile(_typed(spark, data_dir))
+
+
+def grid_interchange_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the interchange job and return the daily exports and imports between regions."""
+    reports = read_extract(spark, data_dir, "grid_interchange")
+    output = scratch_path(spark, "interchange")
+    store = interchange.load_interchange(reports, _readings(spark, data_dir), output)
+    return store[interchange.BALANCE_TABLE]
+
+
+def grid_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each authority's output per fuel, against the nameplate capacity in force at the time."""
+    nameplates = read_extract(spark, data_dir, "grid_capacity")
+    return capacity.capacity_factors(_typed(spark, data_dir), nameplates)
 
 
 def regional_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:

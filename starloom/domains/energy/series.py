@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.domains.energy.fuels import IS_CLEAN, IS_STORAGE
+from starloom.domains.energy.fuels import IS_CLEAN_SOURCE, IS_STORAGE
 from starloom.domains.energy.readings import (
     IS_DEMAND,
     IS_GENERATION,
@@ -85,10 +85,11 @@ def missing_intervals(typed: DataFrame) -> DataFrame:
 def stability_indicators(typed: DataFrame) -> DataFrame:
     """Operating measures per authority, from the latest revision of every reading.
 
-    Stability is the spread of demand and its ramps between adjacent hours. Interchange is
+    Stability is the spread of demand and its ramps between adjacent hours. Implied interchange is
     generation minus demand in the hours that have both, so exports are positive. Peak shaving
-    compares the afternoon peak with the other hours and shows how much of it storage covered. The
-    readings hold no nameplate capacity, so the best hour's output stands in for it.
+    compares the afternoon peak with the other hours and shows how much of it storage covered.
+    Capacity use is mean output over that of the best hour, and the clean share is that of renewable
+    and nuclear generation. ``capacity`` and ``interchange`` have the measured counterparts.
     """
     hours = (
         latest_values(typed.where(IS_MEASURED))
@@ -97,7 +98,7 @@ def stability_indicators(typed: DataFrame) -> DataFrame:
             *named(
                 demand=f"max(value) FILTER (WHERE {IS_DEMAND} AND value > 0)",
                 generation=f"sum(value) FILTER (WHERE {IS_GENERATION})",
-                clean=total(f"if({IS_GENERATION} AND {IS_CLEAN}, value, 0)"),
+                clean=total(f"if({IS_GENERATION} AND {IS_CLEAN_SOURCE}, value, 0)"),
                 storage=total(f"if({IS_GENERATION} AND {IS_STORAGE}, value, 0)"),
             )
         )
@@ -122,10 +123,10 @@ def stability_indicators(typed: DataFrame) -> DataFrame:
                 max_ramp_pct="100 * max(ramp)",
                 peak_to_off_peak=f"try_divide(avg(demand) {at_peak}, avg(demand) {off_peak})",
                 peak_storage_pct=percent(f"sum(storage) {at_peak}", f"sum(demand) {at_peak}"),
-                net_interchange_mwh="sum(surplus)",
+                implied_interchange_mwh="sum(surplus)",
                 self_sufficiency=f"try_divide(sum(generation) {paired}, sum(demand) {paired})",
                 deficit_hours="count_if(surplus < 0)",
-                capacity_factor="try_divide(avg(generation), max(generation))",
+                mean_to_peak_output="try_divide(avg(generation), max(generation))",
                 clean_pct=percent("sum(clean)", "sum(generation)"),
             )
         )

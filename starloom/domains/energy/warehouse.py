@@ -22,6 +22,7 @@ from starloom.operators.dimensional import ForeignKey, build_fact, with_attribut
 from starloom.operators.ordering import with_row_id
 from starloom.operators.reshape import constant_table
 from starloom.operators.selection import top_rows
+from starloom.plans.runs import JobRun
 from starloom.plans.warehouse import FactChecks, Warehouse
 from starloom.sources.store import Tables, TableStore
 
@@ -40,6 +41,7 @@ ANALYTICS = {
     "analytics/regional_energy_balance": analytics.energy_balance,
 }
 LEADERS = 20
+HOURLY_PROFILE = "analytics/hourly_load_profile"
 
 
 def authority_dimension(typed: DataFrame) -> DataFrame:
@@ -110,6 +112,14 @@ def write_reports(store: TableStore) -> None:
     store.write_all(leaders, "csv")
 
 
+def load_hourly_demand(readings: DataFrame, output: str) -> TableStore:
+    """Write the daily shape of demand, and its rows per authority as an aggregate table."""
+    with JobRun(readings.sparkSession, "hourly_demand", output) as run:
+        run.store.write(HOURLY_PROFILE, analytics.hourly_profile(type_readings(readings)))
+        run.store.write("agg_hourly_demand", run.store[HOURLY_PROFILE].where("ba_code IS NOT NULL"))
+    return run.store
+
+
 WAREHOUSE = Warehouse(
     domain="energy",
     inputs=("grid_readings",),

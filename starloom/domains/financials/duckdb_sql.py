@@ -192,6 +192,76 @@ SELECT * FROM ratios
 WHERE list_count(list_value(*COLUMNS(* EXCLUDE (cik, fiscal_year, fiscal_period)))) > 0
 """
 
+_CAPITAL = {name: _QUANTITIES[name] for name in ("assets", "liquid", "due", "debt", "equity")} | {
+    "operating": "OperatingIncomeLoss|OperatingIncome",
+    "long_debt": "LongTermDebt|LongTermDebtNoncurrent",
+    "inflow": "NetCashProvidedByUsedInOperatingActivities",
+    "capex": "PaymentsToAcquirePropertyPlantAndEquipment",
+}
+COMPANY_CAPITAL_MEASURES = f"""
+SELECT cik, fiscal_year, fiscal_period, liquid - due AS working_capital,
+       debt + equity AS invested_capital, inflow - capex AS free_cash_flow,
+       if(assets > 0, 100 * long_debt / assets, NULL) AS long_term_debt_ratio,
+       if(invested_capital > 0, 100 * operating / invested_capital, NULL) AS roic
+FROM (SELECT cik, fiscal_year, fiscal_period, {_first_values("concept", _CAPITAL)}
+      FROM {_PERIODIC} AND fiscal_year IS NOT NULL GROUP BY ALL)
+WHERE coalesce(working_capital, invested_capital, free_cash_flow, long_term_debt_ratio) IS NOT NULL
+"""
+
+FINANCIALS_RUN_SUMMARY = f"""
+WITH ratios AS (SELECT * EXCLUDE (cik, fiscal_year, fiscal_period) FROM ({COMPANY_PERIOD_RATIOS})),
+sizes AS (
+  SELECT count(*) AS fact_financials, count(DISTINCT cik) AS dim_company,
+         count(DISTINCT (concept, taxonomy)) AS dim_metric,
+         count(DISTINCT (fiscal_year, fiscal_period)) FILTER (fiscal_year IS NOT NULL) AS dim_date
+  FROM {_PERIODIC}
+)
+SELECT 'table' AS section, name AS item, value AS row_count, NULL::double AS coverage_pct
+FROM (UNPIVOT sizes ON COLUMNS(*))
+UNION ALL
+SELECT 'kpi', name, value, 100 * value / greatest(1, (SELECT count(*) FROM ratios))
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM ratios) ON COLUMNS(*))
+"""
+
+COMPANY_EFFICIENCY_RATIOS = """
+WITH figures AS (
+  SELECT *, upper(unit) AS currency, start_date IS NOT NULL AS annual,
+         CASE WHEN concept SIMILAR TO 'Revenues|SalesRevenueNet|RevenuesNetOfInterestExpense'
+                OR concept = 'RevenueFromContractWithCustomerExcludingAssessedTax' THEN 'sales'
+              WHEN concept SIMILAR TO 'CostOf(GoodsAndServicesSold|Revenue|GoodsSold)' THEN 'cost'
+              WHEN concept SIMILAR TO 'OperatingIncome(Loss)?' THEN 'operating'
+              WHEN concept SIMILAR TO 'NetIncome(Loss)?|ProfitLoss' THEN 'net'
+              WHEN concept = 'InventoryNet' THEN 'stock' END AS figure,
+         (coalesce(filed, '0001-01-01'), fact_seq) AS recency
+  FROM filing_facts
+  WHERE taxonomy = 'us-gaap' AND unit SIMILAR TO '[A-Za-z]{3}' AND end_date IS NOT NULL
+    AND coalesce(end_date - start_date BETWEEN 100 AND 399, true)
+    AND figure IS NOT NULL AND fact_value IS NOT NULL
+), years AS (
+  SELECT cik, currency, end_date AS period_end, min(fiscal_year) FILTER (annual) AS fiscal_year,
+         arg_max(fact_value, recency) FILTER (figure = 'sales') AS sales,
+         arg_max(fact_value, recency) FILTER (figure = 'cost') AS cost,
+         arg_max(fact_value, recency) FILTER (figure = 'operating') AS operating,
+         arg_max(fact_value, recency) FILTER (figure = 'net') AS net,
+         arg_max(fact_value, recency) FILTER (figure = 'stock') AS stock
+  FROM figures GROUP BY ALL
+), notes AS (
+  PIVOT (SELECT *, upper(unit) AS currency FROM filing_notes WHERE amount IS NOT NULL)
+  ON item IN ('receivables', 'payables', 'depreciation', 'dividends')
+  USING arg_max(amount, note_seq) GROUP BY cik, fiscal_year, currency
+)
+SELECT cik, fiscal_year, currency, period_end,
+       if(receivables > 0, sales / receivables, NULL) AS receivables_turnover,
+       if(payables > 0, cost / payables, NULL) AS payables_turnover,
+       if(sales > 0 AND cost > 0, 365 * (receivables / sales + (stock - payables) / cost), NULL)
+         AS cash_conversion_days,
+       operating + depreciation AS ebitda, if(net > 0, dividends / net, NULL) AS payout_ratio
+FROM (SELECT DISTINCT ON (cik, fiscal_year, currency) * FROM years ORDER BY period_end DESC)
+JOIN notes USING (cik, fiscal_year, currency)
+WHERE coalesce(receivables_turnover, payables_turnover, cash_conversion_days, ebitda, payout_ratio)
+  IS NOT NULL
+"""
+
 _CATEGORIES = {
     "Income Statement": "revenue|sales|income|expense|cost|profit|loss|earning",
     "Balance Sheet - Assets": "asset|cash|inventory|receivable|property|equipment",

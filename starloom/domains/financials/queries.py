@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.domains.financials import cohort, feeds, profiles, quality, valuation
+from starloom.domains.financials.efficiency import efficiency_ratios
 from starloom.domains.financials.facts import clean_facts, periodic_facts
-from starloom.domains.financials.ratios import period_ratios
-from starloom.domains.financials.warehouse import WAREHOUSE
-from starloom.domains.markets.prices import daily_prices
+from starloom.domains.financials.ratios import capital_measures, period_ratios
+from starloom.domains.financials.warehouse import WAREHOUSE, star_summary
 from starloom.operators.dimensional import with_attributes
 from starloom.plans.runs import GATES_TABLE
 from starloom.session import scratch_path
@@ -138,5 +138,20 @@ def latest_annual_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuation multiples and turnover ratios per company."""
-    prices = daily_prices(read_extract(spark, data_dir, "price_bars"))
-    return valuation.multiples(_facts(spark, data_dir), prices)
+    return valuation.multiples(_facts(spark, data_dir), read_extract(spark, data_dir, "price_bars"))
+
+
+def company_capital_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working and invested capital, free cash flow, debt ratio and return, per fiscal period."""
+    return capital_measures(periodic_facts(_facts(spark, data_dir)))
+
+
+def company_efficiency_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover of receivables and payables, cash cycle, EBITDA and payout per company and year."""
+    return efficiency_ratios(_facts(spark, data_dir), read_extract(spark, data_dir, "filing_notes"))
+
+
+def financials_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the financials warehouse and return its tables' rows and its ratios' coverage."""
+    output = scratch_path(spark, "financials")
+    return star_summary(WAREHOUSE.load(_facts(spark, data_dir), output=output))

@@ -1,4 +1,4 @@
-"""Profitability, liquidity and leverage ratios per company and fiscal period."""
+"""Profitability, liquidity, leverage and capital measures per company and fiscal period."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starloom.domains.financials.facts import METRIC_CONCEPTS
-from starloom.functions.expressions import named, one_of
-from starloom.functions.numbers import percent
+from starloom.functions.expressions import literal, named, one_of
+from starloom.functions.numbers import per_positive, percent
 from starloom.functions.text import invert
+from starloom.operators.reshape import as_rows
 
 # The concepts that may stand for each quantity. The first one reported counts, in any order.
 SYNONYMS = {
@@ -45,6 +46,25 @@ RATIOS = {
     "cash_ratio": "cash / current_liabilities",
 }
 
+CAPITAL_QUANTITIES = {
+    "assets": METRIC_CONCEPTS["assets"],
+    "current_assets": METRIC_CONCEPTS["current_assets"],
+    "current_liabilities": METRIC_CONCEPTS["current_liabilities"],
+    "equity": METRIC_CONCEPTS["equity"],
+    "operating_income": METRIC_CONCEPTS["operating_income"],
+    "operating_cash_flow": METRIC_CONCEPTS["operating_cash_flow"],
+    "capex": METRIC_CONCEPTS["capex"],
+    "debt": SYNONYMS["debt"],
+    "long_term_debt": ("LongTermDebt", "LongTermDebtNoncurrent"),
+}
+CAPITAL_MEASURES = {
+    "working_capital": "current_assets - current_liabilities",
+    "invested_capital": "debt + equity",
+    "free_cash_flow": "operating_cash_flow - capex",
+    "long_term_debt_ratio": per_positive("100 * long_term_debt", "assets"),
+    "roic": per_positive("100 * operating_income", "debt + equity"),
+}
+
 
 def period_ratios(
     periodic: DataFrame, company: str = "cik", synonyms: Mapping[str, Sequence[str]] = SYNONYMS
@@ -53,16 +73,47 @@ def period_ratios(
 
     A quantity reported as zero counts as unreported, so the ratios that need it are null.
     """
+    return _period_measures(periodic, company, synonyms, RATIOS, quantity="nullif({}, 0)")
+
+
+def capital_measures(periodic: DataFrame, company: str = "cik") -> DataFrame:
+    """Return the ``CAPITAL_MEASURES`` of each company and fiscal period that has at least one.
+
+    Zero is a value like any other here. The return is before tax and is not annualised.
+    """
+    return _period_measures(periodic, company, CAPITAL_QUANTITIES, CAPITAL_MEASURES)
+
+
+def ratio_coverage(ratios: DataFrame) -> DataFrame:
+    """Return, for every ratio as ``item``, in how many of the rows it could be calculated."""
+    return ratios.select(
+        as_rows(
+            {
+                "item": literal(name),
+                "row_count": f"count({name})",
+                "coverage_pct": f"ifnull({percent(f'count({name})', 'count(*)')}, 0)",
+            }
+            for name in RATIOS
+        )
+    )
+
+
+def _period_measures(
+    periodic: DataFrame,
+    company: str,
+    synonyms: Mapping[str, Sequence[str]],
+    measures: Mapping[str, str],
+    quantity: str = "{}",
+) -> DataFrame:
+    """Compute measures from each period's first reported value of every quantity."""
     period = [company, "fiscal_year", "fiscal_period"]
-    quantities = {
-        name: f"nullif(min_by(fact_value, fact_seq) FILTER (WHERE {one_of('concept', names)}), 0)"
-        for name, names in synonyms.items()
-    }
+    first = quantity.format("min_by(fact_value, fact_seq) FILTER (WHERE {})")
+    quantities = {name: first.format(one_of("concept", names)) for name, names in synonyms.items()}
     return (
         periodic.where("fiscal_year IS NOT NULL AND fact_value IS NOT NULL")
         .where(one_of("concept", invert(synonyms)))
         .groupBy(*period)
         .agg(*named(**quantities))
-        .select(*period, *named(**RATIOS))
-        .where(f"coalesce({', '.join(RATIOS)}) IS NOT NULL")
+        .select(*period, *named(**measures))
+        .where(f"coalesce({', '.join(measures)}) IS NOT NULL")
     )

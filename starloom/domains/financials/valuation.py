@@ -10,10 +10,12 @@ from starloom.domains.financials.profiles import current_tickers
 from starloom.domains.financials.ratios import SYNONYMS
 from starloom.domains.markets.fx import CURRENCY_CODE
 from starloom.functions.expressions import named, one_of
+from starloom.functions.numbers import per_positive
 from starloom.functions.parsing import matches
 from starloom.functions.text import invert
 from starloom.operators.joins import lookup
 from starloom.operators.selection import last_per_key
+from starloom.session import stage
 
 # The concepts behind each figure.
 FIGURES = {
@@ -31,57 +33,64 @@ SHARES_OUTSTANDING = "EntityCommonStockSharesOutstanding"
 PRICE_CURRENCY = "USD"
 
 
-def _per(value: str, base: str) -> str:
-    """A multiple of a loss or of negative equity means nothing, so the base must be positive."""
-    return f"if({base} > 0, ({value}) / {base}, NULL)"
+def annual_statements(facts: DataFrame) -> DataFrame:
+    """Each company's figures per year end and currency, as last restated.
 
-
-def latest_statements(facts: DataFrame) -> DataFrame:
-    """Each company's figures at its latest year end, all in one currency and as last restated."""
-    statements = (
+    ``fiscal_year`` is that of the first filing that reported the year.
+    """
+    return (
         clean_facts(facts)
         .where("period_type IN ('annual', 'instant')")
         .where(one_of("concept", invert(FIGURES)))
         .where(matches(F.col("unit"), CURRENCY_CODE))
         .groupBy("cik", *named(period_end="end_date", currency="upper(unit)"))
         .agg(
-            *named(annual_facts="count_if(period_type = 'annual')"),
             *named(
+                annual_facts="count_if(period_type = 'annual')",
+                fiscal_year="min(fiscal_year) FILTER (WHERE period_type = 'annual')",
                 **{
                     name: "max_by(fact_value, struct(filed, fact_seq))"
                     f" FILTER (WHERE {one_of('concept', concepts)})"
                     for name, concepts in FIGURES.items()
-                }
-            ),
+                },
+            )
         )
         .where("annual_facts > 0")
     )
+
+
+def latest_statements(facts: DataFrame) -> DataFrame:
+    """Each company's figures at its latest year end, in the currency that most of them have."""
     order = ["period_end", "annual_facts", "currency"]
-    return last_per_key(statements, ["cik"], order).drop("annual_facts")
+    return last_per_key(annual_statements(facts), ["cik"], order).drop("annual_facts")
+
+
+def last_closes(bars: DataFrame) -> DataFrame:
+    """Each ticker's last traded price: the close, which unlike the adjusted one values a share."""
+    last = "max(struct(trade_date, bar_seq, close_price))"
+    traded = bars.where("close_price > 0").groupBy("ticker")
+    return traded.agg(*named(price_date=f"{last}.trade_date", price=f"{last}.close_price"))
 
 
-def multiples(facts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Value every company that has an annual report, at its latest price and share count.
+def multiples(facts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Value every company with an annual report at its last close, by what it had filed until then.
 
-    Prices are in dollars, so only companies that report in dollars get multiples. Turnover ratios
-    need no price. Unreported debt or cash counts as none in the enterprise value.
+    Prices are in dollars and figures are not converted, so only companies that report in dollars
+    get multiples. Turnover ratios need no price; without one, all filings count. Unreported debt or
+    cash counts as none in the enterprise value.
     """
+    quotes = stage(lookup(current_tickers(facts), last_closes(bars), ["ticker"]))
+    priced = lookup(facts, quotes.select("cik", "price_date"), ["cik"])
+    known = priced.where("price_date IS NULL OR ifnull(filed, end_date) <= price_date")
     shares = (
-        facts.where(f"concept = '{SHARES_OUTSTANDING}' AND fact_value > 0")
+        known.where(f"concept = '{SHARES_OUTSTANDING}' AND fact_value > 0")
         .groupBy("cik")
         .agg(*named(shares="max_by(fact_value, struct(end_date, filed, fact_seq))"))
     )
-    quotes = prices.groupBy("ticker").agg(
-        *named(price_date="max(trade_date)", price="max_by(price, trade_date)")
-    )
-    companies = (
-        latest_statements(facts)
-        .join(shares, "cik", "left")
-        .join(current_tickers(facts), "cik", "left")
-    )
+    companies = latest_statements(known).join(shares, "cik", "left").join(quotes, "cik", "left")
     equity_value = f"if(currency = '{PRICE_CURRENCY}', price * shares, NULL)"
     enterprise_value = f"{equity_value} + ifnull(debt, 0) - ifnull(cash, 0)"
-    return lookup(companies, quotes, ["ticker"]).select(
+    return companies.select(
         "cik",
         "ticker",
         "period_end",
@@ -91,14 +100,14 @@ def multiples(facts: DataFrame, prices: DataFrame) -> DataFrame:
         *named(
             market_cap="price * shares",
             enterprise_value=enterprise_value,
-            price_to_earnings=_per(equity_value, "net_income"),
-            price_to_book=_per(equity_value, "equity"),
-            price_to_sales=_per(equity_value, "revenue"),
-            ev_to_revenue=_per(enterprise_value, "revenue"),
-            ev_to_operating_income=_per(enterprise_value, "operating_income"),
-            asset_turnover=_per("revenue", "assets"),
-            equity_turnover=_per("revenue", "equity"),
-            inventory_turnover=_per("cost_of_revenue", "inventory"),
-            days_of_inventory=_per("365 * inventory", "cost_of_revenue"),
+            price_to_earnings=per_positive(equity_value, "net_income"),
+            price_to_book=per_positive(equity_value, "equity"),
+            price_to_sales=per_positive(equity_value, "revenue"),
+            ev_to_revenue=per_positive(enterprise_value, "revenue"),
+            ev_to_operating_income=per_positive(enterprise_value, "operating_income"),
+            asset_turnover=per_positive("revenue", "assets"),
+            equity_turnover=per_positive("revenue", "equity"),
+            inventory_turnover=per_positive("cost_of_revenue", "inventory"),
+            days_of_inventory=per_positive("365 * inventory", "cost_of_revenue"),
         ),
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.domains.financials.facts import periodic_facts
-from starloom.domains.financials.ratios import period_ratios
+from starloom.domains.financials.ratios import period_ratios, ratio_coverage
 from starloom.domains.financials.views import VIEWS
+from starloom.functions.expressions import literal, named
 from starloom.functions.text import classify
 from starloom.operators.dimensional import ForeignKey, build_fact, serial_dimension, with_attributes
 from starloom.operators.ordering import with_serial_id
-from starloom.operators.selection import top_rows
+from starloom.operators.selection import stack, top_rows
 from starloom.plans.warehouse import FactChecks, Warehouse
 from starloom.sources.store import TableStore
 
@@ -95,6 +96,20 @@ def stored_ratios(store: TableStore) -> DataFrame:
     return with_attributes(ratios, company_id=store["dim_company"])
 
 
+def kpi_coverage(store: TableStore) -> DataFrame:
+    """Tell how often each of the stored ratios could be calculated."""
+    return ratio_coverage(store["company_period_ratios"])
+
+
+def star_summary(store: TableStore) -> DataFrame:
+    """Return the rows of each stored table and the coverage of each ratio, by ``section``."""
+    tables = (
+        store[name].select(*named(section="'table'", item=literal(name), row_count="count(*)"))
+        for name in ("fact_financials", "dim_company", "dim_metric", "dim_date")
+    )
+    return stack([*tables, kpi_coverage(store).withColumn("section", F.lit("kpi"))])
+
+
 def write_reports(store: TableStore) -> None:
     """Write the ratios, and the leaders by return on equity and by net margin, as CSV."""
     ratios = store["company_period_ratios"]
@@ -115,4 +130,5 @@ WAREHOUSE = Warehouse(
     views=VIEWS,
     aggregates={"company_period_ratios": stored_ratios},
     checks=[FactChecks("fact_financials", NULL_LIMITS, ["fact_value"])],
+    summaries={"kpi_coverage": kpi_coverage},
 )

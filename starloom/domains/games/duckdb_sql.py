@@ -50,6 +50,17 @@ SELECT snap_seq, {hashed("'game'", "appid")} AS game_key,
 FROM snapshots
 """
 
+GAME_STUDIO_LOAD = f"""{_GAMES},
+credits AS (
+  SELECT appid, 'developer' AS role, unnest({comma_items("developers")}) AS studio_name FROM games
+  UNION SELECT appid, 'publisher', unnest({comma_items("publishers")}) FROM games
+)
+SELECT studio_name, role, {hashed("'dev'", "studio_name")} AS developer_key, count(*) AS game_count,
+       sum(owners)::bigint AS total_owners, sum(revenue) AS total_revenue,
+       avg(score) AS avg_review_score
+FROM credits JOIN games USING (appid) GROUP BY studio_name, role
+"""
+
 GAME_DIMENSION_HISTORY = """
 WITH daily AS (
   SELECT DISTINCT ON (appid, extracted_at::date) *, extracted_at::date AS effective_date,

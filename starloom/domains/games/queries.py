@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.games import analytics, dimensions, feeds
+from starloom.domains.games import analytics, dimensions, feeds, studios
 from starloom.domains.games.listings import latest_snapshots, with_estimates
 from starloom.domains.games.snapshot import GAMING_SNAPSHOT, load_tags
 from starloom.domains.games.warehouse import WAREHOUSE
@@ -136,3 +136,9 @@ def critic_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty games with the highest estimated revenue."""
     return analytics.top_games(_games(spark, data_dir))
+
+
+def game_studio_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the studio job and return games, owners, revenue and reviews per studio and role."""
+    store = studios.load_studios(_snapshots(spark, data_dir), scratch_path(spark, "studios"))
+    return store[studios.REPORT_TABLE]

@@ -74,8 +74,18 @@ def company_dimension(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def studio_bridge(games: DataFrame) -> DataFrame:
+    """Link games, one row each, to their studios in the roles developer and publisher."""
+    credits = games.select(
+        namespaced_key("game", "appid").alias("game_key"),
+        F.expr("stack(2, 'developer', developers, 'publisher', publishers) AS (role, names)"),
+    )
+    studio = namespaced_key("dev", "name").alias("developer_key")
+    return explode_list(credits, "names", "name").select("game_key", studio, "role")
+
+
 def write_star(store: TableStore, snapshots: DataFrame) -> None:
-    """Write the dimensions, the snapshot fact, and each game's latest row and genres."""
+    """Write the dimensions, the snapshot fact, and each game's latest row, genres and studios."""
     platforms = constant_table(
         store.spark,
         [{"platform_code": code, "platform_name": name} for code, name in PLATFORMS.items()],
@@ -87,6 +97,7 @@ def write_star(store: TableStore, snapshots: DataFrame) -> None:
             "dim_game": game_dimension(snapshots),
             "dim_developer": company_dimension(snapshots),
             "dim_platform": platforms,
+            "bridge_game_studio": studio_bridge(latest_snapshots(snapshots)),
         },
         partition_by={"fact_game_metrics": ["snapshot_date"]},
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import with_breakdowns
-from starloom.operators.selection import stack, top_rows
+from starloom.operators.selection import last_per_key, stack, top_rows
 from starloom.sources.responses import LANDING_ORDER
 
 STARS = range(1, 6)
@@ -33,8 +33,12 @@ def rating_comparison(hospitals: DataFrame) -> DataFrame:
 
 
 def rating_extremes(hospitals: DataFrame, limit: int = 10) -> DataFrame:
-    """The best and the worst rated hospitals. Ties go to the record that landed first."""
-    rated = hospitals.where("rating IS NOT NULL")
+    """The best and the worst rated hospitals. Ties go to the record that landed first.
+
+    A hospital counts once, with its last rating that lies on the scale. It must have an id.
+    """
+    sound = hospitals.where(f"facility_id != '' AND rating BETWEEN {STARS[0]} AND {STARS[-1]}")
+    rated = last_per_key(sound, ["facility_id"], LANDING_ORDER)
     boards = {"best": F.desc("rating"), "worst": F.asc("rating")}
     return stack(
         top_rows(rated, [by_rating, *LANDING_ORDER], limit).select(

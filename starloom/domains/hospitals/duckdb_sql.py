@@ -42,11 +42,15 @@ FROM facilities GROUP BY GROUPING SETS ((state), (ownership), ())
 HAVING breakdown = 'all' OR coalesce(state, ownership) IS NOT NULL
 """
 
-HOSPITAL_EXTREMES = f"""{_HOSPITALS}
+HOSPITAL_EXTREMES = f"""{_HOSPITALS},
+rated AS (
+  SELECT DISTINCT ON (facility_id) * FROM facilities
+  WHERE facility_id <> '' AND rating BETWEEN 1 AND 5 ORDER BY response_seq DESC, r_no DESC
+)
 SELECT board,
        row_number() OVER (PARTITION BY board ORDER BY way * rating, response_seq, r_no)::int
          AS place,
        facility_id, facility_name, state, rating
-FROM (SELECT *, unnest(['best', 'worst']) AS board, unnest([-1, 1]) AS way FROM facilities)
-WHERE rating IS NOT NULL QUALIFY place <= 10
+FROM (SELECT *, unnest(['best', 'worst']) AS board, unnest([-1, 1]) AS way FROM rated)
+QUALIFY place <= 10
 """

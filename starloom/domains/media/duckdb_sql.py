@@ -141,14 +141,14 @@ FROM children GROUP BY relationship, parent
 """
 
 _WINNERS = f"""
-WITH winners AS (
+WITH listed AS (
   SELECT {json_integer("r", ".id")} AS title_id, {day_key("day")} AS date_key,
          {hashed("title_id")} AS title_key,
          CASE feed WHEN 'popular_movies' THEN 'movie' WHEN 'popular_tv' THEN 'tv'
                    ELSE coalesce({json_text("r", ".media_type")}, 'unknown') END AS media_type,
          coalesce(if(media_type = 'movie', {json_text("r", ".title")}, {json_text("r", ".name")}),
                   'Unknown') AS title,
-         feed = 'trending' AS is_trending,
+         feed = 'trending' AS is_trending, (feed, response_seq, r_no) AS priority,
          coalesce({json_number("r", ".popularity")}, 0) AS popularity,
          coalesce({json_number("r", ".vote_average")}, 0) AS vote_average,
          coalesce({json_integer("r", ".vote_count")}, 0) AS vote_count,
@@ -156,14 +156,16 @@ WITH winners AS (
             {json_text("r", ".first_air_date")}) AS release_text
   FROM {usable("popular_movies", "popular_tv", "trending")}, {json_items("doc", ".results", "r")}
   WHERE title_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY title_id, day ORDER BY feed, response_seq, r_no) = 1
+), winners AS (
+  SELECT * EXCLUDE (priority) FROM listed
+  QUALIFY row_number() OVER (PARTITION BY title_id, date_key ORDER BY priority) = 1
 )"""
 
 TITLE_DISCOVERY = f"""{_WINNERS}
 SELECT title_id, media_type, title, {valid_date("release_text")} AS released_on,
        popularity, vote_average, vote_count,
        rank() OVER (PARTITION BY media_type ORDER BY popularity DESC) AS popularity_rank
-FROM (SELECT DISTINCT ON (title_id) * FROM winners ORDER BY date_key DESC)
+FROM (SELECT DISTINCT ON (media_type, title_id) * FROM listed ORDER BY date_key DESC, priority)
 WHERE vote_average >= 7 AND vote_count >= 100
 """
 

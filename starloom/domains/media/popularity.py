@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ LISTS = {
     "popular_tv": "'tv'",
     "trending": "ifnull(record.media_type, 'unknown')",
 }
+TITLE = ("media_type", "title_id")
 OVERVIEW_LENGTH = 1000
 
 # The genre ids that the lists use, first for films and then for shows.
@@ -102,17 +105,20 @@ def list_records(responses: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def daily_titles(responses: DataFrame) -> DataFrame:
-    """One record per id and day, from the first list that has it. A film and a show may be one."""
+def daily_titles(responses: DataFrame, identity: Sequence[str] = ("title_id",)) -> DataFrame:
+    """One record per title and day, from the first list that has it.
+
+    A film and a show can share an id; only ``TITLE`` as the ``identity`` keeps them apart.
+    """
     lists = [list_records(responses, feed) for feed in LISTS]
-    return priority_union(lists, ["title_id", "fetch_date"], LANDING_ORDER)
+    return priority_union(lists, [*identity, "fetch_date"], LANDING_ORDER)
 
 
 def discover(
     titles: DataFrame, min_rating: float = 7.0, min_votes: int = 100, year: int | None = None
 ) -> DataFrame:
     """The well-rated titles as last listed, ranked by popularity within their media type."""
-    liked = last_per_key(titles, ["title_id"], ["fetch_date"]).where(
+    liked = last_per_key(titles, TITLE, ["fetch_date"]).where(
         f"vote_average >= {min_rating} AND vote_count >= {min_votes}"
     )
     if year is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.domains.media import analytics, dump
-from starloom.domains.media.popularity import MEDIA_SNAPSHOT, daily_titles, discover
+from starloom.domains.media.popularity import MEDIA_SNAPSHOT, TITLE, daily_titles, discover
 from starloom.domains.media.warehouse import WAREHOUSE, described_titles
 from starloom.plans.snapshot import AUDIT_COLUMNS
 from starloom.quality.integrity import Relationship, audit_relationships
@@ -58,7 +58,7 @@ def title_popularity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed films and shows rated 7 or more by at least 100 voters, ranked by popularity."""
-    return discover(daily_titles(read_extract(spark, data_dir, "api_responses")))
+    return discover(daily_titles(read_extract(spark, data_dir, "api_responses"), TITLE))
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

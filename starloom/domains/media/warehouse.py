@@ -17,10 +17,35 @@ from starloom.plans.warehouse import Warehouse
 from starloom.sources.store import Tables, TableStore
 
 # The genres that film databases commonly use.
-STANDARD_GENRES = """
-    Action Adventure Animation Biography Comedy Crime Documentary Drama Family Fantasy Film-Noir
-    Game-Show History Horror Music Musical Mystery News Reality-TV Romance Sci-Fi Short Sport
-    Talk-Show Thriller War Western""".split()
+STANDARD_GENRES = (
+    "Action",
+    "Adventure",
+    "Animation",
+    "Biography",
+    "Comedy",
+    "Crime",
+    "Documentary",
+    "Drama",
+    "Family",
+    "Fantasy",
+    "Film-Noir",
+    "Game-Show",
+    "History",
+    "Horror",
+    "Music",
+    "Musical",
+    "Mystery",
+    "News",
+    "Reality-TV",
+    "Romance",
+    "Sci-Fi",
+    "Short",
+    "Sport",
+    "Talk-Show",
+    "Thriller",
+    "War",
+    "Western",
+)
 FIRST_YEAR = 1800
 LAST_YEAR = 2030
 LEAD_PLACES = 3

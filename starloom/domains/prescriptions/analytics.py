@@ -25,6 +25,9 @@ PER_BENEFICIARY = {
     "cost_per_beneficiary": "try_divide(total_cost, total_beneficiaries)",
     "claims_per_beneficiary": "try_divide(total_claims, total_beneficiaries)",
 }
+# The states that count as urban.
+URBAN_STATES = ("CA", "NY", "TX", "FL", "IL", "PA", "OH", "GA", "NC", "MI")
+URBAN_RURAL = f"if({one_of('state_code', URBAN_STATES)}, 'Urban', 'Suburban/Rural')"
 # A sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -35,11 +38,14 @@ def with_first_specialty(lines: DataFrame) -> DataFrame:
     return lookup(lines.drop("specialty"), stage(firsts.drop("line_seq")), ["npi"])
 
 
-def with_opioid_flag(lines: DataFrame) -> DataFrame:
-    """Add ``is_opioid``, which goes by the generic name on the drug's first line."""
-    drugs = first_appearances(lines, ["drug_name"], "line_seq", ["generic_name"])
-    opioids = with_drug_classes(drugs).where("is_opioid").select("drug_name", "is_opioid")
-    return lookup(lines, stage(opioids), ["drug_name"]).fillna(False, "is_opioid")
+def with_drug_class(lines: DataFrame) -> DataFrame:
+    """Add ``drug_class`` and ``is_opioid``, which go by the generic name on a drug's first line."""
+    drugs = with_drug_classes(first_appearances(lines, ["drug_name"], "line_seq", ["generic_name"]))
+    classed = drugs.where("is_opioid OR is_antibiotic").select(
+        "drug_name", "is_opioid", *named(drug_class="if(is_opioid, 'opioid', 'antibiotic')")
+    )
+    others = {"is_opioid": False, "drug_class": "other"}
+    return lookup(lines, stage(classed), ["drug_name"]).fillna(others)
 
 
 def prescriber_summary(lines: DataFrame) -> DataFrame:
@@ -84,6 +90,44 @@ def opioid_rates(flagged: DataFrame) -> DataFrame:
     )
 
 
+def prescriber_years(flagged: DataFrame) -> DataFrame:
+    """Volume, drug variety and opioid rate per prescriber and year, with the change of the rate."""
+    # The window sees one row per year.
+    change = "opioid_rate - lag(opioid_rate) OVER (PARTITION BY npi ORDER BY data_year)"
+    return (
+        flagged.where("npi IS NOT NULL")
+        .groupBy("npi", "data_year")
+        .agg(
+            *named(
+                **VOLUMES,
+                unique_drugs="count(DISTINCT drug_name)",
+                opioid_claims="coalesce(sum(if(is_opioid, total_claims, 0)), 0)",
+            )
+        )
+        .withColumn("opioid_rate", F.expr(percent("opioid_claims", "total_claims")))
+        .withColumn("opioid_rate_change", F.expr(change))
+    )
+
+
+def class_trends(classed: DataFrame) -> DataFrame:
+    """Yearly use, cost growth and generic share per drug class, in urban and in other states."""
+    is_generic = "brand_name IS NULL OR lower(brand_name) = lower(generic_name)"
+    earlier = "lag(total_cost) OVER (PARTITION BY drug_class, urban_rural ORDER BY data_year)"
+    return (
+        classed.where("drug_name IS NOT NULL")
+        .groupBy("drug_class", *named(urban_rural=URBAN_RURAL), "data_year")
+        .agg(
+            *named(
+                total_claims=VOLUMES["total_claims"],
+                total_cost=VOLUMES["total_cost"],
+                prescriber_count="count(DISTINCT npi)",
+                generic_pct=percent(f"sum(if({is_generic}, total_claims, 0))", "sum(total_claims)"),
+            )
+        )
+        .withColumn("cost_growth_pct", F.expr(f"100 * (try_divide(total_cost, {earlier}) - 1)"))
+    )
+
+
 def drug_utilization(lines: DataFrame) -> DataFrame:
     """Use, cost and prescriber reach of every drug, per year and under the ``scope`` 'all'."""
     scopes = {"all": "'all'", "year": "data_year"}

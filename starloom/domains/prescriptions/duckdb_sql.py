@@ -41,6 +41,34 @@ SELECT row_number() OVER (ORDER BY line_seq) AS fact_id, npi, provider_name,
 FROM lines
 """
 
+PRESCRIBER_YEARLY_LOAD = f"""{_LINES},
+years AS (
+  SELECT npi, data_year, {_VOLUMES}, count(DISTINCT drug_name) AS unique_drugs,
+         sum(if(is_opioid, claims, 0))::bigint AS opioid_claims,
+         100 * opioid_claims / nullif(sum(claims), 0) AS opioid_rate
+  FROM lines WHERE npi IS NOT NULL GROUP BY npi, data_year
+)
+SELECT *, opioid_rate - lag(opioid_rate) OVER (PARTITION BY npi ORDER BY data_year)
+            AS opioid_rate_change
+FROM years
+"""
+
+DRUG_CLASS_TRENDS = f"""{_LINES},
+years AS (
+  SELECT if(is_opioid, 'opioid', if(is_antibiotic, 'antibiotic', 'other')) AS drug_class,
+         if(state_code SIMILAR TO 'CA|NY|TX|FL|IL|PA|OH|GA|NC|MI', 'Urban', 'Suburban/Rural')
+           AS urban_rural,
+         data_year, sum(claims)::bigint AS total_claims, sum(cost)::double AS total_cost,
+         count(DISTINCT npi) AS prescriber_count,
+         100 * sum(if(lower(drug_name) = own_generic, claims, 0)) / nullif(sum(claims), 0)
+           AS generic_pct
+  FROM lines JOIN (SELECT line_seq, lower(generic_name) AS own_generic FROM named) USING (line_seq)
+  WHERE drug_name IS NOT NULL GROUP BY ALL
+)
+SELECT *, 100 * (total_cost / nullif(lag(total_cost) OVER pair, 0) - 1) AS cost_growth_pct
+FROM years WINDOW pair AS (PARTITION BY drug_class, urban_rural ORDER BY data_year)
+"""
+
 PRESCRIBER_SUMMARY = f"""{_LINES}
 SELECT npi, specialty, {_VOLUMES}, sum(supply)::bigint AS total_day_supply,
        count(DISTINCT drug_name) AS unique_drugs,

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.prescriptions import analytics
+from starloom.domains.prescriptions import aggregates, analytics
 from starloom.domains.prescriptions.drugs import with_drug_name
 from starloom.domains.prescriptions.warehouse import WAREHOUSE, described_lines
 from starloom.operators.profile import profile_columns
-from starloom.session import scratch_path, stage
+from starloom.session import scratch_path
 from starloom.sources.extracts import read_extract
-from starloom.sources.store import TableStore
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +48,26 @@ def prescriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opioid_prescribing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opioid volume and its share of all claims for every prescriber of opioids."""
-    return analytics.opioid_rates(analytics.with_opioid_flag(_lines(spark, data_dir)))
+    return analytics.opioid_rates(analytics.with_drug_class(_lines(spark, data_dir)))
 
 
 def drug_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's use per year and overall. The yearly rows are stored as an aggregate table."""
-    utilization = stage(analytics.drug_utilization(_lines(spark, data_dir)))
-    store = TableStore(spark, scratch_path(spark, "drug-utilization"))
-    store.write("agg_drug_utilization", utilization.where("scope != 'all'"))
-    return utilization
+    prescriptions = read_extract(spark, data_dir, "prescriptions")
+    store = aggregates.load_drug_utilization(prescriptions, scratch_path(spark, "drug-utilization"))
+    return store[aggregates.DRUG_REPORT]
+
+
+def prescriber_yearly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the yearly aggregate job and return its rows per prescriber and year."""
+    prescriptions = read_extract(spark, data_dir, "prescriptions")
+    store = aggregates.load_prescriber_years(prescriptions, scratch_path(spark, "prescriber-years"))
+    return store[aggregates.PRESCRIBER_YEARS]
+
+
+def drug_class_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly use, cost growth and generic share of opioids, antibiotics and other drugs."""
+    return analytics.class_trends(analytics.with_drug_class(_lines(spark, data_dir)))
 
 
 def prescribing_by_specialty_and_state(spark: SparkSession, data_dir: str) -> DataFrame:

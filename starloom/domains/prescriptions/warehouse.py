@@ -11,7 +11,7 @@ from starloom.domains.geography import STATE_NAMES
 from starloom.domains.prescriptions import analytics
 from starloom.domains.prescriptions.drugs import with_drug_classes, with_drug_name
 from starloom.domains.prescriptions.views import VIEWS
-from starloom.functions.expressions import named, one_of
+from starloom.functions.expressions import named
 from starloom.functions.text import classify, decode, strip
 from starloom.operators.calendars import observed_years, with_period_id
 from starloom.operators.dimensional import ForeignKey, build_fact, serial_dimension, with_attributes
@@ -20,9 +20,8 @@ from starloom.operators.selection import top_rows
 from starloom.plans.warehouse import FactChecks, Warehouse
 from starloom.sources.store import Tables, TableStore
 
-# Words that mark a provider as an organisation, and the states that count as urban.
+# Words that mark a provider as an organisation.
 ORGANIZATION_WORDS = ("clinic", "center", "hospital", "health", "medical")
-URBAN_STATES = ("CA", "NY", "TX", "FL", "IL", "PA", "OH", "GA", "NC", "MI")
 
 LOCATION = ("city", "state_code")
 MEASURES = (
@@ -79,7 +78,7 @@ def location_dimension(lines: DataFrame) -> DataFrame:
         "*",
         *named(
             state_name=decode("state_code", STATE_NAMES),
-            urban_rural=f"if({one_of('state_code', URBAN_STATES)}, 'Urban', 'Suburban/Rural')",
+            urban_rural=analytics.URBAN_RURAL,
         ),
     )
 

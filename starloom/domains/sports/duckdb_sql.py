@@ -91,12 +91,14 @@ FROM (VALUES (0, 150), (150, 180), (180, 200), (200, 220), (220, 240), (240, 260
 LEFT JOIN games ON home + away > lower_edge AND home + away <= upper_edge GROUP BY ALL
 """
 
-BOXSCORE_FLATTEN = f"""
-WITH teams AS (
+_ATHLETES = f"""
+teams AS (
   SELECT request_key AS game_id, unnest({json_list("doc", ".boxscore.players")}) AS team
   FROM {latest("boxscore")}
 ), sheets AS (SELECT *, unnest({json_list("team", ".statistics")}) AS sheet FROM teams),
-athletes AS (SELECT *, unnest({json_list("sheet", ".athletes")}) AS athlete FROM sheets),
+athletes AS (SELECT *, unnest({json_list("sheet", ".athletes")}) AS athlete FROM sheets)"""
+
+BOXSCORE_FLATTEN = f"""WITH {_ATHLETES},
 cells AS (
   SELECT *, unnest(list_zip({json_list("sheet", ".names")}, {json_list("athlete", ".stats")}, true))
               AS cell
@@ -111,6 +113,34 @@ SELECT game_id, {json_text("team", ".team.id")} AS team_id,
 FROM cells
 """
 
+PLAYER_STATS_LOAD = f"""WITH {FINAL_GAMES}, {_ATHLETES},
+cells AS (
+  SELECT game_id, {json_text("team", ".team.id")} AS team_id, athlete,
+         {json_text("athlete", ".athlete.id")} AS player_id,
+         unnest(list_zip({json_list("sheet", ".names")}, {json_list("athlete", ".stats")})) AS cell
+  FROM athletes WHERE len({json_list("athlete", ".stats")}) > 0
+), stats AS (
+  SELECT *, upper({json_text("cell[1]")}) AS stat, {json_text("cell[2]")} AS written,
+         {integer("written", "int")} AS whole, try_cast(split_part(written, '-', 1) AS int) AS made,
+         try_cast(split_part(written, '-', 2) AS int) AS tried,
+         stat = 'FG' AND written SIMILAR TO '[0-9]+-[0-9]+' AND made - tried IS NOT NULL AS shot
+  FROM cells WHERE team_id <> '' AND player_id <> ''
+)
+SELECT game_id, team_id, player_id, {hashed("'game'", "game_id")} AS game_key,
+       {hashed("'team'", "league", "team_id")} AS team_key,
+       {hashed("'player'", "league", "player_id")} AS player_key,
+       min(min({json_text("athlete", ".athlete.displayName")}))
+         OVER (PARTITION BY league, player_id) AS player_name,
+       bool_or({json_true("athlete", ".starter")}) AS is_starter,
+       max({number("written")}) FILTER (stat = 'MIN') AS minutes_played,
+       coalesce(max(whole) FILTER (stat = 'PTS'), 0) AS points,
+       coalesce(max(whole) FILTER (stat = 'REB'), 0) AS rebounds,
+       coalesce(max(whole) FILTER (stat = 'AST'), 0) AS assists,
+       coalesce(max(made) FILTER (shot), 0) AS fg_made,
+       coalesce(max(tried) FILTER (shot), 0) AS fg_attempted
+FROM stats JOIN games USING (game_id) GROUP BY game_id, league, team_id, player_id
+"""
+
 _PLAYER_GAMES = f"""
 SELECT game_id, team_id, player_id, min(player_name) AS name,
        max({integer("stat_text")}) FILTER (stat_name = 'pts') AS points,
@@ -151,7 +181,7 @@ SELECT request_key AS league, {json_text("r", ".id")} AS game_id,
        {json_number("r", ".competitions[0].odds[0].overUnder")} AS over_under
 FROM {usable("scoreboard")}, {json_items("doc", ".events", "r")}
 WHERE {json_text("r", ".status.type.name")} = 'STATUS_FINAL' AND game_id <> ''
-  AND len({json_list("r", ".competitions")}) > 0
+  AND json_type(r, '$.competitions[0]') = 'OBJECT'
 QUALIFY row_number() OVER (PARTITION BY league, game_id ORDER BY response_seq DESC, r_no DESC) = 1
 """
 

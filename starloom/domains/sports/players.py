@@ -25,16 +25,20 @@ COUNTING_STATS = {"points": "pts", "rebounds": "reb", "assists": "ast"}
 MIN_GAMES = 10
 
 
-def flatten_box_scores(responses: DataFrame) -> DataFrame:
-    """Return one row per player and statistic in each game's latest box score."""
-    athletes = (
+def athlete_entries(responses: DataFrame) -> DataFrame:
+    """Return the athletes of each game's latest box score, with their ``stats`` and ``names``."""
+    return (
         BOX_SCORES.latest(responses)
         .selectExpr("request_key AS game_id", "inline(body.boxscore.players)")
         .selectExpr("game_id", "team.id AS team_id", "inline(statistics)")
         .selectExpr("game_id", "team_id", "names", "inline(athletes)")
     )
+
+
+def flatten_box_scores(responses: DataFrame) -> DataFrame:
+    """Return one row per player and statistic in each game's latest box score."""
     pairs = {"name": "slice(names, 1, array_size(stats))", "stat_text": "stats"}
-    return zip_lists(athletes, pairs, "position").select(
+    return zip_lists(athlete_entries(responses), pairs, "position").select(
         "game_id",
         "team_id",
         *named(

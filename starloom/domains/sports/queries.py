@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.sports import analytics, players, scoreboards
+from starloom.domains.sports import analytics, player_star, players, scoreboards
 from starloom.domains.sports.games import final_games
 from starloom.domains.sports.standings import BETTING_SNAPSHOT
 from starloom.domains.sports.warehouse import WAREHOUSE
@@ -110,3 +110,13 @@ def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean win rate and the best attack and defence, per league and overall."""
     return analytics.team_summary(_games(spark, data_dir))
+
+
+def player_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the player job and return its player-game fact with each player's name."""
+    star = player_star.load_players(
+        _responses(spark, data_dir), _results(spark, data_dir), scratch_path(spark, "players")
+    )
+    names = star["dim_player"].select("player_key", "player_name")
+    columns = [*player_star.APPEARANCE, *player_star.KEYS, "player_name", *player_star.MEASURES]
+    return star["fact_player_games"].join(names, "player_key").select(*columns)

@@ -28,6 +28,11 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100D * ({part}), {whole})"
 
 
+def per_positive(value: str, base: str) -> str:
+    """Divide by a base that must be positive to mean anything, such as earnings or equity."""
+    return f"if({base} > 0, ({value}) / ({base}), NULL)"
+
+
 def rounded_quotient(dividend: str, divisor: str, places: int) -> str:
     """Divide two positive exact numbers and round halves to even, as a double.
 

@@ -40,7 +40,7 @@ class Warehouse:
     ``write_star`` takes a store and a DataFrame for each extract named in ``inputs``.
     ``aggregates`` are tables derived from the stored star, on which reports and views may build.
     ``write_reports`` takes the store alone. ``views`` is Spark SQL by view name, with the stored
-    tables written as ``{table}``.
+    tables written as ``{table}``. ``summaries`` are short tables that go into the run log.
     """
 
     domain: str
@@ -50,6 +50,7 @@ class Warehouse:
     views: Mapping[str, str]
     aggregates: Mapping[str, Callable[[TableStore], DataFrame]] = field(default_factory=dict)
     checks: Sequence[FactChecks] = ()
+    summaries: Mapping[str, Callable[[TableStore], DataFrame]] = field(default_factory=dict)
 
     def load(self, *inputs: DataFrame, output: str) -> TableStore:
         """Write the star, validate it and write its reports. A rerun replaces all of them."""
@@ -58,6 +59,8 @@ class Warehouse:
             self.write_star(run.store, *inputs)
             validations = [partial(checks.record, run) for checks in self.checks]
             run_together(spark, [partial(self._analyse, run.store), *validations])
+            for heading, summarise in self.summaries.items():
+                run.record(**{heading: [row.asDict() for row in summarise(run.store).collect()]})
         return run.store
 
     def refresh_reports(self, spark: SparkSession, folder: str) -> TableStore:

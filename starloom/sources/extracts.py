@@ -31,6 +31,8 @@ SCHEMAS = {
         fact_seq bigint, cik string, entity_name string, ticker string, taxonomy string,
         concept string, unit string, fact_value double, fiscal_year int, fiscal_period string,
         form string, filed date, start_date date, end_date date, accession_number string""",
+    "filing_notes": """
+        note_seq bigint, cik string, fiscal_year int, item string, unit string, amount double""",
     "price_bars": """
         bar_seq bigint, ticker string, trade_date date, open_price double, high_price double,
         low_price double, close_price double, adj_close double, volume bigint""",
@@ -40,6 +42,12 @@ SCHEMAS = {
     "grid_readings": """
         ba_code string, ba_name string, ba_region string, period_text string, data_type string,
         fueltype string, value_text string, fetched_at timestamp_ntz""",
+    "grid_capacity": """
+        capacity_seq bigint, ba_code string, fueltype string, effective_date date,
+        nameplate_mw double""",
+    "grid_interchange": """
+        flow_seq bigint, ba_code string, neighbor_code string, period_text string,
+        value_text string, fetched_at timestamp_ntz""",
     "game_snapshots": """
         snap_seq bigint, appid bigint, extracted_at timestamp_ntz, game_name string,
         app_type string, is_free boolean, short_description string, developers string,

@@ -132,7 +132,7 @@ def test_the_first_synonym_counts_and_zero_is_unreported(extract):
     assert (ratios.net_margin, ratios.gross_margin, ratios.roe) == (25, None, None)
 
 
-def test_multiples_use_the_latest_restated_year_in_dollars(extract, prices):
+def test_multiples_use_the_latest_restated_year_in_dollars(extract):
     year = {"start_date": "2024-01-01"}
     figures = [
         {"concept": "Revenues", "fact_value": 500, "filed": "2025-06-01", **year},
@@ -158,7 +158,8 @@ def test_multiples_use_the_latest_restated_year_in_dollars(extract, prices):
         {"cik": cik, "unit": unit, **fact} for cik, unit in companies.items() for fact in figures
     ]
     facts = extract("filing_facts", records, taxonomy="us-gaap", ticker="T", end_date="2024-12-31")
-    valued = by_key(multiples(facts, prices(T=[99, 10])), "cik")
+    bars = extract("price_bars", [{"ticker": "T", "trade_date": "2025-06-30", "close_price": 10}])
+    valued = by_key(multiples(facts, bars), "cik")
 
     dollars, euros = valued["1"], valued["2"]
     assert (dollars.market_cap, dollars.enterprise_value, dollars.ev_to_revenue) == (1000, 1500, 3)
@@ -208,11 +209,11 @@ def test_stability_uses_revisions_and_takes_no_ramp_across_a_gap(readings):
             "max_ramp_pct": 50,
             "peak_to_off_peak": 2,
             "peak_storage_pct": 5,
-            "net_interchange_mwh": -50,
+            "implied_interchange_mwh": -50,
             "self_sufficiency": 0.8,
             "deficit_hours": 1,
-            "capacity_factor": 100 / 120,
-            "clean_pct": 40,
+            "mean_to_peak_output": 100 / 120,
+            "clean_pct": 30,
         }
     )
 

@@ -13,7 +13,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starloom import cli
-from starloom.domains.awards.procurement import run_procurement
+from starloom.domains.awards.procurement import procurement_gates, run_procurement
+from starloom.domains.crypto.snapshots import coin_star, exchange_star
 from starloom.domains.energy.renewables import run_renewable_penetration
 from starloom.domains.financials.cohort import run_filing_cohort
 from starloom.domains.financials.feeds import extract_company_facts
@@ -66,6 +67,26 @@ def test_procurement_writes_everything_and_a_rerun_replaces_it(sample, tmp_path)
     assert [gate["passed"] for gate in log["gates"] if gate["gate"] == "freshness"] == [False]
 
 
+def test_a_damaged_fact_fails_the_procurement_gate(sample, tmp_path):
+    store = run_procurement(sample("awards"), tmp_path, AS_OF)
+    assert by_key(store["quality_gates"], "gate", "passed")["referential_integrity"]
+    fact = store["fact_awards"]
+    store.write("fact_awards", fact.withColumn("recipient_id", -fact.recipient_id), "csv")
+    gates = procurement_gates(store["cleaned_awards"], store, AS_OF)
+    assert by_key(gates, "gate", "score")["referential_integrity"] == 0.5
+
+
+def test_snapshot_dimensions_stay_unique_when_ids_differ_only_in_case(extract):
+    day = "2025-06-01T00:00:00"
+    markets = extract("coin_markets", [{"coin_id": "btc"}, {"coin_id": "BTC"}], extracted_at=day)
+    page = [{"payload": '[{"id": "big"}, {"id": " Big"}]', "feed": "exchanges"}]
+    responses = extract("api_responses", page, http_status=200, fetched_at=day)
+    stars = {"coin": coin_star(markets, responses), "exchange": exchange_star(responses)}
+    for name, star in stars.items():
+        assert star[f"fact_{name}_metrics"].join(star[f"dim_{name}"], f"{name}_key").count() == 2
+        assert (star[f"dim_{name}"].count(), star[f"{name}_listings"].count()) == (1, 2)
+
+
 def test_the_filings_model_keeps_every_fact(sample, tmp_path):
     store = run_filing_cohort(sample("filing_facts"), sample("api_responses"), tmp_path)
     counts = store.row_counts
