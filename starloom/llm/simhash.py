@@ -77,22 +77,26 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     text_hash = F.xxhash64(docs["text"])
     prints = named(fingerprint=fingerprint("text", settings.shingle_words), text_hash=text_hash)
     members = _with_components(stage(docs.select("doc_id", *prints)), settings)
-    distinct = members.groupBy("root", "doc_id", "text_hash").agg(*named(copies="count(*)"))
-    first = named(first="min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, copies))")
-    keepers = stage(distinct.groupBy("root").agg(*first).select("first.*"))
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (text_hash == chosen["text_hash"])
-        return docs.join(chosen, same, "left_semi")
-
-    repeated = keepers.where("copies > 1")
+    identity = ["doc_id", "text_hash"]
+    rivals = stage(members.where("component_size > 1").groupBy("root", *identity).count())
+    first = named(first="min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, count))")
+    keepers = stage(rivals.groupBy("root").agg(*first).select("first.*"))
+
+    def join(listed: DataFrame, how: str) -> DataFrame:
+        listed = stage(listed.select(*identity))
+        same = docs["doc_id"].eqNullSafe(listed["doc_id"]) & (text_hash == listed["text_hash"])
+        return docs.join(listed, same, how)
+
+    # Only the rows that go are listed, so the texts are not shuffled while that list is small.
+    kept = join(lookup(rivals, keepers.where("count = 1"), identity, "left_anti"), "left_anti")
+    repeated = keepers.where("count > 1")
     if repeated.isEmpty():
-        return rows_of(keepers)
-    whole = rows_of(stage(repeated)).select(F.struct("*").alias("row"))
-    once = whole.groupBy("row.doc_id", F.xxhash64("row.text")).agg(
+        return kept
+    copies = join(repeated, "left_semi").selectExpr("struct(*) AS row")
+    once = copies.groupBy("row.doc_id", F.xxhash64("row.text")).agg(
         *named(row="min_by(row, xxhash64(to_json(row)))")
     )
-    return rows_of(keepers.where("copies = 1")).union(once.select("row.*"))
+    return kept.union(once.select("row.*"))
 
 
 def fingerprint(text: Column | str, shingle_words: int = SimHash.shingle_words) -> Column:
