@@ -2,7 +2,8 @@
 
 Plain paragraphs, headings and list items are not nodes of their own: they are the content of the
 element around them. A node's key stands for its path from the root and for the host, so equal
-keys on two pages are one node of the site's style tree.
+keys on two pages are one node of the site's style tree. Siblings that look alike are told apart by
+their place in the parent's style: the second of three is not the second of four.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import xxhash
 from starloom.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, plain_text, scan
 
 # What the markup says that an element is.
-FURNITURE, UNMARKED, ARTICLE = range(3)
+FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# From this place on, siblings that look alike are the items of a list, and share one node.
+LIST_PLACE = 8
 
 PAGE_TREE = """layout bigint, blocks array<struct<node: bigint, text: string>>,
     nodes array<struct<node: bigint, parent: bigint, depth: int, role: int, headline: boolean,
@@ -34,6 +37,8 @@ FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies share sharing
     sidebar social sponsor sponsored subscribe toolbar""".split()
 )
+# Words that name the surroundings of an article, in which a header is its title and not the site's.
+STORY_WORDS = frozenset("article content entry post story".split())
 # The open elements that a start tag ends. Any block also ends an open paragraph.
 IMPLIED_ENDS = {
     "dd": ("p", "dd", "dt"),
@@ -45,20 +50,24 @@ IMPLIED_ENDS = {
 }
 # Class names that describe an element's state or topic, and not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Short numbers tell parts of a layout apart, as in col-3. Longer ones differ from page to page.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<![0-9])[0-9]{1,2}(?![0-9])")
+_DIGITS = re.compile("[0-9]+")
 _TELLING_ATTRIBUTE = re.compile(r"class|id\b|role|itemprop|hidden|none", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A layout element of one page. Siblings with the same tag and names are one node."""
+    """A layout element of one page, at some ``place`` among its siblings with the same label."""
 
-    key: int
+    label: str
+    place: int
     parent: Node | None
     depth: int
     role: int
-    in_article: bool
+    in_story: bool
+    key: int = 0
     headline: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -70,14 +79,17 @@ class PageTree:
     """The nodes and text blocks of a page, both in page order."""
 
     def __init__(self, page: str, site: str):
-        self.root = Node(_hash(site), None, 0, UNMARKED, False)
-        self.nodes = {self.root.key: self.root}
-        self.blocks: list[tuple[int, str]] = []
-        self._open = [("", self.root)]
+        root = Node("", 1, None, 0, UNMARKED, False, _hash(site))
+        self.nodes = [root]
+        self.blocks: list[tuple[Node, str]] = []
+        self._open = [("", root)]
         self._open_counts: Counter[str] = Counter()
-        self._nameless_children: Counter[tuple[int, str]] = Counter()
+        self._siblings: dict[tuple[Node, str], list[Node]] = {}
         self._read(page)
         self._unmark_wrappers()
+        for node in self.nodes[1:]:
+            alike = len(self._siblings[node.parent, node.label])
+            node.key = _hash(f"{node.parent.key}/{node.label}[{node.place}/{alike}]")
 
     def as_row(self) -> tuple:
         """Return the fields of ``PAGE_TREE``. Pages with the same nodes have the same layout."""
@@ -93,10 +105,10 @@ class PageTree:
                 node.chars,
                 node.link_chars,
             )
-            for node in self.nodes.values()
+            for node in self.nodes
         ]
-        shape = [(n.key, n.role, n.headline, bool(n.texts)) for n in self.nodes.values()]
-        return _hash(repr(shape)), self.blocks, nodes
+        shape = [(n.key, n.role, n.headline, bool(n.texts)) for n in self.nodes]
+        return _hash(repr(shape)), [(node.key, text) for node, text in self.blocks], nodes
 
     def _read(self, page: str) -> None:
         pieces, link_chars, in_link = [], 0, False
@@ -132,21 +144,20 @@ class PageTree:
             node.chars += len(text)
             node.link_chars += 0 if tag == "h1" else min(link_chars, len(text))
             node.headline |= tag == "h1"
-            self.blocks.append((node.key, text))
+            self.blocks.append((node, text))
 
     def _start(self, tag: str, detail: str) -> None:
         while self._open[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
             self._close(self._open[-1][0])
         node = parent = self._open[-1][1]
-        names, role = _describe(tag, detail, parent.in_article)
-        parent.style.append(tag + names)
-        if names or tag not in CONTENT_TAGS:
-            if not names:
-                self._nameless_children[parent.key, tag] += 1
-                names = f"[{self._nameless_children[parent.key, tag]}]"
-            key = _hash(f"{parent.key}/{tag}{names}")
-            in_article = parent.in_article or role == ARTICLE
-            node = self.nodes.setdefault(key, Node(key, parent, parent.depth + 1, role, in_article))
+        label, role, in_story = _describe(tag, detail, parent.in_story)
+        parent.style.append(label)
+        if label not in CONTENT_TAGS:
+            alike = self._siblings.setdefault((parent, label), [])
+            if len(alike) < (1 if tag in CONTENT_TAGS else LIST_PLACE):
+                alike.append(Node(label, len(alike) + 1, parent, parent.depth + 1, role, in_story))
+                self.nodes.append(alike[-1])
+            node = alike[-1]
         self._open.append((tag, node))
         self._open_counts[tag] += 1
 
@@ -157,36 +168,49 @@ class PageTree:
             self._open_counts[self._open.pop()[0]] -= 1
 
     def _unmark_wrappers(self) -> None:
-        """Overrule the name of an element, such as a form, around the article and most text."""
-        chars, landmarks = Counter(), Counter()
-        for node in reversed(self.nodes.values()):
+        """If furniture would take all headlines and articles along, spare what holds most text.
+
+        Some pages lie wholly within a form, or within an element that is named after its sidebar.
+        """
+        chars, landmarks, exposed = Counter(), Counter(), Counter()
+        for node in reversed(self.nodes):
+            is_landmark = node.headline or node.role > UNMARKED
             chars[node] += node.chars
-            landmarks[node] += node.headline or node.role == ARTICLE
+            landmarks[node] += is_landmark
             chars[node.parent] += chars[node]
             landmarks[node.parent] += landmarks[node]
-        for node in self.nodes.values():
-            encloses = 0 < landmarks[node] == landmarks[self.root]
-            if node.role == FURNITURE and encloses and chars[node] >= 0.8 * chars[self.root]:
-                node.role = UNMARKED
+            exposed[node.parent] += 0 if node.role == FURNITURE else exposed[node] + is_landmark
+        if not exposed[None]:
+            for node in self.nodes:
+                if node.role == FURNITURE and landmarks[node] and 2 * chars[node] > chars[None]:
+                    node.role = UNMARKED
 
 
-def _describe(tag: str, detail: str, in_article: bool) -> tuple[str, int]:
-    """Return an element's names, without numbers, which differ by page, and its role."""
+def _describe(tag: str, detail: str, in_story: bool) -> tuple[str, int, bool]:
+    """Return an element's tag with its names, its role, and whether it is or lies in a story."""
     words = set()
     if detail and tag not in ("body", "html") and _TELLING_ATTRIBUTE.search(detail):
         values = attributes(detail)
-        # The id of a heading or a paragraph is an anchor, made from the words of its text.
-        keys = ("class", "role", "itemprop", *(() if tag in CONTENT_TAGS else ("id",)))
-        names = " ".join(values.get(key, "") for key in keys)
-        words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))))
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
-            return ":hidden", FURNITURE
-    names = "".join(f".{word}" for word in sorted(words))
-    is_header = (tag == "header" or "header" in words) and not in_article
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_header and "article" not in words:
-        return names, FURNITURE
-    declared = tag in ("article", "main") or words == {"main"} or words >= {"article", "body"}
-    return names, ARTICLE if declared else UNMARKED
+            return f"{tag}:hidden", FURNITURE, in_story
+        names = [values.get(key, "") for key in ("class", "role", "itemprop")]
+        # The id of a heading or a paragraph is an anchor, made from the words of its text.
+        if tag not in CONTENT_TAGS:
+            names.append(_DIGITS.sub(" ", values.get("id", "")))
+        words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))))
+
+    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        role = FURNITURE
+    elif tag == "article":
+        role = ARTICLE
+    elif tag == "main" or words == {"main"} or words >= {"article", "body"}:
+        role = MAIN
+    else:
+        role = UNMARKED
+    in_story = in_story or role > UNMARKED or bool(words & STORY_WORDS)
+    if (tag == "header" or "header" in words) and not in_story:
+        role = FURNITURE
+    return ".".join([tag, *sorted(words)]), role, in_story
 
 
 def _hash(text: str) -> int:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.llm.batches import arrow_struct, text_function
 from starloom.llm.distribution import salted_join
-from starloom.llm.page_tree import ARTICLE, FURNITURE, PAGE_TREE, PageTree
+from starloom.llm.page_tree import FURNITURE, PAGE_TREE, UNMARKED, PageTree
 from starloom.operators.joins import lookup
 from starloom.session import stage
 
@@ -34,6 +34,9 @@ PRESENTATION_WEIGHT = 0.5
 # The weight of text outside the article, on a page whose markup declares one.
 OUTSIDE_WEIGHT = 0.4
 
+# A node of a page layout, together with its row of the site's style tree.
+Figures = Mapping[str, Any]
+
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Return ``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``.
@@ -104,50 +107,55 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     )
 
 
-def important_nodes(nodes: Sequence[Mapping[str, Any]], threshold: float) -> list[int]:
+def important_nodes(layout: Sequence[Figures], threshold: float) -> list[int]:
     """Return the nodes of one page layout whose text stays, given their figures on the site."""
-    nodes = sorted(nodes, key=lambda node: (node["depth"], node["node"]))
-    by_key, in_article = {}, {None: False}
-    for node in nodes:
-        if node["role"] != FURNITURE and node["parent"] in in_article:
-            by_key[node["node"]] = node
-            in_article[node["node"]] = in_article[node["parent"]] or node["role"] == ARTICLE
-    holders = [key for key, node in by_key.items() if node["has_text"]]
-    declared = [key for key in holders if in_article[key]]
-    if not holders:
+    nodes, regions = {}, {None: UNMARKED}
+    for node in sorted(layout, key=lambda node: (node["depth"], node["node"])):
+        if node["role"] != FURNITURE and node["parent"] in regions:
+            nodes[node["node"]] = node
+            regions[node["node"]] = max(regions[node["parent"]], node["role"])
+    own = {key: _text_importance(key, nodes, regions) for key in nodes if nodes[key]["has_text"]}
+    if not own:
         return []
 
-    own = {}
-    for key in holders:
-        node, parent = by_key[key], by_key[key]["parent"]
-        # Within an article, only what most articles have can be template.
-        rarity = 1 - node["pages"] / by_key[parent]["pages"] if in_article[parent] else 0
-        weight = OUTSIDE_WEIGHT if declared and not (in_article[key] or node["headline"]) else 1
-        variety = _importance(node, max(node["content"], rarity))
-        own[key] = variety * weight * (1 - node["link_share"])
-
-    # A branch is as important as the mean of its text, and more so if its layout varies.
-    chars, mass, branch = defaultdict(float), defaultdict(float), {}
-    for key, node in reversed(by_key.items()):
-        if key in own:
-            chars[key] += node["mean_chars"]
-            mass[key] += node["mean_chars"] * own[key]
-        branch[key] = _importance(node, mass[key] / chars[key]) if chars[key] else 0
-        chars[node["parent"]] += chars[key]
-        mass[node["parent"]] += chars[key] * branch[key]
+    declared = [key for key in own if regions[key] > UNMARKED]
+    core = max(declared or own, key=lambda key: own[key] ** 2 * nodes[key]["mean_chars"])
+    for key in own:
+        if regions[key] < regions[core] and not nodes[key]["headline"]:
+            own[key] *= OUTSIDE_WEIGHT
 
-    core = max(declared or holders, key=lambda key: own[key] ** 2 * by_key[key]["mean_chars"])
-    least, standing, key = threshold * own[core], set(), core
+    least, branches = threshold * own[core], _branch_importances(nodes, own)
+    standing, key = set(), core
     while key is not None:
         standing.add(key)
-        key = by_key[key]["parent"]
-    for key, node in by_key.items():
-        if node["parent"] in standing and branch[key] >= least:
+        key = nodes[key]["parent"]
+    for key, node in nodes.items():
+        if node["parent"] in standing and branches[key] >= least:
             standing.add(key)
-    return [key for key in holders if key in standing and own[key] >= least and own[key] > 0]
+    return [key for key, value in own.items() if key in standing and value >= least and value > 0]
+
+
+def _text_importance(key: int, nodes: Mapping[int, Figures], regions: Mapping[int, int]) -> float:
+    node, parent = nodes[key], nodes[key]["parent"]
+    # Within an article, only what most articles have can be template.
+    rarity = 1 - node["pages"] / nodes[parent]["pages"] if regions[parent] > UNMARKED else 0
+    return _importance(node, max(node["content"], rarity)) * (1 - node["link_share"])
+
+
+def _branch_importances(nodes: Mapping[int, Figures], own: Mapping[int, float]) -> dict[int, float]:
+    """Rate each branch by the mean importance of its text, and higher if its layout varies."""
+    chars, mass, branches = defaultdict(float), defaultdict(float), {}
+    for key, node in reversed(nodes.items()):
+        if key in own:
+            chars[key] += node["mean_chars"]
+            mass[key] += node["mean_chars"] * own[key]
+        branches[key] = _importance(node, mass[key] / chars[key]) if chars[key] else 0
+        chars[node["parent"]] += chars[key]
+        mass[node["parent"]] += chars[key] * branches[key]
+    return branches
 
 
-def _importance(node: Mapping[str, Any], content: float) -> float:
+def _importance(node: Figures, content: float) -> float:
     return content + (1 - content) * PRESENTATION_WEIGHT * node["presentation"]
 
 

@@ -14,6 +14,8 @@ from contextlib import suppress
 from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
+# A few kilobytes of hostile data can unpack to any size.
+MAX_UNPACKED_BYTES = 1 << 28
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -104,8 +106,8 @@ def digest_matches(labelled: str | None, data: bytes) -> bool | None:
 def decoded_text(response: Message) -> str:
     """Undo a response's chunking and compression, and decode it by its declared character set.
 
-    Raises ``ValueError`` if a coding is unknown or broken. Bytes that the character set does not
-    have become the replacement character.
+    Raises ``ValueError`` if a coding is unknown, broken or unpacks beyond ``MAX_UNPACKED_BYTES``.
+    Bytes that the character set does not have become the replacement character.
     """
     body = response.body
     codings = f"{response.get('Content-Encoding', '')},{response.get('Transfer-Encoding', '')}"
@@ -140,6 +142,9 @@ def _decode(coding: str, body: bytes) -> bytes:
     if coding in ("gzip", "x-gzip", "deflate"):
         # Servers send deflate data with a gzip header, with a zlib header or with none.
         for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+            unpacker = zlib.decompressobj(window_bits)
             with suppress(zlib.error):
-                return zlib.decompress(body, window_bits)
+                unpacked = unpacker.decompress(body, MAX_UNPACKED_BYTES)
+                if unpacker.eof:
+                    return unpacked
     raise ValueError(f"cannot undo the coding {coding}")

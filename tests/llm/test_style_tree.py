@@ -88,6 +88,34 @@ def test_varying_furniture_goes_and_copied_articles_stay(table):
     }
 
 
+# Layouts that hide the article in different ways. Every second page has the optional part.
+LAYOUTS = {
+    "columns": '<div class="col-3">{fixed}</div><div class="col-9">{story}</div>{optional}',
+    "boxes": '<div class="box">{fixed}</div><div class="box">{story}</div>',
+    "shifting": "{optional}<div>{story}</div><div>{fixed}</div>",
+    "cells": "<table><tr><td><a href=/>{varied}</a><td>{story}<tr><td>{fixed}</table>",
+    "teasers": "<main><div>{varied}</div><article>{story}</article></main>",
+    "wrapped": '<header><h1>Logo</h1></header><div class="content-sidebar">{story}</div>',
+    "posts": '<div id="post-{n}" class="post"><header>{story}</header><div>{fixed}</div></div>',
+}
+
+
+def test_the_article_is_found_in_many_layouts(table):
+    rows, expected = [], []
+    for number in range(1, 13):
+        parts = {
+            "story": f"<h1>Title {number}</h1><p>{prose(number, 30)}",
+            "fixed": prose(0, 40),
+            "varied": prose(100 + number, 5),
+            "optional": "<div>Closed on Sundays</div>" * (number % 2),
+        }
+        for host, layout in LAYOUTS.items():
+            rows.append((number, f"http://{host}/", layout.format(n=number, **parts)))
+            expected.append((number, f"http://{host}/", f"Title {number}\n{prose(number, 30)}"))
+    found = rows_of(extract_main_text(table(PAGES, rows)), "page_id", "url", "text")
+    assert found == sorted(expected)
+
+
 def test_odd_and_very_long_pages(table):
     long = prose(1, 500_000)
     rows = [(1, None, None), (2, "", ""), (3, "no url", "<nav>menu</nav>"), (None, None, "<p>é😀")]
