@@ -28,6 +28,7 @@ from starloom.llm.distribution import bucket_count, stage_bucketed
 from starloom.llm.segments import (
     as_binaries,
     as_lists,
+    as_strings,
     bounds_of,
     flat_bytes,
     list_bounds,
@@ -41,9 +42,10 @@ BLOCK_BYTES = 16 * MIB
 BUCKET_BYTES = 32 * MIB
 # The pre-tokens or tokens that are packed, reassembled or decoded in one step.
 STEP_WORDS = 1 << 19
+# A request lists pre-tokens by their bytes and lengths, and a reply by their ids and lengths.
 BLOCKS = """doc_ids array<bigint>, word_counts array<bigint>, positions array<binary>,
-    slots array<binary>, requests array<struct<bucket: bigint, words: array<string>>>"""
-REPLIES = "block bigint, bucket bigint, lengths array<int>, ids array<int>"
+    slots array<binary>, requests array<struct<bucket: bigint, lengths: binary, words: binary>>"""
+REPLIES = "block bigint, bucket bigint, lengths binary, ids binary"
 
 
 def encode_documents(
@@ -139,7 +141,12 @@ def _split_blocks(
         slots = pc.sort_indices(words["bucket"]).to_numpy().astype("<i4")
         targets = words["bucket"].to_numpy()[slots]
         runs = run_bounds(targets)
-        lists = as_lists(words["word"].combine_chunks().take(slots), runs)
+        data, word_bounds = flat_bytes(words["word"].combine_chunks().take(slots))
+        requests = as_struct(
+            bucket=targets[runs[:-1]],
+            lengths=pack(np.diff(word_bounds).astype("<i4"), runs),
+            words=as_binaries(data, word_bounds[runs]),
+        )
         positions = np.argsort(by_slot).astype("<i4")[codes]
         yield pa.record_batch(
             {
@@ -147,7 +154,7 @@ def _split_blocks(
                 "word_counts": _one_list(np.diff(bounds)),
                 "positions": _one_list(_packed(positions)),
                 "slots": _one_list(_packed(slots)),
-                "requests": _one_list(as_struct(bucket=targets[runs[:-1]], words=lists)),
+                "requests": _one_list(requests),
             }
         )
 
@@ -167,15 +174,17 @@ def _unpacked(steps: pa.Array) -> np.ndarray:
 
 def _encode_bucket(tokenizer: Tokenizer, requests: pa.Table) -> pa.Table:
     """Encode the distinct pre-tokens of a bucket, and answer every request in its own order."""
-    lists = requests["words"].combine_chunks()
-    words, bounds = lists.flatten().dictionary_encode(), list_bounds(lists)
+    data, request_bounds = flat_bytes(requests["words"].combine_chunks())
+    word_bounds = bounds_of(unpack(requests["lengths"].combine_chunks(), "<i4"))
+    bounds = np.searchsorted(word_bounds, request_bounds)
+    words = as_strings(data, word_bounds).dictionary_encode()
     ids = tokenizer.encode_words(words.dictionary).take(words.indices)
     return pa.table(
         {
             "block": requests["block"],
             "bucket": requests["bucket"],
-            "lengths": as_lists(pc.list_value_length(ids), bounds),
-            "ids": as_lists(ids.flatten(), list_bounds(ids)[bounds]),
+            "lengths": pack(pc.list_value_length(ids).to_numpy(), bounds),
+            "ids": pack(ids.flatten().to_numpy(), list_bounds(ids)[bounds]),
         }
     )
 
@@ -185,7 +194,7 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
         replies = block["replies"].flatten()
         _, lengths, ids = replies.take(pc.sort_indices(replies.field("bucket"))).flatten()
-        requested = as_lists(ids.flatten(), bounds_of(lengths.flatten().to_numpy()))
+        requested = as_lists(unpack(ids, "<i4"), bounds_of(unpack(lengths, "<i4")))
         by_slot = requested.take(np.argsort(_unpacked(block["slots"].flatten())))
 
         positions = _unpacked(block["positions"].flatten())
