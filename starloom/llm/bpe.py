@@ -12,6 +12,7 @@ are most of the data, are written once and never shuffled.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -46,6 +47,8 @@ STEP_WORDS = 1 << 19
 BLOCKS = """doc_ids array<bigint>, word_counts array<bigint>, positions array<binary>,
     slots array<binary>, requests array<struct<bucket: bigint, lengths: binary, words: binary>>"""
 REPLIES = "block bigint, bucket bigint, lengths binary, ids binary"
+ROUND_TRIP = """doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string,
+    token_ids array<int>"""
 
 
 def encode_documents(
@@ -57,20 +60,8 @@ def encode_documents(
     id each get their own row. Texts are encoded whole, other columns are ignored, and no rows give
     no rows. ``block_bytes`` trades a task's memory against the shuffle, and changes no result.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    split = partial(_split_blocks, tokenizer, bucket_count(texts, BUCKET_BYTES), block_bytes)
-    numbered = texts.mapInArrow(split, BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = stage_bucketed(numbered, "block")
-    replies = (
-        blocks.select("block", F.inline("requests"))
-        .groupBy("bucket")
-        .applyInArrow(lambda requests: _encode_bucket(tokenizer, requests), REPLIES)
-        .repartition("block")
-        .groupBy("block")
-        .agg(*named(replies="collect_list(struct(bucket, lengths, ids))"))
-    )
-    answered = blocks.drop("requests").join(replies.hint("merge"), "block", "left")
-    return answered.mapInArrow(_reassemble, "doc_id bigint, token_ids array<int>")
+    blocks = _answered_blocks(docs, tokenizer, block_bytes)
+    return blocks.mapInArrow(_reassemble, "doc_id bigint, token_ids array<int>")
 
 
 def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
@@ -81,45 +72,54 @@ def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     """
     table = tokenizer.token_bytes()
 
-    def join(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().fill_null(-1).to_numpy(), list_bounds(lists)
-        tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-        data, token_bounds = flat_bytes(tokens)
-        unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
-        complete = np.diff(np.searchsorted(unknown, bounds)) == 0
-        return pc.if_else(complete, as_binaries(data, token_bounds[bounds]), None)
-
     def apply(lists: pa.Array) -> pa.Array:
         steps = slices(np.diff(list_bounds(lists)), STEP_WORDS)
-        return pa.concat_arrays([join(lists[rows]) for rows in steps])
+        return pa.concat_arrays([_join_bytes(lists[rows], table) for rows in steps])
 
     return F.arrow_udf(apply, "binary")(token_ids)
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """Return token ids as little-endian unsigned 32-bit integers, the form that trainers read."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Encode documents and decode them again, to give their ids with evidence that they are whole.
 
-    def apply(lists: pa.Array) -> pa.Array:
-        return as_binaries(lists.flatten().to_numpy().astype("<u4"), 4 * list_bounds(lists))
+    Returns ``ROUND_TRIP`` for the rows of ``encode_documents``. The digests are those of the ids as
+    little-endian unsigned 32-bit integers, and of the decoded bytes.
+    """
+    table = tokenizer.token_bytes()
 
-    return F.arrow_udf(apply, "binary")(token_ids)
+    def verify(documents: pa.RecordBatch) -> pa.RecordBatch:
+        lists = documents["token_ids"]
+        bounds = list_bounds(lists)
+        return pa.record_batch(
+            {
+                "doc_id": documents["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "ids_sha256": _digests(lists.flatten().to_numpy().astype("<u4"), bounds),
+                "decoded_sha256": _digests(*flat_bytes(_join_bytes(lists, table))),
+                "token_ids": lists,
+            }
+        )
 
+    # Decoding in the step that reassembles needs no second Python worker for each task.
+    blocks = _answered_blocks(docs, tokenizer, BLOCK_BYTES)
+    return blocks.mapInArrow(lambda batches: map(verify, _reassemble(batches)), ROUND_TRIP)
 
-def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Encode documents and decode them again, to give their ids with evidence that they are whole.
 
-    Returns ``(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids)`` for the rows of
-    ``encode_documents``. The digests are those of ``packed_ids`` and of the decoded bytes.
-    """
-    return encode_documents(docs, tokenizer).select(
-        "doc_id",
-        *named(
-            n_tokens="bigint(size(token_ids))",
-            ids_sha256=F.sha2(packed_ids("token_ids"), 256),
-            decoded_sha256=F.sha2(decode("token_ids", tokenizer), 256),
-        ),
-        "token_ids",
+def _answered_blocks(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int) -> DataFrame:
+    """Split documents into blocks, and join to each block the ids of its distinct pre-tokens."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    split = partial(_split_blocks, tokenizer, bucket_count(texts, BUCKET_BYTES), block_bytes)
+    numbered = texts.mapInArrow(split, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks = stage_bucketed(numbered, "block")
+    replies = (
+        blocks.select("block", F.inline("requests"))
+        .groupBy("bucket")
+        .applyInArrow(lambda requests: _encode_bucket(tokenizer, requests), REPLIES)
+        .repartition("block")
+        .groupBy("block")
+        .agg(*named(replies="collect_list(struct(bucket, lengths, ids))"))
     )
+    return blocks.drop("requests").join(replies.hint("merge"), "block", "left")
 
 
 def _split_blocks(
@@ -204,3 +204,16 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = by_slot.take(positions[bounds[rows.start] : bounds[rows.stop]])
             token_ids = as_lists(tokens.flatten(), list_bounds(tokens)[bounds_of(counts[rows])])
             yield pa.record_batch({"doc_id": doc_ids[rows], "token_ids": token_ids})
+
+
+def _join_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, bounds = lists.flatten().fill_null(-1).to_numpy(), list_bounds(lists)
+    tokens = token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes))))
+    data, token_bounds = flat_bytes(tokens)
+    unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
+    complete = np.diff(np.searchsorted(unknown, bounds)) == 0
+    return pc.if_else(complete, as_binaries(data, token_bounds[bounds]), None)
+
+
+def _digests(values: np.ndarray, bounds: np.ndarray) -> list[str]:
+    return [hashlib.sha256(segment).hexdigest() for segment in np.split(values, bounds[1:-1])]
