@@ -36,7 +36,7 @@ from starloom.llm.segments import (
     segment_sums,
     unpack,
 )
-from starloom.llm.spans import SPANS, flat_spans, merge_spans, union_of_spans
+from starloom.llm.spans import SPANS, flat_spans, merge_spans
 from starloom.llm.words import coded, split_words
 from starloom.session import stage
 
@@ -93,11 +93,12 @@ def repeated_spans(
         partial(_deal_windows, window, buckets, block_bytes),
         "bucket bigint, hashes array<bigint>, places binary",
     )
-    repeats = windows.groupBy("bucket").applyInArrow(
-        lambda bucket: _count_bucket(bucket, window), f"doc_id bigint, spans {SPANS}"
+    return (
+        windows.groupBy("bucket")
+        .applyInArrow(lambda rows: _count_bucket(rows, buckets), "bucket bigint, places binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda rows: _merge_repeats(rows, window), f"doc_id bigint, spans {SPANS}")
     )
-    by_document = repeats.repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(*named(spans=union_of_spans("spans")))
 
 
 def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
@@ -128,19 +129,29 @@ def _deal_windows(
         # document instead, so a passage that is everywhere does not crowd one bucket.
         settled = places["settled"] = _is_later_copy(hashes, places)
         hashes[settled] = 0
-        routes[settled] = places["doc_id"][settled].astype(np.uint64) * np.uint64(BASE)
-        targets = ((routes >> 24) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        bounds = run_bounds(targets[order])
+        routes[settled] = _document_routes(places[settled])
+        targets, order, bounds = _deal(routes, buckets)
         yield pa.record_batch(
             {
-                "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+                "bucket": targets,
                 "hashes": as_lists(hashes[order], bounds),
                 "places": pack(places.take(order), bounds),
             }
         )
 
 
+def _deal(routes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the buckets that hashes lead to, an order by bucket, and their bounds in it."""
+    targets = ((routes >> 24) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    bounds = run_bounds(targets[order])
+    return targets[order[bounds[:-1]]].astype(np.int64), order, bounds
+
+
+def _document_routes(places: np.ndarray) -> np.ndarray:
+    return places["doc_id"].astype(np.uint64) * np.uint64(BASE)
+
+
 def _hash_windows(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return two independent hashes and the place of every window."""
     words = split_words(block["text"])
@@ -166,11 +177,18 @@ def _is_later_copy(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return later
 
 
-def _count_bucket(bucket: pa.Table, window: int) -> pa.Table:
-    """Return the spans that the repeats in one bucket cover, by document."""
-    hashes = pc.list_flatten(bucket["hashes"]).to_numpy()
-    places = unpack(bucket["places"].combine_chunks(), PLACE)
+def _count_bucket(rows: pa.Table, buckets: int) -> pa.Table:
+    """Find the repeats among the windows of one bucket, and deal them out by their document."""
+    hashes = pc.list_flatten(rows["hashes"]).to_numpy()
+    places = unpack(rows["places"].combine_chunks(), PLACE)
     repeats = places[places["settled"] | _is_later_copy(hashes, places)]
+    targets, order, bounds = _deal(_document_routes(repeats), buckets)
+    return pa.table({"bucket": targets, "places": pack(repeats.take(order), bounds)})
+
+
+def _merge_repeats(rows: pa.Table, window: int) -> pa.Table:
+    """Merge all the repeated windows of some documents into their maximal spans."""
+    repeats = unpack(rows["places"].combine_chunks(), PLACE)
     doc_ids, owners = np.unique(repeats["doc_id"], return_inverse=True)
     spans = merge_spans(owners, repeats["start"], repeats["start"] + window, len(doc_ids))
     return pa.table({"doc_id": doc_ids, "spans": spans})
