@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.batches import CHUNK_BYTES, arrow_struct, text_slices
 from starloom.llm.markup import BLOCK_TAGS, attributes, plain_text, scan
@@ -64,24 +66,30 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Return ``(path, record)`` for all records of the plain or gzipped archives under ``path``.
+    """Return ``(path, record)`` for all records of the ``.gz`` and ``.warc`` files under ``path``.
 
-    A task holds one file at a time as it is stored, so a file must stay under Spark's 2 GB limit;
-    crawlers start a new one at 1 GB. A damaged file fails the job, with its name.
+    Gzipped archives, as crawlers write them, are read as streams and may have any size. A plain
+    one is read whole, which Spark limits to 2 GB. A damaged file fails the job, with its name.
     """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"], strict=True):
-                try:
-                    for records in _chunks(split_archive(content.as_py())):
-                        names = pa.repeat(name, len(records))
-                        yield pa.record_batch({"path": names, "record": records})
-                except (ValueError, EOFError, OSError, zlib.error) as error:
-                    raise ValueError(f"{name} is damaged: {error}") from error
-
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return archives.select("path", "content").mapInArrow(split, "path string, record binary")
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for name, pieces in groupby(rows, itemgetter(0)):
+            try:
+                for records in _chunks(split_archive(piece.as_py() for _, piece in pieces)):
+                    names = pa.repeat(name, len(records))
+                    yield pa.record_batch({"path": names, "record": records})
+            except ValueError as error:
+                raise ValueError(f"{name} is damaged: {error}") from error
+
+    # Spark never splits a gzipped file, so one task gets all its lines, in order and byte for byte.
+    lines = spark.read.text(
+        path, lineSep=RECORD_END.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True
+    )
+    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
+    line = F.concat(F.col("value").cast("binary"), F.lit(RECORD_END))
+    pieces = whole.select("path", "content").union(lines.select("_metadata.file_path", line))
+    return pieces.mapInArrow(split, "path string, record binary")
 
 
 def write_derivatives(derived: DataFrame, path: str) -> None:

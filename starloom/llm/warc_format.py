@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gzip
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -19,7 +18,8 @@ MAX_UNPACKED_BYTES = 1 << 28
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_LINE_BREAK = re.compile(r"\r?\n(?![ \t])")
+_RECORD_HEAD = re.compile(rb"\s*+(.*?\r?\n\r?\n)", re.DOTALL)
+_LINE_BREAK = re.compile(r"\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
@@ -52,9 +52,7 @@ def parse_message(data: bytes) -> Message:
 def parse_record(data: bytes) -> Message:
     """Return a record with its block as the body. Raises ``ValueError`` if it is not whole."""
     record = parse_message(data)
-    if not record.first_line.startswith("WARC/"):
-        raise ValueError("not a WARC record")
-    length = _content_length(record)
+    length = _block_length(record)
     if length > len(record.body):
         raise ValueError("the record is cut off")
     return record._replace(body=record.body[:length])
@@ -67,22 +65,18 @@ def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return head.encode() + block + RECORD_END
 
 
-def split_archive(content: bytes) -> Iterator[bytes]:
-    """Yield the records of a plain or gzipped archive. Raises ``ValueError`` if it is damaged."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    head = []
-    for line in stream:
-        if line.strip():
-            head.append(line)
-        elif head:
-            record = b"".join([*head, line])
-            record += stream.read(_content_length(parse_message(record)))
-            parse_record(record)
-            yield record + RECORD_END
-            head = []
-    if head:
+def split_archive(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Yield the records of an archive that comes in pieces. Raises ``ValueError`` on damage."""
+    pending = bytearray()
+    for piece in pieces:
+        pending += piece
+        while head := _RECORD_HEAD.match(pending):
+            start, end = head.start(1), head.end() + _block_length(parse_message(head[1]))
+            if end > len(pending):
+                break
+            yield bytes(pending[start:end]) + RECORD_END
+            del pending[:end]
+    if pending.strip():
         raise ValueError("the record is cut off")
 
 
@@ -123,7 +117,9 @@ def decoded_text(response: Message) -> str:
     return body.decode("utf-8-sig", "replace")
 
 
-def _content_length(record: Message) -> int:
+def _block_length(record: Message) -> int:
+    if not record.first_line.startswith("WARC/"):
+        raise ValueError("not a WARC record")
     length = record.get("Content-Length", "")
     if not length.isdecimal():
         raise ValueError("the record has no valid Content-Length")

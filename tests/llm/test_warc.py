@@ -4,11 +4,13 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 from pyspark.errors import PythonException
 
-from starloom.llm.warc import derivatives, derive_records, read_archives, write_derivatives
+from starloom.llm.__main__ import main
+from starloom.llm.warc import derivatives, derive_records, read_archives
 from starloom.llm.warc_format import parse_record
 from tests.compare import rows_of
 
@@ -100,16 +102,18 @@ def test_odd_records_each_have_a_defined_result(table):
 def test_round_trip_through_archive_files(spark, tmp_path):
     sources = [response(Record_ID=f"<urn:test:{n}>") for n in range(3)]
     sources.append(response(b"a\r\n\r\nWARC/1.0\r\n\r\n\xff", "Content-Type: text/plain"))
+    noise = bytes(random.Random(0).choices(b"\r\n\r\n\0\xffW", k=300_000))
+    sources += [response(noise + end, "Content-Type: image/png") for end in (b"\r", b"\r\n")]
     crawl, output = tmp_path / "crawl", str(tmp_path / "derived")
     crawl.mkdir()
-    (crawl / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, sources[:2])))
-    (crawl / "b.warc").write_bytes(b"".join(sources[2:]))
+    (crawl / "a.warc").write_bytes(b"".join(sources[:2]))
+    (crawl / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, sources[2:])))
     records = read_archives(spark, str(crawl))
     assert rows_of(records, "record") == sorted((source,) for source in sources)
 
-    derived = derive_records(records)
-    write_derivatives(derived, output)
-    assert rows_of(read_archives(spark, output), "record") == rows_of(derived, "record")
+    main(["warc_derivatives", "--input", str(crawl), "--output", output])
+    derived = rows_of(derive_records(records), "record")
+    assert rows_of(read_archives(spark, output), "record") == derived
 
 
 def test_a_damaged_archive_is_named(spark, tmp_path):
