@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
@@ -77,17 +77,17 @@ def drop_contaminated(
 def _searches(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[tuple[Column, bool]]:
     """Yield the search of column ``text`` for each part of the items, and if it is the last."""
 
-    def search(part: list[tuple[str | None, str]]) -> Column:
-        return text_function(BenchmarkIndex(part, window).search, MATCHES)("text")
+    def search(part: set[Row]) -> Column:
+        return text_function(BenchmarkIndex(list(part), window).search, MATCHES)("text")
 
-    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "text").distinct()
-    part, size = [], 0
-    for item_id, text in items.toLocalIterator():
+    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "text")
+    part, size = set(), 0
+    for item in items.toLocalIterator(prefetchPartitions=True):
         if size >= part_bytes:
             yield search(part), False
-            part, size = [], 0
-        part.append((item_id, text))
-        size += len(text.encode()) + ROW_BYTES
+            part, size = set(), 0
+        size += 0 if item in part else len(item.text.encode()) + ROW_BYTES
+        part.add(item)
     yield search(part), True
 
 

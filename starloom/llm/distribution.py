@@ -13,8 +13,8 @@ from starloom import files
 from starloom.functions.expressions import literal
 from starloom.session import scratch_path
 
-# A key gets one salt for every such fraction of all rows that it holds.
-SALT_SHARE = 1 / 2048
+# A key gets the same share of these salts as it has of the rows.
+MAX_SALTS = 2048
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,18 +60,18 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a staged table with a unique column ``key``. Null keys match nothing.
 
-    The table's column ``key_rows`` tells how many rows have each key. The rows of frequent keys
-    are spread over salts by ``spread_by``; there are fewer than ``1 / SALT_SHARE`` such keys.
+    The table's column ``key_rows`` tells how many rows have each key. The rows of null and of
+    frequent keys, of which there are fewer than ``MAX_SALTS``, are spread by ``spread_by``.
     Spark broadcasts the table instead if its measured size is small.
     """
     share = F.col("key_rows") / table.agg(F.sum("key_rows")).scalar()
-    fan_outs = table.select(F.xxhash64("key"), F.ceil(share / SALT_SHARE).alias("salts"))
+    fan_outs = table.select(F.xxhash64("key"), F.ceil(share * MAX_SALTS).alias("salts"))
     salts = F.expr(literal(dict(fan_outs.where("salts > 1").collect()))).cast("map<bigint, int>")
 
     def salts_of(column: Column) -> Column:
         return F.coalesce(F.try_element_at(salts, F.xxhash64(column)), F.lit(1))
 
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts_of(table["key"]) - 1)))
-    salt = F.pmod(F.hash(spread_by), salts_of(key))
+    salt = F.pmod(F.hash(spread_by), F.nvl2(key, salts_of(key), F.lit(MAX_SALTS)))
     joined = rows.join(copies, (key == copies["key"]) & (salt == copies["salt"]), how)
     return joined.drop(copies["key"], copies["salt"])

@@ -24,7 +24,6 @@ from starloom.functions.expressions import named
 from starloom.llm.batches import arrow_struct, text_function
 from starloom.llm.distribution import salted_join
 from starloom.llm.page_tree import FURNITURE, PAGE_TREE, UNMARKED, PageTree
-from starloom.operators.joins import lookup
 from starloom.session import stage
 
 # A branch goes if its importance is below this share of that of the page's main node.
@@ -171,8 +170,9 @@ def _judge_layouts(parsed: DataFrame, tree: DataFrame, threshold: float) -> Data
 
     shape = ["node", "parent", "depth", "role", "headline", *named(has_text="content IS NOT NULL")]
     layouts = parsed.select("layout", F.inline("nodes")).groupBy("layout", *shape).count()
-    nodes = lookup(layouts, stage(tree), ["node"])
-    gathered = F.collect_list(F.struct(*nodes.drop("layout", "count").columns))
+    figures = stage(tree.withColumnRenamed("node", "key").withColumn("key_rows", F.col("pages")))
+    nodes = salted_join(layouts, layouts["node"], layouts["layout"], figures)
+    gathered = F.collect_list(F.struct(*nodes.drop("layout", "count", "key_rows").columns))
     return nodes.groupBy(F.col("layout").alias("key")).agg(
         *named(key_rows="max(count)", kept=F.arrow_udf(judge, "array<bigint>")(gathered))
     )
