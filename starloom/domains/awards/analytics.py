@@ -189,18 +189,22 @@ def recipient_rankings(awards: DataFrame, recipient: str = "recipient_name") ->
 
 
 def _shares(coded: DataFrame) -> DataFrame:
-    """Total the awards per breakdown and code. Only these totals pass through the window."""
-    whole = "double(sum(amount) OVER (PARTITION BY breakdown))"
+    """Total the awards per breakdown and code, with each code's share of its breakdown."""
+    totals = coded.groupBy("breakdown", "code").agg(
+        *named(amount="coalesce(sum(award_amount), 0)", award_count="count(award_amount)")
+    )
+    totals = stage(totals)
     return (
-        coded.groupBy("breakdown", "code")
-        .agg(*named(amount="coalesce(sum(award_amount), 0)", award_count="count(award_amount)"))
+        totals.groupBy("breakdown")
+        .agg(*named(whole="double(sum(amount))"))
+        .join(totals, "breakdown")
         .selectExpr(
             "breakdown",
             "code",
             "double(amount) AS total_amount",
             "award_count",
             "try_divide(double(amount), award_count) AS avg_amount",
-            f"{percent('amount', whole)} AS pct_of_total",
+            f"{percent('amount', 'whole')} AS pct_of_total",
         )
     )
 

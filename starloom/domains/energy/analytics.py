@@ -10,6 +10,7 @@ from starloom.domains.energy.readings import IS_DEMAND, IS_GENERATION, IS_MEASUR
 from starloom.functions.expressions import named
 from starloom.functions.numbers import percent, total
 from starloom.operators.reshape import with_breakdowns
+from starloom.session import stage
 
 
 def demand_profile(typed: DataFrame) -> DataFrame:
@@ -40,13 +41,12 @@ def generation_mix(typed: DataFrame) -> DataFrame:
         "avg_gen": "avg(value)",
         "max_gen": "max(value)",
     }
-    fuels = (
+    fuels = stage(
         typed.where(f"{IS_GENERATION} AND fueltype IS NOT NULL")
         .groupBy("fueltype")
         .agg(*named(**measures))
     )
-    # The window sees one row per fuel.
-    pct_of_total = percent("total_gen", "sum(total_gen) OVER ()")
+    pct_of_total = F.try_divide(100 * F.col("total_gen"), fuels.agg(F.sum("total_gen")).scalar())
     return describe_fuels(fuels).select(
         "fueltype", "fuel_category", *measures, *named(pct_of_total=pct_of_total)
     )

@@ -9,6 +9,7 @@ from starloom.domains.games.listings import ZERO_IF_MISSING
 from starloom.functions.expressions import named
 from starloom.functions.numbers import percent, tier, total
 from starloom.operators.dimensional import explode_list
+from starloom.operators.ordering import with_places
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import with_breakdowns
 from starloom.operators.selection import top_rows
@@ -93,10 +94,6 @@ def price_model_summary(games: DataFrame) -> DataFrame:
 
 def genre_performance(games: DataFrame) -> DataFrame:
     """Games, owners, revenue and reviews per genre. A game counts fully in each of its genres."""
-
-    def rank(measure: str) -> str:
-        return f"row_number() OVER (ORDER BY {measure} DESC, genre)"
-
     genres = (
         explode_list(games, "genres", "genre")
         .groupBy("genre")
@@ -112,13 +109,12 @@ def genre_performance(games: DataFrame) -> DataFrame:
             )
         )
     )
-    # The ranking windows see one row per genre, not one per game.
-    ranks = named(
-        games_rank=rank("game_count"),
-        owners_rank=rank("total_owners"),
-        revenue_rank=rank("exact_revenue"),
-    )
-    return genres.select("*", *ranks).drop("exact_revenue")
+    ranks = {
+        "games_rank": "game_count",
+        "owners_rank": "total_owners",
+        "revenue_rank": "exact_revenue",
+    }
+    return with_places(genres, "genre", ranks).drop("exact_revenue")
 
 
 def engagement_ratios(games: DataFrame) -> DataFrame:

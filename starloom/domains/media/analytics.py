@@ -12,6 +12,7 @@ from starloom.functions.numbers import bin_index, rounded_quotient
 from starloom.functions.text import decode
 from starloom.operators.dimensional import explode_list
 from starloom.operators.joins import lookup
+from starloom.operators.ordering import with_places
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.reshape import as_rows, with_breakdowns
 from starloom.operators.selection import top_per_group, top_rows
@@ -76,10 +77,7 @@ def empirical_bayes(catalog: DataFrame) -> DataFrame:
 
 def genre_analysis(catalog: DataFrame) -> DataFrame:
     """Titles, mean rating and votes per genre, ranked by size and, if large enough, by rating."""
-    # The ranking windows see one row per genre, not one per title.
-    ranked = f"(avg_rating IS NOT NULL AND title_count >= {RANKED_GENRE_MIN_TITLES})"
-    by_rating = f"row_number() OVER (ORDER BY {ranked} DESC, avg_rating DESC, genre)"
-    return (
+    genres = (
         explode_list(catalog, "genres", "genre")
         .groupBy("genre")
         .agg(
@@ -89,12 +87,9 @@ def genre_analysis(catalog: DataFrame) -> DataFrame:
                 total_votes="coalesce(sum(num_votes), 0)",
             )
         )
-        .selectExpr(
-            "*",
-            "row_number() OVER (ORDER BY title_count DESC, genre) AS size_rank",
-            f"if({ranked}, {by_rating}, NULL) AS rating_rank",
-        )
     )
+    rating = f"if(title_count >= {RANKED_GENRE_MIN_TITLES}, avg_rating, NULL)"
+    return with_places(genres, "genre", {"size_rank": "title_count", "rating_rank": rating})
 
 
 def rating_trends(catalog: DataFrame, latest_year: int = 2025) -> DataFrame:

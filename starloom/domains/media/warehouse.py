@@ -13,6 +13,7 @@ from starloom.functions.keys import namespaced_key
 from starloom.operators.calendars import observed_years
 from starloom.operators.dimensional import explode_list, with_attributes
 from starloom.operators.joins import restrict_to_parents
+from starloom.operators.ordering import with_running_values
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.store import Tables, TableStore
 
@@ -68,17 +69,16 @@ def write_star(store: TableStore, lines: DataFrame) -> None:
     credits = restrict_to_parents(dump.credits(lines), titles, ["tconst"])
     is_lead = F.expr(f"(ordering <= {LEAD_PLACES}) IS TRUE").alias("is_lead")
     tagged = explode_list(titles, "genres", "genre")
-    genres = tagged.select("genre").distinct()
-    genre_attributes = named(
-        genre_id="row_number() OVER (ORDER BY genre)", is_standard=one_of("genre", STANDARD_GENRES)
-    )
+    names = tagged.select("genre", *named(one="1")).distinct()
+    genres = with_running_values(names, [], ["genre"], {"ahead": "one"})
+    attributes = named(genre_id="int(ahead + 1)", is_standard=one_of("genre", STANDARD_GENRES))
     years = observed_years(titles, "start_year").where(f"year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
     store.write_all(
         {
             "fact_ratings": analytics.with_weighted_rating(ratings).select(title_key, "*"),
             "fact_credits": credits.select(title_key, person_key, "*", is_lead),
             "bridge_title_genre": tagged.select("title_key", genre_key, "is_primary"),
-            "dim_genre": genres.select(genre_key, "genre", *genre_attributes),
+            "dim_genre": genres.select(genre_key, "genre", *attributes),
             "dim_year": years.select(namespaced_key("date", "year").alias("year_key"), "*"),
         }
     )

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import named
+from starloom.functions.expressions import literal, named
 from starloom.operators.joins import lookup
 from starloom.operators.selection import Order
 from starloom.session import stage
@@ -123,6 +123,20 @@ def with_running_values(
     )
 
 
+def with_places(rows: DataFrame, key: str, measures: Mapping[str, str]) -> DataFrame:
+    """Number rows from 1 once for each of some named measures, greatest first.
+
+    Ties go to the lesser ``key``, which must be unique. A null measure gives no place. All the
+    rankings share one range-partitioned sort.
+    """
+    own = {f"_{name}": f"if(_board = '{name}', {sql}, NULL)" for name, sql in measures.items()}
+    entries = rows.select("*", *named(_board=f"explode({literal(list(measures))})", _one="1"))
+    entries = entries.select("*", *named(**own))
+    placed = with_running_values(entries, ["_board"], [*map(F.desc, own), key], {"_ahead": "_one"})
+    places = {name: f"int(max(nvl2(_{name}, _ahead + 1, NULL)))" for name in measures}
+    return placed.groupBy(*rows.columns).agg(*named(**places))
+
+
 def with_rank(
     rows: DataFrame,
     name: str,

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import files
-from starloom.functions.expressions import literal
 from starloom.operators.history import versions_of, with_content_hash
+from starloom.operators.reshape import constant_table
 from starloom.operators.selection import last_per_key
 from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
@@ -49,7 +49,7 @@ class DailyFeed:
 
     def due(self, rows: DataFrame, progress: Mapping[str, int]) -> DataFrame:
         """Keep the rows above the merged position of their day."""
-        return rows.where(f"NOT {self._is_merged(progress)}")
+        return self._join_merged(rows, progress, "left_anti") if progress else rows
 
     def last_positions(self, rows: DataFrame) -> dict[str, int]:
         """Return the greatest position of every day, oldest day first."""
@@ -80,8 +80,8 @@ class DailyFeed:
             replayed = None
             if day <= max(table.head.progress, default=""):
                 known = ledger.current(matching=delivered.select(self.key))
-                counted = known.where(self._is_merged({**table.head.progress, day: position}))
-                replayed = self._versions(counted)
+                progress = {**table.head.progress, day: position}
+                replayed = self._versions(self._join_merged(known, progress, "left_semi"))
             yield Delivery(date.fromisoformat(day), delivered, {day: position}, replayed)
 
     def _versions(self, sightings: DataFrame) -> DataFrame:
@@ -89,11 +89,12 @@ class DailyFeed:
         daily = last_per_key(dated, [self.key, "effective_date"], [self.moment, self.position])
         return versions_of(daily.drop(self.moment), [self.key])
 
-    def _is_merged(self, progress: Mapping[str, int]) -> str:
-        if not progress:
-            return "false"
-        merged = f"try_element_at({literal(progress)}, string(date({self.moment})))"
-        return f"ifnull({self.position} <= {merged}, false)"
+    def _join_merged(self, rows: DataFrame, progress: Mapping[str, int], how: str) -> DataFrame:
+        """Match the rows that ``progress`` covers. It has one entry per day, and is broadcast."""
+        notes = ({"_day": day, "_merged": position} for day, position in progress.items())
+        marks = constant_table(rows.sparkSession, notes, "_day string, _merged bigint")
+        covered = f"string(date({self.moment})) = _day AND {self.position} <= _merged"
+        return rows.join(F.broadcast(marks), F.expr(covered), how)
 
 
 def label_of(progress: Mapping[str, int]) -> str:

@@ -3,6 +3,7 @@
 import importlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.catalog import ready_made_queries
 from tests.compare import assert_matches_sql
@@ -30,9 +31,23 @@ def stated_queries():
             yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Gathers the DataFrames that a job writes or stages, whose plans do most of its work."""
+    frames, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        frames.append(frame)
+        make_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, sql):
+def test_query_matches_its_statement(spark, data_dir, written, query, sql):
     result = query(spark, data_dir)
     assert_matches_sql(result, sql, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    for frame in (*written, result):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
