@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
 from starloom.llm.batches import MIB, as_struct, slices, text_blocks
-from starloom.llm.distribution import bucket_count, stage_bucketed
+from starloom.llm.distribution import Buckets, stage_bucketed
 from starloom.llm.segments import (
     as_binaries,
     as_lists,
@@ -40,7 +40,7 @@ from starloom.llm.segments import (
 from starloom.llm.tokenizer import Tokenizer
 
 BLOCK_BYTES = 16 * MIB
-BUCKET_BYTES = 32 * MIB
+BUCKET_BYTES = 16 * MIB
 # The pre-tokens or tokens that are packed, reassembled or decoded in one step.
 STEP_WORDS = 1 << 19
 # A request lists pre-tokens by their bytes and lengths, and a reply by their ids and lengths.
@@ -108,14 +108,14 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _answered_blocks(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int) -> DataFrame:
     """Split documents into blocks, and join to each block the ids of its distinct pre-tokens."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    split = partial(_split_blocks, tokenizer, bucket_count(texts, BUCKET_BYTES), block_bytes)
+    buckets = Buckets.for_texts(texts, BUCKET_BYTES)
+    split = partial(_split_blocks, tokenizer, buckets.count, block_bytes)
     numbered = texts.mapInArrow(split, BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = stage_bucketed(numbered, "block")
+    blocks = stage_bucketed(numbered, "block", buckets.tasks)
     replies = (
-        blocks.select("block", F.inline("requests"))
-        .groupBy("bucket")
+        buckets.group(blocks.select("block", F.inline("requests")))
         .applyInArrow(lambda requests: _encode_bucket(tokenizer, requests), REPLIES)
-        .repartition("block")
+        .repartition(buckets.tasks, "block")
         .groupBy("block")
         .agg(*named(replies="collect_list(struct(bucket, lengths, ids))"))
     )

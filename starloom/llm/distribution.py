@@ -5,28 +5,41 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import files
 from starloom.functions.expressions import literal
+from starloom.llm.batches import MIB
 from starloom.session import scratch_path
 
 # A key gets the same share of these salts as it has of the rows.
 MAX_SALTS = 2048
+TASK_BYTES = 32 * MIB
+# The most buckets that Spark allows a stored table by default.
+MAX_TASKS = 100_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+class Buckets(NamedTuple):
+    """The hash buckets of a shuffle, and the tasks that share them."""
 
+    count: int
+    tasks: int
 
-def bucket_count(docs: DataFrame, bytes_per_bucket: int, per_partition: int = 1) -> int:
-    """Measure the texts and return a number of hash buckets that keeps each bucket bounded."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(total // bytes_per_bucket + 1, per_partition * shuffle_partitions(docs.sparkSession))
+    @classmethod
+    def for_texts(cls, docs: DataFrame, bucket_bytes: int) -> Buckets:
+        """Measure column ``text``, and bound the text behind each bucket and behind each task."""
+        total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(cores, total // TASK_BYTES), MAX_TASKS)
+        return cls(max(total // bucket_bytes + 1, TASK_BYTES // bucket_bytes * tasks), tasks)
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Shuffle rows by their column ``bucket``."""
+        return rows.repartition(self.tasks, "bucket").groupBy("bucket")
 
 
 @contextmanager
@@ -40,13 +53,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def stage_bucketed(rows: DataFrame, key: str) -> DataFrame:
+def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Stage rows in buckets, so that a later join or grouping on ``key`` does not move them."""
     spark = rows.sparkSession
     name, path = f"starloom_{uuid.uuid4().hex}", scratch_path(spark, "buckets")
-    buckets = min(
-        shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    )
     rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     files.remove_on_exit(spark, path)
     # The plan keeps the layout and the files stay, so the catalogue entry is not needed any more.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
 from starloom.llm.batches import MIB, as_struct, text_blocks, text_function
-from starloom.llm.distribution import bucket_count, releasing_shuffles
+from starloom.llm.distribution import Buckets, releasing_shuffles
 from starloom.llm.segments import (
     as_lists,
     as_strings,
@@ -43,7 +43,6 @@ from starloom.session import stage
 WINDOW_WORDS = 20
 BLOCK_BYTES = 4 * MIB
 BUCKET_BYTES = 8 * MIB
-BUCKETS_PER_PARTITION = 4
 # The base of the rolling hash. It is odd, and so has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 # Where a window lies, and whether its own block has already shown it to be a repeat.
@@ -87,17 +86,17 @@ def repeated_spans(
 ) -> DataFrame:
     """Return ``(doc_id, spans)`` with the maximal spans to remove, for documents that have any."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
-    buckets = bucket_count(texts, BUCKET_BYTES, BUCKETS_PER_PARTITION)
+    buckets = Buckets.for_texts(texts, BUCKET_BYTES)
     # The sort makes a task that is run again form the same blocks.
     windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_deal_windows, window, buckets, block_bytes),
+        partial(_deal_windows, window, buckets.count, block_bytes),
         "bucket bigint, hashes array<bigint>, places binary",
     )
-    return (
-        windows.groupBy("bucket")
-        .applyInArrow(lambda rows: _count_bucket(rows, buckets), "bucket bigint, places binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: _merge_repeats(rows, window), f"doc_id bigint, spans {SPANS}")
+    repeats = buckets.group(windows).applyInArrow(
+        lambda rows: _count_bucket(rows, buckets.count), "bucket bigint, places binary"
+    )
+    return buckets.group(repeats).applyInArrow(
+        lambda rows: _merge_repeats(rows, window), f"doc_id bigint, spans {SPANS}"
     )
 
 
