@@ -31,10 +31,13 @@ def sum_before(weight: str, groups: Sequence[str], order: str) -> Column:
     return F.zeroifnull(F.sum(weight).over(_earlier_rows(groups, [order])))
 
 
-def with_serial_id(rows: DataFrame, name: str, position: str) -> DataFrame:
+def with_serial_id(
+    rows: DataFrame, name: str, position: str, then: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows from 1 without gaps, in a new first column.
 
-    The order is that of the unique, non-null integer column ``position``.
+    The order is the non-null integer column ``position``, followed by the columns ``then`` for
+    the few rows that share a position. Where many do, use ``with_record_id``.
     """
     blocks = rows.withColumn("_block", F.expr(f"ifnull(shiftright({position}, {BLOCK_BITS}), 0)"))
     sizes = blocks.groupBy("_block").count().withColumn("_zone", F.shiftright("_block", ZONE_BITS))
@@ -48,7 +51,7 @@ def with_serial_id(rows: DataFrame, name: str, position: str) -> DataFrame:
         .join(zones, "_zone", "left")
         .selectExpr("_block", "_before_zone + _before_block AS _offset")
     )
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position, *then))
     return (
         blocks.withColumn("_in_block", in_block)
         .join(offsets, "_block", "left")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
 from starloom.operators.intervals import least_covering_value
-from starloom.operators.ordering import with_rank, with_row_id, with_running_values, with_serial_id
+from starloom.operators.ordering import (
+    with_places,
+    with_rank,
+    with_record_id,
+    with_row_id,
+    with_running_values,
+    with_serial_id,
+)
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.selection import top_per_group
 from tests.compare import by_key, rows_of
@@ -133,3 +140,15 @@ def test_components_match_merging_sets(table):
     found = connected_components(table("a int, b int", [*edges, (None, 1)]), "a", "b")
     expected = {node: min(group) for node, group in groups.items() if node != min(group)}
     assert by_key(found, "node", "root") == expected
+
+
+def test_records_are_numbered_across_their_lists(table):
+    records = table("seq bigint, at int", [(9, 1), (-2, 0), (9, 0), (40, 0)])
+    numbered = with_record_id(records, "id", "seq", "at")
+    assert rows_of(numbered) == [(1, -2, 0), (2, 9, 0), (3, 9, 1), (4, 40, 0)]
+
+
+def test_places_break_ties_by_key_and_skip_unknown_measures(table):
+    rows = table("name string, n int, x double", [("b", 5, 0.5), ("a", 5, None), ("c", 7, 0.25)])
+    placed = with_places(rows, "name", {"by_n": "n", "by_x": "x"})
+    assert rows_of(placed, "name", "by_n", "by_x") == [("a", 2, None), ("b", 3, 1), ("c", 1, 2)]
