@@ -46,12 +46,14 @@ def text_function(
     return F.arrow_udf(apply, return_type)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup the batches of a task into blocks with about ``block_bytes`` in column ``text``."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Regroup batches into blocks with about ``block_bytes`` in a text or binary column."""
     pieces, room = [], block_bytes
     for batch in batches:
         while batch.num_rows:
-            filled = np.cumsum(_weights(batch["text"]))
+            filled = np.cumsum(_weights(batch[column]))
             taken = min(int(np.searchsorted(filled, room)) + 1, batch.num_rows)
             pieces.append(batch[:taken])
             batch, room = batch[taken:], room - filled[taken - 1]

@@ -46,7 +46,7 @@ STEP_WORDS = 1 << 19
 # A request lists pre-tokens by their bytes and lengths, and a reply by their ids and lengths.
 BLOCKS = """doc_ids array<bigint>, word_counts array<bigint>, positions array<binary>,
     slots array<binary>, requests array<struct<bucket: bigint, lengths: binary, words: binary>>"""
-REPLIES = "block bigint, bucket bigint, lengths binary, ids binary"
+REPLIES = "block bigint, bucket int, lengths binary, ids binary"
 ROUND_TRIP = """doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string,
     token_ids array<int>"""
 
@@ -112,9 +112,13 @@ def _answered_blocks(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int) ->
     split = partial(_split_blocks, tokenizer, buckets.count, block_bytes)
     numbered = texts.mapInArrow(split, BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks = stage_bucketed(numbered, "block", buckets.tasks)
+
+    def encode(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_bucket(tokenizer, text_blocks(bucket, block_bytes // 4 + 1, "words"))
+
     replies = (
         buckets.group(blocks.select("block", F.inline("requests")))
-        .applyInArrow(lambda requests: _encode_bucket(tokenizer, requests), REPLIES)
+        .applyInArrow(encode, REPLIES)
         .repartition(buckets.tasks, "block")
         .groupBy("block")
         .agg(*named(replies="collect_list(struct(bucket, lengths, ids))"))
@@ -172,21 +176,29 @@ def _unpacked(steps: pa.Array) -> np.ndarray:
     return np.concatenate([unpack(steps.slice(step, 1), "<i4") for step in range(len(steps))])
 
 
-def _encode_bucket(tokenizer: Tokenizer, requests: pa.Table) -> pa.Table:
-    """Encode the distinct pre-tokens of a bucket, and answer every request in its own order."""
-    data, request_bounds = flat_bytes(requests["words"].combine_chunks())
-    word_bounds = bounds_of(unpack(requests["lengths"].combine_chunks(), "<i4"))
-    bounds = np.searchsorted(word_bounds, request_bounds)
-    words = as_strings(data, word_bounds).dictionary_encode()
-    ids = tokenizer.encode_words(words.dictionary).take(words.indices)
-    return pa.table(
-        {
-            "block": requests["block"],
-            "bucket": requests["bucket"],
-            "lengths": pack(pc.list_value_length(ids).to_numpy(), bounds),
-            "ids": pack(ids.flatten().to_numpy(), list_bounds(ids)[bounds]),
-        }
-    )
+def _encode_bucket(
+    tokenizer: Tokenizer, steps: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Answer the requests of a bucket, each in its own order. Only its vocabulary is held."""
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    for requests in steps:
+        data, request_bounds = flat_bytes(requests["words"])
+        word_bounds = bounds_of(unpack(requests["lengths"], "<i4"))
+        words, bounds = as_strings(data, word_bounds), np.searchsorted(word_bounds, request_bounds)
+        # Words are numbered in order of appearance, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        codes, new = numbered.indices[len(known) :], numbered.dictionary[len(known) :]
+        known = numbered.dictionary
+        known_ids = pa.concat_arrays([known_ids, tokenizer.encode_words(new)])
+        ids = known_ids.take(codes)
+        yield pa.record_batch(
+            {
+                "block": requests["block"],
+                "bucket": requests["bucket"],
+                "lengths": pack(pc.list_value_length(ids).to_numpy(), bounds),
+                "ids": pack(ids.flatten().to_numpy(), list_bounds(ids)[bounds]),
+            }
+        )
 
 
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

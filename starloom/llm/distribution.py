@@ -34,12 +34,13 @@ class Buckets(NamedTuple):
         """Measure column ``text``, and bound the text behind each bucket and behind each task."""
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        tasks = min(max(cores, total // TASK_BYTES), MAX_TASKS)
+        tasks = min(max(cores, total // TASK_BYTES + 1), MAX_TASKS)
         return cls(max(total // bucket_bytes + 1, TASK_BYTES // bucket_bytes * tasks), tasks)
 
     def group(self, rows: DataFrame) -> GroupedData:
-        """Shuffle rows by their column ``bucket``."""
-        return rows.repartition(self.tasks, "bucket").groupBy("bucket")
+        """Shuffle rows by their column ``bucket``, with equally many buckets for every task."""
+        numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+        return numbered.repartitionById(self.tasks, F.col("bucket")).groupBy("bucket")
 
 
 @contextmanager

@@ -43,6 +43,8 @@ from starloom.session import stage
 WINDOW_WORDS = 20
 BLOCK_BYTES = 4 * MIB
 BUCKET_BYTES = 8 * MIB
+# A bucket is counted in steps of so many times the size of a block. Most buckets need one.
+COUNT_STEP_BLOCKS = 6
 # The base of the rolling hash. It is odd, and so has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 # Where a window lies, and whether its own block has already shown it to be a repeat.
@@ -92,9 +94,12 @@ def repeated_spans(
         partial(_deal_windows, window, buckets.count, block_bytes),
         "bucket bigint, hashes array<bigint>, places binary",
     )
-    repeats = buckets.group(windows).applyInArrow(
-        lambda rows: _count_bucket(rows, buckets.count), "bucket bigint, places binary"
-    )
+
+    def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = text_blocks(bucket, COUNT_STEP_BLOCKS * block_bytes, "places")
+        return _count_bucket(steps, buckets.count)
+
+    repeats = buckets.group(windows).applyInArrow(count, "bucket bigint, places binary")
     return buckets.group(repeats).applyInArrow(
         lambda rows: _merge_repeats(rows, window), f"doc_id bigint, spans {SPANS}"
     )
@@ -176,13 +181,20 @@ def _is_later_copy(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return later
 
 
-def _count_bucket(rows: pa.Table, buckets: int) -> pa.Table:
-    """Find the repeats among the windows of one bucket, and deal them out by their document."""
-    hashes = pc.list_flatten(rows["hashes"]).to_numpy()
-    places = unpack(rows["places"].combine_chunks(), PLACE)
-    repeats = places[places["settled"] | _is_later_copy(hashes, places)]
-    targets, order, bounds = _deal(_document_routes(repeats), buckets)
-    return pa.table({"bucket": targets, "places": pack(repeats.take(order), bounds)})
+def _count_bucket(steps: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Find the repeats among the windows of one bucket, and deal them out by their document.
+
+    Only the earliest window so far of each hash is held, however many blocks have sent that hash.
+    """
+    hashes, places = np.empty(0, np.int64), np.empty(0, PLACE)
+    for rows in steps:
+        hashes = np.append(hashes, rows["hashes"].flatten())
+        places = np.append(places, unpack(rows["places"], PLACE))
+        is_repeat = places["settled"] | _is_later_copy(hashes, places)
+        repeats = places.compress(is_repeat)
+        hashes, places = hashes.compress(~is_repeat), places.compress(~is_repeat)
+        targets, order, bounds = _deal(_document_routes(repeats), buckets)
+        yield pa.record_batch({"bucket": targets, "places": pack(repeats.take(order), bounds)})
 
 
 def _merge_repeats(rows: pa.Table, window: int) -> pa.Table:

@@ -60,7 +60,7 @@ def test_odd_and_very_long_documents(table, tokenizer, encode, block_bytes):
 def test_positions_are_never_shuffled(texts, tokenizer):
     encoded = bpe.encode_documents(texts([(1, "a b")]), tokenizer)
     plan = encoded._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange ") == 2
 
 
 def test_the_round_trip_query(spark, data_dir, stored, encode):
