@@ -17,6 +17,7 @@ from starloom.session import scratch_path
 
 # A key gets the same share of these salts as it has of the rows.
 MAX_SALTS = 2048
+BROADCAST_BYTES = 128 * MIB
 TASK_BYTES = 32 * MIB
 # The most buckets that Spark allows a stored table by default.
 MAX_TASKS = 100_000
@@ -66,6 +67,18 @@ def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return staged
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: str) -> DataFrame:
+    """Mark a staged table for broadcast if its ``row_bytes`` add up to ``BROADCAST_BYTES`` or less.
+
+    That is more than Spark would broadcast by itself, because here the other way is to shuffle all
+    texts. A session that has turned broadcasts off keeps them off.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table
+    size = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def salted_join(
     rows: DataFrame, key: Column, spread_by: Column, table: DataFrame, how: str = "left"
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, named
 from starloom.llm.batches import slices, text_function
-from starloom.llm.distribution import salted_join
+from starloom.llm.distribution import broadcast_if_small, salted_join
 from starloom.llm.segments import expand_ranges, flat_bytes, list_bounds, owners_of, run_bounds
 from starloom.llm.words import split_words
 from starloom.operators.components import connected_components
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     keepers = stage(rivals.groupBy("root").agg(*first).select("first.*"))
 
     def join(listed: DataFrame, how: str) -> DataFrame:
-        listed = stage(listed.select(*identity))
+        listed = broadcast_if_small(stage(listed.select(*identity)), "96")
         same = docs["doc_id"].eqNullSafe(listed["doc_id"]) & (text_hash == listed["text_hash"])
         return docs.join(listed, same, how)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
 from starloom.llm.batches import MIB, as_struct, text_blocks, text_function
-from starloom.llm.distribution import Buckets, releasing_shuffles
+from starloom.llm.distribution import Buckets, broadcast_if_small, releasing_shuffles
 from starloom.llm.segments import (
     as_lists,
     as_strings,
@@ -117,6 +117,7 @@ def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     """Return each input ``row`` with its ``spans`` and the struct ``cut``."""
     with releasing_shuffles(docs.sparkSession):
         spans = stage(repeated_spans(docs, window))
+    spans = broadcast_if_small(spans, "96 + 32 * size(spans)")
     rows = docs.selectExpr("struct(*) AS row").join(spans, F.expr("row.doc_id = doc_id"), "left")
     # The mark keeps the optimiser from evaluating the cut a second time for a later filter.
     cut = text_function(_cut, CUT).asNondeterministic()("row.text", "spans")

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starloom.llm import distribution
 from starloom.llm.substrings import (
     BASE,
     drop_repeats,
@@ -76,3 +77,12 @@ def test_the_filter_updates_lengths_and_keeps_columns_with_clashing_names(table)
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_a_table_without_windows_stays_as_it_is(texts, rows):
     assert rows_of(remove_repeats(texts(rows)), "doc_id", "text") == rows
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(128, True), (127, False)])
+def test_spans_are_broadcast_up_to_a_limit(texts, settings, monkeypatch, limit, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(distribution, "BROADCAST_BYTES", limit)
+    cleaned = remove_repeats(texts([(1, "a b c"), (2, "a b c d")]), 3)
+    assert ("Broadcast" in cleaned._jdf.queryExecution().sparkPlan().toString()) is is_broadcast
+    assert rows_of(cleaned, "text") == [("a b c",), ("d",)]
