@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,16 @@ MIB = 1 << 20
 CHUNK_BYTES = 2 * MIB
 # Every row weighs this much beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 12 * MIB
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    A task holds several copies of a batch outside the heap, so Spark's default is costly for text.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES)))
 
 
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -43,6 +53,7 @@ def text_function(
         chunks = text_slices(columns[0], chunk_bytes)
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, return_type)
 
 
@@ -58,10 +69,10 @@ def text_blocks(
             pieces.append(batch[:taken])
             batch, room = batch[taken:], room - filled[taken - 1]
             if room <= 0:
-                yield pa.concat_batches(pieces)
-                pieces, room = [], block_bytes
+                yield _drain(pieces)
+                room = block_bytes
     if pieces:
-        yield pa.concat_batches(pieces)
+        yield _drain(pieces)
 
 
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -74,5 +85,13 @@ def arrow_struct(fields: str) -> pa.StructType:
     return to_arrow_type(StructType.fromDDL(fields))
 
 
+def _drain(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Move batches into one. Memory that Arrow no longer needs goes back to the system."""
+    block = pa.concat_batches(pieces)
+    pieces.clear()
+    pa.default_memory_pool().release_unused()
+    return block
+
+
 def _weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES

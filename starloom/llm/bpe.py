@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
-from starloom.llm.batches import MIB, as_struct, slices, text_blocks
+from starloom.llm.batches import MIB, as_struct, limit_arrow_batches, slices, text_blocks
 from starloom.llm.distribution import Buckets, stage_bucketed
 from starloom.llm.segments import (
     as_binaries,
@@ -108,6 +108,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _answered_blocks(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int) -> DataFrame:
     """Split documents into blocks, and join to each block the ids of its distinct pre-tokens."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    limit_arrow_batches(docs.sparkSession)
     buckets = Buckets.for_texts(texts, BUCKET_BYTES)
     split = partial(_split_blocks, tokenizer, buckets.count, block_bytes)
     numbered = texts.mapInArrow(split, BLOCKS).withColumn("block", F.monotonically_increasing_id())

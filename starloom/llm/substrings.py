@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
-from starloom.llm.batches import MIB, as_struct, text_blocks, text_function
+from starloom.llm.batches import MIB, as_struct, limit_arrow_batches, text_blocks, text_function
 from starloom.llm.distribution import Buckets, broadcast_if_small, releasing_shuffles
 from starloom.llm.segments import (
     as_lists,
@@ -88,6 +88,7 @@ def repeated_spans(
 ) -> DataFrame:
     """Return ``(doc_id, spans)`` with the maximal spans to remove, for documents that have any."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
+    limit_arrow_batches(docs.sparkSession)
     buckets = Buckets.for_texts(texts, BUCKET_BYTES)
     # The sort makes a task that is run again form the same blocks.
     windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import CHUNK_BYTES, arrow_struct, text_slices
+from starloom.llm.batches import CHUNK_BYTES, arrow_struct, limit_arrow_batches, text_slices
 from starloom.llm.markup import BLOCK_TAGS, attributes, plain_text, scan
 from starloom.llm.warc_format import (
     RECORD_END,
@@ -62,6 +62,7 @@ def derive_records(records: DataFrame) -> DataFrame:
                 derived = [row for source in sources for row in derivatives(source or b"")]
                 yield pa.RecordBatch.from_pylist(derived, schema)
 
+    limit_arrow_batches(records.sparkSession)
     return records.select("record").mapInArrow(derive, DERIVATIVES)
 
 
