@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import literal, named
 from starloom.operators.history import compare
 from starloom.plans.increments import DailyFeed, Delivery, label_of
+from starloom.session import scratch_scope
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import SCHEMAS
 
@@ -49,8 +50,9 @@ def load_deliveries(awards: DataFrame, output: str) -> ChangeLogTable:
 
 def _merge_due(table: ChangeLogTable, awards: DataFrame) -> None:
     tracked = [name for name in awards.columns if name not in ("award_id", *DELIVERY_COLUMNS)]
-    for delivery in FEED.deliveries(table, awards, tracked):
-        _merge(table, delivery, tracked)
+    with scratch_scope(table.spark):
+        for delivery in FEED.deliveries(table, awards, tracked):
+            _merge(table, delivery, tracked)
 
 
 def _merge(table: ChangeLogTable, delivery: Delivery, tracked: list[str]) -> None:

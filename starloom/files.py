@@ -50,6 +50,13 @@ def remove_on_exit(spark: SparkSession, own_scratch_path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_now(spark: SparkSession, own_scratch_path: str) -> None:
+    """Remove a scratch folder ahead of time, but only if ``remove_on_exit`` was called for it."""
+    file_system, location = _locate(spark, own_scratch_path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write one small JSON document. Dates and decimals are written as text."""
     file_system, location = _locate(spark, path)

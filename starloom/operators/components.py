@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import named
 from starloom.operators.joins import lookup
-from starloom.session import stage
+from starloom.session import restage, stage
 
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
         .distinct()
     )
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = restage(links, lambda earlier: _small_star(_large_star(earlier)))
     return links
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from types import TracebackType
 from typing import Any
@@ -11,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.quality.gates import penalty_score
+from starloom.session import scratch_scope
 from starloom.sources.store import TableStore
 
 RUN_LOG = "run_log"
@@ -34,7 +36,7 @@ class JobRun:
 
     On leaving, also through an error, it writes ``run_log.json`` with the status, the times, the
     rows of every table written to ``store`` and whatever was recorded. Errors are not swallowed.
-    Failed gates and checks are logged and stop nothing.
+    Failed gates and checks are logged and stop nothing. Tables staged during the run are removed.
     """
 
     def __init__(self, spark: SparkSession, job: str, output: str, job_id: str | None = None):
@@ -43,6 +45,7 @@ class JobRun:
         self.job_id = job_id or new_job_id(job)
         self.started_at = utc_now()
         self._recorded: dict[str, Any] = {}
+        self._scratch = ExitStack()
 
     def record(self, **facts: Any) -> None:
         """Add small values to the run log."""
@@ -66,6 +69,7 @@ class JobRun:
 
     def __enter__(self) -> JobRun:
         logger.info("%s writes to %s", self.job_id, self.store.root)
+        self._scratch.enter_context(scratch_scope(self.store.spark))
         return self
 
     def __exit__(
@@ -85,4 +89,5 @@ class JobRun:
             "duration_seconds": max(0.0, (finished_at - self.started_at).total_seconds()),
             "rows": self.store.row_counts,
         }
-        self.store.write_document(RUN_LOG, log | self._recorded)
+        with self._scratch:
+            self.store.write_document(RUN_LOG, log | self._recorded)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The scratch folders of the innermost open scope, and the folder behind each staged table.
+_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,18 +65,59 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(root, f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Yield a ``scratch_path`` to write. It goes when its scope, or else the application, ends."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        files.remove_on_exit(spark, path)
+        _scope_folders.get([]).append(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the enclosed work stages as soon as it ends, also through an error.
+
+    Its results must be written by then, since plans over those tables cannot run afterwards.
+    """
+    folders: list[str] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            files.remove_now(spark, folder)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and return the stored copy.
 
     The copy is computed once however often it is read, outlives any executor, and has a measured
     size, so Spark broadcasts it in a join only if it really is small. It is removed when the
-    application ends. ``options`` go to the Parquet writer.
+    enclosing ``scratch_scope`` or the application ends. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.options(**options).parquet(path, partitionBy=partition_by)
-    files.remove_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_folder(spark, "stage") as path:
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
+
+
+def restage(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage ``step(rows)`` in place of ``rows``, so that a chain of steps keeps only one table.
+
+    Whatever the step stages on its way is removed, and so is ``rows`` if ``stage`` returned it.
+    """
+    spark, outside = rows.sparkSession, copy_context()
+    with scratch_scope(spark):
+        result = outside.run(stage, step(rows))
+    if folder := _staged_folders.pop(rows, None):
+        files.remove_now(spark, folder)
+    return result
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -80,8 +128,10 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Every task ends before the first failure is raised, so no write is left running.
+    Every task ends before the first failure is raised, so no write is left running. The tasks
+    share the caller's ``scratch_scope``.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        targets = (inheritable_thread_target(spark)(task) for task in tasks)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

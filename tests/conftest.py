@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom import files
 from starloom.operators.reshape import constant_table
-from starloom.session import build_session
+from starloom.session import build_session, scratch_path
 from starloom.sources.extracts import SCHEMAS, read_extract
 
 DEFAULT_SAMPLE = "sf0.01"
@@ -27,9 +28,12 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with an odd offset, on which no result may depend."""
+    """A local session in a zone with an odd offset, on which no result may depend.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
@@ -90,6 +94,14 @@ def extract(spark: SparkSession) -> Callable[..., DataFrame]:
     return make
 
 
+@pytest.fixture
+def new_scratch(spark: SparkSession) -> Callable[[], set[str]]:
+    """Lists the folders that a test has left in the shared scratch space so far."""
+    root = scratch_path(spark, "any").rpartition("/")[0]
+    before = set(files.list_names(spark, root))
+    return lambda: set(files.list_names(spark, root)) - before
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""
