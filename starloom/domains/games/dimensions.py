@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,10 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.parsing import to_release_date
 from starloom.operators import history
 from starloom.operators.dimensional import explode_list
+from starloom.operators.joins import lookup
+from starloom.operators.selection import stack
 from starloom.plans.increments import DailyFeed, label_of
+from starloom.session import scratch_scope, stage
 from starloom.sources.changelog import ChangeLogTable
 
 # A change in any of these opens a new version of a game.
@@ -34,8 +37,10 @@ TRACKED = {
 HISTORY_SCHEMA = f"""
     appid bigint, version_no int, effective_date date, end_date date, is_current boolean,
     {", ".join(map(" ".join, TRACKED.items()))}, content_hash binary"""
-LISTING_SCHEMA = """
-    appid bigint, developers string, release_date string,
+# Beside its credits, a game has one row without a developer that tells when it was last seen.
+CREDIT_KEYS = ("appid", "developer_key")
+CREDIT_SCHEMA = """
+    appid bigint, developer_key string, name string, released date,
     seen struct<extracted_at timestamp_ntz, snap_seq bigint>"""
 DEVELOPER_SCHEMA = """
     developer_key string, developer_name string, game_count bigint, first_game_date date,
@@ -73,42 +78,51 @@ def load_game_history(snapshots: DataFrame, output: str) -> ChangeLogTable:
 
 def _merge_due(table: ChangeLogTable, snapshots: DataFrame) -> None:
     described = snapshots.select("appid", *SNAPSHOT_ORDER, *TRACKED)
-    for delivery in FEED.deliveries(table, described, list(TRACKED)):
-        incoming = latest_snapshots(delivery.rows).drop(*SNAPSHOT_ORDER)
-        stored = table.current(matching=delivery.rows.select("appid"))
-        if delivery.replayed is None:
-            changes = history.type2_changes(incoming, stored, ["appid"], delivery.day)
-        else:
-            changes = history.revised_versions(delivery.replayed, incoming, stored, ["appid"])
-        table.commit(label_of(delivery.progress), changes, progress=delivery.progress)
-
-
-def developers_of(games: DataFrame) -> DataFrame:
-    """Each developer's number of games and release span. Case does not tell developers apart."""
+    with scratch_scope(table.spark):
+        for delivery in FEED.deliveries(table, described, list(TRACKED)):
+            incoming = latest_snapshots(delivery.rows).drop(*SNAPSHOT_ORDER)
+            stored = table.current(matching=delivery.rows.select("appid"))
+            if delivery.replayed is None:
+                changes = history.type2_changes(incoming, stored, ["appid"], delivery.day)
+            else:
+                changes = history.revised_versions(delivery.replayed, incoming, stored, ["appid"])
+            table.commit(label_of(delivery.progress), changes, progress=delivery.progress)
+
+
+def credits_of(games: DataFrame) -> DataFrame:
+    """One row per game and developer. Case does not tell developers apart."""
     dated = games.withColumn("released", to_release_date("release_date"))
     return (
         explode_list(dated, "developers", "name")
-        .groupBy(surrogate_key("name").alias("developer_key"))
-        .agg(
-            *named(
-                developer_name="min(name)",
-                game_count="count(DISTINCT appid)",
-                first_game_date="min(released)",
-                latest_game_date="max(released)",
-            )
+        .groupBy("appid", surrogate_key("name").alias("developer_key"))
+        .agg(*named(name="min(name)", released="min(released)"))
+    )
+
+
+def developers_of(credits: DataFrame) -> DataFrame:
+    """Each credited developer's least spelling, number of games and release span."""
+    return credits.groupBy("developer_key").agg(
+        *named(
+            developer_name="min(name)",
+            game_count="count(appid)",
+            first_game_date="min(released)",
+            latest_game_date="max(released)",
         )
     )
 
 
 class DeveloperDimension:
-    """The stored type 1 developer dimension, with the latest listing of each game behind it."""
+    """The stored type 1 developer dimension, with the current credits of all games behind it.
+
+    An update recomputes only the developers that gain, lose or change a credit.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.listings = ChangeLogTable(
-            spark, files.join(folder, "listings"), ["appid"], LISTING_SCHEMA
+        self.credits = ChangeLogTable(
+            spark, files.join(folder, "credits"), CREDIT_KEYS, CREDIT_SCHEMA
         )
         self.members = ChangeLogTable(
-            spark, files.join(folder, "developers"), ["developer_key"], DEVELOPER_SCHEMA
+            spark, files.join(folder, "members"), ["developer_key"], DEVELOPER_SCHEMA
         )
 
     def current(self) -> DataFrame:
@@ -121,22 +135,34 @@ class DeveloperDimension:
         Rows may come late, or twice, as an older snapshot never replaces a newer one.
         """
         due = FEED.due(_extracted_on(snapshots, days), self.members.head.progress)
-        progress = FEED.last_positions(due)
-        if not progress:
-            return
-        label = label_of(progress)
-        arrived = latest_snapshots(due).select(
+        if progress := FEED.last_positions(due):
+            with scratch_scope(snapshots.sparkSession):
+                self.credits.commit(label_of(progress), self._credit_changes(due))
+                self._follow_credits(progress)
+
+    def _credit_changes(self, snapshots: DataFrame) -> DataFrame:
+        arrived = latest_snapshots(snapshots).select(
             "appid", "developers", "release_date", F.struct(*SNAPSHOT_ORDER).alias("seen")
         )
-        known = self.listings.current(matching=due.select("appid"))
-        known = known.selectExpr("appid", "seen AS known")
-        newer = arrived.join(known, "appid", "left").where("known IS NULL OR seen > known")
-        self.listings.commit(label, newer.drop("known"))
-
-        developers = developers_of(self.listings.current())
+        known = self.credits.current(matching=snapshots.select("appid"))
+        known = known.where("developer_key IS NULL").selectExpr("appid", "seen AS known")
+        newer = stage(arrived.join(known, "appid", "left").where("known IS NULL OR seen > known"))
+        wanted = stack([credits_of(newer), newer.select("appid", "seen")])
+        stored = self.credits.current(matching=newer.select("appid"))
+        removed = lookup(stored, wanted.select(*CREDIT_KEYS), CREDIT_KEYS, "left_anti")
+        written = wanted.subtract(stored).withColumn("is_removed", F.lit(False))
+        return written.unionByName(removed.withColumn("is_removed", F.lit(True)))
+
+    def _follow_credits(self, progress: Mapping[str, int]) -> None:
+        """Catch up with all changes of credits, also those of an update that stopped halfway."""
+        changed = self.credits.changes_since(self.members.head.counts.get("credit_commits", 0))
+        affected = stage(changed.select("developer_key").dropna().distinct())
+        developers = developers_of(self.credits.current(matching=affected))
         wanted = history.with_content_hash(developers, developers.columns)
-        changes = history.type1_changes(wanted, self.members.current(), ["developer_key"])
-        self.members.commit(label, changes, progress=progress)
+        stored = self.members.current(matching=affected)
+        changes = history.type1_changes(wanted, stored, ["developer_key"])
+        followed = {"credit_commits": self.credits.head.version}
+        self.members.commit(label_of(progress), changes, lambda: followed, progress)
 
 
 def load_developers(snapshots: DataFrame, output: str) -> DeveloperDimension:

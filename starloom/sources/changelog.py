@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -96,6 +97,14 @@ class ChangeLogTable:
         """Return the rows that the last commit wrote."""
         return self._read({part: [self.head.folder] for part in self.head.touched})
 
+    def changes_since(self, version: int) -> DataFrame:
+        """Return the rows, removals included, that the commits after ``version`` wrote."""
+        folders = defaultdict(list)
+        for commit in map(self._read_record, range(version + 1, self.head.version + 1)):
+            for part in commit.touched:
+                folders[part].append(commit.folder)
+        return self._read(folders)
+
     def commit(
         self,
         label: str,

@@ -8,7 +8,7 @@ import pytest
 from starloom import files
 from starloom.domains.awards.deliveries import current_awards, load_deliveries, merge_delivery
 from starloom.domains.games import duckdb_sql as games_sql
-from starloom.domains.games.dimensions import load_developers, load_game_history
+from starloom.domains.games.dimensions import DeveloperDimension, load_developers, load_game_history
 from starloom.domains.sports.scoreboards import backfill, flatten_scoreboards
 from starloom.sources import changelog
 from tests.compare import assert_matches_sql, rows_of
@@ -164,6 +164,29 @@ def test_developers_are_inserted_overwritten_and_removed(extract, tmp_path):
     assert [commit.rows for commit in dimension.members.commits] == [3, 3, 0]
 
 
+def test_only_developers_with_a_changed_credit_are_recomputed(extract, tmp_path, new_scratch):
+    credits = [(1, 1, "Old"), (1, 2, "Steady"), (1, 3, "Absent"), (2, 1, "New"), (2, 2, "Steady")]
+    dimension = load_developers(snapshots(extract, "developers", credits), tmp_path)
+    changed = dimension.credits.changes_since(1).where("developer_key IS NOT NULL")
+    assert rows_of(changed, "name", "is_removed") == [("New", False), ("Old", True)]
+    assert rows_of(dimension.current(), "developer_name") == [("Absent",), ("New",), ("Steady",)]
+    assert not new_scratch()
+
+
+def test_developers_catch_up_with_an_update_that_stopped_halfway(extract, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    credits = [(1, 1, "First"), (1, 2, "Dropped"), (2, 1, "Second"), (2, 2, None), (3, 3, "Other")]
+    games = snapshots(extract, "developers", credits)
+    load_developers(games.where("day(extracted_at) = 1"), tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DeveloperDimension, "_follow_credits", stop)
+        load_developers(games.where("day(extracted_at) = 2"), tmp_path)
+    resumed = load_developers(games.where("day(extracted_at) = 3"), tmp_path)
+    assert rows_of(resumed.current(), "developer_name") == [("Other",), ("Second",)]
+
+
 def test_a_day_that_lands_inside_an_applied_backlog_still_counts(extract, tmp_path):
     games = snapshots(extract, "developers", [(day, day, "Busy") for day in (1, 2, 3, 4)])
     load_developers(games.where("appid != 2"), tmp_path)
