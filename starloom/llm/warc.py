@@ -8,9 +8,11 @@ response, so a task that runs again writes the same records. Nothing is shuffled
 
 from __future__ import annotations
 
+import gzip
 import json
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -19,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import CHUNK_BYTES, arrow_struct, limit_arrow_batches, text_slices
+from starloom import files
+from starloom.llm.batches import (
+    CHUNK_BYTES,
+    arrow_struct,
+    limit_arrow_batches,
+    text_function,
+    text_slices,
+)
 from starloom.llm.markup import BLOCK_TAGS, attributes, plain_text, scan
 from starloom.llm.warc_format import (
     RECORD_END,
@@ -32,6 +41,7 @@ from starloom.llm.warc_format import (
     parse_record,
     split_archive,
 )
+from starloom.session import run_together
 
 DERIVATIVES = """warc_type string, record_id string, refers_to string, target_uri string,
     warc_date string, block_digest string, source_payload_digest string, source_intact boolean,
@@ -39,6 +49,8 @@ DERIVATIVES = """warc_type string, record_id string, refers_to string, target_ur
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 # The attribute that holds the address, for the elements that count as links.
 LINK_ATTRIBUTES = {"a": "href", "area": "href", "form": "action", "img": "src", "link": "href"}
+# A gzip member ends with the top byte of its length, which is zero below 16 MiB.
+MEMBER_END = b"\0"
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -94,11 +106,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_derivatives(derived: DataFrame, path: str) -> None:
-    """Write derived records as gzipped archives, in a new folder with a subfolder per type."""
-    # Derived records are UTF-8, so the text writer and its safe commit of task output serve them.
-    content = f"string(substring(record, 1, length(record) - {len(RECORD_END)}))"
-    rows = derived.where("record IS NOT NULL").selectExpr("warc_type", content)
-    rows.write.partitionBy("warc_type").text(path, "gzip", RECORD_END.decode())
+    """Write derived records as ``.warc.gz`` archives, in a new folder with a subfolder per type.
+
+    Every record is a gzip member of its own, as the WARC standard recommends, so that it can be
+    indexed and fetched by its offset. Rows without a record are left out.
+    """
+    spark = derived.sparkSession
+    # The text writer passes bytes on as they are, and commits the output of retried tasks safely.
+    member = text_function(_open_members, "binary")("record").cast("string")
+    rows = derived.where("record IS NOT NULL").select("warc_type", member)
+    rows.write.partitionBy("warc_type").text(path, "none", MEMBER_END.decode())
+    folders = (files.join(path, name) for name in files.list_names(spark, path))
+    parts = [files.join(at, name) for at in folders for name in files.list_names(spark, at)]
+    names = {part: f"{part.removesuffix('.txt')}.warc.gz" for part in parts}
+    run_together(spark, [partial(files.rename, spark, *pair) for pair in names.items()])
 
 
 def derivatives(data: bytes) -> list[dict[str, Any]]:
@@ -169,6 +190,14 @@ def _derivative(
     return link | own | {"record": format_record(fields, block)}
 
 
+def _open_members(records: pa.Array) -> pa.Array:
+    """Compress every record by itself, and leave off the ``MEMBER_END`` that the writer adds."""
+    compress = partial(gzip.compress, compresslevel=6, mtime=0)
+    members = map(compress, records.to_pylist())
+    ended = (data if data.endswith(MEMBER_END) else data + compress(b"") for data in members)
+    return pa.array([data.removesuffix(MEMBER_END) for data in ended], pa.binary())
+
+
 def _record_id(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 

@@ -5,12 +5,13 @@ import gzip
 import hashlib
 import json
 import random
+import zlib
 
 import pytest
 from pyspark.errors import PythonException
 
 from starloom.llm.__main__ import main
-from starloom.llm.warc import derivatives, derive_records, read_archives
+from starloom.llm.warc import derivatives, derive_records, read_archives, write_derivatives
 from starloom.llm.warc_format import parse_record
 from tests.compare import rows_of
 
@@ -120,3 +121,28 @@ def test_a_damaged_archive_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(response()[:-30])
     with pytest.raises(PythonException, match="cut.warc is damaged"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def gzip_members(data):
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(data)
+        assert member.eof
+        data = member.unused_data
+
+
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, table, tmp_path):
+    huge = response(b"word " * 3_500_000, "Content-Type: text/plain")
+    sources = [response(), huge, None, response(b"")]
+    derived = derive_records(table("record binary", [(data,) for data in sources]).coalesce(1))
+    write_derivatives(derived, str(tmp_path / "derived"))
+    expected = sorted(row["record"] for data in sources if data for row in derivatives(data))
+    archives = [path.read_bytes() for path in tmp_path.glob("derived/*/part-*.warc.gz")]
+    assert sorted(filter(None, gzip_members(b"".join(archives)))) == expected
+    reread = read_archives(spark, str(tmp_path / "derived")).collect()
+    assert sorted(bytes(row.record) for row in reread) == expected
+
+
+def test_no_records_give_no_archives(table, tmp_path):
+    write_derivatives(derive_records(table("record binary", [])), str(tmp_path / "derived"))
+    assert not list(tmp_path.rglob("part-*"))
