@@ -41,6 +41,9 @@ from starloom.llm.words import coded, split_words
 from starloom.session import stage
 
 WINDOW_WORDS = 20
+# Polynomial hashes modulo 2^64 confuse a long Thue-Morse sequence of two words with its opposite.
+# Within this length they still differ in 29 bits, and from 1,024 words on in none.
+MAX_WINDOW_WORDS = 255
 BLOCK_BYTES = 4 * MIB
 BUCKET_BYTES = 8 * MIB
 # A bucket is counted in steps of so many times the size of a block. Most buckets need one.
@@ -87,6 +90,8 @@ def repeated_spans(
     docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Return ``(doc_id, spans)`` with the maximal spans to remove, for documents that have any."""
+    if not 1 <= window <= MAX_WINDOW_WORDS:
+        raise ValueError(f"window must be from 1 to {MAX_WINDOW_WORDS}.")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     limit_arrow_batches(docs.sparkSession)
     buckets = Buckets.for_texts(texts, BUCKET_BYTES)

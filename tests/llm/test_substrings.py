@@ -86,3 +86,12 @@ def test_spans_are_broadcast_up_to_a_limit(texts, settings, monkeypatch, limit,
     cleaned = remove_repeats(texts([(1, "a b c"), (2, "a b c d")]), 3)
     assert ("Broadcast" in cleaned._jdf.queryExecution().sparkPlan().toString()) is is_broadcast
     assert rows_of(cleaned, "text") == [("a b c",), ("d",)]
+
+
+def test_opposite_thue_morse_texts_share_no_window_and_longer_windows_are_refused(texts):
+    parities = [place.bit_count() % 2 for place in range(128)]
+    docs = texts((n, " ".join("ab"[parity ^ n] for parity in parities)) for n in (0, 1))
+    assert repeated_spans(docs, 128).isEmpty()
+    for window in (0, 1024):
+        with pytest.raises(ValueError, match="window"):
+            repeated_spans(docs, window)
