@@ -1,6 +1,7 @@
 """The training-data pipeline: from raw documents to the token ids of those worth training on.
 
 Run it as ``spark-submit corpus_pipeline.py <folder of the tables> <new output folder>``.
+With ``--keep-stages``, every stage's result is kept, and a run that stopped goes on where it was.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, extra ones included. An empty
@@ -10,14 +11,19 @@ table stays empty. Texts of any length are handled whole.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import bpe, decontamination, host_rules, simhash, substrings
 from starloom.llm.distribution import releasing_shuffles
-from starloom.llm.tables import read_table
+from starloom.llm.tables import read_table, table_signature
 from starloom.llm.tokenizer import Tokenizer
-from starloom.session import build_session, stage
+from starloom.plans.runs import JobRun
+from starloom.session import build_session, restage, scratch_scope
+from starloom.sources.store import TableStore
+
+INPUT_TABLES = ("documents", "benchmark")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,21 +77,60 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and reread."""
+    """Apply the stages to ``documents``. Each result is written to shared storage and reread.
+
+    A result replaces the one before it, so scratch space holds at most two states of the corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for _, apply in STAGES:
-            docs = stage(apply(spark, docs, sf_dir))
+            docs = restage(docs, partial(apply, spark, sf_dir=sf_dir))
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Do what ``run`` does, but keep each stage's result as the table ``<output>/<stage>``.
+
+    Stages that an earlier run has finished are skipped, so a lost application costs one stage at
+    most. The run log tells how many documents each stage kept. Raises ``ValueError`` if ``output``
+    was begun with other input files.
+    """
+    _claim(TableStore(spark, output), sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    with JobRun(spark, "corpus_pipeline", output) as job, releasing_shuffles(spark):
+        kept = {"documents": docs.count()}
+        job.record(kept=kept)
+        for name, apply in STAGES:
+            # Once a stage has run, whatever is stored for the later ones is out of date.
+            if job.store.row_counts or name not in job.store:
+                with scratch_scope(spark):
+                    job.store.write(name, apply(spark, docs, sf_dir))
+            docs = job.store[name]
+            kept[name] = docs.count()
+    return docs
+
+
+def _claim(store: TableStore, sf_dir: str) -> None:
+    """Tie an output folder to the input files that it is begun with."""
+    inputs = {name: table_signature(store.spark, sf_dir, name) for name in INPUT_TABLES}
+    earlier = store.read_document("inputs")
+    if earlier is None:
+        store.write_document("inputs", inputs)
+    elif earlier != inputs:
+        raise ValueError(f"{store.root} was begun with other input files. Use a new folder.")
+
+
 def main() -> None:
     """Run the pipeline from the command line and write its result as Parquet."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("output", help="a new folder, or that of a run to go on with")
+    parser.add_argument("--keep-stages", action="store_true", help="store a table for every stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    if arguments.keep_stages:
+        run_resumable(build_session(), arguments.input, arguments.output)
+    else:
+        run(build_session(), arguments.input).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -10,10 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from starloom import files
 from starloom.functions.expressions import literal
 from starloom.llm.batches import MIB
-from starloom.session import scratch_path
+from starloom.session import temporary_folder
 
 # A key gets the same share of these salts as it has of the rows.
 MAX_SALTS = 2048
@@ -58,9 +57,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Stage rows in buckets, so that a later join or grouping on ``key`` does not move them."""
     spark = rows.sparkSession
-    name, path = f"starloom_{uuid.uuid4().hex}", scratch_path(spark, "buckets")
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
-    files.remove_on_exit(spark, path)
+    name, writer = f"starloom_{uuid.uuid4().hex}", rows.write.bucketBy(buckets, key)
+    with temporary_folder(spark, "buckets") as path:
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
     # The plan keeps the layout and the files stay, so the catalogue entry is not needed any more.
     staged = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

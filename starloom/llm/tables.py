@@ -17,3 +17,10 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as it is stored: with the columns of ``SCHEMAS``, and any others it has."""
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
+
+
+def table_signature(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """Return a hash of the paths, sizes and times of a table's files, without reading them."""
+    path = files.join(data_dir, f"{name}.parquet")
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

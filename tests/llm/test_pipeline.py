@@ -1,6 +1,10 @@
 """The whole corpus pipeline on documents in which each stage has something to decide."""
 
 import hashlib
+import json
+
+import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from starloom.llm.tables import SCHEMAS
@@ -8,14 +12,36 @@ from tests.compare import rows_of
 from tests.llm.made_up import prose
 
 
-def run(spark, table, folder, rows, extra=""):
+def write_tables(table, folder, rows, extra=""):
     table(SCHEMAS["documents"] + extra, rows).write.parquet(str(folder / "documents.parquet"))
     items = table(SCHEMAS["benchmark"], [(1, prose(50, 30)), (None, None)])
     items.write.parquet(str(folder / "benchmark.parquet"))
+
+
+def run(spark, table, folder, rows, extra=""):
+    write_tables(table, folder, rows, extra)
     return corpus_pipeline.run(spark, str(folder))
 
 
-def test_the_decisions_of_all_stages_take_effect(spark, table, tmp_path):
+def failing_once(apply):
+    """Wrap a stage so that every task which reads its input fails late in its first attempt."""
+
+    def fail(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("A failure made up for the test.")
+
+    return lambda spark, docs, sf_dir: apply(spark, docs.mapInArrow(fail, docs.schema), sf_dir)
+
+
+@pytest.mark.parametrize("tasks_fail", [False, True])
+def test_the_decisions_of_all_stages_take_effect(
+    spark, table, tmp_path, monkeypatch, new_scratch, tasks_fail
+):
+    if tasks_fail:
+        stages = [(name, failing_once(apply)) for name, apply in corpus_pipeline.STAGES]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     original, passage = prose(1, 4000), prose(2, 60)
     texts = [
         (1, original),
@@ -36,7 +62,33 @@ def test_the_decisions_of_all_stages_take_effect(spark, table, tmp_path):
     assert rows_of(result, "doc_id", "decoded_sha256") == [
         (doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept
     ]
+    assert len(new_scratch()) == 1
 
 
 def test_an_empty_corpus_passes_all_stages(spark, table, tmp_path):
     assert run(spark, table, tmp_path, []).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(
+    spark, table, tmp_path, monkeypatch, new_scratch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    def resume(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["rules", "leaks"], stages)))
+        return corpus_pipeline.run_resumable(spark, str(tmp_path), str(tmp_path / "output"))
+
+    texts = [prose(1, 100), "too short", f"{prose(2, 100)} {prose(50, 12)}"]
+    write_tables(table, tmp_path, [(n, text, None, None, None) for n, text in enumerate(texts)])
+    with pytest.raises(InterruptedError):
+        resume(corpus_pipeline.quality_rules, stop)
+    assert rows_of(resume(stop, corpus_pipeline.decontaminate), "doc_id") == [(0,)]
+    log = json.loads((tmp_path / "output" / "run_log.json").read_text())
+    assert log["kept"] == {"documents": 3, "rules": 2, "leaks": 1}
+    assert not new_scratch()
+
+    added = table(SCHEMAS["benchmark"], [(2, "a new item")])
+    added.write.parquet(str(tmp_path / "benchmark.parquet"), "append")
+    with pytest.raises(ValueError, match="other input files"):
+        resume(stop, stop)
