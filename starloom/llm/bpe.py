@@ -130,38 +130,42 @@ def _answered_blocks(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int) ->
 def _split_blocks(
     tokenizer: Tokenizer, buckets: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Yield one row of ``BLOCKS`` per block.
+    """Split one block after the other. None is held any more while the next is being split."""
+    return map(partial(_split_block, tokenizer, buckets), text_blocks(batches, block_bytes))
+
+
+def _split_block(tokenizer: Tokenizer, buckets: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Return a block's row of ``BLOCKS``.
 
     ``positions`` holds the slot of every pre-token in the texts, and ``slots`` that of every
     pre-token in the requests.
     """
-    for block in text_blocks(batches, block_bytes):
-        vocabulary, codes, bounds = tokenizer.coded_words(block["text"])
-        digests = map(xxhash.xxh3_64_intdigest, vocabulary.view(pa.binary()).to_pylist())
-        targets = (np.fromiter(digests, np.uint64) % buckets).astype(np.int64)
-        # Frequent words get the small slots, and equally rare ones are sorted: both compress well.
-        words = pa.table({"rarity": -np.bincount(codes), "bucket": targets, "word": vocabulary})
-        by_slot = pc.sort_indices(words, [(name, "ascending") for name in words.column_names])
-        words = words.take(by_slot)
-        slots = pc.sort_indices(words["bucket"]).to_numpy().astype("<i4")
-        targets = words["bucket"].to_numpy()[slots]
-        runs = run_bounds(targets)
-        data, word_bounds = flat_bytes(words["word"].combine_chunks().take(slots))
-        requests = as_struct(
-            bucket=targets[runs[:-1]],
-            lengths=pack(np.diff(word_bounds).astype("<i4"), runs),
-            words=as_binaries(data, word_bounds[runs]),
-        )
-        positions = np.argsort(by_slot).astype("<i4")[codes]
-        yield pa.record_batch(
-            {
-                "doc_ids": _one_list(block["doc_id"]),
-                "word_counts": _one_list(np.diff(bounds)),
-                "positions": _one_list(_packed(positions)),
-                "slots": _one_list(_packed(slots)),
-                "requests": _one_list(requests),
-            }
-        )
+    vocabulary, codes, bounds = tokenizer.coded_words(block["text"])
+    digests = map(xxhash.xxh3_64_intdigest, vocabulary.view(pa.binary()).to_pylist())
+    targets = (np.fromiter(digests, np.uint64) % buckets).astype(np.int64)
+    # Frequent words get the small slots, and equally rare ones are sorted: both compress well.
+    words = pa.table({"rarity": -np.bincount(codes), "bucket": targets, "word": vocabulary})
+    by_slot = pc.sort_indices(words, [(name, "ascending") for name in words.column_names])
+    words = words.take(by_slot)
+    slots = pc.sort_indices(words["bucket"]).to_numpy().astype("<i4")
+    targets = words["bucket"].to_numpy()[slots]
+    runs = run_bounds(targets)
+    data, word_bounds = flat_bytes(words["word"].combine_chunks().take(slots))
+    requests = as_struct(
+        bucket=targets[runs[:-1]],
+        lengths=pack(np.diff(word_bounds).astype("<i4"), runs),
+        words=as_binaries(data, word_bounds[runs]),
+    )
+    positions = np.argsort(by_slot).astype("<i4")[codes]
+    return pa.record_batch(
+        {
+            "doc_ids": _one_list(block["doc_id"]),
+            "word_counts": _one_list(np.diff(bounds)),
+            "positions": _one_list(_packed(positions)),
+            "slots": _one_list(_packed(slots)),
+            "requests": _one_list(requests),
+        }
+    )
 
 
 def _one_list(values: pa.Array | np.ndarray) -> pa.Array:

@@ -14,7 +14,7 @@ import tiktoken
 
 from starloom.llm.batches import MIB, text_slices
 from starloom.llm.segments import as_strings, bounds_of, flat_bytes
-from starloom.llm.words import CodedWords, Words
+from starloom.llm.words import CodedWords, Words, coded
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern whose matches are the pre-tokens. No merge crosses the border between two.
@@ -60,14 +60,15 @@ class Tokenizer:
 
     def coded_words(self, texts: pa.Array) -> CodedWords:
         """Return the distinct pre-tokens of some texts, and which of them stands at each place."""
-        values, counts = [], []
-        for rows in text_slices(texts, SPLIT_BYTES):
-            words = self.split(texts[rows])
-            values.append(words.values)
-            counts.append(words.counts)
-        encoded = pa.concat_arrays(values).dictionary_encode()
-        bounds = bounds_of(np.concatenate(counts))
-        return CodedWords(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+        # Each piece is coded as soon as it is split, so only its distinct pre-tokens are held.
+        pieces = [coded(self.split(texts[rows])) for rows in text_slices(texts, SPLIT_BYTES)]
+        merged = pa.concat_arrays([piece.vocabulary for piece in pieces]).dictionary_encode()
+        firsts = bounds_of(np.array([len(piece.vocabulary) for piece in pieces]))
+        recodings = np.split(merged.indices.to_numpy(), firsts[1:-1])
+        bounds = bounds_of(np.concatenate([np.diff(piece.bounds) for piece in pieces]))
+        pieces = [new[piece.codes] for new, piece in zip(recodings, pieces, strict=True)]
+        pa.default_memory_pool().release_unused()
+        return CodedWords(merged.dictionary, np.concatenate(pieces), bounds)
 
     def split(self, texts: pa.Array) -> Words:
         """Return the matches of ``SPLIT_PATTERN``, found from the classes of adjacent characters.
