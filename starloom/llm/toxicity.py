@@ -2,8 +2,9 @@
 
 The model is McCullagh's proportional-odds model (1980). A text's score is the sum of the weights
 of its features, and ``P(grade > k) = sigmoid(score - threshold[k])``: all grades share the weights
-and differ only in their ordered thresholds. The features are a text's distinct words and their
-stems, through which a form that was never labelled still gets the weight of its relatives.
+and differ only in their ordered thresholds. The features are a text's words and their stems,
+through which a form that was never labelled still gets the weight of its relatives, and its length,
+because a long text holds a suspect word by chance more often than a short one.
 """
 
 from __future__ import annotations
@@ -20,10 +21,15 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import literal, named
 from starloom.llm.batches import as_struct, text_function
 from starloom.llm.sampling import SampleLimit, labelled_sample
-from starloom.llm.segments import as_lists, list_bounds, owners_of, run_bounds
+from starloom.llm.segments import as_lists, bounds_of, list_bounds, owners_of, run_bounds
 from starloom.llm.words import indexes_in, split_letter_words
 
 STEM_LETTERS = 4
+# A word or stem counts up to so many times, so that repeating a harmless one cannot hide an insult.
+MAX_COUNT = 3
+# This feature, which no word can equal, counts once for each of these lengths that a text reaches.
+LENGTH_FEATURE = "#length"
+LENGTH_STEPS = (64, 128, 256, 512, 1024, 2048)
 PREDICTION = "expected_severity double, grade int, grade_probabilities array<double>"
 
 
@@ -71,7 +77,7 @@ class SeverityModel:
 
 
 class Examples(NamedTuple):
-    """A sparse 0/1 matrix by the row and column of its ones, with each row's level and weight."""
+    """Sparse counts by the row and column of every occurrence, and each row's level and weight."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -90,7 +96,7 @@ def train_severity_model(
     """
     labels = grades.selectExpr("doc_id", "int(grade) AS label")
     sample, counts = labelled_sample(docs, labels, training.sample)
-    chosen = _select_features(sample, training)
+    chosen = pa.array([LENGTH_FEATURE, *_select_features(sample, training)])
     features = text_function(lambda texts: _feature_indexes(texts, chosen), "array<int>")("text")
     table = sample.select("label", *named(features=features, order="xxhash64(label, text)"))
     table = table.toArrow().sort_by("order")
@@ -100,8 +106,8 @@ def train_severity_model(
         return SeverityModel(np.array([*scale, 0][:1]), np.empty(0), chosen[:0], np.empty(0))
     stands_for = (np.array([counts[grade] for grade in scale.tolist()]) / drawn)[levels]
     lists = table["features"].combine_chunks()
-    ones = owners_of(list_bounds(lists)), lists.flatten().to_numpy().astype(np.int64)
-    examples = Examples(*ones, levels, stands_for / stands_for.mean())
+    cells = owners_of(list_bounds(lists)), lists.flatten().to_numpy().astype(np.int64)
+    examples = Examples(*cells, levels, stands_for / stands_for.mean())
     weights, thresholds = fit_cumulative_link(examples, len(chosen), training)
     return SeverityModel(scale, thresholds, chosen.filter(weights != 0), weights[weights != 0])
 
@@ -168,19 +174,23 @@ def _cumulative(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((cuts - scores[:, None]) / 2)) / 2
 
 
-def _feature_indexes(texts: pa.Array, known: pa.Array) -> pa.Array:
-    """Return, per text, the distinct indexes of its features in ``known``."""
+def _feature_indexes(texts: pa.Array, known: pa.Array, max_count: int = MAX_COUNT) -> pa.Array:
+    """Return, per text, the indexes of its features in ``known``, each as often as it counts."""
     vocabulary, codes, bounds = split_letter_words(texts)
     indexes = indexes_in(_with_stems(vocabulary), known).reshape(2, -1)[:, codes]
     cells = np.sort((owners_of(bounds) << 32 | indexes)[indexes >= 0])
-    cells = cells[run_bounds(cells)[:-1]]
+    runs = run_bounds(cells)
+    cells = np.repeat(cells[runs[:-1]], np.minimum(np.diff(runs), max_count))
+    if (length := known.index(LENGTH_FEATURE).as_py()) >= 0:
+        reached = np.searchsorted(LENGTH_STEPS, np.diff(bounds), "right")
+        cells = np.sort(np.append(cells, owners_of(bounds_of(reached)) << 32 | length))
     return as_lists(cells.astype(np.int32), np.searchsorted(cells >> 32, np.arange(len(bounds))))
 
 
 def _features(texts: pa.Array) -> pa.Array:
     """Return the distinct features of every text."""
     known = _with_stems(split_letter_words(texts).vocabulary).unique()
-    indexes = _feature_indexes(texts, known)
+    indexes = _feature_indexes(texts, known, max_count=1)
     return as_lists(known.take(indexes.flatten()), list_bounds(indexes))
 
 
@@ -189,11 +199,11 @@ def _with_stems(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([words, stems])
 
 
-def _select_features(sample: DataFrame, training: Training) -> pa.Array:
+def _select_features(sample: DataFrame, training: Training) -> list[str]:
     """Return the features whose presence depends most on the grade, by Pearson's chi-square."""
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
-        return pa.array([], pa.string())
+        return []
     docs = sum(sizes.values())
     squares = f"sum(count * count / element_at({literal(sizes)}, label))"
     statistic = f"try_divide({docs} * {squares} / sum(count) - sum(count), 1 - sum(count) / {docs})"
@@ -208,4 +218,4 @@ def _select_features(sample: DataFrame, training: Training) -> pa.Array:
         .orderBy(F.desc("chi_square"), "feature")
         .take(training.max_features)
     )
-    return pa.array([row.feature for row in strongest], pa.string())
+    return [row.feature for row in strongest]

@@ -104,6 +104,23 @@ def test_one_weight_per_word_orders_all_grades(texts, four_grades):
         assert row.expected_severity == pytest.approx(row.doc_id, abs=0.25)
 
 
+def test_a_score_counts_words_up_to_three_times_and_each_doubling_of_the_length():
+    features = pa.array(["snarl", "snar-", "kind", toxicity.LENGTH_FEATURE])
+    weights = np.array([2, 1, -0.25, -0.5])
+    model = toxicity.SeverityModel(np.arange(2), np.array([4.0]), features, weights)
+    scores = {
+        "snarl": 3,
+        "snarl snarled": 4,
+        "snarl " * 9: 9,
+        "ba " * 63: 0,
+        "ba " * 128: -1,
+        "snarl " * 3 + "kind " * 100_000: 9 - 0.75 - 3,
+    }
+    expected = [1 / (1 + math.exp(4 - score)) for score in scores.values()]
+    predicted = model.predict(pa.array(list(scores))).field("expected_severity")
+    assert predicted.to_pylist() == pytest.approx(expected)
+
+
 def test_severity_of_odd_rows(table, four_grades):
     rows = [(None, "grump"), (1, None), (2, ""), (2, ""), (3, "ba " * 1_000_000 + "fester")]
     docs = table("doc_id long, text string, toxic int, it int", [(*r, 0, 0) for r in rows])
@@ -125,5 +142,5 @@ def test_held_out_toxic_documents_are_caught(spark, data_root):
     held = queries.toxicity_severity(spark, folder).where("held_out").join(labels, "doc_id")
     outcomes = rows_of(held, "truth", "toxic")
     caught = outcomes.count((True, True))
-    assert caught >= 0.8 * (caught + outcomes.count((True, False)))
+    assert caught >= 0.9 * (caught + outcomes.count((True, False)))
     assert caught >= 0.95 * (caught + outcomes.count((False, True)))
