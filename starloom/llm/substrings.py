@@ -50,8 +50,9 @@ BUCKET_BYTES = 8 * MIB
 COUNT_STEP_BLOCKS = 6
 # The base of the rolling hash. It is odd, and so has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
-# Where a window lies, and whether its own block has already shown it to be a repeat.
-PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("settled", "?")])
+# Where a window lies, and how many windows from there on its own block has shown to be repeats.
+PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("settled", "u1")])
+MAX_SETTLED = np.iinfo(PLACE["settled"]).max
 CUT = "n_words bigint, n_removed bigint, text string"
 
 
@@ -100,15 +101,16 @@ def repeated_spans(
         partial(_deal_windows, window, buckets.count, block_bytes),
         "bucket bigint, hashes array<bigint>, places binary",
     )
+    steps = partial(text_blocks, block_bytes=COUNT_STEP_BLOCKS * block_bytes, column="places")
 
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = text_blocks(bucket, COUNT_STEP_BLOCKS * block_bytes, "places")
-        return _count_bucket(steps, buckets.count)
+        return _count_bucket(steps(bucket), buckets.count)
+
+    def merge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _merge_repeats(steps(bucket), window)
 
     repeats = buckets.group(windows).applyInArrow(count, "bucket bigint, places binary")
-    return buckets.group(repeats).applyInArrow(
-        lambda rows: _merge_repeats(rows, window), f"doc_id bigint, spans {SPANS}"
-    )
+    return buckets.group(repeats).applyInArrow(merge, f"doc_id bigint, spans {SPANS}")
 
 
 def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
@@ -137,11 +139,15 @@ def _deal_windows(
     for block in text_blocks(batches, block_bytes):
         hashes, routes, places = _hash_windows(block, window)
         # Only a block's first window of each hash has to be counted. The others go by their
-        # document instead, so a passage that is everywhere does not crowd one bucket.
-        settled = places["settled"] = _is_later_copy(hashes, places)
-        hashes[settled] = 0
-        routes[settled] = _document_routes(places[settled])
-        targets, order, bounds = _deal(routes, buckets)
+        # document instead, in runs, so a passage that is everywhere does not crowd one bucket.
+        settled = _is_later_copy(hashes, places)
+        continues = settled & np.roll(settled, 1) & (places["start"] % MAX_SETTLED > 0)
+        sent = np.flatnonzero(~continues)
+        runs = sent[settled[sent]]
+        places["settled"][runs] = np.diff(sent, append=len(places))[settled[sent]]
+        hashes[runs], routes[runs] = 0, _document_routes(places[runs])
+        targets, order, bounds = _deal(routes[sent], buckets)
+        order = sent[order]
         yield pa.record_batch(
             {
                 "bucket": targets,
@@ -197,19 +203,28 @@ def _count_bucket(steps: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.
     for rows in steps:
         hashes = np.append(hashes, rows["hashes"].flatten())
         places = np.append(places, unpack(rows["places"], PLACE))
-        is_repeat = places["settled"] | _is_later_copy(hashes, places)
+        is_repeat = (places["settled"] > 0) | _is_later_copy(hashes, places)
         repeats = places.compress(is_repeat)
         hashes, places = hashes.compress(~is_repeat), places.compress(~is_repeat)
         targets, order, bounds = _deal(_document_routes(repeats), buckets)
         yield pa.record_batch({"bucket": targets, "places": pack(repeats.take(order), bounds)})
 
 
-def _merge_repeats(rows: pa.Table, window: int) -> pa.Table:
-    """Merge all the repeated windows of some documents into their maximal spans."""
-    repeats = unpack(rows["places"].combine_chunks(), PLACE)
-    doc_ids, owners = np.unique(repeats["doc_id"], return_inverse=True)
-    spans = merge_spans(owners, repeats["start"], repeats["start"] + window, len(doc_ids))
-    return pa.table({"doc_id": doc_ids, "spans": spans})
+def _merge_repeats(steps: Iterable[pa.RecordBatch], window: int) -> pa.RecordBatch:
+    """Merge all the repeated windows of some documents into their maximal spans.
+
+    Only the spans so far are held, however many rows share an id.
+    """
+    doc_ids, spans = np.empty(0, np.int64), merge_spans(*np.empty((3, 0), np.int64), 0)
+    for rows in steps:
+        repeats = unpack(rows["places"], PLACE)
+        last_starts = repeats["start"] + np.maximum(repeats["settled"], 1) - 1
+        owners, starts, ends = flat_spans(spans)
+        holders = np.append(doc_ids[owners], repeats["doc_id"])
+        doc_ids, owners = np.unique(holders, return_inverse=True)
+        starts, ends = np.append(starts, repeats["start"]), np.append(ends, last_starts + window)
+        spans = merge_spans(owners, starts, ends, len(doc_ids))
+    return pa.record_batch({"doc_id": doc_ids, "spans": spans})
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

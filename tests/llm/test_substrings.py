@@ -49,6 +49,22 @@ def test_spans_are_maximal_and_cover_exactly_the_repeats(texts, block_bytes):
     assert all(a.end < b.start for found in spans.values() for a, b in zip(found, found[1:]))
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 8000], ids=["one block", "several blocks"])
+def test_long_runs_of_repeats_end_with_their_passage_or_document(texts, block_bytes):
+    passage = words_of(prose(0, 800))
+    rows = [(n, " ".join(passage[:length])) for n, length in enumerate([800, 800, 262, 263, 8])]
+    rows += [(n, f"{prose(n, n)} {' '.join(passage[:600])} {prose(-n, 3)}") for n in (254, 255)]
+    spans = by_key(repeated_spans(texts(rows).coalesce(1), 8, block_bytes), "doc_id", "spans")
+    covered = {key: {at for span in found for at in range(*span)} for key, found in spans.items()}
+    assert covered == removed_places(rows, 8)
+
+
+def test_many_rows_with_one_id_are_merged_step_by_step(texts):
+    rows = [(1, "a b c"), *((2, f"{prose(n, 3 * n)} a b c") for n in range(40))]
+    spans = by_key(repeated_spans(texts(rows), 3, block_bytes=1), "doc_id", "spans")
+    assert spans == {2: [(0, 120)]}
+
+
 def test_odd_and_very_long_texts_keep_all_else(texts, no_broadcasts):
     passage, long = prose(1, 20), prose(2, 900_000)
     rows = [*enumerate(ODD_TEXTS), (10, passage), (10, passage), (None, passage)]
