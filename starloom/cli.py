@@ -47,6 +47,7 @@ from starloom.sources.store import TableStore
 from starloom.streaming import grid, intake, monitors
 
 RESPONSES = "api_responses"
+SNAPSHOTS = (*VERTICALS.values(), EXCHANGE_SNAPSHOT)
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,13 @@ COMMANDS = {
         f"{job.name}-snapshot": Command(
             job.run, job.inputs, summary=f"Write the daily {job.name} star with its manifests."
         )
-        for job in (*VERTICALS.values(), EXCHANGE_SNAPSHOT)
+        for job in SNAPSHOTS
+    },
+    **{
+        f"{job.name}-append": Command(
+            job.append, job.inputs, summary=f"Add new and late days to a stored {job.name} star."
+        )
+        for job in SNAPSHOTS
     },
     **{
         f"{domain}-warehouse": Command(

@@ -25,6 +25,7 @@ from starloom.operators.dimensional import (
 )
 from starloom.operators.joins import enrich
 from starloom.operators.selection import first_per_key
+from starloom.plans.increments import DailyFeed
 from starloom.plans.snapshot import SnapshotJob
 from starloom.session import stage
 
@@ -87,6 +88,7 @@ COIN_SNAPSHOT = SnapshotJob(
     build_star=coin_star,
     fact="fact_coin_metrics",
     entity=("coin_id",),
+    landing=DailyFeed(key="coin_id", moment="extracted_at", position="quote_seq"),
 )
 EXCHANGE_SNAPSHOT = SnapshotJob(
     name="exchanges",

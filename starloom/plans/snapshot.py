@@ -7,17 +7,25 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starloom import files
+from starloom.functions.expressions import literal, one_of, quoted
 from starloom.operators.calendars import calendar_dimension
 from starloom.operators.dimensional import with_audit_columns
+from starloom.operators.joins import lookup
+from starloom.plans.increments import DailyFeed, label_of
 from starloom.plans.runs import JobRun
 from starloom.quality.integrity import score_relationships, star_relationships
 from starloom.session import run_together
+from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.manifest import write_with_manifest
 from starloom.sources.store import TableStore
 
 AUDIT_COLUMNS = ("_loaded_at", "_source")
+LANDED_RESPONSES = DailyFeed(key="request_key", moment="fetched_at", position="response_seq")
+# The document with the keys, schema and partitioning of every table of an appended star.
+STAR_LAYOUT = "layout.json"
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +34,8 @@ logger = logging.getLogger(__name__)
 class SnapshotJob:
     """A snapshot job. ``build_star`` takes one DataFrame for each extract named in ``inputs``.
 
-    The table ``fact`` has one row per day and ``entity``.
+    The table ``fact`` has one row per day and ``entity``, made from that day's rows of the first
+    input. ``landing`` tells the day and the position of those rows.
     """
 
     name: str
@@ -35,6 +44,7 @@ class SnapshotJob:
     build_star: Callable[..., Mapping[str, DataFrame]]
     fact: str
     entity: tuple[str, ...]
+    landing: DailyFeed = LANDED_RESPONSES
 
     def run(self, *inputs: DataFrame, output: str) -> TableStore:
         """Write the star to ``output``, replacing an earlier one, and log the run."""
@@ -62,3 +72,69 @@ class SnapshotJob:
         for warning in warnings:
             logger.warning("%s: %s", run.job_id, warning)
         run.record(warnings=warnings)
+
+    def append(
+        self, daily: DataFrame, *others: DataFrame, output: str
+    ) -> dict[str, ChangeLogTable]:
+        """Bring a star of its own in ``output`` up to date, at the cost of the days with new rows.
+
+        Those days are built again from all their rows in ``daily``, so late rows count and the
+        fact equals that of ``run``. Only facts that differ are written, and no file of another day
+        is read. Other tables gain the keys that are new, and their stored rows stay as they are.
+        """
+        spark = daily.sparkSession
+        with JobRun(spark, f"{self.name}_append", output) as run:
+            stored = open_star(spark, output)
+            merged = stored[self.fact].head.progress if stored else {}
+            progress = self.landing.last_positions(self.landing.due(daily, merged))
+            run.record(days=list(progress))
+            if progress:
+                moment = self.landing.moment
+                # Unlike the list of days, its lower bound reaches the scan.
+                recent = daily.where(f"{moment} >= {literal(min(progress))}")
+                touched = recent.where(one_of(f"string(date({moment}))", list(progress)))
+                self._merge(run, self.build_star(touched, *others), progress)
+        return open_star(spark, output)
+
+    def _merge(self, run: JobRun, star: Mapping[str, DataFrame], progress: dict[str, int]) -> None:
+        """Commit the fact last, so that it has no orphans and a stopped run is taken up again."""
+        spark, output = run.store.spark, run.store.root
+        stamped = {
+            name: with_audit_columns(rows, self.source, run.started_at)
+            for name, rows in {**star, "dim_date": calendar_dimension(spark)}.items()
+        }
+        if not open_star(spark, output):
+            layouts = {name: self._layout(name, rows) for name, rows in stamped.items()}
+            files.publish_json(spark, files.join(output, STAR_LAYOUT), layouts)
+        tables, label = open_star(spark, output), label_of(progress)
+
+        def add_members(name: str) -> None:
+            rows, table = stamped[name], tables[name]
+            known = table.current(matching=rows.select(*table.keys)).select(*table.keys)
+            table.commit(label, lookup(rows, known, table.keys, "left_anti"))
+
+        run_together(spark, [partial(add_members, name) for name in tables if name != self.fact])
+        fact = tables[self.fact]
+        known = fact.current(day.replace("-", "") for day in progress).drop(*AUDIT_COLUMNS)
+        changes = lookup(stamped[self.fact], known, known.columns, "left_anti")
+        fact.commit(label, changes, progress=progress)
+        run.record(rows={name: table.head.rows for name, table in tables.items()})
+
+    def _layout(self, name: str, rows: DataFrame) -> dict[str, object]:
+        """Key a dimension by its surrogate key, and any other table also by the entity."""
+        natural = () if name.startswith("dim_") else self.entity
+        return {
+            "keys": [key for key in rows.columns if key.endswith("_key") or key in natural],
+            "schema": ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in rows.dtypes),
+            "partition": "date_key" if name == self.fact else "0",
+        }
+
+
+def open_star(spark: SparkSession, folder: str) -> dict[str, ChangeLogTable]:
+    """Open the tables that ``SnapshotJob.append`` keeps in a folder; none before its first day."""
+    path = files.join(folder, STAR_LAYOUT)
+    layouts = files.read_json(spark, path) if files.exists(spark, path) else {}
+    return {
+        name: ChangeLogTable(spark, files.join(folder, name), **layout)
+        for name, layout in layouts.items()
+    }
