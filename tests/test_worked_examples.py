@@ -286,3 +286,106 @@ def test_coins(spark, given, expect, tmp_path):
     bins = ready_made_queries()["price_change_distribution"](spark, str(tmp_path))
     filled = [(None, -100, 1), (-5, 0, 1), (100, None, 1), (None, None, 1)]
     assert_same_rows(bins.where("quotes > 0").collect(), filled)
+
+
+def test_drugs_count_a_prescriber_once_and_specialties_go_by_the_first_line(given, expect):
+    lines = [
+        ("1", 2020, "Calm", None, 10, 100, 4, "Dentist", "CA"),
+        ("1", 2021, None, "Calm", 30, 60, None, "Surgeon", "VT"),
+        ("2", 2021, "Calm", "other", 0, 40, 1, None, "ZZ"),
+    ]
+    columns = "npi data_year brand_name generic_name total_claims total_drug_cost"
+    columns += " total_beneficiaries specialty state_code"
+    given("prescriptions", columns, lines, total_day_supply=60)
+    scopes = [
+        ("Calm", "2020", 10, 100.0, 4, 60, 1, 10.0, 6.0),
+        ("Calm", "2021", 30, 100.0, 1, 120, 2, 10 / 3, 4.0),
+        ("Calm", "all", 40, 200.0, 5, 180, 2, 5.0, 4.5),
+    ]
+    expect("drug_utilization", scopes)
+    groups = [
+        ("specialty", "Dentist", 40, 160.0, 4, 1, 1, 40.0, 4.0, 40.0, 10.0),
+        ("state", "CA", 10, 100.0, 4, 1, 1, 10.0, 10.0, 25.0, 2.5),
+        ("state", "VT", 30, 60.0, 0, 1, 1, 30.0, 2.0, None, None),
+    ]
+    expect("prescribing_by_specialty_and_state", groups)
+
+
+def test_a_cohort_of_two_with_a_restatement(given, expect):
+    facts = [
+        ("1", "Revenues", 100, "2024-01-01"),
+        ("1", "Revenues", 120, "2024-01-01"),
+        ("1", "ProfitLoss", 10, "2024-01-01"),
+        ("1", "Assets", 200, None),
+        ("2", "SalesRevenueNet", 300, "2024-01-01"),
+        ("2", "Goodwill", 7, None),
+    ]
+    columns = "cik concept fact_value start_date"
+    given("filing_facts", columns, facts, **FILING, end_date="2024-12-31")
+    metrics = [("1", False, 100.0, 0.1, None), ("1", True, 100.0, 0.1, 0.05)]
+    metrics += [("2", instant, 300.0, None, None) for instant in (False, True)]
+    expect("latest_company_metrics", metrics, "cik include_instant revenue net_margin roa")
+    flows = [("revenue", 2, 150.0, 250.0, 100 * math.sqrt(2)), ("net_income", 1, 10.0, 10.0, None)]
+    spreads = [*flows, *flows, ("assets", 1, 200.0, 200.0, None)]
+    expect("cohort_benchmarks", spreads, "metric companies p25 p75 std_value")
+    shares = [(coverage, 0.8) for coverage in [1.0, 0.5, 0.5] + [0.0] * 13]
+    expect("concept_coverage", shares, "coverage mapping_rate")
+    latest = [("1", "revenue", 120.0), ("1", "net_income", 10.0), ("1", "total_assets", 200.0)]
+    expect("latest_annual_values", [*latest, ("2", "revenue", 300.0)], "cik metric fact_value")
+
+
+def test_load_shape_and_renewable_share(given, expect):
+    demand = [("01T03", "50"), ("02T03", "150"), ("01T18", "300"), ("02T18", "n/a")]
+    output = [("01T03", "SUN", "30"), ("01T18", "NG", "90"), ("02T03", "WND", "60")]
+    output += [("02T03", "NUC", "30"), ("02T18", None, "-10")]
+    readings = [(f"2025-06-{hour}", "demand", None, mw) for hour, mw in demand]
+    readings += [(f"2025-06-{hour}", "generation", fuel, mw) for hour, fuel, mw in output]
+    columns = "period_text data_type fueltype value_text"
+    given("grid_readings", columns, readings, ba_code="A", fetched_at=NOON)
+    hours = [(3, 2, 200.0, 100.0, 50.0, 150.0, 0.5), (18, 1, 300.0, 300.0, 300.0, 300.0, 1.5)]
+    expect("hourly_load_profile", [(code, *hour) for code in ("A", None) for hour in hours])
+    days = [(30.0, 0.0, 120.0, 75.0), (60.0, -10.0, 80.0, 0.0)]
+    expect("renewable_penetration_run", days, "renewable_mwh other_mwh total_mwh fossil_pct")
+    expect("penetration_summary", [(code, 2, 50.0, 25.0, 75.0, 200.0) for code in ("A", None)])
+    expect("generation_summary", [(code, 5, 2, 200.0, 40.0) for code in ("A", None)])
+
+
+def test_engagement_critics_and_price_models(given, expect):
+    games = [(1, "1,000", 10, 90, 150, 3, 30), (2, "200", 0, 69, 0, 0, 0)]
+    games.append((3, "?", 30, None, 600, 1, 150))
+    columns = "appid owners_text price_usd critic_score average_forever positive_reviews"
+    common = {"players_2weeks": 50, "ccu": 10, "negative_reviews": 1}
+    given("game_snapshots", f"{columns} median_forever", games, extracted_at=NOON, **common)
+    ratios = [(1, 1000, 5.0, 0.01, 2, 0.2, 0.5), (2, 200, 25.0, 0.05, 0, None, -1.0)]
+    expect("game_engagement_ratios", ratios)
+    expect("critic_bands", [("from 90", 1, 90.0, 75.0, 7000.0), ("below 70", 1, 69.0, 0.0, 0.0)])
+    expect("top_games", [(1, 1), (2, 2), (3, 3)], "place appid")
+    models = [("free", 1, 0.0, 0.0), ("paid", 2, 20.0, 1.5), ("all", 3, 40 / 3, 0.5)]
+    expect("game_price_models", models, "price_model games avg_price median_playtime_hours")
+
+
+def test_scores_on_the_edges_of_their_bins(given, expect):
+    games = [("1", 75, 75), ("2", 60, 70), ("3", 77, 74), ("4", None, None)]
+    final = {"game_status": "STATUS_FINAL", "played_at": "2024-05-01T18:00Z"}
+    given("match_results", "game_id home_score away_score", games, league="L", **final)
+    bins = [(150, 2, 1, 140.0, 5.0), (180, 1, 1, 151.0, 3.0)]
+    bins += [(edge, 0, 0, None, None) for edge in (200, 220, 240, 260, 500)]
+    expect("scoring_distribution", bins, "upper_edge games close_games avg_total avg_margin")
+    summary = (4, 53.0, 54.75, 3.25, 0, 107.75, 151, 75.0)
+    expect("scoring_summary", [(league, *summary) for league in ("L", None)])
+
+
+def test_a_title_credited_twice_weighs_twice_but_counts_once(given, expect):
+    lines = [("names", "n1\tAda"), ("principals", "t0\t2\tn1\tdirector")]
+    for number, (year, rating, votes) in enumerate([(1999, 6, 10), (1990, 7, 20), (2015, 9, 5)]):
+        lines += [
+            ("titles", f"t{number}\tmovie\tA\tA\t0\t{year}"),
+            ("ratings", f"t{number}\t{rating}\t{votes}"),
+            ("principals", f"t{number}\t1\tn1\tdirector"),
+        ]
+    given("title_dump", "file_name line_text", lines)
+    expect("talent_leaders", [("prolific_directors", 1, "n1", "Ada", 3, 7.0, 45)])
+    groups = [(name, 3, 11, 7.0) for name in ("", "movie")]
+    groups += [(name, 1, 5, 9.0) for name in ("2010s", "2015", "8-9")]
+    groups += [("1990s", 2, 15, 6.5), ("5-6", 1, 10, 6.0), ("6-7", 1, 20, 7.0)]
+    expect("title_rating_trends", groups, "group_name title_count avg_votes median_rating")
