@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.llm import (
     bpe,
+    collocations,
     decontamination,
     host_rules,
     language,
+    pii,
+    search,
     simhash,
     style_tree,
     substrings,
     token_counts,
     toxicity,
 )
+from starloom.llm.pii_candidates import KINDS
+from starloom.llm.pii_examples import planted_examples
 from starloom.llm.tables import read_table
 from starloom.llm.tokenizer import Tokenizer
 
@@ -96,3 +101,33 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return substrings.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", *named(kept_sha256=F.sha2(spaced, 256))
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those the rules found.
+
+    The model that adds the others learns from made-up values among the words of the corpus.
+    """
+
+    def listed(findings: str) -> str:
+        return f"concat_ws(',', transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)))"
+
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_span_model(planted_examples(docs)))
+    counts = {f"n_{kind}": f"bigint(size(filter(base, f -> f.kind = '{kind}')))" for kind in KINDS}
+    return found.select("*", *named(base="filter(findings, f -> f.by_rule)")).select(
+        "doc_id",
+        *named(**counts, base_sha256=f"sha2({listed('base')}, 256)", spans=listed("findings")),
+        *named(n_added="bigint(size(findings) - size(base))"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    index = search.build_index(read_table(spark, data_dir, "documents"))
+    return search.search(index, read_table(spark, data_dir, "benchmark"))

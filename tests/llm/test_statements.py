@@ -9,8 +9,15 @@ import pytest
 from starloom.llm import duckdb_sql, queries
 from tests.compare import SPARK_TYPE_NAMES, assert_same_rows
 
+STATED = [
+    "benchmark_contamination",
+    "repeated_passage_removal",
+    "phrase_collocations",
+    "benchmark_search",
+]
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "repeated_passage_removal"])
+
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
     result = getattr(queries, name)(spark, data_dir)
     with duckdb.connect() as database:
