@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,14 @@ def epoch_micros(moment: str) -> Column:
     """Return the microseconds from 1970 to a timestamp without a zone."""
     seconds = f"CAST({moment} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS decimal(18,6))"
     return F.expr(f"bigint({seconds} * {MICROS_PER_SECOND})")
+
+
+def from_epoch_micros(micros: int) -> datetime:
+    """Return the moment, without a zone, that a value of ``epoch_micros`` stands for."""
+    return datetime(1970, 1, 1) + timedelta(microseconds=micros)
+
+
+def period_start(moment: str, seconds: int) -> Column:
+    """Round a timestamp without a zone down to a multiple of some seconds since 1970."""
+    excess = F.pmod(epoch_micros(moment), F.lit(seconds * MICROS_PER_SECOND))
+    return F.col(moment) - F.expr("INTERVAL '0.000001' SECOND") * excess

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -12,7 +13,7 @@ from functools import partial
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import files
@@ -50,6 +51,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Have a module's functions travel with the tasks, so that executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path under ``spark.checkpoint.dir``, which all executors share.
 
@@ -92,14 +98,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_now(spark, folder)
 
 
-def stage(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+def stage(
+    rows: DataFrame,
+    partition_by: str | None = None,
+    session: SparkSession | None = None,
+    **options: str,
+) -> DataFrame:
     """Write ``rows`` to shared scratch space and return the stored copy.
 
     The copy is computed once however often it is read, outlives any executor, and has a measured
     size, so Spark broadcasts it in a join only if it really is small. It is removed when the
-    enclosing ``scratch_scope`` or the application ends. ``options`` go to the Parquet writer.
+    enclosing ``scratch_scope`` or the application ends. It is read in ``session``, by default that
+    of ``rows``. ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     with temporary_folder(spark, "stage") as path:
         rows.write.options(**options).parquet(path, partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(path)
