@@ -29,7 +29,7 @@ COUNTS = {
 
 def current_awards(spark: SparkSession, folder: str) -> ChangeLogTable:
     """Open the stored table. Its commits hold each day's counts."""
-    return ChangeLogTable(spark, folder, ["award_id"], STORED_SCHEMA)
+    return ChangeLogTable(spark, folder, ["award_id"], STORED_SCHEMA, index=["award_id"])
 
 
 def merge_delivery(table: ChangeLogTable, awards: DataFrame, day: date) -> None:
@@ -71,7 +71,8 @@ def _merge(table: ChangeLogTable, delivery: Delivery, tracked: list[str]) -> Non
     changes = judged.observe(tally, *named(**COUNTS)).where(
         "award_id IS NOT NULL AND change != 'unchanged'"
     )
-    table.commit(label_of(delivery.progress), changes, lambda: tally.get, delivery.progress)
+    label = label_of(delivery.progress)
+    table.commit(label, changes, lambda: tally.get, delivery.progress, delivery.size)
 
 
 def _continued(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from starloom.functions.parsing import to_release_date
 from starloom.operators import history
 from starloom.operators.dimensional import explode_list
 from starloom.operators.joins import lookup
-from starloom.operators.selection import stack
+from starloom.operators.selection import last_per_key, stack
 from starloom.plans.increments import DailyFeed, label_of
 from starloom.session import scratch_scope, stage
 from starloom.sources.changelog import ChangeLogTable
@@ -58,7 +58,7 @@ def _extracted_on(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def game_history(spark: SparkSession, folder: str) -> ChangeLogTable:
     """Open the stored type 2 game dimension."""
-    return ChangeLogTable(spark, folder, ["appid", "version_no"], HISTORY_SCHEMA)
+    return ChangeLogTable(spark, folder, ["appid", "version_no"], HISTORY_SCHEMA, index=["appid"])
 
 
 def merge_game_day(table: ChangeLogTable, snapshots: DataFrame, day: date) -> None:
@@ -86,7 +86,8 @@ def _merge_due(table: ChangeLogTable, snapshots: DataFrame) -> None:
                 changes = history.type2_changes(incoming, stored, ["appid"], delivery.day)
             else:
                 changes = history.revised_versions(delivery.replayed, incoming, stored, ["appid"])
-            table.commit(label_of(delivery.progress), changes, progress=delivery.progress)
+            label = label_of(delivery.progress)
+            table.commit(label, changes, progress=delivery.progress, expected_rows=delivery.size)
 
 
 def credits_of(games: DataFrame) -> DataFrame:
@@ -114,16 +115,17 @@ def developers_of(credits: DataFrame) -> DataFrame:
 class DeveloperDimension:
     """The stored type 1 developer dimension, with the current credits of all games behind it.
 
-    An update recomputes only the developers that gain, lose or change a credit.
+    An update recomputes only the developers that gain, lose or change a credit. The credits are
+    stored twice, so that they can be looked up by game and, as ``portfolios``, by developer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.credits = ChangeLogTable(
-            spark, files.join(folder, "credits"), CREDIT_KEYS, CREDIT_SCHEMA
-        )
-        self.members = ChangeLogTable(
-            spark, files.join(folder, "members"), ["developer_key"], DEVELOPER_SCHEMA
-        )
+        def table(name: str, keys: Sequence[str], schema: str, index: str) -> ChangeLogTable:
+            return ChangeLogTable(spark, files.join(folder, name), keys, schema, index=[index])
+
+        self.credits = table("credits", CREDIT_KEYS, CREDIT_SCHEMA, "appid")
+        self.portfolios = table("portfolios", CREDIT_KEYS, CREDIT_SCHEMA, "developer_key")
+        self.members = table("members", ["developer_key"], DEVELOPER_SCHEMA, "developer_key")
 
     def current(self) -> DataFrame:
         """Return one row per developer that has a game."""
@@ -155,14 +157,22 @@ class DeveloperDimension:
 
     def _follow_credits(self, progress: Mapping[str, int]) -> None:
         """Catch up with all changes of credits, also those of an update that stopped halfway."""
-        changed = self.credits.changes_since(self.members.head.counts.get("credit_commits", 0))
-        affected = stage(changed.select("developer_key").dropna().distinct())
-        developers = developers_of(self.credits.current(matching=affected))
+
+        def unfollowed(table: ChangeLogTable) -> DataFrame:
+            changed = self.credits.changes_since(table.head.counts.get("credit_commits", 0))
+            return changed.where("developer_key IS NOT NULL")
+
+        def followed() -> dict[str, int]:
+            return {"credit_commits": self.credits.head.version}
+
+        copied = last_per_key(unfollowed(self.portfolios), CREDIT_KEYS, ["_version"])
+        version, size = self.credits.head.version, self.credits.head.rows
+        self.portfolios.commit(str(version), copied, followed, expected_rows=size)
+        affected = self.members.meet(unfollowed(self.members).select("developer_key").distinct())
+        developers = developers_of(self.portfolios.current(matching=affected.rows))
         wanted = history.with_content_hash(developers, developers.columns)
-        stored = self.members.current(matching=affected)
-        changes = history.type1_changes(wanted, stored, ["developer_key"])
-        followed = {"credit_commits": self.credits.head.version}
-        self.members.commit(label_of(progress), changes, lambda: followed, progress)
+        changes = history.type1_changes(wanted, affected.stored, ["developer_key"])
+        self.members.commit(label_of(progress), changes, followed, progress, affected.size)
 
 
 def load_developers(snapshots: DataFrame, output: str) -> DeveloperDimension:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from starloom.sources.changelog import ChangeLogTable
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows of one day that are due, each with its ``content_hash``.
+    """The ``size`` rows of one day that are due.
 
     They are late if that day or a later one is merged already. ``replayed`` then holds all the
     versions that their keys have once these rows count.
@@ -32,8 +32,9 @@ class Delivery:
 
     day: date
     rows: DataFrame
+    size: int
     progress: Mapping[str, int]
-    replayed: DataFrame | None
+    replayed: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -56,33 +57,44 @@ class DailyFeed:
         days = rows.groupBy(F.to_date(self.moment).cast("string")).agg(F.max(self.position))
         return dict(sorted(days.dropna().collect()))
 
+    def due_days(self, rows: DataFrame, progress: Mapping[str, int]) -> list[Delivery]:
+        """Return what is due, oldest day first. ``rows`` is read once, however many days it has."""
+        return self._by_day(self._staged(self.due(rows, progress)))
+
     def deliveries(
         self, table: ChangeLogTable, rows: DataFrame, tracked: Sequence[str]
     ) -> Iterator[Delivery]:
-        """Yield what is due, oldest day first. Each delivery must be committed before the next.
+        """Yield what is due, oldest day first, with the ``content_hash`` of the tracked columns.
 
-        The table stores only changes, so a narrow ledger beside it keeps the hash of every row.
-        Only late rows make anything read it.
+        Each delivery must be committed before the next. The table stores only changes, so a narrow
+        ledger beside it keeps the hash of every row. Only late rows look their keys up in it.
         """
-        due = with_content_hash(self.due(rows, table.head.progress), tracked)
-        due = stage(due.withColumn("day", F.to_date(self.moment)), partition_by="day")
-        last_positions = self.last_positions(due)
-        if not last_positions:
+        due = self._staged(with_content_hash(self.due(rows, table.head.progress), tracked))
+        days = self._by_day(due)
+        if not days:
             return
         sightings = due.select(self.position, self.key, self.moment, "content_hash").dropna()
-        ledger = ChangeLogTable(
-            table.spark, files.join(table.root, "ledger"), [self.position], sightings.schema.toDDL()
-        )
-        ledger.commit(uuid.uuid4().hex, sightings)
-
-        for day, position in last_positions.items():
-            delivered = due.where(f"day = DATE'{day}'").drop("day")
-            replayed = None
-            if day <= max(table.head.progress, default=""):
-                known = ledger.current(matching=delivered.select(self.key))
-                progress = {**table.head.progress, day: position}
+        folder, schema = files.join(table.root, "ledger"), sightings.schema.toDDL()
+        ledger = ChangeLogTable(table.spark, folder, [self.position], schema, index=[self.key])
+        ledger.commit(uuid.uuid4().hex, sightings, expected_rows=sum(day.size for day in days))
+
+        for delivery in days:
+            if str(delivery.day) <= max(table.head.progress, default=""):
+                known = ledger.current(matching=delivery.rows.select(self.key))
+                progress = {**table.head.progress, **delivery.progress}
                 replayed = self._versions(self._join_merged(known, progress, "left_semi"))
-            yield Delivery(date.fromisoformat(day), delivered, {day: position}, replayed)
+                delivery = replace(delivery, replayed=replayed)
+            yield delivery
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        return stage(rows.withColumn("day", F.to_date(self.moment)), partition_by="day")
+
+    def _by_day(self, staged: DataFrame) -> list[Delivery]:
+        days = staged.groupBy("day").agg(F.count("*"), F.max(self.position)).dropna().collect()
+        return [
+            Delivery(day, staged.where(f"day = DATE'{day}'").drop("day"), size, {str(day): last})
+            for day, size, last in sorted(days)
+        ]
 
     def _versions(self, sightings: DataFrame) -> DataFrame:
         dated = sightings.withColumn("effective_date", F.to_date(self.moment))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ from starloom import files
 from starloom.functions.expressions import named, one_of, quoted
 from starloom.operators.joins import lookup
 from starloom.operators.selection import last_per_key
+from starloom.session import scratch_scope, stage
+from starloom.sources.key_index import KeyIndex, KeyLayout
 
 # So many change sets of one level in a partition are merged into one of the next level. A row is
 # thus rewritten, and a read meets sets, only in proportion to the logarithm of the commits.
@@ -27,6 +30,7 @@ class Commit:
     """A finished change set, together with all that is needed to read the table as it then was.
 
     ``live`` lists, per partition, the folder and the level of each change set in force.
+    ``layouts`` has the ``KeyLayout`` of those that are indexed, by their folder.
     ``progress`` is whatever a job has noted about its input, such as the positions it has merged.
     """
 
@@ -38,6 +42,15 @@ class Commit:
     folder: str | None = None
     touched: Sequence[str] = ()
     live: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    layouts: Mapping[str, Mapping] = field(default_factory=dict)
+
+
+class Incoming(NamedTuple):
+    """Staged rows that are to be merged, their number, and the stored rows that they concern."""
+
+    rows: DataFrame
+    size: int
+    stored: DataFrame
 
 
 class ChangeLogTable:
@@ -47,16 +60,28 @@ class ChangeLogTable:
     at any point therefore leaves the earlier state readable. Opening the table reads only the last
     record. ``partition`` is SQL over the keys whose values are fit for folder names, such as a day;
     partitions are read and compacted apart from each other. One writer at a time.
+
+    ``index`` names columns that never change for a key. Large change sets, and all that compaction
+    merges into one, are then laid out by them, and a lookup reads only the files that may match.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, partition: str = "0"
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: str,
+        partition: str = "0",
+        index: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = str(root)
         self.keys = list(keys)
         self.schema = schema
         self._part = f"string({partition})"
+        self._fields = StructType.fromDDL(schema)
+        indexed = StructType([self._fields[name] for name in index])
+        self._index = KeyIndex(spark, self.root, indexed) if index else None
 
     @cached_property
     def head(self) -> Commit:
@@ -82,17 +107,28 @@ class ChangeLogTable:
         """Return the latest row of each key that has not been removed.
 
         Only the files of ``partitions`` are read. ``matching`` has values of columns that never
-        change for a key, and other rows are dropped before their versions are compared.
+        change for a key, and other rows are dropped before their versions are compared. If it has
+        all columns of the index, files without such rows are not read at all.
         """
         live = self.head.live
         chosen = live if partitions is None else live.keys() & map(str, partitions)
-        rows = self._read({part: live[part] for part in chosen})
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
+        folders = {part: live[part] for part in chosen}
+        if matching is None:
+            rows = self._read(folders)
+        else:
+            rows = lookup(self._search(matching, folders), matching, matching.columns, "left_semi")
         if any(len(live[part]) > 1 for part in chosen):
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.where("NOT is_removed").drop("_version", "is_removed")
 
+    def meet(self, rows: DataFrame, on: Sequence[str] = ()) -> Incoming:
+        """Stage rows, and find the stored ones with the same values of ``on`` or of the keys."""
+        seen = Observation()
+        figures = named(size="count(*)", parts=f"collect_set({self._part})")
+        staged = stage(rows.observe(seen, *figures), session=self.spark)
+        stored = self.current(seen.get["parts"], staged.select(*on or self.keys))
+        return Incoming(staged, seen.get["size"], stored)
+
     def last_changes(self) -> DataFrame:
         """Return the rows that the last commit wrote."""
         return self._read({part: [self.head.folder] for part in self.head.touched})
@@ -111,79 +147,108 @@ class ChangeLogTable:
         changes: DataFrame,
         counts: Callable[[], Mapping[str, int]] = dict,
         progress: Mapping[str, int] | None = None,
+        expected_rows: int | None = None,
     ) -> None:
         """Store rows that are unique on the keys, unless the last commit has this ``label``.
 
         A row whose optional column ``is_removed`` is true removes its key. ``counts`` is called
         after the write, and its figures go into the commit record. ``progress`` updates the notes.
+        A table with an index stages and counts the rows first, unless ``expected_rows`` says that
+        they are too few to be indexed.
         """
-        if label != self.head.label:
-            folder, rows, touched = self._write(changes)
-            self._publish(Commit(0, label, rows, dict(counts()), progress or {}, folder, touched))
+        if label == self.head.label:
+            return
+        with scratch_scope(self.spark):
+            size = 0
+            if self._index and (expected_rows is None or self._index.pays_for(expected_rows)):
+                changes = stage(self._stored_columns(changes))
+                size = changes.count()
+            written = self._write(changes, size)
+        self._publish(replace(written, label=label, counts=dict(counts()), progress=progress or {}))
 
     def commit_each(self, changes: DataFrame, label: str) -> Iterator[Commit]:
         """Write rows in one job, then commit their partitions one by one and yield each commit.
 
         Column ``label`` names the partitions. The progress notes get the rows under each name.
         """
-        folder, _, touched = self._write(changes)
-        written = self._read({part: [folder] for part in touched})
-        sizes = written.groupBy(label, *named(part=self._part)).count()
+        written = self._write(changes)
+        stored = self._read({part: [written.folder] for part in written.touched})
+        sizes = stored.groupBy(label, *named(part=self._part)).count()
         for name, part, rows in sorted(sizes.collect()):
-            self._publish(Commit(0, name, rows, {}, {name: rows}, folder, [part]))
+            self._publish(Commit(0, name, rows, {}, {name: rows}, written.folder, [part]))
             yield self.head
 
     def _publish(self, commit: Commit) -> None:
         """Add a written change set to the state of the table, and make the new state count."""
-        live = dict(self.head.live)
+        live, layouts = dict(self.head.live), {**self.head.layouts, **commit.layouts}
         live |= {part: {**live.get(part, {}), commit.folder: 0} for part in commit.touched}
+        self._compact(live, layouts, commit.touched)
+        in_force = {folder for folders in live.values() for folder in folders}
         commit = replace(
             commit,
             version=self.head.version + 1,
             progress={**self.head.progress, **commit.progress},
-            live=self._compacted(live, commit.touched),
+            live=live,
+            layouts={folder: layout for folder, layout in layouts.items() if folder in in_force},
         )
         files.publish_json(self.spark, self._record_path(commit.version), asdict(commit))
         self.head = commit
 
-    def _compacted(self, live: dict, touched: Iterable[str], level: int = 0) -> dict:
-        """Merge the change sets of a level wherever it is full, and then those of the next."""
+    def _compact(self, live: dict, layouts: dict, touched: Iterable[str], level: int = 0) -> None:
+        """Merge the change sets of a level wherever it is full, and then those of the next.
+
+        The merged set gets key ranges for its own size, so files stay bounded as the table grows.
+        """
         peers = {part: [name for name, at in live[part].items() if at == level] for part in touched}
         full = {part: folders for part, folders in peers.items() if len(folders) >= MAX_CHANGE_SETS}
         if not full:
-            return live
+            return
         # A removal has to be remembered for as long as an older change set may hold its key.
         whole = one_of(self._part, [part for part in full if len(full[part]) == len(live[part])])
-        latest = last_per_key(self._read(full), self.keys, ["_version"])
-        merged, _, filled = self._write(latest.where(f"NOT (is_removed AND {whole})"))
+        rows = self._read(full)
+        latest = last_per_key(rows, self.keys, ["_version"]).where(f"NOT (is_removed AND {whole})")
+        merged = self._write(latest, rows.count() if self._index else 0)
+        layouts |= merged.layouts
         for part in full:
             older = {name: at for name, at in live[part].items() if at > level}
-            live[part] = older | {merged: level + 1} if part in filled else older
-        return self._compacted(live, full, level + 1)
+            live[part] = older | {merged.folder: level + 1} if part in merged.touched else older
+        self._compact(live, layouts, full, level + 1)
+
+    def _stored_columns(self, changes: DataFrame) -> DataFrame:
+        is_removed = "is_removed" if "is_removed" in changes.columns else "false"
+        return changes.selectExpr(*map(quoted, self._fields.names), f"{is_removed} AS is_removed")
 
-    def _write(self, changes: DataFrame) -> tuple[str, int, list[str]]:
-        """Write a change set. Returns its folder, its rows and the partitions that it has."""
+    def _write(self, changes: DataFrame, size: int = 0) -> Commit:
+        """Write a change set of about ``size`` rows, and describe it as a commit yet to be made."""
         version = self.head.version + 1
         folder = f"changes/{version:08d}-{uuid.uuid4().hex[:8]}"
-        is_removed = "is_removed" if "is_removed" in changes.columns else "false"
+        rows = self._stored_columns(changes)
+        rows = rows.selectExpr("*", f"{version} AS _version", f"{self._part} AS part")
+        if self._index and self._index.pays_for(size):
+            count, layout = self._index.write(rows, size, folder)
+            layouts = {folder: asdict(layout)}
+            return Commit(rows=count, folder=folder, touched=list(layout.filled), layouts=layouts)
         written, path = Observation(), files.join(self.root, folder)
-        changes.selectExpr(
-            *map(quoted, StructType.fromDDL(self.schema).names),
-            f"{is_removed} AS is_removed",
-            f"{version} AS _version",
-            f"{self._part} AS part",
-        ).observe(written, *named(rows="count(*)")).write.parquet(path, partitionBy="part")
+        rows.observe(written, *named(rows="count(*)")).write.parquet(path, partitionBy="part")
         parts = [name.removeprefix("part=") for name in files.list_names(self.spark, path)]
-        return folder, written.get["rows"], parts
+        return Commit(rows=written.get["rows"], folder=folder, touched=parts)
 
     def _read(self, folders: Mapping[str, Iterable[str]]) -> DataFrame:
         """Read some change sets of some partitions."""
+        return self._scan(f"{name}/part={part}" for part in folders for name in folders[part])
+
+    def _search(self, keys: DataFrame, folders: Mapping[str, Iterable[str]]) -> DataFrame:
+        """Like ``_read``, but without the files that the index knows to hold none of ``keys``."""
+        sets, layouts = [(n, part) for part in folders for n in folders[part]], self.head.layouts
+        indexed = {(n, part): KeyLayout(**layouts[n]) for n, part in sets if n in layouts}
+        if not (indexed and self._index and set(self._index.columns.names) <= set(keys.columns)):
+            return self._read(folders)
+        small = [f"{name}/part={part}" for name, part in sets if name not in layouts]
+        return self._scan(small + self._index.search(keys, indexed))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = f"{self.schema}, is_removed boolean, _version int"
-        paths = [
-            files.join(self.root, folder, f"part={part}")
-            for part in folders
-            for folder in folders[part]
-        ]
+        paths = [files.join(self.root, folder) for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
