@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
 from starloom.functions.parsing import to_release_date
@@ -25,7 +24,8 @@ APP_DETAILS = Feed(
 )
 OWNERSHIP = Feed(
     "ownership",
-    "map<string, struct<name string, owners string, positive bigint, negative bigint, ccu bigint>>",
+    """map<string, struct<name string, owners string, positive bigint, negative bigint, ccu bigint,
+                          tags map<string, variant>>>""",
 )
 LEADING_TAGS = 20
 
@@ -33,13 +33,15 @@ LEADING_TAGS = 20
 def ownership_records(responses: DataFrame) -> DataFrame:
     """Return every record of the ownership lists. Missing counts are 0."""
     # Tags are listed by votes. A variant sorts members by name, so they come from the raw text.
+    # Where that is beyond Spark's parser, the body was scanned and has them in their order.
     records = OWNERSHIP.usable(responses).selectExpr(
         "response_seq",
         "request_key",
         "fetch_date",
-        """explode(map_zip_with(body, from_json(payload, 'map<string,string>'),
+        """explode(map_zip_with(body, ifnull(from_json(payload, 'map<string,string>'), map()),
                    (app_id, record, text) -> struct(record, text))) AS (app_id, app)""",
     )
+    listed = "map_keys(from_json(app.text, 'tags map<string,string>').tags)"
     return records.select(
         "response_seq",
         "request_key",
@@ -51,11 +53,7 @@ def ownership_records(responses: DataFrame) -> DataFrame:
             ccu="ifnull(app.record.ccu, 0)",
             positive_reviews="ifnull(app.record.positive, 0)",
             negative_reviews="ifnull(app.record.negative, 0)",
-            tags=F.slice(
-                F.map_keys(F.from_json("app.text", "tags map<string,string>")["tags"]),
-                1,
-                LEADING_TAGS,
-            ),
+            tags=f"slice(ifnull({listed}, map_keys(app.record.tags)), 1, {LEADING_TAGS})",
         ),
     )
 

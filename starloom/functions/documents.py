@@ -2,19 +2,41 @@
 
 ``from_json`` turns any value into text when text is declared, drops a whole list for one bad
 element and overlooks trailing junk. Here a member of the wrong type is null and harms no other.
+
+Spark's parser also refuses sound JSON that is very deep, or has a very long text, name or number.
+Whatever it refuses goes to an exact scanner, which tells that from broken JSON and reads it.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.expressions import literal
+from starloom.functions.expressions import literal, struct_of
+from starloom.functions.json_scanner import scanned
 
 # How ``schema_of_variant`` names the type of a JSON number.
 NUMBER_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 DOCUMENT_PATH = "$[0]"
-# Spark's parser gives up on text values, member names, numbers and nesting beyond these.
-MAX_TEXT, MAX_NAME, MAX_DIGITS, MAX_DEPTH = 20_000_000, 50_000, 1000, 1000
+
+
+def with_document(rows: DataFrame, name: str, text: str, readings: T.StructType) -> DataFrame:
+    """Add a struct that has the JSON of ``text`` once as each field of ``readings``.
+
+    The struct is null unless all of the text is one well-formed value. Python gets only the texts
+    that Spark refuses, and a null in place of every other.
+    """
+    # JSON may repeat a member name, and the last one counts. By default Spark refuses that.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    typed = {field.name: conform("sealed", field.dataType, DOCUMENT_PATH) for field in readings}
+    # No filter or projection is pushed through the generator, so each text is parsed once.
+    parsed = rows.withColumn("sealed", F.expr(parse_sealed(text))).selectExpr(
+        "* EXCEPT (sealed)",
+        f"explode(array(if({is_sealed('sealed', text)}, {struct_of(typed)}, NULL))) AS {name}",
+    )
+    refused = F.expr(f"if({name} IS NULL, {text}, NULL)")
+    return parsed.withColumn(name, F.coalesce(name, scanned(refused, readings)))
 
 
 def parse_sealed(text: str) -> str:
@@ -31,16 +53,6 @@ def is_sealed(sealed: str, text: str) -> str:
     return f"try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text})"
 
 
-def may_exceed_parser(text: str) -> str:
-    """Tell whether text that did not parse may be sound JSON beyond the limits of the parser."""
-    extremes = (
-        rf'"[^"]{{{MAX_NAME},}}+"\s*:',
-        rf"(?<![0-9.])[0-9.]{{{MAX_DIGITS}}}",
-        rf"(?:[\[{{][^\[\]{{}}]*+){{{MAX_DEPTH}}}",
-    )
-    return f"(length({text}) > {MAX_TEXT} OR {text} RLIKE {literal('|'.join(extremes))})"
-
-
 def conform(variant: str, declared: T.DataType, path: str = "$") -> str:
     """Return SQL that reads the value at ``path`` as the declared type.
 

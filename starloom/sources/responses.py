@@ -1,7 +1,7 @@
 """Reading landed HTTP responses.
 
-A response is usable if its status is 200 and all of its payload is well-formed JSON. One that
-Spark's parser may have refused only for its size is ``oversized``, and never dropped in silence.
+A response is usable if its status is 200 and all of its payload is well-formed JSON, of any size
+and depth. No payload fails a job.
 """
 
 from __future__ import annotations
@@ -11,20 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from starloom.functions.documents import (
-    DOCUMENT_PATH,
-    conform,
-    is_sealed,
-    may_exceed_parser,
-    parse_sealed,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
+
+from starloom.functions.documents import with_document
 from starloom.functions.expressions import literal, one_of
 from starloom.functions.text import strip_or_empty
 from starloom.operators.selection import last_per_key
 
-OUTCOMES = ("usable", "http_error", "empty", "malformed", "oversized")
+OUTCOMES = ("usable", "http_error", "empty", "malformed")
 ENVELOPES = ("data", "results", "items", "records")
 # The order in which records landed: by response, then by position in its payload.
 LANDING_ORDER = ("response_seq", "position")
@@ -38,29 +32,8 @@ class Feed:
     schema: str
 
     def usable(self, responses: DataFrame) -> DataFrame:
-        """Return the feed's usable responses with their typed ``body`` and ``fetch_date``.
-
-        An oversized response fails the job, since its records would be missing from the result.
-        """
-        _allow_repeated_members(responses)
-        body = conform("sealed", DataType.fromDDL(self.schema), DOCUMENT_PATH)
-        # The generator drops unusable payloads. Unlike a filter it is never pushed below the
-        # parsing, and lets no later filter past, so each payload is parsed once.
-        bodies = f"""CASE WHEN {is_sealed("sealed", "payload")} THEN array({body})
-            WHEN {may_exceed_parser("payload")} THEN raise_error(
-                concat('Response ', response_seq, ' exceeds the limits of the JSON parser.')) END"""
-        return (
-            responses.where(f"feed = {literal(self.name)} AND http_status = 200")
-            .withColumn("sealed", F.expr(parse_sealed("payload")))
-            .selectExpr(
-                "response_seq",
-                "request_key",
-                "fetched_at",
-                "date(fetched_at) AS fetch_date",
-                "payload",
-                f"explode({bodies}) AS body",
-            )
-        )
+        """Return the feed's usable responses with their typed ``body`` and ``fetch_date``."""
+        return _usable(responses, self.name, body=DataType.fromDDL(self.schema))
 
     def latest(self, responses: DataFrame) -> DataFrame:
         """Return the last usable response to each request."""
@@ -80,26 +53,31 @@ def enveloped_records(
     The records are the payload if it is a list; else the first of the members ``envelopes`` that
     is a list, even an empty one; else the payload is itself the one record, if it is an object.
     """
+    record, envelopes = DataType.fromDDL(record_schema), list(envelopes)
+    wrapped = _struct(**dict.fromkeys(envelopes, ArrayType(record)))
     lists = [
-        "try_cast(body AS array<variant>)",
-        *(f"try_variant_get(body, '$.{name}', 'array<variant>')" for name in envelopes),
-        "if(try_cast(body AS map<string,variant>) IS NULL, NULL, array(body))",
+        "listed",
+        *(f"wrapped.{name}" for name in envelopes),
+        r"if(payload RLIKE '^\\s*[{]', array(alone), NULL)",
     ]
-    records = Feed(feed, "variant").records(responses, f"coalesce({', '.join(lists)})")
-    return records.withColumn("record", F.expr(conform("record", DataType.fromDDL(record_schema))))
+    read = _usable(responses, feed, listed=ArrayType(record), wrapped=wrapped, alone=record)
+    return read.selectExpr(
+        "* EXCEPT (payload, listed, wrapped, alone)",
+        f"posexplode(coalesce({', '.join(lists)})) AS (position, record)",
+    )
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome``: http_error, empty, oversized, malformed or usable."""
-    _allow_repeated_members(responses)
+    """Add each response's ``outcome``: http_error, empty, malformed or usable."""
+    answered = "if(http_status = 200, payload, NULL)"
+    checked = with_document(responses, "outcome", answered, _struct(value=BooleanType()))
     outcome = (
         F.when(F.expr("NOT http_status <=> 200"), "http_error")
-        .when(F.expr(is_sealed(parse_sealed("payload"), "payload")), "usable")
+        .when(F.isnotnull("outcome"), "usable")
         .when(strip_or_empty("payload") == "", "empty")
-        .when(F.expr(may_exceed_parser("payload")), "oversized")
         .otherwise("malformed")
     )
-    return responses.withColumn("outcome", outcome)
+    return checked.withColumn("outcome", outcome)
 
 
 def count_outcomes(responses: DataFrame, feeds: Iterable[str]) -> dict[str, int]:
@@ -110,6 +88,19 @@ def count_outcomes(responses: DataFrame, feeds: Iterable[str]) -> dict[str, int]
     return {**counts, "unusable": sum(found.values()) - counts["usable"]}
 
 
-def _allow_repeated_members(responses: DataFrame) -> None:
-    """JSON may repeat a member name, and the last one counts. By default Spark rejects that."""
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _usable(responses: DataFrame, feed: str, **readings: DataType) -> DataFrame:
+    """Return a feed's usable responses, with a column for each way of reading the payload."""
+    answered = responses.where(f"feed = {literal(feed)} AND http_status = 200")
+    # Unlike a filter, the generator drops unusable payloads without reading them a second time.
+    return with_document(answered, "document", "payload", _struct(**readings)).selectExpr(
+        "response_seq",
+        "request_key",
+        "fetched_at",
+        "date(fetched_at) AS fetch_date",
+        "payload",
+        "inline(if(document IS NULL, NULL, array(document)))",
+    )
+
+
+def _struct(**fields: DataType) -> StructType:
+    return StructType([StructField(name, declared) for name, declared in fields.items()])
