@@ -84,14 +84,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def sha256(spark: SparkSession, path: str) -> str:
-    """Return the hex SHA-256 of a file of any size, read as a stream."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all that lies under a folder."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return getattr(spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
-    finally:
-        stream.close()
+    return file_system.getContentSummary(location).getLength()
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of the largest data file under a path or pattern, without reading any."""
+    listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup="true")
+    return listing.selectExpr("zeroifnull(max(length))").first()[0]
 
 
 def renames_atomically(spark: SparkSession, path: str) -> bool:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom import files
+from starloom.sources.csv_ranges import split_records
+
 FileFormat = Literal["parquet", "csv", "json"]
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -51,16 +54,28 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header as text columns, spread over many tasks however few they are.
 
-    Files can be split only if no quoted value spans lines. Unless ``multi_line`` says whether one
-    does, a parallel scan looks for a line with an unpaired quote. Files that cannot be split are
-    parsed by one task each, and if they are few their rows are then dealt out for all later work.
+    Unless ``multi_line`` says whether a quoted value spans lines, a parallel scan looks for a line
+    with an unpaired quote. Large files with such values are split by the parity of their quotes,
+    which starts work at once. If they are not standard CSV, or need other options than ``sep``,
+    they are parsed by one task each, and their rows are then dealt out for all later work.
     """
+    lines = spark.read.text(str(path))
     if multi_line is None:
         quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-        multi_line = not spark.read.text(str(path)).where(f"({quotes}) % 2 = 1").isEmpty()
+        multi_line = not lines.where(f"({quotes}) % 2 = 1").isEmpty()
     rows = read_files(spark, path, "csv", multiLine=str(multi_line).lower(), **options)
+    if not multi_line:
+        return rows
+
+    separator = options.get("sep", ",")
+    is_plain = options.keys() <= {"sep"} and len(separator.encode()) == len(lines.columns) == 1
+    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if is_plain and files.largest_file_bytes(spark, path) > range_bytes:
+        if (records := split_records(spark, path, range_bytes, separator)) is not None:
+            fields = F.from_csv("record", rows.schema.toDDL(), _CSV | options)
+            return records.select(F.inline(F.array(fields)))
     tasks = spark.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if multi_line and len(rows.inputFiles()) < tasks else rows
+    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
 
 def split_tab_separated(lines: DataFrame, line: str, fields: Sequence[str]) -> DataFrame:
