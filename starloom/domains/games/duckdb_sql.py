@@ -190,6 +190,23 @@ FROM entries LEFT JOIN audience USING (app_id)
 WHERE app_id = entries.request_key AND {json_true("entry", ".success")}
 """
 
+GAME_PLATFORM_LOAD = f"""
+WITH entries AS (
+  SELECT request_key, unnest(json_keys(doc)) AS app_id, unnest(json_extract(doc, '$.*')) AS entry
+  FROM {latest("app_details")}
+), known AS (SELECT DISTINCT ON (appid) appid, game_name FROM game_snapshots ORDER BY snap_seq)
+SELECT app_id, platform_code, {hashed("'game'", "app_id")} AS game_key,
+       {hashed("'platform'", "platform_code")} AS platform_key,
+       if(appid IS NULL, coalesce({json_text("entry", ".data.name")}, ''), game_name) AS game_name,
+       platform_name, is_supported
+FROM entries LEFT JOIN known ON app_id = appid::varchar, LATERAL (VALUES
+  ('WIN', 'Windows', {json_true("entry", ".data.platforms.windows")}),
+  ('MAC', 'macOS', {json_true("entry", ".data.platforms.mac")}),
+  ('LNX', 'Linux', {json_true("entry", ".data.platforms.linux")})
+) AS platforms(platform_code, platform_name, is_supported)
+WHERE app_id = request_key AND {json_true("entry", ".success")}
+"""
+
 GAME_PRICE_MODELS = f"""{_GAMES}
 SELECT price_model, count(*) AS games, sum(active)::bigint AS active_players,
        avg(coalesce(ccu, 0)) AS avg_ccu, sum(liked)::bigint AS positive_reviews,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.domains.games import analytics
@@ -61,6 +61,15 @@ def game_dimension(snapshots: DataFrame) -> DataFrame:
     return first_per_key(snapshots, ["appid"], ["snap_seq"]).select(key, "appid", *GAME_ATTRIBUTES)
 
 
+def platform_dimension(spark: SparkSession) -> DataFrame:
+    """The platforms with their codes, names and keys."""
+    return constant_table(
+        spark,
+        [{"platform_code": code, "platform_name": name} for code, name in PLATFORMS.items()],
+        "platform_code string, platform_name string",
+    ).withColumn("platform_key", namespaced_key("platform", "platform_code"))
+
+
 def company_dimension(snapshots: DataFrame) -> DataFrame:
     """Each developer or publisher, in the role in which it was first seen."""
     credits = first_appearances(snapshots, ["developers", "publishers"], "snap_seq").selectExpr(
@@ -86,17 +95,12 @@ def studio_bridge(games: DataFrame) -> DataFrame:
 
 def write_star(store: TableStore, snapshots: DataFrame) -> None:
     """Write the dimensions, the snapshot fact, and each game's latest row, genres and studios."""
-    platforms = constant_table(
-        store.spark,
-        [{"platform_code": code, "platform_name": name} for code, name in PLATFORMS.items()],
-        "platform_code string, platform_name string",
-    ).withColumn("platform_key", namespaced_key("platform", "platform_code"))
     store.write_all(
         {
             "fact_game_metrics": snapshot_fact(snapshots),
             "dim_game": game_dimension(snapshots),
             "dim_developer": company_dimension(snapshots),
-            "dim_platform": platforms,
+            "dim_platform": platform_dimension(store.spark),
             "bridge_game_studio": studio_bridge(latest_snapshots(snapshots)),
         },
         partition_by={"fact_game_metrics": ["snapshot_date"]},
