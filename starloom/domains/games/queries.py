@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.games import analytics, dimensions, feeds, studios
+from starloom.domains.games import analytics, dimensions, feeds, platforms, studios
 from starloom.domains.games.listings import latest_snapshots, with_estimates
 from starloom.domains.games.snapshot import GAMING_SNAPSHOT, load_tags
 from starloom.domains.games.warehouse import WAREHOUSE
 from starloom.operators.dimensional import with_attributes
 from starloom.plans.snapshot import AUDIT_COLUMNS
 from starloom.session import scratch_path, stage
+from starloom.sources.checksums import file_checksums
 from starloom.sources.extracts import read_extract
-from starloom.sources.manifest import file_checksums
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +142,20 @@ def game_studio_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the studio job and return games, owners, revenue and reviews per studio and role."""
     store = studios.load_studios(_snapshots(spark, data_dir), scratch_path(spark, "studios"))
     return store[studios.REPORT_TABLE]
+
+
+def game_platform_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bridge from games to platforms and return it with the names of both."""
+    responses, output = read_extract(spark, data_dir, "api_responses"), scratch_path(spark, "games")
+    star = platforms.load_platforms(responses, _snapshots(spark, data_dir), output)
+    return with_attributes(
+        star[platforms.BRIDGE_TABLE], game_key=star["dim_game"], platform_key=star["dim_platform"]
+    ).select(
+        "app_id",
+        "platform_code",
+        "game_key",
+        "platform_key",
+        "game_name",
+        "platform_name",
+        "is_supported",
+    )

@@ -1,4 +1,4 @@
-"""Evidence about stored tables: manifests with a content checksum, and digests of their files."""
+"""Evidence about stored tables: manifests with their shape and a content checksum."""
 
 from __future__ import annotations
 
@@ -6,16 +6,12 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from starloom import files
 from starloom.functions.expressions import literal, named, quoted
 from starloom.operators.profile import content_checksum, profile_columns
-from starloom.operators.reshape import constant_table
 from starloom.sources.store import TableStore
 
-DIGESTS = "path string, length bigint, sha256 string"
-
 
 def manifest_name(table: str) -> str:
     """Return the name of the document that describes a table."""
@@ -82,30 +78,3 @@ def _read_as_stored(store: TableStore, name: str, manifest: Mapping[str, Any] |
         return read(declared)
     stored = dict(store.spark.read.parquet(folder).dtypes)
     return read(stored | {column: declared[column] for column in manifest["partition_by"]})
-
-
-def file_checksums(store: TableStore) -> DataFrame:
-    """Return the size and SHA-256 of every Parquet file in a store. Files are hashed in parallel.
-
-    Spark reads each file as one value, which it limits to 2 GB. The store starts a new file well
-    before that; one that is larger all the same is hashed as a stream by the application.
-    """
-    spark = store.spark
-    contents = spark.read.load(
-        store.root, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup="true"
-    )
-    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
-    streamed = [
-        {"path": path, "length": length, "sha256": files.sha256(spark, path)}
-        for path, length in contents.where(~fits).select("path", "length").collect()
-    ]
-    digests = contents.where(fits).selectExpr("path", "length", "sha2(content, 256) AS sha256")
-    return digests.union(constant_table(spark, streamed, DIGESTS)).select(
-        *named(
-            table_name="regexp_extract(path, '/([^/=]+?)([.]v[0-9]+)?(/[^/]+=[^/]*)*/[^/]+$', 1)",
-            file_name="substring_index(path, '/', -1)",
-            size_bytes="length",
-            sha256="sha256",
-            file_path="path",
-        )
-    )

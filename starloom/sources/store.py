@@ -20,7 +20,7 @@ from starloom.sources.formats import WRITE_OPTIONS, FileFormat, read_files
 VALID_NAME = re.compile(r"[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*")
 # Written into a table's folder after its data. It holds the format and the schema.
 LAYOUT_FILE = "_layout.json"
-# A writer starts a new file after the rows that Spark's estimate of their width puts at this size.
+# No file of a table is larger than this, unless a single row is.
 MAX_FILE_BYTES = 1 << 30
 
 
@@ -78,16 +78,24 @@ class TableStore:
         partition_by: Sequence[str] = (),
         **options: str,
     ) -> int:
-        """Write a table and return its rows, which are counted on the way out."""
-        written = Observation()
-        bound = {"maxRecordsPerFile": str(MAX_FILE_BYTES // rows._jdf.schema().defaultSize())}
+        """Write a table and return its rows, which are counted on the way out.
+
+        Files are cut by an estimate of the rows' width. If one turns out too large, the table is
+        copied into files that are cut by the width just measured, and the first attempt goes.
+        """
+
+        def save(table: DataFrame, folder: str, file_rows: int) -> None:
+            settings = WRITE_OPTIONS[file_format] | options | {"maxRecordsPerFile": str(file_rows)}
+            table.write.options(**settings).save(folder, file_format, partitionBy=partition_by)
+
+        written, file_rows = Observation(), MAX_FILE_BYTES // rows._jdf.schema().defaultSize() or 1
         with self._replacing(name) as folder:
-            rows.observe(written, *named(rows="count(*)")).write.save(
-                folder,
-                file_format,
-                partitionBy=list(partition_by) or None,
-                **WRITE_OPTIONS[file_format] | bound | options,
-            )
+            save(rows.observe(written, *named(rows="count(*)")), folder, file_rows)
+            while file_rows > 1 and self._has_oversized_file(folder):
+                with self._set_aside(folder) as attempt:
+                    stored = read_files(self.spark, attempt, file_format, rows.schema)
+                    file_rows = _fitting_rows(stored)
+                    save(stored, folder, file_rows)
             layout = {"format": file_format, "schema": rows.schema.jsonValue()}
             files.publish_json(self.spark, files.join(folder, LAYOUT_FILE), layout)
         self._row_counts[name] = written.get["rows"]
@@ -139,6 +147,19 @@ class TableStore:
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, files.join(folder, LAYOUT_FILE))
 
+    def _has_oversized_file(self, folder: str) -> bool:
+        sizes = (files.total_bytes, files.largest_file_bytes)
+        return all(size(self.spark, folder) > MAX_FILE_BYTES for size in sizes)
+
+    @contextmanager
+    def _set_aside(self, just_written: str) -> Iterator[str]:
+        """Yield another name for a folder that this write has made, and remove it afterwards."""
+        attempt = f"{just_written}.attempt-{uuid.uuid4().hex}"
+        files.rename(self.spark, just_written, attempt)
+        files.remove_on_exit(self.spark, attempt)
+        yield attempt
+        files.remove_now(self.spark, attempt)
+
     @contextmanager
     def _replacing(self, name: str) -> Iterator[str]:
         """Yield the folder to write a table to, and afterwards retire its earlier versions."""
@@ -156,5 +177,13 @@ class TableStore:
             files.rename(self.spark, successor, plain)
 
 
+def _fitting_rows(stored: DataFrame) -> int:
+    """Return the rows that fill half a file, if they are as wide as in the widest stored file."""
+    sizes = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    oversized = sizes.where(f"file_size > {MAX_FILE_BYTES}")
+    row_bytes = oversized.selectExpr("max(file_size / count)").first()[0] or MAX_FILE_BYTES
+    return int(MAX_FILE_BYTES / 2 / row_bytes) or 1
+
+
 # Anything that hands out tables by name: a stored star or one that is still a set of plans.
 Tables = TableStore | Mapping[str, DataFrame]

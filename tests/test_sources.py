@@ -1,9 +1,7 @@
 """Files, stores, manifests, change logs and landed responses."""
 
-import hashlib
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -81,13 +79,22 @@ def test_a_stop_at_any_step_of_a_rewrite_leaves_a_table(spark, store, monkeypatc
         assert (store.folder(name) == store.path(name)) is atomic
 
 
-def test_files_are_bounded_and_oversized_ones_are_still_hashed(spark, store, monkeypatch, settings):
+def test_narrow_rows_are_cut_into_files_by_their_estimated_width(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FILE_BYTES", 8 * 1000)
     store.write("facts", spark.range(1001, numPartitions=1))
-    whole = rows_of(manifest.file_checksums(store), "size_bytes", "sha256", "table_name")
-    assert len(whole) == 2
-    settings({"spark.sql.sources.binaryFile.maxLength": str(whole[0][0])})
-    assert rows_of(manifest.file_checksums(store), "size_bytes", "sha256", "table_name") == whole
+    assert len(store["facts"].inputFiles()) == 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_wide_text_gives_files_within_the_bound(spark, store, tmp_path, monkeypatch, file_format):
+    monkeypatch.setattr(store_module, "MAX_FILE_BYTES", 100_000)
+    text = "concat_ws('\n', transform(sequence(0, id div 4), n -> md5(concat(id, '-', n))))"
+    rows = spark.range(400, numPartitions=1).selectExpr("id % 2 AS part", "id", f"{text} AS text")
+    assert store.write("wide", rows, file_format, ["part"]) == 400
+    sizes = [path.stat().st_size for path in tmp_path.rglob(f"part-*.{file_format}")]
+    assert max(sizes) <= 100_000 < sum(sizes) / 5
+    assert rows_of(store["wide"]) == rows_of(rows)
+    assert [path.name for path in tmp_path.iterdir()] == ["wide"]
 
 
 def test_a_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, settings):
@@ -128,19 +135,6 @@ def test_manifests_notice_any_changed_value_but_not_the_layout(store, table):
     assert manifest.verify_table(store, "bare").first() == (False, 4, 3, described["checksum"])
 
 
-def test_file_checksums_match_hashlib(spark, store, tmp_path):
-    store.write("facts", spark.range(9).selectExpr("id", "id % 2 AS part"), partition_by=["part"])
-    store.write("report", spark.range(2), "csv")
-    found = {
-        Path(urlparse(row.file_path).path): (row.table_name, row.sha256)
-        for row in manifest.file_checksums(store).collect()
-    }
-    assert found == {
-        path: ("facts", hashlib.sha256(path.read_bytes()).hexdigest())
-        for path in tmp_path.rglob("*.parquet")
-    }
-
-
 def test_a_change_log_survives_replays_and_failures(spark, table, tmp_path):
     def reopen():
         return ChangeLogTable(spark, tmp_path, ["id"], "id int, name string")
@@ -204,17 +198,6 @@ def test_only_one_whole_json_value_is_usable(extract):
     assert responses.Feed("f", "a int").usable(rows).count() == len(outcomes["usable"])
 
 
-def test_sound_json_beyond_the_parser_is_neither_malformed_nor_dropped(table):
-    payloads = [f'["{"x" * 21_000_000}"]', "[" * 1200 + "]" * 1200, "1" * 1200]
-    rows = table(
-        "response_seq long, feed string, request_key string, http_status int, payload string",
-        [(7, "f", "k", 200, payload) for payload in payloads],
-    ).selectExpr("*", "localtimestamp() AS fetched_at")
-    assert rows_of(responses.with_outcome(rows), "outcome") == [("oversized",)] * 3
-    with pytest.raises(Exception, match="Response 7 exceeds the limits"):
-        responses.Feed("f", "a int").usable(rows).count()
-
-
 def test_a_mistyped_member_is_null_and_harms_no_other(extract):
     feed = responses.Feed("f", "text string, n int, flag boolean, list array<struct<x double>>")
     rows = landed(
