@@ -6,22 +6,22 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from starloom.domains.operations.events import EVENT_ORDER, events_of
+from starloom.domains.operations.events import EVENT_ORDER
 from starloom.functions.expressions import literal, named, one_of
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.selection import last_per_key
 
 JOB = ("service_name", "job_id")
 JOB_EVENTS = ("queued", "started", "validating", "completed", "failed")
+IS_JOB_EVENT = f"kind = 'job' AND job_id IS NOT NULL AND {one_of('job_event', JOB_EVENTS)}"
+JOB_STATUS = "if(job_event = 'started', 'processing', job_event)"
+MAX_IDLE_MINUTES = 30
+THROUGHPUT_SPAN = timedelta(hours=1)
 
 
 def job_events(log: DataFrame) -> DataFrame:
     """Return the known events of identified jobs, with the ``job_status`` that each leads to."""
-    return (
-        events_of(log, "job")
-        .where(f"job_id IS NOT NULL AND {one_of('job_event', JOB_EVENTS)}")
-        .selectExpr("*", "if(job_event = 'started', 'processing', job_event) AS job_status")
-    )
+    return log.where(IS_JOB_EVENT).select("*", *named(job_status=JOB_STATUS))
 
 
 def queue_metrics(log: DataFrame, as_of: datetime) -> DataFrame:
@@ -37,17 +37,26 @@ def queue_metrics(log: DataFrame, as_of: datetime) -> DataFrame:
             )
         )
     )
-    finished = (
+    return with_throughput(states, recent_finishes(events, as_of))
+
+
+def recent_finishes(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Return each completion and failure of the last hour once, completions with their duration."""
+    return (
         events.where("job_event IN ('completed', 'failed')")
-        .where(f"event_time >= {literal(as_of - timedelta(hours=1))}")
+        .where(f"event_time >= {literal(as_of - THROUGHPUT_SPAN)}")
         .selectExpr(
             "service_name",
-            "event_id",
+            *EVENT_ORDER,
             "job_event",
             "if(job_event = 'completed' AND duration_ms > 0, duration_ms, NULL) AS duration_ms",
         )
         .distinct()
     )
+
+
+def with_throughput(states: DataFrame, finished: DataFrame) -> DataFrame:
+    """Add the counts and the durations of ``recent_finishes`` to a row per service."""
     throughput = finished.groupBy("service_name").agg(
         *named(
             completed_1h="count_if(job_event = 'completed')",
@@ -60,7 +69,9 @@ def queue_metrics(log: DataFrame, as_of: datetime) -> DataFrame:
     return states.join(throughput, service, "left").join(slowest, service, "left").fillna(0)
 
 
-def stuck_jobs(log: DataFrame, as_of: datetime, max_idle_minutes: int = 30) -> DataFrame:
+def stuck_jobs(
+    log: DataFrame, as_of: datetime, max_idle_minutes: int = MAX_IDLE_MINUTES
+) -> DataFrame:
     """The jobs that have been processing or validating for too long without an update."""
     events = job_events(log).where(f"event_time <= {literal(as_of)}")
     return (

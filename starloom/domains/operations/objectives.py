@@ -49,14 +49,9 @@ OBJECTIVES = (
 )
 
 
-def indicator_measures(sketch_accuracy: int | None = None) -> dict[str, str]:
-    """Return the aggregates that describe a set of requests; latencies are exact or sketched."""
-    quantiles = literal(list(LATENCY_QUANTILES.values()))
-    latencies = (
-        f"percentile_approx(duration_ms, {quantiles}, {sketch_accuracy})"
-        if sketch_accuracy
-        else f"percentile(duration_ms, {quantiles})"
-    )
+def indicator_measures() -> dict[str, str]:
+    """Return the aggregates that describe a set of requests, with exact latencies."""
+    latencies = f"percentile(duration_ms, {literal(list(LATENCY_QUANTILES.values()))})"
     error_rate = percent(f"count_if({IS_SERVER_ERROR})", "count(*)")
     return {
         "requests": "count(*)",

@@ -1,53 +1,57 @@
 """Streaming monitors over a service log: indicators, error spikes and the state of jobs.
 
-By default an event counts however late it comes, so the ids of counted events stay in Spark's state
-store, which is RocksDB unless the session names another. Pass ``max_lateness``, such as "6 hours",
-to let Spark forget older ids and windows and ignore events that come later than that. The job
-tracker always keeps one state row per job, which holds the ids of only its starts.
+Each monitor merges a batch into the stored rows that it concerns, so an event counts however late
+it comes and nothing accumulates in Spark's state store. Pass ``max_lateness``, such as "6 hours",
+only where results should become final.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import files
-from starloom.domains.operations.events import ERROR_TYPE, EVENT_ORDER, events_of
+from starloom.domains.operations.events import ERROR_TYPE, EVENT_ORDER, IS_SERVER_ERROR, events_of
 from starloom.domains.operations.jobs import JOB, job_events
-from starloom.domains.operations.objectives import indicator_measures
+from starloom.domains.operations.objectives import LATENCY_QUANTILES
 from starloom.domains.operations.spikes import SPIKE_THRESHOLD, SPIKE_WINDOW_SECONDS
-from starloom.functions.dates import epoch_micros
-from starloom.functions.expressions import named
-from starloom.operators.joins import restrict_to_parents
+from starloom.functions.dates import period_start
+from starloom.functions.expressions import literal, named
+from starloom.functions.numbers import percent
+from starloom.session import stage
 from starloom.sources.changelog import ChangeLogTable
-from starloom.streaming.sinks import start_updates, upsert_batch
+from starloom.streaming.folding import merged, start_folding
 
 SERVICE_WINDOW = ("service_name", "window_start")
 WINDOW_DAY = "date(window_start)"
-SLI_WINDOW = "5 minutes"
-SPIKE_SLIDE = "10 seconds"
-# The latency sketch misplaces a percentile by at most one part in this many.
-LATENCY_ACCURACY = 1000
+SLI_WINDOW_SECONDS = 300
+SPIKE_SLIDE_SECONDS = 10
+# A KLL sketch of this size is exact up to as many values. Beyond that it takes about 25 KB, and
+# misplaces a percentile by about 0.3% of the values at most.
+SKETCH_SIZE = 1024
 
 SLI_SCHEMA = """
     service_name string, window_start timestamp_ntz, requests bigint, errors bigint,
-    error_rate_pct double, availability_pct double, p50_ms double, p95_ms double, p99_ms double"""
+    error_rate_pct double, availability_pct double, p50_ms double, p95_ms double, p99_ms double,
+    latencies binary"""
 COUNT_SCHEMA = "service_name string, window_start timestamp_ntz, error_type string, count bigint"
 ALERT_SCHEMA = """
     service_name string, window_start timestamp_ntz, error_count bigint, top_error_type string,
     top_type_count bigint"""
 JOB_SCHEMA = """
     service_name string, job_id string, job_status string, updated_at timestamp_ntz,
-    engine_name string, first_seen_at timestamp_ntz, attempts bigint"""
+    engine_name string, first_seen_at timestamp_ntz, attempts bigint, last_event_id bigint"""
+SLI_MERGES = {
+    "requests": "sum(requests)",
+    "errors": "sum(errors)",
+    "latencies": f"kll_merge_agg_double(latencies, {SKETCH_SIZE})",
+}
 
 
 def sli_windows(spark: SparkSession, output: str) -> ChangeLogTable:
-    """Open the stored indicators per service and window."""
+    """Open the stored indicators per service and window, each with its sketch of ``latencies``."""
     folder = files.join(output, "sli_windows")
-    return ChangeLogTable(spark, folder, SERVICE_WINDOW, SLI_SCHEMA, WINDOW_DAY)
+    return ChangeLogTable(spark, folder, SERVICE_WINDOW, SLI_SCHEMA, WINDOW_DAY, SERVICE_WINDOW)
 
 
 def error_alerts(spark: SparkSession, output: str) -> ChangeLogTable:
@@ -58,22 +62,35 @@ def error_alerts(spark: SparkSession, output: str) -> ChangeLogTable:
 
 def job_states(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the stored state of every job."""
-    return ChangeLogTable(spark, files.join(output, "job_states"), JOB, JOB_SCHEMA)
+    return ChangeLogTable(spark, files.join(output, "job_states"), JOB, JOB_SCHEMA, index=JOB)
+
+
+def rolled_up_indicators(windows: DataFrame, period_seconds: int) -> DataFrame:
+    """Merge stored windows into the indicators of longer periods, without the log behind them."""
+    period = named(period_start=period_start("window_start", period_seconds))
+    totals = windows.groupBy("service_name", *period).agg(*named(**SLI_MERGES))
+    return _with_indicators(totals).drop("latencies")
 
 
 def start_sli_windows(
     log: DataFrame, output: str, interval: str | None = None, max_lateness: str | None = None
 ) -> StreamingQuery:
     """Keep availability, error rate and latency percentiles current per service and window."""
-    indicators = (
-        _once(events_of(log, "request"), max_lateness, "http_status", "duration_ms")
-        .groupBy("service_name", F.window("instant", SLI_WINDOW))
-        .agg(*named(**indicator_measures(LATENCY_ACCURACY)))
-        .withColumn("window", _window_start())
-        .withColumnRenamed("window", "window_start")
-    )
     table = sli_windows(log.sparkSession, output)
-    return start_updates(indicators, partial(upsert_batch, table), output, interval)
+    window = named(window_start=period_start("event_time", SLI_WINDOW_SECONDS))
+    measures = named(
+        requests="count(*)",
+        errors=f"count_if({IS_SERVER_ERROR})",
+        latencies=f"kll_sketch_agg_double(duration_ms, {SKETCH_SIZE})",
+    )
+
+    def fold(requests: DataFrame, label: str) -> None:
+        partials = table.meet(requests.groupBy("service_name", *window).agg(*measures))
+        windows = _with_indicators(merged(table, partials, **SLI_MERGES))
+        table.commit(label, windows, expected_rows=partials.size)
+
+    requests = _narrowed(events_of(log, "request"), "http_status", "duration_ms")
+    return start_folding(requests, fold, output, interval, max_lateness)
 
 
 def start_error_alerts(
@@ -85,69 +102,71 @@ def start_error_alerts(
 ) -> StreamingQuery:
     """Keep current the sliding minutes in which a service logged ``threshold`` errors or more.
 
-    The stream counts errors per type. Each batch then revises the alerts of the windows it touched.
+    Errors are counted per window and type. Each batch revises the windows that it touches.
     """
-    window = F.window("instant", f"{SPIKE_WINDOW_SECONDS} seconds", SPIKE_SLIDE)
-    per_type = (
-        _once(events_of(log, "error"), max_lateness, "error_type")
-        .groupBy("service_name", window, *named(error_type=ERROR_TYPE))
-        .count()
-        .select("service_name", _window_start().alias("window_start"), "error_type", "count")
-    )
     spark = log.sparkSession
     folder, keys = files.join(output, "error_counts"), [*SERVICE_WINDOW, "error_type"]
-    counts = ChangeLogTable(spark, folder, keys, COUNT_SCHEMA, WINDOW_DAY)
+    counts = ChangeLogTable(spark, folder, keys, COUNT_SCHEMA, WINDOW_DAY, SERVICE_WINDOW)
     alerts = error_alerts(spark, output)
-
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        upsert_batch(counts, changed, batch_id)
-        touched_days = counts.current(counts.head.touched)
-        revised = (
-            restrict_to_parents(touched_days, counts.last_changes(), SERVICE_WINDOW)
-            .groupBy(*SERVICE_WINDOW)
-            .agg(
-                *named(
-                    error_count="sum(count)",
-                    top_error_type="min(struct(-count, error_type)).error_type",
-                    top_type_count="max(count)",
-                )
+    step = named(step=period_start("event_time", SPIKE_SLIDE_SECONDS), error_type=ERROR_TYPE)
+    offsets = literal(list(range(0, SPIKE_WINDOW_SECONDS, SPIKE_SLIDE_SECONDS)))
+    starts = f"explode(transform({offsets}, back -> step - INTERVAL 1 SECOND * back))"
+
+    def fold(errors: DataFrame, label: str) -> None:
+        steps = errors.groupBy("service_name", *step).count()
+        windows = steps.select("*", *named(window_start=starts)).drop("step")
+        partials = counts.meet(windows, SERVICE_WINDOW)
+        touched = stage(merged(counts, partials, count="sum(count)"))
+        revised = touched.groupBy(*SERVICE_WINDOW).agg(
+            *named(
+                error_count="sum(count)",
+                top_error_type="min(struct(-count, error_type)).error_type",
+                top_type_count="max(count)",
             )
         )
-        upsert_batch(alerts, revised.where(f"error_count >= {threshold}"), batch_id)
+        # The counts go last, since the alerts are worked out from the counts before this batch.
+        alerts.commit(label, revised.where(f"error_count >= {threshold}"))
+        counts.commit(label, touched, expected_rows=partials.size)
 
-    return start_updates(per_type, revise, output, interval)
+    errors = _narrowed(events_of(log, "error"), "error_type")
+    return start_folding(errors, fold, output, interval, max_lateness)
 
 
 def start_job_tracker(
     log: DataFrame, output: str, interval: str | None = None, max_lateness: str | None = None
 ) -> StreamingQuery:
     """Keep each job's state current. An older event that arrives later never replaces it."""
-    latest = f"max(struct({', '.join(EVENT_ORDER)}, job_status, engine_name))"
-    events = job_events(log)
-    if max_lateness:
-        events = _once(events, max_lateness, "job_id", "job_status", "engine_name")
-    # A copy of an event changes none of these, so other events than starts are not remembered.
-    states = events.groupBy(*JOB).agg(
-        *named(
-            job_status=f"{latest}.job_status",
-            updated_at=f"{latest}.event_time",
-            engine_name=f"{latest}.engine_name",
-            first_seen_at="min(event_time)",
-            attempts="bigint(size(collect_set(if(job_status = 'processing', event_id, NULL))))",
-        )
-    )
     table = job_states(log.sparkSession, output)
-    return start_updates(states, partial(upsert_batch, table), output, interval)
+    latest = ("updated_at", "last_event_id", "job_status", "engine_name")
+    merges = {name: f"max(struct({', '.join(latest)})).{name}" for name in latest}
+    merges |= {"first_seen_at": "min(first_seen_at)", "attempts": "sum(attempts)"}
+    as_state = named(
+        updated_at="event_time",
+        last_event_id="event_id",
+        first_seen_at="event_time",
+        attempts="bigint(job_status = 'processing')",
+    )
+
+    def fold(events: DataFrame, label: str) -> None:
+        states = events.select(*JOB, "job_status", "engine_name", *as_state)
+        partials = table.meet(states.groupBy(*JOB).agg(*named(**merges)))
+        table.commit(label, merged(table, partials, **merges), expected_rows=partials.size)
+
+    events = _narrowed(job_events(log), "job_id", "job_status", "engine_name")
+    return start_folding(events, fold, output, interval, max_lateness)
 
 
-def _once(events: DataFrame, max_lateness: str | None, *columns: str) -> DataFrame:
-    """Drop the copies of events. Watermarks need an ``instant``, not a time without a zone."""
-    instant = F.timestamp_micros(epoch_micros("event_time")).alias("instant")
-    events = events.select("service_name", *EVENT_ORDER, instant, *columns)
-    if max_lateness:
-        events = events.withWatermark("instant", max_lateness)
-    return events.dropDuplicates(["event_id", "instant"])
+def _narrowed(events: DataFrame, *columns: str) -> DataFrame:
+    return events.select("service_name", *EVENT_ORDER, *columns)
 
 
-def _window_start() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 SECOND * unix_seconds(window.start)")
+def _with_indicators(totals: DataFrame) -> DataFrame:
+    """Add the rates and the percentiles that follow from counts and a sketch."""
+    error_rate = percent("errors", "requests")
+    percentiles = {
+        name: f"""if(kll_sketch_get_n_double(latencies) > 0,
+            kll_sketch_get_quantile_double(latencies, {rank}D), 0)"""
+        for name, rank in LATENCY_QUANTILES.items()
+    }
+    rates = named(error_rate_pct=error_rate, availability_pct=f"100 - {error_rate}")
+    return totals.select("*", *rates, *named(**percentiles))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.domains.energy.readings import type_readings
+from starloom.operators.selection import stack
 from starloom.sources import changelog
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import read_extract, stream_extract
@@ -54,7 +55,8 @@ def test_a_stream_that_crashes_after_a_commit_loses_and_doubles_nothing(
         patch.setattr(ChangeLogTable, "commit", commit_and_crash)
         deliver(extract, second, job)
     deliver(extract, third.union(first), job)
-    assert_matches_sql(stored(spark, tmp_path / "out").current(), EXPECTED[name], data_dir)
+    result = stored(spark, tmp_path / "out").current().drop("last_event_id")
+    assert_matches_sql(result, EXPECTED[name], data_dir)
 
 
 def test_rejected_readings_are_counted(spark, sample, deliver, tmp_path):
@@ -90,7 +92,7 @@ def test_late_requests_count_unless_lateness_is_limited(
     for events in ([early, noon], [late, early, noon]):
         log = extract("service_log", events, kind="request", service_name="s")
         deliver("service_log", log, monitors.start_sli_windows, max_lateness=max_lateness)
-    assert any((tmp_path / "out" / "checkpoint" / "state").rglob("*.changelog"))
+    assert not any((tmp_path / "out" / "checkpoint").glob("state/*"))
     windows = monitors.sli_windows(spark, tmp_path / "out").current()
     assert rows_of(windows, "window_start", "requests", "errors", "p95_ms") == [
         (datetime(2025, 6, 30), *expected, 0),
@@ -98,6 +100,33 @@ def test_late_requests_count_unless_lateness_is_limited(
     ]
 
 
+def test_a_very_late_batch_reads_only_its_own_hour_and_merges_into_its_sketch(
+    spark, extract, deliver, tmp_path
+):
+    def requests(first, end, moment):
+        events = spark.range(first, end).selectExpr(
+            "id AS event_id",
+            f"TIMESTAMP_NTZ'2025-06-01' + {moment} AS event_time",
+            "double(id) AS duration_ms",
+            "'request' AS kind",
+            "'s' AS service_name",
+        )
+        return stack([extract("service_log", []), events])
+
+    days = requests(10**6, 10**6 + 8, "INTERVAL 1 DAY * (id % 8 + 1)")
+    first, late = (requests(*ids, "INTERVAL 0 DAYS") for ids in ((0, 30_000), (10_000, 50_000)))
+    deliver("service_log", first.union(days), monitors.start_sli_windows)
+    for other_hour in (tmp_path / "out" / "counted").rglob("part=2025-06-0[2-9]-0/*.parquet"):
+        # The file is damaged on purpose, so that any read of it would fail.
+        other_hour.write_bytes(b"unreadable")
+    deliver("service_log", late, monitors.start_sli_windows)
+    windows = monitors.sli_windows(spark, tmp_path / "out")
+    assert windows.head.rows == 1
+    (window,) = windows.current(["2025-06-01"]).collect()
+    assert window.requests == 50_000 and len(window.latencies) < 30_000
+    assert window[6:9] == pytest.approx((25_000, 47_500, 49_500), abs=500)
+
+
 def test_intake_files_by_feed_and_goes_on_after_a_stop(spark, data_dir, deliver, tmp_path):
     for part in read_extract(spark, data_dir, "api_responses").randomSplit([1.0, 1.0], seed=1):
         deliver("api_responses", part, intake.start_intake)
