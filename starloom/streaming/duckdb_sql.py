@@ -2,7 +2,7 @@
 
 from starloom.domains.duckdb_dialect import trimmed
 from starloom.domains.energy.duckdb_sql import READINGS
-from starloom.domains.operations.duckdb_sql import EVENTS
+from starloom.domains.operations.duckdb_sql import EVENTS, JOB_QUEUE_METRICS
 
 STREAM_ERROR_SPIKES = f"""{EVENTS},
 counts AS (
@@ -23,6 +23,18 @@ SELECT DISTINCT ON (service_name, job_id)
 FROM jobs WINDOW job AS (PARTITION BY service_name, job_id) ORDER BY event_time DESC, event_id DESC
 """
 
+STREAM_JOB_WATCHDOG = f"""{EVENTS}
+SELECT service_name, job_id, event_id, job_status, engine_name,
+       event_time + INTERVAL 30 MINUTE AS alert_at,
+       lead(event_time) OVER job AS resolved_at, lead(job_event) OVER job AS resolved_by
+FROM jobs WHERE event_time <= TIMESTAMP '2025-07-01'
+WINDOW job AS (PARTITION BY service_name, job_id ORDER BY event_time, event_id)
+QUALIFY job_event IN ('started', 'validating')
+    AND alert_at < coalesce(resolved_at, TIMESTAMP '2025-07-01')
+"""
+
+STREAM_QUEUE_METRICS = JOB_QUEUE_METRICS
+
 STREAM_GRID_UPSERT = f"""{READINGS}
 SELECT ba_code, data_type, fueltype, period_start, last(x ORDER BY fetched_at, x) AS value_mw,
        max(fetched_at) AS fetched_at, min(fetched_at) AS first_fetched_at

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.session import scratch_path
-from starloom.sources.extracts import stream_extract
-from starloom.streaming import grid, intake, monitors
+from starloom.sources.extracts import EXTRACTS_AS_OF, stream_extract
+from starloom.streaming import grid, intake, monitors, watchdog
 
 
 def _catch_up(
@@ -27,7 +28,13 @@ def _catch_up(
 def stream_sli_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability, error rate and latency percentiles per service and five minutes."""
     output = _catch_up(spark, data_dir, "service_log", monitors.start_sli_windows)
-    return monitors.sli_windows(spark, output).current()
+    return monitors.sli_windows(spark, output).current().drop("latencies")
+
+
+def stream_sli_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's hourly indicators, merged from the stored sketches of its five minutes."""
+    output = _catch_up(spark, data_dir, "service_log", monitors.start_sli_windows)
+    return monitors.rolled_up_indicators(monitors.sli_windows(spark, output).current(), 3600)
 
 
 def stream_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,26 @@ def stream_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every job."""
     output = _catch_up(spark, data_dir, "service_log", monitors.start_job_tracker)
-    return monitors.job_states(spark, output).current()
+    return monitors.job_states(spark, output).current().drop("last_event_id")
+
+
+def _watched(spark: SparkSession, data_dir: str) -> watchdog.Watchdog:
+    """Run the watchdog over the log, and on to the moment at which the extracts end."""
+    job = partial(watchdog.start_watchdog, until=EXTRACTS_AS_OF)
+    output = _catch_up(spark, data_dir, "service_log", job)
+    watchdog.advance_clock(spark, output, EXTRACTS_AS_OF)
+    job(stream_extract(spark, data_dir, "service_log"), output).awaitTermination()
+    return watchdog.Watchdog(spark, output)
+
+
+def stream_job_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a running job was silent for over 30 minutes, and what ended the silence."""
+    return _watched(spark, data_dir).alerts.current()
+
+
+def stream_queue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue depth, running jobs and the last hour's throughput, as the watchdog keeps them."""
+    return _watched(spark, data_dir).metrics.current()
 
 
 def stream_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

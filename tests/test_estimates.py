@@ -11,7 +11,7 @@ from starloom.domains.energy.forecast import run_demand_forecast
 from starloom.domains.energy.queries import demand_forecast_model
 from starloom.domains.prescriptions.analytics import sketched_reach
 from starloom.domains.prescriptions.queries import approx_prescriber_reach
-from starloom.streaming.queries import stream_sli_windows
+from starloom.streaming.queries import stream_sli_hours, stream_sli_windows
 from tests.compare import by_key, connect
 
 
@@ -63,15 +63,16 @@ def test_sketched_reach_with_many_values_empty_text_and_nulls(spark):
     assert [row.prescribers for row in years.values()] == pytest.approx([100_000] * 4, rel=0.03)
 
 
-def test_streamed_indicators_match_the_whole_log(spark, data_dir):
+@pytest.mark.parametrize(("query", "minutes"), [(stream_sli_windows, 5), (stream_sli_hours, 60)])
+def test_streamed_indicators_match_the_whole_log(spark, data_dir, query, minutes):
     with connect(data_dir) as database:
-        exact = database.sql("""
-            SELECT service_name, time_bucket(INTERVAL 5 MINUTE, event_time), count(*),
+        exact = database.sql(f"""
+            SELECT service_name, time_bucket(INTERVAL {minutes} MINUTE, event_time), count(*),
                    count(*) FILTER (http_status >= 500),
                    list(duration_ms) FILTER (duration_ms IS NOT NULL)
             FROM (SELECT DISTINCT * FROM service_log) WHERE kind = 'request' GROUP BY ALL
         """).fetchall()
-    found = {row[:2]: row for row in stream_sli_windows(spark, data_dir).collect()}
+    found = {row[:2]: row for row in query(spark, data_dir).collect()}
     assert len(found) == len(exact)
     for service, start, requests, errors, durations in exact:
         window = found[service, start]
