@@ -6,7 +6,7 @@ least id, and a table of listings beside it describes every id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom.domains.crypto.feeds import (
     EXCHANGES,
@@ -27,6 +27,7 @@ from starloom.operators.joins import enrich
 from starloom.operators.selection import first_per_key
 from starloom.plans.increments import DailyFeed
 from starloom.plans.snapshot import SnapshotJob
+from starloom.plans.versions import History
 from starloom.session import stage
 
 QUOTE_MEASURES = (
@@ -40,16 +41,26 @@ QUOTE_MEASURES = (
 )
 
 
+def coin_states(markets: DataFrame) -> DataFrame:
+    """Each coin as its latest quote of every day describes it."""
+    return daily_quotes(markets).select(*_coin_columns(), *named(effective_date="quote_date"))
+
+
+def _coin_columns() -> list[Column]:
+    return named(
+        coin_key=surrogate_key("coin_id"),
+        coin_id="coin_id",
+        symbol="upper(ifnull(symbol, ''))",
+        coin_name="ifnull(coin_name, 'Unknown')",
+        platform="platform",
+    )
+
+
 def coin_star(markets: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
     """Build the coin and category dimensions, their bridge and the daily fact."""
     listed = first_appearances(
         markets.where(HAS_ID), ["coin_id"], "quote_seq", ["symbol", "coin_name", "platform"]
-    ).select(
-        surrogate_key("coin_id").alias("coin_key"),
-        "coin_id",
-        *named(symbol="upper(ifnull(symbol, ''))", coin_name="ifnull(coin_name, 'Unknown')"),
-        "platform",
-    )
+    ).select(*_coin_columns())
     coins = stage(enrich(listed, [coin_details(responses)], ["coin_id"]))
     tagged = explode_list(coins, "categories", "category")
     fact = daily_quotes(markets).select(
@@ -89,6 +100,7 @@ COIN_SNAPSHOT = SnapshotJob(
     fact="fact_coin_metrics",
     entity=("coin_id",),
     landing=DailyFeed(key="coin_id", moment="extracted_at", position="quote_seq"),
+    histories={"dim_coin": History(("coin_id",), ("coin_name", "symbol"), coin_states)},
 )
 EXCHANGE_SNAPSHOT = SnapshotJob(
     name="exchanges",

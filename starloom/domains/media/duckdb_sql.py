@@ -140,7 +140,7 @@ SELECT relationship, count(line_seq) AS child_rows, count(DISTINCT id) AS child_
 FROM children GROUP BY relationship, parent
 """
 
-_WINNERS = f"""
+WINNERS = f"""
 WITH listed AS (
   SELECT {json_integer("r", ".id")} AS title_id, {day_key("day")} AS date_key,
          {hashed("title_id")} AS title_key,
@@ -153,7 +153,7 @@ WITH listed AS (
          coalesce({json_number("r", ".vote_average")}, 0) AS vote_average,
          coalesce({json_integer("r", ".vote_count")}, 0) AS vote_count,
          if(media_type = 'movie', {json_text("r", ".release_date")},
-            {json_text("r", ".first_air_date")}) AS release_text
+            {json_text("r", ".first_air_date")}) AS release_text, r AS record
   FROM {usable("popular_movies", "popular_tv", "trending")}, {json_items("doc", ".results", "r")}
   WHERE title_id IS NOT NULL
 ), winners AS (
@@ -161,7 +161,7 @@ WITH listed AS (
   QUALIFY row_number() OVER (PARTITION BY title_id, date_key ORDER BY priority) = 1
 )"""
 
-TITLE_DISCOVERY = f"""{_WINNERS}
+TITLE_DISCOVERY = f"""{WINNERS}
 SELECT title_id, media_type, title, {valid_date("release_text")} AS released_on,
        popularity, vote_average, vote_count,
        rank() OVER (PARTITION BY media_type ORDER BY popularity DESC) AS popularity_rank
@@ -169,8 +169,8 @@ FROM (SELECT DISTINCT ON (media_type, title_id) * FROM listed ORDER BY date_key
 WHERE vote_average >= 7 AND vote_count >= 100
 """
 
-TITLE_POPULARITY_SNAPSHOT = f"""{_WINNERS}
-SELECT * EXCLUDE (release_text),
+TITLE_POPULARITY_SNAPSHOT = f"""{WINNERS}
+SELECT * EXCLUDE (release_text, record),
        rank() OVER (PARTITION BY date_key ORDER BY popularity DESC) AS popularity_rank,
        if(is_trending, rank() OVER (PARTITION BY date_key, is_trending ORDER BY popularity DESC),
           NULL) AS trending_rank

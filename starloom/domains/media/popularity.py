@@ -15,6 +15,7 @@ from starloom.operators.dimensional import build_bridge, hashed_dimension
 from starloom.operators.ordering import with_rank
 from starloom.operators.selection import last_per_key, priority_union
 from starloom.plans.snapshot import SnapshotJob
+from starloom.plans.versions import History
 from starloom.session import stage
 from starloom.sources.responses import LANDING_ORDER, Feed
 
@@ -30,6 +31,8 @@ LISTS = {
 }
 TITLE = ("media_type", "title_id")
 OVERVIEW_LENGTH = 1000
+# A change in any of these opens a new version of a title.
+TRACKED = ("media_type", "title", "language", "overview", "release_text")
 
 # The genre ids that the lists use, first for films and then for shows.
 GENRE_NAMES = {
@@ -81,6 +84,7 @@ LANGUAGE_NAMES = {
 def list_records(responses: DataFrame, feed: str) -> DataFrame:
     """Return the records of one list that have an id, with film and show fields unified."""
     is_movie = f"{LISTS[feed]} = 'movie'"
+    release_text = f"if({is_movie}, record.release_date, record.first_air_date)"
     return (
         Feed(feed, LIST_SCHEMA)
         .records(responses, "body.results")
@@ -93,7 +97,8 @@ def list_records(responses: DataFrame, feed: str) -> DataFrame:
                 media_type=LISTS[feed],
                 title=f"ifnull(if({is_movie}, record.title, record.name), 'Unknown')",
                 is_trending=literal(feed == "trending"),
-                released_on=to_date(f"if({is_movie}, record.release_date, record.first_air_date)"),
+                release_text=release_text,
+                released_on=to_date(release_text),
                 language="nullif(record.original_language, '')",
                 overview=f"left(record.overview, {OVERVIEW_LENGTH})",
                 genre_ids="array_compact(record.genre_ids)",
@@ -162,6 +167,17 @@ def popularity_star(responses: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def title_states(responses: DataFrame) -> DataFrame:
+    """Each title as the first list that has it describes it on every day."""
+    return daily_titles(responses).fillna("", TRACKED).select(
+        *named(title_key=surrogate_key("string(title_id)")),
+        "title_id",
+        *TRACKED,
+        "released_on",
+        *named(effective_date="fetch_date"),
+    )
+
+
 MEDIA_SNAPSHOT = SnapshotJob(
     name="media",
     source="title_lists",
@@ -169,4 +185,5 @@ MEDIA_SNAPSHOT = SnapshotJob(
     build_star=popularity_star,
     fact="fact_title_metrics",
     entity=("title_id",),
+    histories={"dim_title": History(("title_id",), TRACKED, title_states)},
 )

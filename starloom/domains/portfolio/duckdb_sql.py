@@ -1,8 +1,9 @@
 """What the cross-domain queries return, stated in DuckDB SQL."""
 
 from starloom.domains.crypto.duckdb_sql import COIN_METRICS_SNAPSHOT, QUOTES
+from starloom.domains.duckdb_dialect import json_items, json_text, trimmed, usable
 from starloom.domains.games.duckdb_sql import GAME_OWNERSHIP_SNAPSHOT
-from starloom.domains.media.duckdb_sql import CATALOG, TITLE_POPULARITY_SNAPSHOT
+from starloom.domains.media.duckdb_sql import CATALOG, TITLE_POPULARITY_SNAPSHOT, WINNERS
 from starloom.domains.sports.duckdb_sql import FINAL_GAMES, TEAM_STANDINGS_SNAPSHOT
 
 KPI_SCORECARD = f"""WITH {FINAL_GAMES}, {CATALOG}, {QUOTES},
@@ -36,3 +37,42 @@ UNION ALL
 SELECT 'betting', count(DISTINCT (league, team_id)), count(*) FROM ({TEAM_STANDINGS_SNAPSHOT})
 UNION ALL SELECT 'media', count(DISTINCT title_id), count(*) FROM ({TITLE_POPULARITY_SNAPSHOT})
 """
+
+SNAPSHOT_HISTORY_LOAD = f"""{WINNERS}, {QUOTES},
+teams AS (
+  SELECT day, (response_seq, t_no) AS landed, t,
+         {json_text("t", ".team.id")} || '|' || request_key AS team,
+         {json_text("t", ".team.venue.id")} AS venue
+  FROM {usable("teams")}, {json_items("doc", ".sports[*].leagues[*].teams", "t")}
+  WHERE team IS NOT NULL
+), listings(dimension, member_id, day, name, note, others) AS (
+  SELECT 'coin', coin_id, quote_date, coin_name, upper(symbol), [] FROM quotes
+  UNION ALL
+  SELECT 'title', title_id::varchar, strptime(date_key::varchar, '%Y%m%d')::date, title, media_type,
+         [coalesce({json_text("record", ".original_language")}, ''), coalesce(release_text, ''),
+          left(coalesce({json_text("record", ".overview")}, ''), 1000)]
+  FROM winners
+  UNION ALL (
+    SELECT DISTINCT ON (team, day) 'team', team, day, {json_text("t", ".team.displayName")},
+           {json_text("t", ".team.abbreviation")}, []
+    FROM teams ORDER BY landed)
+  UNION ALL (
+    SELECT DISTINCT ON (venue, day) 'venue', venue, day,
+           {json_text("t", ".team.venue.fullName")}, '', []
+    FROM teams WHERE {trimmed("venue")} <> '' ORDER BY landed)
+), changes AS (
+  SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY dimension, member_id ORDER BY day)
+         AS opens
+  FROM (SELECT *, [coalesce(name, 'Unknown'), coalesce(note, '')] || others AS state FROM listings)
+), versions AS (
+  SELECT dimension, member_id, version_no, state, min(day) AS effective_date, count(*) AS days
+  FROM (SELECT *, sum(opens::int) OVER (PARTITION BY dimension, member_id ORDER BY day)::int
+               AS version_no FROM changes)
+  GROUP BY ALL
+)
+SELECT dimension, member_id, version_no, effective_date,
+       lead(effective_date) OVER (PARTITION BY dimension, member_id ORDER BY version_no)
+       AS end_date, end_date IS NULL AS is_current, state[1] AS member_name, state[2] AS detail,
+       if(dimension = 'venue', 0, days) AS fact_rows
+FROM versions
+"""

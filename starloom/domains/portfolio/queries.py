@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.domains.crypto.quotes import latest_quotes
 from starloom.domains.media.dump import catalog
-from starloom.domains.portfolio import views
+from starloom.domains.portfolio import history, views
 from starloom.domains.portfolio.scorecard import scorecard
 from starloom.domains.portfolio.verticals import run_verticals
 from starloom.domains.sports.games import final_games
@@ -27,6 +27,15 @@ def all_verticals_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the earlier days and then the last to three stars, and list all stored versions."""
+    output = scratch_path(spark, "history")
+    inputs = [read_extract(spark, data_dir, name) for name in ("coin_markets", "api_responses")]
+    history.append_stars(*inputs, output, finished_days_only=True)
+    history.append_stars(*inputs, output)
+    return history.stored_versions(spark, output)
+
+
 def warehouse_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all eight stars, register their views for ``spark.sql`` and return a list of them."""
     folder = scratch_path(spark, "warehouses")

@@ -11,8 +11,9 @@ from starloom.functions.keys import date_key, surrogate_key
 from starloom.functions.parsing import matches
 from starloom.functions.text import strip
 from starloom.operators.dimensional import build_bridge, hashed_dimension
-from starloom.operators.selection import last_per_key
+from starloom.operators.selection import first_per_key, last_per_key
 from starloom.plans.snapshot import SnapshotJob
+from starloom.plans.versions import History
 from starloom.session import stage
 from starloom.sources.responses import LANDING_ORDER, Feed
 
@@ -152,6 +153,30 @@ def standings_star(responses: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def team_states(responses: DataFrame) -> DataFrame:
+    """Each team as it is first listed on every day."""
+    teams = first_per_key(team_listings(responses), TEAM_DAY, LANDING_ORDER)
+    return teams.fillna({"team_name": "Unknown", "abbreviation": ""}).select(
+        *named(team_key=surrogate_key("team_id", "league")),
+        "team_id",
+        "league",
+        *TEAM_ATTRIBUTES,
+        *named(effective_date="fetch_date"),
+    )
+
+
+def venue_states(responses: DataFrame) -> DataFrame:
+    """Each venue as it is first listed on every day."""
+    housed = team_listings(responses).where(strip("venue_id") != "")
+    venues = first_per_key(housed, ["venue_id", "fetch_date"], LANDING_ORDER)
+    return venues.fillna({"venue_name": "Unknown"}).select(
+        *named(venue_key=surrogate_key("venue_id")),
+        "venue_id",
+        *VENUE_ATTRIBUTES,
+        *named(effective_date="fetch_date"),
+    )
+
+
 BETTING_SNAPSHOT = SnapshotJob(
     name="betting",
     source=STANDINGS.name,
@@ -159,4 +184,8 @@ BETTING_SNAPSHOT = SnapshotJob(
     build_star=standings_star,
     fact="fact_team_standings",
     entity=("league", "team_id"),
+    histories={
+        "dim_team": History(("team_id", "league"), ("team_name", "abbreviation"), team_states),
+        "dim_venue": History(("venue_id",), ("venue_name",), venue_states),
+    },
 )

@@ -107,11 +107,12 @@ def revised_versions(
 ) -> DataFrame:
     """Return the rows that turn the ``history`` of some keys into their replayed ``versions``.
 
-    Each version takes its attributes from the incoming or stored row with the same hash.
+    Each version takes its attributes from the earliest incoming or stored row with the same hash.
     """
     content = [*keys, "content_hash"]
-    contents = first_per_key(history.select(*incoming.columns).union(incoming), content, keys)
-    wanted = versions.join(contents, content).select(*history.columns)
+    order = ["effective_date"] if "effective_date" in incoming.columns else keys
+    contents = first_per_key(history.select(*incoming.columns).union(incoming), content, order)
+    wanted = versions.join(contents.drop("effective_date"), content).select(*history.columns)
     dated = [*content, "version_no", "effective_date", "end_date"]
     written = lookup(wanted, history.select(*dated), dated, "left_anti")
     removed = history.join(versions, [*keys, "version_no"], "left_anti")

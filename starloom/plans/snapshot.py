@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from starloom.operators.dimensional import with_audit_columns
 from starloom.operators.joins import lookup
 from starloom.plans.increments import DailyFeed, label_of
 from starloom.plans.runs import JobRun
+from starloom.plans.versions import History
 from starloom.quality.integrity import score_relationships, star_relationships
 from starloom.session import run_together
 from starloom.sources.changelog import ChangeLogTable
@@ -35,7 +36,8 @@ class SnapshotJob:
     """A snapshot job. ``build_star`` takes one DataFrame for each extract named in ``inputs``.
 
     The table ``fact`` has one row per day and ``entity``, made from that day's rows of the first
-    input. ``landing`` tells the day and the position of those rows.
+    input. ``landing`` tells the day and the position of those rows. In a star that grows by
+    ``append``, the dimensions named in ``histories`` are made from them too, with all versions.
     """
 
     name: str
@@ -45,6 +47,7 @@ class SnapshotJob:
     fact: str
     entity: tuple[str, ...]
     landing: DailyFeed = LANDED_RESPONSES
+    histories: Mapping[str, History] = field(default_factory=dict)
 
     def run(self, *inputs: DataFrame, output: str) -> TableStore:
         """Write the star to ``output``, replacing an earlier one, and log the run."""
@@ -80,7 +83,8 @@ class SnapshotJob:
 
         Those days are built again from all their rows in ``daily``, so late rows count and the
         fact equals that of ``run``. Only facts that differ are written, and no file of another day
-        is read. Other tables gain the keys that are new, and their stored rows stay as they are.
+        is read. Dimensions with a history follow their members' changes. Other tables gain the keys
+        that are new. Raises ``ValueError`` if ``output`` holds a star with other tables.
         """
         spark = daily.sparkSession
         with JobRun(spark, f"{self.name}_append", output) as run:
@@ -93,25 +97,33 @@ class SnapshotJob:
                 # Unlike the list of days, its lower bound reaches the scan.
                 recent = daily.where(f"{moment} >= {literal(min(progress))}")
                 touched = recent.where(one_of(f"string(date({moment}))", list(progress)))
-                self._merge(run, self.build_star(touched, *others), progress)
+                self._merge(run, touched, others, progress)
         return open_star(spark, output)
 
-    def _merge(self, run: JobRun, star: Mapping[str, DataFrame], progress: dict[str, int]) -> None:
+    def _merge(
+        self, run: JobRun, days: DataFrame, others: Sequence[DataFrame], progress: dict[str, int]
+    ) -> None:
         """Commit the fact last, so that it has no orphans and a stopped run is taken up again."""
         spark, output = run.store.spark, run.store.root
-        stamped = {
-            name: with_audit_columns(rows, self.source, run.started_at)
-            for name, rows in {**star, "dim_date": calendar_dimension(spark)}.items()
-        }
-        if not open_star(spark, output):
-            layouts = {name: self._layout(name, rows) for name, rows in stamped.items()}
-            files.publish_json(spark, files.join(output, STAR_LAYOUT), layouts)
+        stamp = partial(with_audit_columns, source=self.source, loaded_at=run.started_at)
+        star = {**self.build_star(days, *others), "dim_date": calendar_dimension(spark)}
+        star |= {name: history.build(days) for name, history in self.histories.items()}
+        stamped = {name: stamp(rows) for name, rows in star.items()}
+        layouts = {name: self._layout(name, rows) for name, rows in stamped.items()}
+        path = files.join(output, STAR_LAYOUT)
+        if not files.exists(spark, path):
+            files.publish_json(spark, path, layouts)
+        elif files.read_json(spark, path) != layouts:
+            raise ValueError(f"{output} holds a star with other tables. Use a new folder.")
         tables, label = open_star(spark, output), label_of(progress)
 
         def add_members(name: str) -> None:
             rows, table = stamped[name], tables[name]
-            known = table.current(matching=rows.select(*table.keys)).select(*table.keys)
-            table.commit(label, lookup(rows, known, table.keys, "left_anti"))
+            if name in self.histories:
+                self.histories[name].extend(table, days, progress, stamp)
+            else:
+                known = table.current(matching=rows.select(*table.keys)).select(*table.keys)
+                table.commit(label, lookup(rows, known, table.keys, "left_anti"))
 
         run_together(spark, [partial(add_members, name) for name in tables if name != self.fact])
         fact = tables[self.fact]
@@ -121,10 +133,13 @@ class SnapshotJob:
         run.record(rows={name: table.head.rows for name, table in tables.items()})
 
     def _layout(self, name: str, rows: DataFrame) -> dict[str, object]:
-        """Key a dimension by its surrogate key, and any other table also by the entity."""
+        """Key a dimension by its surrogate key or its versions, and other tables also by entity."""
         natural = () if name.startswith("dim_") else self.entity
+        keys = [key for key in rows.columns if key.endswith("_key") or key in natural]
+        if name in self.histories:
+            keys = [*self.histories[name].member, "version_no"]
         return {
-            "keys": [key for key in rows.columns if key.endswith("_key") or key in natural],
+            "keys": keys,
             "schema": ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in rows.dtypes),
             "partition": "date_key" if name == self.fact else "0",
         }

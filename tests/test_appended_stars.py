@@ -1,11 +1,14 @@
 """Snapshot stars that grow day by day must equal a full build, at the cost of the new days."""
 
+from dataclasses import replace
+
 import pytest
 
 from starloom.cli import SNAPSHOTS
 from starloom.functions.keys import date_key
 from starloom.operators.selection import first_per_key, last_per_key
 from starloom.plans.snapshot import AUDIT_COLUMNS, SnapshotJob, open_star
+from starloom.plans.versions import History
 from starloom.sources.changelog import ChangeLogTable
 from tests.compare import rows_of
 
@@ -85,4 +88,36 @@ def test_two_appends_give_the_facts_and_members_of_one_build(job, sample, tmp_pa
     whole = job.build_star(daily, *others)
     assert content(star[job.fact]) == rows_of(whole[job.fact]) != []
     name, members = next(iter(whole.items()))
-    assert rows_of(star[name].current(), *star[name].keys) == rows_of(members, *star[name].keys)
+    key = members.columns[0]
+    assert set(rows_of(star[name].current(), key)) == set(rows_of(members, key))
+    if name not in job.histories:
+        assert star[name].current().count() == members.count()
+    for name, history in job.histories.items():
+        columns = [*history.member, *history.tracked, "version_no", "effective_date", "end_date"]
+        assert rows_of(star[name].current(), *columns) == rows_of(history.build(daily), *columns)
+
+
+def shop_states(responses):
+    visits = responses.selectExpr("*", "request_key AS shop_key", "date(fetched_at) AS day")
+    daily = last_per_key(visits, ["shop_key", "day"], ["response_seq"])
+    return daily.selectExpr("shop_key", "payload", "day AS effective_date")
+
+
+def test_a_renamed_member_gets_versions_and_a_late_day_revises_them(extract, tmp_path):
+    history = History(("shop_key",), ("payload",), shop_states)
+    job = replace(SHOPS, histories={"dim_shop": history})
+    names = [(1, "Old"), (3, "Old"), (5, "New"), (2, "Odd"), (5, "Old")]
+    records = [{"fetched_at": f"2025-06-0{day}T00:00:00", "payload": name} for day, name in names]
+    landed = extract("api_responses", records, request_key="a")
+
+    def versions_after(position):
+        star = job.append(landed.where(f"response_seq <= {position}"), output=tmp_path)
+        versions = star["dim_shop"].current()
+        facts = history.with_version(star["fact_visits"].current(), versions)
+        dated = versions.selectExpr("day(effective_date)", "day(end_date)", "is_current", "payload")
+        return rows_of(dated), [number for _, number in rows_of(facts, "date_key", "version_no")]
+
+    job.append(landed.where("response_seq <= 2"), output=tmp_path)
+    assert versions_after(3) == ([(1, 5, False, "Old"), (5, None, True, "New")], [1, 1, 2])
+    revised = [(1, 2, False, "Old"), (2, 3, False, "Odd"), (3, None, True, "Old")]
+    assert versions_after(5) == (revised, [1, 2, 3, 3])
