@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from starloom.operators.dimensional import (
     serial_dimension,
     with_wide_columns,
 )
+from starloom.operators.joins import is_broadcast_size
 from starloom.operators.selection import stack
 from starloom.plans.runs import JobRun
 from starloom.quality import gates
@@ -76,7 +78,12 @@ def procurement_dimensions(awards: DataFrame, keys: dict[str, ForeignKey]) -> di
 
 
 def procurement_fact(awards: DataFrame, keys: dict[str, ForeignKey]) -> DataFrame:
-    """Return one row per award with the ids of its agency and its recipient."""
+    """Return one row per award with the ids of its agency and its recipient.
+
+    Descriptions stay where they are if both dimensions are small, and else cross one shuffle.
+    """
+    if all(is_broadcast_size(key.dimension) for key in keys.values()):
+        return build_fact(awards, list(keys.values()), [*FACT_COLUMNS, "description"])
     fact = build_fact(awards, list(keys.values()), [*FACT_COLUMNS, "row_seq"])
     return with_wide_columns(fact, awards, "row_seq", ["description"])
 
@@ -111,21 +118,26 @@ def run_procurement(
         cleaned = clean_awards(awards.where(one_of("award_type", CONTRACT_TYPES)))
         if fiscal_year is not None:
             cleaned = cleaned.where(F.col("fiscal_year") == fiscal_year)
-        cleaned = stage(cleaned)
+        # Only the two exports of all rows need the descriptions, which are most of the bytes.
+        narrow = stage(cleaned.drop("description"))
 
         def model_and_gate() -> None:
-            keys = party_keys(cleaned)
-            fact = procurement_fact(cleaned, keys)
-            model = {"fact_awards": fact, **procurement_dimensions(cleaned, keys)}
-            run.store.write_all(model, "csv")
-            run.record_gates(procurement_gates(cleaned, run.store, as_of))
+            keys = party_keys(narrow)
+            model = {"fact_awards": procurement_fact(cleaned, keys)}
+            model |= procurement_dimensions(narrow, keys)
+            # A Parquet copy of the fact's ids spares the gate from parsing the wide CSV.
+            ids = build_fact(narrow, list(keys.values()), [])
+            writes = [partial(stage, ids), partial(run.store.write_all, model, "csv")]
+            linked = {"fact_awards": run_together(spark, writes)[0]}
+            linked |= {f"dim_{party}": run.store[f"dim_{party}"] for party in PARTIES}
+            run.record_gates(procurement_gates(narrow, linked, as_of))
 
         run_together(
             spark,
             [
                 model_and_gate,
                 lambda: run.store.write("cleaned_awards", cleaned, "csv"),
-                lambda: run.store.write_derived(cleaned, KPIS, "json"),
+                lambda: run.store.write_derived(narrow, KPIS, "json"),
             ],
         )
     return run.store

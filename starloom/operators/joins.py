@@ -42,3 +42,9 @@ def enrich(base: DataFrame, feeds: Sequence[DataFrame], keys: Sequence[str]) ->
 def restrict_to_parents(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the child rows whose complete key occurs among the parents."""
     return lookup(children, parents.select(*keys).dropna(), keys, "left_semi")
+
+
+def is_broadcast_size(table: DataFrame) -> bool:
+    """Tell whether a stored table is so small that Spark broadcasts it in a join."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
