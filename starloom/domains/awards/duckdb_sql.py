@@ -219,6 +219,49 @@ SELECT *, 100 * (total_obligated / nullif(lag(total_obligated) OVER pair, 0) - 1
 FROM years WINDOW pair AS (PARTITION BY awarding_agency, awarding_sub_agency ORDER BY fiscal_year)
 """
 
+AGENCY_SPENDING_UPKEEP = f"""{_TYPED},
+latest AS (
+  SELECT DISTINCT ON (award_id) * FROM typed WHERE award_id IS NOT NULL
+  ORDER BY fetched_on DESC, row_seq DESC
+), years AS (
+  SELECT awarding_agency, awarding_sub_agency, fiscal_year,
+         coalesce(sum(award_amount), 0)::double AS total_obligated,
+         coalesce(sum(total_outlays), 0)::double AS total_outlays,
+         count(award_amount) AS award_count, avg(award_amount) AS avg_award,
+         count(DISTINCT recipient_name) AS recipient_count
+  FROM latest WHERE awarding_agency IS NOT NULL AND started IS NOT NULL GROUP BY ALL
+)
+SELECT *, 100 * (total_obligated / nullif(lag(total_obligated) OVER pair, 0) - 1) AS yoy_growth
+FROM years WINDOW pair AS (PARTITION BY awarding_agency, awarding_sub_agency ORDER BY fiscal_year)
+"""
+
+AWARD_PROGRAM_RUN = """
+WITH daily AS (
+  SELECT DISTINCT ON (award_id, fetched_on) * FROM awards WHERE award_id IS NOT NULL
+  ORDER BY row_seq DESC
+), steps AS (
+  SELECT award_id,
+         award_amount - lag(award_amount) OVER (PARTITION BY award_id ORDER BY fetched_on) AS step
+  FROM daily WHERE award_amount IS NOT NULL QUALIFY step <> 0
+), modified AS (
+  SELECT award_id, count(*) FILTER (step > 0) AS ups, count(*) FILTER (step < 0) AS downs,
+         sum(step) AS net
+  FROM steps GROUP BY award_id
+), latest AS (
+  SELECT DISTINCT ON (award_id) *, award_amount IS NOT NULL AND total_outlays IS NOT NULL AS paired
+  FROM daily ORDER BY fetched_on DESC
+)
+SELECT cfda_number, count(*) AS award_count, count(DISTINCT recipient_name) AS recipient_count,
+       coalesce(sum(award_amount), 0)::double AS total_obligated,
+       coalesce(sum(total_outlays), 0)::double AS total_outlays,
+       100 * sum(total_outlays) FILTER (paired)::double
+           / nullif(greatest(sum(award_amount) FILTER (paired), 0), 0) AS outlay_pct,
+       count(net) AS modified_awards, coalesce(sum(ups), 0)::bigint AS increases,
+       coalesce(sum(downs), 0)::bigint AS decreases,
+       coalesce(sum(net), 0)::double AS net_modification
+FROM latest LEFT JOIN modified USING (award_id) GROUP BY cfda_number
+"""
+
 RECIPIENT_RANKINGS = """
 SELECT recipient_name, coalesce(sum(award_amount), 0)::double AS total_awards,
        coalesce(sum(total_outlays), 0)::double AS total_outlays,

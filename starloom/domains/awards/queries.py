@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.awards import analytics, cleaning
+from starloom.domains.awards import analytics, cleaning, programs, spending
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.identity import identity_groups
 from starloom.domains.awards.procurement import run_procurement
@@ -170,3 +170,15 @@ def award_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def recipient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipient names grouped through shared identifiers, with each group's spending."""
     return identity_groups(_awards(spark, data_dir))
+
+
+def agency_spending_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deliveries to the stored agency spending one by one, and return its final state."""
+    stored = spending.update_spending(_awards(spark, data_dir), scratch_path(spark, "spending"))
+    return spending.spending_report(stored)
+
+
+def award_program_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the programme job and return each programme's totals, payout and modifications."""
+    output = scratch_path(spark, "programs")
+    return programs.run_programs(_awards(spark, data_dir), output)[programs.REPORT_TABLE]
