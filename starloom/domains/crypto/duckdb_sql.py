@@ -190,6 +190,31 @@ FROM (SELECT day, traded, country, trust_score::varchar AS trust_score FROM dail
 UNPIVOT (group_name FOR breakdown IN (country, trust_score)) GROUP BY ALL
 """
 
+COIN_PERFORMANCE_LOAD = f"""WITH {QUOTES},
+leaders AS (
+  SELECT DISTINCT ON (quote_date, code) quote_date AS day, code, current_price AS price
+  FROM quotes WHERE current_price > 0 ORDER BY market_cap DESC NULLS LAST, coin_id
+)
+SELECT q.coin_id, q.quote_date, q.current_price,
+       if(q.market_cap IS NULL, NULL,
+          rank() OVER (PARTITION BY q.quote_date ORDER BY q.market_cap DESC)) AS market_cap_rank,
+       100 * (q.current_price / w.current_price - 1) AS price_change_pct_7d,
+       100 * (q.current_price / m.current_price - 1) AS price_change_pct_30d,
+       100 * (q.total_volume / d.total_volume - 1) AS volume_change_24h,
+       if(q.ath > 0, 100 * (q.current_price / q.ath - 1), NULL) AS ath_change_pct,
+       if(q.atl > 0, 100 * (q.current_price / q.atl - 1), NULL) AS atl_change_pct,
+       q.current_price / btc.price AS price_btc, q.current_price / eth.price AS price_eth
+FROM quotes q
+LEFT JOIN quotes d
+  ON (d.coin_id, d.quote_date + 1) = (q.coin_id, q.quote_date) AND d.total_volume > 0
+LEFT JOIN quotes w
+  ON (w.coin_id, w.quote_date + 7) = (q.coin_id, q.quote_date) AND w.current_price > 0
+LEFT JOIN quotes m
+  ON (m.coin_id, m.quote_date + 30) = (q.coin_id, q.quote_date) AND m.current_price > 0
+LEFT JOIN leaders btc ON btc.day = q.quote_date AND btc.code = 'btc'
+LEFT JOIN leaders eth ON eth.day = q.quote_date AND eth.code = 'eth'
+"""
+
 EXCHANGE_LEADERS = f"""{_EXCHANGES}
 SELECT day AS snapshot_date,
        row_number() OVER (PARTITION BY day ORDER BY volume_btc DESC, exchange_id)::int AS place,

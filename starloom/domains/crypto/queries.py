@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.crypto import analytics, chains, feeds
+from starloom.domains.crypto import analytics, chains, feeds, performance
 from starloom.domains.crypto.quotes import daily_quotes
 from starloom.domains.crypto.snapshots import COIN_SNAPSHOT, EXCHANGE_SNAPSHOT
 from starloom.domains.crypto.warehouse import WAREHOUSE
@@ -133,3 +133,10 @@ def chain_market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain job and return each chain's daily cap, volume and market share."""
     store = chains.load_chains(_markets(spark, data_dir), scratch_path(spark, "chains"))
     return store[chains.MARKET_TABLE]
+
+
+def coin_performance_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each coin's daily rank, changes and prices in the leading coins, and return them."""
+    output = scratch_path(spark, "performance")
+    store = performance.load_performance(_markets(spark, data_dir), output)
+    return store[performance.FACT_TABLE].drop("asset_key", "date_key")
