@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,9 +15,12 @@ from pyspark.sql import SparkSession
 from starloom.catalog import ready_made_queries
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.procurement import run_procurement
+from starloom.domains.awards.programs import run_programs
 from starloom.domains.awards.search import run_search_etl
+from starloom.domains.awards.spending import update_spending
 from starloom.domains.crypto.chains import load_chains
 from starloom.domains.crypto.feeds import load_candles
+from starloom.domains.crypto.performance import load_performance
 from starloom.domains.crypto.snapshots import EXCHANGE_SNAPSHOT
 from starloom.domains.energy.forecast import run_demand_forecast
 from starloom.domains.energy.interchange import load_interchange
@@ -27,11 +30,13 @@ from starloom.domains.financials.cohort import run_filing_cohort
 from starloom.domains.financials.feeds import extract_company_facts
 from starloom.domains.financials.profiles import run_company_profiles
 from starloom.domains.games.dimensions import load_developers, load_game_history
+from starloom.domains.games.platforms import load_platforms
 from starloom.domains.games.snapshot import load_tags
 from starloom.domains.games.studios import load_studios
 from starloom.domains.hospitals.job import run_hospital_quality
 from starloom.domains.markets.fx import run_conversion
 from starloom.domains.media.warehouse import load_from_files
+from starloom.domains.portfolio.history import append_stars
 from starloom.domains.portfolio.verticals import VERTICALS, run_verticals
 from starloom.domains.portfolio.views import WAREHOUSES
 from starloom.domains.prescriptions.aggregates import load_drug_utilization, load_prescriber_years
@@ -39,12 +44,13 @@ from starloom.domains.prescriptions.intake import ingest_yearly_files
 from starloom.domains.sports.player_star import load_players
 from starloom.domains.sports.scoreboards import backfill
 from starloom.domains.vulnerabilities.job import run_vulnerability_priority
+from starloom.plans.archive import archive_extract, audit_archive
 from starloom.plans.etl import EtlConfig, run_csv_etl
 from starloom.session import build_session
-from starloom.sources.extracts import read_extract, stream_extract
+from starloom.sources.extracts import SCHEMAS, read_extract, stream_extract
 from starloom.sources.formats import WRITE_OPTIONS
 from starloom.sources.store import TableStore
-from starloom.streaming import grid, intake, monitors
+from starloom.streaming import grid, intake, monitors, watchdog
 
 RESPONSES = "api_responses"
 SNAPSHOTS = (*VERTICALS.values(), EXCHANGE_SNAPSHOT)
@@ -81,17 +87,23 @@ OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "required": True, "help": "the day to take as today"},
     "--config": {"type": _etl_config, "required": True, "help": "a JSON file of ETL settings"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "the day to forecast"},
+    "--extract": {"choices": list(SCHEMAS), "required": True, "help": "the extract to archive"},
+    "--finished-days-only": {"action": "store_true", "help": "hold back each source's latest day"},
     "--fiscal-year": {"type": int, "help": "keep only this fiscal year"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--leagues": {"nargs": "+", "help": "only these leagues"},
+    "--manifest": {"type": int, "help": "compare with this manifest and not with the latest"},
+    "--max-idle-minutes": {"type": int, "help": "how long a running job may be silent"},
     "--max-lateness": {"help": "ignore events that come later than this, such as '6 hours'"},
     "--multi-line": {
         "action": argparse.BooleanOptionalAction,
         "help": "whether CSV values hold line breaks; saves a scan",
     },
+    "--partition-by": {"nargs": "+", "required": True, "help": "the columns that name the folders"},
     "--refresh": {"action": "store_true", "help": "write again even if the output is complete"},
     "--states": {"nargs": "+", "help": "only these states"},
     "--targets": {"nargs": "+", "help": "the currencies to convert into"},
+    "--until": {"type": datetime.fromisoformat, "help": "ignore events after this moment"},
     "--verticals": {"nargs": "+", "choices": list(VERTICALS), "help": "only these verticals"},
     "--years": {"nargs": "+", "type": int, "required": True, "help": "the years to ingest"},
 }
@@ -99,6 +111,8 @@ OPTIONS = {
 COMMANDS = {
     "procurement": Command(run_procurement, ["awards"], ["--as-of", "--fiscal-year"]),
     "award-deliveries": Command(load_deliveries, ["awards"]),
+    "agency-spending": Command(update_spending, ["awards"]),
+    "award-programs": Command(run_programs, ["awards"]),
     "award-search": Command(run_search_etl, [RESPONSES]),
     "filing-cohort": Command(run_filing_cohort, ["filing_facts", RESPONSES]),
     "company-facts": Command(extract_company_facts, [RESPONSES], ["--refresh"]),
@@ -119,6 +133,11 @@ COMMANDS = {
     "players": Command(load_players, [RESPONSES, "match_results"]),
     "studios": Command(load_studios, ["game_snapshots"]),
     "chains": Command(load_chains, ["coin_markets"]),
+    "coin-performance": Command(load_performance, ["coin_markets"]),
+    "game-platforms": Command(load_platforms, [RESPONSES, "game_snapshots"]),
+    "archive": Command(archive_extract, options=["--extract", "--partition-by"]),
+    "archive-audit": Command(audit_archive, options=["--manifest"]),
+    "history-append": Command(append_stars, ["coin_markets", RESPONSES], ["--finished-days-only"]),
     "candles": Command(load_candles, [RESPONSES]),
     "game-tags": Command(load_tags, [RESPONSES]),
     "csv-etl": Command(run_csv_etl, options=["--config"]),
@@ -145,6 +164,12 @@ COMMANDS = {
     "stream-sli": _monitor(monitors.start_sli_windows),
     "stream-error-alerts": _monitor(monitors.start_error_alerts),
     "stream-jobs": _monitor(monitors.start_job_tracker),
+    "stream-watchdog": Command(
+        watchdog.start_watchdog,
+        ["service_log"],
+        ["--interval", "--until", "--max-idle-minutes"],
+        is_stream=True,
+    ),
     "stream-grid": Command(
         grid.start_grid_upsert, ["grid_readings"], ["--interval"], is_stream=True
     ),
