@@ -2,8 +2,9 @@
 
 Plain paragraphs, headings and list items are not nodes of their own: they are the content of the
 element around them. A node's key stands for its path from the root and for the host, so equal
-keys on two pages are one node of the site's style tree. Siblings that look alike are told apart by
-their place in the parent's style: the second of three is not the second of four.
+keys on two pages are one node of the site's style tree. Siblings with one label are told apart by
+their place: the second of three is not the second of four. Neighbours that also repeat one inner
+structure, like the rows of a table or the comments of a thread, are a list and share a node.
 """
 
 from __future__ import annotations
@@ -11,31 +12,42 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import xxhash
 
 from starloom.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, plain_text, scan
 
-# What the markup says that an element is.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
-# From this place on, siblings that look alike are the items of a list, and share one node.
-LIST_PLACE = 8
-
-PAGE_TREE = """layout bigint, blocks array<struct<node: bigint, text: string>>,
-    nodes array<struct<node: bigint, parent: bigint, depth: int, role: int, headline: boolean,
-        style: bigint, content: bigint, chars: bigint, link_chars: bigint>>"""
+# What the markup suggests that an element is. A name with one word of furniture makes it doubtful.
+FURNITURE, DOUBTFUL, UNMARKED, MAIN, ARTICLE = range(5)
+# An element is a box of the layout, a part of running text, or a part of a table.
+BOX, FLOW, CELL = range(3)
+NO_HEADING = 7
 
 CONTENT_TAGS = frozenset(
     """address blockquote body caption dd dt figcaption h1 h2 h3 h4 h5 h6 head hgroup html legend li
     p pre summary tbody tfoot thead""".split()
 )
+FLOW_TAGS = CONTENT_TAGS | {"details", "dl", "figure", "header", "ol", "table", "ul"}
+CELL_TAGS = frozenset(["td", "th", "tr"])
+HEADING_LEVELS = {f"h{level}": level for level in range(1, NO_HEADING)}
+# Inline elements whose content is a control or a picture, and not text.
+CONTROL_TAGS = frozenset(["button", "select", "svg"])
 # Elements, and words in class, id and role attributes, that name the furniture around an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
     navbar navigation newsletter notice pager pagination popup promo related replies share sharing
-    sidebar social sponsor sponsored subscribe toolbar""".split()
+    sidebar social sponsor sponsored subscribe toolbar
+    anzeige comentario comentarios commentaire commentaires commenti kommentar kommentare
+    pubblicita publicidad publicite reacties werbung""".split()
+)
+# Words that say only where or how something is shown, so that ad-slot is as much an ad as ad is.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container form inline item left links list
+    main page panel post posts right section site slot thread top unit widget wrap
+    wrapper""".split()
 )
 # Words that name the surroundings of an article, in which a header is its title and not the site's.
 STORY_WORDS = frozenset("article content entry post story".split())
@@ -53,66 +65,87 @@ _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 # Short numbers tell parts of a layout apart, as in col-3. Longer ones differ from page to page.
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<![0-9])[0-9]{1,2}(?![0-9])")
 _DIGITS = re.compile("[0-9]+")
-_TELLING_ATTRIBUTE = re.compile(r"class|id\b|role|itemprop|hidden|none", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"class|id\b|role|itemprop", re.IGNORECASE)
+_HIDING_WORD = re.compile("hidden|none", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Outline(NamedTuple):
+    """What all pages of one layout agree on about a node.
+
+    ``kin`` stands for its path without the places. ``heading`` is the level of its highest
+    heading, and ``has_body`` tells whether it has other text.
+    """
+
+    node: int
+    parent: int | None
+    position: int
+    kin: int
+    role: int
+    kind: int
+    heading: int
+    has_body: bool
+
+
+PAGE_TREE = """layout bigint, blocks array<struct<node: bigint, text: string>>,
+    nodes array<struct<node: bigint, parent: bigint, position: int, kin: bigint, role: int,
+        kind: int, heading: int, has_body: boolean, style: bigint, content: bigint, chars: bigint,
+        link_chars: bigint, items: int>>"""
+
+
 @dataclass(eq=False, slots=True)
-class Node:
-    """A layout element of one page, at some ``place`` among its siblings with the same label."""
+class Element:
+    """A layout element of one page. ``style`` has the labels of all blocks directly within it."""
 
+    tag: str
     label: str
-    place: int
-    parent: Node | None
-    depth: int
+    parent: Element | None
     role: int
     in_story: bool
+    is_hidden: bool
     key: int = 0
-    headline: bool = False
-    chars: int = 0
+    kin: int = 0
+    shape: int = 0
+    n_blocks: int = 0
+    heading: int = NO_HEADING
+    has_body: bool = False
     link_chars: int = 0
+    children: list[Element] = field(default_factory=list)
     style: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
 
 
 class PageTree:
-    """The nodes and text blocks of a page, both in page order."""
+    """The elements and the visible text blocks of a page, both in page order."""
 
     def __init__(self, page: str, site: str):
-        root = Node("", 1, None, 0, UNMARKED, False, _hash(site))
-        self.nodes = [root]
-        self.blocks: list[tuple[Node, str]] = []
+        root = Element("", "", None, UNMARKED, False, False, _hash(site))
+        self.elements = [root]
+        self.blocks: list[tuple[Element, str]] = []
         self._open = [("", root)]
         self._open_counts: Counter[str] = Counter()
-        self._siblings: dict[tuple[Node, str], list[Node]] = {}
         self._read(page)
-        self._unmark_wrappers()
-        for node in self.nodes[1:]:
-            alike = len(self._siblings[node.parent, node.label])
-            node.key = _hash(f"{node.parent.key}/{node.label}[{node.place}/{alike}]")
+        for element in reversed(self.elements[1:]):
+            inner = [child.shape for child in element.children]
+            element.shape = _hash(f"{element.label}{element.style}{inner}")
+            element.parent.n_blocks += element.n_blocks
+        for element in self.elements:
+            if element.children:
+                _key_children(element)
 
     def as_row(self) -> tuple:
-        """Return the fields of ``PAGE_TREE``. Pages with the same nodes have the same layout."""
-        nodes = [
-            (
-                node.key,
-                node.parent and node.parent.key,
-                node.depth,
-                node.role,
-                node.headline,
-                _hash(" ".join(node.style)),
-                _hash("\n".join(node.texts)) if node.texts else None,
-                node.chars,
-                node.link_chars,
-            )
-            for node in self.nodes
-        ]
-        shape = [(n.key, n.role, n.headline, bool(n.texts)) for n in self.nodes]
-        return _hash(repr(shape)), [(node.key, text) for node, text in self.blocks], nodes
+        """Return the fields of ``PAGE_TREE``. Pages with the same outlines have the same layout."""
+        merged: dict[int, list[Element]] = {}
+        for element in self.elements:
+            merged.setdefault(element.key, []).append(element)
+        outlines = [_outline(position, items) for position, items in enumerate(merged.values())]
+        nodes = [(*outline, *_contents(merged[outline.node])) for outline in outlines]
+        blocks = [(element.key, text) for element, text in self.blocks]
+        return _hash(repr(list(map(tuple, outlines)))), blocks, nodes
 
     def _read(self, page: str) -> None:
         pieces, link_chars, in_link = [], 0, False
-        # Inline furniture, such as a button, is skipped up to its end tag or the end of the block.
+        # An inline control or hidden element is skipped up to its end tag or the end of the block.
         skipped, skipped_depth = "", 0
         for text, tag, closing, detail in scan(page):
             if text and not skipped_depth:
@@ -132,33 +165,35 @@ class PageTree:
             elif closing:
                 in_link &= tag != "a"
             elif tag not in VOID_TAGS:
-                if _describe(tag, detail, True)[1] == FURNITURE and not detail.endswith("/"):
+                if (tag in CONTROL_TAGS or _is_hidden(detail)) and not detail.endswith("/"):
                     skipped, skipped_depth = tag, 1
                 elif tag == "a":
                     in_link = "href" in detail.lower()
 
     def _add_block(self, text: str, link_chars: int) -> None:
-        if text:
-            tag, node = self._open[-1]
-            node.texts.append(text)
-            node.chars += len(text)
-            node.link_chars += 0 if tag == "h1" else min(link_chars, len(text))
-            node.headline |= tag == "h1"
-            self.blocks.append((node, text))
+        tag, element = self._open[-1]
+        if text and not element.is_hidden:
+            element.texts.append(text)
+            element.n_blocks += 1
+            element.link_chars += 0 if tag == "h1" else min(link_chars, len(text))
+            element.heading = min(element.heading, HEADING_LEVELS.get(tag, NO_HEADING))
+            element.has_body |= tag not in HEADING_LEVELS
+            self.blocks.append((element, text))
 
     def _start(self, tag: str, detail: str) -> None:
         while self._open[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
             self._close(self._open[-1][0])
-        node = parent = self._open[-1][1]
+        element = parent = self._open[-1][1]
+        detail = "" if tag in ("body", "html") else detail
         label, role, in_story = _describe(tag, detail, parent.in_story)
+        if is_hidden := _is_hidden(detail):
+            label += ":hidden"
         parent.style.append(label)
         if label not in CONTENT_TAGS:
-            alike = self._siblings.setdefault((parent, label), [])
-            if len(alike) < (1 if tag in CONTENT_TAGS else LIST_PLACE):
-                alike.append(Node(label, len(alike) + 1, parent, parent.depth + 1, role, in_story))
-                self.nodes.append(alike[-1])
-            node = alike[-1]
-        self._open.append((tag, node))
+            element = Element(tag, label, parent, role, in_story, is_hidden or parent.is_hidden)
+            parent.children.append(element)
+            self.elements.append(element)
+        self._open.append((tag, element))
         self._open_counts[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -167,46 +202,72 @@ class PageTree:
         while self._open_counts[tag] > remaining:
             self._open_counts[self._open.pop()[0]] -= 1
 
-    def _unmark_wrappers(self) -> None:
-        """If furniture would take all headlines and articles along, spare what holds most text.
-
-        Some pages lie wholly within a form, or within an element that is named after its sidebar.
-        """
-        chars, landmarks, exposed = Counter(), Counter(), Counter()
-        for node in reversed(self.nodes):
-            is_landmark = node.headline or node.role > UNMARKED
-            chars[node] += node.chars
-            landmarks[node] += is_landmark
-            chars[node.parent] += chars[node]
-            landmarks[node.parent] += landmarks[node]
-            exposed[node.parent] += 0 if node.role == FURNITURE else exposed[node] + is_landmark
-        if not exposed[None]:
-            for node in self.nodes:
-                if node.role == FURNITURE and landmarks[node] and 2 * chars[node] > chars[None]:
-                    node.role = UNMARKED
+
+def _key_children(parent: Element) -> None:
+    """Give each child the key of its place. The items of a list have one place."""
+    counts, places, shape_before = Counter(), [], None
+    for child in parent.children:
+        is_item = child.tag in CONTENT_TAGS or (child.shape == shape_before and child.n_blocks > 1)
+        if not (is_item and counts[child.label]):
+            counts[child.label] += 1
+        places.append(counts[child.label])
+        shape_before = child.shape
+    for child, place in zip(parent.children, places, strict=True):
+        child.key = _hash(f"{parent.key}/{child.label}[{place}/{counts[child.label]}]")
+        child.kin = _hash(f"{parent.kin}/{child.label}")
+
+
+def _outline(position: int, items: list[Element]) -> Outline:
+    first = items[0]
+    return Outline(
+        node=first.key,
+        parent=first.parent and first.parent.key,
+        position=position,
+        kin=first.kin,
+        role=first.role,
+        kind=CELL if first.tag in CELL_TAGS else FLOW if first.tag in FLOW_TAGS else BOX,
+        heading=min(item.heading for item in items),
+        has_body=any(item.has_body for item in items),
+    )
+
+
+def _contents(items: list[Element]) -> tuple[int, int | None, int, int, int]:
+    """Return the hashes of a node's style and text, its characters, those in links, its items."""
+    texts = [text for item in items for text in item.texts]
+    content = _hash("\n".join(texts)) if texts else None
+    link_chars = sum(item.link_chars for item in items)
+    return _hash(" ".join(items[0].style)), content, sum(map(len, texts)), link_chars, len(items)
+
+
+def _is_hidden(detail: str) -> bool:
+    if not (detail and _HIDING_WORD.search(detail)):
+        return False
+    values = attributes(detail)
+    return "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
 
 
 def _describe(tag: str, detail: str, in_story: bool) -> tuple[str, int, bool]:
     """Return an element's tag with its names, its role, and whether it is or lies in a story."""
-    words = set()
-    if detail and tag not in ("body", "html") and _TELLING_ATTRIBUTE.search(detail):
+    names: list[set[str]] = []
+    if detail and _TELLING_ATTRIBUTE.search(detail):
         values = attributes(detail)
-        if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
-            return f"{tag}:hidden", FURNITURE, in_story
-        names = [values.get(key, "") for key in ("class", "role", "itemprop")]
+        listed = [values.get(key, "") for key in ("class", "role", "itemprop")]
         # The id of a heading or a paragraph is an anchor, made from the words of its text.
         if tag not in CONTENT_TAGS:
-            names.append(_DIGITS.sub(" ", values.get("id", "")))
-        words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))))
+            listed.append(_DIGITS.sub("-", values.get("id", "")))
+        for name in _MODIFIER.sub("", " ".join(listed)).split():
+            names.append(set(map(str.lower, _NAME_WORD.findall(name))))
+    words = set().union(*names)
+    suspect = [name - FURNITURE_WORDS - LAYOUT_WORDS for name in names if name & FURNITURE_WORDS]
 
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+    if tag in FURNITURE_TAGS or any(all(map(str.isdigit, others)) for others in suspect):
         role = FURNITURE
     elif tag == "article":
         role = ARTICLE
     elif tag == "main" or words == {"main"} or words >= {"article", "body"}:
         role = MAIN
     else:
-        role = UNMARKED
+        role = DOUBTFUL if suspect else UNMARKED
     in_story = in_story or role > UNMARKED or bool(words & STORY_WORDS)
     if (tag == "header" or "header" in words) and not in_story:
         role = FURNITURE

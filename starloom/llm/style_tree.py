@@ -5,17 +5,12 @@ The method follows Yi, Liu and Li, "Eliminating Noisy Information in Web Pages f
 much the same on all pages belongs to the template, and one where they vary carries content; the
 entropy of both measures that. Branches of low importance are removed from each page.
 
-Entropy cannot tell reader comments or rotating adverts from articles, and a host with one page
-has none. So a node's importance is also weighted by its share of link text and by what the markup
-calls it.
+Spark builds the style tree. The pages of a site share few layouts, and ``pruning`` judges each of
+them once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import Any
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +18,12 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.llm.batches import arrow_struct, text_function
 from starloom.llm.distribution import salted_join
-from starloom.llm.page_tree import FURNITURE, PAGE_TREE, UNMARKED, PageTree
+from starloom.llm.page_tree import PAGE_TREE, Outline, PageTree
+from starloom.llm.pruning import important_nodes
 from starloom.session import stage
 
 # A branch goes if its importance is below this share of that of the page's main node.
 THRESHOLD = 0.5
-# How much of a node's missing content entropy a varied layout can make up for.
-PRESENTATION_WEIGHT = 0.5
-# The weight of text outside the article, on a page whose markup declares one.
-OUTSIDE_WEIGHT = 0.4
-
-# A node of a page layout, together with its row of the site's style tree.
-Figures = Mapping[str, Any]
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -79,13 +68,14 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     all differ. The content of a node with few pages is taken to vary until more pages show that
     it does not.
     """
+    sizes = ("chars", "link_chars", "items")
     facets = parsed.select(F.inline("nodes")).selectExpr(
-        "node", "chars", "link_chars", "stack(2, false, style, true, content) AS (is_text, variant)"
+        "node", *sizes, "stack(2, false, style, true, content) AS (is_text, variant)"
     )
     variants = (
         facets.where("variant IS NOT NULL")
         .groupBy("node", "is_text", "variant")
-        .agg(*named(n="count(*)", chars="sum(chars)", link_chars="sum(link_chars)"))
+        .agg(*named(n="count(*)", **{size: f"sum({size})" for size in sizes}))
     )
 
     def total(value: str, facet: str = "is_text") -> str:
@@ -101,63 +91,12 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
             presentation=entropy("NOT is_text"),
             content=f"zeroifnull((1 + ({total('n')} - 1) * {entropy('is_text')}) / {total('n')})",
             mean_chars=f"zeroifnull({total('chars')} / {total('n')})",
+            mean_items=f"ifnull({total('items')} / {total('n')}, 1)",
             link_share=f"zeroifnull({total('link_chars')} / {total('chars')})",
         )
     )
 
 
-def important_nodes(layout: Sequence[Figures], threshold: float) -> list[int]:
-    """Return the nodes of one page layout whose text stays, given their figures on the site."""
-    nodes, regions = {}, {None: UNMARKED}
-    for node in sorted(layout, key=lambda node: (node["depth"], node["node"])):
-        if node["role"] != FURNITURE and node["parent"] in regions:
-            nodes[node["node"]] = node
-            regions[node["node"]] = max(regions[node["parent"]], node["role"])
-    own = {key: _text_importance(key, nodes, regions) for key in nodes if nodes[key]["has_text"]}
-    if not own:
-        return []
-
-    declared = [key for key in own if regions[key] > UNMARKED]
-    core = max(declared or own, key=lambda key: own[key] ** 2 * nodes[key]["mean_chars"])
-    for key in own:
-        if regions[key] < regions[core] and not nodes[key]["headline"]:
-            own[key] *= OUTSIDE_WEIGHT
-
-    least, branches = threshold * own[core], _branch_importances(nodes, own)
-    standing, key = set(), core
-    while key is not None:
-        standing.add(key)
-        key = nodes[key]["parent"]
-    for key, node in nodes.items():
-        if node["parent"] in standing and branches[key] >= least:
-            standing.add(key)
-    return [key for key, value in own.items() if key in standing and value >= least and value > 0]
-
-
-def _text_importance(key: int, nodes: Mapping[int, Figures], regions: Mapping[int, int]) -> float:
-    node, parent = nodes[key], nodes[key]["parent"]
-    # Within an article, only what most articles have can be template.
-    rarity = 1 - node["pages"] / nodes[parent]["pages"] if regions[parent] > UNMARKED else 0
-    return _importance(node, max(node["content"], rarity)) * (1 - node["link_share"])
-
-
-def _branch_importances(nodes: Mapping[int, Figures], own: Mapping[int, float]) -> dict[int, float]:
-    """Rate each branch by the mean importance of its text, and higher if its layout varies."""
-    chars, mass, branches = defaultdict(float), defaultdict(float), {}
-    for key, node in reversed(nodes.items()):
-        if key in own:
-            chars[key] += node["mean_chars"]
-            mass[key] += node["mean_chars"] * own[key]
-        branches[key] = _importance(node, mass[key] / chars[key]) if chars[key] else 0
-        chars[node["parent"]] += chars[key]
-        mass[node["parent"]] += chars[key] * branches[key]
-    return branches
-
-
-def _importance(node: Figures, content: float) -> float:
-    return content + (1 - content) * PRESENTATION_WEIGHT * node["presentation"]
-
-
 def _judge_layouts(parsed: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """Return each distinct layout as ``key``, its pages as ``key_rows``, and the nodes ``kept``.
 
@@ -168,8 +107,7 @@ def _judge_layouts(parsed: DataFrame, tree: DataFrame, threshold: float) -> Data
         kept = [important_nodes(layout.as_py(), threshold) for layout in layouts]
         return pa.array(kept, pa.list_(pa.int64()))
 
-    shape = ["node", "parent", "depth", "role", "headline", *named(has_text="content IS NOT NULL")]
-    layouts = parsed.select("layout", F.inline("nodes")).groupBy("layout", *shape).count()
+    layouts = parsed.select("layout", F.inline("nodes")).groupBy("layout", *Outline._fields).count()
     figures = stage(tree.withColumnRenamed("node", "key").withColumn("key_rows", F.col("pages")))
     nodes = salted_join(layouts, layouts["node"], layouts["layout"], figures)
     gathered = F.collect_list(F.struct(*nodes.drop("layout", "count", "key_rows").columns))

@@ -4,11 +4,15 @@ import html
 import math
 import re
 import time
+from collections import Counter, defaultdict
+from itertools import product
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.llm import queries
-from starloom.llm.page_tree import PageTree
+from starloom.llm import queries, style_tree
+from starloom.llm.page_tree import ARTICLE, PageTree
 from starloom.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 from tests.compare import by_key, rows_of
 from tests.llm.made_up import prose
@@ -26,7 +30,8 @@ def blocks(page):
         ("<p>a <b>b</b>c\n\td<p>e<br>f", ["a bc d", "e", "f"]),
         ("<P title='a>b'>&lt;p&gt; &amp;amp; &#233;&nbsp;x</P>", ["<p> &amp; é x"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
-        ("< 2 <3 <span class=ad>buy <span>it</span> now</span>b<button>go</button>", ["< 2 <3 b"]),
+        ("< 2 <3 <span hidden>buy <span>it</span> now</span>b<button>go</button>", ["< 2 <3 b"]),
+        ("an <span class=ad>ad</span> hoc<div style='display: none'><p>unseen", ["an ad hoc"]),
         ("a<svg/>b</div></p><p>c<a href='x", ["ab", "c"]),
         ("a<script>never closed<p>b", ["a"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
@@ -97,6 +102,11 @@ LAYOUTS = {
     "teasers": "<main><div>{varied}</div><article>{story}</article></main>",
     "wrapped": '<header><h1>Logo</h1></header><div class="content-sidebar">{story}</div>',
     "posts": '<div id="post-{n}" class="post"><header>{story}</header><div>{fixed}</div></div>',
+    "ninth": "<div>{fixed}</div>" * 8 + "<div>{story}</div><div>{fixed}</div>",
+    "adverts": "<div>{varied}</div><div>{story}</div><div>© {varied}</div>",
+    "german": '<div>{story}<div class="kommentare"><p>{varied}<p>{varied}</div></div>',
+    "thread": '<div>{story}</div><div class="yorumlar">{thread}</div>',
+    "misnamed": '<div>{fixed}</div><div class="sidebar">{story}</div>',
 }
 
 
@@ -107,6 +117,7 @@ def test_the_article_is_found_in_many_layouts(table):
             "story": f"<h1>Title {number}</h1><p>{prose(number, 30)}",
             "fixed": prose(0, 40),
             "varied": prose(100 + number, 5),
+            "thread": f"<div><p>Reader {number}<p>{prose(200 + number, 9)}</div>" * number,
             "optional": "<div>Closed on Sundays</div>" * (number % 2),
         }
         for host, layout in LAYOUTS.items():
@@ -130,11 +141,94 @@ def test_odd_and_very_long_pages(table):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+# Parts of an article that look like furniture or template, and the text that they must give.
+ARTICLE_PARTS = {
+    '<div class="entry-content social-enabled"><p>{words}</div>': "{words}",
+    '<section id="related-work"><h2>Related work</h2><p>{words}</section>': "Related work\n{words}",
+    '<p>closed at <span class="share-price">1{n}.50</span> today': "closed at 1{n}.50 today",
+    '<pre>x = {n} <span class="token comment"># why</span></pre>': "x = {n} # why",
+    "<table><tr><th>Name<th>Value<tr><td>Size<td>{n}</table>": "Name\nValue\nSize\n{n}",
+    '<h2 class="section">Ingredients</h2>': "Ingredients",
+    "<div><h2>Method</h2></div>": "Method",
+    '<p class="src">See <a href="/s">the whole study {n}</a></p>': "See the whole study {n}",
+    '<div class="para"><p>{n}</div>' * 12: "\n".join(["{n}"] * 12),
+}
+FRAMES = (
+    "<nav><a href=/>Home</a></nav><article><h1>{title}</h1><p>{lead}</p>{part}</article>{footer}",
+    "<div><div><h1>{title}</h1></div><div><p>{lead}</p>{part}</div></div>{footer}",
+    "<h1>Logo</h1><div><h2>{title}</h2><div><p>{lead}</p>{part}</div></div>{footer}",
+)
+
+
+def test_all_of_an_article_stays(table):
+    rows, expected = [], []
+    for host, (frame, part) in enumerate(product(FRAMES, ARTICLE_PARTS)):
+        for n in range(1, 21):
+            own = {"n": n, "words": prose(50 + n, 20), "title": f"Title {n}", "lead": prose(n, 60)}
+            page = frame.format(part=part.format(**own), footer=f"<div>{prose(0, 99)}</div>", **own)
+            rows.append((n, f"http://h{host}/", page))
+            lines = [own["title"], own["lead"], ARTICLE_PARTS[part].format(**own)]
+            expected.append((*rows[-1][:2], "\n".join(lines)))
+    found = rows_of(extract_main_text(table(PAGES, rows)), "page_id", "url", "text")
+    assert found == sorted(expected)
+
+
+def test_a_name_never_outweighs_the_body_and_a_branch_at_the_threshold_stays(table):
+    body = prose(1, 200)
+    pages = {
+        f'<article><h1>T</h1><div class="social">{body}</div></article>': f"T\n{body}",
+        f"<form><div>{body}</div></form>": body,
+        f"<article><p>{body}<div><a href=/>ab</a>cd</div></article>": f"{body}\nabcd",
+        f"<article><p>{body}<div><a href=/>abc</a>d</div></article>": body,
+    }
+    found = extract_main_text(table(PAGES, [(n, None, page) for n, page in enumerate(pages)]))
+    assert rows_of(found, "page_id", "text") == list(enumerate(pages.values()))
+
+
+def element_text(page, tag):
+    inner = (page or "").partition(f"<{tag}>")[2].partition(f"</{tag}>")[0]
+    lines = (" ".join(html.unescape(line).split()) for line in re.split("<[^>]*>", inner))
+    return "\n".join(filter(None, lines))
+
+
 def test_the_query_returns_the_articles_of_the_sample(spark, data_dir, stored):
-    expected = []
-    for page_id, url, page in stored("pages", "page_id", "url", "html"):
-        article = (page or "").partition("<article>")[2].partition("</article>")[0]
-        lines = (" ".join(html.unescape(line).split()) for line in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, lines))
-        expected.append((page_id, url, text, len(text)))
+    pages = stored("pages", "page_id", "url", "html")
+    articles = [(page_id, url, element_text(page, "article")) for page_id, url, page in pages]
+    expected = [(*row, len(row[2])) for row in articles]
     assert rows_of(queries.page_main_text(spark, data_dir)) == sorted(expected)
+
+
+def test_the_style_tree_of_the_sample_equals_plain_counting(table, stored):
+    pages, articles = stored("pages", "page_id", "url", "html"), defaultdict(Counter)
+    pages += pages[:40]
+    for _, url, page in pages:
+        articles[urlsplit(url).hostname][element_text(page, "article")] += 1
+    expected = []
+    for texts in articles.values():
+        n = texts.total()
+        entropy = -sum(c / n * math.log(c / n, n) for c in texts.values()) if n > 1 else 0
+        expected.append((n, round((1 + (n - 1) * entropy) / n, 9)))
+    parsed = parse_pages(table(PAGES, pages))
+    declared = parsed.selectExpr("inline(nodes)").where(f"role = {ARTICLE}")
+    tree = site_style_tree(parsed).join(declared, "node", "left_semi")
+    assert rows_of(tree.selectExpr("pages", "round(content, 9)")) == sorted(expected)
+
+
+def test_without_names_the_entropies_decide_the_sample(table, stored, monkeypatch):
+    """All telling tags and classes become plain boxes, and every page gets a long fixed one."""
+    pages = stored("pages", "page_id", "url", "html")
+    sizes, terms = Counter(urlsplit(url).hostname for _, url, _ in pages), prose(0, 2000)
+    rows, expected = [], []
+    for page_id, url, page in pages:
+        if sizes[urlsplit(url).hostname] >= 6:
+            plain = re.sub(r'<(/?)(article|nav|footer|div class="ad")>', r"<\1div>", page)
+            rows.append((page_id, url, plain.replace("<body>", f"<body><div>{terms}</div>")))
+            expected.append((page_id, element_text(page, "article")))
+    assert rows_of(extract_main_text(table(PAGES, rows)), "page_id", "text") == sorted(expected)
+
+    constant = {"content": F.lit(1.0), "presentation": F.lit(1.0)}
+    monkeypatch.setattr(
+        style_tree, "site_style_tree", lambda parsed: site_style_tree(parsed).withColumns(constant)
+    )
+    blind = rows_of(extract_main_text(table(PAGES, rows)), "page_id", "text")
+    assert expected and not set(blind) & set(expected)
