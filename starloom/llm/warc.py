@@ -31,6 +31,7 @@ from starloom.llm.batches import (
 )
 from starloom.llm.markup import BLOCK_TAGS, attributes, plain_text, scan
 from starloom.llm.warc_format import (
+    MAX_UNPACKED_BYTES,
     RECORD_END,
     Message,
     decoded_text,
@@ -53,7 +54,9 @@ LINK_ATTRIBUTES = {"a": "href", "area": "href", "form": "action", "img": "src",
 MEMBER_END = b"\0"
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(
+    records: DataFrame, max_unpacked_bytes: int | None = MAX_UNPACKED_BYTES
+) -> DataFrame:
     """Return the ``DERIVATIVES`` of the whole WARC records in the binary column ``record``.
 
     A response gives a metadata row, and a conversion row if it is HTML or plain text, even an empty
@@ -64,14 +67,17 @@ def derive_records(records: DataFrame) -> DataFrame:
     A body that cannot be decoded gives its metadata row with a ``problem``. Absent fields stay
     absent, but a response without an id gets one from its content. Repeated records give repeated
     rows. Records are read whole, other columns are ignored, and no rows give no rows.
+
+    A compressed body that unpacks beyond ``max_unpacked_bytes`` gets a ``problem`` that says so.
+    ``None`` lifts that guard.
     """
     schema = pa.schema(arrow_struct(DERIVATIVES))
 
     def derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["record"], CHUNK_BYTES):
-                sources = batch["record"][rows].to_pylist()
-                derived = [row for source in sources for row in derivatives(source or b"")]
+                sources = batch["record"][rows].fill_null(b"").to_pylist()
+                derived = [row for data in sources for row in derivatives(data, max_unpacked_bytes)]
                 yield pa.RecordBatch.from_pylist(derived, schema)
 
     limit_arrow_batches(records.sparkSession)
@@ -122,7 +128,7 @@ def write_derivatives(derived: DataFrame, path: str) -> None:
     run_together(spark, [partial(files.rename, spark, *pair) for pair in names.items()])
 
 
-def derivatives(data: bytes) -> list[dict[str, Any]]:
+def derivatives(data: bytes, max_bytes: int | None = MAX_UNPACKED_BYTES) -> list[dict[str, Any]]:
     """Return the rows that ``derive_records`` makes of one record."""
     try:
         source = parse_record(data)
@@ -146,7 +152,7 @@ def derivatives(data: bytes) -> list[dict[str, Any]]:
         "source_intact": None if checks == {None} else False not in checks,
     }
     try:
-        text, page = _read_body(response)
+        text, page = _read_body(response, max_bytes)
     except ValueError as error:
         text, page, link["problem"] = None, None, str(error)
 
@@ -202,12 +208,14 @@ def _record_id(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
-def _read_body(response: Message) -> tuple[str | None, dict[str, Any] | None]:
+def _read_body(
+    response: Message, max_bytes: int | None
+) -> tuple[str | None, dict[str, Any] | None]:
     """Return the text of a response if it has one, and what its markup says if it is HTML."""
     media_type = response.get("Content-Type", "").partition(";")[0].strip().lower()
     if media_type in HTML_TYPES or not media_type and response.body.lstrip().startswith(b"<"):
-        return _read_page(decoded_text(response))
-    return decoded_text(response) if media_type == "text/plain" else None, None
+        return _read_page(decoded_text(response, max_bytes))
+    return decoded_text(response, max_bytes) if media_type == "text/plain" else None, None
 
 
 def _read_page(html: str) -> tuple[str, dict[str, Any]]:

@@ -13,7 +13,7 @@ from contextlib import suppress
 from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
-# A few kilobytes of hostile data can unpack to any size.
+# A few kilobytes of hostile data can unpack to any size, so by default bodies end here.
 MAX_UNPACKED_BYTES = 1 << 28
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -22,6 +22,10 @@ _RECORD_HEAD = re.compile(rb"\s*+(.*?\r?\n\r?\n)", re.DOTALL)
 _LINE_BREAK = re.compile(r"\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_HEAD_MARKUP = re.compile(
+    rb"<(?:!--.*?(?:-->|\Z)|(?P<meta>meta\s[^<>]*)|(?P<end>/head|body)[\s>])",
+    re.DOTALL | re.IGNORECASE,
+)
 
 
 class Message(NamedTuple):
@@ -97,26 +101,34 @@ def digest_matches(labelled: str | None, data: bytes) -> bool | None:
     return value.rstrip("=") == base64.b32encode(actual).decode().rstrip("=").lower()
 
 
-def decoded_text(response: Message) -> str:
+def decoded_text(response: Message, max_bytes: int | None = MAX_UNPACKED_BYTES) -> str:
     """Undo a response's chunking and compression, and decode it by its declared character set.
 
-    Raises ``ValueError`` if a coding is unknown, broken or unpacks beyond ``MAX_UNPACKED_BYTES``.
+    Raises ``ValueError`` if a coding is unknown or broken, or unpacks beyond ``max_bytes``.
     Bytes that the character set does not have become the replacement character.
     """
     body = response.body
     codings = f"{response.get('Content-Encoding', '')},{response.get('Transfer-Encoding', '')}"
     for coding in reversed(codings.lower().replace(",", " ").split()):
-        body = _decode(coding, body)
+        body = _decode(coding, body, max_bytes)
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return body.decode("utf-16", "replace")
     if not body.startswith(codecs.BOM_UTF8):
-        declarations = f"{response.get('Content-Type')} {body[:1024].decode('latin-1')}"
-        for charset in _CHARSET.findall(declarations):
+        for charset in _declared_charsets(response, body):
             with suppress(LookupError, UnicodeError):
                 return body.decode(charset, "replace").encode(errors="replace").decode()
     return body.decode("utf-8-sig", "replace")
 
 
+def _declared_charsets(response: Message, body: bytes) -> Iterator[str]:
+    """Yield the character sets that the header names, and then those of the page's whole head."""
+    yield from _CHARSET.findall(response.get("Content-Type", ""))
+    for tag in _HEAD_MARKUP.finditer(body):
+        if tag["end"]:
+            return
+        yield from _CHARSET.findall((tag["meta"] or b"").decode("latin-1"))
+
+
 def _block_length(record: Message) -> int:
     if not record.first_line.startswith("WARC/"):
         raise ValueError("not a WARC record")
@@ -126,7 +138,7 @@ def _block_length(record: Message) -> int:
     return int(length)
 
 
-def _decode(coding: str, body: bytes) -> bytes:
+def _decode(coding: str, body: bytes, max_bytes: int | None) -> bytes:
     if coding == "identity":
         return body
     if coding == "chunked":
@@ -140,7 +152,9 @@ def _decode(coding: str, body: bytes) -> bytes:
         for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
             unpacker = zlib.decompressobj(window_bits)
             with suppress(zlib.error):
-                unpacked = unpacker.decompress(body, MAX_UNPACKED_BYTES)
+                unpacked = unpacker.decompress(body, max_bytes + 1 if max_bytes else 0)
+                if max_bytes and len(unpacked) > max_bytes:
+                    raise ValueError(f"the body unpacks to more than {max_bytes} bytes")
                 if unpacker.eof:
                     return unpacked
     raise ValueError(f"cannot undo the coding {coding}")

@@ -1,11 +1,13 @@
 """Derivatives of made-up WARC responses, and their round trip through archive files."""
 
 import base64
+import email
 import gzip
 import hashlib
 import json
 import random
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.errors import PythonException
@@ -146,3 +148,58 @@ def test_every_written_record_is_a_gzip_member_of_its_own(spark, table, tmp_path
 def test_no_records_give_no_archives(table, tmp_path):
     write_derivatives(derive_records(table("record binary", [])), str(tmp_path / "derived"))
     assert not list(tmp_path.rglob("part-*"))
+
+
+def test_a_character_set_counts_anywhere_in_the_head_and_nowhere_else():
+    head = f'<head><!-- <meta charset="koi8-r"> --><style>{"p{}" * 2000}</style>'
+    late = f'{head}<meta charset="latin-1"></head><body>é'.encode("latin-1")
+    quoted = f'{head}</head><body>é<meta charset="latin-1">'.encode()
+    for page in (late, quoted):
+        assert parse_record(derivatives(response(page))[1]["record"]).body.decode() == "é"
+
+
+def test_the_guard_against_huge_bodies_names_itself_and_can_be_lifted(table):
+    http = "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    records = table("record binary", [(response(gzip.compress(b"x" * 5000), http),)])
+    guarded = rows_of(derive_records(records, 4999), "warc_type", "problem")
+    assert guarded == [("metadata", "the body unpacks to more than 4999 bytes")]
+    for limit in (5000, None):
+        (conversion,) = derive_records(records, limit).where("warc_type = 'conversion'").collect()
+        assert parse_record(bytes(conversion.record)).body == b"x" * 5000
+
+
+class PlainReader(HTMLParser):
+    """Reads the lines and links of a sample page with the standard library."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.lines, self.links = [""], []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attributes=()):
+        self.links += [value for name, value in attributes if name == "href"]
+        self.lines += [""] * (tag not in ("a", "b"))
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.cdata_elem in ("script", "style") else data
+
+
+def test_derivatives_of_the_sample_equal_what_the_standard_library_reads(table, stored):
+    pages = {f"<urn:test:{n}>": page for n, page in stored("pages", "page_id", "html")}
+    sources = [(response(page.encode(), Record_ID=name),) for name, page in pages.items()]
+    records = rows_of(derive_records(table("record binary", sources)), "record")
+    assert len(records) == 2 * len(pages)
+    for (record,) in records:
+        head, _, block = bytes(record).removesuffix(b"\r\n\r\n").partition(b"\r\n\r\n")
+        fields = email.message_from_bytes(head.removeprefix(b"WARC/1.1\r\n"))
+        assert int(fields["Content-Length"]) == len(block)
+        assert fields["WARC-Block-Digest"] == sha1(block)
+        plain = PlainReader(pages[fields["WARC-Refers-To"]])
+        if fields["WARC-Type"] == "metadata":
+            assert [link["url"] for link in json.loads(block)["html"]["links"]] == plain.links
+        else:
+            lines = (" ".join(line.split()) for line in plain.lines)
+            assert block.decode() == "\n".join(filter(None, lines))
