@@ -13,15 +13,17 @@ from starloom.functions.expressions import literal
 from starloom.llm.batches import MIB
 from starloom.session import stage
 
-MAX_LABELS = 1000
-
 
 @dataclass(frozen=True)
 class SampleLimit:
-    """The most documents, and the most bytes of text, that a model learns from."""
+    """The most documents, and the most bytes of text, that a model learns from.
+
+    More than ``labels`` distinct labels raise ``ValueError``, as a sign of the wrong column.
+    """
 
     docs: int = 100_000
     text_bytes: int = 32 * MIB
+    labels: int = 1000
 
 
 class Sample(NamedTuple):
@@ -38,7 +40,7 @@ def training_sample(labelled: DataFrame, limit: SampleLimit) -> Sample:
     with a null are left out, as is a text that would fill over a quarter of the sample by itself.
     """
     size = F.octet_length("text")
-    counts = _label_counts(labelled)
+    counts = _label_counts(labelled, limit.labels)
     ticket = _ticket(counts, "text")
     drawn = labelled.select("label", "text").where(
         (ticket < limit.docs) & (size <= limit.text_bytes // 4)
@@ -56,17 +58,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> S
 
     At most ``limit.docs`` labels are broadcast, so the corpus is not shuffled.
     """
-    counts = _label_counts(labels)
+    counts = _label_counts(labels, limit.labels)
     ticket = _ticket(counts, "doc_id")
     chosen = labels.where(ticket < limit.docs).distinct().orderBy(ticket).limit(limit.docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(stage(chosen)), "doc_id")
     return training_sample(texts, limit)._replace(label_counts=counts)
 
 
-def _label_counts(rows: DataFrame) -> dict[Any, int]:
-    counts = rows.where("label IS NOT NULL").groupBy("label").count().take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"A classifier can tell at most {MAX_LABELS} labels apart.")
+def _label_counts(rows: DataFrame, most: int) -> dict[Any, int]:
+    counts = rows.where("label IS NOT NULL").groupBy("label").count().take(most + 1)
+    if len(counts) > most:
+        raise ValueError(f"There are more than the {most} labels that the SampleLimit allows.")
     return dict(counts)
 
 

@@ -39,11 +39,12 @@ class Training:
 
     ``sample`` bounds the labelled documents that are learned from. Of their features, those are
     fitted that ``min_docs`` of them have and whose dependence on the grade reaches
-    ``min_chi_square``: the strongest ``max_features``. Penalties count as log-likelihood.
+    ``min_chi_square``: all of them, or the strongest ``max_features``. Penalties count as
+    log-likelihood.
     """
 
     sample: SampleLimit = SampleLimit()
-    max_features: int = 20_000
+    max_features: int | None = None
     min_docs: int = 3
     min_chi_square: float = 15.0
     lasso: float = 0.1
@@ -216,6 +217,7 @@ def _select_features(sample: DataFrame, training: Training) -> list[str]:
         .agg(*named(chi_square=f"round({statistic}, 6)", holders="sum(count)"))
         .where(f"chi_square >= {training.min_chi_square} AND holders >= {training.min_docs}")
         .orderBy(F.desc("chi_square"), "feature")
-        .take(training.max_features)
     )
-    return [row.feature for row in strongest]
+    if training.max_features is not None:
+        strongest = strongest.limit(training.max_features)
+    return [row.feature for row in strongest.collect()]

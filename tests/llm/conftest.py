@@ -22,8 +22,9 @@ def texts(table) -> Callable[[list[tuple]], DataFrame]:
 def stored(data_dir: str) -> Callable[..., list[tuple]]:
     """Reads some columns of a sample table without Spark."""
 
-    def read(name: str, *columns: str) -> list[tuple]:
-        rows = pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns))
+    def read(name: str, *columns: str, size: str | None = None) -> list[tuple]:
+        folder = Path(data_dir).with_name(size) if size else Path(data_dir)
+        rows = pq.read_table(folder / f"{name}.parquet", columns=list(columns))
         return [tuple(row.values()) for row in rows.to_pylist()]
 
     return read

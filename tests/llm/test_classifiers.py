@@ -2,10 +2,14 @@
 
 import math
 import random
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from starloom.llm import language, queries, toxicity
 from starloom.llm.sampling import SampleLimit, training_sample
@@ -144,3 +148,77 @@ def test_held_out_toxic_documents_are_caught(spark, data_root):
     caught = outcomes.count((True, True))
     assert caught >= 0.9 * (caught + outcomes.count((True, False)))
     assert caught >= 0.95 * (caught + outcomes.count((False, True)))
+
+
+def letter_runs(text):
+    return regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())
+
+
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
+def test_the_language_query_equals_plain_counting(spark, data_root, stored):
+    def features(word, level):
+        padded = f" {word} "
+        grams = [padded[at : at + level] for at in range(len(padded) - level + 1)]
+        return [gram for gram in grams if gram != " "] if level else [word]
+
+    docs = stored("documents", "doc_id", "lang", "text", size="sf0.001")
+    learned = {(lang, text) for doc_id, lang, text in docs if lang and not is_held_out(doc_id)}
+    names, levels = sorted({lang for lang, _ in learned}), (0, 4, 3, 2, 1)
+    counts = {level: defaultdict(lambda: np.zeros(len(names))) for level in levels}
+    occurrences = Counter((lang, word) for lang, text in learned for word in letter_runs(text))
+    for (lang, word), n in occurrences.items():
+        for level in levels:
+            for feature in features(word, level):
+                counts[level][feature][names.index(lang)] += n
+    totals = {level: sum(counts[level].values()) for level in levels}
+
+    @cache
+    def word_scores(word):
+        for level in levels:
+            if known := [counts[level][f] for f in features(word, level) if f in counts[level]]:
+                scaled = np.array(known) / totals[level] * totals[level].sum() * 10
+                return np.log10(np.maximum(scaled, 1)).mean(axis=0)
+        return np.zeros(len(names))
+
+    found = by_key(queries.document_languages(spark, str(data_root / "sf0.001")), "doc_id")
+    for doc_id, _, text in docs:
+        expected = ("und", 0)
+        if words := letter_runs(text):
+            odds = 10 ** np.mean([word_scores(word) for word in words], axis=0)
+            expected = (names[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-5))
+        assert found[doc_id][1:] == (is_held_out(doc_id), *expected)
+
+
+def test_severities_equal_plain_selection_and_scoring(spark, data_dir, stored, monkeypatch):
+    def features(text):
+        words = letter_runs(text)
+        found = Counter([*words, *(f"{word[:4]}-" for word in words)])
+        length = sum(len(words) >= 64 << step for step in range(6))
+        return {name: min(count, 3) for name, count in found.items()} | {"#length": length}
+
+    models, score = [], toxicity.score_severity
+    monkeypatch.setattr(toxicity, "score_severity", lambda *a: models.append(a[1]) or score(*a))
+    found = by_key(queries.toxicity_severity(spark, data_dir), "doc_id", "expected_severity")
+    (model,), texts = models, dict(stored("documents", "doc_id", "text"))
+    weights = dict(zip(model.features.to_pylist(), model.weights, strict=True))
+    for doc_id, text in texts.items():
+        total = sum(weights.get(name, 0) * count for name, count in features(text).items())
+        assert found[doc_id] == pytest.approx(1 / (1 + math.exp(model.thresholds[0] - total)))
+
+    labels = stored("labels", "doc_id", "toxic")
+    learned = {(toxic, texts[n]) for n, toxic in labels if toxic is not None and not is_held_out(n)}
+    grades, bags = zip(*((toxic, features(text)) for toxic, text in learned), strict=True)
+    assert len(weights) > 1
+    for name in weights.keys() - {"#length"}:
+        holds = [name in bag for bag in bags]
+        assert sum(holds) >= 3 and len(bags) * np.corrcoef(holds, grades)[0, 1] ** 2 >= 15 - 1e-6
+
+
+def test_a_tie_between_two_grades_gives_the_lower():
+    model = toxicity.SeverityModel(np.array([0, 1]), np.zeros(1), pa.array(["bad"]), np.ones(1))
+    predicted = model.predict(pa.array(["even", "bad"]))
+    assert predicted.field("grade").to_pylist() == [0, 1]
+    assert predicted.field("expected_severity")[0].as_py() == 0.5

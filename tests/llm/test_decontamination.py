@@ -1,11 +1,13 @@
 """Benchmark search against comparing every window with every pattern."""
 
+import hashlib
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from starloom.llm import queries
 from starloom.llm.decontamination import PatternTable, drop_contaminated, find_contamination
 from tests.compare import rows_of
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, prose
@@ -87,3 +89,14 @@ def test_empty_tables(table, texts):
     assert find_contamination(texts([]), table(ITEMS, [(1, "a")])).count() == 0
     clean = find_contamination(texts([(1, "a b")]), table(ITEMS, []))
     assert rows_of(clean) == [(1, 2, [], [], 0, False)]
+
+
+def test_the_query_equals_brute_force_on_the_sample(spark, data_root, stored):
+    items = stored("benchmark", "item_id", "text", size="sf0.001")
+    expected = []
+    for doc_id, text in stored("documents", "doc_id", "text", size="sf0.001"):
+        n_words, _, ids, n_hit, contaminated = brute_force(text, items, 10)
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((doc_id, n_words, n_hit, len(ids), digest, contaminated))
+    found = rows_of(queries.benchmark_contamination(spark, str(data_root / "sf0.001")))
+    assert found == sorted(expected) and any(row[-1] for row in found)

@@ -93,3 +93,11 @@ def test_a_single_poor_host_is_not_rejected_by_comparison_with_itself(table):
 
 def test_an_empty_table_stays_empty(table):
     assert host_rules.judge_documents(table(DOCS, [])).count() == 0
+
+
+def test_a_host_exactly_at_the_limit_stays(table):
+    failures = {"good": 0, "even": 5, "bad": 10}
+    rows = [(host, number < failed) for host, failed in failures.items() for number in range(10)]
+    hosts = by_key(host_rules.judge_hosts(table("host string, rule_failed boolean", rows)), "host")
+    assert hosts["even"].shrunk_rate == 0.5
+    assert [host for host, row in hosts.items() if row.rejected] == ["bad"]

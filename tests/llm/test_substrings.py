@@ -1,11 +1,12 @@
 """Removal of repeated passages against a set of all word windows."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from starloom.llm import distribution
+from starloom.llm import distribution, queries
 from starloom.llm.substrings import (
     BASE,
     drop_repeats,
@@ -111,3 +112,14 @@ def test_opposite_thue_morse_texts_share_no_window_and_longer_windows_are_refuse
     for window in (0, 1024):
         with pytest.raises(ValueError, match="window"):
             repeated_spans(docs, window)
+
+
+def test_the_query_equals_a_set_of_all_windows_on_the_sample(spark, data_dir, stored):
+    docs = stored("documents", "doc_id", "text")
+    removed, expected = removed_places(docs, 20), []
+    for doc_id, text in docs:
+        words, gone = words_of(text), removed.get(doc_id, ())
+        kept = " ".join(word for place, word in enumerate(words) if place not in gone)
+        expected.append((doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
+    assert removed
+    assert rows_of(queries.repeated_passage_removal(spark, data_dir)) == sorted(expected)
