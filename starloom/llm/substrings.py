@@ -73,17 +73,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
-def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS, min_words: int = 1) -> DataFrame:
     """Return ``docs`` with the texts that ``remove_repeats`` leaves, and with all other columns.
 
-    A column ``n_chars`` follows a changed text. A document that loses all its words goes.
+    A column ``n_chars`` follows a changed text. A document that is cut to below ``min_words`` goes.
     """
     changed = F.col("cut.n_removed") > 0
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("cut.text")}
     if "n_chars" in columns:
         length = F.length("cut.text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
-    remaining = _cut_repeats(docs, window).where(~changed | F.expr("cut.n_removed < cut.n_words"))
+    is_long_enough = F.expr("cut.n_words - cut.n_removed") >= min_words
+    remaining = _cut_repeats(docs, window).where(~changed | is_long_enough)
     return remaining.select(*named(**columns))
 
 

@@ -42,7 +42,7 @@ def test_the_decisions_of_all_stages_take_effect(
     if tasks_fail:
         stages = [(name, failing_once(apply)) for name, apply in corpus_pipeline.STAGES]
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    original, passage = prose(1, 4000), prose(2, 60)
+    original, passage = prose(1, 400_000), prose(2, 60)
     texts = [
         (1, original),
         (2, original + " nearly"),
@@ -55,6 +55,7 @@ def test_the_decisions_of_all_stages_take_effect(
         (8, prose(8, 100)),
         (None, prose(9, 100)),
         (10, "spam and eggs " * 40),
+        (11, f"{passage} leaves only a stub"),
     ]
     rows = [(doc_id, text, None, None, None, "k", 0, 0) for doc_id, text in texts]
     result = run(spark, table, tmp_path, rows, ", key string, spans int, text_hash int")
