@@ -43,11 +43,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 or more words that occur earlier, and drop what that leaves empty.
+    """Cut out passages of 20 or more words that occur earlier, and drop the stubs that it leaves.
 
-    Rows with a null id or text stay as they are, and repeated rows are cut alike.
+    A stub is too short for the quality rules. Rows with a null id or text stay as they are, and
+    repeated rows are cut alike.
     """
-    return substrings.drop_repeats(docs, window=20)
+    return substrings.drop_repeats(docs, window=20, min_words=host_rules.Rules().min_words)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every row's token ids, with digests of the ids and of the bytes that they decode to.
 
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens. Repeated rows and rows without an id each get their row.
     """
     return bpe.round_trip(docs, Tokenizer.from_file())
 
