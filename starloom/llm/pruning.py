@@ -13,7 +13,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from starloom.llm.page_tree import ARTICLE, BOX, CELL, DOUBTFUL, FLOW, FURNITURE, NO_HEADING, UNMARKED
+from starloom.llm.page_tree import (
+    ARTICLE,
+    BOX,
+    CELL,
+    DOUBTFUL,
+    FLOW,
+    FURNITURE,
+    NO_HEADING,
+    UNMARKED,
+)
 
 # The share of a node's importance that its presentation gives. The rest comes from its content.
 PRESENTATION_WEIGHT = 0.25
