@@ -12,7 +12,7 @@ from starloom.domains.awards import analytics as award_analytics
 from starloom.domains.awards.cleaning import clean_awards
 from starloom.domains.awards.identity import identity_groups
 from starloom.domains.crypto.analytics import daily_leaders
-from starloom.domains.crypto.feeds import candle_fact, market_quotes, price_history
+from starloom.domains.crypto.feeds import candle_fact, market_listings, market_quotes, price_history
 from starloom.domains.crypto.quotes import daily_quotes
 from starloom.domains.energy.readings import stack_feeds, type_readings
 from starloom.domains.energy.series import missing_intervals, stability_indicators
@@ -274,6 +274,26 @@ def test_market_pages_become_quotes_in_landing_order(extract):
     assert rows_of(quotes, *fields) == [(1, "b", "Bee", -1.5), (2, "a", None, None)]
 
 
+def test_market_pages_give_ranks_supplies_changes_and_extremes(extract):
+    same = ["market_cap_rank", "fully_diluted_valuation", "total_supply", "max_supply"]
+    renamed = {name: name for name in [*same, "price_change_24h"]}
+    renamed |= {f"{end}_change_percentage": f"{end}_change_pct" for end in ("ath", "atl")}
+    for span in ("1h", "7d", "30d"):
+        renamed[f"price_change_percentage_{span}_in_currency"] = f"price_change_pct_{span}"
+    coin = {member: number for number, member in enumerate(renamed)} | {
+        "symbol": "bee",
+        "image": "b.png",
+        "ath_date": "2021-11-10T14:24:11.849Z",
+        "atl_date": "never",
+        "last_updated": "2025-03-09T02:30:00Z",
+    }
+    (row,) = market_listings(landed(extract, "coin_markets", [coin])).collect()
+    assert [row[column] for column in renamed.values()] == list(range(len(renamed)))
+    assert (row.symbol, row.image_url, row.atl_date) == ("BEE", "b.png", None)
+    times = [row.ath_date.isoformat(), row.last_updated.isoformat()]
+    assert times == ["2021-11-10T14:24:11.849000", "2025-03-09T02:30:00"]
+
+
 def test_prices_and_volumes_are_paired_by_time(extract):
     history = {"prices": [[1, 10], [2, 11], []], "total_volumes": [[2, 500], [3, 600]]}
     points = price_history(landed(extract, "coin_history", history))
