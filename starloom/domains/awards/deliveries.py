@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import literal, named
-from starloom.operators.history import compare
+from starloom.operators.selection import stack
 from starloom.plans.increments import DailyFeed, Delivery, label_of
-from starloom.session import scratch_scope
+from starloom.session import scratch_scope, stage
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import SCHEMAS
 
@@ -19,6 +19,7 @@ STORED_SCHEMA = f"""{SCHEMAS["awards"]},
 # These say how a row arrived and are no part of the award.
 DELIVERY_COLUMNS = ("row_seq", "fetched_on")
 FEED = DailyFeed(key="award_id", moment="fetched_on", position="row_seq")
+IS_CHANGE = "award_id IS NOT NULL AND change != 'unchanged'"
 COUNTS = {
     "inserted": "count_if(change = 'inserted' AND award_id IS NOT NULL)",
     "updated": "count_if(change = 'updated')",
@@ -51,39 +52,71 @@ def load_deliveries(awards: DataFrame, output: str) -> ChangeLogTable:
 def _merge_due(table: ChangeLogTable, awards: DataFrame) -> None:
     tracked = [name for name in awards.columns if name not in ("award_id", *DELIVERY_COLUMNS)]
     with scratch_scope(table.spark):
+        new_days = []
         for delivery in FEED.deliveries(table, awards, tracked):
-            _merge(table, delivery, tracked)
+            if delivery.replayed is None:
+                new_days.append(delivery)
+            else:
+                _merge_late(table, delivery, tracked)
+        if new_days:
+            _merge_new_days(table, new_days)
 
 
-def _merge(table: ChangeLogTable, delivery: Delivery, tracked: list[str]) -> None:
+def _merge_new_days(table: ChangeLogTable, days: list[Delivery]) -> None:
+    """Commit the days that follow all merged ones, one by one.
+
+    They are judged together and by their hashes alone, so a backlog looks its awards up only once.
+    """
+    rows = stack(day.rows for day in days)
+    stored = table.current(matching=rows.select("award_id"))
+    verdicts = stage(_continued(rows, stored), partition_by="last_changed_on")
+    tallies = verdicts.groupBy("last_changed_on").agg(F.struct(*named(**COUNTS)))
+    counts = {day: tally.asDict() for day, tally in tallies.collect()}
+    changed = verdicts.where(IS_CHANGE).drop("award_id")
+    for delivery in days:
+        tally, of_day = counts[delivery.day], f"last_changed_on = {literal(delivery.day)}"
+        changes = delivery.rows.join(changed.where(of_day), "row_seq")
+        size = tally["inserted"] + tally["updated"]
+        table.commit(label_of(delivery.progress), changes, tally.copy, delivery.progress, size)
+
+
+def _continued(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Judge each award's last row of every day against the day before, or the stored row."""
+    daily = rows.groupBy("award_id", *named(last_changed_on="fetched_on")).agg(
+        *named(row_seq="max(row_seq)", hash="max_by(content_hash, row_seq)", delivered="count(*)")
+    )
+    known = stored.select("award_id", "content_hash", "first_loaded_on", "versions")
+    so_far = "OVER (PARTITION BY award_id ORDER BY last_changed_on)"
+    before = f"ifnull(lag(hash) {so_far}, content_hash)"
+    change = "if(before IS NULL, 'inserted', if(before = hash, 'unchanged', 'updated'))"
+    return (
+        daily.join(known.hint("merge"), "award_id", "left")
+        .select("*", *named(before=before))
+        .select(
+            "award_id",
+            "row_seq",
+            "delivered",
+            "last_changed_on",
+            *named(
+                change=change,
+                first_loaded_on=f"ifnull(first_loaded_on, min(last_changed_on) {so_far})",
+                versions=f"ifnull(versions, 0) + count_if(NOT before <=> hash) {so_far}",
+            ),
+        )
+    )
+
+
+def _merge_late(table: ChangeLogTable, delivery: Delivery, tracked: list[str]) -> None:
     details = ", ".join([*tracked, *DELIVERY_COLUMNS, "content_hash"])
     incoming = (
         delivery.rows.groupBy("award_id")
         .agg(*named(last=f"max_by(struct({details}), row_seq)", delivered="count(*)"))
         .select("award_id", "last.*", "delivered")
     )
-    stored = table.current(matching=delivery.rows.select("award_id"))
-    if delivery.replayed is None:
-        judged = _continued(incoming, stored)
-    else:
-        judged = _replayed(incoming, stored, delivery.replayed, tracked)
-    tally = Observation()
-    changes = judged.observe(tally, *named(**COUNTS)).where(
-        "award_id IS NOT NULL AND change != 'unchanged'"
-    )
-    label = label_of(delivery.progress)
-    table.commit(label, changes, lambda: tally.get, delivery.progress, delivery.size)
-
-
-def _continued(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge the awards of a day that follows all merged ones."""
-    carried = ["first_loaded_on", "versions"]
-    return compare(incoming, stored, ["award_id"], carried).selectExpr(
-        "*",
-        "ifnull(stored.first_loaded_on, fetched_on) AS first_loaded_on",
-        "fetched_on AS last_changed_on",
-        "ifnull(stored.versions, 0) + 1 AS versions",
-    )
+    stored, tally = table.current(matching=delivery.rows.select("award_id")), Observation()
+    judged = _replayed(incoming, stored, delivery.replayed, tracked)
+    changes = judged.observe(tally, *named(**COUNTS)).where(IS_CHANGE)
+    table.commit(label_of(delivery.progress), changes, lambda: tally.get, delivery.progress)
 
 
 def _replayed(

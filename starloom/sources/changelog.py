@@ -153,17 +153,15 @@ class ChangeLogTable:
 
         A row whose optional column ``is_removed`` is true removes its key. ``counts`` is called
         after the write, and its figures go into the commit record. ``progress`` updates the notes.
-        A table with an index stages and counts the rows first, unless ``expected_rows`` says that
-        they are too few to be indexed.
+        An index sizes its ranges by ``expected_rows``, or else stages and counts the rows first.
         """
         if label == self.head.label:
             return
         with scratch_scope(self.spark):
-            size = 0
-            if self._index and (expected_rows is None or self._index.pays_for(expected_rows)):
+            if self._index and expected_rows is None:
                 changes = stage(self._stored_columns(changes))
-                size = changes.count()
-            written = self._write(changes, size)
+                expected_rows = changes.count()
+            written = self._write(changes, expected_rows or 0)
         self._publish(replace(written, label=label, counts=dict(counts()), progress=progress or {}))
 
     def commit_each(self, changes: DataFrame, label: str) -> Iterator[Commit]:

@@ -56,7 +56,9 @@ def start_folding(
             arrived = counted.meet(batch.distinct())
             if not arrived.size:
                 return
-            fresh = stage(arrived.rows.join(arrived.stored, list(EVENT_KEY), "left_anti"))
+            fresh = arrived.rows
+            if counted.head.live:
+                fresh = stage(fresh.join(arrived.stored, list(EVENT_KEY), "left_anti"))
             fold(fresh, label)
             if max_lateness:
                 latest = arrived.rows.select(F.max(epoch_micros("event_time"))).first()[0]

@@ -63,7 +63,8 @@ def test_lookups_survive_removals_and_compaction(spark, table, tmp_path, scanned
     layout = log.head.layouts[compacted]
     assert layout["range_bits"] == 3 and layout["filled"]["false"] == "ff"
     assert find(300, 302) == [(300, 3)] and len(scanned["t"]) == 1
-    assert log.current().count() == 301
+    log.commit("none", rows(0, 400, "4 AS n").where("n < id - 999"), expected_rows=400)
+    assert (log.head.rows, log.current().count()) == (0, 301)
 
 
 def test_a_small_late_delivery_skips_files_of_the_table_and_of_the_ledger(
