@@ -29,7 +29,7 @@ QUOTE, CR, LF = b'"\r\n'
 RESERVED = "\uffff".encode()
 # A part of a record either continues one from an earlier range, is whole, or opens one.
 CONTINUES, WHOLE, OPENS = range(3)
-SURVEY = "file bigint, start bigint, odd bigint, crlf boolean, regular array<boolean>"
+PARITY = "file bigint, start bigint, odd bigint, crlf boolean, regular array<boolean>"
 PARTS = "file bigint, start bigint, kind bigint, part binary"
 
 
@@ -41,9 +41,9 @@ def split_records(
     Returns ``None`` if a file does not keep to standard CSV, so that only a parser which reads it
     from its start can tell what is meant.
     """
-    surveys = map_ranges(spark, path, "\n", range_bytes, partial(_survey, ord(separator)), SURVEY)
+    scanned = map_ranges(spark, path, "\n", range_bytes, partial(_parity, ord(separator)), PARITY)
     # There is one row per range here, and the application knows all ranges anyway.
-    ranges = surveys.selectExpr(
+    ranges = scanned.selectExpr(
         "file",
         "start",
         "crlf",
@@ -69,7 +69,7 @@ def split_records(
     return lines.selectExpr("string(substr(binary(line), 1, octet_length(line) - 1)) AS record")
 
 
-def _survey(separator: int, where: FileRange, chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
+def _parity(separator: int, where: FileRange, chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
     """Find a range's parity, and if it is standard CSV when it starts outside or inside a value."""
     odd, crlf, regular = 0, False, [True, True]
     for number, (data, ends) in enumerate(chunks):

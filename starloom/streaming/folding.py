@@ -8,8 +8,9 @@ event or a copy is told apart however late it comes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,10 +25,15 @@ EVENT_KEY = ("event_time", "event_id")
 EVENT_HOUR = "concat(date(event_time), '-', hour(event_time))"
 
 
-def counted_events(events: DataFrame, output: str) -> ChangeLogTable:
+def event_hour(moment: datetime) -> str:
+    """Return the value that ``EVENT_HOUR`` has at a moment."""
+    return f"{moment.date()}-{moment.hour}"
+
+
+def counted_events(spark: SparkSession, output: str) -> ChangeLogTable:
     """Open the ids of the events that the stream in ``output`` has counted."""
     folder, schema = files.join(output, "counted"), "event_time timestamp_ntz, event_id bigint"
-    return ChangeLogTable(events.sparkSession, folder, EVENT_KEY, schema, EVENT_HOUR, EVENT_KEY)
+    return ChangeLogTable(spark, folder, EVENT_KEY, schema, EVENT_HOUR, EVENT_KEY)
 
 
 def start_folding(
@@ -43,7 +49,7 @@ def start_folding(
     again after a stop gets the same events and skips what it has committed. With ``max_lateness``,
     such as "6 hours", events are ignored that are so much older than one of an earlier batch.
     """
-    counted = counted_events(events, output)
+    counted = counted_events(events.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label, progress = str(batch_id), dict(counted.head.progress)

@@ -25,7 +25,7 @@ from starloom.operators.history import type1_changes, with_content_hash
 from starloom.operators.selection import stack
 from starloom.session import run_together, scratch_scope, stage
 from starloom.sources.changelog import ChangeLogTable
-from starloom.streaming.folding import EVENT_HOUR, EVENT_KEY
+from starloom.streaming.folding import EVENT_HOUR, EVENT_KEY, event_hour
 from starloom.streaming.sinks import start_updates
 from starloom.streaming.timers import silent_keys
 
@@ -199,6 +199,6 @@ class Watchdog:
         stored = self.metrics.current()
         counts = moved.union(stored.select(*moved.columns)).groupBy("service_name")
         counts = counts.agg(*named(**{name: f"sum({name})" for name in QUEUE_STATES}))
-        hours = (f"{at.date()}-{at.hour}" for at in (clock - jobs.THROUGHPUT_SPAN, clock))
+        hours = map(event_hour, (clock - jobs.THROUGHPUT_SPAN, clock))
         finishes = jobs.recent_finishes(self.finishes.current(hours), clock)
         return jobs.with_throughput(counts, finishes).subtract(stored)
