@@ -11,7 +11,7 @@ from starloom.functions.expressions import literal, named
 from starloom.operators.selection import stack
 from starloom.plans.increments import DailyFeed, Delivery, label_of
 from starloom.session import scratch_scope, stage
-from starloom.sources.changelog import ChangeLogTable
+from starloom.sources.changelog import ChangeLogTable, Commit
 from starloom.sources.extracts import SCHEMAS
 
 STORED_SCHEMA = f"""{SCHEMAS["awards"]},
@@ -73,11 +73,13 @@ def _merge_new_days(table: ChangeLogTable, days: list[Delivery]) -> None:
     tallies = verdicts.groupBy("last_changed_on").agg(F.struct(*named(**COUNTS)))
     counts = {day: tally.asDict() for day, tally in tallies.collect()}
     changed = verdicts.where(IS_CHANGE).drop("award_id")
+    series = []
     for delivery in days:
         tally, of_day = counts[delivery.day], f"last_changed_on = {literal(delivery.day)}"
-        changes = delivery.rows.join(changed.where(of_day), "row_seq")
-        size = tally["inserted"] + tally["updated"]
-        table.commit(label_of(delivery.progress), changes, tally.copy, delivery.progress, size)
+        size, progress = tally["inserted"] + tally["updated"], delivery.progress
+        planned = Commit(label=label_of(progress), rows=size, counts=tally, progress=progress)
+        series.append((planned, delivery.rows.join(changed.where(of_day), "row_seq")))
+    table.commit_series(series)
 
 
 def _continued(rows: DataFrame, stored: DataFrame) -> DataFrame:

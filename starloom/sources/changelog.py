@@ -7,7 +7,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +17,7 @@ from starloom import files
 from starloom.functions.expressions import named, one_of, quoted
 from starloom.operators.joins import lookup
 from starloom.operators.selection import last_per_key
-from starloom.session import scratch_scope, stage
+from starloom.session import MAX_CONCURRENT_JOBS, run_together, scratch_scope, stage
 from starloom.sources.key_index import KeyIndex, KeyLayout
 
 # So many change sets of one level in a partition are merged into one of the next level. A row is
@@ -164,6 +164,22 @@ class ChangeLogTable:
             written = self._write(changes, expected_rows or 0)
         self._publish(replace(written, label=label, counts=dict(counts()), progress=progress or {}))
 
+    def commit_series(self, series: Sequence[tuple[Commit, DataFrame]]) -> None:
+        """Commit change sets in order, each with the label, counts and progress of its ``Commit``.
+
+        The sets must not depend on each other's commits, as several are written side by side.
+        ``rows`` tells how large each is expected to be.
+        """
+        for start in range(0, len(series), MAX_CONCURRENT_JOBS):
+            group = series[start : start + MAX_CONCURRENT_JOBS]
+            writes = [
+                partial(self._write, changes, planned.rows, ahead)
+                for ahead, (planned, changes) in enumerate(group, 1)
+            ]
+            for (planned, _), written in zip(group, run_together(self.spark, writes), strict=True):
+                notes = {"counts": planned.counts, "progress": planned.progress}
+                self._publish(replace(written, label=planned.label, **notes))
+
     def commit_each(self, changes: DataFrame, label: str) -> Iterator[Commit]:
         """Write rows in one job, then commit their partitions one by one and yield each commit.
 
@@ -216,9 +232,9 @@ class ChangeLogTable:
         is_removed = "is_removed" if "is_removed" in changes.columns else "false"
         return changes.selectExpr(*map(quoted, self._fields.names), f"{is_removed} AS is_removed")
 
-    def _write(self, changes: DataFrame, size: int = 0) -> Commit:
-        """Write a change set of about ``size`` rows, and describe it as a commit yet to be made."""
-        version = self.head.version + 1
+    def _write(self, changes: DataFrame, size: int = 0, ahead: int = 1) -> Commit:
+        """Write about ``size`` rows for a commit some versions ``ahead``, and describe them."""
+        version = self.head.version + ahead
         folder = f"changes/{version:08d}-{uuid.uuid4().hex[:8]}"
         rows = self._stored_columns(changes)
         rows = rows.selectExpr("*", f"{version} AS _version", f"{self._part} AS part")
