@@ -26,6 +26,8 @@ from starloom.llm.page_tree import (
 
 # The share of a node's importance that its presentation gives. The rest comes from its content.
 PRESENTATION_WEIGHT = 0.25
+# From this share on, an importance or a mass is of the same order as another.
+COMPARABLE = 0.5
 ROLE_WEIGHTS = {FURNITURE: 0.1, DOUBTFUL: 0.5}
 # The weight of text outside the article or main element, on a page whose markup declares one.
 OUTSIDE_WEIGHT = 0.5
@@ -86,11 +88,29 @@ def important_nodes(layout: Iterable[Mapping[str, Any]], threshold: float) -> li
     core = _core(nodes)
     if core is None:
         return []
-    headline = _headline(nodes, core, threshold)
-    top = _article(nodes, core, headline, threshold)
-    anchored, standing = {*core.lineage(), *headline.lineage()}, {top}
+    headline = _headline(nodes, core)
+    top = _article(nodes, core, headline)
+    above = set(core.lineage())
+    spine, standing = above.union(headline.lineage()), {top}
+
+    def belongs(branch: Node) -> bool:
+        if branch in spine or branch.kind == CELL:
+            return True
+        # Fixed labels within varying text stay, and so do running text and headings.
+        is_box = branch.parent in spine and branch.kind == BOX and branch.branch_has_body
+        is_weak = branch.branch_importance < threshold * core.importance
+        if is_weak and (is_box or branch.role < UNMARKED):
+            return False
+        rest = top.branch_mass - branch.branch_mass
+        return branch.role != FURNITURE or branch.branch_mass >= COMPARABLE * rest
+
+    banner = min(spine - above, key=lambda node: node.position, default=top)
+    if top.role != ARTICLE:
+        # Where the title has a banner of its own, the article runs from there.
+        between = set(nodes[banner.position : top.position]) - above
+        standing.update(node for node in between if node.parent is banner.parent and belongs(node))
     for node in nodes:
-        if node.parent in standing and (node in anchored or _belongs(node, top, core, threshold)):
+        if node.parent in standing and belongs(node):
             standing.add(node)
     return [node.node for node in nodes if node.has_text and (node in standing or node is headline)]
 
@@ -154,13 +174,13 @@ def _core(nodes: list[Node]) -> Node | None:
     return core
 
 
-def _headline(nodes: list[Node], core: Node, threshold: float) -> Node:
+def _headline(nodes: list[Node], core: Node) -> Node:
     """Return the last of the highest headings up to the core that are not template, or the core."""
 
     def is_credible(node: Node) -> bool:
         is_proven = node.heading == 1 and node.pages >= TELLING_PAGES
-        is_important = node.importance >= threshold * core.importance
-        return is_important and (is_proven or node.weight >= OUTSIDE_WEIGHT * core.weight)
+        is_important = node.importance >= COMPARABLE * core.importance
+        return is_important and (is_proven or node.weight >= COMPARABLE * core.weight)
 
     if core.branch_heading == 1:
         return core
@@ -169,7 +189,7 @@ def _headline(nodes: list[Node], core: Node, threshold: float) -> Node:
     return min(filter(is_credible, earlier), key=lambda node: node.heading, default=core)
 
 
-def _article(nodes: list[Node], core: Node, headline: Node, threshold: float) -> Node:
+def _article(nodes: list[Node], core: Node, headline: Node) -> Node:
     """Return the top of the branch that holds the core and whatever reads as one text with it."""
     if declared := next((node for node in core.lineage() if node.role == ARTICLE), None):
         return declared
@@ -185,7 +205,8 @@ def _article(nodes: list[Node], core: Node, headline: Node, threshold: float) ->
         meetings[node]
         for node in nodes
         if node in above or (node.kin == core.kin and node.position >= start)
-        if node.importance >= threshold * core.importance and node.mass >= threshold**2 * core.mass
+        if node.importance >= COMPARABLE * core.importance
+        if node.mass >= COMPARABLE**2 * core.mass
     ]
     # A title in a banner of its own does not make all of the page an article.
     if headline in above or meetings[headline].parent:
@@ -194,17 +215,3 @@ def _article(nodes: list[Node], core: Node, headline: Node, threshold: float) ->
     # A paragraph, a header or a row of figures is only ever a part of an article.
     parts = (FLOW, CELL) if core.mean_items > 1 else (FLOW,)
     return next(node for node in top.lineage() if node.kind not in parts)
-
-
-def _belongs(branch: Node, article: Node, core: Node, threshold: float) -> bool:
-    """Tell whether a branch within the article stays.
-
-    Running text, tables and headings stay even where they repeat, unless a name casts doubt too.
-    """
-    is_text = branch.kind != BOX or not branch.branch_has_body
-    if branch.kind == CELL or (is_text and branch.role >= UNMARKED):
-        return True
-    if branch.branch_importance < threshold * core.importance:
-        return False
-    rest = article.branch_mass - branch.branch_mass
-    return branch.role != FURNITURE or branch.branch_mass >= threshold * rest

@@ -22,8 +22,8 @@ from starloom.llm.page_tree import PAGE_TREE, Outline, PageTree
 from starloom.llm.pruning import important_nodes
 from starloom.session import stage
 
-# A branch goes if its importance is below this share of that of the page's main node.
-THRESHOLD = 0.5
+# A box in the article goes if its importance is below this share of that of the main node.
+THRESHOLD = 0.25
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import html
 import math
+import random
 import re
 import time
 from collections import Counter, defaultdict
@@ -148,6 +149,8 @@ ARTICLE_PARTS = {
     '<p>closed at <span class="share-price">1{n}.50</span> today': "closed at 1{n}.50 today",
     '<pre>x = {n} <span class="token comment"># why</span></pre>': "x = {n} # why",
     "<table><tr><th>Name<th>Value<tr><td>Size<td>{n}</table>": "Name\nValue\nSize\n{n}",
+    "<div><div>Price</div><div>{n}</div></div>": "Price\n{n}",
+    '<div class="servings">Serves {few}</div>': "Serves {few}",
     '<h2 class="section">Ingredients</h2>': "Ingredients",
     "<div><h2>Method</h2></div>": "Method",
     '<p class="src">See <a href="/s">the whole study {n}</a></p>': "See the whole study {n}",
@@ -156,6 +159,7 @@ ARTICLE_PARTS = {
 FRAMES = (
     "<nav><a href=/>Home</a></nav><article><h1>{title}</h1><p>{lead}</p>{part}</article>{footer}",
     "<div><div><h1>{title}</h1></div><div><p>{lead}</p>{part}</div></div>{footer}",
+    "<div><h1>{title}</h1></div><div class=body><p>{lead}</p>{part}</div>{footer}",
     "<h1>Logo</h1><div><h2>{title}</h2><div><p>{lead}</p>{part}</div></div>{footer}",
 )
 
@@ -165,6 +169,7 @@ def test_all_of_an_article_stays(table):
     for host, (frame, part) in enumerate(product(FRAMES, ARTICLE_PARTS)):
         for n in range(1, 21):
             own = {"n": n, "words": prose(50 + n, 20), "title": f"Title {n}", "lead": prose(n, 60)}
+            own["few"] = n % 3
             page = frame.format(part=part.format(**own), footer=f"<div>{prose(0, 99)}</div>", **own)
             rows.append((n, f"http://h{host}/", page))
             lines = [own["title"], own["lead"], ARTICLE_PARTS[part].format(**own)]
@@ -177,14 +182,25 @@ def test_a_name_never_outweighs_the_body_and_a_branch_at_the_threshold_stays(tab
     body = prose(1, 200)
     pages = {
         f'<article><h1>T</h1><div class="social">{body}</div></article>': f"T\n{body}",
+        f"<div><h1>T</h1></div><div class=a>Lead</div><div class=b>{body}": f"T\nLead\n{body}",
         f"<form><div>{body}</div></form>": body,
-        f"<article><p>{body}<div><a href=/>ab</a>cd</div></article>": f"{body}\nabcd",
-        f"<article><p>{body}<div><a href=/>abc</a>d</div></article>": body,
+        f"<article><p>{body}<div><a href=/>abc</a>d</div></article>": f"{body}\nabcd",
+        f"<article><p>{body}<div><a href=/>abcd</a>e</div></article>": body,
     }
     found = extract_main_text(table(PAGES, [(n, None, page) for n, page in enumerate(pages)]))
     assert rows_of(found, "page_id", "text") == list(enumerate(pages.values()))
 
 
+def test_any_soup_of_tags_gives_some_of_its_blocks(table):
+    tags = [*"div p h1 h2 article main nav table tr td ul li header".split(), "p class=ad"]
+    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "", "/")), *["text"] * 20]
+    draw = random.Random(1)
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(1500)]
+    rows = [(n, f"http://h{n % 500}/", page) for n, page in enumerate(pages)]
+    for n, text in rows_of(extract_main_text(table(PAGES, rows)), "page_id", "text"):
+        assert Counter(text.splitlines()) <= Counter(blocks(pages[n]))
+
+
 def element_text(page, tag):
     inner = (page or "").partition(f"<{tag}>")[2].partition(f"</{tag}>")[0]
     lines = (" ".join(html.unescape(line).split()) for line in re.split("<[^>]*>", inner))
