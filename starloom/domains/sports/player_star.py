@@ -3,49 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.domains.sports.games import final_games
-from starloom.domains.sports.players import COUNTING_STATS, athlete_entries
+from starloom.domains.sports.players import COUNTING_STATS, player_games
 from starloom.functions.expressions import named
 from starloom.functions.keys import namespaced_key
-from starloom.functions.parsing import matches, to_integer, to_number
-from starloom.operators.reshape import zip_lists
 from starloom.plans.runs import JobRun
 from starloom.session import stage
 from starloom.sources.store import TableStore
 
 APPEARANCE = ("game_id", "team_id", "player_id")
 KEYS = ("game_key", "team_key", "player_key")
-MEASURES = ("is_starter", "minutes_played", *COUNTING_STATS, "fg_made", "fg_attempted")
+COUNTS = (*COUNTING_STATS, "fg_made", "fg_attempted")
+MEASURES = ("is_starter", "minutes_played", *COUNTS)
 
 
 def appearances(responses: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per final game, team and player, with the greatest readable value of each statistic.
-
-    A count that is never readable is 0. Field goals are written as made and attempted, like 7-12.
-    """
-    entries = athlete_entries(responses).where("team_id != '' AND athlete.id != ''")
-    stat, text = F.lower("name"), F.col("text")
-    shots = F.when(matches(text, "[0-9]+-[0-9]+"), F.split(text, "-").try_cast("array<int>"))
-    shots = F.when((stat == "fg") & (F.array_size(F.array_compact(shots)) == 2), shots)
-    counts = {
-        **{name: F.when(stat == code, F.col("count")) for name, code in COUNTING_STATS.items()},
-        "fg_made": F.col("shots")[0],
-        "fg_attempted": F.col("shots")[1],
-    }
+    """One keyed row per final game, team and player. A count that is never readable is 0."""
     return (
-        zip_lists(entries, {"text": "stats", "name": "names"}, "position")
-        .withColumns({"shots": shots, "count": to_integer("text", "int")})
-        .groupBy("game_id", "team_id", *named(player_id="athlete.id"))
-        .agg(
-            *named(
-                player_name="min(athlete.displayName)",
-                is_starter="bool_or(starter IS TRUE)",
-                minutes_played=F.max(F.when(stat == "min", to_number("text"))),
-                **{name: F.zeroifnull(F.max(count)) for name, count in counts.items()},
-            )
-        )
+        player_games(responses, "int")
+        .where("team_id != '' AND player_id != ''")
+        .fillna(0, COUNTS)
         .join(final_games(results).select("game_id", "league"), "game_id")
         .select(
             *named(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.domains.sports.games import FINAL
 from starloom.functions.expressions import named
-from starloom.functions.parsing import to_integer, to_number
+from starloom.functions.parsing import matches, to_integer, to_number
 from starloom.operators.reshape import zip_lists
 from starloom.operators.selection import last_per_key
 from starloom.sources.responses import Feed
@@ -52,29 +53,44 @@ def flatten_box_scores(responses: DataFrame) -> DataFrame:
     )
 
 
-def player_games(stats: DataFrame) -> DataFrame:
-    """Return each player's points, rebounds and assists in the games where points are known."""
+def player_games(responses: DataFrame, count_type: str = "bigint") -> DataFrame:
+    """One row per game, team and player, with the greatest readable value of each statistic.
+
+    One that is never readable is null. Field goals are written as made and attempted, like 7-12.
+    """
+    entries = athlete_entries(responses).where("team_id IS NOT NULL AND athlete.id IS NOT NULL")
+    stat, text = F.lower("name"), F.col("text")
+    shots = F.when(matches(text, "[0-9]+-[0-9]+"), F.split(text, "-").try_cast("array<int>"))
+    shots = F.when((stat == "fg") & (F.array_size(F.array_compact(shots)) == 2), shots)
     counts = {
-        name: f"max(count) FILTER (WHERE stat_name = '{stat}')"
-        for name, stat in COUNTING_STATS.items()
+        **{name: F.when(stat == code, F.col("count")) for name, code in COUNTING_STATS.items()},
+        "fg_made": F.col("shots")[0],
+        "fg_attempted": F.col("shots")[1],
     }
     return (
-        stats.where("team_id IS NOT NULL AND player_id IS NOT NULL")
-        .withColumn("count", to_integer("stat_text"))
-        .groupBy("game_id", "team_id", "player_id", "player_name")
-        .agg(*named(**counts))
-        .groupBy("game_id", "team_id", "player_id")
-        .agg(*named(player_name="min(player_name)", **{name: f"max({name})" for name in counts}))
-        .where("points IS NOT NULL")
+        zip_lists(entries, {"text": "stats", "name": "names"}, "position")
+        .withColumns({"shots": shots, "count": to_integer("text", count_type)})
+        .groupBy("game_id", "team_id", *named(player_id="athlete.id"))
+        .agg(
+            *named(
+                player_name="min(athlete.displayName)",
+                is_starter="bool_or(starter IS TRUE)",
+                minutes_played=F.max(F.when(stat == "min", to_number("text"))),
+                **{name: F.max(count) for name, count in counts.items()},
+            )
+        )
     )
 
 
-def player_leaders(stats: DataFrame, results: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
+def player_leaders(
+    responses: DataFrame, results: DataFrame, min_games: int = MIN_GAMES
+) -> DataFrame:
     """Per-game averages of the players with enough final games for one team."""
     finals = results.where(f"game_status = '{FINAL}'")
     leagues = last_per_key(finals, ["game_id"], ["match_seq"]).select("game_id", "league")
     return (
-        player_games(stats)
+        player_games(responses)
+        .where("points IS NOT NULL")
         .join(leagues, "game_id")
         .groupBy("league", "team_id", "player_id")
         .agg(

@@ -79,7 +79,7 @@ def boxscore_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, rebounds and assists per game of the players with at least ten games."""
-    return players.player_leaders(boxscore_flatten(spark, data_dir), _results(spark, data_dir))
+    return players.player_leaders(_responses(spark, data_dir), _results(spark, data_dir))
 
 
 def team_records(spark: SparkSession, data_dir: str) -> DataFrame:

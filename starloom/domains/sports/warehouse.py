@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.domains.sports import analytics
 from starloom.domains.sports.games import final_games, settle_bets, team_sides
 from starloom.domains.sports.leagues import describe_leagues
-from starloom.domains.sports.players import flatten_box_scores, player_games
+from starloom.domains.sports.players import player_games
 from starloom.domains.sports.views import VIEWS
 from starloom.functions.expressions import named
 from starloom.functions.keys import namespaced_key
@@ -87,7 +87,8 @@ def write_star(store: TableStore, results: DataFrame, responses: DataFrame | Non
     if responses is not None:
         games = keyed.select("game_id", "game_key", "league")
         star["fact_player_stats"] = (
-            player_games(flatten_box_scores(responses))
+            player_games(responses)
+            .where("points IS NOT NULL")
             .join(games, "game_id")
             .withColumn("team_key", namespaced_key("team", "league", "team_id"))
         )
