@@ -12,7 +12,13 @@ from starloom.domains.awards import analytics as award_analytics
 from starloom.domains.awards.cleaning import clean_awards
 from starloom.domains.awards.identity import identity_groups
 from starloom.domains.crypto.analytics import daily_leaders
-from starloom.domains.crypto.feeds import candle_fact, market_listings, market_quotes, price_history
+from starloom.domains.crypto.feeds import (
+    candle_fact,
+    coin_details,
+    market_listings,
+    market_quotes,
+    price_history,
+)
 from starloom.domains.crypto.quotes import daily_quotes
 from starloom.domains.energy.readings import stack_feeds, type_readings
 from starloom.domains.energy.series import missing_intervals, stability_indicators
@@ -294,6 +300,19 @@ def test_market_pages_give_ranks_supplies_changes_and_extremes(extract):
     assert times == ["2021-11-10T14:24:11.849000", "2025-03-09T02:30:00"]
 
 
+def test_coin_details_keep_filled_categories_and_the_first_homepage(extract):
+    details = {
+        "categories": ["Meme", "", None, "DeFi"],
+        "description": {"en": "é" * 1001},
+        "community_data": {"followers": "many"},
+        "developer_data": {"stars": 7},
+        "links": {"homepage": ["first.example", "second.example"]},
+    }
+    (coin,) = coin_details(landed(extract, "coin_details", details)).collect()
+    assert (coin.categories, coin.website) == ("DeFi,Meme", "first.example")
+    assert (coin.description, coin.followers, coin.stars) == ("é" * 1000, None, 7)
+
+
 def test_prices_and_volumes_are_paired_by_time(extract):
     history = {"prices": [[1, 10], [2, 11], []], "total_volumes": [[2, 500], [3, 600]]}
     points = price_history(landed(extract, "coin_history", history))

@@ -316,3 +316,22 @@ def test_a_company_profile_and_the_summary_of_its_facts(land, respond, ask):
         ("facts_by_form", "10-Q", 1),
         ("facts_by_period_type", "instant", 3),
     ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "agency_spending_upkeep",
+        "award_program_run",
+        "awards_incremental_upsert",
+        "coin_performance_load",
+        "game_platform_load",
+        "snapshot_history_load",
+        "stream_job_watchdog",
+        "stream_sli_hours",
+    ],
+)
+def test_empty_extracts_give_no_rows(land, ask, name):
+    for extract in SCHEMAS:
+        land(extract, "", [])
+    assert ask(name, "") == []
