@@ -41,6 +41,7 @@ from starloom.domains.portfolio.verticals import VERTICALS, run_verticals
 from starloom.domains.portfolio.views import WAREHOUSES
 from starloom.domains.prescriptions.aggregates import load_drug_utilization, load_prescriber_years
 from starloom.domains.prescriptions.intake import ingest_yearly_files
+from starloom.domains.prescriptions.upkeep import update_drug_years, update_prescriber_years
 from starloom.domains.sports.player_star import load_players
 from starloom.domains.sports.scoreboards import backfill
 from starloom.domains.vulnerabilities.job import run_vulnerability_priority
@@ -122,6 +123,8 @@ COMMANDS = {
     "prescriber-intake": Command(ingest_yearly_files, options=["--years", "--multi-line"]),
     "prescriber-years": Command(load_prescriber_years, ["prescriptions"]),
     "drug-utilization": Command(load_drug_utilization, ["prescriptions"]),
+    "prescriber-years-upkeep": Command(update_prescriber_years, ["prescriptions"]),
+    "drug-years-upkeep": Command(update_drug_years, ["prescriptions"]),
     "hourly-demand": Command(load_hourly_demand, ["grid_readings"]),
     "interchange": Command(load_interchange, ["grid_interchange", "grid_readings"]),
     "renewables": Command(run_renewable_penetration, ["grid_readings"]),
@@ -173,6 +176,9 @@ COMMANDS = {
     "stream-grid": Command(
         grid.start_grid_upsert, ["grid_readings"], ["--interval"], is_stream=True
     ),
+    "stream-grid-aggregates": Command(
+        grid.start_grid_aggregates, ["grid_readings"], ["--interval"], is_stream=True
+    ),
     "stream-intake": Command(intake.start_intake, [RESPONSES], ["--interval"], is_stream=True),
 }
 

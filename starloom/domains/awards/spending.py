@@ -17,10 +17,11 @@ from starloom.plans.aggregates import Aggregate, MaintainedAggregate
 _OBLIGATED = "double(sum_award_amount)"
 _YEAR_BEFORE = f"lag({_OBLIGATED}) OVER (PARTITION BY {', '.join(AGENCY)} ORDER BY fiscal_year)"
 AGENCY_SPENDING = Aggregate(
-    feed=FEED,
     schema="""award_id string, fetched_on date, row_seq bigint, awarding_agency string,
         awarding_sub_agency string, fiscal_year int, award_amount decimal(18,2),
         total_outlays decimal(18,2), recipient_name string""",
+    key=FEED.key,
+    order=(FEED.moment, FEED.position),
     groups=(*AGENCY, "fiscal_year"),
     condition="awarding_agency IS NOT NULL AND fiscal_year IS NOT NULL",
     sums=("award_amount", "total_outlays"),
@@ -44,7 +45,7 @@ def agency_spending(spark: SparkSession, folder: str) -> MaintainedAggregate:
 
 def spending_report(spending: MaintainedAggregate) -> DataFrame:
     """Return each agency's totals, awards, recipients and percent growth per fiscal year."""
-    return spending.current().select(*AGENCY_SPENDING.groups, *AGENCY_SPENDING.derived)
+    return spending.report()
 
 
 def update_spending(awards: DataFrame, output: str, day: date | None = None) -> MaintainedAggregate:
@@ -57,5 +58,5 @@ def update_spending(awards: DataFrame, output: str, day: date | None = None) ->
     dated = awards.withColumn("start_date", to_date("start_date"))
     dated = dated.withColumn("fiscal_year", fiscal_year("start_date"))
     spending = agency_spending(awards.sparkSession, output)
-    spending.apply(dated.select(StructType.fromDDL(AGENCY_SPENDING.schema).names))
+    spending.apply(FEED, dated.select(StructType.fromDDL(AGENCY_SPENDING.schema).names))
     return spending

@@ -53,6 +53,8 @@ SELECT *, opioid_rate - lag(opioid_rate) OVER (PARTITION BY npi ORDER BY data_ye
 FROM years
 """
 
+PRESCRIBER_YEARS_UPKEEP = PRESCRIBER_YEARLY_LOAD
+
 DRUG_CLASS_TRENDS = f"""{_LINES},
 years AS (
   SELECT if(is_opioid, 'opioid', if(is_antibiotic, 'antibiotic', 'other')) AS drug_class,
@@ -95,6 +97,11 @@ SELECT drug_name, coalesce(data_year::varchar, 'all') AS scope, {_VOLUMES},
 FROM lines WHERE drug_name IS NOT NULL GROUP BY drug_name, ROLLUP (data_year)
 """
 
+DRUG_YEARS_UPKEEP = f"""
+SELECT drug_name, scope::int AS data_year, * EXCLUDE (drug_name, scope)
+FROM ({DRUG_UTILIZATION}) WHERE scope != 'all'
+"""
+
 PRESCRIBING_BY_SPECIALTY_AND_STATE = f"""{_LINES},
 grouped AS (
   SELECT 'specialty' AS breakdown, specialty AS group_name, * FROM lines WHERE specialty IS NOT NULL

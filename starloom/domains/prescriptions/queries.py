@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.prescriptions import aggregates, analytics
+from starloom.domains.prescriptions import aggregates, analytics, upkeep
 from starloom.domains.prescriptions.drugs import with_drug_name
 from starloom.domains.prescriptions.warehouse import WAREHOUSE, described_lines
 from starloom.operators.profile import profile_columns
@@ -65,6 +65,19 @@ def prescriber_yearly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[aggregates.PRESCRIBER_YEARS]
 
 
+def drug_years_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the yearly files one by one to the stored use of each drug and year, and return it."""
+    prescriptions = read_extract(spark, data_dir, "prescriptions")
+    return upkeep.update_drug_years(prescriptions, scratch_path(spark, "drug-years")).report()
+
+
+def prescriber_years_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the yearly files one by one to the stored prescriber years, and return them."""
+    prescriptions = read_extract(spark, data_dir, "prescriptions")
+    output = scratch_path(spark, "prescriber-years")
+    return upkeep.update_prescriber_years(prescriptions, output).report()
+
+
 def drug_class_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly use, cost growth and generic share of opioids, antibiotics and other drugs."""
     return analytics.class_trends(analytics.with_drug_class(_lines(spark, data_dir)))

@@ -1,7 +1,8 @@
 """Stored aggregates that follow added and corrected rows at the cost of those rows.
 
 A new version of a row takes back what the old one added. Sums and counts move by the difference. A
-distinct value has a count of the rows that refer to it, and counts for as long as one does.
+distinct value has a count of the rows that refer to it, and counts for as long as one does. An
+extreme is widened by new rows, and is sought again among its group's rows if it is taken back.
 """
 
 from __future__ import annotations
@@ -15,31 +16,35 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from starloom import files
 from starloom.functions.expressions import literal, named, struct_of
+from starloom.operators.joins import enrich
 from starloom.operators.reshape import as_rows, constant_table
 from starloom.operators.selection import last_per_key, stack
 from starloom.plans.increments import DailyFeed, label_of
-from starloom.session import scratch_scope
+from starloom.session import scratch_scope, stage
 from starloom.sources.changelog import ChangeLogTable
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """An aggregate over the latest row of each key of ``feed``, whose other columns are ``schema``.
+    """An aggregate over rows of ``schema``, of which each ``key`` counts as its last by ``order``.
 
     Each group of the rows that meet ``condition`` has a ``row_count``, a ``sum_x`` and a
-    ``count_x`` for each x of ``sums``, and a ``distinct_x`` for each x of ``distinct``. Summed
-    columns must be integers or decimals, since only those can be taken back exactly.
+    ``count_x`` for each x of ``sums``, a ``distinct_x`` for each x of ``distinct``, and a ``min_x``
+    and a ``max_x`` for each x of ``extremes``. Summed columns must be integers or decimals, since
+    only those can be taken back exactly.
 
     ``derived`` is SQL over these figures. It may use windows over the groups that share their
     values of ``series``, which is a part of ``groups`` and by default all of it.
     """
 
-    feed: DailyFeed
     schema: str
+    key: str
+    order: Sequence[str]
     groups: Sequence[str]
     condition: str = "true"
     sums: Sequence[str] = ()
     distinct: Sequence[str] = ()
+    extremes: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     series: Sequence[str] = ()
 
@@ -48,8 +53,9 @@ class MaintainedAggregate:
     """An aggregate in a folder, with the rows and the distinct values behind it.
 
     A delivery is committed to ``sources``, where each change holds the old and the new row. From
-    that commit follow those to ``values`` and, last, to ``totals``. Readers therefore see the state
-    before or after a delivery, and whatever a stop left undone is done before the next one.
+    that commit follow those to ``values``, to ``members`` and, last, to ``totals``. Readers thus
+    see the state before or after a delivery, and whatever a stop left undone is done before the
+    next one. ``members`` has the rows by group, and is read only for groups that lose an extreme.
     """
 
     def __init__(self, spark: SparkSession, folder: str, aggregate: Aggregate):
@@ -59,7 +65,7 @@ class MaintainedAggregate:
             return ChangeLogTable(spark, path, keys, schema, index=index or keys)
 
         self.aggregate = aggregate
-        key, groups = aggregate.feed.key, list(aggregate.groups)
+        key, groups = aggregate.key, list(aggregate.groups)
         rows = constant_table(spark, [], aggregate.schema)
         self._figures = {"row_count": "bigint"}
         for name in aggregate.sums:
@@ -69,50 +75,73 @@ class MaintainedAggregate:
             self._figures[f"sum_{name}"] = f"decimal(38, {getattr(summed, 'scale', 0)})"
             self._figures[f"count_{name}"] = "bigint"
         self._figures |= {f"distinct_{name}": "bigint" for name in aggregate.distinct}
+        self._ends = {f"{end}_{x}": (end, x) for x in aggregate.extremes for end in ("min", "max")}
 
         versions = self._versions(rows)
         self.sources = table("sources", [key], versions.withColumn("old", versions["new"]))
         uses = rows.select(*groups, *named(measure="''", value="''", uses="0L", step="0"))
         self.values = table("values", [*groups, "measure", "value"], uses)
-        zeros = {name: f"CAST(0 AS {sql_type})" for name, sql_type in self._figures.items()}
-        totals = rows.select(*groups, *named(**zeros)).select("*", *named(**aggregate.derived))
+        members = rows.select(*dict.fromkeys([*groups, key, *aggregate.extremes]))
+        self.members = table("members", list(dict.fromkeys([*groups, key])), members, groups)
+        blanks = {name: f"CAST(0 AS {sql_type})" for name, sql_type in self._figures.items()}
+        blanks |= {figure: name for figure, (_, name) in self._ends.items()}
+        totals = rows.select(*groups, *named(**blanks)).select("*", *named(**aggregate.derived))
         self.totals = table("totals", groups, totals, aggregate.series)
 
     def current(self) -> DataFrame:
         """Return the groups that have rows, with their figures and derived columns."""
         return self.totals.current()
 
-    def apply(self, rows: DataFrame) -> None:
-        """Apply the rows that are due, a day at a time and oldest first.
+    def report(self) -> DataFrame:
+        """Like ``current``, with only the groups and their derived columns."""
+        return self.current().select(*self.aggregate.groups, *self.aggregate.derived)
+
+    def apply(self, feed: DailyFeed, rows: DataFrame) -> None:
+        """Apply the rows of a feed that are due, a day at a time and oldest first.
 
         Rows without a key are left out. Rows may come late, or twice, as an older row never
         replaces a newer one.
         """
         self._follow_sources()
-        feed = self.aggregate.feed
         with scratch_scope(rows.sparkSession):
             for delivery in feed.due_days(rows, self.sources.head.progress):
+                versions = self._versions(delivery.rows)
+                stored = self.sources.current(matching=versions.select(self.aggregate.key))
                 self.sources.commit(
                     label_of(delivery.progress),
-                    self._source_changes(delivery.rows),
+                    self._source_changes(versions, stored),
                     progress=delivery.progress,
                     expected_rows=delivery.size,
                 )
                 self._follow_sources()
 
+    def merge(self, label: str, rows: DataFrame) -> None:
+        """Apply any batch of rows as one delivery, unless the last one had this ``label``.
+
+        This suits streams, and feeds without landing positions. Batches may come in any order.
+        """
+        self._follow_sources()
+        if label == self.sources.head.label:
+            return
+        with scratch_scope(self.sources.spark):
+            arrived = self.sources.meet(self._versions(rows))
+            changes = self._source_changes(arrived.rows, arrived.stored)
+            self.sources.commit(label, changes, expected_rows=arrived.size)
+        self._follow_sources()
+
     def _versions(self, rows: DataFrame) -> DataFrame:
         """Return each row's key, when it was ``seen``, and as ``new`` what it adds, if anything."""
-        aggregate, feed = self.aggregate, self.aggregate.feed
-        used = {name: name for name in (*aggregate.groups, *aggregate.sums, *aggregate.distinct)}
-        return rows.where(F.isnotnull(feed.key)).selectExpr(
-            feed.key,
-            f"struct({feed.moment}, {feed.position}) AS seen",
+        aggregate = self.aggregate
+        measures = (*aggregate.sums, *aggregate.distinct, *aggregate.extremes)
+        used = {name: name for name in (*aggregate.groups, *measures)}
+        return rows.where(F.isnotnull(aggregate.key)).selectExpr(
+            aggregate.key,
+            f"struct({', '.join(aggregate.order)}) AS seen",
             f"if({aggregate.condition}, {struct_of(used)}, NULL) AS new",
         )
 
-    def _source_changes(self, rows: DataFrame) -> DataFrame:
-        key, versions = self.aggregate.feed.key, self._versions(rows)
-        stored = self.sources.current(matching=versions.select(key))
+    def _source_changes(self, versions: DataFrame, stored: DataFrame) -> DataFrame:
+        key = self.aggregate.key
         known = stored.selectExpr(key, "seen AS known", "new AS old")
         paired = last_per_key(versions, [key], ["seen"]).join(known.hint("merge"), key, "left")
         return paired.where("known IS NULL OR seen > known")
@@ -121,17 +150,28 @@ class MaintainedAggregate:
         """Pass the last commit of the sources on. A table that has it already skips it."""
         if self.sources.head.version == self.totals.head.version:
             return
+        changed = self.sources.last_changes().where("NOT new <=> old")
         deltas = (
-            self.sources.last_changes()
-            .where("NOT new <=> old")
-            .selectExpr("stack(2, 1, new, -1, old) AS (weight, row)")
+            changed.selectExpr("stack(2, 1, new, -1, old) AS (weight, row)")
             .where("row IS NOT NULL")
             .select("weight", "row.*")
         )
         label, size = str(self.sources.head.version), self.sources.head.rows
         if self.aggregate.distinct:
             self.values.commit(label, self._value_changes(deltas), expected_rows=size)
-        self.totals.commit(label, self._total_changes(deltas), expected_rows=size)
+        if self.aggregate.extremes:
+            self.members.commit(label, self._member_changes(changed), expected_rows=size)
+        with scratch_scope(self.totals.spark):
+            self.totals.commit(label, self._total_changes(deltas), expected_rows=size)
+
+    def _member_changes(self, changed: DataFrame) -> DataFrame:
+        """Return each changed row under its group, and its removal from a group that it left."""
+        key = self.aggregate.key
+        stays = " AND ".join(f"new.{name} <=> old.{name}" for name in self.aggregate.groups)
+        left = f"if(new IS NOT NULL AND {stays}, NULL, old)"
+        moves = changed.selectExpr(key, f"stack(2, false, new, true, {left}) AS (is_removed, row)")
+        fields = [f"row.{name}" for name in moves.schema["row"].dataType.names if name != key]
+        return moves.where("row IS NOT NULL").select(key, "is_removed", *fields)
 
     def _value_changes(self, deltas: DataFrame) -> DataFrame:
         """Return the values whose ``uses`` change. ``step`` is 1 or -1 if one comes or goes."""
@@ -159,16 +199,34 @@ class MaintainedAggregate:
         for name in aggregate.sums:
             effects[f"sum_{name}"] = f"if(weight > 0, {name}, -{name})"
             effects[f"count_{name}"] = f"nvl2({name}, weight, 0)"
+        ends = {}
+        for figure, (end, name) in self._ends.items():
+            for column, sign in ((figure, 1), (f"gone_{figure}", -1)):
+                effects[column] = f"if(weight = {sign}, {name}, NULL)"
+                ends[column] = f"{end}({column})"
         steps = {f"distinct_{n}": f"if(measure = '{n}', step, 0)" for n in aggregate.distinct}
-        content = struct_of({name: name for name in (*self._figures, *aggregate.derived)})
+        figures = [*self._figures, *self._ends]
+        content = struct_of({name: name for name in (*figures, *aggregate.derived)})
         stored = self.totals.current(matching=deltas.select(*aggregate.series or groups))
         parts = [
-            stored.select(*groups, *self._figures, *named(stored=content)),
+            stored.select(*groups, *figures, *named(stored=content)),
             deltas.select(*groups, *named(**effects)),
             self.values.last_changes().select(*groups, *named(**steps)),
         ]
         sums = {name: f"CAST(zeroifnull(sum({name})) AS {t})" for name, t in self._figures.items()}
-        totals = stack(parts).groupBy(*groups).agg(*named(**sums, stored="max(stored)"))
+        totals = stack(parts).groupBy(*groups).agg(*named(**sums, **ends, stored="max(stored)"))
+        if aggregate.extremes:
+            totals = self._with_true_extremes(stage(totals))
         remaining = totals.where("row_count > 0").select("*", *named(**aggregate.derived))
         changes = [remaining.where(f"NOT {content} <=> stored"), totals.where("row_count = 0")]
         return stack(changes).withColumn("is_removed", F.expr("row_count = 0"))
+
+    def _with_true_extremes(self, totals: DataFrame) -> DataFrame:
+        """Seek the extremes again in those groups where a row that held one has gone."""
+        is_lost = " OR ".join(f"gone_{figure} = {figure}" for figure in self._ends)
+        doubted = totals.where(f"row_count > 0 AND ({is_lost})").select(*self.aggregate.groups)
+        if doubted.isEmpty():
+            return totals
+        ends = {figure: f"{end}({name})" for figure, (end, name) in self._ends.items()}
+        found = self.members.current(matching=doubted).groupBy(*doubted.columns).agg(*named(**ends))
+        return enrich(totals, [found], doubted.columns)

@@ -41,6 +41,33 @@ SELECT ba_code, data_type, fueltype, period_start, last(x ORDER BY fetched_at, x
 FROM readings WHERE period_start IS NOT NULL AND x IS NOT NULL GROUP BY ALL
 """
 
+_REVISED = f"""{READINGS},
+revised AS (
+  SELECT DISTINCT ON (ba_code, data_type, fueltype, period_start) *
+  FROM (SELECT *, try_cast(x AS decimal(24, 6)) AS mw FROM readings)
+  WHERE period_start IS NOT NULL AND mw IS NOT NULL ORDER BY fetched_at DESC, mw DESC
+)"""
+
+STREAM_DAILY_GENERATION = f"""{_REVISED},
+days AS (
+  SELECT ba_code, reading_date, coalesce(fuel_category, 'Other') AS fuel_category,
+         count(*) AS n, sum(mw) AS total, min(mw) AS low, max(mw) AS high
+  FROM revised WHERE data_type = 'generation' GROUP BY ALL
+)
+SELECT ba_code, reading_date, fuel_category, n AS reading_count, total::double AS total_gen,
+       low::double AS min_gen, high::double AS max_gen,
+       100 * total::double / nullif(sum(total) OVER (PARTITION BY ba_code, reading_date), 0)
+         AS pct_of_day
+FROM days
+"""
+
+STREAM_HOURLY_DEMAND = f"""{_REVISED}
+SELECT ba_code, hour(period_start)::int AS hour_of_day, count(*) AS reading_count,
+       avg(mw) AS avg_demand, min(mw)::double AS min_demand, max(mw)::double AS max_demand,
+       avg(mw) / nullif(avg(avg(mw)) OVER (PARTITION BY ba_code), 0) AS peak_factor
+FROM revised WHERE data_type = 'demand' GROUP BY ba_code, hour_of_day
+"""
+
 STREAM_RESPONSE_INTAKE = f"""
 SELECT feed, fetched_at::date AS fetch_date,
        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'

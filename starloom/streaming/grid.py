@@ -1,4 +1,4 @@
-"""Streaming load of grid readings into a current table, where revisions replace older values."""
+"""Streaming loads of grid readings into current tables, where revisions replace older values."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom import files
 from starloom.domains.energy.readings import READING_KEY, latest_values, type_readings
+from starloom.domains.energy.upkeep import GridAggregates
 from starloom.operators.joins import lookup
 from starloom.sources.changelog import ChangeLogTable
 from starloom.streaming.sinks import start_updates, upsert_batch
@@ -58,3 +59,15 @@ def start_grid_upsert(
     """Start the load. The table is its only state, so a revision counts however late it comes."""
     table = current_readings(readings.sparkSession, output)
     return start_updates(readings, partial(merge_readings, table), output, interval)
+
+
+def start_grid_aggregates(
+    readings: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep daily generation and hourly demand current, taking back what revisions replace."""
+    aggregates = GridAggregates(readings.sparkSession, output)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        aggregates.merge(str(batch_id), batch)
+
+    return start_updates(readings, merge, output, interval)

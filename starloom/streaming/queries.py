@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.domains.energy.upkeep import GridAggregates
 from starloom.session import scratch_path
 from starloom.sources.extracts import EXTRACTS_AS_OF, stream_extract
 from starloom.streaming import grid, intake, monitors, watchdog
@@ -74,6 +75,21 @@ def stream_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.current_readings(spark, output).current()
 
 
+def _grid_aggregates(spark: SparkSession, data_dir: str) -> GridAggregates:
+    output = _catch_up(spark, data_dir, "grid_readings", grid.start_grid_aggregates)
+    return GridAggregates(spark, output)
+
+
+def stream_daily_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation per authority, day and fuel category, kept current as readings are revised."""
+    return _grid_aggregates(spark, data_dir).daily_generation.report()
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each authority's demand by hour of the day, kept current as readings are revised."""
+    return _grid_aggregates(spark, data_dir).hourly_demand.report()
+
+
 def stream_response_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filed and quarantined responses, counted per feed, day and outcome."""
     output = _catch_up(spark, data_dir, "api_responses", intake.start_intake)

@@ -1,7 +1,9 @@
 """Aggregates that are kept current: corrections, retractions, stops and repeats."""
 
+import random
+from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -11,7 +13,10 @@ from starloom.domains.awards.spending import (
     spending_report,
     update_spending,
 )
-from starloom.plans.aggregates import MaintainedAggregate
+from starloom.domains.energy.upkeep import GridAggregates
+from starloom.domains.prescriptions.upkeep import update_prescriber_years
+from starloom.plans.aggregates import Aggregate, MaintainedAggregate
+from starloom.sources import key_index
 from starloom.sources.changelog import ChangeLogTable
 from tests.compare import rows_of
 
@@ -43,6 +48,16 @@ AT_THE_END = [
     ("Y", 2020, 40, 2, None),
     ("Z", 2020, 1, 1, None),
 ]
+PRICES = Aggregate(
+    schema="item int, seq int, shop string, cents int",
+    key="item",
+    order=["seq"],
+    groups=["shop"],
+    condition="shop IS DISTINCT FROM 'closed'",
+    sums=["cents"],
+    extremes=["cents"],
+)
+PRICE_FIGURES = ("shop", "row_count", "sum_cents", "min_cents", "max_cents")
 
 
 @pytest.fixture
@@ -94,3 +109,109 @@ def test_sums_that_cannot_be_taken_back_exactly_are_refused(spark, tmp_path):
     inexact = AGENCY_SPENDING.schema.replace("decimal(18,2)", "double")
     with pytest.raises(TypeError, match="exactly"):
         MaintainedAggregate(spark, tmp_path, replace(AGENCY_SPENDING, schema=inexact))
+
+
+def rebuilt_prices(rows):
+    latest = {item: rest for item, _, *rest in sorted(rows, key=lambda row: row[1])}
+    shops = defaultdict(list)
+    for shop, cents in latest.values():
+        shops[shop].append(cents)
+    shops.pop("closed", None)
+    for shop, prices in shops.items():
+        known = [cents for cents in prices if cents is not None]
+        yield shop, len(prices), sum(known), min(known, default=None), max(known, default=None)
+
+
+def test_extremes_equal_a_rebuild_after_every_batch_in_any_order(spark, table, tmp_path):
+    draw, shops = random.Random(3), [None, "closed", *"abcdefgh"]
+    rows = [
+        (draw.randrange(30), seq, draw.choice(shops), draw.choice([None, *range(-4, 5)]))
+        for seq in draw.sample(range(90), 90)
+    ]
+    stored = MaintainedAggregate(spark, tmp_path, PRICES)
+    for start, end in [(0, 0), (0, 30), (30, 60), (50, 90)]:
+        stored.merge(str(end), table(PRICES.schema, rows[start:end]))
+        assert set(rows_of(stored.current(), *PRICE_FIGURES)) == set(rebuilt_prices(rows[:end]))
+
+
+def test_only_a_group_that_loses_an_extreme_is_read_again(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "RANGE_ROWS", 32)
+    stored = MaintainedAggregate(spark, tmp_path, PRICES)
+    stored.merge("stock", table(PRICES.schema, [(n, 0, str(n // 4), n % 4) for n in range(128)]))
+    read, current = [], stored.members.current
+
+    def recorded(**options):
+        read.append(current(**options))
+        return read[-1]
+
+    monkeypatch.setattr(stored.members, "current", recorded)
+    stored.merge("wider", table(PRICES.schema, [(1, 1, "0", 2), (7, 1, "1", 9)]))
+    assert not read
+    stored.merge("narrower", table(PRICES.schema, [(3, 2, "0", 1)]))
+    ranges = {name.split("/")[-2] for name in read[0].inputFiles() if "key_range=" in name}
+    assert len(read) == len(ranges) == 1
+    assert rows_of(stored.totals.last_changes(), *PRICE_FIGURES) == [("0", 4, 5, 0, 2)]
+
+
+def test_revised_readings_move_totals_peaks_and_shares_across_a_stop(
+    spark, extract, tmp_path, monkeypatch
+):
+    def fetched(day, *readings):
+        names = ("data_type", "fueltype", "period_text", "value_text")
+        records = [dict(zip(names, reading, strict=True)) for reading in readings]
+        return extract("grid_readings", records, ba_code="A", fetched_at=datetime(2025, 6, day))
+
+    first = fetched(
+        3,
+        ("generation", "SUN", "2025-06-01T10", "30"),
+        ("generation", "WND", "2025-06-01T10", "900.5"),
+        ("generation", "COL", "2025-06-01T10", "60"),
+        ("demand", None, "2025-06-01T10", "500"),
+        ("demand", None, "2025-06-02T10", "200"),
+        ("demand", None, "2025-06-01T11", "50"),
+        ("forecast", None, "2025-06-01T11", "7"),
+    )
+    revised = fetched(
+        4,
+        ("generation", "WND", "2025-06-01T10", "10"),
+        ("generation", "WND", "2025-06-01T10", "9"),
+        ("generation", "COL", "2025-06-01T10", "1e30"),
+        ("demand", None, "2025-06-01T10", "100"),
+        ("demand", None, "2025-06-01T11", "n/a"),
+    )
+    stopped = GridAggregates(spark, tmp_path)
+    stopped.merge("0", first)
+
+    def stop(commit):
+        raise InterruptedError
+
+    monkeypatch.setattr(stopped.hourly_demand.totals, "_publish", stop)
+    with pytest.raises(InterruptedError):
+        stopped.merge("1", revised)
+
+    stored = GridAggregates(spark, tmp_path)
+    stored.merge("1", revised)
+    assert rows_of(stored.daily_generation.report()) == [
+        ("A", date(2025, 6, 1), "Fossil", 1, 60, 60, 60, 60),
+        ("A", date(2025, 6, 1), "Renewable", 2, 40, 10, 30, 40),
+    ]
+    assert rows_of(stored.hourly_demand.report()) == [
+        ("A", 10, 2, 150, 100, 200, 1.5),
+        ("A", 11, 1, 50, 50, 50, 0.5),
+    ]
+
+
+def test_a_supplement_revises_its_year_and_the_next_and_keeps_a_drugs_class(extract, tmp_path):
+    names = ("npi", "data_year", "brand_name", "generic_name", "total_claims")
+    landed = [
+        ("1", 2020, "Calm", "aspirin", 30),
+        ("1", 2021, "Dull", "morphine", 10),
+        ("2", 2021, "Dull", "morphine", 5),
+        ("1", 2020, "Dull", "aspirin", 10),
+    ]
+    lines = extract("prescriptions", [dict(zip(names, line, strict=True)) for line in landed])
+    update_prescriber_years(lines.where("line_seq < 4"), tmp_path)
+    written = update_prescriber_years(lines, tmp_path).totals.last_changes()
+    columns = ("npi", "data_year", "unique_drugs", "opioid_rate", "opioid_rate_change")
+    assert rows_of(written, *columns) == [("1", 2020, 2, 25, None), ("1", 2021, 1, 100, 75)]
+    assert update_prescriber_years(lines, tmp_path).totals.head.version == 3
