@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starloom import files
+from starloom.functions.expressions import literal, quoted
 from starloom.sources.csv_ranges import split_records
 
 FileFormat = Literal["parquet", "csv", "json"]
@@ -43,12 +44,35 @@ def read_files(
 ) -> DataFrame:
     """Read a file or folder. CSV without a schema gives text columns named by its header.
 
-    Quoted CSV values may span lines, so each CSV file is one task. ``read_csv`` suits large
-    files from elsewhere.
+    Quoted CSV values may span lines, so each CSV file is one task. ``read_written_csv`` suits large
+    files of this library, and ``read_csv`` those from elsewhere.
     """
     return spark.read.load(str(path), file_format, schema, **READ_OPTIONS[file_format] | options)
 
 
+def has_line_break(schema: StructType) -> str:
+    """Return the SQL condition that a row takes more than one line as CSV."""
+    texts = [quoted(field.name) for field in schema if isinstance(field.dataType, StringType)]
+    values = [*texts, literal("".join(schema.names))]
+    return " OR ".join(rf"contains({value}, '\{end}')" for value in values for end in "nr")
+
+
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool
+) -> DataFrame:
+    """Read CSV that was written with ``WRITE_OPTIONS``, with several tasks for each large file.
+
+    ``multi_line`` tells whether any row ``has_line_break``. Large files with such rows are split by
+    the parity of their quotes, which starts work at once. In partition folders, they are not split.
+    As everywhere in Spark's CSV, empty text comes back as null.
+    """
+    rows = read_files(spark, path, "csv", schema, multiLine=str(multi_line).lower())
+    if not multi_line or any("=" in name for name in files.list_names(spark, path)):
+        return rows
+    split = _read_in_ranges(spark, path, schema, {})
+    return rows if split is None else split
+
+
 def read_csv(
     spark: SparkSession, path: str, multi_line: bool | None = None, **options: str
 ) -> DataFrame:
@@ -69,11 +93,8 @@ def read_csv(
 
     separator = options.get("sep", ",")
     is_plain = options.keys() <= {"sep"} and len(separator.encode()) == len(lines.columns) == 1
-    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if is_plain and files.largest_file_bytes(spark, path) > range_bytes:
-        if (records := split_records(spark, path, range_bytes, separator)) is not None:
-            fields = F.from_csv("record", rows.schema.toDDL(), _CSV | options)
-            return records.select(F.inline(F.array(fields)))
+    if is_plain and (split := _read_in_ranges(spark, path, rows.schema, options)) is not None:
+        return split
     tasks = spark.sparkContext.defaultParallelism
     return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
@@ -89,3 +110,16 @@ def split_tab_separated(lines: DataFrame, line: str, fields: Sequence[str]) -> D
         field: F.nullif(F.get(line, index), F.lit(TSV_NULL)) for index, field in enumerate(fields)
     }
     return cells.withColumns(values).drop(line)
+
+
+def _read_in_ranges(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame | None:
+    """Parse CSV range by range. Returns ``None`` if no file is large, or one is not standard."""
+    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if files.largest_file_bytes(spark, path) <= range_bytes:
+        return None
+    records = split_records(spark, path, range_bytes, options.get("sep", ","))
+    if records is None:
+        return None
+    return records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), _CSV | options))))

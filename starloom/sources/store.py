@@ -15,10 +15,16 @@ from pyspark.sql.types import StructType
 from starloom import files
 from starloom.functions.expressions import named, quoted
 from starloom.session import run_together
-from starloom.sources.formats import WRITE_OPTIONS, FileFormat, read_files
+from starloom.sources.formats import (
+    WRITE_OPTIONS,
+    FileFormat,
+    has_line_break,
+    read_files,
+    read_written_csv,
+)
 
 VALID_NAME = re.compile(r"[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*")
-# Written into a table's folder after its data. It holds the format and the schema.
+# Written into a table's folder after its data. It holds all that is needed to read the table.
 LAYOUT_FILE = "_layout.json"
 # No file of a table is larger than this, unless a single row is.
 MAX_FILE_BYTES = 1 << 30
@@ -67,7 +73,10 @@ class TableStore:
             raise FileNotFoundError(f"There is no complete table {name} in {self.root}.")
         layout = files.read_json(self.spark, files.join(folder, LAYOUT_FILE))
         schema = StructType.fromJson(layout["schema"])
-        table = read_files(self.spark, folder, layout["format"], schema)
+        if layout["format"] == "csv":
+            table = read_written_csv(self.spark, folder, schema, layout.get("multi_line", True))
+        else:
+            table = read_files(self.spark, folder, layout["format"], schema)
         return table if table.columns == schema.names else table.select(*map(quoted, schema.names))
 
     def write(
@@ -89,14 +98,18 @@ class TableStore:
             table.write.options(**settings).save(folder, file_format, partitionBy=partition_by)
 
         written, file_rows = Observation(), MAX_FILE_BYTES // rows._jdf.schema().defaultSize() or 1
+        figures = {"rows": "count(*)"}
+        # Line by line, Spark would take a blank value that stands alone for an empty line.
+        if file_format == "csv" and len(rows.columns) - len(partition_by) > 1:
+            figures["multi_line"] = f"count_if({has_line_break(rows.schema)}) > 0"
         with self._replacing(name) as folder:
-            save(rows.observe(written, *named(rows="count(*)")), folder, file_rows)
+            save(rows.observe(written, *named(**figures)), folder, file_rows)
             while file_rows > 1 and self._has_oversized_file(folder):
                 with self._set_aside(folder) as attempt:
                     stored = read_files(self.spark, attempt, file_format, rows.schema)
                     file_rows = _fitting_rows(stored)
                     save(stored, folder, file_rows)
-            layout = {"format": file_format, "schema": rows.schema.jsonValue()}
+            layout = {"format": file_format, "schema": rows.schema.jsonValue(), **written.get}
             files.publish_json(self.spark, files.join(folder, LAYOUT_FILE), layout)
         self._row_counts[name] = written.get["rows"]
         return self._row_counts[name]

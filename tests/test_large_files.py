@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 
+from starloom.functions.expressions import literal
 from starloom.sources import formats
 from starloom.sources.checksums import file_checksums
 from starloom.sources.csv_ranges import split_records
@@ -82,3 +83,35 @@ def test_a_file_that_cannot_be_split_is_still_read(spark, tmp_path, tiny_limits,
     rows = write_csv(tmp_path / "1.csv", 1)
     monkeypatch.setattr(formats, "split_records", lambda *_: None)
     assert read_csv(spark, tmp_path, multi_line=True).count() == len(rows)
+
+
+@pytest.mark.parametrize("line_break", ["", "\n", "\r", "\r\n"], ids=["none", "LF", "CR", "CRLF"])
+def test_a_stored_csv_file_is_read_by_several_tasks(spark, tmp_path, tiny_limits, line_break):
+    texts = literal([None, "", " a ", 'say "hi", \\', "#é😀", f'1,"x"{line_break}2,y{line_break}'])
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        f"{texts}[int(id % 6)] AS `some text`",
+        "id",
+        "CAST(nullif(id, 7) / 4 AS decimal(18, 2)) AS amount",
+        "date_add(DATE'2025-01-01', int(id)) AS day",
+        "TIMESTAMP_NTZ'2025-03-09 02:30:00.000001' AS moment",
+    )
+    store = TableStore(spark, tmp_path)
+    store.write("notes", rows, "csv")
+    stored = store["notes"]
+    assert stored.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert stored.dtypes == rows.dtypes
+    by_one_task = read_files(spark, store.folder("notes"), "csv", rows.schema)
+    assert rows_of(stored) == rows_of(by_one_task) == rows_of(rows.replace("", None))
+
+
+def test_a_stored_csv_column_keeps_its_blank_values(spark, table, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.write("notes", table("text string", [(" ",), ("a",)]), "csv")
+    assert rows_of(store["notes"]) == [(" ",), ("a",)]
+
+
+def test_stored_csv_in_partition_folders_keeps_its_line_breaks(spark, tmp_path, tiny_limits):
+    rows = spark.range(2000, numPartitions=1).selectExpr("id % 2 AS part", r"id || '\n' AS text")
+    store = TableStore(spark, tmp_path)
+    store.write("notes", rows, "csv", partition_by=["part"])
+    assert rows_of(store["notes"]) == rows_of(rows)
