@@ -164,6 +164,11 @@ class ChangeLogTable:
             written = self._write(changes, expected_rows or 0)
         self._publish(replace(written, label=label, counts=dict(counts()), progress=progress or {}))
 
+    def forget(self, is_expired: Callable[[str], bool]) -> None:
+        """Take whole partitions out of the table, unread. The next commit makes that count."""
+        live = {part: sets for part, sets in self.head.live.items() if not is_expired(part)}
+        self.head = replace(self.head, live=live)
+
     def commit_series(self, series: Sequence[tuple[Commit, DataFrame]]) -> None:
         """Commit change sets in order, each with the label, counts and progress of its ``Commit``.
 

@@ -2,16 +2,16 @@
 
 The ids of counted events lie in a table by the hour of the event, behind a key index. A batch asks
 only the hours that it has events of, so its cost does not grow with the age of the stream, and an
-event or a copy is told apart however late it comes.
+event or a copy is told apart however late it comes. If lateness is limited, only the hours within
+that limit are kept, and the table stays the same size for as long as the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import files
@@ -48,6 +48,7 @@ def start_folding(
     ``fold`` must commit under that label. The ids are committed after it, so a batch that is run
     again after a stop gets the same events and skips what it has committed. With ``max_lateness``,
     such as "6 hours", events are ignored that are so much older than one of an earlier batch.
+    Their ids are forgotten, so that horizon stays in force also after a restart with another limit.
     """
     counted = counted_events(events.sparkSession, output)
 
@@ -55,9 +56,8 @@ def start_folding(
         label, progress = str(batch_id), dict(counted.head.progress)
         if label == counted.head.label:
             return
-        if max_lateness and progress:
-            clock = literal(from_epoch_micros(progress["clock"]))
-            batch = batch.where(f"event_time >= {clock} - INTERVAL {literal(max_lateness)}")
+        if "horizon" in progress:
+            batch = _since(batch, progress["horizon"])
         with scratch_scope(counted.spark):
             arrived = counted.meet(batch.distinct())
             if not arrived.size:
@@ -67,8 +67,11 @@ def start_folding(
                 fresh = stage(fresh.join(arrived.stored, list(EVENT_KEY), "left_anti"))
             fold(fresh, label)
             if max_lateness:
-                latest = arrived.rows.select(F.max(epoch_micros("event_time"))).first()[0]
-                progress["clock"] = max(latest, progress.get("clock", latest))
+                limit = named(horizon=f"max(event_time) - INTERVAL {literal(max_lateness)}")
+                horizon = arrived.rows.select(*limit).select(epoch_micros("horizon")).first()[0]
+                horizon = progress["horizon"] = max(horizon, progress.get("horizon", horizon))
+                fresh = _since(fresh, horizon)
+                counted.forget(lambda hour: _end_of(hour) <= from_epoch_micros(horizon))
             counted.commit(label, fresh, progress=progress, expected_rows=arrived.size)
 
     return start_updates(events, handle, output, interval)
@@ -78,3 +81,11 @@ def merged(table: ChangeLogTable, partials: Incoming, **merges: str) -> DataFram
     """Merge the partial aggregates of a batch with the stored ones of the same keys."""
     both = partials.rows.unionByName(partials.stored.select(*partials.rows.columns))
     return both.groupBy(*table.keys).agg(*named(**merges))
+
+
+def _since(events: DataFrame, micros: int) -> DataFrame:
+    return events.where(f"event_time >= {literal(from_epoch_micros(micros))}")
+
+
+def _end_of(hour: str) -> datetime:
+    return datetime.strptime(hour, "%Y-%m-%d-%H") + timedelta(hours=1)

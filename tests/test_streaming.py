@@ -10,7 +10,7 @@ from starloom.operators.selection import stack
 from starloom.sources import changelog
 from starloom.sources.changelog import ChangeLogTable
 from starloom.sources.extracts import read_extract, stream_extract
-from starloom.streaming import duckdb_sql, grid, intake, monitors
+from starloom.streaming import duckdb_sql, folding, grid, intake, monitors
 from tests.compare import assert_matches_sql, rows_of
 
 UPSERTS = {
@@ -45,8 +45,8 @@ def test_a_stream_that_crashes_after_a_commit_loses_and_doubles_nothing(
     first, second, third = read_extract(spark, data_dir, extract).randomSplit([1.0] * 3, seed=1)
     commit = ChangeLogTable.commit
 
-    def commit_and_crash(*arguments):
-        commit(*arguments)
+    def commit_and_crash(*arguments, **options):
+        commit(*arguments, **options)
         raise InterruptedError
 
     monkeypatch.setattr(changelog, "MAX_CHANGE_SETS", 3)
@@ -100,6 +100,24 @@ def test_late_requests_count_unless_lateness_is_limited(
     ]
 
 
+def test_limited_lateness_keeps_only_recent_ids_and_counts_no_copy(
+    spark, extract, deliver, tmp_path
+):
+    def log(*moments):
+        times = [datetime(2025, 6, *moment) for moment in moments]
+        events = [{"event_id": int(f"{time:%d%H%M}"), "event_time": time} for time in times]
+        return extract("service_log", events, kind="request", service_name="s")
+
+    for day in (1, 2):
+        events = log((day, 0, 0), (day, 11, 30), (day, 12, 30))
+        deliver("service_log", events, monitors.start_sli_windows, max_lateness="1 hour")
+        counted = folding.counted_events(spark, tmp_path / "out")
+        assert set(counted.head.live) == {f"2025-06-0{day}-11", f"2025-06-0{day}-12"}
+    deliver("service_log", log((1, 12, 30), (2, 11, 30), (2, 11, 40)), monitors.start_sli_windows)
+    windows = monitors.sli_windows(spark, tmp_path / "out").current()
+    assert rows_of(windows, "requests") == [(1,)] * 7
+
+
 def test_a_very_late_batch_reads_only_its_own_hour_and_merges_into_its_sketch(
     spark, extract, deliver, tmp_path
 ):
