@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.llm.batches import MIB, as_struct, limit_arrow_batches, text_blocks, text_function
 from starloom.llm.distribution import Buckets, broadcast_if_small, releasing_shuffles
+from starloom.llm.routing import routed
 from starloom.llm.segments import (
     as_lists,
     as_strings,
@@ -98,9 +99,12 @@ def repeated_spans(
     limit_arrow_batches(docs.sparkSession)
     buckets = Buckets.for_texts(texts, BUCKET_BYTES)
     # The sort makes a task that is run again form the same blocks.
-    windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
+    windows = routed(
+        texts.sortWithinPartitions("doc_id", "text"),
         partial(_deal_windows, window, buckets.count, block_bytes),
-        "bucket bigint, hashes array<bigint>, places binary",
+        "hashes array<bigint>, places binary",
+        {"hashes": np.dtype(np.int64), "places": PLACE},
+        buckets,
     )
     steps = partial(text_blocks, block_bytes=COUNT_STEP_BLOCKS * block_bytes, column="places")
 
@@ -110,7 +114,7 @@ def repeated_spans(
     def merge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _merge_repeats(steps(bucket), window)
 
-    repeats = buckets.group(windows).applyInArrow(count, "bucket bigint, places binary")
+    repeats = buckets.group(windows).applyInArrow(count, "bucket int, places binary")
     return buckets.group(repeats).applyInArrow(merge, f"doc_id bigint, spans {SPANS}")
 
 
@@ -163,7 +167,7 @@ def _deal(routes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.
     targets = ((routes >> 24) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
-    return targets[order[bounds[:-1]]].astype(np.int64), order, bounds
+    return targets[order[bounds[:-1]]].astype(np.int32), order, bounds
 
 
 def _document_routes(places: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import named
 from starloom.llm.batches import MIB, limit_arrow_batches, text_blocks
 from starloom.llm.distribution import MAX_TASKS, Buckets, releasing_shuffles
+from starloom.llm.routing import BYTE, routed
 from starloom.llm.segments import as_binaries, bounds_of, flat_bytes, pack, run_bounds, unpack
 from starloom.llm.words import coded, is_one_of, split_words
 from starloom.operators.selection import stack
@@ -78,11 +79,11 @@ def count_phrases(
 
     passes = []
     for cut in vertical_partitions(texts, max_words, group_suffixes):
-        leaves = texts.mapInArrow(
-            partial(_deal_suffixes, cut, max_words), "bucket int, leaves binary, symbols binary"
-        )
         tasks = max(spark.sparkContext.defaultParallelism, cut.n_groups // GROUPS_PER_TASK)
-        groups = Buckets(cut.n_groups, min(tasks, MAX_TASKS)).group(leaves)
+        buckets = Buckets(cut.n_groups, min(tasks, MAX_TASKS))
+        deal, layout = partial(_deal_suffixes, cut, max_words), {"leaves": LEAF, "symbols": BYTE}
+        leaves = routed(texts, deal, "leaves binary, symbols binary", layout, buckets)
+        groups = buckets.group(leaves)
         with releasing_shuffles(spark):
             passes.append(stage(groups.applyInArrow(build, "path string, depth int, total bigint")))
     nodes = stack(passes).groupBy("path", "depth").agg(*named(count="sum(total)"))

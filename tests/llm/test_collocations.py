@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starloom.llm import suffix_trees
+from starloom.llm import routing, suffix_trees
 from starloom.llm.collocations import mine_collocations, score_phrases
 from starloom.llm.segments import unpack
 from starloom.llm.suffix_trees import count_phrases, pack_bins
@@ -136,3 +136,14 @@ def test_a_very_long_text_is_counted_to_its_end(table):
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", ""), ("en", "...")]])
 def test_no_words_give_no_rows(table, rows):
     assert mine_collocations(table(DOCS, rows)).count() == 0
+
+
+def test_suffixes_that_go_through_relays_give_the_same_counts(table, skewed, monkeypatch):
+    monkeypatch.setattr(routing, "DIRECT_BUCKETS", 1)
+    counted = count_phrases(table(DOCS, skewed).repartition(6), 5, 3)
+    expected = [
+        (lang, " ".join(words), count)
+        for (lang, words), count in plain_counts(skewed, 5).items()
+        if count >= 3 or not words
+    ]
+    assert rows_of(counted, "lang", "phrase", "count") == sorted(expected)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starloom.llm import distribution, queries
+from starloom.llm import distribution, queries, routing
 from starloom.llm.substrings import (
     BASE,
     drop_repeats,
@@ -60,6 +60,14 @@ def test_long_runs_of_repeats_end_with_their_passage_or_document(texts, block_by
     assert covered == removed_places(rows, 8)
 
 
+def test_windows_that_go_through_relays_give_the_same_spans(texts, monkeypatch):
+    monkeypatch.setattr(routing, "DIRECT_BUCKETS", 1)
+    rows = [(n, prose(n, n, 3)) for n in range(80)]
+    spans = by_key(repeated_spans(texts(rows).repartition(3), 8, 300), "doc_id", "spans")
+    covered = {key: {at for span in found for at in range(*span)} for key, found in spans.items()}
+    assert covered and covered == removed_places(rows, 8)
+
+
 def test_many_rows_with_one_id_are_merged_step_by_step(texts):
     rows = [(1, "a b c"), *((2, f"{prose(n, 3 * n)} a b c") for n in range(40))]
     spans = by_key(repeated_spans(texts(rows), 3, block_bytes=1), "doc_id", "spans")
