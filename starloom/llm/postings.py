@@ -3,6 +3,10 @@
 A shard indexes all terms of some documents, which it numbers from 0. A term's postings are cut
 into blocks. A block holds document gaps and term frequencies as variable-length bytes, and beside
 it lie its last document and its greatest impact, which can be read without decompressing it.
+
+A shard depends on no other. Its impacts are those that its own mean document length gives, and are
+widened into bounds for the whole corpus when it is opened. So a corpus is indexed in one pass, and
+grows by new shards alone.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from starloom.llm.segments import (
 from starloom.llm.words import NOT_ALPHANUMERIC, Words, coded, split_words
 
 BLOCK_POSTINGS = 64
-SHARD = """terms array<string>, list_sizes array<int>, doc_ids array<bigint>, norms array<bigint>,
+SHARD = """terms array<string>, list_sizes array<int>, doc_ids array<bigint>, lengths array<int>,
     block_ends array<int>, block_maxima array<int>, block_sizes array<int>, data binary"""
 IMPACT_SCALE = 1_000_000
 
@@ -36,6 +40,11 @@ class CorpusSize(NamedTuple):
     docs: int
     terms: int
 
+    @classmethod
+    def of(cls, lengths: np.ndarray) -> CorpusSize:
+        """Measure documents by their numbers of terms."""
+        return cls(int(np.count_nonzero(lengths)), int(lengths.sum()))
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -58,16 +67,31 @@ class Bm25:
         return IMPACT_SCALE * scaled // (scaled + self.saturation_tenths * norms)
 
 
+def widened_bounds(maxima: np.ndarray, own_norms: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Turn the greatest impacts under ``own_norms`` into upper bounds under ``norms``.
+
+    An impact is ``IMPACT_SCALE / (1 + x)``, rounded down, where x is in proportion to the norm. So
+    no x shrinks by more than the norm that shrinks most.
+    """
+    shrinking = norms < own_norms
+    if not shrinking.any():
+        return maxima
+    factor = (norms[shrinking] / own_norms[shrinking]).min()
+    least_x = np.maximum(IMPACT_SCALE / (maxima + 1) - 1, 0)
+    return np.ceil(IMPACT_SCALE / (1 + factor * least_x)).astype(np.int64)
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Return the runs between ASCII characters other than letters and digits, A to Z lowered."""
     return split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
 
 
-def build_shard(docs: pa.RecordBatch, corpus: CorpusSize, scoring: Bm25) -> pa.RecordBatch:
+def build_shard(docs: pa.RecordBatch, scoring: Bm25) -> pa.RecordBatch:
     """Index a block of ``(doc_id, text)`` as one row of ``SHARD``."""
     vocabulary, codes, bounds = coded(split_terms(docs["text"]))
     terms, numbers, frequencies = _invert(codes, bounds)
-    norms = scoring.norms(np.diff(bounds), corpus)
+    lengths = np.diff(bounds)
+    norms = scoring.norms(lengths, CorpusSize.of(lengths))
     lists = run_bounds(terms)
     starts = np.flatnonzero((np.arange(len(terms)) - lists[terms]) % BLOCK_POSTINGS == 0)
     blocks = np.append(starts, len(terms))
@@ -80,7 +104,7 @@ def build_shard(docs: pa.RecordBatch, corpus: CorpusSize, scoring: Bm25) -> pa.R
         "terms": vocabulary,
         "list_sizes": np.diff(lists).astype(np.int32),
         "doc_ids": docs["doc_id"],
-        "norms": norms,
+        "lengths": lengths.astype(np.int32),
         "block_ends": numbers[blocks[1:] - 1],
         "block_maxima": maxima.astype(np.int32),
         "block_sizes": np.diff(value_bounds[2 * blocks]).astype(np.int32),
@@ -127,20 +151,22 @@ def decode_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Shard:
-    """One row of ``SHARD``, opened for searching. Terms and blocks go by their numbers."""
+    """One row of ``SHARD``, opened as part of a corpus. Terms and blocks go by their numbers."""
 
-    def __init__(self, row: pa.RecordBatch, scoring: Bm25):
+    def __init__(self, row: pa.RecordBatch, corpus: CorpusSize, scoring: Bm25):
         def numbers(column: str) -> np.ndarray:
             return row[column].flatten().to_numpy().astype(np.int64)
 
         self.terms, self.doc_ids = row["terms"].flatten(), numbers("doc_ids")
-        self.block_maxima = numbers("block_maxima")
+        lengths = numbers("lengths")
+        self._norms, self._scoring = scoring.norms(lengths, corpus), scoring
+        own_norms = scoring.norms(lengths, CorpusSize.of(lengths))
+        self.block_maxima = widened_bounds(numbers("block_maxima"), own_norms, self._norms)
         self.list_blocks = bounds_of(-(-numbers("list_sizes") // BLOCK_POSTINGS))
         self.list_maxima = np.maximum.reduceat(self.block_maxima, self.list_blocks[:-1])
         self._skips = owners_of(self.list_blocks) << 32 | numbers("block_ends")
         self._block_bounds = bounds_of(numbers("block_sizes"))
         self._data = np.frombuffer(row["data"][0].as_buffer(), np.uint8)
-        self._norms, self._scoring = numbers("norms"), scoring
 
     def seek(self, terms: np.ndarray, docs: np.ndarray | int) -> np.ndarray:
         """Return the block of a term that would hold a document, or the one after its last."""

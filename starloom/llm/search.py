@@ -8,9 +8,9 @@ the heaps of the tasks are shuffled, and merged into each query's best documents
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
-from starloom.llm.batches import MIB, ROW_BYTES, limit_arrow_batches, text_blocks, text_function
+from starloom.llm.batches import MIB, ROW_BYTES, limit_arrow_batches, text_blocks
 from starloom.llm.distribution import salted_join
 from starloom.llm.maxscore import TopK, search_shard
-from starloom.llm.postings import SHARD, Bm25, CorpusSize, Shard, build_shard, split_terms
+from starloom.llm.postings import SHARD, Bm25, CorpusSize, Shard, build_shard
 from starloom.llm.segments import list_bounds
 from starloom.llm.words import indexes_in
 from starloom.operators.ordering import with_running_values
@@ -56,10 +56,23 @@ class SearchIndex:
         store.write(name, self.shards.withColumn("settings", F.struct(*fields)), **SHARD_OPTIONS)
 
     @classmethod
-    def load(cls, store: TableStore, name: str) -> SearchIndex:
-        """Open an index that ``save`` wrote."""
+    def load(cls, store: TableStore, name: str, *more: str) -> SearchIndex:
+        """Open an index that ``save`` wrote, or several as one."""
         docs, terms, *scoring = store[name].select("settings.*").first() or (0, 0)
-        return cls(store[name].drop("settings"), CorpusSize(docs, terms), Bm25(*scoring))
+        index = cls(store[name].drop("settings"), CorpusSize(docs, terms), Bm25(*scoring))
+        return reduce(cls.union, (cls.load(store, other) for other in more), index)
+
+    def union(self, other: SearchIndex) -> SearchIndex:
+        """Return the index of both corpora, which ranks as if it had been built at once.
+
+        No shard is read or rewritten. Raises ``ValueError`` if the two differ in their scoring.
+        """
+        if not (self.corpus.docs and other.corpus.docs):
+            return self if self.corpus.docs else other
+        if self.scoring != other.scoring:
+            raise ValueError("Indexes with different scoring cannot be searched as one.")
+        corpus = CorpusSize(*map(sum, zip(self.corpus, other.corpus, strict=True)))
+        return SearchIndex(self.shards.unionByName(other.shards), corpus, self.scoring)
 
 
 def build_index(
@@ -73,14 +86,15 @@ def build_index(
     columns are ignored, and no rows give an empty index.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
-    length = text_function(lambda chunk: pa.array(split_terms(chunk).counts), "bigint")("text")
-    lengths = texts.select(length.alias("n"))
-    corpus = CorpusSize(*lengths.selectExpr("count_if(n > 0)", "zeroifnull(sum(n))").first())
+    limit_arrow_batches(docs.sparkSession)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (build_shard(block, corpus, scoring) for block in text_blocks(batches, shard_bytes))
+        return (build_shard(block, scoring) for block in text_blocks(batches, shard_bytes))
 
-    return SearchIndex(stage(texts.mapInArrow(index, SHARD), **SHARD_OPTIONS), corpus, scoring)
+    shards = stage(texts.mapInArrow(index, SHARD), **SHARD_OPTIONS)
+    lengths = shards.selectExpr("explode(lengths) AS n")
+    corpus = CorpusSize(*lengths.selectExpr("count_if(n > 0)", "zeroifnull(sum(n))").first())
+    return SearchIndex(shards, corpus, scoring)
 
 
 def search(
@@ -100,10 +114,10 @@ def search(
         raise ValueError("top must be at least 1.")
     limit_arrow_batches(items.sparkSession)
     queries = stage(weighted_queries(index, items))
-    heaps = []
+    open_shard, heaps = partial(Shard, corpus=index.corpus, scoring=index.scoring), []
     for part in _parts(queries, top, part_bytes):
         hits = index.shards.mapInArrow(
-            partial(_search_shards, part.toArrow().combine_chunks(), index.scoring, top),
+            partial(_search_shards, part.toArrow().combine_chunks(), open_shard, top),
             f"query {queries.schema['query'].dataType.simpleString()}, doc_id bigint, score bigint",
         )
         order = [F.desc("score"), "doc_id"]
@@ -151,7 +165,10 @@ def _parts(queries: DataFrame, top: int, part_bytes: int) -> Iterator[DataFrame]
 
 
 def _search_shards(
-    queries: pa.Table, scoring: Bm25, top: int, batches: Iterable[pa.RecordBatch]
+    queries: pa.Table,
+    open_shard: Callable[[pa.RecordBatch], Shard],
+    top: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Search the shards of a task. Each shard starts from the thresholds of those before it."""
     entries = queries["terms"].combine_chunks()
@@ -160,7 +177,7 @@ def _search_shards(
     weights, heaps = weights.to_numpy(), [TopK(top) for _ in spans]
     for batch in batches:
         for row in range(batch.num_rows):
-            shard = Shard(batch.slice(row, 1), scoring)
+            shard = open_shard(batch.slice(row, 1))
             numbers = indexes_in(terms, shard.terms).astype(np.int64)
             for span, heap in zip(spans, heaps, strict=True):
                 held = numbers[span] >= 0

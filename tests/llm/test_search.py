@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import postings
@@ -83,6 +83,32 @@ def test_a_saved_index_keeps_its_scoring(spark, table, texts, corpus, items, tmp
     assert Counter(rows_of(found)) == score_all(corpus, items, 3, 20, 75)
 
 
+def test_indexes_that_were_built_apart_rank_like_one(spark, table, texts, corpus, items, tmp_path):
+    by_length = sorted(corpus, key=lambda row: len(row[1] or ""))
+    parts = {"none": [], "short": by_length[:900], "long": by_length[900:]}
+    store = TableStore(spark, tmp_path)
+    for name, rows in parts.items():
+        build_index(texts(rows), Bm25(20, 75)).save(store, name)
+    index = SearchIndex.load(store, *parts)
+    found = search(index, table(ITEMS, items), top=3)
+    assert Counter(rows_of(found)) == score_all(corpus, items, 3, 20, 75)
+    with pytest.raises(ValueError, match="scoring"):
+        index.union(SearchIndex(index.shards, index.corpus, Bm25()))
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.text("ab ", max_size=60), max_size=9),
+    st.builds(CorpusSize, st.integers(1, 1000), st.integers(1, 10**5)),
+    st.builds(Bm25, st.integers(0, 30), st.integers(0, 100)),
+)
+def test_block_maxima_bound_the_impacts_in_any_corpus(rows, size, scoring):
+    docs = pa.record_batch({"doc_id": np.arange(len(rows) + 1), "text": [*rows, "a a b"]})
+    shard = Shard(build_shard(docs, scoring), size, scoring)
+    blocks, _, impacts = shard.decode(np.arange(len(shard.block_maxima)))
+    assert (impacts <= shard.block_maxima[blocks]).all()
+
+
 def test_very_long_documents_and_items_are_used_whole(table, texts):
     docs = [(1, prose(1, 1_000_000) + " needle"), (2, "hay"), (3, prose(3, 50))]
     items = [(1, "needle"), (2, prose(2, 20_000) + " hay")]
@@ -109,10 +135,10 @@ def test_list_bounds_and_block_maxima_each_save_decompression():
     texts = ["rare" + " common" * 9] * 5
     texts += [("x" if number % 50 else "rare") + " common" + " x" * 8 for number in range(9000)]
     docs = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
-    row = build_shard(docs, CorpusSize(len(texts), 10 * len(texts)), Bm25())
+    row, size = build_shard(docs, Bm25()), CorpusSize(len(texts), 10 * len(texts))
 
     def decoded_blocks(with_block_maxima):
-        shard, top, decoded = Shard(row, Bm25()), TopK(5), []
+        shard, top, decoded = Shard(row, size, Bm25()), TopK(5), []
         if not with_block_maxima:
             shard.block_maxima = np.repeat(shard.list_maxima, np.diff(shard.list_blocks))
         decode = shard.decode
