@@ -11,20 +11,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
 from starloom.llm.batches import arrow_struct, limit_arrow_batches, text_function
 from starloom.llm.boosting import Boosting, Calibration, Examples, Forest, best_threshold
 from starloom.llm.pii_candidates import (
+    FEATURE_PATTERNS,
     KINDS,
     TRIGGER,
     Span,
@@ -33,6 +34,7 @@ from starloom.llm.pii_candidates import (
     span_features,
 )
 from starloom.llm.segments import flat_bytes
+from starloom.sources.store import TableStore
 
 FINDING = "kind: string, start: int, end: int, probability: double, by_rule: boolean"
 # A missed span is as bad as so many needless redactions.
@@ -58,6 +60,29 @@ class SpanModel:
     calibration: Calibration
     thresholds: np.ndarray
 
+    def save(self, store: TableStore, name: str) -> None:
+        """Keep the model as a JSON document, so that later runs redact by the same decisions."""
+        parts = {"forest": asdict(self.forest), "calibration": asdict(self.calibration)}
+        document = {key: {k: v.tolist() for k, v in part.items()} for key, part in parts.items()}
+        thresholds = dict(zip(KINDS, self.thresholds.tolist(), strict=True))
+        document |= {"thresholds": thresholds, "features": FEATURE_PATTERNS}
+        store.write_document(name, document)
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> SpanModel:
+        """Open a model that ``save`` wrote. Raises ``ValueError`` if it learned other features."""
+        document = store.read_document(name)
+        if document is None:
+            raise FileNotFoundError(f"There is no model {name} in {store.root}.")
+        if document["features"] != FEATURE_PATTERNS:
+            raise ValueError(f"The model {name} was trained on other features. Train it again.")
+
+        def arrays(part: str) -> dict[str, np.ndarray]:
+            return {key: np.array(values) for key, values in document[part].items()}
+
+        thresholds = np.array([document["thresholds"][kind] for kind in KINDS])
+        return cls(Forest(**arrays("forest")), Calibration(**arrays("calibration")), thresholds)
+
     def find(self, texts: Mapping[int, str]) -> dict[int, list[Finding]]:
         """Return the findings of some numbered texts, sorted by kind and position."""
         accepted = defaultdict(list)
@@ -131,16 +156,33 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Null and empty texts have no findings. Repeated rows and rows without an id each get their row.
     Texts are scanned whole, other columns are ignored, and no rows give no rows.
     """
-    list_type = pa.list_(arrow_struct(f"struct<{FINDING}>"))
+    return docs.select("doc_id", *named(findings=_findings(model)))
 
-    def find(texts: pa.Array) -> pa.Array:
-        lists = [[] for _ in range(len(texts))]
-        for row, findings in model.find(_suspects(texts)).items():
-            lists[row] = [(KINDS[span.kind], *span[1:], *rest) for span, *rest in findings]
-        return pa.array(lists, list_type)
 
-    findings = text_function(find, f"array<struct<{FINDING}>>")("text")
-    return docs.select("doc_id", *named(findings=findings))
+def redaction_accuracy(labelled: DataFrame, model: SpanModel) -> DataFrame:
+    """Measure a model on all rows of ``text`` and ``spans``, with one row for each kind.
+
+    ``recall`` is the share of the ``labelled`` spans that lie wholly in a finding of any kind, and
+    ``rule_recall`` that which the rules alone reach. ``precision`` is the share of the ``found``
+    spans that overlap a labelled one. A share of no spans is null. Null spans are none, repeated
+    rows count again, other columns are ignored, and no rows give no rows.
+    """
+    holds = "f.start <= s.start AND s.end <= f.end"
+    labels = f"""transform(spans, s -> struct(s.kind AS kind,
+        exists(findings, f -> {holds}) AS caught,
+        exists(findings, f -> f.by_rule AND {holds}) AS by_rule, boolean(NULL) AS deserved))"""
+    finds = """transform(findings, f -> struct(f.kind AS kind,
+        boolean(NULL) AS caught, boolean(NULL) AS by_rule,
+        exists(spans, s -> f.start < s.end AND s.start < f.end) AS deserved))"""
+    scanned = labelled.select(*named(spans="ifnull(spans, array())", findings=_findings(model)))
+    figures = named(
+        labelled="count(caught)",
+        found="count(deserved)",
+        recall="avg(int(caught))",
+        rule_recall="avg(int(by_rule))",
+        precision="avg(int(deserved))",
+    )
+    return scanned.selectExpr(f"inline(concat({labels}, {finds}))").groupBy("kind").agg(*figures)
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -163,6 +205,19 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _findings(model: SpanModel) -> Column:
+    """Return the findings in column ``text``."""
+    list_type = pa.list_(arrow_struct(f"struct<{FINDING}>"))
+
+    def find(texts: pa.Array) -> pa.Array:
+        lists = [[] for _ in range(len(texts))]
+        for row, findings in model.find(_suspects(texts)).items():
+            lists[row] = [(KINDS[span.kind], *span[1:], *rest) for span, *rest in findings]
+        return pa.array(lists, list_type)
+
+    return text_function(find, f"array<struct<{FINDING}>>")("text")
+
+
 def _suspects(texts: pa.Array) -> dict[int, str]:
     """Return the texts in which anything could be found, by their row."""
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER))

@@ -102,6 +102,8 @@ AFTER_FLAGS = {
     "before_number": r"^ \(?\d",
     "before_unit": rf"(?i)^ ?({'|'.join(UNITS)})(\PL|$)",
 }
+# The patterns in the order of their features. A stored model is valid only with the same ones.
+FEATURE_PATTERNS = [*(FORMAT_COUNTS | FORMAT_FLAGS | BEFORE_FLAGS | AFTER_FLAGS).values()]
 
 
 class Span(NamedTuple):

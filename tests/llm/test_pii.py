@@ -16,9 +16,16 @@ from hypothesis import strategies as st
 
 from starloom.llm import queries
 from starloom.llm.boosting import Boosting, Calibration, Examples, best_threshold
-from starloom.llm.pii import find_personal_data, redact, train_span_model
+from starloom.llm.pii import (
+    SpanModel,
+    find_personal_data,
+    redact,
+    redaction_accuracy,
+    train_span_model,
+)
 from starloom.llm.pii_candidates import KINDS, TRIGGER, candidate_spans, rule_spans
 from starloom.llm.pii_examples import LABELLED, Planter, planted_examples
+from starloom.sources.store import TableStore
 from tests.compare import by_key, rows_of
 from tests.llm.made_up import ODD_TEXTS, prose
 
@@ -161,3 +168,30 @@ def test_calibration_pools_falling_rates_and_thresholds_follow_the_cost():
     assert calibration(np.array([-9, 0, 1, 2, 9])) == pytest.approx([0, 0.4, 0.4, 0.7, 1])
     assert best_threshold(calibration(scores), examples, miss_cost=4) == pytest.approx(0.2)
     assert best_threshold(calibration(scores), examples, miss_cost=1) == pytest.approx(0.5)
+
+
+def test_a_saved_model_decides_alike_and_one_of_other_features_is_refused(spark, model, tmp_path):
+    store, text = TableStore(spark, tmp_path), "Write to ann [at] example [dot] org or b@c.de"
+    model.save(store, "model")
+    found = SpanModel.load(store, "model").find({0: text})
+    assert found == model.find({0: text}) and [f.by_rule for f in found[0]] == [False, True]
+    store.write_document("old", store.read_document("model") | {"features": ["."]})
+    with pytest.raises(ValueError, match="other features"):
+        SpanModel.load(store, "old")
+    with pytest.raises(FileNotFoundError):
+        SpanModel.load(store, "absent")
+
+
+def test_accuracy_tells_what_the_model_adds_to_the_rules(table, model):
+    rows = [
+        ("a@b.de", [("email", 0, 6)]),
+        ("Write to ann [at] example [dot] org", [("email", 9, 35)]),
+        *[("c@d.de", None)] * 2,
+        ("five five five", [("phone", 0, 14)]),
+        (None, None),
+    ]
+    assert rows_of(redaction_accuracy(table(LABELLED, rows), model)) == [
+        ("email", 2, 4, 1, 0.5, 0.5),
+        ("phone", 1, 0, 0, 0, None),
+    ]
+    assert redaction_accuracy(table(LABELLED, []), model).isEmpty()
