@@ -7,29 +7,29 @@ with A to Z lower-cased. The patterns are all windows of consecutive words in th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import named
-from starloom.llm.batches import MIB, ROW_BYTES, as_struct, text_function
+from starloom.llm.batches import MIB, ROW_BYTES, as_struct, limit_arrow_batches, text_function
+from starloom.llm.distribution import broadcast_if_small
+from starloom.llm.pattern_sieve import (
+    block_words,
+    patterns_by_length,
+    run_hashes,
+    search_distributed,
+    search_words,
+    skip_through,
+)
 from starloom.llm.segments import as_lists, expand_ranges, run_bounds
-from starloom.llm.spans import SPANS, covered_words, merge_spans, union_of_spans
-from starloom.llm.words import NOT_ALPHANUMERIC, Words, coded, indexes_in, split_words
-from starloom.operators.selection import stack
-from starloom.session import stage
+from starloom.llm.spans import SPANS, covered_words, merge_spans
+from starloom.llm.words import coded, indexes_in
 
 WINDOW_WORDS = 10
-# The most benchmark text whose tables are sent to the tasks at once.
+# The most benchmark text whose patterns are sent to every task.
 PART_BYTES = 16 * MIB
-MAX_BLOCK_WORDS = 3
-# A chunk is searched by one cursor for every so many words, and all cursors step together.
-LANE_WORDS = 256
-HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MATCHES = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
 
 
@@ -46,15 +46,18 @@ def find_contamination(
     not listed. Repeated documents and those without an id each get their row. Texts are searched
     whole, other columns are ignored, and an empty benchmark hits nothing.
 
-    A benchmark of up to ``part_bytes`` needs one scan and no shuffle. A larger one is searched in
-    parts of that size, with a scan for each, and only the findings are shuffled.
+    The texts are scanned once. The patterns of a benchmark of up to ``part_bytes`` go to every
+    task, and nothing is shuffled. Those of a larger one stay distributed, and the windows that pass
+    a sieve of bounded size are shuffled to them.
     """
-    findings = []
-    for search, is_last in _searches(benchmark, window, part_bytes):
-        rows = docs.select("doc_id", *named(text_hash="xxhash64(text)", matches=search))
-        rows = rows.select("doc_id", "text_hash", "matches.*")
-        findings.append(rows if is_last else stage(rows))
-    found = findings[0] if len(findings) == 1 else _combine(findings)
+    items, size = _measured(benchmark)
+    if size <= part_bytes:
+        found = docs.select("doc_id", *named(matches=_search(items, window)))
+        found = found.select("doc_id", "matches.*")
+    else:
+        rows, hits = search_distributed(docs, "doc_id", items, window, size)
+        lists = {name: f"ifnull({name}, array())" for name in ("hit_spans", "item_ids")}
+        found = rows.join(hits, "row_no", "left").select("n_words", *named(doc_id="row", **lists))
     return found.select(
         "doc_id",
         "n_words",
@@ -68,42 +71,28 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Return the rows in which ``find_contamination`` finds nothing, with all their columns."""
-    for search, is_last in _searches(benchmark, window, part_bytes):
-        clean = docs.where(F.size(search["hit_spans"]) == 0)
-        docs = clean if is_last else stage(clean, compression="zstd")
-    return docs
-
-
-def _searches(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[tuple[Column, bool]]:
-    """Yield the search of column ``text`` for each part of the items, and if it is the last."""
-
-    def search(part: set[Row]) -> Column:
-        return text_function(BenchmarkIndex(list(part), window).search, MATCHES)("text")
-
-    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "text")
-    part, size = set(), 0
-    for item in items.toLocalIterator(prefetchPartitions=True):
-        if size >= part_bytes:
-            yield search(part), False
-            part, size = set(), 0
-        size += 0 if item in part else len(item.text.encode()) + ROW_BYTES
-        part.add(item)
-    yield search(part), True
-
-
-def _combine(findings: list[DataFrame]) -> DataFrame:
-    """Merge what several parts of the benchmark found in the same rows."""
-    merged = named(
-        hit_spans=union_of_spans("hit_spans"),
-        item_ids="sort_array(array_distinct(flatten(collect_list(item_ids))))",
-        copies=f"count(*) div {len(findings)}",
-    )
-    documents = stack(findings).groupBy("doc_id", "text_hash", "n_words").agg(*merged)
-    return documents.withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    items, size = _measured(benchmark)
+    if size <= part_bytes:
+        return docs.where(F.size(_search(items, window)["hit_spans"]) == 0)
+    nameless = items.withColumn("item_id", F.expr("string(NULL)"))
+    rows, hits = search_distributed(docs, "struct(*)", nameless, window, size)
+    dropped = broadcast_if_small(hits.select("row_no"), "32")
+    # Rows in which the sieve left no window are clean, and need not take part in the join.
+    cleared = rows.where("size(windows) > 0").join(dropped, "row_no", "left_anti")
+    return rows.where("size(windows) = 0").unionByName(cleared).select("row.*")
+
+
+def _measured(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """Return the items that have a text, and their size in bytes."""
+    limit_arrow_batches(benchmark.sparkSession)
+    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id) AS item_id", "text")
+    size = f"zeroifnull(sum(bigint(octet_length(text)) + {ROW_BYTES}))"
+    return items, items.selectExpr(size).first()[0]
 
 
-def _split(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
+def _search(items: DataFrame, window: int) -> Column:
+    """Return the search of column ``text`` for items that were measured to be few."""
+    return text_function(BenchmarkIndex(items.collect(), window).search, MATCHES)("text")
 
 
 class BenchmarkIndex:
@@ -114,21 +103,18 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = _split(pa.array([text for _, text in items], pa.string()))
+        words = search_words(pa.array([text for _, text in items], pa.string()))
         self.item_ids = ids.drop_null().unique().sort()
-        self.vocabulary, codes, bounds = coded(words)
-
-        lengths = np.clip(words.counts, 1, window)
-        sources, firsts = expand_ranges(bounds[:-1], bounds[1:] - lengths + 1)
-        lengths, owners = lengths[sources], indexes_in(ids, self.item_ids)[sources]
+        self.vocabulary, codes, _ = coded(words)
+        numbers = indexes_in(ids, self.item_ids)
         self.tables = [
-            PatternTable(codes, firsts[lengths == length], owners[lengths == length], length)
-            for length in np.unique(lengths).tolist()
+            PatternTable(codes, firsts, numbers[owners], length)
+            for length, owners, firsts in patterns_by_length(words, window)
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Return ``MATCHES`` for every text."""
-        words = _split(texts)
+        words = search_words(texts)
         codes = indexes_in(words.values, self.vocabulary)
         spans, listed = [np.empty((3, 0), np.int64)], [np.empty(0, np.int64)]
         for table in self.tables:
@@ -156,7 +142,7 @@ class PatternTable:
 
     def __init__(self, codes: np.ndarray, firsts: np.ndarray, items: np.ndarray, length: int):
         self.codes, self.length = codes, length
-        self.block = min(MAX_BLOCK_WORDS, (length + 1) // 2)
+        self.block = block_words(length)
         self.hash_bits = max(12, len(firsts).bit_length() + 3)
 
         # A block that ends so many words before the end of some pattern allows no longer shift.
@@ -196,17 +182,11 @@ class PatternTable:
 
     def _possible_starts(self, codes: np.ndarray) -> np.ndarray:
         """Skip through the words and return the windows whose last block ends some pattern."""
-        windows = len(codes) - self.length + 1
-        cursors = np.arange(0, windows, LANE_WORDS)
-        limits = np.minimum(cursors + LANE_WORDS, windows)
-        stops = [cursors[:0]]
-        while len(cursors):
-            shifts = self.shifts[self._block_hashes(codes, cursors + self.length - self.block)]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            running = cursors < limits
-            cursors, limits = cursors[running], limits[running]
-        return np.concatenate(stops)
+
+        def shifts_at(cursors: np.ndarray) -> np.ndarray:
+            return self.shifts[self._block_hashes(codes, cursors + self.length - self.block)]
+
+        return skip_through(len(codes) - self.length + 1, shifts_at)
 
     def _keys(self, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Order windows into buckets by their suffix hash, and within one by their prefix hash."""
@@ -214,7 +194,4 @@ class PatternTable:
         return suffixes << self.hash_bits | self._block_hashes(codes, firsts)
 
     def _block_hashes(self, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        hashes = np.ones(len(firsts), np.uint64)
-        for offset in range(self.block):
-            hashes = (hashes + codes[firsts + offset].astype(np.uint64)) * HASH_MULTIPLIER
-        return (hashes >> (64 - self.hash_bits)).astype(np.int64)
+        return (run_hashes(codes, firsts, self.block) >> (64 - self.hash_bits)).astype(np.int64)

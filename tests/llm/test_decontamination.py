@@ -5,10 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.llm import queries
+from starloom.llm import pattern_sieve, queries
 from starloom.llm.decontamination import PatternTable, drop_contaminated, find_contamination
+from starloom.llm.pattern_sieve import Sieve
+from starloom.llm.tables import read_table
 from tests.compare import rows_of
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, prose
 
@@ -49,7 +53,7 @@ def findings(result):
     )
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 900], ids=["one part", "several parts"])
+@pytest.mark.parametrize("part_bytes", [1 << 20, 900], ids=["sent to the tasks", "distributed"])
 def test_dense_matches_and_odd_rows(table, texts, part_bytes):
     items = [(n, prose(n, 3 + n % 9, 4)) for n in range(14)]
     items += [(2, prose(99, 8, 4)), items[5], (100, items[6][1])]
@@ -91,6 +95,43 @@ def test_empty_tables(table, texts):
     assert rows_of(clean) == [(1, 2, [], [], 0, False)]
 
 
+def test_empty_tables_and_wordless_items_with_distributed_patterns(table, texts):
+    assert find_contamination(texts([]), table(ITEMS, [(1, "a")]), part_bytes=1).count() == 0
+    clean = find_contamination(texts([(1, "a b")]), table(ITEMS, [(1, "?!")]), part_bytes=1)
+    assert rows_of(clean) == [(1, 2, [], [], 0, False)]
+
+
+def test_the_sieve_keeps_every_occurrence_and_hardly_any_other_window(table):
+    items = [(str(n), prose(n, 50, 30)) for n in range(400)]
+    size = sum(len(text) for _, text in items)
+    sieve = Sieve.build(table("item_id string, text string", items), 20, size)
+    other, leaked = sieve.suspects(pa.array([prose(-999, 200_000, 30), f"so {items[7][1]}"]))
+    assert (sieve.lengths, sieve.table.nbytes <= size) == ((20,), True)
+    assert {window["start"] for window in leaked["windows"].as_py()} >= set(range(1, 32))
+    assert len(other["windows"]) < 200
+
+
+def test_a_full_sieve_is_still_exact_and_the_texts_are_read_once(spark, table, texts, monkeypatch):
+    monkeypatch.setattr(pattern_sieve, "SIEVE_BYTES", 32)
+    items = [(n, prose(n, 14, 3)) for n in range(40)] + [(n, prose(0, 12, 3)) for n in (50, 51)]
+    rows = [(n, prose(500 + n, 80, 3) if n % 3 else f"so {items[0][1]}") for n in range(90)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = texts(rows).withColumn("text", counted("text"))
+    found = findings(find_contamination(docs, table(ITEMS, items), 6, part_bytes=100))
+    assert found == Counter((key, *brute_force(text, items, 6)) for key, text in rows)
+    assert reads.value == len(rows)
+
+
+def test_distributed_patterns_find_the_same_in_the_sample(spark, data_dir, no_broadcasts):
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    expected = find_contamination(docs, items)
+    assert findings(find_contamination(docs, items, part_bytes=1)) == findings(expected)
+    kept = drop_contaminated(docs, items, part_bytes=1)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id") == rows_of(expected.where("NOT contaminated"), "doc_id")
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, data_root, stored):
     items = stored("benchmark", "item_id", "text", size="sf0.001")
     expected = []
