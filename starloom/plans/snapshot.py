@@ -150,6 +150,12 @@ def open_star(spark: SparkSession, folder: str) -> dict[str, ChangeLogTable]:
     path = files.join(folder, STAR_LAYOUT)
     layouts = files.read_json(spark, path) if files.exists(spark, path) else {}
     return {
-        name: ChangeLogTable(spark, files.join(folder, name), **layout)
+        name: ChangeLogTable(spark, files.join(folder, name), **layout, index=_index_of(layout))
         for name, layout in layouts.items()
     }
+
+
+def _index_of(layout: Mapping[str, Sequence[str]]) -> list[str]:
+    """Return the columns by which members are looked up. The fact is read by whole days instead."""
+    is_whole = layout["partition"] == "0"
+    return [key for key in layout["keys"] if key != "version_no"] if is_whole else []

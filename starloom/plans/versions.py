@@ -45,13 +45,13 @@ class History:
         """Commit the versions that the days of ``progress`` open, close, move or undo.
 
         New days go on from the stored versions. A day that is not new needs to know on which later
-        days a member was seen unchanged, and only then is the narrow ledger of all days read.
+        days a member was seen unchanged, and only then is it looked up in the ledger of all days.
         """
         arrived = table.meet(with_content_hash(self.states(rows), self.tracked), self.member)
         seen = [*self.member, "effective_date"]
         sightings = arrived.rows.select(*seen, "content_hash")
-        folder = files.join(table.root, "ledger")
-        ledger = ChangeLogTable(table.spark, folder, seen, sightings.schema.toDDL())
+        folder, schema = files.join(table.root, "ledger"), sightings.schema.toDDL()
+        ledger = ChangeLogTable(table.spark, folder, seen, schema, index=self.member)
         stored = arrived.stored.select(*arrived.rows.columns, *VERSION_COLUMNS)
         known = stored.select(*sightings.columns)
         if min(progress) <= max(table.head.progress, default=""):
@@ -59,7 +59,7 @@ class History:
         versions = versions_of(priority_union([sightings, known], seen, []), self.member)
         changes = revised_versions(versions, arrived.rows, stored, self.member)
         table.commit(label_of(progress), stamp(changes), progress=progress)
-        ledger.commit(label_of(progress), sightings)
+        ledger.commit(label_of(progress), sightings, expected_rows=arrived.size)
 
     def with_version(self, fact: DataFrame, versions: DataFrame) -> DataFrame:
         """Add the ``version_no`` that was in force on each fact's ``date_key``."""

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from starloom import files
 from starloom.functions.expressions import named, one_of, quoted
 from starloom.operators.joins import lookup
-from starloom.operators.selection import last_per_key
+from starloom.operators.selection import last_per_key, stack
 from starloom.session import MAX_CONCURRENT_JOBS, run_together, scratch_scope, stage
-from starloom.sources.key_index import KeyIndex, KeyLayout
+from starloom.sources.key_index import SLICE, KeyIndex, KeyLayout, Scan
 
 # So many change sets of one level in a partition are merged into one of the next level. A row is
 # thus rewritten, and a read meets sets, only in proportion to the logarithm of the commits.
@@ -254,19 +254,21 @@ class ChangeLogTable:
 
     def _read(self, folders: Mapping[str, Iterable[str]]) -> DataFrame:
         """Read some change sets of some partitions."""
-        return self._scan(f"{name}/part={part}" for part in folders for name in folders[part])
+        names = (f"{name}/part={part}" for part in folders for name in folders[part])
+        return self._scan(names).drop(SLICE)
 
     def _search(self, keys: DataFrame, folders: Mapping[str, Iterable[str]]) -> DataFrame:
-        """Like ``_read``, but without the files that the index knows to hold none of ``keys``."""
+        """Like ``_read``, but without the files and pages that hold none of ``keys``."""
         sets, layouts = [(n, part) for part in folders for n in folders[part]], self.head.layouts
         indexed = {(n, part): KeyLayout(**layouts[n]) for n, part in sets if n in layouts}
         if not (indexed and self._index and set(self._index.columns.names) <= set(keys.columns)):
             return self._read(folders)
         small = [f"{name}/part={part}" for name, part in sets if name not in layouts]
-        return self._scan(small + self._index.search(keys, indexed))
+        scans = [Scan(small), *self._index.search(keys, indexed)]
+        return stack(self._scan(scan.folders).where(scan.condition) for scan in scans).drop(SLICE)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        schema = f"{self.schema}, is_removed boolean, _version int"
+        schema = f"{self.schema}, is_removed boolean, _version int, {SLICE} int"
         paths = [files.join(self.root, folder) for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)

@@ -4,19 +4,23 @@ A large change set lies in folders by the leading bits of its keys' hash, so a k
 one folder of it. Each such range has a Bloom filter, which rules out nearly all keys that it does
 not hold, such as those that are new. The filters are Parquet tables with a row per block of bits.
 They are built by an aggregation and probed by a join, so no machine ever holds them all.
+
+Within a range, the rows are sorted into slices by the last bits of the hash. A batch that has a few
+keys in every range thus opens all files, but Parquet skips the pages of the other slices.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom import files
-from starloom.functions.expressions import literal, named, quoted
+from starloom.functions.expressions import literal, named, one_of, quoted
 from starloom.session import scratch_scope, stage
 
 # A range has at most about so many rows. A change set that fits in one is not indexed.
@@ -30,6 +34,21 @@ KEY_BITS = {
 }
 FILTER_SCHEMA = f"folder string, block_bits int, block bigint, {' bigint, '.join(KEY_BITS)} bigint"
 FILTERS = "_filters"
+SLICE, SLICES, PAGE_ROWS = "_slice", 32, 1024
+# A range is read whole if more slices are wanted. Spark pushes down lists of up to ten one by one.
+MAX_WANTED_SLICES = 10
+
+
+class Scan(NamedTuple):
+    """Folders of change sets, and the slices to read of each. Without slices, all is read."""
+
+    folders: list[str]
+    slices: tuple[int, ...] = ()
+
+    @property
+    def condition(self) -> str:
+        """The filter on ``SLICE``. It keeps the rows of files that were written without slices."""
+        return f"{one_of(SLICE, self.slices)} OR {SLICE} IS NULL" if self.slices else "true"
 
 
 @dataclass(frozen=True)
@@ -71,10 +90,13 @@ class KeyIndex:
         """
         range_bits, block_bits = _bits_for(size, RANGE_ROWS), _bits_for(size, BLOCK_KEYS)
         path, place, written = files.join(self.root, folder), ["part", "key_range"], Observation()
-        ranged = rows.select("*", *named(key_range=_prefix(self._hash, range_bits)))
-        ranged.hint("rebalance", *place).observe(
+        numbers = {"key_range": _prefix(self._hash, range_bits), SLICE: _slice(self._hash)}
+        ranged = rows.select("*", *named(**numbers))
+        counted = ranged.hint("rebalance", *place).observe(
             written, *named(rows="count(*)", ranges="collect_set(concat(key_range, ' ', part))")
-        ).write.parquet(path, partitionBy=place)
+        )
+        writer = counted.sortWithinPartitions(*place, SLICE).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path, partitionBy=place)
 
         hashes = self.spark.read.schema(ranged.schema).parquet(path)
         hashes = hashes.select(*place, *named(key_hash=self._hash))
@@ -91,11 +113,11 @@ class KeyIndex:
         filled = {part: f"{mask:x}" for part, mask in sorted(masks.items())}
         return written.get["rows"], KeyLayout(range_bits, block_bits, filled)
 
-    def search(self, keys: DataFrame, layouts: Mapping[tuple[str, str], KeyLayout]) -> list[str]:
-        """Return the folders that may hold any of ``keys``, given layouts by change set and part.
+    def search(self, keys: DataFrame, layouts: Mapping[tuple[str, str], KeyLayout]) -> list[Scan]:
+        """Return the scans that find all of ``keys``, given layouts by change set and part.
 
         Only the filters of the keys' ranges are read. What comes back to the application is a
-        number or a name per range, never a key.
+        name and some slices per range, never a key. No two scans return the same row.
         """
         prefix_bits = max(layout.range_bits for layout in layouts.values())
         with scratch_scope(self.spark):
@@ -114,7 +136,8 @@ class KeyIndex:
             filters = self.spark.read.schema(FILTER_SCHEMA).parquet(*paths)
             passes = " AND ".join(f"{word} & {bit} != 0" for word, bit in KEY_BITS.items())
             hits = filters.join(probes, ["block_bits", "block"]).where(passes)
-            return _values(hits.select("folder"))
+            slices = named(slices=f"sort_array(collect_set({_slice('key_hash')}))")
+            return plan_scans(dict(hits.groupBy("folder").agg(*slices).collect()))
 
     @property
     def _hash(self) -> str:
@@ -122,6 +145,27 @@ class KeyIndex:
         return f"xxhash64({', '.join(casts)})"
 
 
+def plan_scans(wanted: Mapping[str, Sequence[int]]) -> list[Scan]:
+    """Cover the wanted slices of some folders, with at most one scan more than there are slices.
+
+    Folders share a scan if they want the same slices, or else slice by slice, whichever is fewer.
+    """
+    whole, by_set, by_slice = [], defaultdict(list), defaultdict(list)
+    for folder, slices in sorted(wanted.items()):
+        if len(slices) > MAX_WANTED_SLICES:
+            whole.append(folder)
+            continue
+        by_set[tuple(slices)].append(folder)
+        for number in slices:
+            by_slice[(number,)].append(folder)
+    partial = [Scan(folders, slices) for slices, folders in min(by_set, by_slice, key=len).items()]
+    return [Scan(whole), *partial] if whole else partial
+
+
+def _slice(key_hash: str) -> str:
+    return f"int({key_hash} & {SLICES - 1})"
+
+
 def _bits_for(count: int, per_slot: int) -> int:
     """Return the fewest bits, one at least, that number enough slots for ``count`` items."""
     return max(1, (max(count - 1, 0) // per_slot).bit_length())

@@ -1,14 +1,17 @@
 """Merges cost what their delivery costs: they read only the files that may hold its keys."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.games.dimensions import load_developers, load_game_history
 from starloom.operators.selection import stack
+from starloom.plans.versions import History
 from starloom.sources import changelog, key_index
 from starloom.sources.changelog import ChangeLogTable
 from tests.compare import rows_of
@@ -67,6 +70,58 @@ def test_lookups_survive_removals_and_compaction(spark, table, tmp_path, scanned
     assert (log.head.rows, log.current().count()) == (0, 301)
 
 
+def rows_from_parquet(result):
+    """Return how many rows the readers handed to Spark while ``result`` was collected."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    readers = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(reader.metrics().apply("numOutputRows").value() for reader in readers)
+
+
+def test_a_few_keys_in_every_range_read_a_small_part_of_each(
+    spark, tmp_path, scanned, monkeypatch, settings
+):
+    monkeypatch.setattr(key_index, "RANGE_ROWS", 100_000)
+    log = ChangeLogTable(spark, tmp_path / "t", ["id"], "id bigint, n bigint", index=["id"])
+    log.commit("load", spark.range(400_000).selectExpr("id", "-id AS n"), expected_rows=400_000)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = log.current(matching=spark.range(0, 400_000, 25_000))
+    assert sorted(map(tuple, found.collect())) == [(n, -n) for n in range(0, 400_000, 25_000)]
+    assert len(scanned["t"]) == 4
+    assert 16 <= rows_from_parquet(found) < 80_000
+
+
+@given(st.dictionaries(st.text(max_size=2), st.sets(st.integers(0, 31), min_size=1).map(sorted)))
+def test_few_scans_cover_every_wanted_slice_once(wanted):
+    scans = key_index.plan_scans(wanted)
+    covered = Counter(
+        (folder, number)
+        for scan in scans
+        for folder in scan.folders
+        for number in scan.slices or range(key_index.SLICES)
+    )
+    assert len(scans) <= key_index.SLICES + 1 and set(covered.values()) <= {1}
+    assert all((folder, number) in covered for folder in wanted for number in wanted[folder])
+
+
+def test_a_late_day_of_a_history_looks_its_members_up(spark, tmp_path, scanned):
+    def states(first, end, day, name):
+        columns = ("id", f"DATE'{day}' AS effective_date", f"'{name}' AS name")
+        return spark.range(first, end).selectExpr(*columns)
+
+    history = History(("id",), ("name",), lambda rows: rows)
+    days = {"2025-06-02": states(0, 400, "2025-06-02", "new")}
+    days["2025-06-01"] = states(17, 18, "2025-06-01", "old")
+    expected, root = history.build(stack(days.values())), tmp_path / "members"
+    schema = ", ".join(map(" ".join, expected.dtypes))
+    stored = ChangeLogTable(spark, root, ["id", "version_no"], schema, index=["id"])
+    for day, rows in days.items():
+        history.extend(stored, rows, {day: 1}, lambda changes: changes)
+    assert ranges(scanned["members"]) == holding(root, "id", 17)
+    assert ranges(scanned["ledger"]) == holding(root / "ledger", "id", 17)
+    assert rows_of(stored.current().drop("content_hash")) == rows_of(expected.drop("content_hash"))
+
+
 def test_a_small_late_delivery_skips_files_of_the_table_and_of_the_ledger(
     spark, extract, tmp_path, scanned, monkeypatch
 ):
