@@ -1,17 +1,20 @@
 """Splitting CSV files whose quoted values hold line breaks.
 
-A line break ends a record if an even number of quotes lies before it. A first scan finds the parity
-of the quotes in every byte range, and a running sum over the ranges tells which of them start
-inside a value. A second scan then cuts all ranges into records at once. Only the records that
-cross the edge of a range are shuffled, to be put together.
-
-Parity means nothing where quotes stand in the middle of a value. The first scan notices that.
+A line break ends a record unless it lies in a quoted value. A run of quotes of even length changes
+nothing about that. An odd run after a separator or a line break opens a value or closes the open
+one. Any other odd run closes the open value or is plain text, as in ``5" disk``, so after it none
+is open. The state at any byte is thus the parity of the former runs since the last of the latter.
+
+A first scan finds for every byte range the state at its end, for either state at its start, and
+chaining these tells which ranges start inside a value. A second scan then cuts all ranges into
+records at once. Only the records that cross the edge of a range are shuffled, to be put together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Set
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,32 +32,33 @@ QUOTE, CR, LF = b'"\r\n'
 RESERVED = "\uffff".encode()
 # A part of a record either continues one from an earlier range, is whole, or opens one.
 CONTINUES, WHOLE, OPENS = range(3)
-PARITY = "file bigint, start bigint, odd bigint, crlf boolean, regular array<boolean>"
+STATES = "file bigint, start bigint, crlf boolean, ends array<bigint>, regular array<boolean>"
 PARTS = "file bigint, start bigint, kind bigint, part binary"
 
 
 def split_records(
     spark: SparkSession, path: str, range_bytes: int, separator: str = ","
 ) -> DataFrame | None:
-    """Return each ``record`` of UTF-8 files as text, without headers, empty lines and line ends.
+    """Return each ``record`` of UTF-8 files as text, with the ``FILE_ID`` of its ``file``.
 
-    Returns ``None`` if a file does not keep to standard CSV, so that only a parser which reads it
-    from its start can tell what is meant.
+    Headers, empty lines and line ends are left out. Returns ``None`` if a quoted value is never
+    closed or goes on after its closing quote, or if a lone carriage return ends a record. Only a
+    parser that reads such a file from its start can tell what is meant.
     """
-    scanned = map_ranges(spark, path, "\n", range_bytes, partial(_parity, ord(separator)), PARITY)
+    scan = partial(_end_states, ord(separator))
     # There is one row per range here, and the application knows all ranges anyway.
-    ranges = scanned.selectExpr(
-        "file",
-        "start",
-        "crlf",
-        "int((sum(odd) OVER (PARTITION BY file ORDER BY start) - odd) % 2) AS inside",
-        "sum(odd) OVER (PARTITION BY file) % 2 = 0 AS is_closed",
-        "regular",
-    ).collect()
-    if not all(row.is_closed and row.regular[row.inside] for row in ranges):
+    ranges = sorted(map_ranges(spark, path, "\n", range_bytes, scan, STATES).collect())
+    opened, states = set(), {}
+    for row in ranges:
+        inside = states.get(row.file, 0)
+        if not row.regular[inside]:
+            return None
+        if inside:
+            opened.add((row.file, row.start))
+        states[row.file] = row.ends[inside]
+    if any(states.values()):
         return None
-    opened = {(row.file, row.start) for row in ranges if row.inside}
-    cut = partial(_cut, opened, {row.file for row in ranges if row.crlf})
+    cut = partial(_cut, ord(separator), opened, {row.file for row in ranges if row.crlf})
     parts = stage(map_ranges(spark, path, "\n", range_bytes, cut, PARTS), "kind", spark)
 
     number = f"count_if(kind = {OPENS}) OVER (PARTITION BY file ORDER BY start, kind)"
@@ -64,40 +68,74 @@ def split_records(
         .groupBy("file", "number")
         .agg(*named(line="array_join(sort_array(collect_list(part)).text, '')"))
     )
-    whole = parts.where(f"kind = {WHOLE}").selectExpr("string(part) AS line")
-    lines = whole.union(crossing.select("line")).where("octet_length(line) > 1")
-    return lines.selectExpr("string(substr(binary(line), 1, octet_length(line) - 1)) AS record")
-
-
-def _parity(separator: int, where: FileRange, chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
-    """Find a range's parity, and if it is standard CSV when it starts outside or inside a value."""
-    odd, crlf, regular = 0, False, [True, True]
+    whole = parts.where(f"kind = {WHOLE}").selectExpr("file", "string(part) AS line")
+    lines = whole.union(crossing.select("file", "line")).where("octet_length(line) > 1")
+    record = "string(substr(binary(line), 1, octet_length(line) - 1))"
+    return lines.select("file", *named(record=record))
+
+
+class QuoteRuns(NamedTuple):
+    """The runs of adjacent quotes in a chunk, and if a value may begin or end at each."""
+
+    starts: np.ndarray
+    is_odd: np.ndarray
+    may_open: np.ndarray
+    may_close: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, separator: int) -> QuoteRuns:
+        """Find the runs. A chunk ends with a line break, which is also what lies before it."""
+        quotes = np.flatnonzero(data == QUOTE)
+        starts, lasts = quotes[data[quotes - 1] != QUOTE], quotes[data[quotes + 1] != QUOTE]
+        may_open = np.isin(data[starts - 1], [separator, LF])
+        may_close = np.isin(data[lasts + 1], [separator, LF, CR])
+        return cls(starts, (lasts - starts) % 2 == 0, may_open, may_close)
+
+    def before(self, places: np.ndarray | int) -> np.ndarray:
+        """Return the number of runs before each of some bytes, which is its index in ``states``."""
+        return np.searchsorted(self.starts, places)
+
+    def states(self, inside: int) -> np.ndarray:
+        """Return whether a value is open at the start, and after each run."""
+        flips = np.cumsum(np.append(inside, self.is_odd & self.may_open))
+        is_reset = np.append(False, self.is_odd & ~self.may_open)
+        return (flips - np.maximum.accumulate(flips * is_reset)) % 2
+
+    def close_at_edges(self, states: np.ndarray) -> bool:
+        """Tell whether every closing quote is the last byte of its value."""
+        closes = np.where(states[:-1], self.is_odd, self.may_open & ~self.is_odd)
+        return bool(self.may_close[closes].all())
+
+
+def _end_states(
+    separator: int, where: FileRange, chunks: Iterator[Chunk]
+) -> Iterator[pa.RecordBatch]:
+    """Follow a range from outside and from inside a value, and tell if it can be read that way."""
+    crlf, ends_inside, regular = False, [0, 1], [True, True]
     for number, (data, ends) in enumerate(chunks):
+        runs, returns = QuoteRuns.of(data, separator), np.flatnonzero(data == CR)
         if where.start == 0 and number == 0:
             header = data[: ends[0]].tobytes()
-            crlf = header.endswith(b"\r\n")
-            regular = [bool(header.strip()) and header.count(QUOTE) % 2 == 0] * 2
-        quotes, returns = np.flatnonzero(data == QUOTE), np.flatnonzero(data == CR)
-        # A chunk ends with a line break, which is thus also what lies before its first byte.
-        may_open = np.isin(data[quotes - 1], [separator, QUOTE, LF])
-        may_close = np.isin(data[quotes + 1], [separator, QUOTE, LF, CR])
-        quotes_before_returns = np.searchsorted(quotes, returns[data[returns + 1] != LF])
+            crlf, goes_on = header.endswith(b"\r\n"), runs.states(0)[runs.before(ends[0])]
+            regular = [bool(header.strip()) and header.count(QUOTE) % 2 == 0 and not goes_on] * 2
+        runs_before_returns = runs.before(returns[data[returns + 1] != LF])
         is_readable = RESERVED not in data.tobytes()
         for started_inside in (0, 1):
-            inside = started_inside ^ odd
+            states = runs.states(ends_inside[started_inside])
             regular[started_inside] &= bool(
-                is_readable
-                and may_open[inside::2].all()
-                and may_close[1 - inside :: 2].all()
-                and ((quotes_before_returns + inside) % 2).all()
+                is_readable and runs.close_at_edges(states) and states[runs_before_returns].all()
             )
-        odd ^= len(quotes) % 2
-    found = {"file": where.file, "start": where.start, "odd": odd, "crlf": crlf, "regular": regular}
-    yield pa.RecordBatch.from_pylist([found])
+            ends_inside[started_inside] = int(states[-1])
+    place = {"file": where.file, "start": where.start, "crlf": crlf}
+    yield pa.RecordBatch.from_pylist([place | {"ends": ends_inside, "regular": regular}])
 
 
 def _cut(
-    opened: Set[tuple[int, int]], crlf_files: Set[int], where: FileRange, chunks: Iterator[Chunk]
+    separator: int,
+    opened: Set[tuple[int, int]],
+    crlf_files: Set[int],
+    where: FileRange,
+    chunks: Iterator[Chunk],
 ) -> Iterator[pa.RecordBatch]:
     """Yield the whole records of a range, and the parts of those that cross its edges."""
 
@@ -110,7 +148,8 @@ def _cut(
     inside = int((where.file, where.start) in opened)
     kind, is_header, pending = CONTINUES if inside else WHOLE, where.start == 0, b""
     for data, ends in chunks:
-        states = (np.searchsorted(np.flatnonzero(data == QUOTE), ends) + inside) % 2
+        runs = QuoteRuns.of(data, separator)
+        states = runs.states(inside)[runs.before(ends)]
         inside, ends = states[-1], ends[states == 0].astype(np.int32)
         if len(ends):
             if not is_header:

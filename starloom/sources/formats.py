@@ -11,7 +11,9 @@ from pyspark.sql.types import StringType, StructType
 
 from starloom import files
 from starloom.functions.expressions import literal, quoted
+from starloom.session import stage
 from starloom.sources.csv_ranges import split_records
+from starloom.sources.pieces import FILE_ID
 
 FileFormat = Literal["parquet", "csv", "json"]
 
@@ -63,13 +65,11 @@ def read_written_csv(
     """Read CSV that was written with ``WRITE_OPTIONS``, with several tasks for each large file.
 
     ``multi_line`` tells whether any row ``has_line_break``. Large files with such rows are split by
-    the parity of their quotes, which starts work at once. In partition folders, they are not split.
-    As everywhere in Spark's CSV, empty text comes back as null.
+    the parity of their quotes, which starts work at once. As everywhere in Spark's CSV, empty text
+    comes back as null.
     """
     rows = read_files(spark, path, "csv", schema, multiLine=str(multi_line).lower())
-    if not multi_line or any("=" in name for name in files.list_names(spark, path)):
-        return rows
-    split = _read_in_ranges(spark, path, schema, {})
+    split = _read_in_ranges(rows, path, {}) if multi_line else None
     return rows if split is None else split
 
 
@@ -80,8 +80,9 @@ def read_csv(
 
     Unless ``multi_line`` says whether a quoted value spans lines, a parallel scan looks for a line
     with an unpaired quote. Large files with such values are split by the parity of their quotes,
-    which starts work at once. If they are not standard CSV, or need other options than ``sep``,
-    they are parsed by one task each, and their rows are then dealt out for all later work.
+    which starts work at once. That also holds in partition folders, and for quotes in the middle of
+    unquoted values. Files with broken quoting, or that need other options than ``sep``, are parsed
+    by one task each, and their rows are then dealt out for all later work.
     """
     lines = spark.read.text(str(path))
     if multi_line is None:
@@ -92,8 +93,8 @@ def read_csv(
         return rows
 
     separator = options.get("sep", ",")
-    is_plain = options.keys() <= {"sep"} and len(separator.encode()) == len(lines.columns) == 1
-    if is_plain and (split := _read_in_ranges(spark, path, rows.schema, options)) is not None:
+    is_plain = options.keys() <= {"sep"} and len(separator.encode()) == 1
+    if is_plain and (split := _read_in_ranges(rows, path, options)) is not None:
         return split
     tasks = spark.sparkContext.defaultParallelism
     return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
@@ -112,14 +113,34 @@ def split_tab_separated(lines: DataFrame, line: str, fields: Sequence[str]) -> D
     return cells.withColumns(values).drop(line)
 
 
-def _read_in_ranges(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
-) -> DataFrame | None:
-    """Parse CSV range by range. Returns ``None`` if no file is large, or one is not standard."""
+def _read_in_ranges(rows: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame | None:
+    """Parse the CSV behind ``rows`` range by range; ``None`` if that cannot or need not be done."""
+    spark = rows.sparkSession
     range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if files.largest_file_bytes(spark, path) <= range_bytes:
         return None
-    records = split_records(spark, path, range_bytes, options.get("sep", ","))
-    if records is None:
+    if (folders := _partition_values(rows, path)) is None:
+        return None
+    if (records := split_records(spark, path, range_bytes, options.get("sep", ","))) is None:
+        return None
+    in_files = rows.schema[: len(rows.columns) - len(folders.schema["folder"].dataType)]
+    values = F.inline(F.array(F.from_csv("record", in_files.toDDL(), _CSV | options)))
+    if in_files == rows.schema:
+        return records.select(values)
+    return records.join(stage(folders), "file").select(values, "folder.*")
+
+
+def _partition_values(rows: DataFrame, path: str) -> DataFrame | None:
+    """Return each ``file`` with the struct ``folder``: the last columns of ``rows``, from its path.
+
+    Returns ``None`` if a partition column has the name of a column that a reader has by itself.
+    """
+    spark = rows.sparkSession
+    listing = spark.read.load(str(path), "binaryFile").schema
+    own, names = listing[:4], spark.read.text(str(path)).columns[1:]
+    in_folders = rows.schema[len(rows.columns) - len(names) :]
+    if not names == listing.names[len(own) :] == in_folders.names:
         return None
-    return records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), _CSV | options))))
+    typed = spark.read.load(str(path), "binaryFile", StructType([*own, *in_folders]))
+    folder = f"struct({', '.join(map(quoted, names))})"
+    return typed.selectExpr(f"{FILE_ID} AS file", f"{folder} AS folder")

@@ -2,16 +2,20 @@
 
 import csv
 import hashlib
+import io
 import random
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from starloom.functions.expressions import literal
 from starloom.sources import formats
 from starloom.sources.checksums import file_checksums
-from starloom.sources.csv_ranges import split_records
+from starloom.sources.csv_ranges import QuoteRuns, split_records
 from starloom.sources.formats import read_csv, read_files
 from starloom.sources.store import TableStore
 from tests.compare import rows_of
@@ -73,7 +77,35 @@ def test_values_with_line_breaks_are_split_like_one_task_reads_them(
     assert found == rows_of(whole) and len(found) == len(written)
 
 
-@pytest.mark.parametrize("odd", ['9,5" disk\n10,3" disk\n', '9,"never closed\n', "9,a\r10,b\n"])
+@given(st.lists(st.text('a,"\n', max_size=14), min_size=30, max_size=30))
+def test_quote_runs_end_records_where_the_standard_library_does(samples):
+    for text in (sample + "\n" for sample in samples):
+        data = np.frombuffer(text.encode(), np.uint8)
+        runs = QuoteRuns.of(data, ord(","))
+        states, reader = runs.states(0), csv.reader(io.StringIO(text), strict=True)
+        try:
+            last_lines = [reader.line_num for _ in reader]
+        except csv.Error:
+            assert states[-1] or not runs.close_at_edges(states)
+        else:
+            is_open = states[runs.before(np.flatnonzero(data == ord("\n")))]
+            assert (np.flatnonzero(is_open == 0) + 1).tolist() == last_lines
+            assert runs.close_at_edges(states)
+
+
+def test_quotes_in_the_middle_of_unquoted_values_are_plain_text(spark, tmp_path, tiny_limits):
+    draw = random.Random(5)
+    cells = ['5" disk', 'a "b"', '3"', 'x""', '"a\nb"', '"\n5"",\n"', '","', ' "open', "plain"]
+    lines = [",".join([str(n), *draw.choices(cells, k=3)]) for n in range(1500)]
+    text = "\n".join(["n,a,b,c", *lines, ""])
+    (tmp_path / "inches.csv").write_text(text)
+    split = read_csv(spark, tmp_path)
+    assert len(split.inputFiles()) > 8
+    expected = sorted(map(tuple, list(csv.reader(io.StringIO(text)))[1:]))
+    assert rows_of(split) == rows_of(read_files(spark, tmp_path, "csv")) == expected
+
+
+@pytest.mark.parametrize("odd", ['9,"5" disk\n10,"3" disk\n', '9,"never closed\n', "9,a\r10,b\n"])
 def test_files_that_are_not_standard_are_left_to_one_task(spark, tmp_path, odd):
     (tmp_path / "odd.csv").write_bytes(("n,text\n" + '1,"a\nb"\n' * 600 + odd).encode())
     assert split_records(spark, tmp_path, 4000) is None
@@ -115,3 +147,20 @@ def test_stored_csv_in_partition_folders_keeps_its_line_breaks(spark, tmp_path,
     store = TableStore(spark, tmp_path)
     store.write("notes", rows, "csv", partition_by=["part"])
     assert rows_of(store["notes"]) == rows_of(rows)
+
+
+@pytest.mark.parametrize(("name", "is_split"), [("the place", True), ("length", False)])
+def test_large_files_in_partition_folders_are_split(spark, tmp_path, tiny_limits, name, is_split):
+    rows = spark.range(2400, numPartitions=1).selectExpr(
+        f"{literal(['007', 'a/b=c%+', None])}[int(id % 3)] AS `{name}`",
+        r"'line ' || id || '\n' AS text",
+        "DATE'2025-01-01' AS day",
+        "id",
+    )
+    store = TableStore(spark, tmp_path)
+    store.write("notes", rows, "csv", partition_by=["day", name])
+    stored = store["notes"]
+    assert (len(stored.inputFiles()) > 8) == is_split
+    assert stored.dtypes == rows.dtypes and rows_of(stored) == rows_of(rows)
+    folder = store.folder("notes")
+    assert rows_of(read_csv(spark, folder)) == rows_of(read_files(spark, folder, "csv"))
