@@ -26,6 +26,9 @@ BLANKS = " \t\r\n"
 CLOSERS = {"[": "]", "{": "}"}
 NUMBER_STARTS = "-0123456789"
 VALUE_STARTS = '[{"tfn' + NUMBER_STARTS
+# The variant format's header of a text, its metadata without member names, and Spark's size limit.
+# PySpark's own encoder raises at an eighth of that size.
+VARIANT_TEXT, NO_NAMES, MAX_VARIANT_BYTES = b"\x40", b"\x01\x00\x00", 128 << 20
 _TOKEN = re.compile(
     r"""[ \t\r\n]*+( [\[\]{}:,] | true | false | null
     | "(?:[^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u[0-9a-fA-F]{4})*+"
@@ -153,11 +156,16 @@ def _integer(token: str, bits: int) -> int | None:
     return whole if -limit <= whole < limit else None
 
 
-def _variant(token: str) -> dict[str, bytes]:
-    """Return a scalar as the two fields of a variant. A number in it is a double."""
+def _variant(token: str) -> dict[str, bytes] | None:
+    """Return a scalar as the two fields of a variant. A number in it is a double.
+
+    A text that is too long for any variant is null. Declare a string to read such a text.
+    """
+    if token[0] == '"':
+        text = _text(token).encode()
+        value = VARIANT_TEXT + len(text).to_bytes(4, "little") + text
+        return {"value": value, "metadata": NO_NAMES} if len(value) <= MAX_VARIANT_BYTES else None
     if token[0] in NUMBER_STARTS:
         token = json.dumps(float(token))
-    elif token[0] == '"':
-        token = json.dumps(_text(token))
     variant = T.VariantVal.parseJson(token)
     return {"value": variant.value, "metadata": variant.metadata}

@@ -65,6 +65,12 @@ def test_a_text_of_over_twenty_million_characters_is_read_whole(landed):
     assert rows_of(bodies.selectExpr("length(body.text)", "body.n")) == [(21_000_000, 1)]
 
 
+def test_a_huge_text_in_a_member_of_open_type_does_not_fail_a_job(landed):
+    rows = landed([json.dumps({"any": "x" * 21_000_000, "n": 1})])
+    bodies = Feed("f", "any variant, n int").usable(rows)
+    assert rows_of(bodies.selectExpr("length(string(body.any))", "body.n")) == [(21_000_000, 1)]
+
+
 def test_scanned_values_are_typed_exactly_like_parsed_ones(landed):
     values = [
         *("null", "true", "0", "-0.9", "6.9", "1e2", "1e30", "2147483648", "9223372036854775807"),
