@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starloom.catalog import ready_made_queries
+from starloom.domains.awards.amounts import update_amounts
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.procurement import run_procurement
 from starloom.domains.awards.programs import run_programs
@@ -113,6 +114,7 @@ COMMANDS = {
     "procurement": Command(run_procurement, ["awards"], ["--as-of", "--fiscal-year"]),
     "award-deliveries": Command(load_deliveries, ["awards"]),
     "agency-spending": Command(update_spending, ["awards"]),
+    "award-amounts": Command(update_amounts, ["awards"]),
     "award-programs": Command(run_programs, ["awards"]),
     "award-search": Command(run_search_etl, [RESPONSES]),
     "filing-cohort": Command(run_filing_cohort, ["filing_facts", RESPONSES]),

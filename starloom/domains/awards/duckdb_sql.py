@@ -235,6 +235,21 @@ SELECT *, 100 * (total_obligated / nullif(lag(total_obligated) OVER pair, 0) - 1
 FROM years WINDOW pair AS (PARTITION BY awarding_agency, awarding_sub_agency ORDER BY fiscal_year)
 """
 
+AWARD_AMOUNT_UPKEEP = f"""{_TYPED},
+latest AS (
+  SELECT DISTINCT ON (award_id) row_seq FROM awards WHERE award_id IS NOT NULL
+  ORDER BY fetched_on DESC, row_seq DESC
+), counted AS (
+  SELECT scope, award_amount, award_amount::double AS amount
+  FROM scoped JOIN latest USING (row_seq) WHERE award_amount IS NOT NULL
+)
+SELECT scope, count(*) AS award_count, sum(award_amount)::double AS total_amount,
+       avg(award_amount) AS avg_amount, min(amount) AS min_amount, max(amount) AS max_amount,
+       quantile_cont(amount, 0.25) AS p25_amount, median(amount) AS median_amount,
+       quantile_cont(amount, 0.75) AS p75_amount, quantile_cont(amount, 0.99) AS p99_amount
+FROM counted GROUP BY scope
+"""
+
 AWARD_PROGRAM_RUN = """
 WITH daily AS (
   SELECT DISTINCT ON (award_id, fetched_on) * FROM awards WHERE award_id IS NOT NULL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.domains.awards import analytics, cleaning, programs, spending
+from starloom.domains.awards import amounts, analytics, cleaning, programs, spending
 from starloom.domains.awards.deliveries import load_deliveries
 from starloom.domains.awards.identity import identity_groups
 from starloom.domains.awards.procurement import run_procurement
@@ -178,6 +178,12 @@ def agency_spending_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.spending_report(stored)
 
 
+def award_amount_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deliveries to the stored distribution of amounts, and return its exact summary."""
+    output = scratch_path(spark, "amounts")
+    return amounts.update_amounts(_awards(spark, data_dir), output)[amounts.REPORT_TABLE]
+
+
 def award_program_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the programme job and return each programme's totals, payout and modifications."""
     output = scratch_path(spark, "programs")

@@ -6,7 +6,7 @@ narrow band, which tells in which bands the wanted positions lie. Only those ban
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -19,11 +19,16 @@ from starloom.session import stage
 # Each doubling of magnitude starts as this many bands, and a crowded band is split into as many.
 BANDS = 1024
 MAX_BAND_ROWS = 1_000_000
-# Never falls as the value rises. Doubles have exponents from -1074 to 1023, then infinity and NaN.
-MAGNITUDE_BAND = f"""
-    CASE WHEN _value = 0 THEN 0
-         WHEN isnan(_value) THEN 2101 * {BANDS}
-         ELSE int(sign(_value)) * ceil((least(log2(abs(_value)), 1025) + 1075) * {BANDS}) END"""
+_UNPLACED = {"_offset": "0L", "_total": "bigint(NULL)"}
+
+
+def magnitude_band(value: str, bands: int = BANDS) -> str:
+    """Return SQL for the band of a double, which never falls as the value rises."""
+    # Doubles have exponents from -1074 to 1023, then infinity and NaN.
+    return f"""
+    CASE WHEN {value} = 0 THEN 0
+         WHEN isnan({value}) THEN 2101 * {bands}
+         ELSE int(sign({value})) * ceil((least(log2(abs({value})), 1025) + 1075) * {bands}) END"""
 
 
 def exact_quantiles(
@@ -39,17 +44,52 @@ def exact_quantiles(
     distinct values under ``max_band_rows``. Stage it first if it is costly, or if its values can
     differ between reads, as sums of doubles do.
     """
-    positions = {name: f"({literal(q)} * (_total - 1))" for name, q in quantiles.items()}
     candidates = (
         rows.select(*groups, as_column(value).cast("double").alias("_value"))
         .where("_value IS NOT NULL")
-        .select("*", *named(_band=MAGNITUDE_BAND, _offset="0L", _total="bigint(NULL)"))
+        .select("*", *named(_band=magnitude_band("_value"), **_UNPLACED))
     )
-    crowded = f"count_if(_rows > {max_band_rows} AND _least < _most)"
+    tallies = _tallies(candidates, groups)
+    return _select(tallies, lambda _: candidates, quantiles, groups, max_band_rows)
+
+
+def quantiles_of_bands(
+    bands: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    quantiles: Mapping[str, float],
+    groups: Sequence[str] = (),
+    max_band_rows: int = MAX_BAND_ROWS,
+) -> DataFrame:
+    """Like ``exact_quantiles``, for values that are counted per band already.
+
+    ``bands`` has the ``count``, ``least`` and ``most`` of each group and ``band``. ``read`` gets
+    the groups and bands that matter, and returns them with the ``value`` of each of their rows.
+    """
+
+    def candidates(wanted: DataFrame) -> DataFrame:
+        rows = read(wanted.select(*groups, *named(band="_band")))
+        return rows.select(*groups, *named(_value="double(value)", _band="band", **_UNPLACED))
+
+    counted = named(_band="band", _rows="count", _least="least", _most="most", **_UNPLACED)
+    return _select(bands.select(*groups, *counted), candidates, quantiles, groups, max_band_rows)
+
+
+def _select(
+    tallies: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    quantiles: Mapping[str, float],
+    groups: Sequence[str],
+    max_band_rows: int,
+) -> DataFrame:
+    """Narrow the bands down until those with the wanted positions are small enough to sort."""
+    positions = {name: f"({literal(q)} * (_total - 1))" for name, q in quantiles.items()}
+    crowded, candidates = f"count_if(_rows > {max_band_rows} AND _least < _most)", None
     while True:
         found = Observation()
-        wanted = _bands_holding(candidates, groups, list(positions.values()))
+        wanted = _bands_holding(tallies, groups, list(positions.values()))
         bands = stage(wanted.observe(found, *named(crowded=crowded)))
+        if candidates is None:
+            candidates = read(bands)
         candidates = lookup(
             candidates.drop("_total"), bands, [*groups, "_offset", "_band"], "inner"
         ).select(
@@ -60,6 +100,7 @@ def exact_quantiles(
         )
         if not found.get["crowded"]:
             break
+        tallies = _tallies(candidates, groups)
 
     before = sum_before("_rows", [*groups, "_offset"], "_value")
     return (
@@ -71,14 +112,19 @@ def exact_quantiles(
     )
 
 
-def _bands_holding(values: DataFrame, groups: Sequence[str], positions: Sequence[str]) -> DataFrame:
+def _tallies(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return values.groupBy(*groups, "_offset", "_total", "_band").agg(
+        *named(_rows="count(*)", _least="min(_value)", _most="max(_value)")
+    )
+
+
+def _bands_holding(bands: DataFrame, groups: Sequence[str], positions: Sequence[str]) -> DataFrame:
     """Keep the bands with a row next to a wanted position; ``_first`` is where each starts."""
     group_rows = F.sum("_rows").over(Window.partitionBy(*groups, "_offset"))
     wanted = (_holds(f"{end}{position}") for position in positions for end in ("floor", "ceil"))
+    before = sum_before("_rows", [*groups, "_offset"], "_band")
     return (
-        values.groupBy(*groups, "_offset", "_total", "_band")
-        .agg(*named(_rows="count(*)", _least="min(_value)", _most="max(_value)"))
-        .withColumn("_first", F.col("_offset") + sum_before("_rows", [*groups, "_offset"], "_band"))
+        bands.withColumn("_first", F.col("_offset") + before)
         .withColumn("_total", F.coalesce("_total", group_rows))
         .where(" OR ".join(wanted))
     )
