@@ -22,23 +22,28 @@ from starloom.llm.segments import expand_ranges
 FIRST_RANGE_DOCS = 256
 # A range has so many times the documents that were searched before it.
 RANGE_GROWTH = 4
+# Short first ranges serve to find a threshold. A floor stands for so many searched documents.
+FLOOR_DOCS = 4096
 # The most block maxima, one per candidate and list, that are held at once.
 MAX_BOUNDS = 1 << 21
 
 
 class TopK:
-    """The best documents so far of one query. Of equal scores, the lesser id is better."""
+    """The best documents so far of one query. Of equal scores, the lesser id is better.
 
-    def __init__(self, size: int):
-        self.size = size
-        self.searched = 0
+    ``floor`` is a score that ``size`` documents elsewhere are known to reach, if there is one.
+    """
+
+    def __init__(self, size: int, floor: int | None = None):
+        self.size, self.floor = size, floor or 1
+        self.searched = FLOOR_DOCS if floor else 0
         # The ids are complemented, so that the root of the heap is the worst entry.
         self._heap: list[tuple[int, int]] = []
 
     @property
     def threshold(self) -> int:
         """The least score with which a document can still enter."""
-        return self._heap[0][0] if len(self._heap) == self.size else 1
+        return self._heap[0][0] if len(self._heap) == self.size else self.floor
 
     def offer(self, scores: np.ndarray, doc_ids: np.ndarray) -> None:
         """Take in documents that reach the threshold."""

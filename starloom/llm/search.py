@@ -3,6 +3,9 @@
 The index is partitioned by document, so neither building nor searching it shuffles a posting, and
 a frequent term weighs on no task more than on another. Weights come from the whole corpus. Only
 the heaps of the tasks are shuffled, and merged into each query's best documents.
+
+Tasks cannot tell each other their thresholds. So a sixteenth of the shards is searched first, and
+the last score of each query's best documents there is the floor from which all other tasks start.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from starloom.sources.store import TableStore
 
 TOP_DOCUMENTS = 20
 SHARD_BYTES = 16 * MIB
+# The shards are dealt into so many lots, of which the first gives the floors for the others.
+LOTS = 16
 # The most bytes of queries and their heaps that a task holds. More queries are searched in parts.
 PART_BYTES = 64 * MIB
 HEAP_ENTRY_BYTES = 128
@@ -91,7 +96,8 @@ def build_index(
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (build_shard(block, scoring) for block in text_blocks(batches, shard_bytes))
 
-    shards = stage(texts.mapInArrow(index, SHARD), **SHARD_OPTIONS)
+    lot = F.expr(f"int(pmod(xxhash64(doc_ids), {LOTS}))")
+    shards = stage(texts.mapInArrow(index, SHARD).withColumn("lot", lot), **SHARD_OPTIONS)
     lengths = shards.selectExpr("explode(lengths) AS n")
     corpus = CorpusSize(*lengths.selectExpr("count_if(n > 0)", "zeroifnull(sum(n))").first())
     return SearchIndex(shards, corpus, scoring)
@@ -114,15 +120,8 @@ def search(
         raise ValueError("top must be at least 1.")
     limit_arrow_batches(items.sparkSession)
     queries = stage(weighted_queries(index, items))
-    open_shard, heaps = partial(Shard, corpus=index.corpus, scoring=index.scoring), []
-    for part in _parts(queries, top, part_bytes):
-        hits = index.shards.mapInArrow(
-            partial(_search_shards, part.toArrow().combine_chunks(), open_shard, top),
-            f"query {queries.schema['query'].dataType.simpleString()}, doc_id bigint, score bigint",
-        )
-        order = [F.desc("score"), "doc_id"]
-        heaps.append(stage(top_per_group(hits, ["query"], order, top, "rank")))
-    return stack(heaps).select("query.item_id", "rank", "doc_id", "score")
+    ranked = [_best_documents(index, part, top) for part in _parts(queries, top, part_bytes)]
+    return stack(ranked).select("query.item_id", "rank", "doc_id", "score")
 
 
 def weighted_queries(index: SearchIndex, items: DataFrame) -> DataFrame:
@@ -164,6 +163,24 @@ def _parts(queries: DataFrame, top: int, part_bytes: int) -> Iterator[DataFrame]
         yield numbered.where(f"part = {number}").drop("part")
 
 
+def _best_documents(index: SearchIndex, queries: DataFrame, top: int) -> DataFrame:
+    """Search the first lot of shards, and from its floors the others. Each shard is read once."""
+    open_shard = partial(Shard, corpus=index.corpus, scoring=index.scoring)
+    schema = f"query {queries.schema['query'].dataType.simpleString()}, doc_id bigint, score bigint"
+
+    def hits(lots: str, asked: DataFrame) -> DataFrame:
+        work = partial(_search_shards, asked.toArrow().combine_chunks(), open_shard, top)
+        return index.shards.where(lots).mapInArrow(work, schema)
+
+    def best(found: DataFrame) -> DataFrame:
+        return stage(top_per_group(found, ["query"], [F.desc("score"), "doc_id"], top, "rank"))
+
+    first = best(hits("lot = 0", queries.selectExpr("*", "bigint(NULL) AS floor")))
+    floors = first.where(f"rank = {top}").selectExpr("query", "score AS floor")
+    others = hits("lot > 0", queries.join(floors, "query", "left"))
+    return best(others.unionByName(first.drop("rank")))
+
+
 def _search_shards(
     queries: pa.Table,
     open_shard: Callable[[pa.RecordBatch], Shard],
@@ -174,7 +191,8 @@ def _search_shards(
     entries = queries["terms"].combine_chunks()
     terms, weights = entries.flatten().flatten()
     spans = [slice(*edges) for edges in pairwise(list_bounds(entries))]
-    weights, heaps = weights.to_numpy(), [TopK(top) for _ in spans]
+    weights = weights.to_numpy()
+    heaps = [TopK(top, floor) for floor in queries["floor"].to_pylist()]
     for batch in batches:
         for row in range(batch.num_rows):
             shard = open_shard(batch.slice(row, 1))

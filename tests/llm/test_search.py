@@ -4,12 +4,14 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.llm import postings
 from starloom.llm.maxscore import TopK, search_shard
@@ -76,6 +78,29 @@ def test_search_equals_scoring_every_document(
     assert Counter(rows_of(found)) == score_all(corpus, items, 20)
 
 
+def test_a_document_that_ties_with_the_floor_wins_by_its_id(table, texts):
+    docs = [(n, "tied copy") for n in range(8)] + [(n, "tied other other") for n in range(8, 12)]
+    docs += [(12, "rare"), (-1, "rare other")]
+    index = build_index(texts(docs).coalesce(1), shard_bytes=1)
+    greater_ids_first = index.shards.withColumn("lot", F.expr("int(doc_ids[0] < 4)"))
+    items = [(1, "copy"), (None, "tied other"), (3, "rare")]
+    found = search(replace(index, shards=greater_ids_first), table(ITEMS, items), top=3)
+    assert Counter(rows_of(found)) == score_all(docs, items, 3)
+
+
+def test_a_floor_keeps_lesser_documents_out_of_a_heap_with_room():
+    docs = pa.record_batch({"doc_id": [1, 2, 3], "text": ["a a a", "a a b", "a b b"]})
+    shard = Shard(build_shard(docs, Bm25()), CorpusSize(3, 9), Bm25())
+
+    def hits(floor):
+        top = TopK(3, floor)
+        search_shard(shard, np.array([0]), np.array([100]), top)
+        return top.hits()
+
+    ranked = hits(None)
+    assert len(ranked) == 3 and hits(ranked[1][1]) == ranked[:2] and hits(ranked[0][1] + 1) == []
+
+
 def test_a_saved_index_keeps_its_scoring(spark, table, texts, corpus, items, tmp_path):
     build_index(texts(corpus), Bm25(20, 75)).save(TableStore(spark, tmp_path), "index")
     index = SearchIndex.load(TableStore(spark, tmp_path), "index")
