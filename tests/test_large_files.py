@@ -105,7 +105,7 @@ def test_quotes_in_the_middle_of_unquoted_values_are_plain_text(spark, tmp_path,
     assert rows_of(split) == rows_of(read_files(spark, tmp_path, "csv")) == expected
 
 
-@pytest.mark.parametrize("odd", ['9,"5" disk\n10,"3" disk\n', '9,"never closed\n', "9,a\r10,b\n"])
+@pytest.mark.parametrize("odd", ['9,"5" disk\n1,"3" disk\n', '9,"never closed\n', "9,a\r10,b\n"])
 def test_files_that_are_not_standard_are_left_to_one_task(spark, tmp_path, odd):
     (tmp_path / "odd.csv").write_bytes(("n,text\n" + '1,"a\nb"\n' * 600 + odd).encode())
     assert split_records(spark, tmp_path, 4000) is None
