@@ -113,10 +113,7 @@ class ChangeLogTable:
         live = self.head.live
         chosen = live if partitions is None else live.keys() & map(str, partitions)
         folders = {part: live[part] for part in chosen}
-        if matching is None:
-            rows = self._read(folders)
-        else:
-            rows = lookup(self._search(matching, folders), matching, matching.columns, "left_semi")
+        rows = self._read(folders) if matching is None else self._search(matching, folders)
         if any(len(live[part]) > 1 for part in chosen):
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.where("NOT is_removed").drop("_version", "is_removed")
@@ -258,14 +255,16 @@ class ChangeLogTable:
         return self._scan(names).drop(SLICE)
 
     def _search(self, keys: DataFrame, folders: Mapping[str, Iterable[str]]) -> DataFrame:
-        """Like ``_read``, but without the files and pages that hold none of ``keys``."""
+        """Read the rows that match ``keys``, and skip the files and pages that hold none."""
         sets, layouts = [(n, part) for part in folders for n in folders[part]], self.head.layouts
         indexed = {(n, part): KeyLayout(**layouts[n]) for n, part in sets if n in layouts}
         if not (indexed and self._index and set(self._index.columns.names) <= set(keys.columns)):
-            return self._read(folders)
+            return lookup(self._read(folders), keys, keys.columns, "left_semi")
         small = [f"{name}/part={part}" for name, part in sets if name not in layouts]
         scans = [Scan(small), *self._index.search(keys, indexed)]
-        return stack(self._scan(scan.folders).where(scan.condition) for scan in scans).drop(SLICE)
+        rows = stack(self._scan(scan.folders).where(scan.condition) for scan in scans).drop(SLICE)
+        # Spark would repeat a semi join for each scan, with all keys every time and in few tasks.
+        return lookup(rows, keys.distinct(), keys.columns, "inner")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = f"{self.schema}, is_removed boolean, _version int, {SLICE} int"

@@ -91,6 +91,18 @@ def test_a_few_keys_in_every_range_read_a_small_part_of_each(
     assert 16 <= rows_from_parquet(found) < 80_000
 
 
+def test_keys_are_joined_no_more_often_for_many_scans_than_for_one(spark, tmp_path, scanned):
+    def reads_of_keys(found):
+        return found._jdf.queryExecution().optimizedPlan().toString().count("Range (")
+
+    log = ChangeLogTable(spark, tmp_path / "t", ["id"], "id bigint, n bigint", index=["id"])
+    log.commit("load", spark.range(800).selectExpr("id", "-id AS n"), expected_rows=800)
+    single = log.current(matching=spark.range(1))
+    scattered = log.current(matching=spark.range(48).selectExpr("id % 16 AS id"))
+    assert rows_of(scattered) == [(n, -n) for n in range(16)]
+    assert reads_of_keys(scattered) == reads_of_keys(single) > 0
+
+
 @given(st.dictionaries(st.text(max_size=2), st.sets(st.integers(0, 31), min_size=1).map(sorted)))
 def test_few_scans_cover_every_wanted_slice_once(wanted):
     scans = key_index.plan_scans(wanted)
