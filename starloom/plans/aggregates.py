@@ -162,7 +162,9 @@ class MaintainedAggregate:
         if self.aggregate.extremes:
             self.members.commit(label, self._member_changes(changed), expected_rows=size)
         with scratch_scope(self.totals.spark):
-            self.totals.commit(label, self._total_changes(deltas), expected_rows=size)
+            moves = self.totals.meet(self._group_moves(deltas), self.aggregate.series)
+            changes = self._total_changes(moves.rows, moves.stored)
+            self.totals.commit(label, changes, expected_rows=moves.size)
 
     def _member_changes(self, changed: DataFrame) -> DataFrame:
         """Return each changed row under its group, and its removal from a group that it left."""
@@ -192,29 +194,41 @@ class MaintainedAggregate:
             )
         )
 
-    def _total_changes(self, deltas: DataFrame) -> DataFrame:
-        """Return the groups of the touched series whose figures or derived columns change."""
+    def _group_moves(self, deltas: DataFrame) -> DataFrame:
+        """Return what changed rows add to each group and take from it, in one row per group."""
         aggregate, groups = self.aggregate, self.aggregate.groups
         effects = {"row_count": "weight"}
         for name in aggregate.sums:
-            effects[f"sum_{name}"] = f"if(weight > 0, {name}, -{name})"
+            amount, total = f"if(weight > 0, {name}, -{name})", f"sum_{name}"
+            effects[total] = f"CAST({amount} AS {self._figures[total]})"
             effects[f"count_{name}"] = f"nvl2({name}, weight, 0)"
-        ends = {}
-        for figure, (end, name) in self._ends.items():
+        for figure, (_, name) in self._ends.items():
             for column, sign in ((figure, 1), (f"gone_{figure}", -1)):
                 effects[column] = f"if(weight = {sign}, {name}, NULL)"
-                ends[column] = f"{end}({column})"
         steps = {f"distinct_{n}": f"if(measure = '{n}', step, 0)" for n in aggregate.distinct}
-        figures = [*self._figures, *self._ends]
-        content = struct_of({name: name for name in (*figures, *aggregate.derived)})
-        stored = self.totals.current(matching=deltas.select(*aggregate.series or groups))
         parts = [
-            stored.select(*groups, *figures, *named(stored=content)),
             deltas.select(*groups, *named(**effects)),
             self.values.last_changes().select(*groups, *named(**steps)),
         ]
+        return self._added_up(parts)
+
+    def _added_up(self, parts: Sequence[DataFrame], **others: str) -> DataFrame:
+        """Merge partial figures by group, along with some ``others`` that are given as SQL."""
         sums = {name: f"CAST(zeroifnull(sum({name})) AS {t})" for name, t in self._figures.items()}
-        totals = stack(parts).groupBy(*groups).agg(*named(**sums, **ends, stored="max(stored)"))
+        ends = {
+            column: f"{end}({column})"
+            for figure, (end, _) in self._ends.items()
+            for column in (figure, f"gone_{figure}")
+        }
+        return stack(parts).groupBy(*self.aggregate.groups).agg(*named(**sums, **ends, **others))
+
+    def _total_changes(self, moves: DataFrame, stored: DataFrame) -> DataFrame:
+        """Return the groups of the touched series whose figures or derived columns change."""
+        aggregate, groups = self.aggregate, self.aggregate.groups
+        figures = [*self._figures, *self._ends]
+        content = struct_of({name: name for name in (*figures, *aggregate.derived)})
+        before = stored.select(*groups, *figures, *named(stored=content))
+        totals = self._added_up([before, moves], stored="max(stored)")
         if aggregate.extremes:
             totals = self._with_true_extremes(stage(totals))
         remaining = totals.where("row_count > 0").select("*", *named(**aggregate.derived))

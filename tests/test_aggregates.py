@@ -153,6 +153,22 @@ def test_only_a_group_that_loses_an_extreme_is_read_again(spark, table, tmp_path
     assert rows_of(stored.totals.last_changes(), *PRICE_FIGURES) == [("0", 4, 5, 0, 2)]
 
 
+def test_a_frequent_group_is_looked_up_once_and_sums_beyond_64_bits(spark, tmp_path, monkeypatch):
+    wide = replace(PRICES, schema="item bigint, seq int, shop string, cents bigint")
+    stored = MaintainedAggregate(spark, tmp_path, wide)
+    sought, current = [], stored.totals.current
+
+    def recorded(partitions=None, matching=None):
+        sought.extend(rows_of(matching))
+        return current(partitions, matching)
+
+    monkeypatch.setattr(stored.totals, "current", recorded)
+    columns = ("id AS item", "0 AS seq", "if(id = 0, 'rare', 'busy') AS shop", f"{2**62} AS cents")
+    stored.merge("stock", spark.range(101).selectExpr(*columns))
+    assert sought == [("busy",), ("rare",)]
+    assert rows_of(current(), "shop", "sum_cents") == [("busy", 100 * 2**62), ("rare", 2**62)]
+
+
 def test_revised_readings_move_totals_peaks_and_shares_across_a_stop(
     spark, extract, tmp_path, monkeypatch
 ):
