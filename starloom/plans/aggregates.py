@@ -106,7 +106,7 @@ class MaintainedAggregate:
         with scratch_scope(rows.sparkSession):
             for delivery in feed.due_days(rows, self.sources.head.progress):
                 versions = self._versions(delivery.rows)
-                stored = self.sources.current(matching=versions.select(self.aggregate.key))
+                stored = self.sources.candidates(versions.select(self.aggregate.key), delivery.size)
                 self.sources.commit(
                     label_of(delivery.progress),
                     self._source_changes(versions, stored),
@@ -158,7 +158,7 @@ class MaintainedAggregate:
         )
         label, size = str(self.sources.head.version), self.sources.head.rows
         if self.aggregate.distinct:
-            self.values.commit(label, self._value_changes(deltas), expected_rows=size)
+            self.values.commit(label, self._value_changes(deltas, size), expected_rows=size)
         if self.aggregate.extremes:
             self.members.commit(label, self._member_changes(changed), expected_rows=size)
         with scratch_scope(self.totals.spark):
@@ -175,13 +175,13 @@ class MaintainedAggregate:
         fields = [f"row.{name}" for name in moves.schema["row"].dataType.names if name != key]
         return moves.where("row IS NOT NULL").select(key, "is_removed", *fields)
 
-    def _value_changes(self, deltas: DataFrame) -> DataFrame:
+    def _value_changes(self, deltas: DataFrame, size: int) -> DataFrame:
         """Return the values whose ``uses`` change. ``step`` is 1 or -1 if one comes or goes."""
         keys = self.values.keys
         measures = self.aggregate.distinct
         cells = as_rows({"measure": literal(name), "value": f"string({name})"} for name in measures)
         moves = deltas.select(*self.aggregate.groups, "weight", cells).where("value IS NOT NULL")
-        stored = self.values.current(matching=moves.select(*keys))
+        stored = self.values.candidates(moves.select(*keys), size * len(measures))
         counted = stack([moves, stored]).groupBy(*keys)
         return (
             counted.agg(*named(before="zeroifnull(sum(uses))", moved="sum(weight)"))

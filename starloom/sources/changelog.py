@@ -114,9 +114,20 @@ class ChangeLogTable:
         chosen = live if partitions is None else live.keys() & map(str, partitions)
         folders = {part: live[part] for part in chosen}
         rows = self._read(folders) if matching is None else self._search(matching, folders)
-        if any(len(live[part]) > 1 for part in chosen):
-            rows = last_per_key(rows, self.keys, ["_version"])
-        return rows.where("NOT is_removed").drop("_version", "is_removed")
+        return self._latest(rows, folders)
+
+    def candidates(self, keys: DataFrame, size: int) -> DataFrame:
+        """Like ``current`` matching about ``size`` keys, for a caller that joins by them anyway.
+
+        A few rows of other keys may come too, also outdated ones. In return, a large table is
+        narrowed down as it is read, however many keys there are.
+        """
+        live = self.head.live
+        if not self._is_searchable(keys, live):
+            return self.current(matching=keys)
+        is_dense = self._index.is_dense(size, (KeyLayout(**x) for x in self.head.layouts.values()))
+        rows = self._read(live) if is_dense else self._read_around(keys, live)
+        return self._latest(self._index.sift(rows, keys, size), live)
 
     def meet(self, rows: DataFrame, on: Sequence[str] = ()) -> Incoming:
         """Stage rows, and find the stored ones with the same values of ``on`` or of the keys."""
@@ -256,15 +267,29 @@ class ChangeLogTable:
 
     def _search(self, keys: DataFrame, folders: Mapping[str, Iterable[str]]) -> DataFrame:
         """Read the rows that match ``keys``, and skip the files and pages that hold none."""
+        if not self._is_searchable(keys, folders):
+            return lookup(self._read(folders), keys, keys.columns, "left_semi")
+        # Spark would repeat a semi join for each scan, with all keys every time and in few tasks.
+        return lookup(self._read_around(keys, folders), keys.distinct(), keys.columns, "inner")
+
+    def _is_searchable(self, keys: DataFrame, folders: Mapping[str, Iterable[str]]) -> bool:
+        covers_index = self._index and set(self._index.columns.names) <= set(keys.columns)
+        names = (name for part in folders for name in folders[part])
+        return bool(covers_index) and any(name in self.head.layouts for name in names)
+
+    def _read_around(self, keys: DataFrame, folders: Mapping[str, Iterable[str]]) -> DataFrame:
+        """Like ``_read``, but without the files and pages that hold none of ``keys``."""
         sets, layouts = [(n, part) for part in folders for n in folders[part]], self.head.layouts
         indexed = {(n, part): KeyLayout(**layouts[n]) for n, part in sets if n in layouts}
-        if not (indexed and self._index and set(self._index.columns.names) <= set(keys.columns)):
-            return lookup(self._read(folders), keys, keys.columns, "left_semi")
         small = [f"{name}/part={part}" for name, part in sets if name not in layouts]
         scans = [Scan(small), *self._index.search(keys, indexed)]
-        rows = stack(self._scan(scan.folders).where(scan.condition) for scan in scans).drop(SLICE)
-        # Spark would repeat a semi join for each scan, with all keys every time and in few tasks.
-        return lookup(rows, keys.distinct(), keys.columns, "inner")
+        return stack(self._scan(scan.folders).where(scan.condition) for scan in scans).drop(SLICE)
+
+    def _latest(self, rows: DataFrame, folders: Mapping[str, Mapping[str, int]]) -> DataFrame:
+        """Reduce rows that were read from ``folders`` to those in force."""
+        if any(len(names) > 1 for names in folders.values()):
+            rows = last_per_key(rows, self.keys, ["_version"])
+        return rows.where("NOT is_removed").drop("_version", "is_removed")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = f"{self.schema}, is_removed boolean, _version int, {SLICE} int"

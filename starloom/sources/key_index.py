@@ -7,6 +7,9 @@ They are built by an aggregation and probed by a join, so no machine ever holds
 
 Within a range, the rows are sorted into slices by the last bits of the hash. A batch that has a few
 keys in every range thus opens all files, but Parquet skips the pages of the other slices.
+
+A large batch has keys in every slice. A filter of the same kind over the batch's own keys then
+drops the other stored rows as they are read, so that they are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import files
@@ -28,15 +32,17 @@ RANGE_ROWS = 1 << 18
 # A key sets one bit in each 64-bit word of its block. These sizes take 4 to 8 bytes per key, and
 # let at most about 1 in 40,000 absent keys pass.
 BLOCK_WORDS, BLOCK_KEYS = 8, 16
-KEY_BITS = {
-    f"word_{word}": f"shiftleft(1L, int(shiftright(xxhash64(key_hash), {6 * word}) & 63))"
-    for word in range(BLOCK_WORDS)
-}
-FILTER_SCHEMA = f"folder string, block_bits int, block bigint, {' bigint, '.join(KEY_BITS)} bigint"
+WORDS = [f"word_{word}" for word in range(BLOCK_WORDS)]
+FILTER_SCHEMA = f"folder string, block_bits int, block bigint, {' bigint, '.join(WORDS)} bigint"
 FILTERS = "_filters"
 SLICE, SLICES, PAGE_ROWS = "_slice", 32, 1024
 # A range is read whole if more slices are wanted. Spark pushes down lists of up to ten one by one.
 MAX_WANTED_SLICES = 10
+# Probing the stored filters for one key costs about as much as reading so many rows.
+PROBE_ROWS = 32
+# The filter of a batch is broadcast, so it stays within 16 MiB of bits. Beyond four million keys,
+# it lets more of the other rows pass.
+MAX_BATCH_BLOCK_BITS = 18
 
 
 class Scan(NamedTuple):
@@ -82,6 +88,12 @@ class KeyIndex:
         """Tell whether so many rows are quicker to look up than to read."""
         return rows > RANGE_ROWS
 
+    @staticmethod
+    def is_dense(keys: int, layouts: Iterable[KeyLayout]) -> bool:
+        """Tell whether change sets are quicker to read whole than to search for so many keys."""
+        capacity = sum(BLOCK_KEYS << layout.block_bits for layout in layouts)
+        return keys > RANGE_ROWS and keys * PROBE_ROWS >= capacity
+
     def write(self, rows: DataFrame, size: int, folder: str) -> tuple[int, KeyLayout]:
         """Write about ``size`` rows by their ``part`` and range, and then the filters.
 
@@ -100,9 +112,7 @@ class KeyIndex:
 
         hashes = self.spark.read.schema(ranged.schema).parquet(path)
         hashes = hashes.select(*place, *named(key_hash=self._hash))
-        blocks = hashes.groupBy(*place, *named(block=_prefix("key_hash", block_bits))).agg(
-            *named(**{word: f"bit_or({bit})" for word, bit in KEY_BITS.items()})
-        )
+        blocks = _blocks(hashes, block_bits, place)
         described = f"concat({literal(folder)}, '/part=', part, '/key_range=', key_range)"
         blocks = blocks.select("*", *named(folder=described, block_bits=literal(block_bits)))
         blocks.repartition(*place).write.parquet(files.join(path, FILTERS), partitionBy=place)
@@ -134,11 +144,20 @@ class KeyIndex:
             probes = hashes.selectExpr("key_hash", f"explode({literal(sizes)}) AS block_bits")
             probes = probes.select("*", *named(block=_prefix("key_hash", "block_bits")))
             filters = self.spark.read.schema(FILTER_SCHEMA).parquet(*paths)
-            passes = " AND ".join(f"{word} & {bit} != 0" for word, bit in KEY_BITS.items())
-            hits = filters.join(probes, ["block_bits", "block"]).where(passes)
+            hits = filters.join(probes, ["block_bits", "block"]).where(_passes("key_hash", WORDS))
             slices = named(slices=f"sort_array(collect_set({_slice('key_hash')}))")
             return plan_scans(dict(hits.groupBy("folder").agg(*slices).collect()))
 
+    def sift(self, rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+        """Keep the rows with one of about ``size`` keys, and a few others. None is shuffled."""
+        block_bits = min(_bits_for(size, BLOCK_KEYS), MAX_BATCH_BLOCK_BITS)
+        words = [f"_{word}" for word in WORDS]
+        blocks = _blocks(keys.select(*named(key_hash=self._hash)), block_bits)
+        passes = f"{_prefix('_key_hash', block_bits)} = _block AND {_passes('_key_hash', words)}"
+        hashed = rows.select("*", *named(_key_hash=self._hash))
+        kept = hashed.join(F.broadcast(blocks.toDF("_block", *words)), F.expr(passes))
+        return kept.drop("_key_hash", "_block", *words)
+
     @property
     def _hash(self) -> str:
         casts = (f"CAST({quoted(c.name)} AS {c.dataType.simpleString()})" for c in self.columns)
@@ -162,6 +181,20 @@ def plan_scans(wanted: Mapping[str, Sequence[int]]) -> list[Scan]:
     return [Scan(whole), *partial] if whole else partial
 
 
+def _blocks(hashes: DataFrame, block_bits: int, by: Sequence[str] = ()) -> DataFrame:
+    """Fold the column ``key_hash`` into the blocks of one filter for each value of ``by``."""
+    words = {word: f"bit_or({_bit('key_hash', number)})" for number, word in enumerate(WORDS)}
+    return hashes.groupBy(*by, *named(block=_prefix("key_hash", block_bits))).agg(*named(**words))
+
+
+def _passes(key_hash: str, words: Sequence[str]) -> str:
+    return " AND ".join(f"{word} & {_bit(key_hash, n)} != 0" for n, word in enumerate(words))
+
+
+def _bit(key_hash: str, word: int) -> str:
+    return f"shiftleft(1L, int(shiftright(xxhash64({key_hash}), {6 * word}) & 63))"
+
+
 def _slice(key_hash: str) -> str:
     return f"int({key_hash} & {SLICES - 1})"
 

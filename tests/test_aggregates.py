@@ -15,6 +15,7 @@ from starloom.domains.awards.spending import (
 )
 from starloom.domains.energy.upkeep import GridAggregates
 from starloom.domains.prescriptions.upkeep import update_prescriber_years
+from starloom.operators.selection import stack
 from starloom.plans.aggregates import Aggregate, MaintainedAggregate
 from starloom.sources import key_index
 from starloom.sources.changelog import ChangeLogTable
@@ -105,6 +106,59 @@ def test_a_stop_leaves_the_earlier_state_and_is_made_up_for(
     assert report(update_spending(awards, tmp_path)) == AT_THE_END
 
 
+def delivered(spark, day, numbers, amount, recipient="concat('R', id)"):
+    """Return a day's awards of one agency, by default each with a recipient of its own."""
+    return spark.range(numbers.start, numbers.stop, numbers.step, 2).selectExpr(
+        f"{day} * 1000000 + id AS row_seq",
+        f"make_date(2025, 6, {day}) AS fetched_on",
+        "string(id) AS award_id",
+        "'X' AS awarding_agency",
+        "string(NULL) AS awarding_sub_agency",
+        "'2020-01-01' AS start_date",
+        f"CAST({amount} AS decimal(18,2)) AS award_amount",
+        "CAST(NULL AS decimal(18,2)) AS total_outlays",
+        f"{recipient} AS recipient_name",
+    )
+
+
+def shuffled_rows(plan):
+    """Return how many rows an executed plan has written to shuffles."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_scattered_corrections_do_not_shuffle_the_stored_rows(
+    spark, tmp_path, monkeypatch, settings
+):
+    monkeypatch.setattr(key_index, "RANGE_ROWS", 50_000)
+    update_spending(delivered(spark, 1, range(100_000), 1), tmp_path)
+    shuffled, commit = [], ChangeLogTable.commit
+
+    def measured(table, label, changes, **options):
+        changes.collect()
+        shuffled.append(shuffled_rows(changes._jdf.queryExecution().executedPlan()))
+        commit(table, label, changes, **options)
+
+    monkeypatch.setattr(ChangeLogTable, "commit", measured)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    corrected = update_spending(delivered(spark, 2, range(0, 100_000, 500), 3, "'Ann'"), tmp_path)
+    assert len(shuffled) == 3 and 200 <= max(shuffled) < 2000
+    assert report(corrected) == [("X", 2020, 100_400, 99_801, None)]
+
+
+def test_an_overfull_filter_of_a_delivery_changes_no_figure(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "RANGE_ROWS", 1000)
+    monkeypatch.setattr(key_index, "MAX_BATCH_BLOCK_BITS", 1)
+    days = [
+        delivered(spark, 1, range(3000), 1),
+        delivered(spark, 2, range(2000, 4000), 2, "'Ann'"),
+        delivered(spark, 3, range(1700, 2300), 5),
+    ]
+    total = 1700 * 1 + 600 * 5 + 1700 * 2
+    assert report(update_spending(stack(days), tmp_path)) == [("X", 2020, total, 2301, None)]
+
+
 def test_sums_that_cannot_be_taken_back_exactly_are_refused(spark, tmp_path):
     inexact = AGENCY_SPENDING.schema.replace("decimal(18,2)", "double")
     with pytest.raises(TypeError, match="exactly"):
