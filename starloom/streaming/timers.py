Keep the timers of stream_job_watchdog in shards of jobs

Symptom: stream_job_watchdog took 6,599 CPU seconds per input GB, five sixths of them in Python.
Evidence: On a log of 401,614 rows, the timer stage took 54 of 71 task seconds with only 3 s of JVM CPU. Spark built pandas frames and called Python once for each of 22,763 jobs.
Fix: silent_keys groups the jobs into 32 hash shards per shuffle partition and keeps a shard's timers in one state row, so Python runs once per shard. Each job keeps its own timer and leaves the state when it finishes. The state layout changes, so an existing watchdog needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 676 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4180 -> 860 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1231 -> 639 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -1,4 +1,8 @@
-"""Event-time timers that notice when a key falls silent. Only running keys have state."""
+"""Event-time timers that notice when a key falls silent. Only running keys have state.
+
+Spark builds several pandas objects for each group that it hands to Python, which costs far more
+than a timer does. So a group is a shard of the keys, and its state row lists their timers.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,11 @@ from starloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LAST_EVENT = "micros bigint, event_id bigint, is_running boolean"
+# Enough to spread the shards over the tasks, and to keep each a small part of its task's keys.
+SHARDS_PER_PARTITION = 32
+LAST_EVENT = ("micros", "event_id", "is_running")
+# Stands for a missing id, which would make pandas turn all ids of its shard into floats.
+LEAST_ID = -(1 << 63)
 
 
 def silent_keys(
@@ -27,44 +35,57 @@ def silent_keys(
 
     The clock is the latest ``event_time``, also of rows without a complete key. An event that is
     past its limit when it arrives sets no timer, so whoever handles it must check it at once. A key
-    can also come out in vain, if its events arrived out of order.
+    can also come out in vain, if its events arrived out of order or the stream was restarted with
+    another number of shuffle partitions.
     """
-    timed = events.select(
-        *keys, "event_id", *named(micros=epoch_micros("event_time"), is_running=is_running)
-    ).withColumn("instant", F.timestamp_micros("micros"))
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_event = named(
+        micros=epoch_micros("event_time"),
+        event_id=f"ifnull(event_id, {LEAST_ID})",
+        is_running=is_running,
+    )
+    timed = events.where("event_time IS NOT NULL").select(*keys, *last_event)
     # Spark drops events at the watermark, and an event exactly at its limit still needs a timer.
     delay = f"{limit // timedelta(milliseconds=1) + 1} milliseconds"
     # A filter that names the time stays behind the watermark, which thus sees all rows.
     has_key = f"instant IS NULL OR {' AND '.join(f'{key} IS NOT NULL' for key in keys)}"
     return (
-        timed.withWatermark("instant", delay)
+        timed.withColumn("instant", F.timestamp_micros("micros"))
+        .withWatermark("instant", delay)
         .where(has_key)
-        .groupBy(*keys)
+        .withColumn("shard", F.pmod(F.xxhash64(*keys), partitions * SHARDS_PER_PARTITION))
+        .groupBy("shard")
         .applyInPandasWithState(
-            partial(_keep_timer, list(keys)),
+            partial(_keep_timers, list(keys)),
             events.select(*keys).schema,
-            LAST_EVENT,
+            f"timers array<{timed.schema.simpleString()}>",
             "update",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
 
 
-def _keep_timer(
-    names: list[str], key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+def _keep_timers(
+    names: list[str], _shard: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame([key], columns=names)
-        return
-    known = [state.get] if state.exists else []
+    """Merge a shard's events into its timers, and give out the keys whose time is up."""
+    (stored,) = state.get if state.exists else ([],)
+    last = {timer[: len(names)]: timer[len(names) :] for timer in stored}
     for events in batches:
-        columns = (events[name].tolist() for name in ("micros", "event_id", "is_running"))
-        known = [max([*known, *zip(*columns, strict=True)])]
-    micros, _, is_running = known[0]
-    timeout = micros // 1000 - 1
-    if is_running and timeout >= max(state.getCurrentWatermarkMs(), 1):
-        state.update(known[0])
-        state.setTimeoutTimestamp(timeout)
+        for key, event in zip(_rows(events, names), _rows(events, LAST_EVENT), strict=True):
+            last[key] = max(event, last.get(key, event))
+
+    timeouts = {key: micros // 1000 - 1 for key, (micros, _, runs) in last.items() if runs}
+    watermark = max(state.getCurrentWatermarkMs(), 1)
+    waiting = {key: timeout for key, timeout in timeouts.items() if timeout >= watermark}
+    if waiting:
+        state.update(([key + last[key] for key in waiting],))
+        state.setTimeoutTimestamp(min(waiting.values()))
     else:
         state.remove()
+    if silent := [key for key in timeouts if key not in waiting]:
+        yield pd.DataFrame(silent, columns=names)
+
+
+def _rows(events: pd.DataFrame, columns: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(events[name].tolist() for name in columns), strict=True)

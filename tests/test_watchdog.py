@@ -58,6 +58,65 @@ def test_timers_raise_alerts_and_late_events_withdraw_them(spark, extract, watch
     assert alerts() == [("done", minute(-15), "started"), ("slow", minute(35), None)]
 
 
+@pytest.fixture
+def job_log(extract):
+    """Makes a log of one service from tuples of id, time, job and event."""
+
+    def make(rows, service="s"):
+        names = ("event_id", "event_time", "job_id", "job_event")
+        records = [dict(zip(names, row, strict=True)) for row in rows]
+        return extract("service_log", records, kind="job", service_name=service)
+
+    return make
+
+
+def open_alerts(spark, output):
+    alerts = Watchdog(spark, output).alerts.current().where("resolved_at IS NULL")
+    return {job for (job,) in rows_of(alerts, "job_id")}
+
+
+def test_jobs_share_state_rows_and_each_keeps_its_own_timer(
+    spark, job_log, watch, tmp_path, settings
+):
+    output, jobs = tmp_path / "out", range(600)
+    starts = [(job, minute(job % 20), str(job), "started") for job in jobs]
+    assert 0 < watch(job_log(starts)) <= 64
+
+    # A third of the jobs finish in time, and the others that began before minute 10 run out.
+    ends = [(1000 + job, minute(25), str(job), "completed") for job in jobs if job % 3 == 0]
+    advance_clock(spark, output, minute(40))
+    watch(job_log(ends))
+    assert open_alerts(spark, output) == {str(job) for job in jobs if job % 3 and job % 20 < 10}
+
+    # With other partitions, jobs change their shard. The timers that they left behind do no harm.
+    settings({"spark.sql.shuffle.partitions": "3"})
+    ends = [(1000 + job, minute(39), str(job), "failed") for job in jobs if job % 3 == 1]
+    advance_clock(spark, output, minute(50))
+    assert watch(job_log(ends)) == 0
+    assert open_alerts(spark, output) == {str(job) for job in jobs if job % 3 == 2}
+
+
+def test_incomplete_and_repeated_events_spoil_no_other_timer(spark, job_log, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    output, jobs, first_id = tmp_path / "out", range(100), 1 << 60
+
+    def run(rows):
+        rows.coalesce(1).write.parquet(str(tmp_path / "service_log.parquet"), mode="append")
+        start_watchdog(stream_extract(spark, tmp_path, "service_log"), output).awaitTermination()
+
+    starts = [(first_id + 2 * job + 1, minute(0), str(job), "started") for job in jobs]
+    no_ids = [(None, minute(0), f"no id {job}", "completed") for job in jobs]
+    no_times = [(job, None, f"no time {job}", "started") for job in jobs]
+    no_service = job_log([(-1, minute(0), "no service", "started")], service=None)
+    run(job_log([*no_times, *no_ids, *starts, *starts]).union(no_service))
+
+    # These ends have the time of the starts, and come just before them by their ids.
+    ends = [(first_id + 2 * job, minute(0), str(job), "completed") for job in jobs]
+    run(job_log([*ends, *starts[::2]]))
+    run(job_log([(-2, minute(31), None, None)]))
+    assert open_alerts(spark, output) == set(map(str, jobs))
+
+
 def test_shuffled_batches_and_a_crash_give_the_batch_answers(
     spark, data_dir, watch, tmp_path, monkeypatch
 ):
