Shuffle only keys to build the fact of awards_report_refresh

Symptom: awards_report_refresh wrote 260 MB of shuffle and read 271 MB for 38 MB of awards.
Evidence: On 640,000 awards, whole rows crossed three shuffles: 87 MB to be numbered, 75 MB to find their recipient and 49 MB to meet their descriptions, which took another 28 MB.
Fix: Look up the ids on positions and keys alone, small dimensions first, then stage and number those narrow rows. All other columns are fetched by position in the join that already fetched the descriptions; if positions repeat, they stay with their keys as before. Large dimensions are hashed per partition, so a frequent key is not sorted in one task. No broadcast is forced.
Effect: at 1 GB of input CPU 413 -> 371 s, shuffle 2.51 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 1310 -> 1079 s, shuffle 15.14 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 4.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 288 -> 336 MB; with hot keys, at 1 GB of input CPU 388 -> 349 s, shuffle 2.47 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 405 -> 319 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,11 @@ from starloom.operators.dimensional import (
     with_attributes,
     with_wide_columns,
 )
+from starloom.operators.joins import is_broadcast_size, is_unique
 from starloom.operators.ordering import with_serial_id
 from starloom.operators.selection import top_rows
 from starloom.plans.warehouse import FactChecks, Warehouse
+from starloom.session import scratch_scope, stage
 from starloom.sources.store import Tables, TableStore
 
 # Keywords that mark the type of a recipient. The first type with a match wins.
@@ -35,8 +38,8 @@ RECIPIENT_TYPES = {
     "Nonprofit": ("foundation", "nonprofit", "association"),
 }
 LOCATION = ("place_city", "place_state", "place_zip")
+FACT_IDS = ("agency_id", "recipient_id", "location_id", "date_id", "fact_id")
 FACT_COLUMNS = (
-    "fact_id",
     "award_id",
     "award_amount",
     "total_outlays",
@@ -76,16 +79,36 @@ def location_dimension(typed: DataFrame) -> DataFrame:
     return members.withColumn("state_name", decode("place_state", STATE_NAMES | TERRITORY_NAMES))
 
 
+def _foreign_key(dimension: DataFrame, key: str, on: Sequence[str]) -> ForeignKey:
+    """Look up ids by hashing each partition of a dimension that is too large to broadcast.
+
+    Its members spread evenly, whereas a merge join would sort a frequent key's rows in one task.
+    """
+    members = dimension.select(key, *on)
+    is_small = is_broadcast_size(members)
+    return ForeignKey(members if is_small else members.hint("shuffle_hash"), key, on)
+
+
 def awards_fact(typed: DataFrame, star: Tables) -> DataFrame:
-    """Number the award rows and look up their ids in the dimensions of ``star``."""
+    """Number the award rows and look up their ids in the dimensions of ``star``.
+
+    The lookups and the numbering move only positions and keys. The other columns are fetched by
+    position afterwards, so they cross one shuffle however large the dimensions are.
+    """
+    # Small dimensions come first, so that their texts are ids before a large one needs a shuffle.
     keys = [
-        ForeignKey(star["dim_agency"], "agency_id", AGENCY),
-        ForeignKey(star["dim_recipient"], "recipient_id", ["recipient_name"]),
-        ForeignKey(star["dim_location"], "location_id", LOCATION),
-        ForeignKey(star["dim_date"].where("fiscal_period = 'FY'"), "date_id", ["fiscal_year"]),
+        _foreign_key(star["dim_date"].where("fiscal_period = 'FY'"), "date_id", ["fiscal_year"]),
+        _foreign_key(star["dim_agency"], "agency_id", AGENCY),
+        _foreign_key(star["dim_location"], "location_id", LOCATION),
+        _foreign_key(star["dim_recipient"], "recipient_id", ["recipient_name"]),
     ]
-    fact = build_fact(with_serial_id(typed, "fact_id", "row_seq"), keys, [*FACT_COLUMNS, "row_seq"])
-    return with_wide_columns(fact, typed, "row_seq", ["description"])
+    # Rows that share a position would fetch each other's values, so then these travel with them.
+    fetched, carried = (FACT_COLUMNS, ()) if is_unique(typed, "row_seq") else ((), FACT_COLUMNS)
+    # The numbering reads its rows twice, which would repeat the lookups.
+    keyed = stage(build_fact(typed, keys, ["row_seq", *carried]))
+    numbered = with_serial_id(keyed, "fact_id", "row_seq")
+    fact = with_wide_columns(numbered, typed, "row_seq", [*fetched, "description"])
+    return fact.select(*FACT_IDS, *FACT_COLUMNS, "description")
 
 
 def write_star(store: TableStore, awards: DataFrame) -> None:
@@ -98,7 +121,8 @@ def write_star(store: TableStore, awards: DataFrame) -> None:
         "dim_date": partial(fiscal_dimension, year="fiscal_year"),
     }
     store.write_derived(typed, dimensions)
-    store.write("fact_awards", awards_fact(typed, store), partition_by=["date_id"])
+    with scratch_scope(store.spark):
+        store.write("fact_awards", awards_fact(typed, store), partition_by=["date_id"])
 
 
 def write_reports(store: TableStore) -> None:

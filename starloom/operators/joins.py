@@ -44,6 +44,11 @@ def restrict_to_parents(children: DataFrame, parents: DataFrame, keys: Sequence[
     return lookup(children, parents.select(*keys).dropna(), keys, "left_semi")
 
 
+def is_unique(rows: DataFrame, key: str) -> bool:
+    """Tell whether no two rows have the same ``key``. Null is a key like any other."""
+    return rows.groupBy(key).count().where("count > 1").isEmpty()
+
+
 def is_broadcast_size(table: DataFrame) -> bool:
     """Tell whether a stored table is so small that Spark broadcasts it in a join."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -110,6 +110,22 @@ def test_descriptions_cross_one_shuffle_on_their_way_into_a_fact(
         assert sum("description" in columns for columns in shuffled_columns(fact)) == 1
 
 
+def test_only_keys_are_shuffled_to_look_up_and_number_the_awards(
+    spark, sample, tmp_path, large_tables, monkeypatch
+):
+    awards, star = sample("awards"), TableStore(spark, tmp_path)
+    warehouse.write_star(star, awards)
+    # Without staging, the plan also shows the shuffles of the lookups.
+    monkeypatch.setattr(warehouse, "stage", lambda rows: rows)
+    fact = warehouse.awards_fact(type_awards(awards), star)
+    shuffles = shuffled_columns(fact)
+    values = {"award_id", "award_amount", "naics_code", "end_date", "description"}
+    assert [values <= columns for columns in shuffles if values & columns] == [True]
+    assert not any({"_block", "recipient_name"} <= columns for columns in shuffles)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin .*recipient_name.* BuildRight", plan)
+
+
 def test_one_shuffle_drops_copies_of_requests_and_cuts_them(sample, large_tables):
     shuffles = shuffled_columns(service_indicators(sample("service_log")))
     assert ["_salt" in columns for columns in shuffles] == [False, True]

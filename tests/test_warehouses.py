@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from starloom.domains.awards import warehouse as awards
 from starloom.domains.portfolio import views
 from starloom.sources.store import TableStore
-from tests.compare import assert_same_rows, by_key, connect
+from tests.compare import assert_same_rows, by_key, connect, rows_of
 
 VIEWS = [
     (domain, view) for domain, warehouse in views.WAREHOUSES.items() for view in warehouse.views
@@ -76,3 +77,48 @@ def test_report_mode_needs_only_the_stored_star(spark, data_dir, stars, domain):
     assert stated
     for name, sql in stated.items():
         assert_has_columns_of(TableStore(spark, stars / domain)[name], sql, data_dir)
+
+
+@pytest.fixture
+def awards_fact(spark, extract, tmp_path):
+    """Stores the star of some awards, given as tuples, and returns its fact."""
+
+    def write(names, rows, **common):
+        records = [dict(zip(names.split(), row, strict=True)) for row in rows]
+        star = TableStore(spark, tmp_path)
+        awards.write_star(star, extract("awards", records, **common))
+        return star["fact_awards"]
+
+    return write
+
+
+def test_awards_keep_their_values_beside_null_keys_and_repeated_ids(awards_fact, new_scratch):
+    names = "row_seq award_id awarding_agency recipient_name place_state start_date award_amount"
+    rows = [
+        (70_000, "a", "Navy", "Acme", "OH", "2023-10-01", 3),
+        (9, "a", "Army", "Acme", None, "never", None),
+        (2, None, None, None, "OH", "2023-09-30", 1),
+        (5, "b", "Navy", "", "", None, 2),
+    ]
+    fact = awards_fact(names, rows)
+    ids = ["agency_id", "recipient_id", "location_id", "date_id", "fact_id"]
+    assert fact.columns[:6] == [*ids, "award_id"] and fact.columns[-1] == "description"
+    assert rows_of(fact, "fact_id", *ids[:4], "award_id", "award_amount", "description") == [
+        (1, None, None, 1, 1, None, 1, None),
+        (2, 1, 1, 2, None, "b", 2, None),
+        (3, 2, 2, 3, None, "a", None, None),
+        (4, 1, 2, 1, 6, "a", 3, None),
+    ]
+    assert not new_scratch()
+
+
+def test_awards_that_share_a_position_do_not_swap_their_amounts(awards_fact):
+    rows = [(1, "Acme", 1), (2, "Bo", 2), (3, "Acme", 10), (3, "Bo", 20), (None, "Bo", 99)]
+    fact = awards_fact("row_seq recipient_name award_amount", rows)
+    # A position is meant to be unique: a row comes once for each description that it finds there.
+    expected = [(1, 1), (1, 10), (1, 10), (2, 2), (2, 20), (2, 20)]
+    assert rows_of(fact, "recipient_id", "award_amount") == expected
+
+
+def test_no_awards_give_an_empty_fact(awards_fact):
+    assert rows_of(awards_fact("row_seq", [])) == []
